@@ -1,0 +1,140 @@
+"""Tables with one current row per user, comment, post and sentiment, maintained from increments."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from threadtone.functions.labels import has_sentiment
+from threadtone.labelling.context import with_model_input
+from threadtone.labelling.sentiment import Scorer
+from threadtone.operators.ranking import first_per
+from threadtone.operators.records import COMMENT_KEY, POST_KEY, comments_per_run, current_comments, with_labels
+from threadtone.storage import files
+from threadtone.storage.merge_table import INCREMENT_NO, MergeTable
+from threadtone.warehouse import rows
+from threadtone.warehouse.schema import POST_DIM
+from threadtone.warehouse.store import Warehouse
+from threadtone.warehouse.users import one_row_per_user_id
+
+MODEL_SOURCE = "model"
+
+_COVERED_LOADS = "_covered_loads"
+
+
+def split_by_arrival(records: DataFrame, parts: int) -> list[DataFrame]:
+    """Cut a backlog of records into at most ``parts`` stretches of ``seq`` of about equal size."""
+    seq = F.col("seq")
+    cuts = records.agg(F.percentile_approx(seq, [part / parts for part in range(1, parts + 1)])).first()[0]
+    ends = sorted(set(cuts or []))[:-1]
+    after = [F.lit(True), *(seq > end for end in ends)]
+    up_to = [*(seq <= end for end in ends), F.lit(True)]
+    return [records.where(lower & upper) for lower, upper in zip(after, up_to)]
+
+
+def _keep_best(candidates: DataFrame, keys: Sequence[str], precedence: Column, **totals: Column) -> DataFrame:
+    """Per key, the row of the highest ``precedence``, with the named columns aggregated over all its rows."""
+    row = F.struct(*(name for name in candidates.columns if name not in (*keys, *totals, INCREMENT_NO)))
+    aggregates = (total.alias(name) for name, total in totals.items())
+    best = candidates.groupBy(*keys).agg(F.max_by(row, precedence).alias("best"), *aggregates)
+    return best.select(*keys, "best.*", *totals)
+
+
+def user_table(warehouse: Warehouse) -> MergeTable:
+    """One row per account, with the first and the last run that saw it."""
+
+    def widen_versions(users: DataFrame, _: Sequence[str]) -> DataFrame:
+        first, last = F.min("first_version").alias("first_version"), F.max("version").alias("version")
+        return one_row_per_user_id(users, first, last)
+
+    columns = "platform_id INT, username STRING, user_id BIGINT, first_version TIMESTAMP, version TIMESTAMP"
+    return MergeTable(warehouse.spark, f"{warehouse.folder}/current/user_dim", columns, ["user_id"], widen_versions)
+
+
+def upsert_users(warehouse: Warehouse, records: DataFrame, increment_id: str) -> None:
+    """Insert the new authors of comment records into :func:`user_table` and update the known ones."""
+    user_table(warehouse).merge(increment_id, rows.user_rows(records))
+
+
+def _latest_sighting(sightings: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return _keep_best(sightings, keys, F.struct("version", "seq"), first_version=F.min("first_version"))
+
+
+def comment_table(warehouse: Warehouse) -> MergeTable:
+    """One row per comment, from its latest run whenever that arrived, with its earliest run as ``first_version``."""
+    columns = (
+        "platform_id INT, comment_id STRING, post_id STRING, username STRING, parent_comment_id STRING, "
+        "comment_text STRING, engagement_score BIGINT, comment_depth INT, time_id BIGINT, version TIMESTAMP, "
+        "first_version TIMESTAMP, seq BIGINT"
+    )
+    folder = f"{warehouse.folder}/current/comment_dim"
+    return MergeTable(warehouse.spark, folder, columns, COMMENT_KEY, _latest_sighting)
+
+
+def upsert_comments(warehouse: Warehouse, records: DataFrame, increment_id: str) -> None:
+    """Insert new comments into :func:`comment_table` and update those of which ``records`` has a newer sighting."""
+    sightings = rows.comment_rows(records).withColumn("first_version", F.col("version"))
+    comment_table(warehouse).merge(increment_id, _latest_sighting(sightings, COMMENT_KEY))
+
+
+def sentiment_table(warehouse: Warehouse) -> MergeTable:
+    """One sentiment per comment: of its latest sighting, by the outside model if that gave a usable label."""
+
+    def best_label(facts: DataFrame, keys: Sequence[str]) -> DataFrame:
+        is_from_model = F.col("label_source") == MODEL_SOURCE
+        order = [F.col("version"), F.col("seq"), has_sentiment(), is_from_model, F.col(INCREMENT_NO)]
+        return first_per(facts, keys, *(column.desc() for column in order))
+
+    columns = (
+        "platform_id INT, comment_id STRING, label_source STRING, sentiment_label STRING, sentiment_score DOUBLE, "
+        "version TIMESTAMP, seq BIGINT"
+    )
+    return MergeTable(warehouse.spark, f"{warehouse.folder}/current/sentiment_fact", columns, COMMENT_KEY, best_label)
+
+
+def _upsert_sentiments(warehouse: Warehouse, labelled: DataFrame, source: str, increment_id: str) -> None:
+    facts = labelled.withColumns({"label_source": F.lit(source), "version": F.col("run_at")})
+    sentiment_table(warehouse).merge(f"{source}-{increment_id}", facts)
+
+
+def upsert_model_labels(warehouse: Warehouse, records: DataFrame, labels: DataFrame, increment_id: str) -> None:
+    """Store the outside model's labels of the current comments in :func:`sentiment_table`, usable or not."""
+    _upsert_sentiments(warehouse, with_labels(current_comments(records), labels, "inner"), MODEL_SOURCE, increment_id)
+
+
+def backfill_labels(
+    warehouse: Warehouse, records: DataFrame, scorer: Scorer, increment_id: str, source: str = "lexicon"
+) -> None:
+    """Score only those current comments that :func:`sentiment_table` lacks or holds as unknown, and merge them in."""
+    settled = sentiment_table(warehouse).read().where(has_sentiment())
+    gaps = current_comments(records).join(settled, [*COMMENT_KEY, "seq"], "left_anti")
+    _upsert_sentiments(warehouse, scorer(with_model_input(gaps, comments_per_run(records))), source, increment_id)
+
+
+def compact_posts(warehouse: Warehouse) -> DataFrame:
+    """Fold the append-only ``post_dim`` into a few files with one current row per post, and return those rows.
+
+    Each compaction writes a new generation from the previous one and the loads added since, and does nothing if
+    there are none. ``superseded_rows`` counts the rows of a post that were folded away.
+    """
+    spark, folder = warehouse.spark, f"{warehouse.folder}/current/post_dim"
+
+    def latest_generation() -> list[str]:
+        return [f"{folder}/{name}" for name in files.list_names(spark, folder)[-1:]]
+
+    reader = spark.read.schema(f"{POST_DIM.columns}, superseded_rows BIGINT")
+    previous = latest_generation()
+    covered = {load for path in previous for load in files.read_text(spark, f"{path}/{_COVERED_LOADS}").split("\n")}
+    new_loads = sorted(set(warehouse.load_ids(POST_DIM)) - covered)
+    if new_loads:
+        appended = warehouse.read(POST_DIM, new_loads).withColumn("superseded_rows", F.lit(0))
+        compacted = _keep_best(
+            reader.parquet(*previous).unionByName(appended),
+            POST_KEY,
+            F.struct("version", F.bitwise_not("seq")),
+            superseded_rows=F.sum(F.col("superseded_rows") + 1) - 1,
+        )
+        all_loads = sorted([*covered, *new_loads])
+        target = f"{folder}/after-{len(all_loads):09d}-loads"
+        files.write_once(compacted.orderBy(*POST_KEY), target, notes={_COVERED_LOADS: "\n".join(all_loads)})
+    return reader.parquet(*latest_generation())
