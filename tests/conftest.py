@@ -4,6 +4,7 @@ import os
 
 import pytest
 
+from tests.odd_tables import write_odd_tables
 from threadtone.session import build_session
 from threadtone.warehouse.store import Warehouse
 
@@ -31,6 +32,17 @@ def sample_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def odd_dir(spark, tmp_path_factory):
+    """A folder with a few hundred rows that are as awkward as the schemas allow."""
+    return write_odd_tables(tmp_path_factory.mktemp("odd"))
+
+
+@pytest.fixture(params=["sample_dir", "odd_dir"])
+def data_dir(request):
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path):
     return Warehouse(spark, str(tmp_path / "warehouse"))

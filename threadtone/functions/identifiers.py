@@ -25,9 +25,9 @@ def without_kind_prefix(full_name: Column | str) -> Column:
     return F.get(F.split(full_name, "_"), 1)
 
 
-def user_id(platform_id: Column | str, username: Column | str) -> Column:
-    """A non-negative 63-bit key of an account that every load computes alike; null without a name."""
-    return F.when(F.isnotnull(username), F.shiftrightunsigned(F.xxhash64(platform_id, username), 1))
+def user_id(platform_id: Column | str, username: Column | str, attempt: int = 0) -> Column:
+    """A non-negative 63-bit hash of an account, another one for each ``attempt``; null without a name."""
+    return F.when(F.isnotnull(username), F.shiftrightunsigned(F.xxhash64(F.lit(attempt), platform_id, username), 1))
 
 
 def name_based_uuid(*parts: Column) -> Column:

@@ -1,5 +1,6 @@
 """Cleaning, splitting and shortening of comment text."""
 
+from collections.abc import Callable, Iterable
 from functools import reduce
 from typing import NamedTuple
 
@@ -41,8 +42,13 @@ CLEANING_RULES = (
     CleaningRule("trim_text", r"\A +| +\z"),
 )
 
-# Characters that no rule reacts to: printable ASCII but for '/', '>' and '@', and anything visible beyond ASCII.
-_ONLY_INERT_CHARACTERS = rf"\A[ -.0-=?A-~[^\x00-\x7f{_SPACES}{_ZERO_WIDTH}]]*+\z"
+# Only visible characters and plain spaces. The first branch takes runs of ASCII without any Unicode lookup.
+_NOTHING_INVISIBLE = rf"\A(?>[ -~]+|[^{_SPACES}{_ZERO_WIDTH}])*+\z"
+
+# Rules that cannot change the outcome: no '@name' survives strip_mentions, U+00A0 is white space anyway, and
+# Spark's trim is cheaper than a pattern.
+_IMPLIED_RULES = ("strip_double_mentions", "replace_nbsp", "trim_text")
+_SPACING_RULES = ("strip_zero_width", "collapse_whitespace")
 
 
 def or_empty(text: Column | str) -> Column:
@@ -53,12 +59,21 @@ def or_empty(text: Column | str) -> Column:
 def clean_text(text: Column | str) -> Column:
     """The text without links, quote marks, user names, invisible characters and extra white space; '' for null.
 
-    Most comments hold no markup, and one scan that proves it spares them the ten rules. Cleaning is not
+    Three comments in four need no rule at all, so cheap tests choose the rules that can match. Cleaning is not
     idempotent: taking out one piece of markup can expose another.
     """
     text = or_empty(text)
-    is_plain = ~text.contains("  ") & text.rlike(_ONLY_INERT_CHARACTERS)
-    return F.when(is_plain, F.trim(text)).otherwise(reduce(lambda left, rule: rule.apply(left), CLEANING_RULES, text))
+
+    def after(rules: Iterable[CleaningRule]) -> Column:
+        return reduce(lambda left, rule: rule.apply(left), rules, text)
+
+    may_hold_markup = text.contains("/") | text.contains(">") | text.contains("@")
+    is_oddly_spaced = text.contains("  ") | ~text.rlike(_NOTHING_INVISIBLE)
+    return F.trim(
+        F.when(may_hold_markup, after(rule for rule in CLEANING_RULES if rule.name not in _IMPLIED_RULES))
+        .when(is_oddly_spaced, after(rule for rule in CLEANING_RULES if rule.name in _SPACING_RULES))
+        .otherwise(text)
+    )
 
 
 def words(text: Column | str) -> Column:
@@ -71,10 +86,10 @@ def clean_words(text: Column | str) -> Column:
     return words(clean_text(text))
 
 
-def adjacent_pairs(tokens: Column) -> Column:
-    """Every two neighbours of an array of strings, joined by a space."""
+def adjacent_pairs(tokens: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """Every two neighbours of an array, combined into one value."""
     pairs = F.greatest(F.size(tokens) - 1, F.lit(0))
-    return F.zip_with(F.slice(tokens, 1, pairs), F.slice(tokens, 2, pairs), lambda a, b: F.concat_ws(" ", a, b))
+    return F.zip_with(F.slice(tokens, 1, pairs), F.slice(tokens, 2, pairs), lambda a, b: combine(a, b))
 
 
 def with_context(text: Column, parent_text: Column) -> Column:

@@ -25,7 +25,7 @@ def _singletons(edges: DataFrame) -> DataFrame:
 def _may_move(sweep: int) -> Column:
     """Allow moves in only one direction of a random order of the groups, or neighbours would just swap places."""
     salt = F.lit(sweep // 2)
-    return (F.xxhash64(salt, "best") > F.xxhash64(salt, "own")) == (sweep % 2 == 0)
+    return (F.xxhash64(salt, "group") > F.xxhash64(salt, "own")) == (sweep % 2 == 0)
 
 
 def _move_nodes(edges: DataFrame, nodes: DataFrame, sweep: int) -> DataFrame:
@@ -46,7 +46,7 @@ def _move_nodes(edges: DataFrame, nodes: DataFrame, sweep: int) -> DataFrame:
     volume_of_others = F.col("volume") - F.when(stays, F.col("degree")).otherwise(0)
     gain = F.col("weight") - F.col("degree") * (volume_of_others / F.col("total"))
     preference = F.struct(gain, stays, F.xxhash64("node", "group"))
-    allowed = options.withColumn("best", F.col("group")).where(stays | _may_move(sweep))
+    allowed = options.where(stays | _may_move(sweep))
     return allowed.groupBy("node", "degree", "total").agg(F.max_by("group", preference).alias("group"))
 
 
@@ -56,26 +56,27 @@ def _modularities(edges: DataFrame) -> dict[int, float]:
     groups = edges.groupBy("source", "platform_id").agg(F.sum(inside).alias("inside"), F.sum("weight").alias("volume"))
     total = F.sum("volume")
     modularity = F.sum("inside") / total - F.sum(F.pow("volume", 2)) / F.pow(total, 2)
-    return dict(groups.groupBy("platform_id").agg(modularity).collect())
+    return dict(groups.groupBy("platform_id").agg(F.round(modularity, 9)).collect())
 
 
-def louvain_communities(graph: AccountGraph, sweeps_per_level: int = 4, min_gain: float = 0.02) -> DataFrame:
+def louvain_communities(graph: AccountGraph, sweeps_per_level: int = 4, min_gain: float = 0.15) -> DataFrame:
     """Each account with its ``community``: accounts that answer each other more than chance would have it.
 
     Each level lets the nodes move ``sweeps_per_level`` times and then contracts every group to one node. Levels
-    are added until one raises no platform's modularity by ``min_gain``.
+    are added until the last one brings less than the share ``min_gain`` of every platform's modularity; gains
+    fall several times over from one level to the next.
     """
     edges, merges = _add_parallel_edges(both_ways(graph.edges)), []
     reached = _modularities(edges)
-    gains = [min_gain] if reached else []
-    while any(gain >= min_gain for gain in gains):
+    is_improving = bool(reached)
+    while is_improving:
         nodes = _singletons(edges)
         for sweep in range(sweeps_per_level):
             nodes = materialize(_move_nodes(edges, nodes, len(merges) * sweeps_per_level + sweep))
         edges = _add_parallel_edges(contract(edges, nodes))
         before, reached = reached, _modularities(edges)
-        gains = [reached[platform] - before[platform] for platform in reached]
-        if sum(gains) <= 0:
+        if sum(reached.values()) <= sum(before.values()):
             break
         merges.append(nodes.select("node", "group"))
+        is_improving = any(now - before[platform] > min_gain * abs(now) for platform, now in reached.items())
     return graph.name_groups(merges, "community")

@@ -1,32 +1,30 @@
-"""Connected components by randomised contraction (Bögeholz, Brand and Todor, 2020)."""
+"""Connected components by repeated local contraction (Łącki, Mirrokni and Włodarczyk, 2018)."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threadtone.graphs.accounts import AccountGraph, both_ways, contract
+from threadtone.operators.joins import lookup
 from threadtone.storage.scratch import materialize
 
 
-def _join_a_neighbour(edges: DataFrame, salt: int) -> DataFrame:
-    """Map each node to the one with the lowest hash among itself and its neighbours."""
-    own, neighbours = (F.xxhash64(F.lit(salt), end) for end in ("source", "target"))
-    choices = both_ways(edges).select(
-        F.col("source").alias("node"),
-        F.when(neighbours < own, F.col("target")).otherwise(F.col("source")).alias("choice"),
-        F.least(own, neighbours).alias("hash"),
-    )
-    return choices.groupBy("node").agg(F.min_by("choice", "hash").alias("group"))
+def _lowest_within_two_hops(edges: DataFrame) -> DataFrame:
+    """Map each ``node`` to the lowest number near it as its ``group``."""
+    arcs = both_ways(edges)
+    nearby = arcs.groupBy("target").agg(F.least("target", F.min("source")).alias("lowest"))
+    around = lookup(arcs, nearby, ["target"]).groupBy(F.col("source").alias("node"))
+    return around.agg(F.min("lowest").alias("group"))
 
 
 def connected_components(graph: AccountGraph) -> DataFrame:
     """Each account with its ``component``, the accounts that replies in either direction connect it to.
 
-    Every pass merges each node into a neighbour and shrinks the graph by a constant factor on average, so the
-    number of passes is logarithmic even for a long chain of accounts.
+    Node numbers are hashes and so lie in random order. Every pass therefore shrinks the graph by a constant
+    factor on average, and the number of passes is logarithmic even for one long chain of accounts.
     """
     edges, merges = graph.edges.select("source", "target"), []
     while not edges.isEmpty():
-        merges.append(_join_a_neighbour(edges, salt=len(merges)))
+        merges.append(materialize(_lowest_within_two_hops(edges)))
         between = contract(edges, merges[-1]).where(F.col("source") != F.col("target"))
         undirected = between.selectExpr("least(source, target) AS source", "greatest(source, target) AS target")
         edges = materialize(undirected.distinct())

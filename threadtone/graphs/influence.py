@@ -9,7 +9,7 @@ from threadtone.graphs.accounts import AccountGraph
 from threadtone.operators.joins import lookup
 from threadtone.storage.scratch import materialize
 
-_STEPS_PER_CHECKPOINT = 4
+_STEPS_PER_CHECKPOINT = 5
 
 
 def _flows(graph: AccountGraph, steps: int, damping: float) -> DataFrame:
@@ -17,6 +17,8 @@ def _flows(graph: AccountGraph, steps: int, damping: float) -> DataFrame:
     outgoing = graph.edges.groupBy("source").agg(F.sum("weight").alias("outgoing"))
     share = (damping * F.col("weight") / F.col("outgoing")).alias("share")
     transitions = materialize(lookup(graph.edges, outgoing, ["source"]).select("source", "target", share))
+    # Catalyst would add this filter to some steps only, and then not see that they can share their shuffles.
+    transitions = transitions.where(F.isnotnull("target"))
 
     flow = graph.accounts.select("platform_id", "node", F.lit(0).alias("step"), F.lit(1.0).alias("amount"))
     stored, pending = [flow], []

@@ -44,14 +44,19 @@ def roots(comments: DataFrame) -> DataFrame:
             F.when(~has_parent, F.col("depth") == 0).alias("is_complete"),
         )
     )
+
+    def jump(climbers: DataFrame, table: DataFrame) -> DataFrame:
+        hops = (F.col("hops") + F.col("above.hops")).alias("hops")
+        return _with_ancestors_row(climbers, table).select(*COMMENT_KEY, "above.ancestor_id", hops, "above.is_complete")
+
     # ``is_complete`` comes from the root, so it stays null until a comment has reached it.
     has_arrived = F.isnotnull("is_complete")
     arrived = []
     while not (climbers := latest.where(~has_arrived)).isEmpty():
-        jumped = _with_ancestors_row(climbers, _union([*arrived, latest]))
-        hops = (F.col("hops") + F.col("above.hops")).alias("hops")
+        everyone = _union([*arrived, latest])
         arrived.append(latest.where(has_arrived))
-        latest = materialize(jumped.select(*COMMENT_KEY, "above.ancestor_id", hops, "above.is_complete"))
+        # Two jumps share one shuffle of the large side.
+        latest = materialize(jump(jump(climbers, everyone), everyone))
 
     placed = _union([*arrived, latest])
     sizes = placed.groupBy(*_ANCESTOR_KEY).agg(F.count("*").alias("thread_size"))

@@ -32,8 +32,8 @@ def model_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def label_sentiment(spark: SparkSession, data_dir: str, scorer: Scorer | None = None) -> DataFrame:
     """Every comment's sentiment in the context of its parent, by the lexicon or by a scorer of your own."""
-    records, lexicon = read_tables(spark, data_dir, "comment_records", "sentiment_lexicon")
-    scored = sentiment.label_records(records, scorer or LexiconScorer(lexicon))
+    scorer = scorer or LexiconScorer(read_table(spark, data_dir, "sentiment_lexicon"))
+    scored = sentiment.label_records(read_table(spark, data_dir, "comment_records"), scorer)
     evidence = ["net"] if "net" in scored.columns else []
     return scored.select("seq", "platform_id", "comment_id", *evidence, "sentiment_label", "sentiment_score")
 

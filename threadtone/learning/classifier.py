@@ -28,12 +28,14 @@ _SHORT_REPLY_WORDS = 3
 
 
 def _with_tokens(rows: DataFrame) -> DataFrame:
+    """Add ``_tokens``: words, word pairs and borrowed words, as hashes, which are cheaper to pair and count."""
     own = F.col("_own")
     context = words(F.get(F.split("model_input", re.escape(CONTEXT_OPENING), 2), 1))
-    borrowed = F.when(F.size(own) <= _SHORT_REPLY_WORDS, F.transform(context, lambda word: F.concat(F.lit("^"), word)))
+    borrowed = F.when(F.size(own) <= _SHORT_REPLY_WORDS, F.transform(context, lambda word: F.hash(F.lit(0), word)))
+    own_words = words(F.substring_index("model_input", CONTEXT_OPENING, 1))
     return (
-        rows.withColumn("_own", words(F.substring_index("model_input", CONTEXT_OPENING, 1)))
-        .withColumn("_tokens", F.concat(own, adjacent_pairs(own), borrowed.otherwise(F.array())))
+        rows.withColumn("_own", F.transform(own_words, lambda word: F.hash(word)))
+        .withColumn("_tokens", F.concat(own, adjacent_pairs(own, F.hash), borrowed.otherwise(F.array())))
         .drop("_own")
     )
 

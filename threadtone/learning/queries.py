@@ -43,7 +43,7 @@ def lexicon_expansion(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def discussion_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The topics of the discussions, their top words, and each post's mix of them."""
-    return topic_mixtures(read_comments(spark, data_dir))
+    return topic_mixtures(read_labelled_comments(spark, data_dir))
 
 
 def author_segments(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threadtone.functions.labels import NEGATIVE, POSITIVE, has_sentiment
-from threadtone.storage.scratch import materialize
+from threadtone.storage.scratch import checkpoint, materialize
 
 _TRAITS = ("negative_share", "positive_share", "reply_share")
 _POINTS_PER_TASK = 200_000
@@ -42,5 +42,5 @@ def segment_accounts(comments: DataFrame, segments: int = 5, min_comments: int =
         return accounts.withColumn("segment", F.lit(0))
     # The random start depends on the place of each point, so the layout is made to depend on the points alone.
     laid_out = points.repartition(point_count // _POINTS_PER_TASK + 1, *_TRAITS).sortWithinPartitions(*_TRAITS)
-    model = _best_clustering(_with_features(laid_out).checkpoint(), segments, attempts)
+    model = _best_clustering(checkpoint(_with_features(laid_out)), segments, attempts)
     return model.transform(_with_features(accounts)).withColumnRenamed("prediction", "segment").drop("features")

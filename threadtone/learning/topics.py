@@ -7,54 +7,74 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threadtone.functions.text import clean_words
+from threadtone.operators.joins import lookup
 from threadtone.operators.records import POST_KEY
-from threadtone.storage.scratch import materialize
+from threadtone.storage.scratch import checkpoint, materialize
 
-# Shorter words are mostly particles. Bytes rather than letters are counted, which keeps two-character CJK words.
-_MIN_WORD_BYTES = 4
-_MIN_DISCUSSIONS = 2
+# Every comment is given this word, so that counting words also counts comments.
+_ANY_COMMENT = ""
+_MIN_CLUMPING = 1.5
 _DISCUSSIONS_PER_TASK = 20_000
-_MIN_DISCUSSIONS_PER_UPDATE = 1000
+_MIN_DISCUSSIONS_PER_UPDATE = 2000
 _UPDATES = 20
 
+_COLUMNS = "platform_id INT, post_id STRING, topic INT, weight DOUBLE, top_words STRING"
 
-def _choose_vocabulary(usage: DataFrame, discussions: int, size: int) -> DataFrame:
-    """The words that weigh most in total: often repeated within discussions, but missing from most of them."""
-    holders = F.count("*")
-    weight = (F.sum("uses") - holders + 1) * F.ln(discussions / holders)
-    candidates = usage.groupBy("word").agg(weight.alias("weight"), holders.alias("holders"))
-    return candidates.where(F.col("holders") >= _MIN_DISCUSSIONS).orderBy(F.desc("weight"), "word").limit(size)
 
+def _topical_words(usage: DataFrame, limit: int) -> DataFrame:
+    """The words that clump: a comment that holds one has neighbours that hold it well above the rate in its language.
 
-def topic_mixtures(comments: DataFrame, topics: int = 12, vocabulary_size: int = 2000, top_words: int = 8) -> DataFrame:
-    """One row per discussion and ``topic``, with its ``weight`` in the discussion and the topic's ``top_words``.
-
-    A discussion's weights add up to 1. One that holds no word of the vocabulary has no topics and no rows. Counts
-    are damped logarithmically, so a megathread neither outweighs all others nor makes a row of unbounded size.
+    This leaves out the function words of every language, around which topics would otherwise form.
     """
-    usage = materialize(
-        comments.select(*POST_KEY, F.explode(clean_words("body")).alias("word"))
-        .where(F.octet_length("word") >= _MIN_WORD_BYTES)
-        .groupBy("word", *POST_KEY)
-        .agg((F.floor(F.log2(F.count("*"))) + 1).cast("int").alias("uses"))
+    holders, size = F.col("holders"), F.col("size")
+    sizes = usage.where(F.col("word") == _ANY_COMMENT).select(*POST_KEY, "language", holders.alias("size"))
+    per_language = (
+        lookup(usage, sizes.where(size > 1), [*POST_KEY, "language"], "inner")
+        .groupBy("word", "language")
+        .agg(F.sum(holders).alias("holders"), F.sum(holders * ((holders - 1) / (size - 1))).alias("repeats"))
     )
-    discussions = usage.select(*POST_KEY).distinct().count()
-    chosen = materialize(_choose_vocabulary(usage, discussions, vocabulary_size))
-    vocabulary = sorted(row.word for row in chosen.collect())
-    if not vocabulary:
-        columns = "platform_id INT, post_id STRING, topic INT, weight DOUBLE, top_words STRING"
-        return comments.sparkSession.createDataFrame([], columns)
+    totals = sizes.where(size > 1).groupBy("language").agg(F.sum(size).alias("size"))
+    seen, by_chance = F.sum("repeats"), F.sum(holders * (holders / size))
+    scored = lookup(per_language, totals, ["language"]).groupBy("word")
+    surplus = scored.agg(F.round(seen - _MIN_CLUMPING * by_chance, 6).alias("surplus"))
+    return surplus.where(F.col("surplus") >= 1).orderBy(F.desc("surplus"), "word").limit(limit)
+
 
-    tasks = max(discussions // _DISCUSSIONS_PER_TASK, comments.sparkSession.sparkContext.defaultParallelism)
+def _word_vectors(usage: DataFrame, vocabulary: list[str], discussions: int) -> DataFrame:
+    """Each discussion's ``features``. Counts are damped, so a megathread makes neither a huge row nor a huge vote."""
+    spark = usage.sparkSession
+    tasks = max(discussions // _DISCUSSIONS_PER_TASK, spark.sparkContext.defaultParallelism)
+    chosen = spark.range(1).select(F.explode(F.split(F.lit(" ".join(vocabulary)), " ")).alias("word"))
     documents = (
         usage.join(F.broadcast(chosen), "word", "left_semi")
         .repartition(tasks, *POST_KEY)
+        .groupBy(*POST_KEY, "word")
+        .agg(F.array_repeat("word", F.floor(F.log2(F.sum("holders"))).cast("int") + 1).alias("words"))
         .groupBy(*POST_KEY)
-        .agg(F.flatten(F.collect_list(F.array_repeat("word", F.col("uses")))).alias("words"))
+        .agg(F.flatten(F.collect_list("words")).alias("words"))
         .sortWithinPartitions(*POST_KEY)
     )
     vectorizer = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="words", outputCol="features")
-    corpus = vectorizer.transform(documents).drop("words").checkpoint()
+    return checkpoint(vectorizer.transform(documents).drop("words"))
+
+
+def topic_mixtures(comments: DataFrame, topics: int = 12, vocabulary_size: int = 2000, top_words: int = 8) -> DataFrame:
+    """One row per discussion and ``topic``, with its ``weight`` in the discussion and the topic's ``top_words``.
+
+    Comments need a ``language``. A discussion's weights add up to 1; one without any topical word has no rows.
+    """
+    held_words = F.array_append(F.array_distinct(clean_words("body")), _ANY_COMMENT)
+    usage = materialize(
+        comments.select(*POST_KEY, "language", F.explode(held_words).alias("word"))
+        .groupBy("word", *POST_KEY, "language")
+        .agg(F.count("*").alias("holders"))
+    )
+    vocabulary = sorted(row.word for row in _topical_words(usage, vocabulary_size).collect())
+    if not vocabulary:
+        return comments.sparkSession.createDataFrame([], _COLUMNS)
+
+    discussions = usage.where(F.col("word") == _ANY_COMMENT).select(*POST_KEY).distinct().count()
+    corpus = _word_vectors(usage, vocabulary, discussions)
     # The updates together see as many discussions as two passes over all of them, and more of a small corpus.
     batch_share = min(1.0, max(2 / _UPDATES, _MIN_DISCUSSIONS_PER_UPDATE / discussions))
     model = LDA(k=topics, maxIter=_UPDATES, subsamplingRate=batch_share, learningOffset=1.0, seed=0).fit(corpus)
@@ -62,4 +82,5 @@ def topic_mixtures(comments: DataFrame, topics: int = 12, vocabulary_size: int =
     described = sorted(model.describeTopics(top_words).collect())
     names = F.lit([" ".join(vocabulary[index] for index in topic.termIndices) for topic in described])
     weights = F.posexplode(vector_to_array(F.col("topicDistribution"))).alias("topic", "weight")
-    return model.transform(corpus).select("platform_id", "post_id", weights).withColumn("top_words", F.get(names, "topic"))
+    mixtures = model.transform(corpus).select("platform_id", "post_id", weights)
+    return mixtures.withColumn("top_words", F.get(names, "topic"))

@@ -9,4 +9,6 @@ def spread(rows: DataFrame) -> DataFrame:
     A large table has enough files, and is returned as it is.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if 0 < len(rows.inputFiles()) < cores else rows
+    # The names are counted in the JVM; ``rows.inputFiles()`` would fetch a million of them one by one.
+    file_count = len(rows._jdf.inputFiles())
+    return rows.repartition(cores) if 0 < file_count < cores else rows

@@ -49,8 +49,9 @@ def retention(comments: DataFrame) -> DataFrame:
 def _trailing_counts(comments: DataFrame, span: int) -> DataFrame:
     """Per account and instant ``at``: its ``comments`` at that instant and ``in_window``, in the last ``span`` µs.
 
-    Time is cut into blocks, and the end of each block is repeated in the next, so that no task sorts a bot's
-    whole history. A window is the difference of two running totals, as a sliding frame would recount each one.
+    Comments are counted per instant and time is cut into blocks, each of which repeats the end of the one before,
+    so a task sorts a few hours of a bot's life at most. A window is the difference of two running totals, as a
+    sliding frame would recount each one.
     """
     at = F.col("at")
     own_block, next_block = (whole_units(instant, span * _WINDOWS_PER_BLOCK) for instant in (at, at + span))

@@ -20,9 +20,7 @@ _SKETCH_BITS = 14
 _MERGE_LANES = 256
 
 
-def _sketch_per(
-    rows: DataFrame, keys: Sequence[str], build: Column, merge: Callable[[str], Column]
-) -> DataFrame:
+def _sketch_per(rows: DataFrame, keys: Sequence[str], build: Column, merge: Callable[[str], Column]) -> DataFrame:
     """One ``sketch`` and the ``row_count`` per group.
 
     Every map task makes a sketch per group. They are merged in lanes first, or one task would get them all.
@@ -83,9 +81,8 @@ def frequent_phrases(comments: DataFrame, min_share: float = 0.001) -> DataFrame
     below a quarter of ``min_share``, and phrases are reported from three quarters of it.
     """
     counters, candidates = math.ceil(16 / min_share), math.ceil(2 / min_share)
-    phrases = comments.select("platform_id", clean_words("body").alias("words")).select(
-        "platform_id", F.explode(adjacent_pairs(F.col("words"))).alias("phrase")
-    )
+    pairs = adjacent_pairs(F.col("words"), lambda first, second: F.concat_ws(" ", first, second))
+    phrases = comments.withColumn("words", clean_words("body")).select("platform_id", F.explode(pairs).alias("phrase"))
     sketches = _sketch_per(
         phrases,
         ["platform_id"],

@@ -6,6 +6,9 @@ from contextlib import closing
 
 from pyspark.sql import DataFrame, SparkSession
 
+# A Parquet file without rows holds only its schema.
+_MAX_BYTES_WITHOUT_ROWS = 4096
+
 
 def _locate(spark: SparkSession, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
@@ -102,13 +105,17 @@ def write_once(
     spark = rows.sparkSession
     if exists(spark, folder):
         return True
-    attempt = _attempt_beside(folder)
-    rows.write.partitionBy(*partition_by).parquet(attempt)
-    if not even_if_empty and spark.read.schema(rows.schema).parquet(attempt).isEmpty():
-        system, location = _locate(spark, attempt)
+    hidden = _attempt_beside(folder)
+    attempt = f"{hidden}/rows"
+    try:
+        rows.write.partitionBy(*partition_by).parquet(attempt)
+        may_be_empty = size_in_bytes(spark, attempt) < _MAX_BYTES_WITHOUT_ROWS
+        if not even_if_empty and may_be_empty and spark.read.schema(rows.schema).parquet(attempt).isEmpty():
+            return False
+        for name, text in (notes or {}).items():
+            write_text(spark, f"{attempt}/{name}", text)
+        rename(spark, attempt, folder)
+        return True
+    finally:
+        system, location = _locate(spark, hidden)
         system.delete(location, True)
-        return False
-    for name, text in (notes or {}).items():
-        write_text(spark, f"{attempt}/{name}", text)
-    rename(spark, attempt, folder)
-    return True

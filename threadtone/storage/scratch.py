@@ -33,10 +33,18 @@ def new_output_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """``rows.checkpoint()`` in the shared folder, for rows whose partitions and order must stay as they are."""
+    context = rows.sparkSession.sparkContext
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(shared_folder(rows.sparkSession))
+    return rows.checkpoint()
+
+
 def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute the rows now, keep them until the application ends, and return a plain scan of them.
 
-    This cuts the lineage like ``checkpoint()``. Beyond that, later steps read only the columns they need, and
+    This cuts the lineage like :func:`checkpoint`. Beyond that, later steps read only the columns they need, and
     Spark plans their joins from the real size of the files.
     """
     spark = rows.sparkSession

@@ -1,12 +1,10 @@
-"""Running a stream batch by batch, and recognising the comments that it has not carried before."""
+"""Running a stream batch by batch, and recognising what it has not carried before."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from threadtone.operators.records import COMMENT_KEY
-
 # Gets the rows of a batch and a name for it. A batch that is repeated after a stop has the same rows and name.
 BatchHandler = Callable[[DataFrame, str], None]
 
@@ -44,21 +42,22 @@ def evaluated_once(handle: BatchHandler) -> BatchHandler:
     return handle_cached
 
 
-def for_new_comments(records: DataFrame, checkpoint: str, handle: BatchHandler, every: str | None = None) -> None:
-    """Hand each comment of a stream of records to ``handle`` once: its lowest ``seq`` in the batch that brings it.
+def for_first_arrivals(
+    records: DataFrame, keys: Sequence[str], checkpoint: str, handle: BatchHandler, every: str | None = None
+) -> None:
+    """Hand ``handle`` one record for each key of a stream: its lowest ``seq`` in the batch that first brings it.
 
-    ``dropDuplicates`` would keep an arbitrary record and send all records of a comment to one task. Instead, the
-    state is a running count per comment, pre-aggregated and free of text. A comment is new exactly when all the
-    records ever counted for it are in the present batch.
+    ``dropDuplicates`` would keep an arbitrary record and send all records of a key to one task. Instead, the
+    state is a running count per key, pre-aggregated and free of text. A key is new exactly when all the records
+    ever counted for it are in the present batch.
     """
-    running_counts = records.groupBy(*COMMENT_KEY).agg(F.count("*").alias("ever_seen"))
-    details = F.struct(*(name for name in records.columns if name not in COMMENT_KEY))
-    arrivals = records.select(*COMMENT_KEY, details.alias("record"))
+    running_counts = records.groupBy(*keys).agg(F.count("*").alias("ever_seen"))
+    details = [name for name in records.columns if name not in keys]
+    arrivals = records.select(*keys, F.col("seq").alias("arrival"), F.struct(details).alias("details"))
 
     def handle_new(rows: DataFrame, batch_name: str) -> None:
-        per_comment = rows.groupBy(*COMMENT_KEY).agg(
-            (F.max("ever_seen") == F.count("record")).alias("is_new"), F.min_by("record", "record.seq").alias("record")
-        )
-        evaluated_once(handle)(per_comment.where("is_new").select(*COMMENT_KEY, "record.*"), batch_name)
+        is_new = F.max("ever_seen") == F.count("arrival")
+        per_key = rows.groupBy(*keys).agg(is_new.alias("is_new"), F.min_by("details", "arrival").alias("details"))
+        evaluated_once(handle)(per_key.where("is_new").select(*keys, "details.*"), batch_name)
 
     run_batches(running_counts.unionByName(arrivals, allowMissingColumns=True), checkpoint, handle_new, every)

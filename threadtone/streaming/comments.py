@@ -11,10 +11,10 @@ from threadtone.functions.text import clean_text
 from threadtone.functions.times import in_micros, micros_between
 from threadtone.operators.joins import lookup_as_of
 from threadtone.operators.ranking import first_per
-from threadtone.operators.records import COMMENT_KEY, PARENT_KEY, distinct_records
+from threadtone.operators.records import COMMENT_KEY, PARENT_KEY
 from threadtone.storage.append_tables import Table
 from threadtone.storage.merge_table import MergeTable
-from threadtone.streaming.batches import evaluated_once, for_new_comments, run_batches
+from threadtone.streaming.batches import evaluated_once
 from threadtone.streaming.job import StreamJob
 
 _NEW_COMMENTS = Table(
@@ -39,7 +39,7 @@ class NewComments(StreamJob):
         def append(comments: DataFrame, batch_name: str) -> None:
             self.appended.append(_NEW_COMMENTS, comments, batch_name)
 
-        for_new_comments(_NEW_COMMENTS.conform(records), self.checkpoint, append, self.every)
+        self.for_first_arrivals(_NEW_COMMENTS.conform(records), COMMENT_KEY, append)
 
     def read(self) -> DataFrame:
         """The first sighting of every comment so far."""
@@ -51,12 +51,8 @@ class ParentContext(StreamJob):
 
     def run(self, records: DataFrame) -> None:
         """Append the replies in a stream of comment records, and remember the last sighting of every comment."""
-
-        def handle(batch: DataFrame, batch_name: str) -> None:
-            evaluated_once(self._add_batch)(distinct_records(batch), batch_name)
-
         needed = records.select(*COMMENT_KEY, "seq", "run_at", "body", "depth", "parent_id")
-        run_batches(needed, self.checkpoint, handle, self.every)
+        self.for_first_arrivals(needed, ["seq"], self._add_batch)
 
     def read(self) -> DataFrame:
         """Every reply so far; the parent's columns are null if no parent had arrived before it."""
@@ -105,7 +101,7 @@ class LabelJoin(StreamJob):
             }
         )
         upsert = evaluated_once(lambda changed, batch_name: self._joined().merge(batch_name, changed))
-        run_batches(verdicts, self.checkpoint, upsert, self.every)
+        self.for_each_batch(verdicts, upsert)
 
     def read(self) -> DataFrame:
         """Every record so far, with its label if that came in time."""

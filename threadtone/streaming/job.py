@@ -3,10 +3,11 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from threadtone.storage.append_tables import AppendTables
 from threadtone.storage.merge_table import MergeRule, MergeTable, replace_by_key
+from threadtone.streaming.batches import BatchHandler, for_first_arrivals, run_batches
 
 
 @dataclass(frozen=True)
@@ -21,10 +22,13 @@ class StreamJob:
     folder: str
     every: str | None = None
 
-    @property
-    def checkpoint(self) -> str:
-        """Where Spark keeps the progress and the state of the stream."""
-        return f"{self.folder}/checkpoint"
+    def for_each_batch(self, stream: DataFrame, handle: BatchHandler) -> None:
+        """Run the stream, and hand each batch to ``handle``."""
+        run_batches(stream, f"{self.folder}/checkpoint", handle, self.every)
+
+    def for_first_arrivals(self, records: DataFrame, keys: Sequence[str], handle: BatchHandler) -> None:
+        """Run the stream, and hand ``handle`` only the first record of each key."""
+        for_first_arrivals(records, keys, f"{self.folder}/checkpoint", handle, self.every)
 
     @property
     def appended(self) -> AppendTables:

@@ -13,7 +13,7 @@ from threadtone.labelling.subjects import Subjects
 from threadtone.operators.arrays import explode_computed
 from threadtone.operators.records import COMMENT_KEY, POST_KEY, current_comments
 from threadtone.storage.merge_table import MergeTable, add_by_key, replace_by_key
-from threadtone.streaming.batches import evaluated_once, for_new_comments, run_batches
+from threadtone.streaming.batches import evaluated_once
 from threadtone.streaming.job import StreamJob
 
 _COUNTS = "comments BIGINT, negative BIGINT, neutral BIGINT, positive BIGINT"
@@ -34,7 +34,7 @@ class HourlySentiment(StreamJob):
             counts = hours.agg(*sentiment_counts()).withColumn("hour_start", F.col("window.start"))
             self._counts().merge(batch_name, counts)
 
-        for_new_comments(records.select(*COMMENT_KEY, "seq", "created_at", "body"), self.checkpoint, add, self.every)
+        self.for_first_arrivals(records.select(*COMMENT_KEY, "seq", "created_at", "body"), COMMENT_KEY, add)
 
     def read(self) -> DataFrame:
         """The counts of every hour with a comment."""
@@ -76,7 +76,7 @@ class NegativeAlerts(StreamJob):
             changed = totals.read(among=totals.keys_changed_by(batch_name)).join(standing, list(self._KEY), "left")
             alerts.merge(batch_name, changed.where(self._is_alarming() | F.col("was_standing")))
 
-        for_new_comments(records.select(*COMMENT_KEY, "seq", "created_at", "body"), self.checkpoint, add, self.every)
+        self.for_first_arrivals(records.select(*COMMENT_KEY, "seq", "created_at", "body"), COMMENT_KEY, add)
 
     def read(self) -> DataFrame:
         """The standing alerts."""
@@ -111,7 +111,7 @@ class PostTallies(StreamJob):
             arriving = scored.select(*COMMENT_KEY, F.struct(*self._CONTRIBUTION).alias("contribution"))
             evaluated_once(self._book)(arriving, batch_name)
 
-        run_batches(records.drop("author", "depth", "parent_id", "created_at"), self.checkpoint, handle, self.every)
+        self.for_each_batch(records.drop("author", "depth", "parent_id", "created_at"), handle)
 
     def read(self) -> DataFrame:
         """The totals of every post that has a comment."""

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from threadtone.functions.times import in_micros, micros_between, whole_units
 from threadtone.operators.records import COMMENT_KEY, POST_KEY
 from threadtone.storage.merge_table import MergeTable
-from threadtone.streaming.batches import for_new_comments
 from threadtone.streaming.job import StreamJob
 
 _COLUMNS = "platform_id INT, post_id STRING, first_at TIMESTAMP, last_at TIMESTAMP, comments BIGINT, replies BIGINT"
@@ -62,8 +61,7 @@ class DiscussionSessions(StreamJob):
             known = self._sessions().read(among=comments.select(*POST_KEY).distinct())
             self._sessions().merge(batch_name, extend_sessions(known, comments, self.gap))
 
-        needed = records.select(*COMMENT_KEY, "seq", "post_id", "created_at", "depth")
-        for_new_comments(needed, self.checkpoint, add, self.every)
+        self.for_first_arrivals(records.select(*COMMENT_KEY, "seq", "post_id", "created_at", "depth"), COMMENT_KEY, add)
 
     def read(self) -> DataFrame:
         """One row per session."""

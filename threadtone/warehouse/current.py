@@ -15,7 +15,7 @@ from threadtone.storage.merge_table import INCREMENT_NO, MergeTable
 from threadtone.warehouse import rows
 from threadtone.warehouse.schema import POST_DIM
 from threadtone.warehouse.store import Warehouse
-from threadtone.warehouse.users import one_row_per_user_id
+from threadtone.warehouse.users import UserIds
 
 MODEL_SOURCE = "model"
 
@@ -43,17 +43,19 @@ def _keep_best(candidates: DataFrame, keys: Sequence[str], precedence: Column, *
 def user_table(warehouse: Warehouse) -> MergeTable:
     """One row per account, with the first and the last run that saw it."""
 
-    def widen_versions(users: DataFrame, _: Sequence[str]) -> DataFrame:
+    def widen_versions(users: DataFrame, keys: Sequence[str]) -> DataFrame:
         first, last = F.min("first_version").alias("first_version"), F.max("version").alias("version")
-        return one_row_per_user_id(users, first, last)
+        return users.groupBy(*keys).agg(first, last)
 
     columns = "platform_id INT, username STRING, user_id BIGINT, first_version TIMESTAMP, version TIMESTAMP"
-    return MergeTable(warehouse.spark, f"{warehouse.folder}/current/user_dim", columns, ["user_id"], widen_versions)
+    keys = ("user_id", "platform_id", "username")
+    return MergeTable(warehouse.spark, f"{warehouse.folder}/current/user_dim", columns, keys, widen_versions)
 
 
 def upsert_users(warehouse: Warehouse, records: DataFrame, increment_id: str) -> None:
     """Insert the new authors of comment records into :func:`user_table` and update the known ones."""
-    user_table(warehouse).merge(increment_id, rows.user_rows(records))
+    table = user_table(warehouse)
+    table.merge(increment_id, UserIds.assign(rows.user_rows(records), table.read()).users)
 
 
 def _latest_sighting(sightings: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -12,22 +12,13 @@ from threadtone.storage.scratch import materialize
 from threadtone.warehouse import rows
 from threadtone.warehouse.schema import COMMENT_DIM, PENDING_COMMENTS, POST_DIM, SENTIMENT_FACT, TIME_DIM, USER_DIM
 from threadtone.warehouse.store import Warehouse
-from threadtone.warehouse.users import one_row_per_user_id
+from threadtone.warehouse.users import UserIds
 
 
 def _append_new_times(warehouse: Warehouse, records: DataFrame, load_id: str) -> None:
     warehouse.append(TIME_DIM, rows.time_rows(records).join(warehouse.read(TIME_DIM), "time_id", "left_anti"), load_id)
 
 
-def _append_new_users(warehouse: Warehouse, comments: DataFrame, load_id: str) -> None:
-    stored = warehouse.read(USER_DIM).withColumn("is_new", F.lit(False))
-    arriving = USER_DIM.conform(rows.user_rows(comments)).withColumn("is_new", F.lit(True))
-    users = one_row_per_user_id(
-        stored.unionByName(arriving), F.max("version").alias("version"), F.bool_and("is_new").alias("is_new")
-    )
-    warehouse.append(USER_DIM, users.where("is_new"), load_id)
-
-
 def append_posts(warehouse: Warehouse, posts: DataFrame, load_id: str) -> None:
     """Add post records to ``post_dim``, and the seconds that are new to ``time_dim``."""
     if posts.isEmpty():
@@ -45,9 +36,10 @@ def append_comments(warehouse: Warehouse, comments: DataFrame, load_id: str) ->
     if comments.isEmpty():
         return
     warehouse.create_tables()
-    warehouse.append(COMMENT_DIM, rows.comment_rows(comments), load_id)
+    user_ids = UserIds.assign(rows.user_rows(comments), warehouse.read(USER_DIM))
+    warehouse.append(COMMENT_DIM, user_ids.correct(rows.comment_rows(comments)), load_id)
     _append_new_times(warehouse, comments, f"{load_id}-comments")
-    _append_new_users(warehouse, comments, load_id)
+    warehouse.append(USER_DIM, user_ids.users.where("is_new"), load_id)
     warehouse.append(SENTIMENT_FACT, rows.fact_rows(comments), load_id)
 
 

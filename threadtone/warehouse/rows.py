@@ -3,15 +3,16 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from threadtone.functions.identifiers import PLATFORM_NAMES, name_based_uuid, platform_name, user_id
+from threadtone.functions import identifiers
 from threadtone.functions.text import or_empty
 from threadtone.functions.times import utc_date, weekday_name
 
 
 def platform_rows(spark: SparkSession) -> DataFrame:
     """One row per supported platform."""
-    ids = spark.range(1, numPartitions=1).select(F.explode(F.lit(list(PLATFORM_NAMES))).alias("platform_id"))
-    return ids.withColumn("platform_name", platform_name("platform_id"))
+    known = F.explode(F.lit(list(identifiers.PLATFORM_NAMES)))
+    ids = spark.range(1, numPartitions=1).select(known.alias("platform_id"))
+    return ids.withColumn("platform_name", identifiers.platform_name("platform_id"))
 
 
 def time_rows(records: DataFrame) -> DataFrame:
@@ -28,7 +29,7 @@ def user_rows(comments: DataFrame) -> DataFrame:
         comments.where(F.isnotnull("author"))
         .groupBy("platform_id", F.col("author").alias("username"))
         .agg(F.min("run_at").alias("first_version"), F.max("run_at").alias("version"))
-        .withColumn("user_id", user_id("platform_id", "username"))
+        .withColumn("user_id", identifiers.user_id("platform_id", "username"))
     )
 
 
@@ -42,7 +43,7 @@ def comment_rows(comments: DataFrame) -> DataFrame:
     return comments.select(
         "comment_id",
         "post_id",
-        user_id("platform_id", "author").alias("user_id"),
+        identifiers.user_id("platform_id", "author").alias("user_id"),
         F.col("author").alias("username"),
         "platform_id",
         or_empty("parent_id").alias("parent_comment_id"),
@@ -68,7 +69,7 @@ def fact_rows(comments: DataFrame) -> DataFrame:
 
 def sentiment_id(run_at: str) -> Column:
     """The key of the fact for one sighting of a comment; ``run_at`` names the column with the time of its run."""
-    return name_based_uuid(F.col("platform_id"), F.unix_micros(run_at), F.col("seq"), F.col("comment_id"))
+    return identifiers.name_based_uuid(F.col("platform_id"), F.unix_micros(run_at), F.col("seq"), F.col("comment_id"))
 
 
 def _time_id() -> Column:

@@ -1,18 +1,57 @@
-"""The guard that keeps user ids one-to-one with accounts."""
+"""User ids that are one-to-one with accounts and never change."""
 
-from pyspark.sql import Column, DataFrame
+from dataclasses import dataclass
+from functools import reduce
+from itertools import count
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from threadtone.functions import identifiers
+from threadtone.operators.joins import lookup
+from threadtone.storage.scratch import materialize
+
+_ACCOUNT = ("username", "platform_id")
+
+
+@dataclass(frozen=True)
+class UserIds:
+    """The ids of some accounts, as one table of user rows for each attempt that it took to find a free id."""
+
+    by_attempt: list[DataFrame]
+
+    @classmethod
+    def assign(cls, accounts: DataFrame, stored: DataFrame) -> "UserIds":
+        """Find the id of each account among the ``stored`` users, or a free one if it ``is_new``.
+
+        An id is a 63-bit hash of the account. Among a billion accounts, two share a hash one time in twenty; the
+        one that came later then takes its next hash, as in an open-addressed table. It finds itself there again
+        in every later load, because stored users never give up an id.
+        """
+        account = F.struct(*_ACCOUNT)
+        holders, by_attempt = stored.select("user_id", account.alias("holder")).dropDuplicates(["user_id"]), []
+        for attempt in count():
+            owner = F.coalesce("holder", F.min(account).over(Window.partitionBy("user_id")))
+            probed = materialize(
+                accounts.withColumn("user_id", identifiers.user_id("platform_id", "username", attempt))
+                .join(holders, "user_id", "left")
+                .withColumns({"is_new": F.isnull("holder"), "is_settled": owner == account})
+                .drop("holder")
+            )
+            by_attempt.append(probed.where("is_settled"))
+            accounts = probed.where(~F.col("is_settled"))
+            if accounts.isEmpty():
+                return cls(by_attempt)
+            holders = holders.unionByName(by_attempt[-1].where("is_new").select("user_id", account.alias("holder")))
 
-def one_row_per_user_id(users: DataFrame, *aggregates: Column) -> DataFrame:
-    """Reduce user rows to one per ``user_id``, with the given aggregates, and fail if two accounts share an id.
+    @property
+    def users(self) -> DataFrame:
+        """All the accounts, with their ``user_id`` and ``is_new``."""
+        return reduce(DataFrame.unionByName, self.by_attempt)
 
-    Ids are 63-bit hashes. A clash is improbable (one in two thousand among 100 million accounts), but it would
-    merge two people unnoticed, so it stops the job instead.
-    """
-    account = F.struct("platform_id", "username")
-    first, last = F.min(account), F.max(account)
-    clash = F.raise_error(F.concat(F.lit("two accounts share a user id: "), F.to_json(F.array(first, last))))
-    reduced = users.groupBy("user_id").agg(F.when(first == last, first).otherwise(clash).alias("account"), *aggregates)
-    # As a filter, the check runs on every row, whichever rows and columns are used afterwards.
-    return reduced.where(F.isnotnull("account")).select("*", "account.*").drop("account")
+    def correct(self, rows: DataFrame) -> DataFrame:
+        """Replace the first hash in ``user_id`` for the few accounts that could not keep it. Usually this is free."""
+        for displaced in self.by_attempt[1:]:
+            joined = lookup(rows, displaced.select(*_ACCOUNT, F.col("user_id").alias("_assigned")), _ACCOUNT)
+            rows = joined.withColumn("user_id", F.coalesce("_assigned", "user_id")).drop("_assigned")
+        return rows
