@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from threadtone.functions.text import clean_text
-from threadtone.labelling import cleaning, pretrained, sentiment
+from threadtone.labelling import cleaning, pretrained, sentiment, stability
 from threadtone.labelling.context import record_inputs
 from threadtone.labelling.language import LanguageDetector
 from threadtone.labelling.sentiment import LexiconScorer, Scorer
@@ -68,3 +68,8 @@ def lexicon_model_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per language, how well the lexicon agrees with the outside model."""
     records, labels, lexicon = read_tables(spark, data_dir, "comment_records", "comment_labels", "sentiment_lexicon")
     return sentiment.agreement_with_labels(records, labels, LexiconScorer(lexicon))
+
+
+def label_stability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often the outside models change their mind about a comment whose text has not changed."""
+    return stability.relabelling_changes(*read_tables(spark, data_dir, "comment_records", "comment_labels"))

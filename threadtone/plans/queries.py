@@ -1,14 +1,22 @@
-"""The end-to-end loads as queries: each fills a new warehouse and returns what it reads back from it."""
+"""The end-to-end jobs as queries. A load fills a new warehouse and returns what it reads back from it."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from threadtone.labelling.context import with_model_input
 from threadtone.labelling.language import LanguageDetector
 from threadtone.labelling.sentiment import LexiconScorer
 from threadtone.learning.holdout import is_held_out
+from threadtone.operators.ranking import first_per
 from threadtone.plans import loads
-from threadtone.plans.platforms import REDDIT, YOUTUBE
+from threadtone.plans.platforms import REDDIT, YOUTUBE, last_of_run
+from threadtone.reports.posts import by_origin
+from threadtone.reports.sentiment import weekly_rhythm
+from threadtone.sources import reddit
 from threadtone.sources.tables import read_tables
+from threadtone.storage.scratch import materialize
 from threadtone.warehouse import views
+from threadtone.warehouse.loading import load_comment_records
 from threadtone.warehouse.schema import POST_DIM
 from threadtone.warehouse.store import Warehouse, scratch_warehouse
 
@@ -59,3 +67,19 @@ def posts_only_load(spark: SparkSession, data_dir: str) -> DataFrame:
     loads.posts_only_load(data_dir, warehouse)
     posts = warehouse.read(POST_DIM).drop("version", "seq")
     return views.with_time(warehouse, posts).select(*posts.columns, "day_of_week", "time")
+
+
+def warehouse_weekly_rhythm(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the labelled comments of both platforms, and report from the star schema how each hour of the week feels."""
+    warehouse = scratch_warehouse(spark)
+    load_comment_records(warehouse, *read_tables(spark, data_dir, "comment_records", "comment_labels"), "backlog")
+    return weekly_rhythm(views.current_comments(warehouse))
+
+
+def subreddit_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """From Reddit's responses straight to the tone of each searched subreddit, which the star schema does not keep."""
+    searches, trees, lexicon = read_tables(spark, data_dir, *REDDIT.feeds, "sentiment_lexicon")
+    extracted = reddit.extract_comments(trees).withColumn("platform_id", F.lit(REDDIT.platform_id))
+    sightings = materialize(last_of_run(extracted, "node_no"))
+    inputs = with_model_input(first_per(sightings, ["comment_id"], F.desc("run_at")), sightings)
+    return by_origin(reddit.posts_by_subreddit(searches), LexiconScorer(lexicon)(inputs), "subreddit")

@@ -39,14 +39,7 @@ def by_search_topic(search_terms: DataFrame, posts: DataFrame, comments: DataFra
     topical = search_terms.where(F.isnotnull("topic"))
     topics = platform_terms(topical).select("term", "platform_id", "topic").distinct()
     members = lookup(match_terms(topical, posts), topics, ["term", "platform_id"], "inner")
-    return (
-        members.select(*POST_KEY, "topic")
-        .distinct()
-        .join(comments.groupBy(*POST_KEY).agg(*sentiment_counts()), list(POST_KEY), "left")
-        .groupBy("platform_id", "topic")
-        .agg(F.count("*").alias("posts"), *(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in _COUNTS))
-        .withColumn("net_sentiment", net_sentiment())
-    )
+    return by_origin(members, comments, "platform_id", "topic")
 
 
 def age_profile(posts: DataFrame, comments: DataFrame) -> DataFrame:
@@ -62,3 +55,15 @@ def age_profile(posts: DataFrame, comments: DataFrame) -> DataFrame:
     platform = Window.partitionBy("platform_id")
     so_far = F.sum("comments").over(platform.orderBy("age_hours"))
     return hours.withColumn("cumulative_share", so_far / F.sum("comments").over(platform))
+
+
+def by_origin(origins: DataFrame, comments: DataFrame, *columns: str) -> DataFrame:
+    """Sentiment under groups of posts. ``origins`` puts posts into the groups that ``columns`` name, each once."""
+    return (
+        origins.select(*dict.fromkeys([*POST_KEY, *columns]))
+        .distinct()
+        .join(comments.groupBy(*POST_KEY).agg(*sentiment_counts()), list(POST_KEY), "left")
+        .groupBy(*columns)
+        .agg(F.count("*").alias("posts"), *(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in _COUNTS))
+        .withColumn("net_sentiment", net_sentiment())
+    )

@@ -62,6 +62,18 @@ def engagement_weighted_sentiment(spark: SparkSession, data_dir: str) -> DataFra
     return sentiment.weighted_by_engagement(read_labelled_comments(spark, data_dir))
 
 
+def account_weighted_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily sentiment with one voice per account, beside the plain figure that bots and flooders can sway."""
+    return sentiment.one_voice_per_account(read_labelled_comments(spark, data_dir))
+
+
+def sentiment_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much later runs revised the figures that were first reported for each day."""
+    records, labels = read_tables(spark, data_dir, "comment_records", "comment_labels")
+    sightings = with_labels(comments_per_run(records), labels)
+    return sentiment.restatements(sightings, read_labelled_comments(spark, data_dir))
+
+
 def post_sentiment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size, people, depth and sentiment of each post's discussion."""
     return posts.summaries(read_posts(spark, data_dir), read_labelled_comments(spark, data_dir))
@@ -100,6 +112,11 @@ def platform_sentiment_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     return subjects.platform_gap(_tagged_opinions(spark, data_dir, aspects=_subjects(spark, data_dir, ASPECT)))
 
 
+def product_opinion_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many accounts warmed to each product, or soured on it, between their first and last word on it."""
+    return subjects.opinion_shifts(_tagged_opinions(spark, data_dir, products=_subjects(spark, data_dir, PRODUCT)))
+
+
 def subject_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which products and aspects are discussed together more often than by chance."""
     return subjects.cooccurrence(_tagged_comments(spark, data_dir, subjects=_subjects(spark, data_dir)))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from threadtone.functions.identifiers import platform_name
 from threadtone.functions.labels import SENTIMENTS, has_sentiment, net_sentiment, polarity, sentiment_counts
-from threadtone.functions.times import utc_date, week_start, weekday_name
+from threadtone.functions.times import MICROS_PER_HOUR, utc_date, week_start, weekday_name, whole_units
 from threadtone.operators.ranking import share_within
 
 
@@ -110,3 +110,44 @@ def weighted_by_engagement(comments: DataFrame) -> DataFrame:
         F.sum(weight).alias("total_weight"),
         F.try_divide(F.sum(weight * polarity()), F.sum(weight)).alias("weighted_net_sentiment"),
     )
+
+
+def one_voice_per_account(comments: DataFrame) -> DataFrame:
+    """Daily net sentiment per comment, and with every account counting once, which takes the weight off bots."""
+    voices = (
+        comments.where(has_sentiment() & F.isnotnull("author"))
+        .groupBy("author", "platform_id", utc_date("created_at").alias("day"))
+        .agg(F.count("*").alias("comments"), F.sum(polarity()).alias("balance"))
+    )
+    return voices.groupBy("platform_id", "day").agg(
+        F.sum("comments").alias("comments"),
+        F.count("*").alias("accounts"),
+        (F.max("comments") / F.sum("comments")).alias("loudest_share"),
+        (F.sum("balance") / F.sum("comments")).alias("net_sentiment"),
+        F.avg(F.col("balance") / F.col("comments")).alias("account_net_sentiment"),
+    )
+
+
+def weekly_rhythm(comments: DataFrame) -> DataFrame:
+    """Volume, people and tone for each hour of the week."""
+    hour = F.pmod(whole_units(F.unix_micros("created_at"), MICROS_PER_HOUR), F.lit(24)).cast("int")
+    weekday = weekday_name(utc_date("created_at"))
+    hours = comments.groupBy("platform_id", weekday.alias("day_of_week"), hour.alias("hour"))
+    counts = hours.agg(F.count_distinct("author").alias("authors"), *sentiment_counts())
+    return counts.withColumn("net_sentiment", net_sentiment())
+
+
+def restatements(sightings: DataFrame, comments: DataFrame) -> DataFrame:
+    """Each day's figures as the first run that covered it gave them, and as they stand now.
+
+    ``sightings`` holds one labelled row per comment and run. The difference shows how far a first report can be
+    trusted.
+    """
+    day = utc_date("created_at").alias("day")
+    figures = [F.count("*").alias("comments"), F.avg(polarity()).alias("net_sentiment")]
+    per_run = sightings.groupBy("platform_id", day, "run_at").agg(*figures)
+    first = per_run.groupBy("platform_id", "day").agg(
+        *(F.min_by(name, "run_at").alias(f"first_{name}") for name in ("run_at", "comments", "net_sentiment"))
+    )
+    both = first.join(comments.groupBy("platform_id", day).agg(*figures), ["platform_id", "day"], "left")
+    return both.fillna({"comments": 0}).withColumn("revision", F.col("net_sentiment") - F.col("first_net_sentiment"))

@@ -13,7 +13,7 @@ from threadtone.functions.times import week_start
 from threadtone.operators.arrays import explode_computed
 from threadtone.operators.joins import lookup
 from threadtone.operators.ranking import share_within
-from threadtone.operators.records import POST_KEY
+from threadtone.operators.records import ACCOUNT_KEY, POST_KEY
 from threadtone.storage.scratch import materialize
 
 
@@ -93,3 +93,20 @@ def cooccurrence(comments: DataFrame) -> DataFrame:
         pairs = lookup(pairs, singles.toDF(f"subject_{side}", f"comments_{side}"), [f"subject_{side}"])
     lift = F.col("together") * all_comments / (F.col("comments_a").cast("double") * F.col("comments_b"))
     return pairs.select("subject_a", "subject_b", "together", "comments_a", "comments_b", lift.alias("lift"))
+
+
+def opinion_shifts(comments: DataFrame) -> DataFrame:
+    """Per product, how the accounts that spoke of it more than once moved from their first sentiment to their last."""
+    when_said = F.struct("created_at", "comment_id")
+    opinions = explode_computed(comments.where(has_sentiment() & F.isnotnull("author")), "products", "product")
+    per_account = opinions.groupBy(*ACCOUNT_KEY, "product").agg(
+        F.count("*").alias("comments"),
+        F.min_by("sentiment_label", when_said).alias("first_sentiment"),
+        F.max_by("sentiment_label", when_said).alias("last_sentiment"),
+    )
+    return (
+        per_account.where(F.col("comments") > 1)
+        .groupBy("product", "first_sentiment", "last_sentiment")
+        .agg(F.count("*").alias("accounts"))
+        .withColumn("share", share_within("accounts", "product", "first_sentiment"))
+    )

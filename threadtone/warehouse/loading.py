@@ -71,3 +71,18 @@ def load_pending_comments(warehouse: Warehouse, labels: DataFrame, load_id: str)
     other_loads = [other for other in warehouse.load_ids(COMMENT_DIM) if other != load_id]
     waiting = warehouse.read(PENDING_COMMENTS).join(warehouse.read(COMMENT_DIM, other_loads), "seq", "left_anti")
     append_comments(warehouse, _label_for_load(warehouse, waiting, labels, load_id).where("is_labelled"), load_id)
+
+
+def label_backlog(warehouse: Warehouse) -> DataFrame:
+    """Per run and platform: the comment records that were loaded at once, those loaded late, and those that wait."""
+    stored = warehouse.read(COMMENT_DIM).selectExpr("seq", "version AS run_at", "platform_id", "true AS is_stored")
+    waited = distinct_records(warehouse.read(PENDING_COMMENTS)).withColumn("has_waited", F.lit(True))
+    return (
+        stored.join(waited, ["seq", "run_at", "platform_id"], "full")
+        .groupBy("run_at", "platform_id")
+        .agg(
+            F.count_if(F.isnull("has_waited")).alias("loaded_at_once"),
+            F.count_if(F.col("has_waited") & F.col("is_stored")).alias("loaded_late"),
+            F.count_if(F.isnull("is_stored")).alias("still_waiting"),
+        )
+    )

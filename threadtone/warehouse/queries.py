@@ -1,6 +1,7 @@
 """The warehouse queries. Those that store rows do so in a new warehouse and return what they read back from it."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from threadtone.labelling.sentiment import LexiconScorer
 from threadtone.operators.records import distinct_records, with_labels
@@ -29,6 +30,16 @@ def load_comments(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.read(COMMENT_DIM).drop("seq")
 
 
+def late_label_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load comments with the labels that existed at the last run, then those whose labels came after it."""
+    warehouse = scratch_warehouse(spark)
+    records, labels = read_tables(spark, data_dir, "comment_records", "comment_labels")
+    existed = F.col("labelled_at") <= records.agg(F.max("run_at")).scalar()
+    loading.load_comment_records(warehouse, records, labels.where(existed), _BACKLOG)
+    loading.load_pending_comments(warehouse, labels, "late-labels")
+    return loading.label_backlog(warehouse)
+
+
 def database_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the posts to the configured relational database and confirm what arrived."""
     posts = distinct_records(read_table(spark, data_dir, "post_records"))
