@@ -5,6 +5,7 @@ import os
 import pytest
 
 from tests.odd_tables import write_odd_tables
+from threadtone.operators import joins
 from threadtone.session import build_session
 from threadtone.warehouse.store import Warehouse
 
@@ -16,6 +17,8 @@ def spark(tmp_path_factory):
     settings = {
         "spark.driver.memory": "6g",
         "spark.sql.shuffle.partitions": "8",
+        "spark.buffer.pageSize": "2m",
+        "spark.sql.codegen.cache.maxEntries": "1000",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         # A zone with a half-hour offset and summer time exposes any result that depends on the session's zone.
@@ -38,8 +41,33 @@ def odd_dir(spark, tmp_path_factory):
     return write_odd_tables(tmp_path_factory.mktemp("odd"))
 
 
+@pytest.fixture
+def configure(spark):
+    """Changes settings of the session until the end of the test."""
+    before = {}
+
+    def apply(settings):
+        for name, value in settings.items():
+            before.setdefault(name, spark.conf.get(name))
+            spark.conf.set(name, value)
+
+    yield apply
+    for name, value in before.items():
+        spark.conf.set(name, value)
+
+
+@pytest.fixture
+def as_if_large(configure, monkeypatch):
+    """Makes tiny tables take the paths of huge ones: no side is broadcast, and every repeated key is salted."""
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(joins, "_PROBE_RATIO", 1)
+    monkeypatch.setattr(joins, "_ROWS_PER_SLICE", 1)
+
+
 @pytest.fixture(params=["sample_dir", "odd_dir"])
 def data_dir(request):
+    if request.param == "odd_dir":
+        request.getfixturevalue("as_if_large")
     return request.getfixturevalue(request.param)
 
 

@@ -56,6 +56,7 @@ def _comment(draw: random.Random) -> dict:
     return {
         **_record(draw),
         "comment_id": f"c{number}",
+        "body": _text(draw.choice([draw, random.Random(number)])),
         "author": draw.choice(AUTHORS),
         "depth": draw.choice([number] * 12 + [0, 0, 1, -1, 40_000]),
         "parent_id": draw.choice([f"c{parent}"] * 12 + [None, ""]),

@@ -17,7 +17,11 @@ def run(spark, tmp_path, monkeypatch):
     land(tmp_path / "data", "comment_records", [{"body": "good"}])
     land(tmp_path / "data", "comment_labels", [{"lang": "en"}])
     land(tmp_path / "data", "sentiment_lexicon", [{"word": "good", "polarity": 1}])
-    return lambda *words, **folders: cli.main([*words, *(f"--{key}={tmp_path / name}" for key, name in folders.items())])
+
+    def run_command(*words, **folders):
+        cli.main([*words, *(f"--{option}={tmp_path / name}" for option, name in folders.items())])
+
+    return run_command
 
 
 def test_the_list_describes_every_query_in_a_line(capsys):

@@ -24,7 +24,7 @@ def evaluate(spark, *columns):
 def test_times_are_read_in_utc(spark):
     instant = times.parse_iso_time(F.lit("2024-02-29T01:59:59Z"))
     day = times.utc_date(instant)
-    assert evaluate(spark, F.unix_seconds(instant), F.unix_seconds(times.day_start(instant))) == [1709171999, 1709164800]
+    assert evaluate(spark, *map(F.unix_seconds, (instant, times.day_start(instant)))) == [1709171999, 1709164800]
     assert evaluate(spark, day, times.week_start(instant)) == [date(2024, 2, 29), date(2024, 2, 26)]
     assert evaluate(spark, times.weekday_name(day)) == ["Thursday"]
 

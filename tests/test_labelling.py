@@ -15,7 +15,8 @@ from threadtone.learning.holdout import HOLDOUT_START
 
 def detector_for(spark, examples):
     records = table(spark, "comment_records", [{"body": text} for text in examples])
-    return LanguageDetector.train(records, table(spark, "comment_labels", [{"lang": code} for code in examples.values()]))
+    labels = table(spark, "comment_labels", [{"lang": code} for code in examples.values()])
+    return LanguageDetector.train(records, labels)
 
 
 def detect(spark, detector, texts):
@@ -73,10 +74,10 @@ def test_the_query_takes_a_scorer_in_place_of_the_lexicon(spark, odd_dir):
 
 
 def test_a_saved_detector_tells_languages_apart_and_needs_a_letter(spark, tmp_path):
-    examples = {"the battery is good": "en", "der Akku ist schlecht": "de", "電池が最高": "ja", "zzz": "unknown", "qqq": None}
-    detector_for(spark, examples).save(f"{tmp_path}/detector")
+    examples = {"the battery is good": "en", "der Akku ist schlecht": "de", "電池が最高": "ja"}
+    detector_for(spark, {**examples, "zzz": "unknown", "qqq": None}).save(f"{tmp_path}/detector")
     detector = LanguageDetector.load(spark, f"{tmp_path}/detector")
-    codes = {"": "unknown", "GOOD": "en", "10/10 🙂": "unknown", "schlechter Akku": "de", "最高": "ja", "@bob": "unknown"}
+    codes = {"": "unknown", "GOOD": "en", "10/10 🙂": "unknown", "Akku": "de", "最高": "ja", "@bob": "unknown"}
     assert detect(spark, detector, codes) == list(codes.values())
     with pytest.raises(FileExistsError):
         detector.save(f"{tmp_path}/detector")

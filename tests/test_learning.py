@@ -84,7 +84,8 @@ def test_a_classifier_with_too_few_labels_still_answers(spark, labelled, outcome
 def test_learned_polarities_have_the_signs_of_the_lexicon(spark, sample_dir):
     learned = queries.lexicon_expansion(spark, sample_dir)
     assert_same_rows(learned.drop("learned_polarity"), expected(sample_dir, "frequent_words"))
-    signs = [row["listed_polarity"] * row["learned_polarity"] > 0 for row in as_dicts(learned) if row["listed_polarity"]]
+    listed = as_dicts(learned.where("listed_polarity <> 0"))
+    signs = [row["listed_polarity"] * row["learned_polarity"] > 0 for row in listed]
     assert len(signs) > 20 and np.mean(signs) > 0.95
 
 

@@ -82,7 +82,7 @@ def test_the_models_own_class_names_are_used(spark, model_dir, tmp_path):
 
 
 def test_cutting_counts_special_tokens_and_never_splits_a_character(spark, model_dir):
-    cuts = {"": ("", 2), "okokokok": ("okokokok", 6), "okokokokok": ("okokokok", 6), "a🙂": ("a", 3), "éééé": ("éé", 6)}
+    cuts = {"": ("", 2), "ok" * 4: ("ok" * 4, 6), "ok" * 5: ("ok" * 4, 6), "a🙂": ("a", 3), "éééé": ("éé", 6)}
     cut = pretrained.cut_to_subwords(inputs(spark, cuts), model_dir, max_tokens=6)
     assert as_tuples(cut, "seq", "model_input", "tokens", "truncated") == [
         (number, kept, tokens, kept != text) for number, (text, (kept, tokens)) in enumerate(cuts.items())

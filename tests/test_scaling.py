@@ -1,7 +1,6 @@
 """The properties of plans on which behaviour at scale rests."""
 
 import re
-from contextlib import contextmanager
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,26 +10,16 @@ from threadtone.operators.joins import lookup
 from threadtone.operators.records import current_comments
 from threadtone.sources.tables import read_table
 
-# With these limits, a few megabytes behave as terabytes do with the defaults.
-AS_IF_LARGE = {
+MANY_TASKS = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
     "spark.sql.shuffle.partitions": "32",
 }
-
-
-@contextmanager
-def settings(spark, values):
-    before = {name: spark.conf.get(name) for name in values}
-    try:
-        for name, value in values.items():
-            spark.conf.set(name, value)
-        yield
-    finally:
-        for name, value in before.items():
-            spark.conf.set(name, value)
+# With these limits, adaptive execution treats kilobytes as it treats gigabytes by default.
+SMALL_SPLITS = {
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+}
 
 
 def plan_of(frame, capsys, mode="simple"):
@@ -39,18 +28,39 @@ def plan_of(frame, capsys, mode="simple"):
     return capsys.readouterr().out
 
 
+def skewed_sides(spark, hot_key):
+    """60,000 rows, a third of them with one key, and a table that was just reduced to one row per key."""
+    columns = ["id", f"if(id % 3 = 0, {hot_key}, id) AS key", "md5(string(id)) AS payload"]
+    table = spark.range(120_000).selectExpr("id % 60000 AS key").groupBy("key").count()
+    return spark.range(60_000, numPartitions=16).selectExpr(*columns), table
+
+
 def largest_task_share(joined):
     sizes = joined.groupBy(F.spark_partition_id()).agg(F.count("*"), F.max("payload"), F.max("count")).collect()
-    return max(row[1] for row in sizes) / sum(row[1] for row in sizes)
+    assert sum(row[1] for row in sizes) == 60_000
+    return max(row[1] for row in sizes) / 60_000
 
 
-@pytest.mark.parametrize("how", ["left", "inner"])
-def test_lookup_splits_a_key_that_holds_a_third_of_the_rows_where_a_plain_join_does_not(spark, how):
-    rows = spark.range(60_000, numPartitions=16).selectExpr("if(id % 3 = 0, 0, id) AS key", "md5(string(id)) AS payload")
-    table = spark.range(120_000).selectExpr("id % 60000 AS key").groupBy("key").count()
-    with settings(spark, AS_IF_LARGE):
-        assert largest_task_share(rows.join(table, "key", how)) > 0.33
-        assert largest_task_share(lookup(rows, table, ["key"], how)) < 0.05
+@pytest.mark.parametrize("hot_key, how", [("0", "inner"), ("0", "left"), ("NULL", "left")])
+def test_salting_spreads_a_hot_key_that_a_plain_join_gives_to_one_task(spark, configure, hot_key, how):
+    configure({**MANY_TASKS, "spark.sql.adaptive.skewJoin.enabled": "false"})
+    rows, table = skewed_sides(spark, hot_key)
+    assert largest_task_share(rows.join(table, "key", how)) > 0.33
+    assert largest_task_share(lookup(rows, table, ["key"], how, salt_by="id")) < 0.06
+
+
+def test_adaptive_execution_can_split_an_unsalted_lookup_but_not_the_plain_join(spark, configure):
+    configure({**MANY_TASKS, **SMALL_SPLITS})
+    rows, table = skewed_sides(spark, "0")
+    assert largest_task_share(rows.join(table, "key", "left")) > 0.33
+    assert largest_task_share(lookup(rows, table, ["key"])) < 0.05
+
+
+def test_the_search_for_hot_parents_is_pushed_down_to_a_scan_without_text(spark, configure, sample_dir, capsys):
+    configure(MANY_TASKS)
+    plan = plan_of(QUERIES["model_inputs"](spark, sample_dir), capsys)
+    scanned = re.search(r"Filter .*pmod\(hash\(seq.*\n.*FileScan parquet \[(.*?)\]", plan)
+    assert scanned and "body" not in scanned[1]
 
 
 def test_current_comments_are_reduced_before_their_shuffle(spark, sample_dir, capsys):

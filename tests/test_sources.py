@@ -4,7 +4,19 @@ import json
 
 from pyspark.sql import functions as F
 
-from tests.building import NOON, RUN, chain_json, iso, later, node, submission, table, video, youtube_reply, youtube_thread
+from tests.building import (
+    NOON,
+    RUN,
+    chain_json,
+    iso,
+    later,
+    node,
+    submission,
+    table,
+    video,
+    youtube_reply,
+    youtube_thread,
+)
 from tests.comparing import as_tuples
 from threadtone.sources import coverage, reddit, rejects, search, youtube
 
@@ -67,7 +79,8 @@ def test_half_an_emoji_does_not_stop_the_job(spark):
 def test_a_video_stays_once_per_search_and_the_lower_bound_can_be_moved(spark):
     items = [video("new"), video("old", iso(later(days=-3))), video(None)]
     searches = table(spark, "youtube_search", [{"items": items}, {"items": items}, {"items": None}])
-    assert as_tuples(youtube.extract_videos(searches), "url", "score") == [("https://www.youtube.com/watch?v=new", 0)] * 2
+    found = as_tuples(youtube.extract_videos(searches), "url", "score")
+    assert found == [("https://www.youtube.com/watch?v=new", 0)] * 2
     assert youtube.extract_videos(searches, published_since=F.lit(later(days=-7))).count() == 4
 
 

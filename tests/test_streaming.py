@@ -73,7 +73,8 @@ def test_the_result_does_not_depend_on_batches_or_stops(spark, odd_dir, scorer,
         land(tmp_path, "comment_labels", labels[number::3])
 
     def start_again():
-        comments, labelled = (stream_table(spark, str(tmp_path), f"comment_{part}", 1) for part in ("records", "labels"))
+        comments = stream_table(spark, str(tmp_path), "comment_records", files_per_batch=1)
+        labelled = stream_table(spark, str(tmp_path), "comment_labels", files_per_batch=1)
         inputs = {"labels": labelled, "scorer": scorer, "products": products}
         try:
             job_type(spark, f"{tmp_path}/job").run(comments, *(inputs[need] for need in needs))
@@ -90,7 +91,8 @@ def test_a_late_comment_joins_two_sessions(spark, deliver, tmp_path):
     job = DiscussionSessions(spark, f"{tmp_path}/job")
     assert deliver(job, [{"created_at": later(minutes=minute)} for minute in (0, 60, 91)]).count() == 3
     sessions = deliver(job, [{"seq": 9, "comment_id": "late", "created_at": later(minutes=30), "depth": 1}])
-    assert as_tuples(sessions, "last_at", "comments", "replies") == [(later(minutes=60), 3, 1), (later(minutes=91), 1, 0)]
+    ends = as_tuples(sessions, "last_at", "comments", "replies")
+    assert ends == [(later(minutes=60), 3, 1), (later(minutes=91), 1, 0)]
 
 
 def test_late_praise_withdraws_an_alert(spark, deliver, scorer, products, tmp_path):
@@ -113,5 +115,6 @@ def test_a_comment_that_moves_is_booked_out_of_its_old_post(spark, deliver, scor
 
 def test_a_lexicon_that_is_joined_rather_than_inlined_works_in_a_stream(spark, deliver, tmp_path):
     lexicon = table(spark, "sentiment_lexicon", [{"word": f"w{n}", "polarity": n} for n in range(1, 200)])
-    counts = deliver(HourlySentiment(spark, f"{tmp_path}/job"), [{"body": "w7"}, {"body": None}], LexiconScorer(lexicon))
+    job = HourlySentiment(spark, f"{tmp_path}/job")
+    counts = deliver(job, [{"body": "w7"}, {"body": None}], LexiconScorer(lexicon))
     assert as_tuples(counts, "negative", "neutral", "positive") == [(0, 1, 1)]

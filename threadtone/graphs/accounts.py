@@ -71,7 +71,7 @@ class AccountGraph:
                 final = followed.withColumn("group", F.coalesce("final", "group")).drop("final")
             members = materialize(final)
         groups = members.groupBy("group").agg(F.min("author").alias(name), F.count("*").alias(f"{name}_size"))
-        return lookup(members, groups, ["group"]).drop("group")
+        return lookup(members, groups, ["group"], salt_by="author").drop("group")
 
 
 def both_ways(edges: DataFrame) -> DataFrame:
@@ -80,9 +80,8 @@ def both_ways(edges: DataFrame) -> DataFrame:
     return edges.selectExpr("stack(2, source, target, target, source) AS (source, target)", *others)
 
 
-def contract(edges: DataFrame, groups: DataFrame) -> DataFrame:
+def between_groups(edges: DataFrame, groups: DataFrame) -> DataFrame:
     """The edges with the ``group`` of each end in place of its ``node``."""
-    for end in ("source", "target"):
-        mapped = lookup(edges, groups.select(F.col("node").alias(end), "group"), [end])
-        edges = mapped.withColumn(end, F.col("group")).drop("group")
-    return edges
+    for end, other_end in (("source", "target"), ("target", "source")):
+        edges = lookup(edges, groups.selectExpr(f"node AS {end}", f"group AS {end}_group"), [end], salt_by=other_end)
+    return edges.drop("source", "target").withColumnsRenamed({"source_group": "source", "target_group": "target"})

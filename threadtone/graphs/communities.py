@@ -6,7 +6,7 @@ Weights stay integers and every choice is settled by hashes, so the result does
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from threadtone.graphs.accounts import AccountGraph, both_ways, contract
+from threadtone.graphs.accounts import AccountGraph, between_groups, both_ways
 from threadtone.operators.joins import lookup
 from threadtone.storage.scratch import materialize
 
@@ -19,7 +19,8 @@ def _singletons(edges: DataFrame) -> DataFrame:
     """Each node in a group of its own, with its ``degree`` and the ``total`` degree of its platform."""
     degrees = edges.groupBy(F.col("source").alias("node"), "platform_id").agg(F.sum("weight").alias("degree"))
     totals = edges.groupBy("platform_id").agg(F.sum("weight").alias("total"))
-    return materialize(lookup(degrees, totals, ["platform_id"]).selectExpr("node", "node AS group", "degree", "total"))
+    nodes = lookup(degrees, totals, ["platform_id"], salt_by="node")
+    return materialize(nodes.selectExpr("node", "node AS group", "degree", "total"))
 
 
 def _may_move(sweep: int) -> Column:
@@ -31,7 +32,7 @@ def _may_move(sweep: int) -> Column:
 def _move_nodes(edges: DataFrame, nodes: DataFrame, sweep: int) -> DataFrame:
     """Move nodes to the neighbouring group with which modularity would be highest."""
     neighbours = edges.where(F.col("source") != F.col("target"))
-    ties = lookup(neighbours, nodes.selectExpr("node AS target", "group"), ["target"])
+    ties = lookup(neighbours, nodes.selectExpr("node AS target", "group"), ["target"], salt_by="source")
     # A tie of weight 0 keeps a node's own group among its options.
     options = (
         ties.selectExpr("source AS node", "group", "weight")
@@ -62,7 +63,7 @@ def _modularities(edges: DataFrame) -> dict[int, float]:
 def louvain_communities(graph: AccountGraph, sweeps_per_level: int = 4, min_gain: float = 0.15) -> DataFrame:
     """Each account with its ``community``: accounts that answer each other more than chance would have it.
 
-    Each level lets the nodes move ``sweeps_per_level`` times and then contracts every group to one node. Levels
+    Each level lets the nodes move ``sweeps_per_level`` times and then turns every group into one node. Levels
     are added until the last one brings less than the share ``min_gain`` of every platform's modularity; gains
     fall several times over from one level to the next.
     """
@@ -73,7 +74,7 @@ def louvain_communities(graph: AccountGraph, sweeps_per_level: int = 4, min_gain
         nodes = _singletons(edges)
         for sweep in range(sweeps_per_level):
             nodes = materialize(_move_nodes(edges, nodes, len(merges) * sweeps_per_level + sweep))
-        edges = _add_parallel_edges(contract(edges, nodes))
+        edges = _add_parallel_edges(between_groups(edges, nodes))
         before, reached = reached, _modularities(edges)
         if sum(reached.values()) <= sum(before.values()):
             break

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from threadtone.graphs.accounts import AccountGraph, both_ways, contract
+from threadtone.graphs.accounts import AccountGraph, between_groups, both_ways
 from threadtone.operators.joins import lookup
 from threadtone.storage.scratch import materialize
 
@@ -12,7 +12,7 @@ def _lowest_within_two_hops(edges: DataFrame) -> DataFrame:
     """Map each ``node`` to the lowest number near it as its ``group``."""
     arcs = both_ways(edges)
     nearby = arcs.groupBy("target").agg(F.least("target", F.min("source")).alias("lowest"))
-    around = lookup(arcs, nearby, ["target"]).groupBy(F.col("source").alias("node"))
+    around = lookup(arcs, nearby, ["target"], salt_by="source").groupBy(F.col("source").alias("node"))
     return around.agg(F.min("lowest").alias("group"))
 
 
@@ -25,7 +25,7 @@ def connected_components(graph: AccountGraph) -> DataFrame:
     edges, merges = graph.edges.select("source", "target"), []
     while not edges.isEmpty():
         merges.append(materialize(_lowest_within_two_hops(edges)))
-        between = contract(edges, merges[-1]).where(F.col("source") != F.col("target"))
+        between = between_groups(edges, merges[-1]).where(F.col("source") != F.col("target"))
         undirected = between.selectExpr("least(source, target) AS source", "greatest(source, target) AS target")
         edges = materialize(undirected.distinct())
     return graph.name_groups(merges, "component")

@@ -16,15 +16,15 @@ def _flows(graph: AccountGraph, steps: int, damping: float) -> DataFrame:
     """For every ``step``, the ``amount`` that reaches each node if all start with 1 and pass it along their edges."""
     outgoing = graph.edges.groupBy("source").agg(F.sum("weight").alias("outgoing"))
     share = (damping * F.col("weight") / F.col("outgoing")).alias("share")
-    transitions = materialize(lookup(graph.edges, outgoing, ["source"]).select("source", "target", share))
+    shares = lookup(graph.edges, outgoing, ["source"], salt_by="target").select("source", "target", share)
     # Catalyst would add this filter to some steps only, and then not see that they can share their shuffles.
-    transitions = transitions.where(F.isnotnull("target"))
+    transitions = materialize(shares).where(F.isnotnull("target"))
 
     flow = graph.accounts.select("platform_id", "node", F.lit(0).alias("step"), F.lit(1.0).alias("amount"))
     stored, pending = [flow], []
     for step in range(1, steps + 1):
         flow = (
-            lookup(transitions, flow.withColumnRenamed("node", "source"), ["source"], "inner")
+            lookup(transitions, flow.withColumnRenamed("node", "source"), ["source"], "inner", salt_by="target")
             .groupBy("platform_id", F.col("target").alias("node"))
             .agg(F.lit(step).alias("step"), F.sum(F.col("amount") * F.col("share")).alias("amount"))
         )

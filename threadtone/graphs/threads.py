@@ -23,44 +23,49 @@ def _union(parts: list[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
-def _with_ancestors_row(climbers: DataFrame, table: DataFrame) -> DataFrame:
+def _with_ancestors_row(climbers: DataFrame, table: DataFrame, salt_by: str | None = "comment_id") -> DataFrame:
     """The climbers whose ancestor has a row in ``table``, with that row as ``above``."""
     above = table.select(F.col("comment_id").alias("ancestor_id"), "platform_id", F.struct("*").alias("above"))
-    return lookup(climbers, above, _ANCESTOR_KEY, "inner")
+    return lookup(climbers, above, _ANCESTOR_KEY, "inner", salt_by)
+
+
+def _jump(climbers: DataFrame, table: DataFrame, salt_by: str | None = "comment_id") -> DataFrame:
+    """Move each climber on to its ancestor's ancestor. ``is_complete`` stays null until that is a root."""
+    hops = (F.col("hops") + F.col("above.hops")).alias("hops")
+    jumped = _with_ancestors_row(climbers, table, salt_by)
+    return jumped.select(*COMMENT_KEY, "above.ancestor_id", hops, "above.is_complete")
+
+
+def _climb_to_roots(links: DataFrame) -> DataFrame:
+    """Repeat :func:`_jump` until every comment points at its root, which points at itself."""
+    arrived, latest = [], materialize(links)
+    while not (climbers := latest.where(F.isnull("is_complete"))).isEmpty():
+        everyone = _union([*arrived, latest])
+        arrived.append(latest.where(F.isnotnull("is_complete")))
+        latest = materialize(_jump(_jump(climbers, everyone), everyone, salt_by=None))
+    return _union([*arrived, latest])
 
 
 def roots(comments: DataFrame) -> DataFrame:
     """Each comment's top-most known ancestor, the ``hops`` up to it, and the size of that thread.
 
-    ``is_complete`` is false where a missing comment cuts the chain below depth 0.
+    ``is_complete`` is false where a missing comment cuts the chain below depth 0. Only the third or so of the
+    comments that have replies climb; the others follow their parent in one last jump.
     """
     has_parent = F.coalesce(F.col("parent_depth") < F.col("depth"), F.lit(False))
-    linked = lookup(comments, as_parents(comments, "depth"), PARENT_KEY, scatter_by="comment_id")
-    latest = materialize(
-        linked.select(
+    links = materialize(
+        lookup(comments, as_parents(comments, "depth"), PARENT_KEY, salt_by="comment_id").select(
             *COMMENT_KEY,
             F.when(has_parent, F.col("parent_id")).otherwise(F.col("comment_id")).alias("ancestor_id"),
             has_parent.cast("int").alias("hops"),
             F.when(~has_parent, F.col("depth") == 0).alias("is_complete"),
         )
     )
-
-    def jump(climbers: DataFrame, table: DataFrame) -> DataFrame:
-        hops = (F.col("hops") + F.col("above.hops")).alias("hops")
-        return _with_ancestors_row(climbers, table).select(*COMMENT_KEY, "above.ancestor_id", hops, "above.is_complete")
-
-    # ``is_complete`` comes from the root, so it stays null until a comment has reached it.
-    has_arrived = F.isnotnull("is_complete")
-    arrived = []
-    while not (climbers := latest.where(~has_arrived)).isEmpty():
-        everyone = _union([*arrived, latest])
-        arrived.append(latest.where(has_arrived))
-        # Two jumps share one shuffle of the large side.
-        latest = materialize(jump(jump(climbers, everyone), everyone))
-
-    placed = _union([*arrived, latest])
+    tops, replies = links.where(F.col("hops") == 0), links.where(F.col("hops") == 1)
+    answered = links.join(replies.selectExpr("ancestor_id AS comment_id", "platform_id").distinct(), list(COMMENT_KEY))
+    placed = materialize(_jump(replies, _climb_to_roots(answered))).unionByName(tops)
     sizes = placed.groupBy(*_ANCESTOR_KEY).agg(F.count("*").alias("thread_size"))
-    return lookup(placed, sizes, _ANCESTOR_KEY).select(
+    return lookup(placed, sizes, _ANCESTOR_KEY, salt_by="comment_id").select(
         "platform_id", "comment_id", F.col("ancestor_id").alias("root_id"), "hops", "is_complete", "thread_size"
     )
 

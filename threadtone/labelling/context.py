@@ -17,11 +17,13 @@ def with_model_input(
     parents: DataFrame,
     max_tokens: int = MAX_MODEL_TOKENS,
     clean: Callable[[Column | str], Column] = clean_text,
+    row_key: str = "comment_id",
 ) -> DataFrame:
     """Add ``clean_body``, ``has_context``, ``model_input`` and ``truncated``; no row is added or lost.
 
     ``parents`` holds one row per run, platform and comment, and a reply seeks its parent there within its own
-    run. Only ``model_input`` is cut to the model's length; ``clean_body`` stays whole.
+    run. Only ``model_input`` is cut to the model's length; ``clean_body`` stays whole. ``row_key`` names the
+    column that tells the replies to one parent apart.
     """
     candidates = parents.select(
         F.col("comment_id").alias("_sought"), "platform_id", "run_at", or_empty("body").alias("_parent_body")
@@ -29,7 +31,7 @@ def with_model_input(
     seeking = comments.withColumn("_sought", F.when(F.col("depth") >= 1, F.col("parent_id")))
     parent_text = F.when(F.col("has_context"), clean("_parent_body"))
     return (
-        lookup(seeking, candidates, ["_sought", "platform_id", "run_at"], scatter_by="comment_id")
+        lookup(seeking, candidates, ["_sought", "platform_id", "run_at"], salt_by=row_key)
         .withColumns({"clean_body": clean("body"), "has_context": F.isnotnull("_parent_body")})
         .withColumn("_whole", with_context(F.col("clean_body"), parent_text))
         .withColumn("model_input", cut_to_tokens(F.col("_whole"), max_tokens))
@@ -40,4 +42,4 @@ def with_model_input(
 
 def record_inputs(records: DataFrame, max_tokens: int = MAX_MODEL_TOKENS) -> DataFrame:
     """Every distinct comment record with its model input; of several sightings of a parent, the last counts."""
-    return with_model_input(distinct_records(records), comments_per_run(records), max_tokens)
+    return with_model_input(distinct_records(records), comments_per_run(records), max_tokens, row_key="seq")

@@ -58,7 +58,9 @@ def model_scorer(load_model: Callable[[], BatchModel], batch_size: int = MODEL_B
         prediction = StructType.fromDDL("label STRING, confidence DOUBLE")
         predict = predict_batch_udf(load_predictor, return_type=prediction, batch_size=batch_size)
         outcome = {"sentiment_label": sentiment_name("_raw.label"), "sentiment_score": F.col("_raw.confidence")}
-        return rows.withColumn("_raw", predict("model_input")).withColumns(outcome).drop("_raw")
+        # A batch is padded to its longest text, so texts of like length are put together.
+        by_length = rows.sortWithinPartitions(F.octet_length("model_input"))
+        return by_length.withColumn("_raw", predict("model_input")).withColumns(outcome).drop("_raw")
 
     return score
 

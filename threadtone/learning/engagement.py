@@ -33,7 +33,8 @@ def _magnitude(amount: Column) -> Column:
 def _with_features(comments: DataFrame, posts: DataFrame, track_records: DataFrame, own_outcome: Column) -> DataFrame:
     """Add ``features``. A training comment's ``own_outcome`` is taken out of its author's track record again."""
     posted = posts.select(*POST_KEY, F.col("created_at").alias("posted_at"))
-    known = lookup(lookup(comments, posted, POST_KEY), track_records, ACCOUNT_KEY, scatter_by="comment_id")
+    with_post = lookup(comments, posted, POST_KEY, salt_by="comment_id")
+    known = lookup(with_post, track_records, ACCOUNT_KEY, salt_by="comment_id")
     post_age = micros_between("posted_at", "created_at") / MICROS_PER_SECOND
     categories = {
         "_place": F.concat_ws("/", "platform_id", F.least("depth", F.lit(8))),

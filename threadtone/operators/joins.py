@@ -2,30 +2,64 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from threadtone.operators.partitioning import fits_broadcast
+
+# Hot keys are looked for in one row out of this many.
+_PROBE_RATIO = 64
+_ROWS_PER_SLICE = 256
+_MAX_SLICES = 1 << 16
+_MAX_HOT_KEYS = 10_000
+
+
+def _hot_slots(rows: DataFrame, identity: Column) -> DataFrame:
+    """The commonest values of ``_slot``, each with the number of ``_slices`` to cut it into.
+
+    This only steers where rows meet; a key that it misses is joined all the same. The probe goes by a hash, so both
+    sides of a join see the same answer, and Catalyst pushes it down to the scan.
+    """
+    probed = rows.where(F.pmod(F.hash(identity), F.lit(_PROBE_RATIO)) == 0).groupBy("_slot").count()
+    slices = F.least(F.floor(F.col("count") * _PROBE_RATIO / _ROWS_PER_SLICE), F.lit(_MAX_SLICES))
+    hot = probed.select("_slot", slices.alias("_slices")).where(F.col("_slices") > 1)
+    return hot.orderBy(F.desc("_slices"), "_slot").limit(_MAX_HOT_KEYS)
+
+
+def _salt(rows: DataFrame, table: DataFrame, identity: Column) -> list[DataFrame]:
+    """Deal the rows of each hot slot out over its slices, and give each slice a copy of the table's row."""
+    hot, slices = F.broadcast(_hot_slots(rows, identity)), F.coalesce("_slices", F.lit(1))
+    own_slice, every_slice = F.pmod(F.xxhash64(identity), slices), F.explode(F.sequence(F.lit(0), slices - 1))
+    return [
+        side.join(hot, "_slot", "left")
+        .withColumn("_slice", choice)
+        .withColumn("_slot", F.col("_slot").bitwiseXOR(F.col("_slice")))
+        .drop("_slices", "_slice")
+        for side, choice in ((rows, own_slice), (table, every_slice))
+    ]
+
 
 def lookup(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left", scatter_by: str | None = None
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left", salt_by: str | None = None
 ) -> DataFrame:
-    """Join each row to the row that ``table`` has for its key, however many rows ask for the same key.
+    """Join each row to what ``table`` has for its key, however many rows ask for the same key, or for null.
 
-    Adaptive execution splits an oversized join partition over many tasks, but only if both inputs come straight
-    from a shuffle and no later step relies on the join's partitioning. A table that was just reduced to one row
-    per key fails the first condition and an aggregation by the key fails the second, so a megathread would land
-    in one task. Joining on a hash of the key as well meets both. Spark still broadcasts a table whose measured
-    size allows it.
+    If neither side is small enough to broadcast, two things keep a hot key out of a single task:
 
-    Rows whose first key is null match nothing; ``scatter_by`` names a column by which they are spread evenly.
+    - With ``salt_by``, a column that tells the rows of a key apart, the commonest keys are cut into slices.
+    - Adaptive execution splits any partition that is still too large. It does so only if both inputs come
+      straight from a shuffle and no later step relies on the join's partitioning, which fails for a table that
+      was just reduced to one row per key. Joining on a hash of the key as well meets both conditions.
     """
     row_types, table_types = dict(rows.dtypes), dict(table.dtypes)
     if any(row_types[key] != table_types[key] for key in keys):
         raise TypeError(f"the keys {list(keys)} must have the same types on both sides")
+    needs_salt = salt_by and not fits_broadcast(table) and not fits_broadcast(rows)
     slot = F.xxhash64(*keys)
-    row_slot = F.when(F.isnull(keys[0]), F.xxhash64(scatter_by)).otherwise(slot) if scatter_by else slot
-    joined = rows.withColumn("_slot", row_slot).join(table.withColumn("_slot", slot), ["_slot", *keys], how)
-    return joined.drop("_slot")
+    rows, table = rows.withColumn("_slot", slot), table.withColumn("_slot", slot)
+    if needs_salt:
+        rows, table = _salt(rows, table, F.col(salt_by))
+    return rows.join(table, ["_slot", *keys], how).drop("_slot")
 
 
 def lookup_as_of(

@@ -1,8 +1,14 @@
-"""Parallelism for inputs that come as a few files."""
+"""What the size of an input means for its plan."""
 
 from pyspark.sql import DataFrame
 
 
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether Spark's own estimate of the rows' size is within ``spark.sql.autoBroadcastJoinThreshold``."""
+    limit = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Deal rows out evenly before costly per-row work if they come from fewer files than there are cores.
 

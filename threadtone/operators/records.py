@@ -63,5 +63,5 @@ def replies_with_parent(comments: DataFrame, *parent_columns: str) -> DataFrame:
 
     A parent must lie higher in the thread than its reply, which rules out cycles in damaged data.
     """
-    joined = lookup(comments, as_parents(comments, "depth", *parent_columns), PARENT_KEY, "inner")
+    joined = lookup(comments, as_parents(comments, "depth", *parent_columns), PARENT_KEY, "inner", salt_by="comment_id")
     return joined.where(F.col("parent_depth") < F.col("depth"))

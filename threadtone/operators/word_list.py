@@ -50,7 +50,7 @@ class WordList:
     def _match_joined(self, rows: DataFrame, output: str) -> DataFrame:
         keyed = rows.withColumn("_digest", F.sha2(F.array_join("_words", " "), 256))
         occurrences = keyed.dropDuplicates(["_digest"]).select("_digest", F.explode("_words").alias("word"))
-        hits = lookup(occurrences, self._entries, ["word"], "inner")
+        hits = lookup(occurrences, self._entries, ["word"], "inner", salt_by="_digest")
         per_text = hits.groupBy("_digest").agg(F.collect_list("value").alias("_values"))
         nothing = F.array().cast(ArrayType(self._entries.schema["value"].dataType))
         matched = lookup(keyed, per_text, ["_digest"])

@@ -30,7 +30,8 @@ def _stored_comments(warehouse: Warehouse) -> DataFrame:
     identity = ["version", "comment_id", "platform_id", "post_id", "user_id", "username", "parent_comment_id"]
     content = ["comment_text", "comment_depth", "engagement_score", "time_id", "day_of_week"]
     labels = ["language", "sentiment_id", "sentiment_label", "sentiment_score"]
-    return views.with_time(warehouse, views.comments_with_facts(warehouse)).select(*identity, *content, *labels)
+    stored = views.with_time(warehouse, views.comments_with_facts(warehouse), "sentiment_id")
+    return stored.select(*identity, *content, *labels)
 
 
 def reddit_initial_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,7 +67,7 @@ def posts_only_load(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = scratch_warehouse(spark)
     loads.posts_only_load(data_dir, warehouse)
     posts = warehouse.read(POST_DIM).drop("version", "seq")
-    return views.with_time(warehouse, posts).select(*posts.columns, "day_of_week", "time")
+    return views.with_time(warehouse, posts, "post_id").select(*posts.columns, "day_of_week", "time")
 
 
 def warehouse_weekly_rhythm(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from threadtone.functions.labels import SENTIMENTS, net_sentiment, sentiment_counts
-from threadtone.functions.times import in_micros, micros_between, utc_date, week_start, whole_units
+from threadtone.functions.times import in_micros, utc_date, week_start, whole_units
 from threadtone.operators.joins import lookup
+from threadtone.operators.ranking import totals_before
 from threadtone.operators.records import ACCOUNT_KEY
+from threadtone.storage.scratch import materialize
 
-_WINDOWS_PER_BLOCK = 12
+_BLOCK = in_micros(timedelta(seconds=30))
 
 
 def _signed(comments: DataFrame) -> DataFrame:
@@ -46,44 +48,45 @@ def retention(comments: DataFrame) -> DataFrame:
     )
 
 
-def _trailing_counts(comments: DataFrame, span: int) -> DataFrame:
-    """Per account and instant ``at``: its ``comments`` at that instant and ``in_window``, in the last ``span`` µs.
+def _in_busy_periods(comments: DataFrame, span: int, min_comments: int) -> DataFrame:
+    """The comments that can be part of a burst, each with the number of all ``comments`` of its account.
 
-    Comments are counted per instant and time is cut into blocks, each of which repeats the end of the one before,
-    so a task sorts a few hours of a bot's life at most. A window is the difference of two running totals, as a
-    sliding frame would recount each one.
+    Time is cut into periods as long as the window, so a burst lies within two neighbouring periods.
     """
-    at = F.col("at")
-    own_block, next_block = (whole_units(instant, span * _WINDOWS_PER_BLOCK) for instant in (at, at + span))
-    in_block = Window.partitionBy(*ACCOUNT_KEY, "block").orderBy("at")
-    so_far = F.sum("comments").over(in_block.rangeBetween(Window.unboundedPreceding, 0))
-    expired = F.sum("comments").over(in_block.rangeBetween(Window.unboundedPreceding, -span - 1))
-    return (
-        comments.groupBy(*ACCOUNT_KEY, F.unix_micros("created_at").alias("at"))
-        .agg(F.count("*").alias("comments"))
-        .withColumn("block", F.explode(F.sequence(own_block, next_block)))
-        .withColumn("in_window", so_far - F.coalesce(expired, F.lit(0)))
-        .where(F.col("block") == own_block)
+    dated = comments.withColumn("period", whole_units(F.unix_micros("created_at"), span))
+    account = Window.partitionBy(*ACCOUNT_KEY)
+    pairs = (F.sum("count").over(account.orderBy("period").rangeBetween(first, first + 1)) for first in (-1, 0))
+    busy = (
+        dated.groupBy(*ACCOUNT_KEY, "period")
+        .count()
+        .withColumns({"comments": F.sum("count").over(account), "at_most": F.greatest(*pairs)})
+        .where(F.col("at_most") >= min_comments)
     )
+    kept = lookup(dated, busy, [*ACCOUNT_KEY, "period"], "inner", salt_by="comment_id")
+    return kept.select(*ACCOUNT_KEY, "comment_id", "post_id", F.unix_micros("created_at").alias("at"), "comments")
+
+
+def _peaks(comments: DataFrame, span: int) -> DataFrame:
+    """Each account's fullest window, from a running total of comments entering and leaving it."""
+    changes = (
+        comments.selectExpr(*ACCOUNT_KEY, f"stack(2, at, 1, at + {span + 1}, -1) AS (at, change)")
+        .groupBy(*ACCOUNT_KEY, "at")
+        .agg(F.sum("change").alias("change"))
+    )
+    levels = totals_before(changes, ACCOUNT_KEY, "at", whole_units(F.col("at"), _BLOCK), {"before": F.col("change")})
+    level = F.col("before") + F.col("change")
+    first_highest = F.max_by("at", F.struct(level, -F.col("at")))
+    return levels.groupBy(*ACCOUNT_KEY).agg(F.max(level).alias("peak_comments"), first_highest.alias("peak_at"))
 
 
 def flooding(comments: DataFrame, window: timedelta = timedelta(minutes=10), min_comments: int = 5) -> DataFrame:
     """The accounts that wrote at least ``min_comments`` within ``window``, with their first largest burst."""
-    signed, span = _signed(comments), in_micros(window)
-    peaks = (
-        _trailing_counts(signed, span)
-        .groupBy(*ACCOUNT_KEY)
-        .agg(
-            F.max("in_window").alias("peak_comments"),
-            F.timestamp_micros(F.max_by("at", F.struct("in_window", -F.col("at")))).alias("peak_end"),
-            F.sum("comments").alias("comments"),
-        )
-        .where(F.col("peak_comments") >= min_comments)
-    )
+    span = in_micros(window)
+    suspects = materialize(_in_busy_periods(_signed(comments), span, min_comments))
+    peaks = _peaks(suspects, span).where(F.col("peak_comments") >= min_comments)
     return (
-        lookup(signed, peaks, ACCOUNT_KEY, "inner")
-        .where(micros_between("created_at", "peak_end").between(0, span))
-        .groupBy(peaks.columns)
-        .agg(F.count_distinct("post_id").alias("peak_posts"))
-        .select("platform_id", "author", "peak_comments", "peak_end", "peak_posts", "comments")
+        lookup(suspects, peaks, ACCOUNT_KEY, "inner", salt_by="comment_id")
+        .where((F.col("peak_at") - F.col("at")).between(0, span))
+        .groupBy("platform_id", "author", "peak_comments", F.timestamp_micros("peak_at").alias("peak_end"))
+        .agg(F.count_distinct("post_id").alias("peak_posts"), F.max("comments").alias("comments"))
     )

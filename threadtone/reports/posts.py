@@ -47,7 +47,7 @@ def age_profile(posts: DataFrame, comments: DataFrame) -> DataFrame:
     posted = posts.select(*POST_KEY, F.col("created_at").alias("posted_at"))
     age = micros_between("posted_at", "created_at")
     hours = (
-        lookup(comments, posted, POST_KEY, "inner")
+        lookup(comments, posted, POST_KEY, "inner", salt_by="comment_id")
         .where(age >= 0)
         .groupBy("platform_id", whole_units(age, MICROS_PER_HOUR).alias("age_hours"))
         .agg(F.count("*").alias("comments"), F.count_distinct("post_id").alias("posts"))

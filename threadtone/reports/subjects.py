@@ -20,13 +20,12 @@ from threadtone.storage.scratch import materialize
 def aspect_opinions(comments: DataFrame, posts: DataFrame) -> DataFrame:
     """Sentiment per product and aspect. A comment that names no product is about the ``products`` of its post."""
     opinions = comments.where(has_sentiment() & (F.size("aspects") > 0))
+    combinations = opinions.groupBy(*POST_KEY, "products", "aspects").agg(*sentiment_counts())
     titles = posts.select(*POST_KEY, F.col("products").alias("post_products"))
     products = F.when(F.size("products") > 0, F.col("products")).otherwise(F.col("post_products"))
-    combinations = (
-        lookup(opinions, titles, POST_KEY).groupBy(products.alias("products"), "aspects").agg(*sentiment_counts())
-    )
+    attributed = lookup(combinations, titles, POST_KEY).withColumn("products", products)
     return (
-        explode_computed(explode_computed(combinations, "products", "product"), "aspects", "aspect")
+        explode_computed(explode_computed(attributed, "products", "product"), "aspects", "aspect")
         .groupBy("product", "aspect")
         .agg(*(F.sum(name).alias(name) for name in ("comments", *SENTIMENTS)))
         .withColumn("net_sentiment", net_sentiment())

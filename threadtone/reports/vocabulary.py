@@ -57,9 +57,9 @@ def keywords(comments: DataFrame, limit: int = 5) -> DataFrame:
         .agg(F.count("*").alias("occurrences"))
     )
     all_discussions = usage.agg(F.count_distinct(*POST_KEY)).scalar()
-    weighted = lookup(usage, usage.groupBy("word").agg(F.count("*").alias("discussions")), ["word"]).withColumn(
-        "weight", F.col("occurrences") * F.ln(all_discussions / F.col("discussions"))
-    )
+    holders = usage.groupBy("word").agg(F.count("*").alias("discussions"))
+    weight = F.col("occurrences") * F.ln(all_discussions / F.col("discussions"))
+    weighted = lookup(usage, holders, ["word"], salt_by="post_id").withColumn("weight", weight)
     # Weights that differ only by floating-point error are ties.
     ranked = top_per(weighted, POST_KEY, [F.round("weight", 9).desc(), "word"], limit, "word_rank")
     return ranked.select("platform_id", "post_id", "word_rank", "word", "occurrences", "discussions", "weight")

@@ -81,7 +81,7 @@ def unfetched_comments(trees: DataFrame, threads: DataFrame, replies: DataFrame)
     stated = F.col("stated_replies")
     received = F.when(stated > 0, F.coalesce("landed", F.lit(0))).otherwise(0)
     on_youtube = (
-        lookup(youtube.listed_threads(threads), landed, ["thread_id", "run_at"], scatter_by="post_id")
+        lookup(youtube.listed_threads(threads), landed, ["thread_id", "run_at"], salt_by="post_id")
         .groupBy("post_id", "run_at")
         .agg(
             (F.count("thread_pos") + F.sum(received)).alias("fetched"),

@@ -34,7 +34,7 @@ def match_terms(search_terms: DataFrame, posts: DataFrame) -> DataFrame:
     )
     located = post_words.select(*POST_KEY, "word", F.array_contains("title_words", F.col("word")).alias("in_title"))
     searchable = materialize(
-        lookup(located, term_words.select(*_WORD_KEY).distinct(), _WORD_KEY, "left_semi")
+        lookup(located, term_words.select(*_WORD_KEY).distinct(), _WORD_KEY, "left_semi", salt_by="post_id")
         .groupBy(*POST_KEY)
         .agg(
             F.collect_list("word").alias("held"),
@@ -45,7 +45,8 @@ def match_terms(search_terms: DataFrame, posts: DataFrame) -> DataFrame:
 
     with_frequency = lookup(term_words, postings.groupBy(*_WORD_KEY).count(), _WORD_KEY)
     rarest = first_per(with_frequency, ["term", "platform_id"], F.asc_nulls_first("count"), "word")
-    candidates = lookup(lookup(postings, rarest, _WORD_KEY, "inner"), searchable, POST_KEY, "inner")
+    anchored = lookup(postings, rarest, _WORD_KEY, "inner", salt_by="post_id")
+    candidates = lookup(anchored, searchable, POST_KEY, "inner")
     return candidates.where(F.size(F.array_except("wanted", "held")) == 0).select(
         "platform_id", "term", "post_id", (F.size(F.array_except("wanted", "held_in_title")) == 0).alias("in_title")
     )

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from threadtone.functions.labels import sentiment_name
 from threadtone.functions.text import clean_text
 from threadtone.functions.times import in_micros, micros_between
-from threadtone.operators.joins import lookup_as_of
+from threadtone.operators.joins import lookup, lookup_as_of
 from threadtone.operators.ranking import first_per
 from threadtone.operators.records import COMMENT_KEY, PARENT_KEY
 from threadtone.storage.append_tables import Table
@@ -64,7 +64,8 @@ class ParentContext(StreamJob):
         sightings = records.drop("depth", "parent_id")
         replies = records.where(F.col("depth") >= 1).select("seq", "comment_id", "run_at", *PARENT_KEY)
         sought = replies.select(F.col("parent_id").alias("comment_id"), "platform_id").distinct()
-        parents = remembered.read(among=sought).unionByName(sightings).withColumnRenamed("comment_id", "parent_id")
+        arriving = lookup(sightings, sought, COMMENT_KEY, "left_semi", salt_by="seq")
+        parents = remembered.read(among=sought).unionByName(arriving).withColumnRenamed("comment_id", "parent_id")
         context = {
             "parent_seq": F.col("match.seq"),
             "parent_text": F.when(F.isnotnull("match"), clean_text("match.body")),

@@ -15,8 +15,9 @@ def broken_links(records: DataFrame, labels: DataFrame, posts: DataFrame) -> Dat
     known_posts = posts.select(*POST_KEY).distinct().withColumn("has_post", F.lit(True))
     parents = as_parents(comments, "post_id", "depth", "created_at")
     is_reply = F.col("depth") >= 1
-    seeking = with_labels(comments, labels).withColumn("parent_id", F.when(is_reply, F.col("parent_id")))
-    linked = lookup(lookup(seeking, known_posts, POST_KEY), parents, PARENT_KEY, scatter_by="comment_id")
+    seeking = comments.withColumn("parent_id", F.when(is_reply, F.col("parent_id")))
+    with_post = lookup(seeking, known_posts, POST_KEY, salt_by="comment_id")
+    linked = with_labels(lookup(with_post, parents, PARENT_KEY, salt_by="comment_id"), labels)
     symptoms = {
         "missing_post": F.isnull("has_post"),
         "missing_label": ~F.col("is_labelled"),
@@ -41,7 +42,7 @@ def profile_runs(records: DataFrame, labels: DataFrame) -> DataFrame:
     flags = [F.isnull("author").alias("no_author"), (or_empty("body") == "").alias("no_body")]
     deliveries = records.groupBy("seq", *RUN_KEY, *flags).agg(F.count("*").alias("copies"))
     per_record = (
-        lookup(with_labels(deliveries, labels), _overtaken_at(records), ["run_at"])
+        lookup(with_labels(deliveries, labels), _overtaken_at(records), ["run_at"], salt_by="seq")
         .groupBy(*RUN_KEY)
         .agg(
             F.sum("copies").alias("delivered_rows"),
