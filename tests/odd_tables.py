@@ -161,7 +161,7 @@ def _responses(draw: random.Random) -> dict[str, list[dict]]:
         return {"run_at": draw.choice(RUNS[:2]), "fetched_at": draw.choice(RUNS[:3]), "error_reason": error}
 
     return {
-        feed: _with_copies(draw, [{**envelope(), **payload()} for _ in range(70)], "response_id")
+        feed: _with_copies(draw, [{**envelope(), **payload()} for _ in range(140)], "response_id")
         for feed, payload in payloads.items()
     }
 

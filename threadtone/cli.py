@@ -11,7 +11,7 @@ from threadtone.labelling.language import LanguageDetector
 from threadtone.labelling.pretrained import pretrained_scorer
 from threadtone.labelling.sentiment import LexiconScorer, Scorer
 from threadtone.labelling.subjects import PRODUCT, Subjects
-from threadtone.plans import loads
+from threadtone.plans import daily, loads
 from threadtone.plans.platforms import PLATFORMS
 from threadtone.session import build_session
 from threadtone.sources.landing import ingest_folders
@@ -82,7 +82,7 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load a platform's initial or daily runs into a warehouse."""
     clean = or_empty if args.keep_markup else clean_text
     labeller = loads.Labeller(LanguageDetector.load(spark, args.detector), _scorer(spark, args), clean)
-    job = loads.initial_load if args.runs == "initial" else loads.daily_increment
+    job = loads.initial_load if args.runs == "initial" else daily.daily_increment
     job(PLATFORMS[args.platform], args.data, Warehouse(spark, args.warehouse), labeller)
 
 

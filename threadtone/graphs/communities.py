@@ -31,24 +31,24 @@ def _may_move(sweep: int) -> Column:
 
 def _move_nodes(edges: DataFrame, nodes: DataFrame, sweep: int) -> DataFrame:
     """Move nodes to the neighbouring group with which modularity would be highest."""
-    neighbours = edges.where(F.col("source") != F.col("target"))
-    ties = lookup(neighbours, nodes.selectExpr("node AS target", "group"), ["target"], salt_by="source")
-    # A tie of weight 0 keeps a node's own group among its options.
-    options = (
-        ties.selectExpr("source AS node", "group", "weight")
-        .unionByName(nodes.selectExpr("node", "group", "0L AS weight"))
-        .groupBy("node", "group")
-        .agg(F.sum("weight").alias("weight"))
-    )
-    options = lookup(options, nodes.groupBy("group").agg(F.sum("degree").alias("volume")), ["group"])
-    options = lookup(options, nodes.withColumnRenamed("group", "own"), ["node"])
+    volumes = nodes.groupBy("group").agg(F.sum("degree").alias("volume"))
+    destinations = lookup(nodes, volumes, ["group"], salt_by="node").selectExpr("node AS target", "group", "volume")
+    # A tie of weight 0 to itself keeps a node's own group among its options.
+    ties = edges.where(F.col("source") != F.col("target")).selectExpr("source AS node", "target", "weight")
+    ties = ties.unionByName(nodes.selectExpr("node", "node AS target", "0L AS weight"))
+    ties = lookup(ties, nodes.withColumnRenamed("group", "own"), ["node"], salt_by="target")
 
     stays = F.col("group") == F.col("own")
     volume_of_others = F.col("volume") - F.when(stays, F.col("degree")).otherwise(0)
     gain = F.col("weight") - F.col("degree") * (volume_of_others / F.col("total"))
-    preference = F.struct(gain, stays, F.xxhash64("node", "group"))
-    allowed = options.where(stays | _may_move(sweep))
-    return allowed.groupBy("node", "degree", "total").agg(F.max_by("group", preference).alias("group"))
+    return (
+        lookup(ties, destinations, ["target"], salt_by="node")
+        .where(stays | _may_move(sweep))
+        .groupBy("node", "group", "own", "degree", "volume", "total")
+        .agg(F.sum("weight").alias("weight"))
+        .groupBy("node", "degree", "total")
+        .agg(F.max_by("group", F.struct(gain, stays, F.xxhash64("node", "group"))).alias("group"))
+    )
 
 
 def _modularities(edges: DataFrame) -> dict[int, float]:

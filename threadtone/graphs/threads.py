@@ -42,6 +42,7 @@ def _climb_to_roots(links: DataFrame) -> DataFrame:
     while not (climbers := latest.where(F.isnull("is_complete"))).isEmpty():
         everyone = _union([*arrived, latest])
         arrived.append(latest.where(F.isnotnull("is_complete")))
+        # Two jumps per pass save passes. Probing for hot keys before the second would repeat the first.
         latest = materialize(_jump(_jump(climbers, everyone), everyone, salt_by=None))
     return _union([*arrived, latest])
 
@@ -125,7 +126,7 @@ def negative_chains(comments: DataFrame, min_length: int = 3) -> DataFrame:
     """Unbroken chains of negative replies to negative comments, one for each last comment of such a chain.
 
     Chains are followed from the parents of their last comments, so thousands of replies to one comment share
-    one walk.
+    one walk. The work is the summed length of the walks.
     """
     is_negative = F.col("sentiment_label") == NEGATIVE
     replies = materialize(
@@ -144,7 +145,8 @@ def negative_chains(comments: DataFrame, min_length: int = 3) -> DataFrame:
         .agg(F.max(F.struct("hops", "ancestor_id")).alias("highest"))
     )
     walks = voices.groupBy(*PARENT_KEY).agg(F.max("highest").alias("top"), F.count("author").alias("authors"))
-    chains = lookup(lookup(ends, walks, PARENT_KEY), voices, [*PARENT_KEY, "author"])
+    walked = lookup(ends, walks, PARENT_KEY, salt_by="comment_id")
+    chains = lookup(walked, voices, [*PARENT_KEY, "author"], salt_by="comment_id")
     is_new_voice = F.isnotnull("author") & F.isnull("highest")
     return chains.select(
         "platform_id",

@@ -67,8 +67,8 @@ class SentimentClassifier:
             featuresCol="_features",
             weightCol="count",
             predictionCol="",
-            probabilityCol="_probabilities",
-            rawPredictionCol="",
+            probabilityCol="",
+            rawPredictionCol="_evidence",
             smoothing=_SMOOTHING,
         )
         label = F.array_position(F.lit(labels), F.col("sentiment_label")) - 1
@@ -92,13 +92,18 @@ class SentimentClassifier:
         if self.model is None:
             label, probability = (self.labels[0], 1.0) if self.labels else (NEUTRAL, 1 / len(SENTIMENTS))
             return rows.withColumns({"sentiment_label": F.lit(label), "sentiment_score": F.lit(probability)})
-        scored = self.model.transform(_with_features(_with_tokens(rows)))
-        highest = F.array_max("_probabilities")
-        label = F.element_at(F.lit(self.labels), F.array_position("_probabilities", highest).cast("int"))
+        featured = _with_features(_with_tokens(rows).withColumn("_length", F.size("_tokens")))
+        best = F.array_max("_evidence")
+        label = F.element_at(F.lit(self.labels), F.array_position("_evidence", best).cast("int"))
+        # Tokens are not independent, so plain naive Bayes is sure of nearly everything. Dividing its evidence by
+        # the root of their number brings the probabilities close to the observed accuracy.
+        temperature = F.sqrt(F.greatest("_length", F.lit(1)))
+        odds = F.aggregate("_evidence", F.lit(0.0), lambda total, one: total + F.exp((one - best) / temperature))
         return (
-            scored.withColumn("_probabilities", vector_to_array(F.col("_probabilities")))
-            .withColumns({"sentiment_label": label, "sentiment_score": highest})
-            .drop("_features", "_probabilities")
+            self.model.transform(featured)
+            .withColumn("_evidence", vector_to_array(F.col("_evidence")))
+            .withColumns({"sentiment_label": label, "sentiment_score": 1 / odds})
+            .drop("_length", "_features", "_evidence")
         )
 
 

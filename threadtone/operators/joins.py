@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from threadtone.operators.partitioning import fits_broadcast
+from threadtone.operators.partitioning import is_small
 
 # Hot keys are looked for in one row out of this many.
 _PROBE_RATIO = 64
@@ -54,7 +54,7 @@ def lookup(
     row_types, table_types = dict(rows.dtypes), dict(table.dtypes)
     if any(row_types[key] != table_types[key] for key in keys):
         raise TypeError(f"the keys {list(keys)} must have the same types on both sides")
-    needs_salt = salt_by and not fits_broadcast(table) and not fits_broadcast(rows)
+    needs_salt = salt_by and not is_small(table) and not is_small(rows)
     slot = F.xxhash64(*keys)
     rows, table = rows.withColumn("_slot", slot), table.withColumn("_slot", slot)
     if needs_salt:

@@ -3,10 +3,15 @@
 from pyspark.sql import DataFrame
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether Spark's own estimate of the rows' size is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+def is_small(rows: DataFrame) -> bool:
+    """Whether the rows, or all tables they come from, are within ``spark.sql.autoBroadcastJoinThreshold``.
+
+    The tables are asked as well because Spark estimates any join as the product of its sides.
+    """
+    plan = rows._jdf.queryExecution().optimizedPlan()
+    tables = plan.collectLeaves()
+    own, *inputs = (int(str(node.stats().sizeInBytes())) for node in [plan, *map(tables.apply, range(tables.size()))])
+    return min(own, max(inputs)) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
 def spread(rows: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from threadtone.labelling.language import LanguageDetector
 from threadtone.labelling.sentiment import LexiconScorer
 from threadtone.learning.holdout import is_held_out
 from threadtone.operators.ranking import first_per
-from threadtone.plans import loads
+from threadtone.plans import daily, loads
 from threadtone.plans.platforms import REDDIT, YOUTUBE, last_of_run
 from threadtone.reports.posts import by_origin
 from threadtone.reports.sentiment import weekly_rhythm
@@ -44,7 +44,7 @@ def reddit_initial_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def reddit_daily_increment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load Reddit's daily runs as a restartable stream."""
     warehouse = scratch_warehouse(spark)
-    loads.daily_increment(REDDIT, data_dir, warehouse, _train_labeller(spark, data_dir))
+    daily.daily_increment(REDDIT, data_dir, warehouse, _train_labeller(spark, data_dir))
     return _stored_comments(warehouse)
 
 
@@ -58,7 +58,7 @@ def youtube_initial_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def youtube_daily_increment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load YouTube's daily runs as a restartable stream."""
     warehouse = scratch_warehouse(spark)
-    loads.daily_increment(YOUTUBE, data_dir, warehouse, _train_labeller(spark, data_dir))
+    daily.daily_increment(YOUTUBE, data_dir, warehouse, _train_labeller(spark, data_dir))
     return _stored_comments(warehouse)
 
 

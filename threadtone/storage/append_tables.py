@@ -59,7 +59,7 @@ class AppendTables:
 
     def read(self, table: Table, load_ids: Sequence[str] | None = None) -> DataFrame:
         """The rows of a table, or of some of its loads; none if it does not exist yet."""
-        wanted = self.load_ids(table) if load_ids is None else load_ids
+        wanted = [load_id for load_id in self.load_ids(table) if load_ids is None or load_id in load_ids]
         paths = [f"{self.path(table)}/{_LOAD_PREFIX}{load_id}" for load_id in wanted]
         options = {"basePath": self.path(table)} if table.partition_by and paths else {"recursiveFileLookup": True}
         schema = table.schema

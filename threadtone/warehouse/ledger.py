@@ -23,17 +23,11 @@ class RunLedger:
     warehouse: Warehouse
     job: str
 
-    def complete_loads(self) -> list[str]:
-        """The ids of the loads that have written all their tables."""
-        return self._load_ids(_COMPLETE)
-
     def complete_runs(self) -> DataFrame:
-        """The runs of those loads."""
-        return self._runs(_COMPLETE, self.complete_loads())
+        """The runs that are in all their tables."""
+        return self._runs(_COMPLETE, self._load_ids(_COMPLETE))
 
-    def load_new_runs(
-        self, landed: DataFrame, write: Callable[[DataFrame, str], None], load_id: str | None = None
-    ) -> None:
+    def load_new_runs(self, landed: DataFrame, write: Callable[[DataFrame, str], None]) -> None:
         """Finish a load that was stopped, then load all runs of ``landed`` that no load has covered, together.
 
         ``write`` gets the runs and the id of a load. A resumed load gets the runs that it noted at first, so
@@ -44,7 +38,7 @@ class RunLedger:
         if landed.isEmpty():
             return
         new_runs = landed.select(RUN_KEY).distinct().join(self.complete_runs(), RUN_KEY, "left_anti")
-        load_id = load_id or f"{self.job}-{len(self.complete_loads()):06d}"
+        load_id = f"{self.job}-{len(self._load_ids(_COMPLETE)):06d}"
         if files.write_once(new_runs, self._path(_STARTED, load_id)):
             self._finish(load_id, write)
 
