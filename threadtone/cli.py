@@ -20,6 +20,7 @@ from threadtone.streaming.comments import LabelJoin, NewComments, ParentContext
 from threadtone.streaming.monitors import HourlySentiment, NegativeAlerts, PostTallies
 from threadtone.streaming.sessions import DiscussionSessions
 from threadtone.warehouse.current import compact_posts
+from threadtone.warehouse.database import SETTINGS_PREFIX, Database
 from threadtone.warehouse.recovery import load_comment_runs
 from threadtone.warehouse.store import Warehouse
 
@@ -102,6 +103,13 @@ def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
     compact_posts(Warehouse(spark, args.warehouse))
 
 
+def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Copy the new loads of a warehouse to the database in the spark.threadtone.jdbc settings."""
+    if not spark.conf.get(f"{SETTINGS_PREFIX}url", None):
+        raise SystemExit(f"publish needs --conf {SETTINGS_PREFIX}url=...")
+    Database.from_settings(spark).publish(Warehouse(spark, args.warehouse))
+
+
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a streaming job over the comment records that have landed, and show its output."""
     job_type, *needs = _STREAMS[args.job]
@@ -136,6 +144,7 @@ _COMMANDS = {
     "load-posts": (_load_posts, "--data", "--warehouse"),
     "load-labelled": (_load_labelled, "--data", "--warehouse"),
     "compact": (_compact, "--warehouse"),
+    "publish": (_publish, "--warehouse"),
     "stream": (_stream, "job", "--data", "--state", "--model", "--every", "--save"),
 }
 

@@ -8,9 +8,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Java's own \w and \s cover ASCII only, so the Unicode classes are spelled out.
-WORD = r"[\p{L}\p{N}_]+"
+WORD = r"[\w\p{L}\p{N}]+"
 _SPACES = r"\t-\r\x1c-\x1f\x85\p{Z}"
-_ZERO_WIDTH = r"\u200b\u200c\u200d\u2060"
+_ZERO_WIDTH = r"\u200b-\u200d\u2060"
 
 CONTEXT_OPENING = " [CONTEXT: "
 CONTEXT_CLOSING = "]"

@@ -43,7 +43,7 @@ def late_label_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def database_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the posts to the configured relational database and confirm what arrived."""
     posts = distinct_records(read_table(spark, data_dir, "post_records"))
-    return database.deliver_posts(database.Database.from_settings(spark), posts)
+    return database.deliver_posts(database.Database.from_settings(spark), posts, _BACKLOG)
 
 
 def time_dim_build(spark: SparkSession, data_dir: str) -> DataFrame:
