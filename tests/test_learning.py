@@ -131,9 +131,11 @@ def test_topics_recover_planted_themes(spark):
         for post in range(60)
         for _ in range(3)
     ]
-    comments, mixtures = table(spark, "comment_records", rows).withColumn("language", F.lit("en")), defaultdict(list)
+    comments = table(spark, "comment_records", [*rows, {"post_id": "mute"}]).withColumn("language", F.lit("en"))
+    mixtures = defaultdict(list)
     for row in as_dicts(topic_mixtures(comments, topics=2, top_words=4)):
         mixtures[row["post_id"]].append((row["weight"], sorted(row["top_words"].split())))
+    assert [weight for weight, _ in mixtures.pop("mute")] == [0.5, 0.5]
     assert len(mixtures) == 60
     for post_id, mixture in mixtures.items():
         assert sum(weight for weight, _ in mixture) == pytest.approx(1)

@@ -118,3 +118,10 @@ def test_a_lexicon_that_is_joined_rather_than_inlined_works_in_a_stream(spark, d
     job = HourlySentiment(spark, f"{tmp_path}/job")
     counts = deliver(job, [{"body": "w7"}, {"body": None}], LexiconScorer(lexicon))
     assert as_tuples(counts, "negative", "neutral", "positive") == [(0, 1, 1)]
+
+
+def test_state_is_kept_off_the_heap_without_changing_the_session(spark, deliver, tmp_path):
+    before = spark.conf.getAll
+    deliver(NewComments(spark, f"{tmp_path}/job"), [{}])
+    assert "RocksDBStateStoreProvider" in (tmp_path / "job/checkpoint/offsets/0").read_text()
+    assert spark.conf.getAll == before

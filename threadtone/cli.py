@@ -19,8 +19,9 @@ from threadtone.sources.tables import read_table, read_tables, stream_table
 from threadtone.streaming.comments import LabelJoin, NewComments, ParentContext
 from threadtone.streaming.monitors import HourlySentiment, NegativeAlerts, PostTallies
 from threadtone.streaming.sessions import DiscussionSessions
-from threadtone.warehouse.current import compact_posts
+from threadtone.warehouse.compaction import compact_posts
 from threadtone.warehouse.database import SETTINGS_PREFIX, Database
+from threadtone.warehouse.loading import load_pending_comments
 from threadtone.warehouse.recovery import load_comment_runs
 from threadtone.warehouse.store import Warehouse
 
@@ -93,9 +94,11 @@ def _load_posts(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _load_labelled(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Load the runs of comment records that outside models have labelled into a warehouse."""
+    """Load the comment records that outside models have labelled since the last time into a warehouse."""
     records, labels = read_tables(spark, args.data, "comment_records", "comment_labels")
-    load_comment_runs(Warehouse(spark, args.warehouse), records, labels)
+    warehouse = Warehouse(spark, args.warehouse)
+    load_comment_runs(warehouse, records, labels)
+    load_pending_comments(warehouse, labels)
 
 
 def _compact(spark: SparkSession, args: argparse.Namespace) -> None:

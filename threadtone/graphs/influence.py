@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from threadtone.graphs.accounts import AccountGraph
 from threadtone.operators.joins import lookup
+from threadtone.operators.partitioning import measured
 from threadtone.storage.scratch import materialize
 
 _STEPS_PER_CHECKPOINT = 5
@@ -62,6 +63,6 @@ def pagerank(graph: AccountGraph, iterations: int = 20, damping: float = 0.85) -
     shares = totals.groupBy("platform_id").agg(remaining).select(
         "platform_id", F.posexplode(_even_shares(F.col("remaining"), iterations)).alias("step", "share")
     )
-    weighted = lookup(flows, shares, ["step", "platform_id"])
+    weighted = lookup(flows, measured(shares), ["step", "platform_id"])
     ranks = weighted.groupBy("node").agg(F.sum(F.col("amount") * F.col("share")).alias("influence"))
     return graph.accounts.join(ranks, "node").select("platform_id", "author", "influence", "replies_received")

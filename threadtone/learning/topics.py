@@ -1,5 +1,6 @@
 """What discussions are about, found by latent Dirichlet allocation without any word list."""
 
+import pyarrow as pa
 from pyspark.ml.clustering import LDA
 from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.functions import vector_to_array
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 
 from threadtone.functions.text import clean_words
 from threadtone.operators.joins import lookup
+from threadtone.operators.partitioning import measured
 from threadtone.operators.records import POST_KEY
 from threadtone.storage.scratch import checkpoint, materialize
 
@@ -18,8 +20,6 @@ _DISCUSSIONS_PER_TASK = 20_000
 _MIN_DISCUSSIONS_PER_UPDATE = 2000
 _UPDATES = 20
 
-_COLUMNS = "platform_id INT, post_id STRING, topic INT, weight DOUBLE, top_words STRING"
-
 
 def _topical_words(usage: DataFrame, limit: int) -> DataFrame:
     """The words that clump: a comment that holds one has neighbours that hold it well above the rate in its language.
@@ -27,15 +27,16 @@ def _topical_words(usage: DataFrame, limit: int) -> DataFrame:
     This leaves out the function words of every language, around which topics would otherwise form.
     """
     holders, size = F.col("holders"), F.col("size")
-    sizes = usage.where(F.col("word") == _ANY_COMMENT).select(*POST_KEY, "language", holders.alias("size"))
+    with_neighbours = usage.where((F.col("word") == _ANY_COMMENT) & (holders > 1))
+    sizes = measured(with_neighbours.select(*POST_KEY, "language", holders.alias("size")))
     per_language = (
-        lookup(usage, sizes.where(size > 1), [*POST_KEY, "language"], "inner")
+        lookup(usage, sizes, [*POST_KEY, "language"], "inner", salt_by="word")
         .groupBy("word", "language")
         .agg(F.sum(holders).alias("holders"), F.sum(holders * ((holders - 1) / (size - 1))).alias("repeats"))
     )
-    totals = sizes.where(size > 1).groupBy("language").agg(F.sum(size).alias("size"))
+    totals = sizes.groupBy("language").agg(F.sum(size).alias("size"))
     seen, by_chance = F.sum("repeats"), F.sum(holders * (holders / size))
-    scored = lookup(per_language, totals, ["language"]).groupBy("word")
+    scored = lookup(per_language, measured(totals), ["language"]).groupBy("word")
     surplus = scored.agg(F.round(seen - _MIN_CLUMPING * by_chance, 6).alias("surplus"))
     return surplus.where(F.col("surplus") >= 1).orderBy(F.desc("surplus"), "word").limit(limit)
 
@@ -44,7 +45,7 @@ def _word_vectors(usage: DataFrame, vocabulary: list[str], discussions: int) ->
     """Each discussion's ``features``. Counts are damped, so a megathread makes neither a huge row nor a huge vote."""
     spark = usage.sparkSession
     tasks = max(discussions // _DISCUSSIONS_PER_TASK, spark.sparkContext.defaultParallelism)
-    chosen = spark.range(1).select(F.explode(F.split(F.lit(" ".join(vocabulary)), " ")).alias("word"))
+    chosen = spark.createDataFrame(pa.table({"word": [_ANY_COMMENT, *vocabulary]}))
     documents = (
         usage.join(F.broadcast(chosen), "word", "left_semi")
         .repartition(tasks, *POST_KEY)
@@ -61,7 +62,7 @@ def _word_vectors(usage: DataFrame, vocabulary: list[str], discussions: int) ->
 def topic_mixtures(comments: DataFrame, topics: int = 12, vocabulary_size: int = 2000, top_words: int = 8) -> DataFrame:
     """One row per discussion and ``topic``, with its ``weight`` in the discussion and the topic's ``top_words``.
 
-    Comments need a ``language``. A discussion's weights add up to 1; one without any topical word has no rows.
+    Comments need a ``language``. A discussion's weights add up to 1; without a topical word they are all alike.
     """
     held_words = F.array_append(F.array_distinct(clean_words("body")), _ANY_COMMENT)
     usage = materialize(
@@ -70,10 +71,11 @@ def topic_mixtures(comments: DataFrame, topics: int = 12, vocabulary_size: int =
         .agg(F.count("*").alias("holders"))
     )
     vocabulary = sorted(row.word for row in _topical_words(usage, vocabulary_size).collect())
+    posts = usage.where(F.col("word") == _ANY_COMMENT).select("platform_id", "post_id").distinct()
     if not vocabulary:
-        return comments.sparkSession.createDataFrame([], _COLUMNS)
+        return posts.selectExpr("*", "0 AS topic", "1D AS weight", "'' AS top_words")
 
-    discussions = usage.where(F.col("word") == _ANY_COMMENT).select(*POST_KEY).distinct().count()
+    discussions = posts.count()
     corpus = _word_vectors(usage, vocabulary, discussions)
     # The updates together see as many discussions as two passes over all of them, and more of a small corpus.
     batch_share = min(1.0, max(2 / _UPDATES, _MIN_DISCUSSIONS_PER_UPDATE / discussions))
@@ -83,4 +85,5 @@ def topic_mixtures(comments: DataFrame, topics: int = 12, vocabulary_size: int =
     names = F.lit([" ".join(vocabulary[index] for index in topic.termIndices) for topic in described])
     weights = F.posexplode(vector_to_array(F.col("topicDistribution"))).alias("topic", "weight")
     mixtures = model.transform(corpus).select("platform_id", "post_id", weights)
-    return mixtures.withColumn("top_words", F.get(names, "topic"))
+    weight = F.when(F.col("weight") > 0, F.col("weight")).otherwise(1 / topics)
+    return mixtures.withColumns({"weight": weight, "top_words": F.get(names, "topic")})

@@ -1,25 +1,42 @@
-"""What the size of an input means for its plan."""
+"""What the size of an input means for its plan. PySpark has no call for sizes, so they are read from the JVM's plan."""
 
 from pyspark.sql import DataFrame
 
+from threadtone.storage.scratch import materialize
 
-def is_small(rows: DataFrame) -> bool:
-    """Whether the rows, or all tables they come from, are within ``spark.sql.autoBroadcastJoinThreshold``.
+_MIN_BYTES_PER_TASK = 256 * 1024
 
-    The tables are asked as well because Spark estimates any join as the product of its sides.
-    """
+
+def _estimated_bytes(rows: DataFrame) -> tuple[int, int]:
+    """Spark's estimate of the size of the rows, and of the largest table that they come from."""
     plan = rows._jdf.queryExecution().optimizedPlan()
     tables = plan.collectLeaves()
     own, *inputs = (int(str(node.stats().sizeInBytes())) for node in [plan, *map(tables.apply, range(tables.size()))])
-    return min(own, max(inputs)) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return own, max(inputs)
+
+
+def is_small(rows: DataFrame) -> bool:
+    """Whether the rows, or all tables they come from, are within ``spark.sql.autoBroadcastJoinThreshold``.
+
+    The tables count as well because Spark estimates any join as the product of its sides.
+    """
+    return min(_estimated_bytes(rows)) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
+def measured(summary: DataFrame) -> DataFrame:
+    """A summary of a large table with its true size known, so that a join can broadcast it from the start.
+
+    Spark takes an aggregate to be as large as its input, and would shuffle the other side before it finds out.
+    """
+    return summary if is_small(summary) else materialize(summary)
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Deal rows out evenly before costly per-row work if they come from fewer files than there are cores.
+    """Deal rows out evenly before costly per-row work if they come from too few files to keep the cores busy.
 
-    A large table has enough files, and is returned as it is.
+    A large table has enough files, and a tiny one is not worth it; both are returned as they are.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
+    _, table_bytes = _estimated_bytes(rows)
+    tasks = min(rows.sparkSession.sparkContext.defaultParallelism, table_bytes // _MIN_BYTES_PER_TASK + 1)
     # The names are counted in the JVM; ``rows.inputFiles()`` would fetch a million of them one by one.
-    file_count = len(rows._jdf.inputFiles())
-    return rows.repartition(cores) if 0 < file_count < cores else rows
+    return rows.repartition(tasks) if 0 < len(rows._jdf.inputFiles()) < tasks else rows

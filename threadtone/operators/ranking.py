@@ -5,6 +5,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from threadtone.operators.partitioning import measured
+
 
 def top_per(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], limit: int, rank: str) -> DataFrame:
     """The first ``limit`` rows of each group, numbered from 1 in the column ``rank``.
@@ -21,6 +23,14 @@ def first_per(rows: DataFrame, keys: Sequence[str], *order: Column | str) -> Dat
     return top_per(rows, keys, order, 1, "_position").drop("_position")
 
 
+def best_with_totals(rows: DataFrame, keys: Sequence[str], precedence: Column, **totals: Column) -> DataFrame:
+    """Each group's row of the highest ``precedence``, but with the named columns aggregated over the whole group."""
+    others = F.struct(*(name for name in rows.columns if name not in (*keys, *totals)))
+    aggregates = (total.alias(name) for name, total in totals.items())
+    best = rows.groupBy(*keys).agg(F.max_by(others, precedence).alias("best"), *aggregates)
+    return best.select(*keys, "best.*", *totals)
+
+
 def totals_before(
     rows: DataFrame, keys: Sequence[str], order: str, block: Column, values: Mapping[str, Column]
 ) -> DataFrame:
@@ -52,7 +62,7 @@ def exact_percentiles(histogram: DataFrame, keys: Sequence[str], fractions: Mapp
     # Blocks are a thousandth of the value wide, so they are fine where values crowd and few in the long tail.
     block = F.floor(F.signum(value) * F.log1p(F.abs(value)) * 1000)
     sizes = histogram.groupBy(*keys).agg(F.sum(count).alias("size"))
-    placed = totals_before(histogram, keys, "value", block, {"start": count}).join(sizes, list(keys))
+    placed = totals_before(histogram, keys, "value", block, {"start": count}).join(measured(sizes), list(keys))
 
     def value_at(index: Column) -> Column:
         return F.max(F.when((start <= index) & (index < start + count), value))

@@ -10,6 +10,7 @@ from threadtone.plans.loads import Labeller, LoadJob
 from threadtone.plans.platforms import Platform
 from threadtone.sources.tables import FEED_SCHEMAS, stream_table
 from threadtone.storage.append_tables import AppendTables, Table
+from threadtone.storage.files import read_parquet
 from threadtone.storage.scratch import materialize
 from threadtone.streaming.batches import run_batches
 from threadtone.warehouse.store import Warehouse
@@ -47,11 +48,11 @@ def _load_batch(job: LoadJob, log: AppendTables, batch: DataFrame, load_id: str)
     arrivals = batch.withColumns({"run_kind": F.col(job.platform.search_feed)["run_kind"], "load_id": F.lit(load_id)})
     log.append(_ARRIVALS, _ARRIVALS.conform(arrivals).distinct(), load_id)
 
-    feeds = {feed: batch.where(F.col("feed") == feed).select(f"{feed}.*") for feed in job.platform.feeds}
-    parts = _earlier_parts(log, load_id)
-    for feed in {part.feed for part in parts}:
+    feeds, parts = {}, _earlier_parts(log, load_id)
+    for feed in job.platform.feeds:
         paths = [unquote(part.source_file) for part in parts if part.feed == feed]
-        feeds[feed] = feeds[feed].unionByName(log.spark.read.schema(FEED_SCHEMAS[feed]).parquet(*paths))
+        arriving = batch.where(F.col("feed") == feed).select(f"{feed}.*")
+        feeds[feed] = arriving.unionByName(read_parquet(log.spark, FEED_SCHEMAS[feed], paths))
 
     own_runs = log.read(_ARRIVALS).where(F.col("run_kind") == job.run_kind)
     runs = own_runs.join(log.read(_ARRIVALS, [load_id]), "run_at", "left_semi").select("run_at")

@@ -38,7 +38,7 @@ def by_search_topic(search_terms: DataFrame, posts: DataFrame, comments: DataFra
     """Sentiment under the posts that match the search terms of each topic. A post counts once per topic."""
     topical = search_terms.where(F.isnotnull("topic"))
     topics = platform_terms(topical).select("term", "platform_id", "topic").distinct()
-    members = lookup(match_terms(topical, posts), topics, ["term", "platform_id"], "inner")
+    members = lookup(match_terms(topical, posts), topics, ["term", "platform_id"], "inner", salt_by="post_id")
     return by_origin(members, comments, "platform_id", "topic")
 
 

@@ -7,6 +7,7 @@ from threadtone.functions.labels import SENTIMENTS, has_sentiment, sentiment_cou
 from threadtone.functions.text import clean_words, link_hosts
 from threadtone.functions.times import week_start
 from threadtone.operators.joins import lookup
+from threadtone.operators.partitioning import measured
 from threadtone.operators.ranking import top_per
 from threadtone.operators.records import POST_KEY
 from threadtone.storage.scratch import materialize
@@ -59,7 +60,7 @@ def keywords(comments: DataFrame, limit: int = 5) -> DataFrame:
     all_discussions = usage.agg(F.count_distinct(*POST_KEY)).scalar()
     holders = usage.groupBy("word").agg(F.count("*").alias("discussions"))
     weight = F.col("occurrences") * F.ln(all_discussions / F.col("discussions"))
-    weighted = lookup(usage, holders, ["word"], salt_by="post_id").withColumn("weight", weight)
+    weighted = lookup(usage, measured(holders), ["word"], salt_by="post_id").withColumn("weight", weight)
     # Weights that differ only by floating-point error are ties.
     ranked = top_per(weighted, POST_KEY, [F.round("weight", 9).desc(), "word"], limit, "word_rank")
     return ranked.select("platform_id", "post_id", "word_rank", "word", "occurrences", "discussions", "weight")

@@ -44,7 +44,7 @@ def match_terms(search_terms: DataFrame, posts: DataFrame) -> DataFrame:
     postings = searchable.select(*POST_KEY, F.explode("held").alias("word"))
 
     with_frequency = lookup(term_words, postings.groupBy(*_WORD_KEY).count(), _WORD_KEY)
-    rarest = first_per(with_frequency, ["term", "platform_id"], F.asc_nulls_first("count"), "word")
+    rarest = materialize(first_per(with_frequency, ["term", "platform_id"], F.asc_nulls_first("count"), "word"))
     anchored = lookup(postings, rarest, _WORD_KEY, "inner", salt_by="post_id")
     candidates = lookup(anchored, searchable, POST_KEY, "inner")
     return candidates.where(F.size(F.array_except("wanted", "held")) == 0).select(

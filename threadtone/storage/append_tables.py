@@ -61,6 +61,5 @@ class AppendTables:
         """The rows of a table, or of some of its loads; none if it does not exist yet."""
         wanted = [load_id for load_id in self.load_ids(table) if load_ids is None or load_id in load_ids]
         paths = [f"{self.path(table)}/{_LOAD_PREFIX}{load_id}" for load_id in wanted]
-        options = {"basePath": self.path(table)} if table.partition_by and paths else {"recursiveFileLookup": True}
-        schema = table.schema
-        return self.spark.read.schema(schema).options(**options).parquet(*paths).selectExpr(*schema.names)
+        options = {"basePath": self.path(table)} if table.partition_by else {"recursiveFileLookup": True}
+        return files.read_parquet(self.spark, table.columns, paths, **options).selectExpr(*table.schema.names)

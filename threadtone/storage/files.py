@@ -89,6 +89,13 @@ def new_temporary_folder(spark: SparkSession, parent: str) -> str:
     return folder
 
 
+def read_parquet(spark: SparkSession, columns: str, paths: Sequence[str], **options: str | bool) -> DataFrame:
+    """The rows at the paths. Without any path, an empty table, whose joins and unions Catalyst leaves out."""
+    if not paths:
+        return spark.sql(f"SELECT inline(CAST(array() AS ARRAY<STRUCT<{columns}>>)) LIMIT 0")
+    return spark.read.schema(columns).options(**options).parquet(*paths)
+
+
 def write_once(
     rows: DataFrame,
     folder: str,

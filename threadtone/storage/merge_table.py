@@ -50,7 +50,7 @@ class MergeTable:
 
     spark: SparkSession
     folder: str
-    schema: str
+    columns: str
     keys: Sequence[str]
     rule: MergeRule = replace_by_key
 
@@ -90,7 +90,7 @@ class MergeTable:
         return [part.path for part in self._parts() if part not in live]
 
     def _scan(self, *paths: str) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(*paths)
+        return files.read_parquet(self.spark, self.columns, paths)
 
     def _parts(self) -> list[_Part]:
         fields = {name: name.split("-", 2) for name in files.list_names(self.spark, self.folder)}

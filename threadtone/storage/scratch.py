@@ -49,5 +49,6 @@ def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """
     spark = rows.sparkSession
     path = f"{files.new_temporary_folder(spark, shared_folder(spark))}/rows"
-    rows.write.partitionBy(*partition_by).parquet(path)
+    # Ids and texts hardly repeat, and trying to build dictionaries of them takes a third of the time.
+    rows.write.option("parquet.enable.dictionary", False).partitionBy(*partition_by).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

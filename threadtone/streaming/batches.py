@@ -1,24 +1,43 @@
 """Running a stream batch by batch, and recognising what it has not carried before."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Gets the rows of a batch and a name for it. A batch that is repeated after a stop has the same rows and name.
 BatchHandler = Callable[[DataFrame, str], None]
 
+# State holds a key for every comment ever seen, which is more than Spark's default store can keep on the heap.
+_STATE_STORE_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
+
+@contextmanager
+def _state_store_defaults(spark: SparkSession) -> Iterator[None]:
+    """Fill in the settings that the session leaves open, for the moment in which a starting stream copies them."""
+    left_open = [name for name in _STATE_STORE_DEFAULTS if spark.conf.get(name, None) is None]
+    try:
+        for name in left_open:
+            spark.conf.set(name, _STATE_STORE_DEFAULTS[name])
+        yield
+    finally:
+        for name in left_open:
+            spark.conf.unset(name)
+
 
 def run_batches(stream: DataFrame, checkpoint: str, handle: BatchHandler, every: str | None = None) -> None:
     """Handle what has landed and return; or, with an interval such as ``every='1 minute'``, keep running."""
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    query = (
-        stream.writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(lambda rows, number: handle(rows, f"batch-{number:09d}"))
-        .trigger(**trigger)
-        .start()
-    )
+    writer = stream.writeStream.outputMode("update").option("checkpointLocation", checkpoint).trigger(**trigger)
+    with _state_store_defaults(stream.sparkSession):
+        query = writer.foreachBatch(lambda rows, number: handle(rows, f"batch-{number:09d}")).start()
     try:
         query.awaitTermination()
     finally:

@@ -4,6 +4,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from threadtone.storage import files
 from threadtone.warehouse.store import Warehouse
@@ -11,6 +12,7 @@ from threadtone.warehouse.store import Warehouse
 RUN_KEY = ["run_at", "platform_id"]
 
 _STARTED, _COMPLETE = "started", "complete"
+_COLUMNS = "run_at TIMESTAMP, platform_id INT, last_seq BIGINT, loaded_seq BIGINT"
 
 
 @dataclass(frozen=True)
@@ -24,22 +26,28 @@ class RunLedger:
     job: str
 
     def complete_runs(self) -> DataFrame:
-        """The runs that are in all their tables."""
-        return self._runs(_COMPLETE, self._load_ids(_COMPLETE))
+        """The runs that are in all their tables, each with the ``last_seq`` that was loaded of it."""
+        loaded = self._runs(_COMPLETE, self._load_ids(_COMPLETE))
+        return loaded.groupBy(RUN_KEY).agg(F.max("last_seq").alias("last_seq"))
 
     def load_new_runs(self, landed: DataFrame, write: Callable[[DataFrame, str], None]) -> None:
-        """Finish a load that was stopped, then load all runs of ``landed`` that no load has covered, together.
+        """Finish a load that was stopped, then load together all runs of which ``landed`` has a new ``seq``.
 
-        ``write`` gets the runs and the id of a load. A resumed load gets the runs that it noted at first, so
-        the tables that it wrote before and after the stop agree even if more runs have landed in between.
+        ``write`` gets a load's runs and its id. A run has the ``last_seq`` to load and the ``loaded_seq``, if
+        any, that an earlier load got to. A resumed load gets what it noted at first, so the tables that it wrote
+        before and after the stop agree even if more has landed in between.
         """
         for stopped in self._load_ids(_STARTED):
             self._finish(stopped, write)
-        if landed.isEmpty():
-            return
-        new_runs = landed.select(RUN_KEY).distinct().join(self.complete_runs(), RUN_KEY, "left_anti")
-        load_id = f"{self.job}-{len(self._load_ids(_COMPLETE)):06d}"
-        if files.write_once(new_runs, self._path(_STARTED, load_id)):
+        new_runs = (
+            landed.groupBy(RUN_KEY)
+            .agg(F.max("seq").alias("last_seq"))
+            .join(self.complete_runs().withColumnRenamed("last_seq", "loaded_seq"), RUN_KEY, "left")
+            .where(F.isnull("loaded_seq") | (F.col("last_seq") > F.col("loaded_seq")))
+        )
+        if not new_runs.isEmpty():
+            load_id = f"{self.job}-{len(self._load_ids(_COMPLETE)):06d}"
+            files.write_once(new_runs, self._path(_STARTED, load_id))
             self._finish(load_id, write)
 
     def _finish(self, load_id: str, write: Callable[[DataFrame, str], None]) -> None:
@@ -53,5 +61,4 @@ class RunLedger:
         return files.list_names(self.warehouse.spark, self._path(state))
 
     def _runs(self, state: str, load_ids: list[str]) -> DataFrame:
-        reader = self.warehouse.spark.read.schema("run_at TIMESTAMP, platform_id INT")
-        return reader.parquet(*(self._path(state, load_id) for load_id in load_ids))
+        return files.read_parquet(self.warehouse.spark, _COLUMNS, [self._path(state, load) for load in load_ids])

@@ -14,6 +14,9 @@ from threadtone.warehouse.schema import COMMENT_DIM, PENDING_COMMENTS, POST_DIM,
 from threadtone.warehouse.store import Warehouse
 from threadtone.warehouse.users import UserIds
 
+_LATE_LABELS = "late-labels-"
+_SIGHTING = ["comment_id", "platform_id", "run_at", "seq"]
+
 
 def _append_new_times(warehouse: Warehouse, records: DataFrame, load_id: str) -> None:
     warehouse.append(TIME_DIM, rows.time_rows(records).join(warehouse.read(TIME_DIM), "time_id", "left_anti"), load_id)
@@ -48,12 +51,17 @@ def load_post_records(warehouse: Warehouse, records: DataFrame, load_id: str) ->
     append_posts(warehouse, distinct_records(records), load_id)
 
 
+def _stored_sightings(warehouse: Warehouse, load_ids: list[str] | None = None) -> DataFrame:
+    stored = warehouse.read(COMMENT_DIM, load_ids).withColumnRenamed("version", "run_at")
+    return stored.select(*_SIGHTING, F.lit(True).alias("is_stored"))
+
+
 def _label_for_load(warehouse: Warehouse, records: DataFrame, labels: DataFrame, load_id: str) -> DataFrame:
     comments = with_labels(distinct_records(records), labels)
     if load_id in warehouse.load_ids(COMMENT_DIM):
         # A stopped attempt has settled which records this load takes, whatever labels have arrived since.
-        taken = warehouse.read(COMMENT_DIM, [load_id]).select("seq", F.lit(True).alias("is_labelled"))
-        comments = comments.drop("is_labelled").join(taken, "seq", "left").fillna({"is_labelled": False})
+        compared = comments.join(_stored_sightings(warehouse, [load_id]), _SIGHTING, "left")
+        comments = compared.withColumn("is_labelled", F.isnotnull("is_stored"))
     return materialize(comments)
 
 
@@ -66,19 +74,22 @@ def load_comment_records(warehouse: Warehouse, records: DataFrame, labels: DataF
     warehouse.append(PENDING_COMMENTS, comments.where(~F.col("is_labelled")), load_id)
 
 
-def load_pending_comments(warehouse: Warehouse, labels: DataFrame, load_id: str) -> None:
+def load_pending_comments(warehouse: Warehouse, labels: DataFrame) -> None:
     """Load the waiting comment records whose labels have arrived since, each of them once."""
+    # The facts are written last, so a stopped attempt leaves its number to the next one.
+    finished = [load_id for load_id in warehouse.load_ids(SENTIMENT_FACT) if load_id.startswith(_LATE_LABELS)]
+    load_id = f"{_LATE_LABELS}{len(finished):06d}"
     other_loads = [other for other in warehouse.load_ids(COMMENT_DIM) if other != load_id]
-    waiting = warehouse.read(PENDING_COMMENTS).join(warehouse.read(COMMENT_DIM, other_loads), "seq", "left_anti")
+    waiting = warehouse.read(PENDING_COMMENTS).join(_stored_sightings(warehouse, other_loads), _SIGHTING, "left_anti")
     append_comments(warehouse, _label_for_load(warehouse, waiting, labels, load_id).where("is_labelled"), load_id)
 
 
 def label_backlog(warehouse: Warehouse) -> DataFrame:
     """Per run and platform: the comment records that were loaded at once, those loaded late, and those that wait."""
-    stored = warehouse.read(COMMENT_DIM).selectExpr("seq", "version AS run_at", "platform_id", "true AS is_stored")
     waited = distinct_records(warehouse.read(PENDING_COMMENTS)).withColumn("has_waited", F.lit(True))
     return (
-        stored.join(waited, ["seq", "run_at", "platform_id"], "full")
+        _stored_sightings(warehouse)
+        .join(waited, _SIGHTING, "full")
         .groupBy("run_at", "platform_id")
         .agg(
             F.count_if(F.isnull("has_waited")).alias("loaded_at_once"),

@@ -7,7 +7,7 @@ from threadtone.labelling.sentiment import LexiconScorer
 from threadtone.operators.records import distinct_records, with_labels
 from threadtone.sources.tables import read_table, read_tables
 from threadtone.storage.scratch import materialize
-from threadtone.warehouse import audits, current, database, history, loading, recovery, rows, validation
+from threadtone.warehouse import audits, compaction, database, history, loading, recovery, rows, upserts, validation
 from threadtone.warehouse.schema import COMMENT_DIM, COMMENT_HISTORY, POST_DIM, SENTIMENT_FACT, TIME_DIM
 from threadtone.warehouse.store import scratch_warehouse
 
@@ -36,7 +36,7 @@ def late_label_load(spark: SparkSession, data_dir: str) -> DataFrame:
     records, labels = read_tables(spark, data_dir, "comment_records", "comment_labels")
     existed = F.col("labelled_at") <= records.agg(F.max("run_at")).scalar()
     loading.load_comment_records(warehouse, records, labels.where(existed), _BACKLOG)
-    loading.load_pending_comments(warehouse, labels, "late-labels")
+    loading.load_pending_comments(warehouse, labels)
     return loading.label_backlog(warehouse)
 
 
@@ -69,18 +69,18 @@ def user_dim_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the authors of all comments, increment by increment, into one row per account with a lasting id."""
     warehouse = scratch_warehouse(spark)
     records = read_table(spark, data_dir, "comment_records")
-    for number, increment in enumerate(current.split_by_arrival(records, _BACKLOG_INCREMENTS)):
-        current.upsert_users(warehouse, increment, f"{_BACKLOG}-{number}")
-    return current.user_table(warehouse).read()
+    for number, increment in enumerate(upserts.split_by_arrival(records, _BACKLOG_INCREMENTS)):
+        upserts.upsert_users(warehouse, increment, f"{_BACKLOG}-{number}")
+    return upserts.user_table(warehouse).read()
 
 
 def comment_dim_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge all comment records, increment by increment, into one current row per comment."""
     warehouse = scratch_warehouse(spark)
     records = read_table(spark, data_dir, "comment_records")
-    for number, increment in enumerate(current.split_by_arrival(records, _BACKLOG_INCREMENTS)):
-        current.upsert_comments(warehouse, increment, f"{_BACKLOG}-{number}")
-    return current.comment_table(warehouse).read().drop("seq")
+    for number, increment in enumerate(upserts.split_by_arrival(records, _BACKLOG_INCREMENTS)):
+        upserts.upsert_comments(warehouse, increment, f"{_BACKLOG}-{number}")
+    return upserts.comment_table(warehouse).read().drop("seq")
 
 
 def post_dim_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,8 +88,9 @@ def post_dim_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = scratch_warehouse(spark)
     posts = distinct_records(read_table(spark, data_dir, "post_records"))
     warehouse.append(POST_DIM, rows.post_rows(posts), _BACKLOG, files_per_run=True)
+    compaction.compact_posts(warehouse)
     details = ["title", "description", "url", "engagement_score", "time_id", "version", "superseded_rows"]
-    return current.compact_posts(warehouse).select("platform_id", "post_id", *details)
+    return compaction.current_post_rows(warehouse).select("platform_id", "post_id", *details)
 
 
 def interrupted_load_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,9 +104,9 @@ def label_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the outside model's labels, then fill the gaps that it left from the lexicon."""
     warehouse = scratch_warehouse(spark)
     records, labels, lexicon = read_tables(spark, data_dir, "comment_records", "comment_labels", "sentiment_lexicon")
-    current.upsert_model_labels(warehouse, records, labels, _BACKLOG)
-    current.backfill_labels(warehouse, records, LexiconScorer(lexicon), _BACKLOG)
-    return current.sentiment_table(warehouse).read().drop("seq")
+    upserts.upsert_model_labels(warehouse, records, labels, _BACKLOG)
+    upserts.backfill_labels(warehouse, records, LexiconScorer(lexicon), _BACKLOG)
+    return upserts.sentiment_table(warehouse).read().drop("seq")
 
 
 def comment_change_history(spark: SparkSession, data_dir: str) -> DataFrame:

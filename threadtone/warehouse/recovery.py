@@ -7,6 +7,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from threadtone.operators.joins import lookup
+from threadtone.operators.records import distinct_records, with_labels
 from threadtone.storage.append_tables import Table
 from threadtone.warehouse.ledger import RUN_KEY, RunLedger
 from threadtone.warehouse.loading import load_comment_records
@@ -34,17 +36,20 @@ class StoppingWarehouse(Warehouse):
 
 
 def load_comment_runs(warehouse: Warehouse, records: DataFrame, labels: DataFrame) -> None:
-    """Load the runs of ``records`` that the warehouse lacks, after finishing any that were stopped half way."""
+    """Load the runs, and late parts of runs, that the warehouse lacks, after finishing a load that was stopped."""
 
     def write(runs: DataFrame, load_id: str) -> None:
-        load_comment_records(warehouse, records.join(runs, RUN_KEY, "left_semi"), labels, load_id)
+        seq = F.col("seq")
+        is_due = (seq <= F.col("last_seq")) & (F.isnull("loaded_seq") | (seq > F.col("loaded_seq")))
+        due = lookup(records, runs, RUN_KEY, "inner", salt_by="seq").where(is_due)
+        load_comment_records(warehouse, due.select(records.columns), labels, load_id)
 
     RunLedger(warehouse, COMMENT_JOB).load_new_runs(records, write)
 
 
 def rehearse_recovery(warehouse: Warehouse, records: DataFrame, labels: DataFrame) -> None:
     """Load all runs, but stop the latest labelled one between ``time_dim`` and ``user_dim``, and start again."""
-    latest = records.join(labels, "seq", "left_semi").agg(F.unix_micros(F.max("run_at"))).first()[0]
+    latest = with_labels(distinct_records(records), labels, "inner").agg(F.unix_micros(F.max("run_at"))).first()[0]
     if latest is not None:
         load_comment_runs(warehouse, records.where(F.unix_micros("run_at") != latest), labels)
         with suppress(LoadStopped):

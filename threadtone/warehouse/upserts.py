@@ -1,26 +1,22 @@
-"""Tables with one current row per user, comment, post and sentiment, maintained from increments."""
+"""Tables with one current row per user, comment and sentiment, maintained from increments."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threadtone.functions.labels import has_sentiment
 from threadtone.labelling.context import with_model_input
 from threadtone.labelling.sentiment import Scorer
-from threadtone.operators.ranking import first_per
-from threadtone.operators.records import COMMENT_KEY, POST_KEY, comments_per_run, current_comments, with_labels
-from threadtone.storage import files
+from threadtone.operators.ranking import best_with_totals, first_per
+from threadtone.operators.records import COMMENT_KEY, comments_per_run, current_comments, with_labels
 from threadtone.storage.merge_table import INCREMENT_NO, MergeTable
 from threadtone.warehouse import rows
-from threadtone.warehouse.schema import POST_DIM
 from threadtone.warehouse.store import Warehouse
 from threadtone.warehouse.users import UserIds
 
 MODEL_SOURCE = "model"
 
-_COVERED_LOADS = "_covered_loads"
-
 
 def split_by_arrival(records: DataFrame, parts: int) -> list[DataFrame]:
     """Cut a backlog of records into at most ``parts`` stretches of ``seq`` of about equal size."""
@@ -32,14 +28,6 @@ def split_by_arrival(records: DataFrame, parts: int) -> list[DataFrame]:
     return [records.where(lower & upper) for lower, upper in zip(after, up_to)]
 
 
-def _keep_best(candidates: DataFrame, keys: Sequence[str], precedence: Column, **totals: Column) -> DataFrame:
-    """Per key, the row of the highest ``precedence``, with the named columns aggregated over all its rows."""
-    row = F.struct(*(name for name in candidates.columns if name not in (*keys, *totals, INCREMENT_NO)))
-    aggregates = (total.alias(name) for name, total in totals.items())
-    best = candidates.groupBy(*keys).agg(F.max_by(row, precedence).alias("best"), *aggregates)
-    return best.select(*keys, "best.*", *totals)
-
-
 def user_table(warehouse: Warehouse) -> MergeTable:
     """One row per account, with the first and the last run that saw it."""
 
@@ -59,7 +47,7 @@ def upsert_users(warehouse: Warehouse, records: DataFrame, increment_id: str) ->
 
 
 def _latest_sighting(sightings: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return _keep_best(sightings, keys, F.struct("version", "seq"), first_version=F.min("first_version"))
+    return best_with_totals(sightings, keys, F.struct("version", "seq"), first_version=F.min("first_version"))
 
 
 def comment_table(warehouse: Warehouse) -> MergeTable:
@@ -111,32 +99,3 @@ def backfill_labels(
     settled = sentiment_table(warehouse).read().where(has_sentiment())
     gaps = current_comments(records).join(settled, [*COMMENT_KEY, "seq"], "left_anti")
     _upsert_sentiments(warehouse, scorer(with_model_input(gaps, comments_per_run(records))), source, increment_id)
-
-
-def compact_posts(warehouse: Warehouse) -> DataFrame:
-    """Fold the append-only ``post_dim`` into a few files with one current row per post, and return those rows.
-
-    Each compaction writes a new generation from the previous one and the loads added since, and does nothing if
-    there are none. ``superseded_rows`` counts the rows of a post that were folded away.
-    """
-    spark, folder = warehouse.spark, f"{warehouse.folder}/current/post_dim"
-
-    def latest_generation() -> list[str]:
-        return [f"{folder}/{name}" for name in files.list_names(spark, folder)[-1:]]
-
-    reader = spark.read.schema(f"{POST_DIM.columns}, superseded_rows BIGINT")
-    previous = latest_generation()
-    covered = {load for path in previous for load in files.read_text(spark, f"{path}/{_COVERED_LOADS}").split("\n")}
-    new_loads = sorted(set(warehouse.load_ids(POST_DIM)) - covered)
-    if new_loads:
-        appended = warehouse.read(POST_DIM, new_loads).withColumn("superseded_rows", F.lit(0))
-        compacted = _keep_best(
-            reader.parquet(*previous).unionByName(appended),
-            POST_KEY,
-            F.struct("version", F.bitwise_not("seq")),
-            superseded_rows=F.sum(F.col("superseded_rows") + 1) - 1,
-        )
-        all_loads = sorted([*covered, *new_loads])
-        target = f"{folder}/after-{len(all_loads):09d}-loads"
-        files.write_once(compacted.orderBy(*POST_KEY), target, notes={_COVERED_LOADS: "\n".join(all_loads)})
-    return reader.parquet(*latest_generation())
