@@ -58,14 +58,15 @@ def table(spark: SparkSession, name: str, rows: list[dict]) -> DataFrame:
     return spark.createDataFrame(arrow_table(name, rows))
 
 
-def land(data_dir: Path | str, name: str, rows: list[dict] | pa.Table) -> None:
+def land(data_dir: Path | str, name: str, rows: list[dict]) -> None:
     """Add a file to a table in a data folder, newer than all the files before it."""
     folder = Path(table_path(str(data_dir), name))
     folder.mkdir(parents=True, exist_ok=True)
     number = len(list(folder.iterdir()))
-    path = folder / f"part-{number:03d}.parquet"
-    pq.write_table(rows if isinstance(rows, pa.Table) else arrow_table(name, rows), path)
-    os.utime(path, (later(minutes=number).timestamp(),) * 2)
+    hidden = folder / ".landing"
+    pq.write_table(arrow_table(name, rows), hidden)
+    os.utime(hidden, (later(minutes=number).timestamp(),) * 2)
+    hidden.rename(folder / f"part-{number:03d}.parquet")
 
 
 def reply(comment_id: str, parent_id: str | None, depth: int = 1, **columns) -> dict:

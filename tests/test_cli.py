@@ -8,6 +8,8 @@ from tests.building import RUN, iso, land, node, submission
 from tests.comparing import as_tuples
 from threadtone import cli
 from threadtone.catalog import QUERIES
+from threadtone.warehouse.database import SETTINGS_PREFIX, Database
+from threadtone.warehouse.schema import POST_DIM, SENTIMENT_FACT
 
 
 @pytest.fixture
@@ -51,3 +53,17 @@ def test_queries_and_streams_show_their_result(run, capsys):
     assert "Wednesday" in capsys.readouterr().out
     run("stream", "hourly-sentiment", data="data", state="hourly")
     assert "hour_start" in capsys.readouterr().out
+
+
+def test_records_are_loaded_compacted_and_published(spark, run, configure, tmp_path):
+    land(tmp_path / "data", "reddit_search", [{"run_kind": "posts_only", "items": [submission("p")]}])
+    run("load-posts", data="data", warehouse="warehouse")
+    run("load-labelled", data="data", warehouse="warehouse")
+    run("compact", warehouse="warehouse")
+    assert list((tmp_path / "warehouse/current/post_dim").iterdir())
+    with pytest.raises(SystemExit, match="jdbc.url"):
+        run("publish", warehouse="warehouse")
+    database = Database.from_settings(spark)
+    configure({f"{SETTINGS_PREFIX}url": database.options["url"]})
+    run("publish", warehouse="warehouse")
+    assert database.read(POST_DIM).count() == database.read(SENTIMENT_FACT).count() == 1

@@ -116,17 +116,18 @@ def test_a_long_ring_of_accounts_is_one_component(chain):
     assert as_tuples(components, "component", "component_size") == [("0", 700)] * 700
 
 
-def test_communities_are_modular_and_lie_within_components(spark, sample_dir):
-    edges = weighted_edges(sample_dir)
+def test_communities_are_modular_and_lie_within_components(spark, data_dir):
+    edges = weighted_edges(data_dir)
     components, groups = components_of(edges), defaultdict(set)
-    found = by_key(queries.author_communities(spark, sample_dir), "platform_id", "author")
+    found = by_key(queries.author_communities(spark, data_dir), "platform_id", "author")
     community = {account: (row["platform_id"], row["community"]) for account, row in found.items()}
     for account, name in community.items():
         groups[name].add(account)
     assert found.keys() == components.keys()
     assert all(name == min(group) and group <= components[name] for name, group in groups.items())
     assert all(row["community_size"] == len(groups[community[account]]) for account, row in found.items())
-    assert all(modularity_of(part, community) > 0.6 for part in per_platform(edges))
+    # Among the hostile tables' dozen accounts everyone answers everyone, so there is no structure to find.
+    assert all(modularity_of(part, community) > 0.6 for part in per_platform(edges) if len(part) > 200)
 
 
 def test_circles_that_barely_touch_are_told_apart_on_any_partitioning(spark):

@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 from tests.building import table
 from tests.comparing import as_dicts, as_tuples, assert_same_rows, by_key, expected
 from threadtone.learning import queries
-from threadtone.learning.classifier import SentimentClassifier
+from threadtone.learning.classifier import SentimentClassifier, evaluate
 from threadtone.learning.engagement import EngagementModel
 from threadtone.learning.holdout import HOLDOUT_START
+from threadtone.learning.lexicon import learn_polarities
+from threadtone.learning.segments import segment_accounts
 from threadtone.learning.topics import topic_mixtures
 
 TRAITS = ("negative_share", "positive_share", "reply_share")
@@ -81,6 +83,36 @@ def test_a_classifier_with_too_few_labels_still_answers(spark, labelled, outcome
     assert as_tuples(classifier(examples(spark, {"": None})), "sentiment_label", "sentiment_score") == [outcome]
 
 
+def test_evaluation_lists_labels_that_never_occur_and_leaves_their_ratios_open(spark):
+    def always_negative(rows):
+        return rows.withColumn("sentiment_label", F.lit("negative"))
+
+    labelled = examples(spark, {"a": "negative", "": "positive", "c": "unknown"}).withColumn("language", F.lit("en"))
+    assert as_tuples(evaluate(labelled, always_negative).drop("language")) == [
+        ("negative", 1, 2, 1, 0.5, 1.0, 2 / 3),
+        ("neutral", 0, 0, 0, None, None, None),
+        ("positive", 1, 0, 0, None, 0.0, 0.0),
+    ]
+
+
+def test_polarities_come_from_the_labels_even_where_the_lexicon_says_otherwise(spark):
+    said = [("it's slick @dud", "positive")] * 6 + [("it's a DUD dud", "negative")] * 18 + [(None, "neutral")]
+    comments = spark.createDataFrame([*said, ("slick", "unknown")], "body STRING, sentiment_label STRING").coalesce(1)
+    lexicon = table(spark, "sentiment_lexicon", [{"word": "slick", "polarity": -1}])
+    learned = by_key(learn_polarities(comments, lexicon, min_comments=6), "word")
+    slick, dud, it = (learned[word,]["learned_polarity"] for word in ("slick", "dud", "it"))
+    assert dud < -abs(it) and slick > abs(it)
+    assert (learned["slick",]["comments"], learned["slick",]["listed_polarity"]) == (6, -1)
+
+
+def test_fewer_kinds_of_account_than_segments_each_get_their_own(spark):
+    tones = {"fan": "positive", "Fan": "positive", "": "negative", None: "negative", "mute": "unknown"}
+    said = [(1, author, tone, 0) for author, tone in tones.items()] * 3 + [(2, "fan", "neutral", 1)] * 2
+    comments = spark.createDataFrame(said, "platform_id INT, author STRING, sentiment_label STRING, depth INT")
+    segments = dict(as_tuples(segment_accounts(comments.coalesce(1)), "author", "segment"))
+    assert segments.keys() == {"fan", "Fan", ""} and segments["fan"] == segments["Fan"] != segments[""]
+
+
 def test_learned_polarities_have_the_signs_of_the_lexicon(spark, sample_dir):
     learned = queries.lexicon_expansion(spark, sample_dir)
     assert_same_rows(learned.drop("learned_polarity"), expected(sample_dir, "frequent_words"))

@@ -1,6 +1,11 @@
-"""The streaming jobs when their input comes in several batches and they are stopped on the way."""
+"""The streaming jobs when their input comes in several batches and they are stopped on the way.
 
+The comments are made up for the tests.
+"""
+
+import time
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -125,3 +130,18 @@ def test_state_is_kept_off_the_heap_without_changing_the_session(spark, deliver,
     deliver(NewComments(spark, f"{tmp_path}/job"), [{}])
     assert "RocksDBStateStoreProvider" in (tmp_path / "job/checkpoint/offsets/0").read_text()
     assert spark.conf.getAll == before
+
+
+def test_with_an_interval_a_job_keeps_taking_files_until_it_is_stopped(spark, tmp_path):
+    land(tmp_path, "comment_records", [])
+    job, deadline = NewComments(spark, f"{tmp_path}/job", every="200 milliseconds"), time.monotonic() + 120
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(job.run, stream_table(spark, str(tmp_path), "comment_records"))
+        try:
+            for seq in (1, 2):
+                land(tmp_path, "comment_records", [{"seq": seq, "comment_id": f"c{seq}"}])
+                while job.read().count() < seq:
+                    assert not running.done() and time.monotonic() < deadline
+        finally:
+            for query in spark.streams.active:
+                query.stop()

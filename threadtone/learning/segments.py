@@ -17,7 +17,8 @@ def _with_features(rows: DataFrame) -> DataFrame:
 
 
 def _best_clustering(points: DataFrame, segments: int, attempts: int) -> KMeansModel:
-    learners = (KMeans(k=segments, seed=seed, weightCol="count", tol=1e-3) for seed in range(attempts))
+    # The default solver fails when the start finds fewer distinct points than there are segments.
+    learners = (KMeans(k=segments, seed=seed, weightCol="count", tol=1e-3, solver="row") for seed in range(attempts))
     return min((learner.fit(points) for learner in learners), key=lambda model: round(model.summary.trainingCost, 6))
 
 

@@ -1,6 +1,6 @@
 """From the JSON Lines that collectors land, one response per line, to the typed feed tables."""
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,6 +8,7 @@ from pyspark.sql.types import StructField, StructType
 
 from threadtone.functions.json_objects import element_count, if_of_type, json_type, with_members
 from threadtone.functions.times import parse_iso_time
+from threadtone.operators.concurrency import run_together
 from threadtone.operators.joins import lookup
 from threadtone.operators.partitioning import spread
 from threadtone.sources.tables import FEED_SCHEMAS, FILE_STREAM_OPTIONS, table_path
@@ -71,10 +72,13 @@ def ingest_lines(lines: DataFrame, data_dir: str, load_id: str) -> DataFrame:
         "line_text": F.when(~is_typed, F.col("line_text")),
     }
     routed = materialize(classify_lines(lines).withColumns(routing), partition_by=["route"])
-    for route in (*FEED_SCHEMAS, QUARANTINE):
+
+    def store(route: str) -> None:
         rows = routed.where(F.col("route") == route)
         rows = rows.select(*lines.columns, "status") if route == QUARANTINE else _as_responses(rows, route)
         write_once(rows, f"{table_path(data_dir, route)}/load={load_id}")
+
+    run_together(lines.sparkSession, *(partial(store, route) for route in (*FEED_SCHEMAS, QUARANTINE)))
     origin = [name for name in lines.columns if name != "line_text"]
     return routed.select(*origin, "status", "response_id", "run_at", "item_count")
 

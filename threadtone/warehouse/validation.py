@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from threadtone.functions.labels import UNKNOWN
+from threadtone.operators.concurrency import run_together
 from threadtone.operators.records import distinct_records
 from threadtone.storage.append_tables import Table
 from threadtone.warehouse import rows
@@ -79,10 +80,14 @@ def _offenders(records: DataFrame, table: Table) -> DataFrame:
 def load_strictly(warehouse: Warehouse, posts: DataFrame, comments: DataFrame, load_id: str) -> None:
     """Quarantine the records that break a constraint, whole, and append the others to their dimension tables."""
     offenders = _offenders(posts, POST_DIM).unionByName(_offenders(comments, COMMENT_DIM))
-    warehouse.append(QUARANTINED_RECORDS, offenders, load_id)
-    warehouse.append(POST_DIM, rows.post_rows(distinct_records(posts.where(_fits(POST_DIM)))), load_id)
-    fitting = distinct_records(comments.where(_fits(COMMENT_DIM))).withColumn("language", F.lit(UNKNOWN))
-    warehouse.append(COMMENT_DIM, rows.comment_rows(fitting), load_id)
+    sound_posts = distinct_records(posts.where(_fits(POST_DIM)))
+    sound_comments = distinct_records(comments.where(_fits(COMMENT_DIM))).withColumn("language", F.lit(UNKNOWN))
+    run_together(
+        warehouse.spark,
+        lambda: warehouse.append(QUARANTINED_RECORDS, offenders, load_id),
+        lambda: warehouse.append(POST_DIM, rows.post_rows(sound_posts), load_id),
+        lambda: warehouse.append(COMMENT_DIM, rows.comment_rows(sound_comments), load_id),
+    )
 
 
 def violations(warehouse: Warehouse) -> DataFrame:
