@@ -89,7 +89,8 @@ def clean_words(text: Column | str) -> Column:
 def adjacent_pairs(tokens: Column, combine: Callable[[Column, Column], Column]) -> Column:
     """Every two neighbours of an array, combined into one value."""
     pairs = F.greatest(F.size(tokens) - 1, F.lit(0))
-    return F.zip_with(F.slice(tokens, 1, pairs), F.slice(tokens, 2, pairs), lambda a, b: combine(a, b))
+    firsts, seconds = F.slice(tokens, 1, pairs), F.slice(tokens, 2, pairs)
+    return F.zip_with(firsts, seconds, lambda first, second: combine(first, second))
 
 
 def with_context(text: Column, parent_text: Column) -> Column:

@@ -60,9 +60,8 @@ def pagerank(graph: AccountGraph, iterations: int = 20, damping: float = 0.85) -
     flows = _flows(graph, iterations, damping)
     totals = flows.groupBy("platform_id", "step").agg(F.sum("amount").alias("total"))
     remaining = F.sort_array(F.collect_list(F.struct("step", "total")))["total"].alias("remaining")
-    shares = totals.groupBy("platform_id").agg(remaining).select(
-        "platform_id", F.posexplode(_even_shares(F.col("remaining"), iterations)).alias("step", "share")
-    )
+    share_per_step = F.posexplode(_even_shares(F.col("remaining"), iterations)).alias("step", "share")
+    shares = totals.groupBy("platform_id").agg(remaining).select("platform_id", share_per_step)
     weighted = lookup(flows, measured(shares), ["step", "platform_id"])
     ranks = weighted.groupBy("node").agg(F.sum(F.col("amount") * F.col("share")).alias("influence"))
     return graph.accounts.join(ranks, "node").select("platform_id", "author", "influence", "replies_received")
