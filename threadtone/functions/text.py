@@ -56,6 +56,19 @@ def or_empty(text: Column | str) -> Column:
     return F.coalesce(text, F.lit(""))
 
 
+def _may_hold_markup(text: Column) -> Column:
+    return text.contains("/") | text.contains(">") | text.contains("@")
+
+
+def _is_oddly_spaced(text: Column) -> Column:
+    return text.contains("  ") | ~text.rlike(_NOTHING_INVISIBLE)
+
+
+def may_need_cleaning(text: Column) -> Column:
+    """A cheap test that is false only for texts that no cleaning rule changes."""
+    return _may_hold_markup(text) | _is_oddly_spaced(text) | text.startswith(" ") | text.endswith(" ")
+
+
 def clean_text(text: Column | str) -> Column:
     """The text without links, quote marks, user names, invisible characters and extra white space; '' for null.
 
@@ -67,11 +80,9 @@ def clean_text(text: Column | str) -> Column:
     def after(rules: Iterable[CleaningRule]) -> Column:
         return reduce(lambda left, rule: rule.apply(left), rules, text)
 
-    may_hold_markup = text.contains("/") | text.contains(">") | text.contains("@")
-    is_oddly_spaced = text.contains("  ") | ~text.rlike(_NOTHING_INVISIBLE)
     return F.trim(
-        F.when(may_hold_markup, after(rule for rule in CLEANING_RULES if rule.name not in _IMPLIED_RULES))
-        .when(is_oddly_spaced, after(rule for rule in CLEANING_RULES if rule.name in _SPACING_RULES))
+        F.when(_may_hold_markup(text), after(rule for rule in CLEANING_RULES if rule.name not in _IMPLIED_RULES))
+        .when(_is_oddly_spaced(text), after(rule for rule in CLEANING_RULES if rule.name in _SPACING_RULES))
         .otherwise(text)
     )
 

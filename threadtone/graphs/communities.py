@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from threadtone.graphs.accounts import AccountGraph, between_groups, both_ways
 from threadtone.operators.joins import lookup
-from threadtone.operators.partitioning import measured
+from threadtone.operators.partitioning import store_if_large
 from threadtone.storage.scratch import materialize
 
 
@@ -20,7 +20,7 @@ def _singletons(edges: DataFrame) -> DataFrame:
     """Each node in a group of its own, with its ``degree`` and the ``total`` degree of its platform."""
     degrees = edges.groupBy(F.col("source").alias("node"), "platform_id").agg(F.sum("weight").alias("degree"))
     totals = edges.groupBy("platform_id").agg(F.sum("weight").alias("total"))
-    nodes = lookup(degrees, measured(totals), ["platform_id"], salt_by="node")
+    nodes = lookup(degrees, store_if_large(totals), ["platform_id"], salt_by="node")
     return materialize(nodes.selectExpr("node", "node AS group", "degree", "total"))
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from threadtone.functions.labels import NEGATIVE, POSITIVE
 from threadtone.operators.joins import lookup
-from threadtone.operators.records import COMMENT_KEY, PARENT_KEY, as_parents, replies_with_parent
+from threadtone.operators.records import COMMENT_KEY, PARENT_KEY, as_parents, replies_with_parent, thread_columns
 from threadtone.storage.scratch import materialize
 
 _ANCESTOR_KEY = ("ancestor_id", "platform_id")
@@ -128,12 +128,8 @@ def negative_chains(comments: DataFrame, min_length: int = 3) -> DataFrame:
     Chains are followed from the parents of their last comments, so thousands of replies to one comment share
     one walk. The work is the summed length of the walks.
     """
-    is_negative = F.col("sentiment_label") == NEGATIVE
-    replies = materialize(
-        replies_with_parent(comments.where(is_negative), "author").select(
-            *COMMENT_KEY, "post_id", "author", "parent_id", "parent_author"
-        )
-    )
+    negatives = thread_columns(comments.where(F.col("sentiment_label") == NEGATIVE), "post_id", "author")
+    replies = materialize(replies_with_parent(negatives, "author"))
     answered = replies.select(F.col("parent_id").alias("comment_id"), "platform_id", "parent_author").distinct()
     ends = replies.join(answered, list(COMMENT_KEY), "left_anti")
     starts = materialize(ends.select(F.col("parent_id").alias("comment_id"), "platform_id").distinct())

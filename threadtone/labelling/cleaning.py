@@ -3,15 +3,16 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from threadtone.functions.text import CLEANING_RULES, or_empty
+from threadtone.functions.text import CLEANING_RULES, may_need_cleaning
 
 
 def audit_rules(comments: DataFrame) -> DataFrame:
     """Per platform and rule, numbered from 1: the comments it changes and empties, and the characters it removes.
 
-    Every rule runs once per comment, and the comments are summed up before the rules become rows.
+    Every rule runs once per comment that may need it, and the comments are summed up before the rules become rows.
     """
-    stages = comments.select("platform_id", or_empty("body").alias("text_0"))
+    body = F.col("body")
+    stages = comments.select("platform_id", F.when(may_need_cleaning(body), body).otherwise("").alias("text_0"))
     effects = []
     for rule_no, rule in enumerate(CLEANING_RULES, start=1):
         before, after = F.col(f"text_{rule_no - 1}"), F.col(f"text_{rule_no}")

@@ -13,7 +13,7 @@ from threadtone.learning.topics import topic_mixtures
 from threadtone.operators.records import with_labels
 from threadtone.sources.current import read_comments, read_labelled_comments, read_posts
 from threadtone.sources.tables import read_table, read_tables
-from threadtone.storage.scratch import new_output_folder
+from threadtone.storage.scratch import materialize, new_output_folder
 
 
 def _examples(records: DataFrame, labels: DataFrame) -> DataFrame:
@@ -23,10 +23,10 @@ def _examples(records: DataFrame, labels: DataFrame) -> DataFrame:
 def sentiment_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and save a cheap sentiment model on the outside model's labels, and apply it to every comment."""
     records, labels = read_tables(spark, data_dir, "comment_records", "comment_labels")
-    classifier = SentimentClassifier.train(_examples(records.where(~is_held_out()), labels))
+    inputs = materialize(record_inputs(records).select("seq", "run_at", "model_input"))
+    classifier = SentimentClassifier.train(with_labels(inputs.where(~is_held_out()), labels, "inner"))
     classifier.save(spark, new_output_folder(spark, "sentiment-classifier"))
-    scored = classifier(record_inputs(records))
-    return scored.select("seq", is_held_out().alias("held_out"), "sentiment_label", "sentiment_score")
+    return classifier(inputs).select("seq", is_held_out().alias("held_out"), "sentiment_label", "sentiment_score")
 
 
 def sentiment_model_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from threadtone.functions.text import clean_words
 from threadtone.operators.joins import lookup
-from threadtone.operators.partitioning import measured
+from threadtone.operators.partitioning import store_if_large
 from threadtone.operators.records import POST_KEY
 from threadtone.storage.scratch import checkpoint, materialize
 
@@ -28,7 +28,7 @@ def _topical_words(usage: DataFrame, limit: int) -> DataFrame:
     """
     holders, size = F.col("holders"), F.col("size")
     with_neighbours = usage.where((F.col("word") == _ANY_COMMENT) & (holders > 1))
-    sizes = measured(with_neighbours.select(*POST_KEY, "language", holders.alias("size")))
+    sizes = store_if_large(with_neighbours.select(*POST_KEY, "language", holders.alias("size")))
     per_language = (
         lookup(usage, sizes, [*POST_KEY, "language"], "inner", salt_by="word")
         .groupBy("word", "language")
@@ -36,7 +36,7 @@ def _topical_words(usage: DataFrame, limit: int) -> DataFrame:
     )
     totals = sizes.groupBy("language").agg(F.sum(size).alias("size"))
     seen, by_chance = F.sum("repeats"), F.sum(holders * (holders / size))
-    scored = lookup(per_language, measured(totals), ["language"]).groupBy("word")
+    scored = lookup(per_language, store_if_large(totals), ["language"]).groupBy("word")
     surplus = scored.agg(F.round(seen - _MIN_CLUMPING * by_chance, 6).alias("surplus"))
     return surplus.where(F.col("surplus") >= 1).orderBy(F.desc("surplus"), "word").limit(limit)
 

@@ -23,12 +23,13 @@ def is_small(rows: DataFrame) -> bool:
     return min(_estimated_bytes(rows)) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
-def measured(summary: DataFrame) -> DataFrame:
-    """A summary of a large table with its true size known, so that a join can broadcast it from the start.
+def store_if_large(rows: DataFrame) -> DataFrame:
+    """Materialize rows that come from large tables; small ones are quicker to compute again.
 
-    Spark takes an aggregate to be as large as its input, and would shuffle the other side before it finds out.
+    This pays for rows that are used several times, and for a summary that is to be joined: Spark takes an
+    aggregate to be as large as its input, and would shuffle the other side before it finds out that it is not.
     """
-    return summary if is_small(summary) else materialize(summary)
+    return rows if is_small(rows) else materialize(rows)
 
 
 def spread(rows: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from threadtone.operators.partitioning import measured
+from threadtone.operators.partitioning import store_if_large
 
 
 def top_per(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], limit: int, rank: str) -> DataFrame:
@@ -62,7 +62,7 @@ def exact_percentiles(histogram: DataFrame, keys: Sequence[str], fractions: Mapp
     # Blocks are a thousandth of the value wide, so they are fine where values crowd and few in the long tail.
     block = F.floor(F.signum(value) * F.log1p(F.abs(value)) * 1000)
     sizes = histogram.groupBy(*keys).agg(F.sum(count).alias("size"))
-    placed = totals_before(histogram, keys, "value", block, {"start": count}).join(measured(sizes), list(keys))
+    placed = totals_before(histogram, keys, "value", block, {"start": count}).join(store_if_large(sizes), list(keys))
 
     def value_at(index: Column) -> Column:
         return F.max(F.when((start <= index) & (index < start + count), value))

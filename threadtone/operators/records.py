@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from threadtone.functions.labels import UNKNOWN, sentiment_name
 from threadtone.operators.joins import lookup
+from threadtone.operators.partitioning import store_if_large
 from threadtone.operators.ranking import first_per
 
 COMMENT_KEY = ("comment_id", "platform_id")
@@ -52,6 +53,11 @@ def with_labels(records: DataFrame, labels: DataFrame, how: str = "left") -> Dat
     )
 
 
+def thread_columns(comments: DataFrame, *columns: str) -> DataFrame:
+    """The columns that link comments to their parents, and the given ones, ready to be read on both sides of a join."""
+    return store_if_large(comments.select(*COMMENT_KEY, "parent_id", "depth", *columns))
+
+
 def as_parents(comments: DataFrame, *columns: str) -> DataFrame:
     """Comments under the key by which replies name them, with the given columns prefixed by 'parent_'."""
     renamed = (F.col(name).alias(f"parent_{name}") for name in dict.fromkeys(columns))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from threadtone.functions.labels import SENTIMENTS, net_sentiment, sentiment_counts
 from threadtone.functions.times import in_micros, utc_date, week_start, whole_units
 from threadtone.operators.joins import lookup
-from threadtone.operators.partitioning import measured
+from threadtone.operators.partitioning import store_if_large
 from threadtone.operators.ranking import totals_before
 from threadtone.operators.records import ACCOUNT_KEY
 from threadtone.storage.scratch import materialize
@@ -63,7 +63,7 @@ def _in_busy_periods(comments: DataFrame, span: int, min_comments: int) -> DataF
         .withColumns({"comments": F.sum("count").over(account), "at_most": F.greatest(*pairs)})
         .where(F.col("at_most") >= min_comments)
     )
-    kept = lookup(dated, measured(busy), [*ACCOUNT_KEY, "period"], "inner", salt_by="comment_id")
+    kept = lookup(dated, store_if_large(busy), [*ACCOUNT_KEY, "period"], "inner", salt_by="comment_id")
     return kept.select(*ACCOUNT_KEY, "comment_id", "post_id", F.unix_micros("created_at").alias("at"), "comments")
 
 

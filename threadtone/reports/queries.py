@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from threadtone.functions.text import clean_words, words
+from threadtone.functions.text import clean_words, link_hosts, words
 from threadtone.labelling.context import with_model_input
 from threadtone.labelling.sentiment import LexiconScorer
 from threadtone.labelling.subjects import ASPECT, PRODUCT, Subjects
@@ -139,7 +139,9 @@ def post_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def linked_hosts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which sites commenters link to, and in what tone."""
-    return vocabulary.linked_sites(read_labelled_comments(spark, data_dir))
+    records, labels = read_tables(spark, data_dir, "comment_records", "comment_labels")
+    comments = current_comments(records.withColumn("hosts", link_hosts("body")))
+    return vocabulary.linked_sites(with_labels(comments, labels))
 
 
 def author_profiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,14 +6,14 @@ from pyspark.sql import functions as F
 from threadtone.functions.labels import has_sentiment
 from threadtone.functions.times import MICROS_PER_SECOND, micros_between
 from threadtone.operators.ranking import exact_percentiles, share_within
-from threadtone.operators.records import PARENT_KEY, replies_with_parent
+from threadtone.operators.records import PARENT_KEY, replies_with_parent, thread_columns
 from threadtone.storage.scratch import materialize
 
 
 def transitions(comments: DataFrame) -> DataFrame:
     """Per platform and sentiment of a comment, how its replies divide among the sentiments."""
     return (
-        replies_with_parent(comments.where(has_sentiment()), "sentiment_label")
+        replies_with_parent(thread_columns(comments.where(has_sentiment()), "sentiment_label"), "sentiment_label")
         .groupBy(
             "platform_id",
             F.col("parent_sentiment_label").alias("parent_sentiment"),
@@ -29,7 +29,7 @@ def latency(comments: DataFrame) -> DataFrame:
 
     Replies that are dated before the comment do not count.
     """
-    group = ["platform_id", "sentiment_label"]
+    comments, group = thread_columns(comments, "created_at", "sentiment_label"), ["platform_id", "sentiment_label"]
     wait = micros_between("parent_created_at", "created_at")
     waits = materialize(
         replies_with_parent(comments, "created_at", "sentiment_label")

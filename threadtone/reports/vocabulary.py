@@ -4,10 +4,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from threadtone.functions.labels import SENTIMENTS, has_sentiment, sentiment_counts
-from threadtone.functions.text import clean_words, link_hosts
+from threadtone.functions.text import clean_words
 from threadtone.functions.times import week_start
+from threadtone.operators.arrays import explode_computed
 from threadtone.operators.joins import lookup
-from threadtone.operators.partitioning import measured
+from threadtone.operators.partitioning import store_if_large
 from threadtone.operators.ranking import top_per
 from threadtone.operators.records import POST_KEY
 from threadtone.storage.scratch import materialize
@@ -60,16 +61,19 @@ def keywords(comments: DataFrame, limit: int = 5) -> DataFrame:
     all_discussions = usage.agg(F.count_distinct(*POST_KEY)).scalar()
     holders = usage.groupBy("word").agg(F.count("*").alias("discussions"))
     weight = F.col("occurrences") * F.ln(all_discussions / F.col("discussions"))
-    weighted = lookup(usage, measured(holders), ["word"], salt_by="post_id").withColumn("weight", weight)
+    weighted = lookup(usage, store_if_large(holders), ["word"], salt_by="post_id").withColumn("weight", weight)
     # Weights that differ only by floating-point error are ties.
     ranked = top_per(weighted, POST_KEY, [F.round("weight", 9).desc(), "word"], limit, "word_rank")
     return ranked.select("platform_id", "post_id", "word_rank", "word", "occurrences", "discussions", "weight")
 
 
 def linked_sites(comments: DataFrame) -> DataFrame:
-    """Per platform and linked host: the links, and the comments, authors and tone behind them. Needs raw text."""
+    """Per platform and linked host: the links, and the comments, authors and tone behind them.
+
+    Comments need ``hosts``, the :func:`threadtone.functions.text.link_hosts` of their raw text.
+    """
     per_comment = (
-        comments.withColumn("host", F.explode(link_hosts("body")))
+        explode_computed(comments, "hosts", "host")
         .groupBy("comment_id", "platform_id", "host", "author", "sentiment_label")
         .agg(F.count("*").alias("links"))
     )

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from threadtone.functions.text import or_empty
 from threadtone.operators.joins import lookup
-from threadtone.operators.partitioning import measured
+from threadtone.operators.partitioning import store_if_large
 from threadtone.operators.records import COMMENT_KEY, PARENT_KEY, POST_KEY, as_parents, current_comments, with_labels
 from threadtone.warehouse.ledger import RUN_KEY
 
@@ -43,7 +43,7 @@ def profile_runs(records: DataFrame, labels: DataFrame) -> DataFrame:
     flags = [F.isnull("author").alias("no_author"), (or_empty("body") == "").alias("no_body")]
     deliveries = records.groupBy("seq", *RUN_KEY, *flags).agg(F.count("*").alias("copies"))
     per_record = (
-        lookup(with_labels(deliveries, labels), measured(_overtaken_at(records)), ["run_at"], salt_by="seq")
+        lookup(with_labels(deliveries, labels), store_if_large(_overtaken_at(records)), ["run_at"], salt_by="seq")
         .groupBy(*RUN_KEY)
         .agg(
             F.sum("copies").alias("delivered_rows"),
