@@ -63,6 +63,12 @@ def _comment(draw: random.Random) -> dict:
     }
 
 
+def _surge(draw: random.Random, number: int) -> dict:
+    """A comment of a day on which opinion on one product is split almost evenly."""
+    body, written_at = draw.choice(["acme bad", "acme good"]), later(days=3, minutes=30 * draw.randrange(20))
+    return {**_comment(draw), "comment_id": f"surge{number}", "body": body, "created_at": written_at}
+
+
 def _label(draw: random.Random, record: dict) -> dict:
     return {
         "seq": record["seq"] + (draw.random() < 0.1),
@@ -184,7 +190,7 @@ def _line(draw: random.Random) -> dict:
 def odd_tables(seed: int = 0) -> dict[str, list[dict]]:
     """The rows of every input table, by name."""
     draw = random.Random(seed)
-    comments = _with_copies(draw, [_comment(draw) for _ in range(700)], "seq")
+    comments = _with_copies(draw, [_comment(draw) if n % 15 else _surge(draw, n) for n in range(750)], "seq")
     labels = [_label(draw, record) for record in {record["seq"]: record for record in comments}.values()]
     posts = [{**_record(draw), "title": _text(draw), "url": draw.choice([None, "", "ü"])} for _ in range(24)]
     terms = ["a", "A", "b", "acme", "Acme  battery", "battery ACME acme", "good", "schon", "schön", "?!"]

@@ -89,7 +89,9 @@ def test_the_result_does_not_depend_on_batches_or_stops(spark, odd_dir, scorer,
 
     start_again()
     assert set(stops.values()) == {1}
-    assert_same_rows(job_type(spark, f"{tmp_path}/job").read(), expected(odd_dir, name))
+    wanted = expected(odd_dir, name)
+    assert len(wanted) > 0
+    assert_same_rows(job_type(spark, f"{tmp_path}/job").read(), wanted)
 
 
 def test_a_late_comment_joins_two_sessions(spark, deliver, tmp_path):

@@ -1,9 +1,9 @@
 """Cleaning, splitting and shortening of text. The comments, names and addresses are made up for the tests."""
 
+import random
 import re
 
-from hypothesis import given, settings
-from hypothesis import strategies as st
+import pytest
 from pyspark.sql import functions as F
 
 from threadtone.functions import text
@@ -37,7 +37,12 @@ PIECES = [
     *["a", "É", "語", "🙂", "7", "²", "_", "u", "/", "@", ">", "\\", "[", "](", ")", "http://", "https:", ".", "\x00"],
     *[" ", " ", "\t", "\n", "\x1c", "\x85", "\u00a0", "\u2028", "\u3000", "\u200b", "\u200d", "\u2060", "\u0301"],
 ]
-TEXTS = st.lists(st.lists(st.sampled_from(PIECES), max_size=10).map("".join), min_size=150, max_size=150)
+
+
+@pytest.fixture(scope="module")
+def texts():
+    draw = random.Random(0)
+    return ["".join(draw.choices(PIECES, k=draw.randrange(12))) for _ in range(20_000)]
 
 
 def apply(spark, function, values):
@@ -55,14 +60,12 @@ def test_cleaning_of_known_cases(spark):
     assert apply(spark, text.clean_text, list(CLEANED)) == list(CLEANED.values())
 
 
-@settings(max_examples=15, deadline=None, database=None, derandomize=True)
-@given(TEXTS)
 def test_the_shortcuts_of_cleaning_never_change_its_outcome(spark, texts):
     assert apply(spark, text.clean_text, texts) == apply(spark, through_every_rule, texts)
+    verdicts = zip(texts, apply(spark, text.clean_text, texts), apply(spark, text.may_need_cleaning, texts))
+    assert all(raw == cleaned or may_need_it for raw, cleaned, may_need_it in verdicts)
 
 
-@settings(max_examples=10, deadline=None, database=None, derandomize=True)
-@given(TEXTS)
 def test_words_and_white_space_are_those_of_python(spark, texts):
     assert apply(spark, text.words, texts) == [re.findall(r"\w+", one.lower()) for one in texts]
     assert all(cleaned == " ".join(cleaned.split()) for cleaned in apply(spark, text.clean_text, texts))

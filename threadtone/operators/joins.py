@@ -63,7 +63,7 @@ def lookup(
 
 
 def lookup_as_of(
-    rows: DataFrame, history: DataFrame, keys: Sequence[str], order: str, block_bits: int = 20
+    rows: DataFrame, history: DataFrame, keys: Sequence[str], order: str, block_bits: int = 18
 ) -> DataFrame:
     """Add ``match``: the row of ``history`` with the same keys and the highest ``order`` below the row's own.
 
