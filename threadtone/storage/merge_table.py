@@ -85,9 +85,12 @@ class MergeTable:
             files.write_once(self.read().orderBy(*self.keys), target, even_if_empty=True)
 
     def superseded_folders(self) -> list[str]:
-        """The folders that compaction has replaced, for a retention job to remove once their readers are done."""
+        """The folders that compaction has replaced, for a retention job to remove once their readers are done.
+
+        The last increment is never among them, since a stream that restarts may ask for its keys again.
+        """
         live = self._live_parts()
-        return [part.path for part in self._parts() if part not in live]
+        return [part.path for part in self._parts() if part not in live and part.increment_id != live[-1].increment_id]
 
     def _scan(self, *paths: str) -> DataFrame:
         return files.read_parquet(self.spark, self.columns, paths)

@@ -1,5 +1,6 @@
 """Streams with one output row per comment or record."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 
@@ -30,6 +31,10 @@ _REPLIES = Table(
 )
 
 
+def _last_arrived(sightings: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return first_per(sightings, keys, F.desc("seq"))
+
+
 class NewComments(StreamJob):
     """Passes each comment on once, when it is first seen, however often it is collected or delivered again."""
 
@@ -60,7 +65,7 @@ class ParentContext(StreamJob):
 
     def _add_batch(self, records: DataFrame, batch_name: str) -> None:
         columns = "comment_id STRING, platform_id INT, seq BIGINT, run_at TIMESTAMP, body STRING"
-        remembered = self.merged("last_sightings", columns, COMMENT_KEY)
+        remembered = self.merged("last_sightings", columns, COMMENT_KEY, _last_arrived)
         sightings = records.drop("depth", "parent_id")
         replies = records.where(F.col("depth") >= 1).select("seq", "comment_id", "run_at", *PARENT_KEY)
         sought = replies.select(F.col("parent_id").alias("comment_id"), "platform_id").distinct()
@@ -74,7 +79,7 @@ class ParentContext(StreamJob):
         answered = lookup_as_of(replies, parents, PARENT_KEY, "seq").withColumns(context)
         # The replies go first: once the batch is remembered, the parents as they were before it are gone.
         self.appended.append(_REPLIES, answered, batch_name)
-        remembered.merge(batch_name, first_per(sightings, COMMENT_KEY, F.desc("seq")))
+        remembered.merge(batch_name, _last_arrived(sightings, COMMENT_KEY))
 
 
 @dataclass(frozen=True)
