@@ -4,6 +4,7 @@ import pytest
 
 from tests.comparing import assert_same_rows, expected
 from threadtone.catalog import QUERIES
+from threadtone.operators import word_list
 from threadtone.sql_statements import statement_names
 
 STATED_QUERIES = [name for name in QUERIES if name in statement_names()]
@@ -14,3 +15,10 @@ def test_query_gives_the_rows_of_its_statement(spark, data_dir, name):
     wanted = expected(data_dir, name)
     assert len(wanted) > 0
     assert_same_rows(QUERIES[name](spark, data_dir), wanted)
+
+
+@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.parametrize("name", ["label_sentiment", "context_label_flips", "aspect_sentiment"])
+def test_word_lists_too_large_to_inline_give_the_same_rows(spark, odd_dir, monkeypatch, name):
+    monkeypatch.setattr(word_list, "MAX_INLINE_VALUES", 0)
+    assert_same_rows(QUERIES[name](spark, odd_dir), expected(odd_dir, name))

@@ -12,6 +12,9 @@ from threadtone.operators.joins import lookup
 MAX_INLINE_WORDS = 20_000
 MAX_INLINE_VALUES = 64
 
+# Spam and empty comments repeat one text very often. The first of these columns that the rows have tells them apart.
+_ROW_KEYS = ("comment_id", "post_id", "seq")
+
 
 def _is_one_of(listed: list[str]) -> str:
     # Listed words hold only letters, numbers and '_', so they need no escaping.
@@ -53,5 +56,6 @@ class WordList:
         hits = lookup(occurrences, self._entries, ["word"], "inner", salt_by="_digest")
         per_text = hits.groupBy("_digest").agg(F.collect_list("value").alias("_values"))
         nothing = F.array().cast(ArrayType(self._entries.schema["value"].dataType))
-        matched = lookup(keyed, per_text, ["_digest"])
+        row_key = next((name for name in _ROW_KEYS if name in rows.columns), None)
+        matched = lookup(keyed, per_text, ["_digest"], salt_by=row_key)
         return matched.withColumn(output, F.coalesce("_values", nothing)).drop("_digest", "_values")
