@@ -5,7 +5,11 @@ from pyspark.sql import functions as F
 
 from threadtone.graphs.accounts import AccountGraph, between_groups, both_ways
 from threadtone.operators.joins import lookup
-from threadtone.storage.scratch import materialize
+from threadtone.storage.scratch import Workspace
+
+
+def _undirected(edges: DataFrame) -> DataFrame:
+    return edges.selectExpr("least(source, target) AS source", "greatest(source, target) AS target").distinct()
 
 
 def _lowest_within_two_hops(edges: DataFrame) -> DataFrame:
@@ -16,16 +20,27 @@ def _lowest_within_two_hops(edges: DataFrame) -> DataFrame:
     return around.agg(F.min("lowest").alias("group"))
 
 
-def connected_components(graph: AccountGraph) -> DataFrame:
-    """Each account with its ``component``, the accounts that replies in either direction connect it to.
+def connected_groups(edges: DataFrame, workspace: Workspace) -> DataFrame:
+    """Each ``node`` at either end of the edges, with a ``group`` that it shares with exactly the nodes it reaches.
 
-    Node numbers are hashes and so lie in random order. Every pass therefore shrinks the graph by a constant
-    factor on average, and the number of passes is logarithmic even for one long chain of accounts.
+    ``source`` and ``target`` differ, and are numbers in random order, such as hashes. Every pass then shrinks the
+    graph by a constant factor on average, and the number of passes is logarithmic even for one long chain.
     """
-    edges, merges = graph.edges.select("source", "target"), []
+    edges, merges = workspace.store(_undirected(edges)), []
     while not edges.isEmpty():
-        merges.append(materialize(_lowest_within_two_hops(edges)))
+        merges.append(workspace.store(_lowest_within_two_hops(edges)))
         between = between_groups(edges, merges[-1]).where(F.col("source") != F.col("target"))
-        undirected = between.selectExpr("least(source, target) AS source", "greatest(source, target) AS target")
-        edges = materialize(undirected.distinct())
-    return graph.name_groups(merges, "component")
+        edges = workspace.replace(edges, _undirected(between))
+    groups = merges.pop() if merges else edges.toDF("node", "group")
+    # Going backwards, the large early mappings are joined only once.
+    for mapping in reversed(merges):
+        followed = lookup(mapping, groups.toDF("group", "final"), ["group"], salt_by="node")
+        groups = workspace.replace(groups, followed.select("node", F.coalesce("final", "group").alias("group")))
+        workspace.release(mapping)
+    return groups
+
+
+def connected_components(graph: AccountGraph) -> DataFrame:
+    """Each account with its ``component``, the accounts that replies in either direction connect it to."""
+    with Workspace(graph.edges.sparkSession) as workspace:
+        return graph.name_groups([connected_groups(graph.edges, workspace)], "component")

@@ -2,10 +2,13 @@
 
 from collections.abc import Mapping, Sequence
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from threadtone.operators.partitioning import store_if_large
+from threadtone.storage.scratch import Workspace
 
 
 def top_per(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], limit: int, rank: str) -> DataFrame:
@@ -52,6 +55,25 @@ def totals_before(
     return rows.join(offsets, stretch).withColumns(totals).drop("_block", *(f"_{name}" for name in values))
 
 
+def totals_in_order(
+    rows: DataFrame, order: Sequence[str], values: Mapping[str, Column], workspace: Workspace
+) -> DataFrame:
+    """Add, under each name of ``values``, its sum over all rows that come earlier in ``order``, which is unique.
+
+    Spark's range partitioning cuts the table into even stretches, however the keys are distributed. Each is summed
+    on its own and starts from the subtotals before it, of which there is one per shuffle partition.
+    """
+    stretches = rows.withColumns(dict(values)).repartitionByRange(*order).withColumn("_part", F.spark_partition_id())
+    stretches = workspace.store(stretches)
+    subtotals = stretches.groupBy("_part").sum(*values).toArrow().sort_by("_part")
+    starts = [pc.subtract(pc.cumulative_sum(column), column) for column in subtotals.columns[1:]]
+    starts = pa.table([subtotals["_part"], *starts], ["_part", *(f"_{name}" for name in values)])
+    so_far = Window.partitionBy("_part").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    totals = {name: F.col(f"_{name}") + F.sum(name).over(so_far) - F.col(name) for name in values}
+    started = stretches.join(F.broadcast(rows.sparkSession.createDataFrame(starts)), "_part")
+    return started.withColumns(totals).drop(*starts.column_names)
+
+
 def exact_percentiles(histogram: DataFrame, keys: Sequence[str], fractions: Mapping[str, float]) -> DataFrame:
     """Each group's ``size`` and linearly interpolated percentiles, from rows of a distinct ``value`` and its ``count``.
 

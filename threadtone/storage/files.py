@@ -1,8 +1,8 @@
 """Folder operations on any Hadoop file system, and the write-once step on which restarts rely."""
 
 import uuid
-from collections.abc import Mapping, Sequence
-from contextlib import closing
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import closing, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -89,6 +89,18 @@ def new_temporary_folder(spark: SparkSession, parent: str) -> str:
     return folder
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """A new folder inside ``parent`` that is removed again when the ``with`` block ends."""
+    folder = new_temporary_folder(spark, parent)
+    try:
+        yield folder
+    finally:
+        system, location = _locate(spark, folder)
+        system.delete(location, True)
+        system.cancelDeleteOnExit(location)
+
+
 def read_parquet(spark: SparkSession, columns: str, paths: Sequence[str], **options: str | bool) -> DataFrame:
     """The rows at the paths. Without any path, an empty table, whose joins and unions Catalyst leaves out."""
     if not paths:

@@ -3,12 +3,14 @@
 import tempfile
 import uuid
 from collections.abc import Sequence
+from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, SparkSession
 
 from threadtone.storage import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def runs_in_one_process(spark: SparkSession) -> bool:
@@ -41,6 +43,12 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def _write_and_scan(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    # Ids and texts hardly repeat, and trying to build dictionaries of them takes a third of the time.
+    rows.write.option("parquet.enable.dictionary", False).partitionBy(*partition_by).parquet(f"{folder}/rows")
+    return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")
+
+
 def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute the rows now, keep them until the application ends, and return a plain scan of them.
 
@@ -48,7 +56,45 @@ def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     Spark plans their joins from the real size of the files.
     """
     spark = rows.sparkSession
-    path = f"{files.new_temporary_folder(spark, shared_folder(spark))}/rows"
-    # Ids and texts hardly repeat, and trying to build dictionaries of them takes a third of the time.
-    rows.write.option("parquet.enable.dictionary", False).partitionBy(*partition_by).parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _write_and_scan(rows, files.new_temporary_folder(spark, shared_folder(spark)), partition_by)
+
+
+class Workspace:
+    """The intermediate tables of one computation, which are removed when its ``with`` block ends.
+
+    The result must therefore leave the block through :func:`materialize`. Inside the block, Spark also drops the
+    shuffle files of each finished write, which it would otherwise keep until the next garbage collection.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._folders: dict[DataFrame, ExitStack] = {}
+
+    def __enter__(self) -> "Workspace":
+        self._restores_cleanup = self._spark.conf.get(_SHUFFLE_CLEANUP) == "false"
+        self._spark.conf.set(_SHUFFLE_CLEANUP, "true")
+        return self
+
+    def __exit__(self, *_) -> None:
+        if self._restores_cleanup:
+            self._spark.conf.set(_SHUFFLE_CLEANUP, "false")
+        self.release(*self._folders)
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Compute the rows now and return a plain scan of them."""
+        with ExitStack() as removal:
+            folder = removal.enter_context(files.temporary_folder(self._spark, shared_folder(self._spark)))
+            table = _write_and_scan(rows, folder)
+            self._folders[table] = removal.pop_all()
+        return table
+
+    def release(self, *tables: DataFrame) -> None:
+        """Remove tables that :meth:`store` returned and that nothing will read again."""
+        for table in tables:
+            self._folders.pop(table).close()
+
+    def replace(self, table: DataFrame, rows: DataFrame) -> DataFrame:
+        """Store the next state of an iteration, then release the state that it was computed from."""
+        stored = self.store(rows)
+        self.release(table)
+        return stored
