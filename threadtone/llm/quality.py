@@ -32,7 +32,7 @@ class QualityRules:
     shorter_tokens: float = 0.12
     longer_tokens: float = 0.5
     more_fallback: float = 0.1
-    less_entropy: float = 0.07
+    less_entropy: float = 0.04
     min_texts: int = 10
     noisy_tokens: int = 200
 
