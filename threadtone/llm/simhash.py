@@ -12,6 +12,7 @@ from threadtone.operators.partitioning import spread
 from threadtone.storage.scratch import Workspace, materialize
 
 BITS = 64
+_HALF = BITS // 2
 _BETWEEN_TERMS = r"[\s\p{Z}\p{P}]+"
 _LENGTH_MASK = 15
 _KEY_BLOCKS = 3
