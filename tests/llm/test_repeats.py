@@ -11,7 +11,7 @@ from hypothesis import given, settings, strategies
 
 from tests.llm.corpora import bag, documents, prose
 from threadtone.llm import queries, repeats
-from threadtone.llm.suffix_array import repeated_starts, suffix_array
+from threadtone.llm.suffix_array import compare_windows, suffix_array
 
 
 def _brute_force(rows: list[tuple], length: int) -> list[tuple]:
@@ -43,9 +43,10 @@ def test_suffixes_are_sorted(symbols):
 @given(text=strategies.text("ab", min_size=6, max_size=60), length=strategies.integers(1, 6))
 def test_neighbours_in_the_suffix_array_reveal_every_repeat(text, length):
     is_start = np.array([at + length <= len(text) and at % 7 != 3 for at in range(len(text))])
-    seen = Counter(text[at : at + length] for at in np.flatnonzero(is_start))
-    wanted = [is_start[at] and seen[text[at : at + length]] > 1 for at in range(len(text))]
-    assert repeated_starts(np.frombuffer(text.encode(), np.uint8), is_start, length).tolist() == wanted
+    windows = [text[at : at + length] if is_start[at] else None for at in range(len(text))]
+    is_repeated, is_first = compare_windows(np.frombuffer(text.encode(), np.uint8), is_start, length)
+    assert is_repeated.tolist() == [window is not None and windows.count(window) > 1 for window in windows]
+    assert is_first.tolist() == [window is not None and windows.index(window) == at for at, window in enumerate(windows)]
 
 
 def test_removal_equals_brute_force(spark, rows):

@@ -5,14 +5,16 @@ same first bytes matters. So the array is built in buckets. A suffix goes to the
 *window* of bytes, where it meets all suffixes with the same window; one whose seed occurs nowhere else would be alone
 and stays behind. Neighbouring suffixes mostly share a bucket and travel together, as a *stretch* of text. Each bucket
 is sorted by the difference-cover algorithm, and adjacent suffixes are compared byte by byte. A bucket that is too
-large for a task is dealt out again by longer seeds. Seeds only decide where suffixes meet, never what is removed.
+large for a task is sorted in slices, and one occurrence of each window of each slice is dealt out again by a longer
+seed. Seeds only decide where suffixes meet, never what is removed.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import groupby
-from operator import itemgetter
+from operator import attrgetter
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -20,18 +22,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from threadtone.llm.documents import attach, map_texts, row_key, whole_text
-from threadtone.llm.ragged import as_objects, offsets_of
+from threadtone.llm.ragged import as_objects, offsets_of, owners
 from threadtone.llm.seeds import MAX_TEXT_BYTES, SeedFinder
-from threadtone.llm.suffix_array import repeated_starts
+from threadtone.llm.suffix_array import compare_windows
 from threadtone.operators.joins import lookup
 from threadtone.operators.partitioning import spread
 from threadtone.storage.scratch import Workspace, materialize
 
-MAX_BUCKET_BYTES = 768 << 10
+MAX_BUCKET_BYTES = 512 << 10
 _BYTES_PER_SORT = 128 << 10
 _WINDOWS_PER_PIECE = MAX_TEXT_BYTES // 2
 # A seed of at most so many runs has no bucket of its own, but joins the other seeds of the first piece that has it.
 _FEW_RUNS = 64
+_RANGES = "ARRAY<STRUCT<start BIGINT, end BIGINT>>"
 
 
 def _pieces(docs: DataFrame, window: int) -> DataFrame:
@@ -57,15 +60,30 @@ def _joined_up(ranges: str, *labels: str) -> Column:
     return F.zip_with(F.expr(opening), F.expr(closing), lambda first, last: first.withField("end", last["end"]))
 
 
-def _whole_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[list[tuple]]:
+def _pooled(rows: DataFrame) -> DataFrame:
+    """One row of ``ranges`` per ``key``, from rows whose ranges may repeat, touch or overlap."""
+    ranges = F.flatten(F.collect_set("ranges"))
+    # Sorting starts and ends separately gives ranges that cover the same and whose ends rise.
+    bounds = rows.groupBy("key").agg(*(F.sort_array(ranges[name]).alias(name) for name in ("start", "end")))
+    return bounds.withColumn("ranges", F.arrays_zip("start", "end")).select("key", _joined_up("ranges").alias("ranges"))
+
+
+class _Stretch(NamedTuple):
+    bucket: int
+    digest: bytes
+    bytes: bytes
+    copies: int
+    is_sliced: bool
+
+
+def _whole_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[list[_Stretch]]:
     """Rows that are sorted by bucket, in lists that are worth a suffix array and split no bucket."""
-    columns = ("bucket", "digest", "bytes", "copies")
-    rows = (row for batch in batches for row in zip(*(as_objects(batch[name]) for name in columns)))
+    rows = (row for batch in batches for row in map(_Stretch, *(as_objects(batch[name]) for name in _Stretch._fields)))
     gathered, size = [], 0
-    for _, bucket in groupby(rows, itemgetter(0)):
-        for _, digest, stretch, copies in bucket:
-            gathered.append((digest, stretch, copies))
-            size += len(stretch)
+    for _, bucket in groupby(rows, attrgetter("bucket")):
+        for stretch in bucket:
+            gathered.append(stretch)
+            size += len(stretch.bytes)
         if size >= _BYTES_PER_SORT:
             yield gathered
             gathered, size = [], 0
@@ -73,22 +91,33 @@ def _whole_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[list[tuple]]:
         yield gathered
 
 
+def _as_ranges(flags: np.ndarray, offsets: np.ndarray) -> pa.ListArray:
+    """Per stretch, the runs of its flagged bytes. Its last byte starts no window, so no run goes on into the next."""
+    starts, ends = np.flatnonzero(np.diff(flags[: offsets[-1]], prepend=False)).reshape(-1, 2).T
+    per_stretch = np.searchsorted(starts, offsets)
+    origins = offsets[owners(per_stretch)]
+    ranges = pa.StructArray.from_arrays([starts - origins, ends - origins], ["start", "end"])
+    return pa.ListArray.from_arrays(per_stretch, ranges)
+
+
 def _compare_suffixes(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
-    """The ranges of repeated windows in each distinct stretch. A second copy stands for all further ones."""
+    """For each distinct stretch, the ranges of its ``repeated`` windows and of those that occur ``first`` in it.
+
+    A second copy of a stretch stands for all further ones. Only stretches of sliced buckets keep their ``bytes``.
+    """
     for rows in _whole_buckets(batches):
-        stretches = [stretch for _, stretch, _ in rows] + [stretch for _, stretch, copies in rows if copies > 1]
+        stretches = [row.bytes for row in rows] + [row.bytes for row in rows if row.copies > 1]
         offsets = offsets_of(list(map(len, stretches)))
         is_start = np.repeat(offsets[1:], np.diff(offsets)) - np.arange(offsets[-1]) >= window
-        repeated = repeated_starts(np.frombuffer(b"".join(stretches), np.uint8), is_start, window)
-        starts, ends = np.flatnonzero(np.diff(repeated[: offsets[len(rows)]], prepend=False)).reshape(-1, 2).T
-        owners = np.searchsorted(offsets, starts, "right") - 1
-        digests = pa.array([digest for digest, _, _ in rows]).take(owners)
-        yield pa.record_batch([digests, starts - offsets[owners], ends - offsets[owners]], ["piece", "start", "end"])
+        flags = compare_windows(np.frombuffer(b"".join(stretches), np.uint8), is_start, window)
+        ranges = [_as_ranges(own, offsets[: len(rows) + 1]) for own in flags]
+        kept = pa.array([row.bytes if row.is_sliced else None for row in rows], pa.binary())
+        yield pa.record_batch([[row.digest for row in rows], kept, *ranges], ["digest", "bytes", "repeated", "first"])
 
 
 @dataclass(frozen=True)
 class _Search:
-    """The search for repeated windows in rows of a ``piece``, its ``bytes`` and the number of its ``copies``."""
+    """The search for repeated windows in rows of ``bytes``, their ``copies``, and a ``piece``: a key and an offset."""
 
     workspace: Workspace
     window: int
@@ -117,25 +146,30 @@ class _Search:
         return stretches
 
     def repeated_windows(self, pieces: DataFrame, seed_length: int) -> DataFrame:
-        """Rows of a ``piece`` and a range, from ``start`` to before ``end``, in which repeated windows start."""
+        """Each ``key`` of the pieces that has repeated windows, with the sorted ranges in which these start."""
         stretches = self._stretches(pieces, seed_length)
-        sizes = stretches.select("bucket", "digest", "size").distinct().groupBy("bucket").sum("size")
+        sizes = stretches.select("bucket", "digest", "size").distinct().groupBy("bucket")
+        sizes = sizes.agg(F.ceil(F.sum("size") / self.bucket_bytes).alias("slices"))
         # Once seeds are whole windows, a bucket holds one window, and nothing is left to deal out.
-        is_crowded = (F.col("sum(size)") > self.bucket_bytes) & F.lit(seed_length < self.window)
-        crowded = self.workspace.store(sizes.where(is_crowded).select("bucket"))
+        crowded = self.workspace.store(sizes.where((F.col("slices") > 1) & F.lit(seed_length < self.window)))
         distinct = stretches.groupBy("bucket", "digest", "bytes").agg(F.sum("copies").alias("copies"))
+        sliced = lookup(distinct, crowded, ["bucket"], salt_by="digest").withColumns(
+            {"bucket": F.xxhash64("bucket", F.pmod(F.hash("digest"), "slices")), "is_sliced": F.isnotnull("slices")}
+        )
+        in_buckets = sliced.repartition("bucket").sortWithinPartitions("bucket")
+        columns = f"digest BINARY, bytes BINARY, repeated {_RANGES}, first {_RANGES}"
+        compared = self.workspace.store(in_buckets.mapInArrow(partial(_compare_suffixes, window=self.window), columns))
 
-        fitting = lookup(distinct, crowded, ["bucket"], "left_anti", salt_by="digest")
-        compare = partial(_compare_suffixes, window=self.window)
-        in_buckets = fitting.repartition("bucket").sortWithinPartitions("bucket")
-        found = self.workspace.store(in_buckets.mapInArrow(compare, "piece BINARY, start BIGINT, end BIGINT"))
+        found = compared.where(F.size("repeated") > 0).selectExpr("digest AS key", "repeated AS ranges")
         if not crowded.isEmpty():
-            left = lookup(distinct, crowded, ["bucket"], "left_semi", salt_by="digest")
-            left = self.workspace.store(left.selectExpr("digest AS piece", "bytes", "copies"))
-            found = found.unionByName(self.repeated_windows(left, self.window - (self.window - seed_length) // 12))
-        places = stretches.select("digest", "piece", "offset")
-        placed = lookup(places, found.withColumnRenamed("piece", "digest"), ["digest"], "inner", salt_by="piece")
-        return placed.selectExpr("piece", "offset + start AS start", "offset + end AS end")
+            left = compared.where(F.isnotnull("bytes")).selectExpr("digest", "bytes", "inline(first) AS (offset, end)")
+            own_bytes = f"substring(bytes, offset + 1, end - offset + {self.window - 1}) AS bytes"
+            left = self.workspace.store(left.selectExpr("(digest AS key, offset) AS piece", own_bytes, "1 AS copies"))
+            found = _pooled(found.union(self.repeated_windows(left, self.window - (self.window - seed_length) // 12)))
+        places = stretches.selectExpr("digest", "piece", "piece.offset + offset AS shift")
+        placed = lookup(places, found.toDF("digest", "ranges"), ["digest"], "inner", salt_by="piece")
+        shifted = "transform(ranges, own -> (own.start + shift AS start, own.end + shift AS end)) AS ranges"
+        return _pooled(placed.selectExpr("piece.key", shifted))
 
 
 def find_repeats(docs: DataFrame, min_bytes: int = 400, bucket_bytes: int = MAX_BUCKET_BYTES) -> DataFrame:
@@ -147,9 +181,8 @@ def find_repeats(docs: DataFrame, min_bytes: int = 400, bucket_bytes: int = MAX_
         raise ValueError(f"min_bytes must be 2 to {_WINDOWS_PER_PIECE}, and bucket_bytes at most {MAX_BUCKET_BYTES}")
     with Workspace(docs.sparkSession) as workspace:
         windows = _Search(workspace, min_bytes, bucket_bytes).repeated_windows(_pieces(docs, min_bytes), min_bytes // 2)
-        covered = F.expr(f"struct(piece.offset + start AS start, piece.offset + end + {min_bytes - 1} AS end)")
-        ranges = windows.groupBy("piece.key").agg(F.sort_array(F.collect_set(covered)).alias("ranges"))
-        return materialize(ranges.select("key", _joined_up("ranges").alias("repeats")))
+        covered = F.transform("ranges", lambda starts: starts.withField("end", starts["end"] + min_bytes - 1))
+        return materialize(windows.withColumn("ranges", covered).select("key", _joined_up("ranges").alias("repeats")))
 
 
 def _cut_out(texts: pa.Array, repeats: pa.Array) -> pa.Array:

@@ -61,8 +61,8 @@ def _common_lengths(data: np.ndarray, left: np.ndarray, right: np.ndarray, limit
     return lengths
 
 
-def repeated_starts(data: np.ndarray, is_start: np.ndarray, length: int) -> np.ndarray:
-    """For each byte, whether it is one of the starts and the ``length`` bytes from it also follow another start.
+def compare_windows(data: np.ndarray, is_start: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """For each of the starts, whether the ``length`` bytes from it also follow another, and whether it is their first.
 
     Such starts are neighbours in the suffix array. Where a pair of neighbours is the pair before it moved on by one
     byte, their common lengths differ by one, so only the last pair of such a chain is compared.
@@ -76,7 +76,8 @@ def repeated_starts(data: np.ndarray, is_start: np.ndarray, length: int) -> np.n
     goes_on = (np.diff(left, append=-1) == 1) & (np.diff(right, append=-1) == 1) & (data[left] == data[right])
     chain_ends = np.flatnonzero(~goes_on)
     reach = left[chain_ends] + _common_lengths(data, left[chain_ends], right[chain_ends], length)
-    matches = np.repeat(reach, np.diff(chain_ends, prepend=-1)) - left >= length
-    repeated = np.zeros(len(data), bool)
-    repeated[left[matches]] = repeated[right[matches]] = True
-    return repeated
+    like_neighbour, is_repeated, is_first = np.zeros((3, len(data)), bool)
+    like_neighbour[left] = np.repeat(reach, np.diff(chain_ends, prepend=-1)) - left >= length
+    is_repeated[like_neighbour] = is_repeated[neighbours[like_neighbour]] = True
+    is_first[np.minimum.reduceat(order, np.flatnonzero(~like_neighbour[order]))] = True
+    return is_repeated, is_first
