@@ -53,12 +53,13 @@ def test_encoding_equals_tiktoken_and_decoding_gives_the_text_back(spark, byte_l
     encoded = bpe.encode(documents(spark, rows), byte_level, common_words)
     ids = [tiktoken_encoding().encode_ordinary(text or "") for _, text in rows]
     wanted = [(doc_id, struct.pack(f"<{len(own)}I", *own), (text or "").encode()) for (doc_id, text), own in zip(rows, ids)]
-    assert bag(bpe.decode(encoded, byte_level)) == Counter(wanted)
+    assert bag(bpe.decode(encoded.withColumn("ids", encoded.packed_ids), byte_level)) == Counter(wanted)
 
 
 def test_decoding_takes_null_ids_and_refuses_unknown_ones(spark, byte_level):
     def decode(*lists):
-        return bpe.decode(spark.createDataFrame(list(enumerate(lists)), "id INT, ids ARRAY<INT>"), byte_level)
+        packed = [None if ids is None else struct.pack(f"<{len(ids)}I", *ids) for ids in lists]
+        return bpe.decode(spark.createDataFrame(list(enumerate(packed)), "id INT, packed_ids BINARY"), byte_level)
 
     assert bag(decode(None, [], [byte_level.ranks[b"\xe4"]])) == Counter([(0, b""), (1, b""), (2, b"\xe4")])
     with pytest.raises(PySparkException, match="no token 70000"):

@@ -6,6 +6,7 @@ words, a table of bounded size, go to the tasks, and only the occurrences of the
 """
 
 from collections.abc import Iterator
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
@@ -15,21 +16,22 @@ import zstandard
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, StructField, StructType
 
 from threadtone.llm.documents import map_texts, row_key, text_slices, whole_text
-from threadtone.llm.ragged import as_objects, flat_bytes, offsets_of, owners
+from threadtone.llm.ragged import as_binaries, as_objects, flat_bytes, offsets_of, owners
 from threadtone.llm.vocabularies import ByteVocabulary, merge_bytes
 from threadtone.operators.joins import lookup
 from threadtone.operators.partitioning import spread
+from threadtone.operators.ranking import first_per
 from threadtone.storage.scratch import Workspace, materialize
 
 _ID = np.dtype("<u4")
 _MAX_COMMON_WORD_BYTES = 32
+_OUTLINE_BYTES_PER_SLICE = 1 << 19
 
 
 def _encoded_words(texts: DataFrame, vocabulary: ByteVocabulary) -> DataFrame:
-    """Each distinct pre-token as ``word``, with its ``count`` and ``ids``."""
+    """Each distinct pre-token as ``word``, with its ``count`` and packed ``ids``."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches):
@@ -38,73 +40,65 @@ def _encoded_words(texts: DataFrame, vocabulary: ByteVocabulary) -> DataFrame:
     ranks = vocabulary.ranks
 
     def merge(words: pa.Array) -> list:
-        return [[merge_bytes(word.encode(), ranks) for word in as_objects(words)]]
+        return [[np.array(merge_bytes(word.encode(), ranks), _ID).tobytes() for word in as_objects(words)]]
 
     counts = texts.select("text").mapInArrow(count, "word STRING, count BIGINT")
     words = counts.groupBy("word").agg(F.sum("count").alias("count"))
-    return map_texts(words.withColumn("text", F.col("word")), lambda: merge, "ids ARRAY<INT>")
+    return map_texts(words.withColumn("text", F.col("word")), lambda: merge, "ids BINARY")
 
 
 def _commonest(words: DataFrame, limit: int) -> Broadcast:
-    """At most ``limit`` short words with their ids, on every executor."""
+    """At most ``limit`` short words and their ids, commonest first, on every executor."""
     short = words.where(F.octet_length("word") <= _MAX_COMMON_WORD_BYTES)
-    short = short.withColumn("level", F.floor(F.log2("count") * 8))
+    short = short.withColumn("level", F.floor(F.log2("count") * 8).cast("short"))
     levels = sorted(short.groupBy("level").count().collect(), reverse=True)
     fitting = [level for (level, _), total in zip(levels, np.cumsum([size for _, size in levels])) if total <= limit]
-    table = short.where(F.col("level").isin(fitting)).select("word", "ids").toArrow()
-    return words.sparkSession.sparkContext.broadcast([column.combine_chunks() for column in table.columns])
+    table = short.where(F.col("level").isin(fitting)).drop("count").toArrow().sort_by([("level", "descending")])
+    return words.sparkSession.sparkContext.broadcast({name: table[name].combine_chunks() for name in ("word", "ids")})
 
 
-def _join_common(texts: DataFrame, vocabulary: ByteVocabulary, common: Broadcast) -> DataFrame:
-    """Per text, the compressed ``known_ids`` of its common words, and the ``rare`` words that belong between them.
+def _compress(numbers: np.ndarray) -> bytes:
+    """The first byte of every number, then the second, and so on, since the later ones are mostly zero."""
+    return zstandard.compress(numbers.view(np.uint8).reshape(-1, _ID.itemsize).T.tobytes(), 1)
 
-    A rare word has its ``position`` among the text's pre-tokens, and as its ``gap`` the number of known ids before it.
+
+def _decompress(packed: bytes) -> np.ndarray:
+    return np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(_ID.itemsize, -1).T.ravel().view(_ID)
+
+
+def _explode(texts: DataFrame, vocabulary: ByteVocabulary, common: Broadcast) -> DataFrame:
+    """Per text, its ``rare`` words with their positions, and as its ``outline`` what stands at each position.
+
+    The outline has a word's place among the common ones, counted from 1, or 0 for a rare word.
     """
 
-    def join(part: pa.Array) -> list:
-        common_words, common_ids = common.value
+    def explode(part: pa.Array) -> list:
         words, offsets = vocabulary.split(part)
-        rows = pc.index_in(words, common_words)
-        ids = common_ids.take(rows)
-        known, known_before = ids.values.to_numpy().astype(_ID), ids.offsets.to_numpy()
-        rare = np.flatnonzero(rows.is_null().to_numpy(zero_copy_only=False))
+        places = (pc.index_in(words, common.value["word"]).fill_null(-1).to_numpy() + 1).astype(_ID)
+        rare = np.flatnonzero(places == 0)
         rare_offsets = np.searchsorted(rare, offsets)
-        first = offsets[owners(rare_offsets)]
-        fields = [rare - first, known_before[rare] - known_before[first], words.take(rare)]
+        fields = [rare - offsets[owners(rare_offsets)], words.take(rare)]
         return [
-            [_compress(known[start:end]) for start, end in pairwise(known_before[offsets])],
-            pa.ListArray.from_arrays(rare_offsets, pa.StructArray.from_arrays(fields, ["position", "gap", "word"])),
+            [_compress(places[start:end]) for start, end in pairwise(offsets)],
+            pa.ListArray.from_arrays(rare_offsets, pa.StructArray.from_arrays(fields, ["position", "word"])),
         ]
 
-    return map_texts(texts, lambda: join, "known_ids BINARY, rare ARRAY<STRUCT<position INT, gap INT, word STRING>>")
-
-
-def _compress(ids: np.ndarray) -> bytes:
-    """All lower halves, then all upper halves, which are mostly zero."""
-    return zstandard.compress(ids.view("<u2").reshape(-1, 2).T.tobytes(), 1)
-
-
-def _decompress(packed: bytes) -> np.ndarray:
-    return np.frombuffer(zstandard.decompress(packed), "<u2").reshape(2, -1).T.ravel().view(_ID)
+    return map_texts(texts, lambda: explode, "outline BINARY, rare ARRAY<STRUCT<position INT, word STRING>>")
 
 
-def _reassemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for part in text_slices(batches, "known_ids"):
-        known = [_decompress(packed) for packed in as_objects(part["known_ids"])]
-        known_offsets = offsets_of(list(map(len, known)))
-        rare_offsets = offsets_of(part["rare"].value_lengths().fill_null(0).to_numpy())
-        _, gaps, rare_ids = part["rare"].flatten().flatten()
-        lengths = rare_ids.value_lengths().to_numpy()
-        places = np.repeat(known_offsets[owners(rare_offsets)] + gaps.to_numpy(), lengths)
-        ids = np.insert(np.concatenate(known), places, rare_ids.flatten().to_numpy())
-        offsets = known_offsets + offsets_of(lengths)[rare_offsets]
-        packed = [ids[start:end].tobytes() for start, end in pairwise(offsets)]
-        columns = [part["doc_id"], pa.ListArray.from_arrays(offsets, ids.astype(np.int32)), packed]
-        yield pa.record_batch(columns, ["doc_id", "ids", "packed_ids"])
+def _reassemble(batches: Iterator[pa.RecordBatch], common: Broadcast) -> Iterator[pa.RecordBatch]:
+    for part in text_slices(batches, "outline", _OUTLINE_BYTES_PER_SLICE):
+        outlines = [_decompress(outline) for outline in as_objects(part["outline"])]
+        rows = np.concatenate(outlines).astype(np.int64) - 1
+        rare_ids = part["rare_ids"].flatten()
+        rows[rows < 0] = len(common.value["ids"]) + np.arange(len(rare_ids))
+        data, word_offsets = flat_bytes(pa.concat_arrays([common.value["ids"], rare_ids]).take(rows))
+        ids = as_binaries(data, word_offsets[offsets_of(list(map(len, outlines)))])
+        yield pa.record_batch([part["doc_id"], ids], ["doc_id", "packed_ids"])
 
 
 def encode(docs: DataFrame, vocabulary: ByteVocabulary, common_words: int = 1 << 19) -> DataFrame:
-    """Each row's ``doc_id`` and token ``ids``, also as ``packed_ids``: little-endian unsigned 32-bit integers.
+    """Each row's ``doc_id`` and its tokens as ``packed_ids``: little-endian unsigned 32-bit integers.
 
     A null or empty text has no ids, texts and words of any length are encoded whole, and repeated rows each get
     a result. ``common_words`` bounds the broadcast side of the join and has no effect on the ids.
@@ -112,46 +106,35 @@ def encode(docs: DataFrame, vocabulary: ByteVocabulary, common_words: int = 1 <<
     texts = spread(docs.select(row_key(), whole_text()))
     with Workspace(docs.sparkSession) as workspace:
         words = workspace.store(_encoded_words(texts, vocabulary))
-        joined = _join_common(texts, vocabulary, _commonest(words, common_words))
-        occurrences = workspace.store(joined.select("key", "rare")).select("key", F.inline("rare"))
-        found = lookup(occurrences, words.drop("count"), ["word"], "inner", salt_by="key")
-        in_order = F.sort_array(F.collect_set(F.struct("position", "gap", "ids")))
-        rare = materialize(found.groupBy("key").agg(in_order.alias("rare")))
-    both = lookup(joined.drop("rare"), rare, ["key"]).select("key.doc_id", "known_ids", "rare")
-    return both.mapInArrow(_reassemble, "doc_id BIGINT, ids ARRAY<INT>, packed_ids BINARY")
-
-
-def _concatenate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Join up consecutive rows of ``bytes``. A new text starts wherever ``row`` is not null."""
-    open_row, open_parts = [], []
-    for batch in batches:
-        data, offsets = flat_bytes(batch["bytes"])
-        heads = np.flatnonzero(batch["row"].is_valid().to_numpy(zero_copy_only=False))
-        continuation, *texts = (part.tobytes() for part in np.split(data, offsets[heads]))
-        open_parts.append(continuation)
-        if texts:
-            rows = pa.concat_arrays([*open_row, batch["row"].take(heads)])
-            finished = [b"".join(open_parts)] * len(open_row) + texts[:-1]
-            yield pa.record_batch([rows[:-1], pa.array(finished, pa.binary())], ["row", "decoded"])
-            open_row, open_parts = [rows[-1:]], texts[-1:]
-    if open_row:
-        yield pa.record_batch([*open_row, [b"".join(open_parts)]], ["row", "decoded"])
+        common = _commonest(words, common_words)
+        exploded = _explode(texts, vocabulary, common)
+        rare = workspace.store(first_per(exploded.drop("outline"), ["key"], "key"))
+        # Only a long word can still be hot here. Both sides come straight from files, so Spark splits it if it is.
+        found = rare.select("key", F.inline("rare")).join(words, "word").select("key", "position", "ids")
+        found = workspace.replace(rare, found)
+        workspace.release(words)
+        in_order = F.sort_array(F.collect_list(F.struct("position", "ids")))["ids"]
+        rare_ids = materialize(found.repartition("key").groupBy("key").agg(in_order.alias("rare_ids")))
+    both = lookup(exploded.drop("rare"), rare_ids, ["key"]).select("key.doc_id", "outline", "rare_ids")
+    return both.mapInArrow(partial(_reassemble, common=common), "doc_id BIGINT, packed_ids BINARY")
 
 
 def decode(encoded: DataFrame, vocabulary: ByteVocabulary) -> DataFrame:
-    """Replace ``ids`` by the bytes that they stand for, as ``decoded``. Null ids give none; unknown ones an error.
+    """Replace ``packed_ids`` by the bytes that they stand for, as ``decoded``. Null gives none; unknown ids an error.
 
-    The ids are joined to the broadcast table of token bytes. That keeps them in order and in their task, so the
-    bytes are put together as they stream by.
+    The table of token bytes has a bounded size, so it goes to the tasks and is joined to the ids there.
     """
-    tokens = {**vocabulary.ranks, **{text.encode(): number for text, number in vocabulary.specials.items()}}
-    table = pa.table({"id": pa.array(tokens.values(), pa.int32()), "bytes": list(tokens)})
-    others = F.struct(*(encoded[f"`{name}`"] for name in encoded.drop("ids", "decoded").columns))
-    exploded = encoded.select(others.alias("row"), "ids").select("row", F.posexplode_outer("ids").alias("at", "id"))
-    unknown = F.raise_error(F.format_string("the vocabulary has no token %d", "id"))
-    joined = exploded.join(F.broadcast(encoded.sparkSession.createDataFrame(table)), "id", "left").select(
-        F.when(F.coalesce("at", F.lit(0)) == 0, F.col("row")).alias("row"),
-        F.coalesce("bytes", F.when(F.isnull("id"), F.lit(b"")).otherwise(unknown)).alias("bytes"),
-    )
-    schema = StructType([joined.schema["row"], StructField("decoded", BinaryType())])
-    return joined.mapInArrow(_concatenate, schema).select("row.*", "decoded")
+    tokens = {number: token for token, number in vocabulary.ranks.items()}
+    tokens |= {number: text.encode() for text, number in vocabulary.specials.items()}
+    table = pa.array([tokens.get(number) for number in range(max(tokens) + 2)])
+
+    def join(packed: pa.Array) -> list:
+        data, offsets = flat_bytes(packed)
+        found = table.take(np.minimum(data.view(_ID), len(table) - 1))
+        if found.null_count:
+            raise ValueError(f"the vocabulary has no token {pc.filter(data.view(_ID), found.is_null())[0]}")
+        decoded, token_offsets = flat_bytes(found)
+        return [as_binaries(decoded, token_offsets[offsets // _ID.itemsize])]
+
+    present = encoded.withColumn("packed_ids", F.coalesce("packed_ids", F.lit(b"")))
+    return map_texts(present, lambda: join, "decoded BINARY", "packed_ids")

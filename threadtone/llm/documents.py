@@ -63,12 +63,16 @@ def select_once(docs: DataFrame, keys: DataFrame) -> DataFrame:
     return first_per(_by_key(docs), ["key"], "key").join(keys, "key", "left_semi").select("row.*")
 
 
-def text_slices(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
-    """The rows of a task in slices that hold a few megabytes of the column, or one longer value."""
+def text_slices(
+    batches: Iterator[pa.RecordBatch], column: str = "text", size: int = _SLICE_BYTES
+) -> Iterator[pa.RecordBatch]:
+    """The rows of a task in slices that hold about ``size`` bytes of the column, or one longer value."""
     for batch in batches:
         ends = np.cumsum(pc.binary_length(batch[column]).to_numpy(), dtype=np.int64)
-        starts = np.flatnonzero(np.diff(ends // _SLICE_BYTES, prepend=-1))
+        starts = np.flatnonzero(np.diff(ends // size, prepend=-1))
         yield from (batch[start:end] for start, end in pairwise([*starts, len(batch)]))
+        # Python workers outlive their tasks, and Arrow would keep the most memory that it ever needed.
+        pa.default_memory_pool().release_unused()
 
 
 def map_texts(
@@ -79,7 +83,9 @@ def map_texts(
     Each task calls ``start_task`` once. The function that it returns gets a few megabytes of whole texts at a time,
     which bounds its memory, and gives one array per new column.
     """
-    schema = StructType([*rows.drop(source).schema.toNullable(), *StructType.fromDDL(columns)])
+    added = StructType.fromDDL(columns)
+    rows = rows.drop(*added.names)
+    schema = StructType([*rows.drop(source).schema.toNullable(), *added])
     arrow_schema = to_arrow_schema(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

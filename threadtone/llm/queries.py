@@ -15,8 +15,9 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode every text with byte-level BPE and decode it again."""
     vocabulary = load_vocabulary(BYTE_LEVEL_RANKS)
     encoded = bpe.encode(read_documents(spark, data_dir), vocabulary)
-    encoded = encoded.selectExpr("doc_id", "bigint(size(ids)) AS n_tokens", "sha2(packed_ids, 256) AS ids_sha256", "ids")
-    return bpe.decode(encoded, vocabulary).withColumn("decoded_sha256", F.sha2("decoded", 256)).drop("decoded")
+    summary = {"n_tokens": F.expr("length(packed_ids) DIV 4"), "ids_sha256": F.sha2("packed_ids", 256)}
+    decoded = bpe.decode(encoded.withColumns(summary), vocabulary)
+    return decoded.withColumn("decoded_sha256", F.sha2("decoded", 256)).drop("decoded")
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,6 +12,12 @@ def flat_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
+def as_binaries(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """The reverse of :func:`flat_bytes`."""
+    buffers = [None, pa.array(offsets, pa.int32()).buffers()[1], pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
+
+
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """The offsets of lists of these lengths, the end of the last one included."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])

@@ -10,7 +10,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import tiktoken
 
-from threadtone.llm.ragged import flat_bytes, offsets_of
+from threadtone.llm.ragged import as_binaries, flat_bytes, offsets_of
 
 # The pre-tokens of byte-level vocabularies; split_byte_level finds the matches of this pattern.
 BYTE_LEVEL_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -25,8 +25,7 @@ Parts = tuple[pa.Array, np.ndarray]
 
 
 def _cut(data: np.ndarray, cuts: np.ndarray, offsets: np.ndarray) -> Parts:
-    buffers = [None, pa.py_buffer(cuts.astype(np.int32)), pa.py_buffer(data)]
-    return pa.Array.from_buffers(pa.string(), len(cuts) - 1, buffers), np.searchsorted(cuts, offsets)
+    return as_binaries(data, cuts).view(pa.string()), np.searchsorted(cuts, offsets)
 
 
 def split_words(texts: pa.Array) -> Parts:
