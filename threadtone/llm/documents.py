@@ -40,7 +40,7 @@ def with_current_length(docs: DataFrame) -> DataFrame:
 
 def row_key() -> Column:
     """What finds a row again in a later pass over the table. Only repeats of a row share it, and it is never null."""
-    return F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("variant")).alias("key")
+    return F.struct("doc_id", F.xxhash64("text")).cast("STRUCT<doc_id BIGINT, variant BIGINT>").alias("key")
 
 
 def _by_key(docs: DataFrame) -> DataFrame:
