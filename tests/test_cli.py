@@ -4,7 +4,7 @@ import json
 
 import pytest
 
-from tests.building import RUN, iso, land, node, submission
+from tests.building import RUN, iso, land, node, submission, video, youtube_thread
 from tests.comparing import as_tuples
 from threadtone import cli
 from threadtone.catalog import QUERIES
@@ -60,10 +60,32 @@ def test_records_are_loaded_compacted_and_published(spark, run, configure, tmp_p
     run("load-posts", data="data", warehouse="warehouse")
     run("load-labelled", data="data", warehouse="warehouse")
     run("compact", warehouse="warehouse")
-    assert list((tmp_path / "warehouse/current/post_dim").iterdir())
+    assert list((tmp_path / "warehouse/retired/post_dim").iterdir())
     with pytest.raises(SystemExit, match="jdbc.url"):
         run("publish", warehouse="warehouse")
     database = Database.from_settings(spark)
     configure({f"{SETTINGS_PREFIX}url": database.options["url"]})
     run("publish", warehouse="warehouse")
     assert database.read(POST_DIM).count() == database.read(SENTIMENT_FACT).count() == 1
+
+
+def test_limits_reach_the_load_so_that_a_video_of_the_second_page_is_stored(spark, run, tmp_path):
+    pages = [{"next_page_token": "more", "items": []}, {"page_no": 1, "items": [video("v")]}]
+    land(tmp_path / "data", "youtube_search", [{"run_kind": "initial", **page} for page in pages])
+    land(tmp_path / "data", "youtube_threads", [{"items": [youtube_thread(name) for name in "abc"]}])
+    land(tmp_path / "data", "youtube_replies", [])
+    run("train-language", data="data", detector="detector")
+    load = ["load", "youtube", "initial", "--all-pages", "--comments-per-request=2", "--videos-per-page=all"]
+    run(*load, data="data", warehouse="warehouse", detector="detector")
+    question = "SELECT post_id, comment_id FROM post_dim JOIN comment_dim USING (post_id)"
+    run("sql", question, warehouse="warehouse", save="answer")
+    assert as_tuples(spark.read.parquet(f"{tmp_path}/answer")) == [("v", "a"), ("v", "b")]
+
+
+def test_sql_sees_backfilled_labels_and_no_purged_comments(spark, run, tmp_path):
+    land(tmp_path / "data", "comment_records", [{"seq": 2, "comment_id": "gone", "body": "[deleted]"}])
+    land(tmp_path / "data", "post_records", [])
+    for command in ("load-labelled", "backfill", "purge"):
+        run(command, data="data", warehouse="warehouse")
+    run("sql", "SELECT body, sentiment_label FROM current_comments", warehouse="warehouse", save="answer")
+    assert as_tuples(spark.read.parquet(f"{tmp_path}/answer")) == [("good", "positive")]

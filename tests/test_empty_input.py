@@ -1,20 +1,24 @@
 """Jobs that act, iterate or train must also cope with tables that have no rows."""
 
+import shutil
+
 import pytest
 
 from tests.building import land
 from threadtone.catalog import QUERIES
-from threadtone.sources.tables import SCHEMAS
+from threadtone.sources.tables import SCHEMAS, table_path
 
 ACTING_PACKAGES = ("plans", "warehouse", "streaming", "graphs", "learning")
 ACTING_QUERIES = [name for name, query in QUERIES.items() if query.__module__.split(".")[1] in ACTING_PACKAGES]
 
 
 @pytest.fixture(scope="module")
-def empty_dir(spark, tmp_path_factory):
+def empty_dir(spark, sample_dir, tmp_path_factory):
+    """Empty tables, and a model to score them with."""
     folder = tmp_path_factory.mktemp("empty")
-    for name in SCHEMAS:
+    for name in SCHEMAS.keys() - {"sentiment_model"}:
         land(folder, name, [])
+    shutil.copy(table_path(sample_dir, "sentiment_model"), folder)
     return str(folder)
 
 

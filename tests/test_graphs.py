@@ -1,5 +1,6 @@
 """Thread and network algorithms, against brute force and on shapes that defeat simpler methods."""
 
+import random
 from collections import Counter, defaultdict
 
 import pytest
@@ -10,6 +11,7 @@ from threadtone.graphs import queries, threads
 from threadtone.graphs.accounts import AccountGraph
 from threadtone.graphs.communities import louvain_communities
 from threadtone.graphs.components import connected_components
+from threadtone.storage.scratch import Workspace
 
 CHAIN_LENGTH = 1100
 
@@ -135,3 +137,36 @@ def test_circles_that_barely_touch_are_told_apart_on_any_partitioning(spark):
     comments = exchanges(spark, [*circles, ("x1", "y2"), ("y3", "z4")]).repartition(5)
     communities = louvain_communities(AccountGraph.from_comments(comments))
     assert as_tuples(communities, "author", "community") == [(f"{c}{n}", f"{c}0") for c in "xyz" for n in range(6)]
+
+
+@pytest.mark.parametrize("accounts, groups, share_inside", [(600, 2, 0.86), (1000, 4, 0.6)])
+def test_faint_planted_communities_are_found(spark, accounts, groups, share_inside):
+    draw, pairs = random.Random(0), []
+    for author in draw.choices(range(accounts), k=10 * accounts):
+        group = (author + (0 if draw.random() < share_inside else draw.randrange(1, groups))) % groups
+        pairs.append((str(author), str(draw.randrange(group, accounts, groups))))
+    found = dict(as_tuples(louvain_communities(AccountGraph.from_comments(exchanges(spark, pairs))), "author", "community"))
+    assert modularity_of(Counter(pair for pair in pairs if pair[0] != pair[1]), found) >= 0.3
+
+
+def test_a_long_argument_with_a_side_reply_at_every_link_takes_near_linear_space(spark, monkeypatch):
+    length, store, stored = 10_000, Workspace.store, []
+
+    def store_and_count(workspace, rows):
+        table = store(workspace, rows)
+        stored.append(table.count())
+        return table
+
+    monkeypatch.setattr(Workspace, "store", store_and_count)
+    comb = spark.range(length, numPartitions=2).selectExpr(
+        "1 AS platform_id",
+        "'p' AS post_id",
+        "string(id - 1) AS parent_id",
+        "int(id) AS depth",
+        "'negative' AS sentiment_label",
+        "stack(2, string(id), string(id % 700), 'side' || id, '5') AS (comment_id, author)",
+    )
+    sides = [(f"side{n}", "0", n + 1, min(n, 700) + (n <= 5)) for n in range(2, length)]
+    found = as_tuples(threads.negative_chains(comb), "last_id", "first_id", "chain_length", "authors")
+    assert found == sorted([*sides, (str(length - 1), "0", length, 700)])
+    assert sum(stored) < 2 * (2 * length) * (2 * length).bit_length()

@@ -2,9 +2,12 @@
 
 import json
 
-from tests.building import RUN, chain_json, iso, node, video
+import pytest
+
+from tests.building import RUN, chain_json, iso, node, submission, video, youtube_reply, youtube_thread
 from tests.comparing import as_dicts, as_tuples
 from threadtone.sources import landing, reddit
+from threadtone.sources.rejects import find_rejects
 from threadtone.sources.tables import FEED_SCHEMAS, read_table, table_path
 
 
@@ -58,3 +61,22 @@ def test_valid_lines_that_sparks_parser_refuses_are_not_lost(spark, tmp_path):
     comments = reddit.extract_comments(read_table(spark, str(tmp_path), "reddit_trees"))
     assert as_tuples(comments.groupBy("post_id").count()) == [("deep", 700), ("twice", 1)]
     assert ("comments", "array", 2) in as_tuples(landing.key_inventory(lines), "field", "json_type", "line_count")
+
+
+@pytest.mark.parametrize(
+    "feed, item, id_field",
+    [
+        ("reddit_search", submission, "items.id"),
+        ("youtube_search", video, "items.id.videoId"),
+        ("youtube_threads", youtube_thread, "items.id"),
+        ("youtube_replies", youtube_reply, "items.id"),
+    ],
+)
+def test_a_mistyped_item_becomes_null_and_spares_its_neighbours(spark, tmp_path, feed, item, id_field):
+    mistyped = [5, "text", [item("nested")], None]
+    rows = [(n, feed, line(n, items=[item("a"), bad, {**item("b"), "snippet": 1}])) for n, bad in enumerate(mistyped)]
+    landing.ingest_lines(spark.createDataFrame(rows, "line_id LONG, feed STRING, line_text STRING"), str(tmp_path), "1")
+    responses = read_table(spark, str(tmp_path), feed)
+    assert as_tuples(responses, id_field) == [(["a", None, "b"],)] * len(mistyped)
+    missing = find_rejects({feed: responses}).where("reason = 'missing_id'")
+    assert as_tuples(missing, "item_pos") == [(1,)] * len(mistyped)

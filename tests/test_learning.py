@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.building import table
+from tests.building import land, table
 from tests.comparing import as_dicts, as_tuples, assert_same_rows, by_key, expected
 from threadtone.learning import queries
 from threadtone.learning.classifier import SentimentClassifier, evaluate
@@ -15,7 +15,6 @@ from threadtone.learning.engagement import EngagementModel
 from threadtone.learning.holdout import HOLDOUT_START
 from threadtone.learning.lexicon import learn_polarities
 from threadtone.learning.segments import segment_accounts
-from threadtone.learning.topics import topic_mixtures
 
 TRAITS = ("negative_share", "positive_share", "reply_share")
 
@@ -156,19 +155,35 @@ def test_a_saved_engagement_model_ignores_the_score_of_what_it_predicts(spark, t
     assert blind.where("probability > 0 AND probability < 1").count() == 20
 
 
-def test_topics_recover_planted_themes(spark):
-    draw, themes = random.Random(0), [["battery", "charging", "drain", "hours"], ["camera", "lens", "photo", "zoom"]]
-    rows = [
-        {"post_id": f"{post % 2}-{post}", "body": " ".join(["about", "the", *draw.choices(themes[post % 2], k=6)])}
-        for post in range(60)
-        for _ in range(3)
-    ]
-    comments = table(spark, "comment_records", [*rows, {"post_id": "mute"}]).withColumn("language", F.lit("en"))
+def test_topics_are_the_planted_themes_and_not_the_two_languages(spark, tmp_path):
+    draw, themes = random.Random(0), [{"battery", "charging", "drain", "hours"}, {"camera", "lens", "photo", "zoom"}]
+    languages = [["the", "is", "and", "about", "with", "really"], ["der", "ist", "und", "über", "mit", "wirklich"]]
+
+    def comment(post):
+        said = draw.sample(languages[post // 2 % 2], 4) + draw.sample(sorted(themes[post % 2]), 2)
+        return {"post_id": f"{post % 2}-{post}", "body": " ".join(said)}
+
+    land(tmp_path, "comment_records", [*(comment(post) for post in range(80) for _ in range(6)), {"post_id": "mute"}])
     mixtures = defaultdict(list)
-    for row in as_dicts(topic_mixtures(comments, topics=2, top_words=4)):
-        mixtures[row["post_id"]].append((row["weight"], sorted(row["top_words"].split())))
-    assert [weight for weight, _ in mixtures.pop("mute")] == [0.5, 0.5]
-    assert len(mixtures) == 60
+    for row in as_dicts(queries.discussion_topics(spark, str(tmp_path))):
+        mixtures[row["post_id"]].append((row["weight"], row["top_words"]))
+    assert mixtures.pop("mute") == [(None, None)] and len(mixtures) == 80
     for post_id, mixture in mixtures.items():
         assert sum(weight for weight, _ in mixture) == pytest.approx(1)
-        assert max(mixture)[1] == themes[int(post_id[0])]
+        assert set(max(mixture)[1].split()[:4]) == themes[int(post_id[0])]
+
+
+def test_the_parent_also_moves_the_score_of_a_long_reply(spark):
+    said = "I have been thinking exactly the same for many weeks now"
+    labelled = {f"{said} [CONTEXT: good]": "positive", f"{said} [CONTEXT: bad]": "negative"}
+    scored = SentimentClassifier.train(examples(spark, labelled))(examples(spark, labelled).select("model_input"))
+    assert dict(as_tuples(scored.where("sentiment_score > 0.5"), "model_input", "sentiment_label")) == labelled
+
+
+@pytest.mark.parametrize(
+    "query, model", [(queries.sentiment_classifier, SentimentClassifier), (queries.engagement_prediction, EngagementModel)]
+)
+def test_training_queries_save_their_model(spark, odd_dir, tmp_path, monkeypatch, query, model):
+    monkeypatch.setattr(queries, "new_output_folder", lambda spark, purpose: f"{tmp_path}/saved")
+    query(spark, odd_dir)
+    assert isinstance(model.load(spark, f"{tmp_path}/saved"), model)

@@ -67,7 +67,7 @@ def inputs(spark, texts):
 @pytest.mark.parametrize("batch_size", [1, 32])
 def test_scores_are_those_of_each_text_alone_whatever_the_batch(spark, tokenizer, model_dir, batch_size):
     texts = ["", "ok", "🙂 " * 30, *(f"comment {number} " * (number % 4) for number in range(60))]
-    scorer = pretrained.pretrained_scorer(spark, model_dir, batch_size, max_tokens=20)
+    scorer = pretrained.pretrained_scorer(spark, pretrained.read_model(spark, model_dir), batch_size, max_tokens=20)
     scored = as_tuples(scorer(inputs(spark, texts).coalesce(2)), "seq", "sentiment_label", "sentiment_score")
     for text, (_, label, score) in zip(texts, scored, strict=True):
         odds = np.exp(TOKEN_LOGITS[[1, *tokenizer.encode(text, add_special_tokens=False).ids[:18], 2]].sum(axis=0))
@@ -77,13 +77,13 @@ def test_scores_are_those_of_each_text_alone_whatever_the_batch(spark, tokenizer
 
 def test_the_models_own_class_names_are_used(spark, model_dir, tmp_path):
     (tmp_path / "config.json").write_text(json.dumps({"id2label": dict.fromkeys("012", "LABEL_9")}))
-    scored = pretrained.pretrained_scorer(spark, model_dir)(inputs(spark, ["ok"]))
+    scored = pretrained.pretrained_scorer(spark, pretrained.read_model(spark, model_dir))(inputs(spark, ["ok"]))
     assert as_tuples(scored, "sentiment_label") == [("unknown",)]
 
 
 def test_cutting_counts_special_tokens_and_never_splits_a_character(spark, model_dir):
     cuts = {"": ("", 2), "ok" * 4: ("ok" * 4, 6), "ok" * 5: ("ok" * 4, 6), "a🙂": ("a", 3), "éééé": ("éé", 6)}
-    cut = pretrained.cut_to_subwords(inputs(spark, cuts), model_dir, max_tokens=6)
+    cut = pretrained.cut_to_subwords(inputs(spark, cuts), pretrained.read_model(spark, model_dir), max_tokens=6)
     assert as_tuples(cut, "seq", "model_input", "tokens", "truncated") == [
         (number, kept, tokens, kept != text) for number, (text, (kept, tokens)) in enumerate(cuts.items())
     ]
@@ -99,3 +99,9 @@ def test_the_queries_run_from_records_with_their_context(spark, model_dir, tmp_p
 def test_a_missing_model_is_reported_by_the_name_of_its_setting(spark, odd_dir):
     with pytest.raises(ValueError, match=pretrained.MODEL_DIR_SETTING):
         queries.pretrained_sentiment_inference(spark, odd_dir)
+
+
+def test_a_model_can_come_as_a_table_of_its_files(spark, sample_dir):
+    scored = queries.pretrained_sentiment_inference(spark, sample_dir).groupBy("sentiment_label").count()
+    assert [label for label, _ in as_tuples(scored)] == ["negative", "neutral", "positive"]
+    assert queries.subword_truncation(spark, sample_dir).agg(F.max("tokens")).first()[0] == 512

@@ -81,7 +81,7 @@ def test_a_video_stays_once_per_search_and_the_lower_bound_can_be_moved(spark):
     searches = table(spark, "youtube_search", [{"items": items}, {"items": items}, {"items": None}])
     found = as_tuples(youtube.extract_videos(searches), "url", "score")
     assert found == [("https://www.youtube.com/watch?v=new", 0)] * 2
-    assert youtube.extract_videos(searches, published_since=F.lit(later(days=-7))).count() == 4
+    assert [youtube.extract_videos(searches, earlier_days=days).count() for days in (2, 3, None)] == [2, 4, 4]
 
 
 def test_a_chain_of_pages_is_followed_until_it_breaks(spark):

@@ -97,3 +97,25 @@ def test_a_cluster_must_name_its_shared_folder(master):
         scratch.shared_folder(session)
     session.conf["spark.checkpoint.dir"] = "hdfs:///shared/"
     assert scratch.shared_folder(session) == "hdfs:///shared"
+
+
+def test_a_workspace_removes_its_tables_and_restores_the_session(spark):
+    before = spark.conf.get(scratch._SHUFFLE_CLEANUP)
+    with scratch.Workspace(spark) as workspace:
+        first = workspace.store(spark.range(5))
+        second = workspace.replace(first, first.where("id > 2"))
+        assert not any(files.exists(spark, path) for path in first.inputFiles())
+        result = scratch.materialize(second)
+    assert not any(files.exists(spark, path) for path in second.inputFiles())
+    assert result.count() == 2 and spark.conf.get(scratch._SHUFFLE_CLEANUP) == before
+
+
+def test_looking_up_a_few_keys_reads_a_small_part_of_a_large_table(spark, rows, configure, tmp_path):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})
+    table = MergeTable(spark, str(tmp_path), COLUMNS, ["key"])
+    table.merge("backlog", spark.range(1_000_000, numPartitions=2).selectExpr("string(id) AS key", "id AS value"))
+    table.compact()
+    found = table.read(among=rows(**{"17": 0, "654321": 0}).select("key"))
+    assert sorted(row.value for row in found.collect()) == [17, 654321]
+    scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert 0 < scan.metrics().apply("numOutputRows").value() <= 50_000

@@ -1,34 +1,40 @@
 """The command line: one subcommand per job, for a scheduler or a terminal."""
 
 import argparse
-from collections.abc import Sequence
+import uuid
+from collections.abc import Callable, Sequence
+from dataclasses import fields, replace
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from threadtone.catalog import QUERIES
 from threadtone.functions.text import clean_text, or_empty
 from threadtone.labelling.language import LanguageDetector
-from threadtone.labelling.pretrained import pretrained_scorer
+from threadtone.labelling.pretrained import pretrained_scorer, read_model
 from threadtone.labelling.sentiment import LexiconScorer, Scorer
 from threadtone.labelling.subjects import PRODUCT, Subjects
 from threadtone.plans import daily, loads
-from threadtone.plans.platforms import PLATFORMS
+from threadtone.plans.platforms import DAILY_LIMITS, HISTORY_LIMITS, PLATFORMS, Limits
 from threadtone.session import build_session
 from threadtone.sources.landing import ingest_folders
 from threadtone.sources.tables import read_table, read_tables, stream_table
 from threadtone.streaming.comments import LabelJoin, NewComments, ParentContext
 from threadtone.streaming.monitors import HourlySentiment, NegativeAlerts, PostTallies
 from threadtone.streaming.sessions import DiscussionSessions
+from threadtone.warehouse import upserts, views
 from threadtone.warehouse.compaction import compact_posts
 from threadtone.warehouse.database import SETTINGS_PREFIX, Database
+from threadtone.warehouse.delivery import publish
 from threadtone.warehouse.loading import load_pending_comments
+from threadtone.warehouse.purge import purge_removed
 from threadtone.warehouse.recovery import load_comment_runs
 from threadtone.warehouse.store import Warehouse
 
 
 def _scorer(spark: SparkSession, args: argparse.Namespace) -> Scorer:
     if args.model:
-        return pretrained_scorer(spark, args.model)
+        return pretrained_scorer(spark, read_model(spark, args.model))
     return LexiconScorer(read_table(spark, args.data, "sentiment_lexicon"))
 
 
@@ -65,8 +71,10 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _sql(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Run a Spark SQL statement over the tables of a warehouse."""
-    Warehouse(spark, args.warehouse).create_views()
+    """Run a Spark SQL statement over the tables of a warehouse and its view current_comments."""
+    warehouse = Warehouse(spark, args.warehouse)
+    warehouse.create_views()
+    views.current_comments(warehouse).createOrReplaceTempView("current_comments")
     _deliver(spark.sql(args.statement), args)
 
 
@@ -80,17 +88,31 @@ def _train_language(spark: SparkSession, args: argparse.Namespace) -> None:
     LanguageDetector.train(*read_tables(spark, args.data, "comment_records", "comment_labels")).save(args.detector)
 
 
+def _labeller(spark: SparkSession, args: argparse.Namespace) -> loads.Labeller:
+    clean = or_empty if args.keep_markup else clean_text
+    return loads.Labeller(LanguageDetector.load(spark, args.detector), _scorer(spark, args), clean)
+
+
+def _limits(args: argparse.Namespace, defaults: Limits) -> Limits:
+    return replace(defaults, **{own.name: getattr(args, own.name) for own in fields(Limits) if own.name in args})
+
+
 def _load(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load a platform's initial or daily runs into a warehouse."""
-    clean = or_empty if args.keep_markup else clean_text
-    labeller = loads.Labeller(LanguageDetector.load(spark, args.detector), _scorer(spark, args), clean)
-    job = loads.initial_load if args.runs == "initial" else daily.daily_increment
-    job(PLATFORMS[args.platform], args.data, Warehouse(spark, args.warehouse), labeller)
+    job, defaults = (loads.initial_load, Limits()) if args.runs == "initial" else (daily.daily_increment, DAILY_LIMITS)
+    warehouse = Warehouse(spark, args.warehouse)
+    job(PLATFORMS[args.platform], args.data, warehouse, _labeller(spark, args), _limits(args, defaults))
+
+
+def _load_history(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Load the runs of every kind and of both platforms, with all their result pages, into a warehouse."""
+    warehouse = Warehouse(spark, args.warehouse)
+    loads.history_load(args.data, warehouse, _labeller(spark, args), _limits(args, HISTORY_LIMITS))
 
 
 def _load_posts(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load Reddit's posts-only runs into a warehouse."""
-    loads.posts_only_load(args.data, Warehouse(spark, args.warehouse))
+    loads.posts_only_load(args.data, Warehouse(spark, args.warehouse), _limits(args, Limits()))
 
 
 def _load_labelled(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -101,6 +123,21 @@ def _load_labelled(spark: SparkSession, args: argparse.Namespace) -> None:
     load_pending_comments(warehouse, labels)
 
 
+def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Score the comments that the outside model left without a usable label, for the warehouse's current comments."""
+    records, labels = read_tables(spark, args.data, "comment_records", "comment_labels")
+    warehouse, increment_id = Warehouse(spark, args.warehouse), uuid.uuid4().hex
+    upserts.upsert_model_labels(warehouse, records, labels, increment_id)
+    upserts.backfill_labels(warehouse, records, _scorer(spark, args), increment_id, "own" if args.model else "lexicon")
+
+
+def _purge(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Erase from a warehouse's tables the posts and comments that were removed at the source."""
+    warehouse = Warehouse(spark, args.warehouse)
+    purge_removed(warehouse, *read_tables(spark, args.data, "post_records", "comment_records"))
+    print(f"Any replaced files are in {warehouse.retired_folder}; empty it to destroy them.")
+
+
 def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
     """Rewrite the posts of a warehouse as one current row each."""
     compact_posts(Warehouse(spark, args.warehouse))
@@ -110,7 +147,7 @@ def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
     """Copy the new loads of a warehouse to the database in the spark.threadtone.jdbc settings."""
     if not spark.conf.get(f"{SETTINGS_PREFIX}url", None):
         raise SystemExit(f"publish needs --conf {SETTINGS_PREFIX}url=...")
-    Database.from_settings(spark).publish(Warehouse(spark, args.warehouse))
+    publish(Database.from_settings(spark), Warehouse(spark, args.warehouse))
 
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -121,7 +158,36 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     _deliver(job.read(), args)
 
 
+def _count_or_all(text: str) -> int | None:
+    if text != "all" and not text.isdecimal():
+        raise argparse.ArgumentTypeError(f"expected a whole number or 'all', not {text!r}")
+    return None if text == "all" else int(text)
+
+
+def _hours_or_all(text: str) -> timedelta | None:
+    hours = _count_or_all(text)
+    return None if hours is None else timedelta(hours=hours)
+
+
+def _limit(meaning: str, parse: Callable[[str], object] = _count_or_all) -> dict:
+    return {"type": parse, "default": argparse.SUPPRESS, "metavar": "N|all", "help": meaning}
+
+
+_REDDIT_LIMITS = {
+    "--max-post-age": _limit("hours that a Reddit post may be older than its run", _hours_or_all),
+    "--posts-per-search": _limit("Reddit posts taken from each search"),
+}
+_LIMITS = {
+    **_REDDIT_LIMITS,
+    "--earlier-video-days": _limit("days before the run's own from which videos are taken too"),
+    "--videos-per-page": _limit("results taken from each page of a YouTube search"),
+    "--comments-per-request": _limit("threads taken per video, and replies per thread"),
+    "--all-pages": {"action": argparse.BooleanOptionalAction, "default": argparse.SUPPRESS, "help": "follow paging"},
+}
+_LABELLED_LOAD = ("--data", "--warehouse", "--detector", "--model", "--keep-markup", *_LIMITS)
+
 _ARGUMENTS = {
+    **_LIMITS,
     "name": {"choices": QUERIES, "metavar": "NAME", "help": "a query from the list"},
     "statement": {"help": "for example: SELECT sentiment_label, count(*) FROM sentiment_fact GROUP BY 1"},
     "platform": {"choices": PLATFORMS},
@@ -143,9 +209,12 @@ _COMMANDS = {
     "sql": (_sql, "statement", "--warehouse", "--save"),
     "ingest": (_ingest, "--landing", "--data"),
     "train-language": (_train_language, "--data", "--detector"),
-    "load": (_load, "platform", "runs", "--data", "--warehouse", "--detector", "--model", "--keep-markup"),
-    "load-posts": (_load_posts, "--data", "--warehouse"),
+    "load": (_load, "platform", "runs", *_LABELLED_LOAD),
+    "load-history": (_load_history, *_LABELLED_LOAD),
+    "load-posts": (_load_posts, "--data", "--warehouse", *_REDDIT_LIMITS),
     "load-labelled": (_load_labelled, "--data", "--warehouse"),
+    "backfill": (_backfill, "--data", "--warehouse", "--model"),
+    "purge": (_purge, "--data", "--warehouse"),
     "compact": (_compact, "--warehouse"),
     "publish": (_publish, "--warehouse"),
     "stream": (_stream, "job", "--data", "--state", "--model", "--every", "--save"),

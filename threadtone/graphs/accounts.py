@@ -57,19 +57,9 @@ class AccountGraph:
                 edges = named.select("platform_id", source.alias("source"), target.alias("target"), "weight")
                 return cls(accounts.withColumn("node", node), edges)
 
-    def name_groups(self, merges: list[DataFrame], name: str) -> DataFrame:
-        """Each account with its final group, called by the group's smallest author name, and the group's size.
-
-        Each of ``merges`` maps a ``node`` to a ``group``, which is a node of the next. Unlisted nodes stay alone.
-        """
-        members = self.accounts.select("platform_id", "author", F.col("node").alias("group"))
-        if merges:
-            *earlier, final = [members, *merges]
-            # Going backwards, the large early mappings are joined only once.
-            for mapping in reversed(earlier):
-                followed = lookup(mapping, final.selectExpr("node AS group", "group AS final"), ["group"])
-                final = followed.withColumn("group", F.coalesce("final", "group")).drop("final")
-            members = materialize(final)
+    def name_groups(self, grouping: DataFrame, name: str) -> DataFrame:
+        """Each account with the ``group`` of its ``node``, called by its smallest author name, and the group's size."""
+        members = materialize(self.accounts.join(grouping, "node").select("platform_id", "author", "group"))
         groups = members.groupBy("group").agg(F.min("author").alias(name), F.count("*").alias(f"{name}_size"))
         return lookup(members, groups, ["group"], salt_by="author").drop("group")
 

@@ -1,84 +1,95 @@
-"""Communities by the Louvain method (Blondel, Guillaume, Lambiotte and Lefebvre, 2008), with all nodes moving at once.
+"""Communities by the Louvain method (Blondel, Guillaume, Lambiotte and Lefebvre, 2008), with many nodes moving at once.
 
 Weights stay integers and every choice is settled by hashes, so the result does not depend on partitioning.
 """
 
-from pyspark.sql import Column, DataFrame
+from functools import partial, reduce
+from itertools import count
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threadtone.graphs.accounts import AccountGraph, between_groups, both_ways
+from threadtone.operators.concurrency import run_together
 from threadtone.operators.joins import lookup
-from threadtone.operators.partitioning import store_if_large
-from threadtone.storage.scratch import materialize
-
-
-def _add_parallel_edges(edges: DataFrame) -> DataFrame:
-    return materialize(edges.groupBy("source", "target", "platform_id").agg(F.sum("weight").alias("weight")))
-
-
-def _singletons(edges: DataFrame) -> DataFrame:
-    """Each node in a group of its own, with its ``degree`` and the ``total`` degree of its platform."""
-    degrees = edges.groupBy(F.col("source").alias("node"), "platform_id").agg(F.sum("weight").alias("degree"))
-    totals = edges.groupBy("platform_id").agg(F.sum("weight").alias("total"))
-    nodes = lookup(degrees, store_if_large(totals), ["platform_id"], salt_by="node")
-    return materialize(nodes.selectExpr("node", "node AS group", "degree", "total"))
-
-
-def _may_move(sweep: int) -> Column:
-    """Allow moves in only one direction of a random order of the groups, or neighbours would just swap places."""
-    salt = F.lit(sweep // 2)
-    return (F.xxhash64(salt, "group") > F.xxhash64(salt, "own")) == (sweep % 2 == 0)
-
-
-def _move_nodes(edges: DataFrame, nodes: DataFrame, sweep: int) -> DataFrame:
-    """Move nodes to the neighbouring group with which modularity would be highest."""
-    volumes = nodes.groupBy("group").agg(F.sum("degree").alias("volume"))
-    destinations = lookup(nodes, volumes, ["group"], salt_by="node").selectExpr("node AS target", "group", "volume")
-    # A tie of weight 0 to itself keeps a node's own group among its options.
-    ties = edges.where(F.col("source") != F.col("target")).selectExpr("source AS node", "target", "weight")
-    ties = ties.unionByName(nodes.selectExpr("node", "node AS target", "0L AS weight"))
-    ties = lookup(ties, nodes.withColumnRenamed("group", "own"), ["node"], salt_by="target")
-
-    stays = F.col("group") == F.col("own")
-    volume_of_others = F.col("volume") - F.when(stays, F.col("degree")).otherwise(0)
-    gain = F.col("weight") - F.col("degree") * (volume_of_others / F.col("total"))
-    return (
-        lookup(ties, destinations, ["target"], salt_by="node")
-        .where(stays | _may_move(sweep))
-        .groupBy("node", "group", "own", "degree", "volume", "total")
-        .agg(F.sum("weight").alias("weight"))
-        .groupBy("node", "degree", "total")
-        .agg(F.max_by("group", F.struct(gain, stays, F.xxhash64("node", "group"))).alias("group"))
-    )
-
-
-def _modularities(edges: DataFrame) -> dict[int, float]:
-    """Per platform, the modularity of taking each node of a contracted graph as a community."""
-    inside = F.when(F.col("source") == F.col("target"), F.col("weight")).otherwise(0)
-    groups = edges.groupBy("source", "platform_id").agg(F.sum(inside).alias("inside"), F.sum("weight").alias("volume"))
-    total = F.sum("volume")
-    modularity = F.sum("inside") / total - F.sum(F.pow("volume", 2)) / F.pow(total, 2)
-    return dict(groups.groupBy("platform_id").agg(F.round(modularity, 9)).collect())
-
-
-def louvain_communities(graph: AccountGraph, sweeps_per_level: int = 4, min_gain: float = 0.15) -> DataFrame:
+from threadtone.storage.scratch import Workspace
+
+# Moves that are made together can cancel out, so one sweep without a rise does not mean that the nodes have settled.
+_FRUITLESS_SWEEPS = 4
+
+
+class _Search:
+    """The search on one platform. Edges run both ways and carry the ``degree`` of their source."""
+
+    def __init__(self, workspace: Workspace, total_degree: int, tolerance: float):
+        self._workspace, self._total, self._tolerance, self._sweeps = workspace, total_degree, tolerance, count()
+
+    def _as_graph(self, edges: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The edges with parallel ones added up and without loops, and each ``node`` as a ``group`` of its own."""
+        summed = self._workspace.store(edges.groupBy("source", "target").agg(F.sum("weight").alias("weight")))
+        degrees = summed.groupBy("source").agg(F.sum("weight").alias("degree"))
+        nodes = self._workspace.store(degrees.selectExpr("source AS node", "source AS group", "degree"))
+        between = lookup(summed.where("source != target"), degrees, ["source"], salt_by="target")
+        return self._workspace.replace(summed, between), nodes
+
+    def _weigh_options(self, edges: DataFrame, nodes: DataFrame) -> DataFrame:
+        """Each node with its ``group``, its ``best`` neighbouring one, and what it adds to modularity in either."""
+        ties = lookup(edges, nodes.selectExpr("node AS target", "group"), ["target"], salt_by="source")
+        ties = ties.selectExpr("source AS node", "group", "degree", "weight", "false AS stays")
+        ties = ties.union(nodes.selectExpr("node", "group", "degree", "0L", "true")).groupBy("node", "group", "degree")
+        ties = ties.agg(F.sum("weight").alias("weight"), F.max("stays").alias("stays"))
+        volumes = nodes.groupBy("group").agg(F.sum("degree").alias("volume"))
+        worth = (F.col("weight") - F.col("degree") * (F.expr("volume - if(stays, degree, 0)") / self._total)) / self._total
+        return (
+            lookup(ties, volumes, ["group"], salt_by="node")
+            .groupBy("node", "degree")
+            .agg(
+                F.max_by("group", "stays").alias("group"),
+                F.max_by("group", F.struct(worth, "stays", F.xxhash64("node", "group"))).alias("best"),
+                F.max_by(worth, "stays").alias("worth"),
+                F.max(worth).alias("best_worth"),
+            )
+        )
+
+    def _settle(self, edges: DataFrame, nodes: DataFrame) -> tuple[DataFrame, float]:
+        """Move nodes until that no longer raises modularity. Gives the best grouping found and the rise that it is."""
+        best, latest, reached = None, None, []
+        while True:
+            previous, latest = latest, self._workspace.store(self._weigh_options(edges, nodes))
+            now, possible = latest.agg(F.round(F.sum("worth"), 9), F.round(F.sum("best_worth"), 9)).first()
+            former, best = best, latest if now > max(reached, default=-2) else best
+            self._workspace.release(*{previous, former} - {best, None})
+            reached.append(now)
+            if possible - now < self._tolerance or len(reached) - reached.index(max(reached)) > _FRUITLESS_SWEEPS:
+                return best, max(reached) - reached[0]
+            # If all nodes moved, neighbours would just swap places.
+            moves = f"pmod(xxhash64(node, {next(self._sweeps)}), 3) > 0"
+            nodes = latest.selectExpr("node", f"if({moves}, best, group) AS group", "degree")
+
+    def communities(self, edges: DataFrame) -> DataFrame:
+        """Let accounts move, then their groups as single nodes, in turn, until neither raises modularity."""
+        edges, nodes = self._as_graph(both_ways(edges))
+        nodes, rise = self._settle(edges, nodes)
+        while rise >= self._tolerance:
+            contracted = self._as_graph(between_groups(edges, nodes))
+            merged, merging_rise = self._settle(*contracted)
+            followed = lookup(nodes, merged.selectExpr("node AS group", "group AS merged"), ["group"], salt_by="node")
+            refined, refining_rise = self._settle(edges, followed.selectExpr("node", "merged AS group", "degree"))
+            self._workspace.release(*contracted, merged, nodes)
+            nodes, rise = refined, merging_rise + refining_rise
+        return nodes.select("node", "group")
+
+
+def louvain_communities(graph: AccountGraph, tolerance: float = 0.004) -> DataFrame:
     """Each account with its ``community``: accounts that answer each other more than chance would have it.
 
-    Each level lets the nodes move ``sweeps_per_level`` times and then turns every group into one node. Levels
-    are added until the last one brings less than the share ``min_gain`` of every platform's modularity; gains
-    fall several times over from one level to the next.
+    Each platform is searched by itself, for as long as its modularity can rise by ``tolerance``.
     """
-    edges, merges = _add_parallel_edges(both_ways(graph.edges)), []
-    reached = _modularities(edges)
-    is_improving = bool(reached)
-    while is_improving:
-        nodes = _singletons(edges)
-        for sweep in range(sweeps_per_level):
-            nodes = materialize(_move_nodes(edges, nodes, len(merges) * sweeps_per_level + sweep))
-        edges = _add_parallel_edges(between_groups(edges, nodes))
-        before, reached = reached, _modularities(edges)
-        if sum(reached.values()) <= sum(before.values()):
-            break
-        merges.append(nodes.select("node", "group"))
-        is_improving = any(now - before[platform] > min_gain * abs(now) for platform, now in reached.items())
-    return graph.name_groups(merges, "community")
+    spark = graph.edges.sparkSession
+    with Workspace(spark) as workspace:
+        searches = [
+            partial(_Search(workspace, 2 * weight, tolerance).communities, graph.edges.where(f"platform_id = {platform}"))
+            for platform, weight in graph.edges.groupBy("platform_id").sum("weight").collect()
+        ]
+        nobody = graph.accounts.selectExpr("node", "node AS group").limit(0)
+        return graph.name_groups(reduce(DataFrame.union, run_together(spark, *searches), nobody), "community")

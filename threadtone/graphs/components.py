@@ -43,4 +43,4 @@ def connected_groups(edges: DataFrame, workspace: Workspace) -> DataFrame:
 def connected_components(graph: AccountGraph) -> DataFrame:
     """Each account with its ``component``, the accounts that replies in either direction connect it to."""
     with Workspace(graph.edges.sparkSession) as workspace:
-        return graph.name_groups([connected_groups(graph.edges, workspace)], "component")
+        return graph.name_groups(connected_groups(graph.edges, workspace), "component")

@@ -5,45 +5,46 @@ by pointer doubling: a comment that knows its ancestor n links up learns the one
 of length d takes log2(d) passes, and each pass keeps only the comments that have not yet reached the top.
 """
 
+from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from threadtone.functions.labels import NEGATIVE, POSITIVE
 from threadtone.operators.joins import lookup
+from threadtone.operators.ranking import totals_before
 from threadtone.operators.records import COMMENT_KEY, PARENT_KEY, as_parents, replies_with_parent, thread_columns
-from threadtone.storage.scratch import materialize
+from threadtone.storage.scratch import Workspace, materialize
 
 _ANCESTOR_KEY = ("ancestor_id", "platform_id")
-_SUBTREE_COUNTS = ("descendants", NEGATIVE, POSITIVE)
+_BLOCK_BITS = 18
 
 
 def _union(parts: list[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
-def _with_ancestors_row(climbers: DataFrame, table: DataFrame, salt_by: str | None = "comment_id") -> DataFrame:
+def _with_ancestors_row(climbers: DataFrame, table: DataFrame) -> DataFrame:
     """The climbers whose ancestor has a row in ``table``, with that row as ``above``."""
     above = table.select(F.col("comment_id").alias("ancestor_id"), "platform_id", F.struct("*").alias("above"))
-    return lookup(climbers, above, _ANCESTOR_KEY, "inner", salt_by)
+    return lookup(climbers, above, _ANCESTOR_KEY, "inner", salt_by="comment_id")
 
 
-def _jump(climbers: DataFrame, table: DataFrame, salt_by: str | None = "comment_id") -> DataFrame:
+def _jump(climbers: DataFrame, table: DataFrame) -> DataFrame:
     """Move each climber on to its ancestor's ancestor. ``is_complete`` stays null until that is a root."""
     hops = (F.col("hops") + F.col("above.hops")).alias("hops")
-    jumped = _with_ancestors_row(climbers, table, salt_by)
-    return jumped.select(*COMMENT_KEY, "above.ancestor_id", hops, "above.is_complete")
+    return _with_ancestors_row(climbers, table).select(*COMMENT_KEY, "above.ancestor_id", hops, "above.is_complete")
 
 
-def _climb_to_roots(links: DataFrame) -> DataFrame:
-    """Repeat :func:`_jump` until every comment points at its root, which points at itself."""
-    arrived, latest = [], materialize(links)
+def _climb_to_roots(links: DataFrame, workspace: Workspace) -> DataFrame:
+    """Repeat :func:`_jump` until every comment points at its root, which points at itself, and ``hops`` add up."""
+    arrived, latest = [], workspace.store(links)
     while not (climbers := latest.where(F.isnull("is_complete"))).isEmpty():
         everyone = _union([*arrived, latest])
         arrived.append(latest.where(F.isnotnull("is_complete")))
-        # Two jumps per pass save passes. Probing for hot keys before the second would repeat the first.
-        latest = materialize(_jump(_jump(climbers, everyone), everyone, salt_by=None))
+        # Two jumps per pass save passes.
+        latest = workspace.store(_jump(_jump(climbers, everyone), everyone))
     return _union([*arrived, latest])
 
 
@@ -54,49 +55,43 @@ def roots(comments: DataFrame) -> DataFrame:
     comments that have replies climb; the others follow their parent in one last jump.
     """
     has_parent = F.coalesce(F.col("parent_depth") < F.col("depth"), F.lit(False))
-    links = materialize(
-        lookup(comments, as_parents(comments, "depth"), PARENT_KEY, salt_by="comment_id").select(
-            *COMMENT_KEY,
-            F.when(has_parent, F.col("parent_id")).otherwise(F.col("comment_id")).alias("ancestor_id"),
-            has_parent.cast("int").alias("hops"),
-            F.when(~has_parent, F.col("depth") == 0).alias("is_complete"),
-        )
+    links = lookup(comments, as_parents(comments, "depth"), PARENT_KEY, salt_by="comment_id").select(
+        *COMMENT_KEY,
+        F.when(has_parent, F.col("parent_id")).otherwise(F.col("comment_id")).alias("ancestor_id"),
+        has_parent.cast("int").alias("hops"),
+        F.when(~has_parent, F.col("depth") == 0).alias("is_complete"),
     )
-    tops, replies = links.where(F.col("hops") == 0), links.where(F.col("hops") == 1)
-    answered = links.join(replies.selectExpr("ancestor_id AS comment_id", "platform_id").distinct(), list(COMMENT_KEY))
-    placed = materialize(_jump(replies, _climb_to_roots(answered))).unionByName(tops)
+    with Workspace(comments.sparkSession) as workspace:
+        links = workspace.store(links)
+        tops, replies = links.where(F.col("hops") == 0), links.where(F.col("hops") == 1)
+        parents = replies.selectExpr("ancestor_id AS comment_id", "platform_id").distinct()
+        climbed = _climb_to_roots(links.join(parents, list(COMMENT_KEY)), workspace)
+        placed = materialize(_jump(replies, climbed).unionByName(tops))
     sizes = placed.groupBy(*_ANCESTOR_KEY).agg(F.count("*").alias("thread_size"))
     return lookup(placed, sizes, _ANCESTOR_KEY, salt_by="comment_id").select(
         "platform_id", "comment_id", F.col("ancestor_id").alias("root_id"), "hops", "is_complete", "thread_size"
     )
 
 
-def subtrees(comments: DataFrame) -> DataFrame:
-    """For each answered comment, the size, tone and height of everything beneath it.
+def _totals_beneath(replies: DataFrame, counts: Mapping[str, Column], workspace: Workspace) -> DataFrame:
+    """For each answered comment, its ``direct_replies``, and the ``counts`` and ``height`` of everything beneath it.
 
     In the pass with reach n, a comment holds the totals of the n levels from itself downwards and hands them to
     its ancestor n links up. Every descendant arrives exactly once, and ancestor-descendant pairs never exist.
     """
-    totals = [*(F.sum(name).alias(name) for name in _SUBTREE_COUNTS), F.max("height").alias("height")]
-    senders = materialize(
-        replies_with_parent(comments).select(
-            *COMMENT_KEY,
-            F.col("parent_id").alias("ancestor_id"),
-            F.lit(1).cast("bigint").alias("descendants"),
-            *((F.col("sentiment_label") == name).cast("bigint").alias(name) for name in (NEGATIVE, POSITIVE)),
-            F.lit(0).alias("height"),
-        )
-    )
+    totals = [*(F.sum(name).alias(name) for name in counts), F.max("height").alias("height")]
+    own = [*(value.cast("bigint").alias(name) for name, value in counts.items()), F.lit(0).alias("height")]
+    senders = workspace.store(replies.select(*COMMENT_KEY, F.col("parent_id").alias("ancestor_id"), *own))
 
     def handed_up(rows: DataFrame, reach: int) -> DataFrame:
         receiver = F.col("ancestor_id").alias("comment_id")
         height, is_direct = (F.col("height") + reach).alias("height"), F.lit(reach == 1).alias("is_direct")
-        return rows.select(receiver, "platform_id", *_SUBTREE_COUNTS, height, is_direct)
+        return rows.select(receiver, "platform_id", *counts, height, is_direct)
 
     received = [handed_up(senders, 1)]
     while not senders.isEmpty():
         jumped = _with_ancestors_row(senders, senders).withColumn("ancestor_id", F.col("above.ancestor_id"))
-        senders = materialize(
+        senders = workspace.store(
             jumped.drop("above")
             .unionByName(received[-1], allowMissingColumns=True)
             .groupBy(*COMMENT_KEY)
@@ -108,47 +103,52 @@ def subtrees(comments: DataFrame) -> DataFrame:
     return per_comment.agg(F.count_if("is_direct").alias("direct_replies"), *totals)
 
 
-def _paths_to_the_top(starts: DataFrame, links: DataFrame) -> DataFrame:
-    """For each comment of ``starts``, one row per ``ancestor_id`` and its ``hops``, from itself at 0 hops on."""
-    fresh = starts.select(*COMMENT_KEY, F.col("comment_id").alias("ancestor_id"), F.lit(0).alias("hops"))
-    paths, jumps = [fresh.withColumn("is_path", F.lit(True))], links.withColumn("is_path", F.lit(False))
-    while not jumps.isEmpty():
-        # One join both extends the paths by the current reach and doubles the reach of the links.
-        jumped = _with_ancestors_row(_union([*paths, jumps]), jumps)
-        hops = (F.col("hops") + F.col("above.hops")).alias("hops")
-        extended = materialize(jumped.select(*COMMENT_KEY, "above.ancestor_id", hops, "is_path"))
-        paths.append(extended.where("is_path"))
-        jumps = extended.where(~F.col("is_path"))
-    return _union(paths)
+def subtrees(comments: DataFrame) -> DataFrame:
+    """For each answered comment, the size, tone and height of everything beneath it."""
+    counts = {"descendants": F.lit(1), **{name: F.col("sentiment_label") == name for name in (NEGATIVE, POSITIVE)}}
+    with Workspace(comments.sparkSession) as workspace:
+        return materialize(_totals_beneath(replies_with_parent(comments), counts, workspace))
+
+
+def _tour(replies: DataFrame, workspace: Workspace) -> DataFrame:
+    """The comments of a forest, each with the ticks at which a walk around its tree ``enters`` and ``leaves`` it.
+
+    ``ancestor_id`` is the root. A reply is entered one tick after its parent, plus two for every comment in the
+    subtrees of its earlier siblings, and these steps are added up on the way to the root.
+    """
+    key, beneath = list(COMMENT_KEY), _totals_beneath(replies, {"descendants": F.lit(1)}, workspace)
+    ticks = (2 * (F.coalesce("descendants", F.lit(0)) + 1)).alias("ticks")
+    sized = replies.join(beneath, key, "full").select(*key, "parent_id", ticks, F.monotonically_increasing_id().alias("no"))
+    sized = workspace.store(sized)
+    siblings = sized.where(F.isnotnull("parent_id"))
+    steps = totals_before(siblings, PARENT_KEY, "no", F.shiftright("no", _BLOCK_BITS), {"earlier": F.col("ticks")})
+    links = steps.selectExpr(*key, "parent_id AS ancestor_id", "earlier + 1 AS hops", "boolean(NULL) AS is_complete")
+    tops = sized.where(F.isnull("parent_id")).selectExpr(*key, "comment_id", "0L", "true")
+    entered = _climb_to_roots(links.union(tops), workspace).join(sized, key)
+    return entered.selectExpr(*key, "ancestor_id", "hops AS enters", "hops + ticks - 1 AS leaves")
 
 
 def negative_chains(comments: DataFrame, min_length: int = 3) -> DataFrame:
     """Unbroken chains of negative replies to negative comments, one for each last comment of such a chain.
 
-    Chains are followed from the parents of their last comments, so thousands of replies to one comment share
-    one walk. The work is the summed length of the walks.
+    No chain is ever listed. On a walk around a tree, the comments entered and not yet left are the chain above the
+    present one. So running totals give its length and, counting only comments whose author has none open, its authors.
     """
     negatives = thread_columns(comments.where(F.col("sentiment_label") == NEGATIVE), "post_id", "author")
-    replies = materialize(replies_with_parent(negatives, "author"))
-    answered = replies.select(F.col("parent_id").alias("comment_id"), "platform_id", "parent_author").distinct()
-    ends = replies.join(answered, list(COMMENT_KEY), "left_anti")
-    starts = materialize(ends.select(F.col("parent_id").alias("comment_id"), "platform_id").distinct())
-    links = replies.select(*COMMENT_KEY, F.col("parent_id").alias("ancestor_id"), F.lit(1).alias("hops"))
-
-    voices = (
-        _with_ancestors_row(_paths_to_the_top(starts, links), answered)
-        .groupBy(F.col("comment_id").alias("parent_id"), "platform_id", F.col("above.parent_author").alias("author"))
-        .agg(F.max(F.struct("hops", "ancestor_id")).alias("highest"))
-    )
-    walks = voices.groupBy(*PARENT_KEY).agg(F.max("highest").alias("top"), F.count("author").alias("authors"))
-    walked = lookup(ends, walks, PARENT_KEY, salt_by="comment_id")
-    chains = lookup(walked, voices, [*PARENT_KEY, "author"], salt_by="comment_id")
-    is_new_voice = F.isnotnull("author") & F.isnull("highest")
-    return chains.select(
-        "platform_id",
-        F.col("comment_id").alias("last_id"),
-        "post_id",
-        F.col("top.ancestor_id").alias("first_id"),
-        (F.col("top.hops") + 2).alias("chain_length"),
-        (F.col("authors") + is_new_voice.cast("int")).alias("authors"),
-    ).where(F.col("chain_length") >= min_length)
+    step, block = F.col("step"), F.shiftright("tick", _BLOCK_BITS)
+    with Workspace(comments.sparkSession) as workspace:
+        replies = workspace.store(replies_with_parent(negatives).select(*COMMENT_KEY, "parent_id"))
+        visits = _tour(replies, workspace).join(negatives, list(COMMENT_KEY))
+        walk = visits.selectExpr("*", "array(author) AS voice", "stack(2, enters, 1, leaves, -1) AS (tick, step)")
+        walk = totals_before(workspace.store(walk), [*_ANCESTOR_KEY, "voice"], "tick", block, {"own_open": step})
+        new_voice = F.expr("if(author IS NOT NULL AND own_open + least(step, 0) = 0, step, 0)")
+        walk = totals_before(workspace.store(walk), _ANCESTOR_KEY, "tick", block, {"above": step, "voices": new_voice})
+        chains = walk.where(f"tick + 1 = leaves AND above + 1 >= {min_length}").select(
+            "platform_id",
+            F.col("comment_id").alias("last_id"),
+            "post_id",
+            F.col("ancestor_id").alias("first_id"),
+            (F.col("above") + 1).cast("int").alias("chain_length"),
+            (F.col("voices") + new_voice).alias("authors"),
+        )
+        return materialize(chains)

@@ -1,40 +1,56 @@
 """Running a pretrained transformer over a table of comments.
 
-A model is a folder, on any file system that Spark reads, with ``model.onnx``, ``tokenizer.json`` and optionally
-a ``config.json`` whose ``id2label`` names the classes. ``onnxruntime`` and ``tokenizers`` are imported only
-inside the tasks that use them.
+A model is a folder, on any file system that Spark reads, or a table of files, with ``model.onnx``, ``tokenizer.json``
+and optionally a ``config.json`` whose ``id2label`` names the classes. ``onnxruntime`` and ``tokenizers`` are imported
+only inside the tasks that use them.
 """
 
 import json
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast, TaskContext
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadtone.labelling.context import MAX_MODEL_TOKENS
 from threadtone.labelling.sentiment import MODEL_BATCH_SIZE, BatchModel, Scorer, model_scorer
+from threadtone.sources.tables import SCHEMAS, table_path
 from threadtone.storage import files
 
 MODEL_DIR_SETTING = "spark.threadtone.model.dir"
-MODEL_FILE, TOKENIZER_FILE, CONFIG_FILE = "model.onnx", "tokenizer.json", "config.json"
+_MODEL_TABLE = "sentiment_model"
+MODEL_FILE, TOKENIZER_FILE, CONFIG_FILE = _FILES = "model.onnx", "tokenizer.json", "config.json"
 MAX_MODEL_BYTES = 1 << 30
 
+# The content of each file of a model, by name.
+ModelFiles = Mapping[str, bytes]
 
-def configured_model_dir(spark: SparkSession) -> str:
-    """The model folder that the session's settings name."""
-    model_dir = spark.conf.get(MODEL_DIR_SETTING, None)
-    if not model_dir:
-        raise ValueError(f"set {MODEL_DIR_SETTING} to a folder with {MODEL_FILE} and {TOKENIZER_FILE}")
-    return model_dir
 
+def _check(sizes: Mapping[str, int]) -> None:
+    if not sizes.keys() >= {MODEL_FILE, TOKENIZER_FILE}:
+        raise ValueError(f"a model needs {MODEL_FILE} and {TOKENIZER_FILE}; name its folder in {MODEL_DIR_SETTING}")
+    if sum(sizes.values()) > MAX_MODEL_BYTES:
+        raise ValueError("the model is too large to send to every executor; load it there with model_scorer instead")
 
-def _share_file(spark: SparkSession, path: str) -> Broadcast:
-    if files.size_in_bytes(spark, path) > MAX_MODEL_BYTES:
-        raise ValueError(f"{path} is too large to send to every executor; load it there with model_scorer instead")
-    return spark.sparkContext.broadcast(files.read_bytes(spark, path))
+
+def read_model(spark: SparkSession, model_dir: str) -> ModelFiles:
+    """The model in a folder."""
+    paths = {name: f"{model_dir}/{name}" for name in _FILES if files.exists(spark, f"{model_dir}/{name}")}
+    _check({name: files.size_in_bytes(spark, path) for name, path in paths.items()})
+    return {name: files.read_bytes(spark, path) for name, path in paths.items()}
+
+
+def supplied_model(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> ModelFiles:
+    """The model in ``model_dir``, or in the folder that the settings name, or else in the table ``sentiment_model``."""
+    if model_dir := model_dir or spark.conf.get(MODEL_DIR_SETTING, None):
+        return read_model(spark, model_dir)
+    path = table_path(data_dir, _MODEL_TABLE)
+    table = files.read_parquet(spark, SCHEMAS[_MODEL_TABLE], [path] if files.exists(spark, path) else [])
+    table = table.where(F.col("file_name").isin(*_FILES))
+    _check(dict(table.groupBy("file_name").agg(F.sum(F.length("content"))).collect()))
+    return dict(table.collect())
 
 
 def _open_tokenizer(definition: bytes):
@@ -55,13 +71,13 @@ def _cut_text(tokenizer, text: str, budget: int) -> tuple[str, int]:
     return text, len(encoding)
 
 
-def cut_to_subwords(rows: DataFrame, model_dir: str, max_tokens: int = MAX_MODEL_TOKENS) -> DataFrame:
+def cut_to_subwords(rows: DataFrame, model: ModelFiles, max_tokens: int = MAX_MODEL_TOKENS) -> DataFrame:
     """Cut ``model_input`` to ``max_tokens`` of the model's own tokenizer, special tokens included.
 
     Adds ``tokens``, the length of what is left, and sets ``truncated`` where something was cut. The text is cut
     rather than decoded from its tokens, so what stays is exactly as it was written.
     """
-    definition = _share_file(rows.sparkSession, f"{model_dir}/{TOKENIZER_FILE}")
+    definition = rows.sparkSession.sparkContext.broadcast(model[TOKENIZER_FILE])
 
     def cut(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         tokenizer = _open_tokenizer(definition.value)
@@ -112,10 +128,9 @@ def _open_model(graph: bytes, definition: bytes, config: dict, max_tokens: int)
 
 
 def pretrained_scorer(
-    spark: SparkSession, model_dir: str, batch_size: int = MODEL_BATCH_SIZE, max_tokens: int = MAX_MODEL_TOKENS
+    spark: SparkSession, model: ModelFiles, batch_size: int = MODEL_BATCH_SIZE, max_tokens: int = MAX_MODEL_TOKENS
 ) -> Scorer:
-    """A scorer that runs the model in ``model_dir`` on the executors, ``batch_size`` texts at a time."""
-    graph, definition = (_share_file(spark, f"{model_dir}/{name}") for name in (MODEL_FILE, TOKENIZER_FILE))
-    config_path = f"{model_dir}/{CONFIG_FILE}"
-    config = json.loads(files.read_text(spark, config_path)) if files.exists(spark, config_path) else {}
+    """A scorer that runs the model on the executors, ``batch_size`` texts at a time."""
+    graph, definition = (spark.sparkContext.broadcast(model[name]) for name in (MODEL_FILE, TOKENIZER_FILE))
+    config = json.loads(model.get(CONFIG_FILE, "{}"))
     return model_scorer(lambda: _open_model(graph.value, definition.value, config, max_tokens), batch_size)

@@ -48,14 +48,14 @@ def label_language(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pretrained_sentiment_inference(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Every comment's sentiment in the context of its parent, by the pretrained model that you supply."""
-    scorer = pretrained.pretrained_scorer(spark, model_dir or pretrained.configured_model_dir(spark))
+    scorer = pretrained.pretrained_scorer(spark, pretrained.supplied_model(spark, data_dir, model_dir))
     return label_sentiment(spark, data_dir, scorer)
 
 
 def subword_truncation(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Each comment's model input, cut to the 512 sub-word tokens that the supplied model reads."""
     inputs = model_inputs(spark, data_dir)
-    return pretrained.cut_to_subwords(inputs, model_dir or pretrained.configured_model_dir(spark))
+    return pretrained.cut_to_subwords(inputs, pretrained.supplied_model(spark, data_dir, model_dir))
 
 
 def context_label_flips(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,19 +23,21 @@ from threadtone.storage.scratch import materialize
 
 _FEATURES = 1 << 17
 _SMOOTHING = 0.3
-# A reply this short, such as "same here", takes its tone from its parent. For longer ones the parent is noise.
-_SHORT_REPLY_WORDS = 3
 
 
 def _with_tokens(rows: DataFrame) -> DataFrame:
-    """Add ``_tokens``: words, word pairs and borrowed words, as hashes, which are cheaper to pair and count."""
+    """Add ``_tokens``: words, word pairs and the parent's words, as hashes, which are cheaper to pair and count.
+
+    A reply such as "same here" takes more of its tone from its parent than a long one does. So a parent's word is a
+    different token for each order of magnitude of the reply's length, and training finds how much each one counts.
+    """
     own = F.col("_own")
-    context = words(F.get(F.split("model_input", re.escape(CONTEXT_OPENING), 2), 1))
-    borrowed = F.when(F.size(own) <= _SHORT_REPLY_WORDS, F.transform(context, lambda word: F.hash(F.lit(0), word)))
+    context = F.array_distinct(words(F.get(F.split("model_input", re.escape(CONTEXT_OPENING), 2), 1)))
+    borrowed = F.transform(context, lambda word: F.hash(F.length(F.conv(F.size(own), 10, 4)), word))
     own_words = words(F.substring_index("model_input", CONTEXT_OPENING, 1))
     return (
         rows.withColumn("_own", F.transform(own_words, lambda word: F.hash(word)))
-        .withColumn("_tokens", F.concat(own, adjacent_pairs(own, F.hash), borrowed.otherwise(F.array())))
+        .withColumn("_tokens", F.concat(own, adjacent_pairs(own, F.hash), borrowed))
         .drop("_own")
     )
 

@@ -1,89 +1,100 @@
 """What discussions are about, found by latent Dirichlet allocation without any word list."""
 
-import pyarrow as pa
 from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import SparseVector, VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threadtone.functions.text import clean_words
 from threadtone.operators.joins import lookup
 from threadtone.operators.partitioning import store_if_large
-from threadtone.operators.records import POST_KEY
-from threadtone.storage.scratch import checkpoint, materialize
+from threadtone.operators.records import COMMENT_KEY, POST_KEY
+from threadtone.storage.scratch import Workspace, checkpoint, materialize
 
 # Every comment is given this word, so that counting words also counts comments.
 _ANY_COMMENT = ""
-_MIN_CLUMPING = 1.5
-_DISCUSSIONS_PER_TASK = 20_000
-_MIN_DISCUSSIONS_PER_UPDATE = 2000
-_UPDATES = 20
+_SLOTS = 1 << 15
+_CHANCE_MARGIN = 1.5
+_MIN_WORD_WEIGHT = 0.002
+_DISCUSSIONS_PER_TASK = 500
+_PASSES = 20
 
 
-def _topical_words(usage: DataFrame, limit: int) -> DataFrame:
-    """The words that clump: a comment that holds one has neighbours that hold it well above the rate in its language.
+def _usage(comments: DataFrame, workspace: Workspace) -> DataFrame:
+    """The number of ``holders`` of each word per discussion and ``register``.
 
-    This leaves out the function words of every language, around which topics would otherwise form.
+    A comment's register is its most ordinary word, going by frequency and shortness. That is nearly always a function
+    word, so a register stands in for a language without any labels.
+    """
+    held_words = F.array_append(F.array_distinct(clean_words("body")), _ANY_COMMENT)
+    held = workspace.store(comments.select(*COMMENT_KEY, "post_id", F.explode_outer(held_words).alias("word")))
+    ordinariness = F.coalesce(F.try_divide(F.count("*"), F.pow(F.length("word"), 3)), F.lit(0))
+    rated = lookup(held, held.groupBy("word").agg(ordinariness.alias("rating")), ["word"], salt_by="comment_id")
+    register = F.max(F.struct("rating", "word"))["word"].alias("register")
+    placed = rated.groupBy(*COMMENT_KEY, "post_id").agg(register, F.collect_list("word").alias("words"))
+    usage = placed.withColumn("word", F.explode("words")).groupBy("word", *POST_KEY, "register")
+    return workspace.replace(held, usage.agg(F.count("*").alias("holders")))
+
+
+def _weighted_words(usage: DataFrame) -> DataFrame:
+    """Every word with its hash ``slot`` and a ``weight`` up to 1 for how much it clumps in discussions.
+
+    A word clumps if a comment that holds it has neighbours that hold it well above the rate in their register. Function
+    words do not, so they count very little; topics would otherwise form around languages.
     """
     holders, size = F.col("holders"), F.col("size")
-    with_neighbours = usage.where((F.col("word") == _ANY_COMMENT) & (holders > 1))
-    sizes = store_if_large(with_neighbours.select(*POST_KEY, "language", holders.alias("size")))
-    per_language = (
-        lookup(usage, sizes, [*POST_KEY, "language"], "inner", salt_by="word")
-        .groupBy("word", "language")
-        .agg(F.sum(holders).alias("holders"), F.sum(holders * ((holders - 1) / (size - 1))).alias("repeats"))
-    )
-    totals = sizes.groupBy("language").agg(F.sum(size).alias("size"))
-    seen, by_chance = F.sum("repeats"), F.sum(holders * (holders / size))
-    scored = lookup(per_language, store_if_large(totals), ["language"]).groupBy("word")
-    surplus = scored.agg(F.round(seen - _MIN_CLUMPING * by_chance, 6).alias("surplus"))
-    return surplus.where(F.col("surplus") >= 1).orderBy(F.desc("surplus"), "word").limit(limit)
-
-
-def _word_vectors(usage: DataFrame, vocabulary: list[str], discussions: int) -> DataFrame:
-    """Each discussion's ``features``. Counts are damped, so a megathread makes neither a huge row nor a huge vote."""
-    spark = usage.sparkSession
-    tasks = max(discussions // _DISCUSSIONS_PER_TASK, spark.sparkContext.defaultParallelism)
-    chosen = spark.createDataFrame(pa.table({"word": [_ANY_COMMENT, *vocabulary]}))
-    documents = (
-        usage.join(F.broadcast(chosen), "word", "left_semi")
-        .repartition(tasks, *POST_KEY)
-        .groupBy(*POST_KEY, "word")
-        .agg(F.array_repeat("word", F.floor(F.log2(F.sum("holders"))).cast("int") + 1).alias("words"))
-        .groupBy(*POST_KEY)
-        .agg(F.flatten(F.collect_list("words")).alias("words"))
-        .sortWithinPartitions(*POST_KEY)
+    sizes = store_if_large(usage.where(F.col("word") == _ANY_COMMENT).select(*POST_KEY, "register", holders.alias("size")))
+    per_register = (
+        lookup(usage.where(F.col("word") != _ANY_COMMENT), sizes, [*POST_KEY, "register"], salt_by="word")
+        .groupBy("word", "register")
+        .agg(
+            F.sum(holders).alias("holders"),
+            F.sum(F.when(size > 1, holders)).alias("with_neighbours"),
+            F.sum(holders * F.try_divide(holders - 1, size - 1)).alias("repeats"),
+        )
     )
-    vectorizer = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="words", outputCol="features")
-    return checkpoint(vectorizer.transform(documents).drop("words"))
+    totals = store_if_large(sizes.groupBy("register").agg(F.sum(size).alias("size")))
+    seen, by_chance = F.sum("repeats"), F.sum(F.col("with_neighbours") * (holders / size))
+    weight = F.greatest(F.round((seen - _CHANCE_MARGIN * by_chance - 1) / (seen + 1), 6), F.lit(_MIN_WORD_WEIGHT))
+    words = lookup(per_register, totals, ["register"], salt_by="word").groupBy("word")
+    words = words.agg(weight.alias("weight"), F.sum(holders).alias("uses"))
+    return words.withColumn("slot", F.pmod(F.hash("word"), F.lit(_SLOTS)))
 
 
-def topic_mixtures(comments: DataFrame, topics: int = 12, vocabulary_size: int = 2000, top_words: int = 8) -> DataFrame:
+def _corpus(usage: DataFrame, words: DataFrame, discussions: int) -> DataFrame:
+    """The ``features`` of each discussion with a word. Counts are damped, so a megathread has no huge vote."""
+    weighed = lookup(usage, words, ["word"], "inner", salt_by="post_id").groupBy(*POST_KEY, "slot")
+    amount = F.sum(F.col("weight") * F.col("holders")) / F.sum("holders") * (1 + F.log2(F.sum("holders")))
+    slots = weighed.agg(F.round(amount, 6).alias("amount"))
+    dealt = slots.repartition(discussions // _DISCUSSIONS_PER_TASK + 1, *POST_KEY).groupBy(*POST_KEY)
+    as_vector = F.udf(lambda amounts: SparseVector(_SLOTS, amounts), VectorUDT(), useArrow=False)
+    amounts = dealt.agg(F.map_from_entries(F.collect_list(F.struct("slot", "amount"))).alias("features"))
+    return checkpoint(amounts.sortWithinPartitions(*POST_KEY).withColumn("features", as_vector("features")))
+
+
+def _topic_names(described: DataFrame, words: DataFrame) -> DataFrame:
+    """Each ``topic`` with its ``top_words``. A slot goes by the word that puts most into it."""
+    slot_names = words.groupBy("slot").agg(F.max(F.expr("(weight * uses, word)"))["word"].alias("word"))
+    ranked = described.select("topic", F.posexplode("termIndices").alias("rank", "slot")).join(slot_names, "slot")
+    return ranked.groupBy("topic").agg(F.expr("listagg(word, ' ') WITHIN GROUP (ORDER BY rank) AS top_words"))
+
+
+def topic_mixtures(comments: DataFrame, topics: int = 12, top_words: int = 8) -> DataFrame:
     """One row per discussion and ``topic``, with its ``weight`` in the discussion and the topic's ``top_words``.
 
-    Comments need a ``language``. A discussion's weights add up to 1; without a topical word they are all alike.
+    Every word of every discussion trains the model, in every pass. A discussion's weights add up to 1. One without
+    any word has a single row with nulls.
     """
-    held_words = F.array_append(F.array_distinct(clean_words("body")), _ANY_COMMENT)
-    usage = materialize(
-        comments.select(*POST_KEY, "language", F.explode(held_words).alias("word"))
-        .groupBy("word", *POST_KEY, "language")
-        .agg(F.count("*").alias("holders"))
-    )
-    vocabulary = sorted(row.word for row in _topical_words(usage, vocabulary_size).collect())
-    posts = usage.where(F.col("word") == _ANY_COMMENT).select("platform_id", "post_id").distinct()
-    if not vocabulary:
-        return posts.selectExpr("*", "0 AS topic", "1D AS weight", "'' AS top_words")
-
-    discussions = posts.count()
-    corpus = _word_vectors(usage, vocabulary, discussions)
-    # The updates together see as many discussions as two passes over all of them, and more of a small corpus.
-    batch_share = min(1.0, max(2 / _UPDATES, _MIN_DISCUSSIONS_PER_UPDATE / discussions))
-    model = LDA(k=topics, maxIter=_UPDATES, subsamplingRate=batch_share, learningOffset=1.0, seed=0).fit(corpus)
-
-    described = sorted(model.describeTopics(top_words).collect())
-    names = F.lit([" ".join(vocabulary[index] for index in topic.termIndices) for topic in described])
-    weights = F.posexplode(vector_to_array(F.col("topicDistribution"))).alias("topic", "weight")
-    mixtures = model.transform(corpus).select("platform_id", "post_id", weights)
-    weight = F.when(F.col("weight") > 0, F.col("weight")).otherwise(1 / topics)
-    return mixtures.withColumns({"weight": weight, "top_words": F.get(names, "topic")})
+    with Workspace(comments.sparkSession) as workspace:
+        usage = _usage(comments, workspace)
+        words = workspace.store(_weighted_words(usage))
+        posts = usage.where(F.col("word") == _ANY_COMMENT).select("platform_id", "post_id").distinct()
+        mixtures = posts.selectExpr("*", "0 AS topic", "0D AS weight", "'' AS top_words").limit(0)
+        if not words.isEmpty():
+            corpus = _corpus(usage, words, posts.count())
+            model = LDA(k=topics, maxIter=_PASSES, subsamplingRate=1.0, learningOffset=1.0, seed=0).fit(corpus)
+            weights = F.posexplode(vector_to_array(F.col("topicDistribution"))).alias("topic", "weight")
+            names = F.broadcast(_topic_names(model.describeTopics(top_words), words))
+            mixtures = model.transform(corpus).select(*posts.columns, weights).join(names, "topic", "left")
+        return materialize(posts.join(mixtures, posts.columns, "left"))

@@ -10,6 +10,6 @@ from pyspark.sql import SparkSession
 
 def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """The results of the steps. If one fails, the others still finish before its error is raised."""
-    with ThreadPoolExecutor(len(steps)) as pool:
+    with ThreadPoolExecutor(len(steps) or 1) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
     return [step.result() for step in running]

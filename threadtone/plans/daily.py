@@ -1,75 +1,53 @@
 """The daily load, as a stream over the files that land in a platform's feeds."""
 
 from functools import reduce
-from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from threadtone.plans.loads import Labeller, LoadJob
-from threadtone.plans.platforms import Platform
-from threadtone.sources.tables import FEED_SCHEMAS, stream_table
-from threadtone.storage.append_tables import AppendTables, Table
-from threadtone.storage.files import read_parquet
-from threadtone.storage.scratch import materialize
+from threadtone.plans.loads import Labeller, LoadJob, count_responses, of_runs
+from threadtone.plans.platforms import DAILY_LIMITS, Limits, Platform
+from threadtone.sources.tables import stream_table
+from threadtone.storage.scratch import Workspace
 from threadtone.streaming.batches import run_batches
 from threadtone.warehouse.store import Warehouse
 
-# Which load took which file with responses of which run.
-_ARRIVALS = Table(
-    "arrivals", "run_at TIMESTAMP, run_kind STRING, feed STRING, source_file STRING, load_id STRING", "run_at"
-)
-
 
 def _responses(job: LoadJob, data_dir: str) -> DataFrame:
     """All feeds as one stream, so that a batch holds the searches and the comments of the same runs."""
-    source_file = F.col("_metadata.file_path").alias("source_file")
     streams = (
-        stream_table(job.warehouse.spark, data_dir, feed).select(
-            "run_at", source_file, F.lit(feed).alias("feed"), F.struct("*").alias(feed)
-        )
+        stream_table(job.warehouse.spark, data_dir, feed).select("run_at", F.struct("*").alias(feed))
         for feed in job.platform.feeds
     )
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), streams)
 
 
-def _earlier_parts(log: AppendTables, load_id: str) -> list[Row]:
-    """The files, with their feed and load, in which earlier batches brought parts of the same runs; usually none."""
-    earlier = [other for other in log.load_ids(_ARRIVALS) if other < load_id]
-    if not earlier:
-        return []
-    related = log.read(_ARRIVALS, earlier).join(log.read(_ARRIVALS, [load_id]), "run_at", "left_semi")
-    return related.select("source_file", "feed", "load_id").distinct().collect()
-
-
-def _load_batch(job: LoadJob, log: AppendTables, batch: DataFrame, load_id: str) -> None:
-    # Every use of the batch itself would read all columns of all feeds again.
-    batch = materialize(batch, partition_by=["feed"])
-    arrivals = batch.withColumns({"run_kind": F.col(job.platform.search_feed)["run_kind"], "load_id": F.lit(load_id)})
-    log.append(_ARRIVALS, _ARRIVALS.conform(arrivals).distinct(), load_id)
-
-    feeds, parts = {}, _earlier_parts(log, load_id)
-    for feed in job.platform.feeds:
-        paths = [unquote(part.source_file) for part in parts if part.feed == feed]
-        arriving = batch.where(F.col("feed") == feed).select(f"{feed}.*")
-        feeds[feed] = arriving.unionByName(read_parquet(log.spark, FEED_SCHEMAS[feed], paths))
-
-    own_runs = log.read(_ARRIVALS).where(F.col("run_kind") == job.run_kind)
-    runs = own_runs.join(log.read(_ARRIVALS, [load_id]), "run_at", "left_semi").select("run_at")
-    if not runs.isEmpty():
-        job.load(feeds, runs, load_id, sorted({part.load_id for part in parts}))
-
-
-def daily_increment(platform: Platform, data_dir: str, warehouse: Warehouse, labeller: Labeller) -> None:
+def _load_batch(job: LoadJob, data_dir: str, batch: DataFrame, load_id: str) -> None:
+    landed = job.read_feeds(data_dir)
+    with Workspace(job.warehouse.spark) as workspace:
+        # Every use of the batch itself would read all columns of all feeds again.
+        own = workspace.store(batch.join(workspace.store(job.own_runs(landed)), "run_at", "left_semi"))
+        per_feed = {feed: own.select(f"{feed}.*").where(F.isnotnull("response_id")) for feed in landed}
+        arriving = job.with_own_searches(per_feed)
+        runs = workspace.store(count_responses(arriving))
+        if runs.isEmpty():
+            return
+        in_parts = count_responses(of_runs(landed, runs)).join(runs, ["run_at", "responses"], "left_anti")
+        other_parts = of_runs(landed, workspace.store(in_parts))
+        job.load({feed: arriving[feed].unionByName(other_parts[feed]) for feed in landed}, runs, load_id)
+
+
+def daily_increment(
+    platform: Platform, data_dir: str, warehouse: Warehouse, labeller: Labeller, limits: Limits = DAILY_LIMITS
+) -> None:
     """Load the platform's 'daily' runs from the files that have landed since the last call, then stop.
 
-    If a run arrives in parts, in any order, each later part is read together with the earlier ones, and the posts
-    and comments that were not stored yet are added. Responses that are delivered again add nothing.
+    If a run arrives in parts, in any order, each part is read together with the others that have landed, and the
+    posts and comments that were not stored yet are added. Responses that are delivered again add nothing.
     """
-    job = LoadJob(platform, "daily", warehouse, labeller)
-    log = AppendTables(warehouse.spark, f"{warehouse.folder}/streams/{job.name}")
+    job = LoadJob(platform, "daily", warehouse, labeller, limits)
 
     def load_batch(batch: DataFrame, batch_name: str) -> None:
-        _load_batch(job, log, batch, f"{job.name}-{batch_name}")
+        _load_batch(job, data_dir, batch, f"{job.name}-{batch_name}")
 
-    run_batches(_responses(job, data_dir), f"{log.folder}/checkpoint", load_batch)
+    run_batches(_responses(job, data_dir), f"{warehouse.folder}/streams/{job.name}/checkpoint", load_batch)

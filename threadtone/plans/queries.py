@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from threadtone.labelling.context import with_model_input
 from threadtone.labelling.language import LanguageDetector
-from threadtone.labelling.sentiment import LexiconScorer
+from threadtone.labelling.pretrained import pretrained_scorer, supplied_model
+from threadtone.labelling.sentiment import LexiconScorer, Scorer
 from threadtone.learning.holdout import is_held_out
 from threadtone.operators.ranking import first_per
 from threadtone.plans import daily, loads
@@ -13,17 +14,19 @@ from threadtone.plans.platforms import REDDIT, YOUTUBE, last_of_run
 from threadtone.reports.posts import by_origin
 from threadtone.reports.sentiment import weekly_rhythm
 from threadtone.sources import reddit
-from threadtone.sources.tables import read_tables
+from threadtone.sources.tables import read_table, read_tables
 from threadtone.storage.scratch import materialize
 from threadtone.warehouse import views
 from threadtone.warehouse.loading import load_comment_records
+from threadtone.warehouse.queries import SECOND_LOAD_START
 from threadtone.warehouse.schema import POST_DIM
 from threadtone.warehouse.store import Warehouse, scratch_warehouse
 
 
-def _train_labeller(spark: SparkSession, data_dir: str) -> loads.Labeller:
-    records, labels, lexicon = read_tables(spark, data_dir, "comment_records", "comment_labels", "sentiment_lexicon")
-    return loads.Labeller(LanguageDetector.train(records.where(~is_held_out()), labels), LexiconScorer(lexicon))
+def _train_labeller(spark: SparkSession, data_dir: str, scorer: Scorer | None = None) -> loads.Labeller:
+    records, labels = read_tables(spark, data_dir, "comment_records", "comment_labels")
+    scorer = scorer or LexiconScorer(read_table(spark, data_dir, "sentiment_lexicon"))
+    return loads.Labeller(LanguageDetector.train(records.where(~is_held_out()), labels), scorer)
 
 
 def _stored_comments(warehouse: Warehouse) -> DataFrame:
@@ -70,6 +73,15 @@ def posts_only_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return views.with_time(warehouse, posts, "post_id").select(*posts.columns, "day_of_week", "time")
 
 
+def full_history_load(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Load every run and result page of both platforms with the supplied model, in two steps, and sum up each post."""
+    warehouse = scratch_warehouse(spark)
+    labeller = _train_labeller(spark, data_dir, pretrained_scorer(spark, supplied_model(spark, data_dir, model_dir)))
+    for before in (SECOND_LOAD_START, None):
+        loads.history_load(data_dir, warehouse, labeller, before=before)
+    return views.post_sightings(warehouse)
+
+
 def warehouse_weekly_rhythm(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the labelled comments of both platforms, and report from the star schema how each hour of the week feels."""
     warehouse = scratch_warehouse(spark)

@@ -74,7 +74,7 @@ def term_yield(reddit_searches: DataFrame, youtube_searches: DataFrame) -> DataF
 
 def unfetched_comments(trees: DataFrame, threads: DataFrame, replies: DataFrame) -> DataFrame:
     """Per run and post, how many comments were ``fetched``, and how many stayed behind stubs or the reply limit."""
-    on_reddit = reddit.last_readable_trees(trees, tree_size("comments_json")).select(
+    on_reddit = reddit.last_readable_trees(trees, tree_size).select(
         F.lit(REDDIT).alias("platform_id"), "run_at", "post_id", "content.*"
     )
     landed = youtube.reply_lists(replies).select("thread_id", "run_at", item_count("replies").alias("landed"))

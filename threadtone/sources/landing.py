@@ -4,7 +4,7 @@ from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from threadtone.functions.json_objects import element_count, if_of_type, json_type, with_members
 from threadtone.functions.times import parse_iso_time
@@ -54,10 +54,17 @@ def classify_lines(lines: DataFrame) -> DataFrame:
 
 
 def _as_responses(lines: DataFrame, feed: str) -> DataFrame:
-    """Accepted lines as rows of their feed's table; a value of the wrong type becomes null."""
+    """Accepted lines as rows of their feed's table; a value or an item of the wrong type becomes null."""
     schema = StructType.fromDDL(FEED_SCHEMAS[feed])
-    as_landed = StructType([StructField(_LANDED_KEYS.get(field.name, field.name), field.dataType) for field in schema])
-    return lines.select(F.inline(F.array(F.from_json("readable", as_landed, {"timeZone": "UTC"})))).toDF(*schema.names)
+    # Spark gives up a whole array for one mistyped element, so items are first taken as text and then parsed singly.
+    types = {field.name: ArrayType(StringType()) if field.name == "items" else field.dataType for field in schema}
+    as_landed = StructType([StructField(_LANDED_KEYS.get(name, name), kind) for name, kind in types.items()])
+    responses = lines.select(F.inline(F.array(F.from_json("readable", as_landed, {"timeZone": "UTC"})))).toDF(*types)
+    if "items" not in types:
+        return responses
+    item_type = schema["items"].dataType.elementType
+    items = F.transform("items", lambda item: F.when(item.startswith("{"), F.from_json(item, item_type)))
+    return responses.withColumn("items", items)
 
 
 def ingest_lines(lines: DataFrame, data_dir: str, load_id: str) -> DataFrame:

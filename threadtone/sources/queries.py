@@ -46,7 +46,7 @@ def youtube_videos_extract(spark: SparkSession, data_dir: str) -> DataFrame:
 def youtube_videos_all_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The videos of the run's day on all reachable pages of each YouTube search, ranked across pages."""
     videos = youtube.extract_videos_of_all_pages(read_table(spark, data_dir, "youtube_search"))
-    return videos.drop("run_kind", "body", "url", "score")
+    return videos.drop("response_id", "run_kind", "body", "url", "score")
 
 
 def youtube_comments_extract(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -37,10 +37,12 @@ SCHEMAS = {
     "search_terms": "term_id BIGINT, plan_id BIGINT, kind STRING, list_pos INT, term STRING, topic STRING",
     "sentiment_lexicon": "word STRING, polarity INT, lang STRING",
     "subject_words": "word STRING, kind STRING, subject STRING",
+    "sentiment_model": "file_name STRING, content BINARY",
 }
 
 # By default, a stream skips files whose modification time lies more than a week before the newest one.
 FILE_STREAM_OPTIONS = {"maxFileAge": "36500d"}
+_BATCH_BYTES = 256 << 30
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -60,11 +62,11 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
-    """A table as a stream of its files, oldest first. By default a batch takes every file that has landed."""
+    """A table as a stream of its files, oldest first. By default a batch takes as many as fit into 256 GiB."""
     path, schema = table_path(data_dir, name), StructType.fromDDL(SCHEMAS[name])
     if files.is_file(spark, path):
         # A file stream takes a folder or a pattern, so a lone file is named by a pattern that matches only it.
         path = f"{data_dir}/{{{name}.parquet}}"
-    options = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
+    options = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": _BATCH_BYTES}
     reader = spark.readStream.schema(schema).options(**FILE_STREAM_OPTIONS, **options)
     return reader.parquet(path).selectExpr(*schema.names)

@@ -1,6 +1,10 @@
-"""Append-only tables as folders of Parquet files: ``<table>/load=<load id>/``."""
+"""Append-only tables as folders of Parquet files: ``<table>/load=<load id>/``.
 
-from collections.abc import Sequence
+A rewrite replaces some loads by one new folder, ``load=rewrite-<number>``, which lists them and keeps each row's load
+in a column. Readers switch to it the moment it appears. The replaced folders then move to ``retired/<table>/``.
+"""
+
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +13,11 @@ from pyspark.sql.types import StructType
 
 from threadtone.storage import files
 
+ORIGIN = "origin_load"
+
 _LOAD_PREFIX = "load="
+_REWRITE_PREFIX = "load=rewrite-"
+_HELD_LOADS = "_loads"
 
 
 @dataclass(frozen=True)
@@ -44,22 +52,69 @@ class AppendTables:
 
     def load_ids(self, table: Table) -> list[str]:
         """The loads that have added rows to a table."""
-        return [name.removeprefix(_LOAD_PREFIX) for name in files.list_names(self.spark, self.path(table))]
+        return sorted(self._homes(table))
 
     def append(self, table: Table, rows: DataFrame, load_id: str, files_per_run: bool = False) -> None:
         """Add rows in files sorted by the table's key, unless there are none or this load has added its own.
 
         ``files_per_run`` keeps each ``version`` of an unpartitioned table in files of its own.
         """
+        if load_id in self._homes(table):
+            return
         rows, folders = table.conform(rows), list(table.partition_by)
         if files_per_run:
             rows, folders = rows.withColumn("run", F.unix_micros("version")).hint("rebalance", "run"), ["run"]
         target = f"{self.path(table)}/{_LOAD_PREFIX}{load_id}"
         files.write_once(rows.sortWithinPartitions(*folders, table.sort_key), target, folders)
 
-    def read(self, table: Table, load_ids: Sequence[str] | None = None) -> DataFrame:
+    def read(self, table: Table, load_ids: Collection[str] | None = None) -> DataFrame:
         """The rows of a table, or of some of its loads; none if it does not exist yet."""
-        wanted = [load_id for load_id in self.load_ids(table) if load_ids is None or load_id in load_ids]
-        paths = [f"{self.path(table)}/{_LOAD_PREFIX}{load_id}" for load_id in wanted]
+        return self.read_with_origin(table, load_ids).drop(ORIGIN)
+
+    def read_with_origin(self, table: Table, load_ids: Collection[str] | None = None) -> DataFrame:
+        """Like :meth:`read`, with the load that added each row as ``origin_load``."""
+        homes = self._homes(table)
+        wanted = homes.keys() if load_ids is None else homes.keys() & load_ids
+        folders = {homes[load_id] for load_id in wanted}
+        paths = [f"{self.path(table)}/{name}" for name in sorted(folders)]
         options = {"basePath": self.path(table)} if table.partition_by else {"recursiveFileLookup": True}
-        return files.read_parquet(self.spark, table.columns, paths, **options).selectExpr(*table.schema.names)
+        rows = files.read_parquet(self.spark, f"{table.columns}, {ORIGIN} STRING", paths, **options)
+        if paths:
+            folder = F.regexp_extract("_metadata.file_path", f".*/{_LOAD_PREFIX}([^/]*)", 1)
+            rows = rows.withColumn(ORIGIN, F.coalesce(ORIGIN, F.url_decode(F.regexp_replace(folder, "[+]", "%2B"))))
+        if any(home in folders and load_id not in wanted for load_id, home in homes.items()):
+            rows = rows.where(F.col(ORIGIN).isin(*wanted))
+        return rows.selectExpr(*table.schema.names, ORIGIN)
+
+    def rewrite(self, table: Table, load_ids: Collection[str], change: Callable[[DataFrame], DataFrame]) -> None:
+        """Replace the rows of these loads, and of those stored with them, by what ``change`` makes of them.
+
+        ``change`` passes ``origin_load`` on. A stop leaves either all the old rows in force or all the new ones, and
+        the loads still count as done. Nothing is deleted: empty :attr:`retired_folder` once no reader needs it.
+        """
+        homes = self._homes(table)
+        replaced = {homes[load_id] for load_id in load_ids}
+        if held := sorted(load_id for load_id, home in homes.items() if home in replaced):
+            rows = change(self.read_with_origin(table, held)).select(*table.schema.names, ORIGIN)
+            numbers = [int(name.rpartition("-")[2]) for name in homes.values() if name.startswith(_REWRITE_PREFIX)]
+            target = f"{self.path(table)}/{_REWRITE_PREFIX}{max(numbers, default=0) + 1:06d}"
+            in_order = rows.orderBy(*table.partition_by, table.sort_key)
+            files.write_once(in_order, target, table.partition_by, {_HELD_LOADS: "\n".join(held)}, even_if_empty=True)
+        for name in set(files.list_names(self.spark, self.path(table))) - set(self._homes(table).values()):
+            files.rename(self.spark, f"{self.path(table)}/{name}", f"{self.retired_folder}/{table.name}/{name}")
+
+    @property
+    def retired_folder(self) -> str:
+        """Where the files lie that rewrites have replaced."""
+        return f"{self.folder}/retired"
+
+    def _homes(self, table: Table) -> dict[str, str]:
+        """The folder that holds each load now."""
+        homes, names = {}, files.list_names(self.spark, self.path(table))
+        for name in names:
+            if name.startswith(_REWRITE_PREFIX):
+                held = files.read_text(self.spark, f"{self.path(table)}/{name}/{_HELD_LOADS}")
+                homes.update(dict.fromkeys(held.split("\n"), name))
+            else:
+                homes.setdefault(name.removeprefix(_LOAD_PREFIX), name)
+        return homes

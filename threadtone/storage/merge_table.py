@@ -3,17 +3,20 @@
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
+from operator import or_
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from threadtone.operators.partitioning import is_small
 from threadtone.storage import files
 
 # Column that tells a merge rule which increment a row came from; later increments have higher numbers.
 INCREMENT_NO = "_increment_no"
 
 _MAX_PENDING_INCREMENTS = 32
+_KEY_RANGES = 32
 _CHANGES, _COMPACTED = "changes", "compacted"
 
 MergeRule = Callable[[DataFrame, Sequence[str]], DataFrame]
@@ -31,6 +34,13 @@ def add_by_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in measures))
 
 
+def _in_ranges_of(rows: DataFrame, key: str) -> Column:
+    """A test that Parquet can answer from its statistics, and that every value which the rows have of a key passes."""
+    stretches = rows.select(key).distinct().repartitionByRange(_KEY_RANGES, key)
+    ranges = stretches.withColumn("part", F.spark_partition_id()).groupBy("part").agg(F.min(key), F.max(key)).collect()
+    return reduce(or_, (F.col(key).between(low, high) for _, low, high in ranges), F.lit(False))
+
+
 class _Part(NamedTuple):
     number: int
     kind: str
@@ -55,11 +65,16 @@ class MergeTable:
     rule: MergeRule = replace_by_key
 
     def read(self, among: DataFrame | None = None) -> DataFrame:
-        """The current rows; with ``among``, only those that match one of its rows, which hold key columns."""
+        """The current rows; with ``among``, only those that match one of its rows, which hold key columns.
+
+        Files are sorted by the first key, so a large table is then read only where ``among`` has values of it.
+        """
         parts = self._live_parts()
         scans = [self._scan(part.path).withColumn(INCREMENT_NO, F.lit(part.number)) for part in parts]
         rows = reduce(DataFrame.unionByName, scans or [self._scan()])
         if among is not None:
+            if parts and dict(rows.dtypes)[self.keys[0]] in ("string", "bigint") and not is_small(rows):
+                rows = rows.where(_in_ranges_of(among, self.keys[0]))
             rows = rows.join(among, among.columns, "left_semi")
         is_settled = all(part.kind == _COMPACTED for part in parts)
         return (rows if is_settled else self.rule(rows, self.keys)).select(self._scan().columns)
@@ -81,8 +96,14 @@ class MergeTable:
         """Rewrite the table as one folder of current rows, sorted by key, that any Parquet reader can use."""
         parts = self._live_parts()
         if parts and parts[-1].kind != _COMPACTED:
-            target = self._next_path(_COMPACTED, parts[-1].increment_id)
-            files.write_once(self.read().orderBy(*self.keys), target, even_if_empty=True)
+            self._replace_all(self.read())
+
+    def delete(self, *doomed: DataFrame) -> None:
+        """Rewrite the table without the rows that match a row of one of the given tables, if it has any."""
+        rows = self.read()
+        if any(not rows.join(keys, keys.columns, "left_semi").isEmpty() for keys in doomed):
+            left = reduce(lambda left, keys: left.join(keys, keys.columns, "left_anti"), doomed, rows)
+            self._replace_all(left.select(rows.columns))
 
     def superseded_folders(self) -> list[str]:
         """The folders that compaction has replaced, for a retention job to remove once their readers are done.
@@ -92,6 +113,10 @@ class MergeTable:
         live = self._live_parts()
         return [part.path for part in self._parts() if part not in live and part.increment_id != live[-1].increment_id]
 
+    def _replace_all(self, rows: DataFrame) -> None:
+        target = self._next_path(_COMPACTED, self._parts()[-1].increment_id)
+        files.write_once(rows.orderBy(*self.keys), target, even_if_empty=True)
+
     def _scan(self, *paths: str) -> DataFrame:
         return files.read_parquet(self.spark, self.columns, paths)
 

@@ -1,55 +1,34 @@
-"""Folding the append-only ``post_dim``, with its repeated rows and many small files, into one row per post.
-
-Each compaction writes a new generation from the previous one and the loads added since, and notes which loads it
-covers. A stop leaves the previous generation in force.
-"""
+"""Folding the append-only ``post_dim``, with its repeated rows and many small files, into one row per post."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threadtone.operators.ranking import best_with_totals
 from threadtone.operators.records import POST_KEY
-from threadtone.storage import files
-from threadtone.warehouse.schema import POST_DIM
+from threadtone.warehouse.schema import COMPACTED_POSTS
 from threadtone.warehouse.store import Warehouse
 
-_COLUMNS = f"{POST_DIM.columns}, superseded_rows BIGINT"
-_COVERED_LOADS = "_covered_loads"
-
-
-def _folder(warehouse: Warehouse) -> str:
-    return f"{warehouse.folder}/current/post_dim"
 
+def _is_compact(posts: DataFrame) -> bool:
+    return posts.where(F.isnull("superseded_rows")).isEmpty()
 
-def _latest_generation(warehouse: Warehouse) -> tuple[DataFrame, set[str]]:
-    """The rows of the last compaction, and the loads that it covers."""
-    spark, folder = warehouse.spark, _folder(warehouse)
-    paths = [f"{folder}/{name}" for name in files.list_names(spark, folder)[-1:]]
-    covered = {load for path in paths for load in files.read_text(spark, f"{path}/{_COVERED_LOADS}").split("\n")}
-    return files.read_parquet(spark, _COLUMNS, paths), covered
 
-
-def _fold_in(warehouse: Warehouse, compacted: DataFrame, load_ids: set[str]) -> DataFrame:
-    appended = warehouse.read(POST_DIM, sorted(load_ids)).withColumn("superseded_rows", F.lit(0))
+def _fold(posts: DataFrame) -> DataFrame:
     latest_then_first = F.struct("version", F.bitwise_not("seq"))
-    superseded = F.sum(F.col("superseded_rows") + 1) - 1
-    return best_with_totals(compacted.unionByName(appended), POST_KEY, latest_then_first, superseded_rows=superseded)
+    superseded = F.sum(F.coalesce("superseded_rows", F.lit(0)) + 1) - 1
+    return best_with_totals(posts, POST_KEY, latest_then_first, superseded_rows=superseded)
 
 
 def current_post_rows(warehouse: Warehouse) -> DataFrame:
     """Each post's current row, with the number of its ``superseded_rows``; a plain scan right after a compaction."""
-    compacted, covered = _latest_generation(warehouse)
-    new_loads = set(warehouse.load_ids(POST_DIM)) - covered
-    return _fold_in(warehouse, compacted, new_loads) if new_loads else compacted
+    posts = warehouse.read(COMPACTED_POSTS)
+    return posts if _is_compact(posts) else _fold(posts)
 
 
 def compact_posts(warehouse: Warehouse) -> None:
-    """Store the current rows in a few files sorted by post, unless no load was added since the last time."""
-    compacted, covered = _latest_generation(warehouse)
-    if new_loads := set(warehouse.load_ids(POST_DIM)) - covered:
-        all_loads = sorted(covered | new_loads)
-        files.write_once(
-            _fold_in(warehouse, compacted, new_loads).orderBy(*POST_KEY),
-            f"{_folder(warehouse)}/after-{len(all_loads):09d}-loads",
-            notes={_COVERED_LOADS: "\n".join(all_loads)},
-        )
+    """Make ``post_dim`` its current rows, in a few files sorted by post, unless it is that already.
+
+    A stop leaves the table as it was. Later loads are appended as before.
+    """
+    is_compact = _is_compact(warehouse.read(COMPACTED_POSTS))
+    warehouse.rewrite(COMPACTED_POSTS, [] if is_compact else warehouse.load_ids(COMPACTED_POSTS), _fold)

@@ -34,7 +34,8 @@ def append_posts(warehouse: Warehouse, posts: DataFrame, load_id: str) -> None:
 def append_comments(warehouse: Warehouse, comments: DataFrame, load_id: str) -> None:
     """Add labelled comment records to their four tables. They are read once per table, so materialize them first.
 
-    The fact goes last, so that every fact that a reader sees has its dimension rows.
+    A user who returns gets a row with the same id and a fresh version. The fact goes last, so that every fact that
+    a reader sees has its dimension rows.
     """
     if comments.isEmpty():
         return
@@ -42,7 +43,7 @@ def append_comments(warehouse: Warehouse, comments: DataFrame, load_id: str) ->
     user_ids = UserIds.assign(rows.user_rows(comments), warehouse.read(USER_DIM))
     warehouse.append(COMMENT_DIM, user_ids.correct(rows.comment_rows(comments)), load_id)
     _append_new_times(warehouse, comments, f"{load_id}-comments")
-    warehouse.append(USER_DIM, user_ids.users.where("is_new"), load_id)
+    warehouse.append(USER_DIM, user_ids.users.where("is_new OR has_returned"), load_id)
     warehouse.append(SENTIMENT_FACT, rows.fact_rows(comments), load_id)
 
 

@@ -1,5 +1,7 @@
 """The warehouse queries. Those that store rows do so in a new warehouse and return what they read back from it."""
 
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,10 +9,25 @@ from threadtone.labelling.sentiment import LexiconScorer
 from threadtone.operators.records import distinct_records, with_labels
 from threadtone.sources.tables import read_table, read_tables
 from threadtone.storage.scratch import materialize
-from threadtone.warehouse import audits, compaction, database, history, loading, recovery, rows, upserts, validation
-from threadtone.warehouse.schema import COMMENT_DIM, COMMENT_HISTORY, POST_DIM, SENTIMENT_FACT, TIME_DIM
+from threadtone.warehouse import (
+    audits,
+    compaction,
+    delivery,
+    history,
+    loading,
+    purge,
+    recovery,
+    rows,
+    upserts,
+    validation,
+)
+from threadtone.warehouse.database import Database
+from threadtone.warehouse.schema import COMMENT_DIM, COMMENT_HISTORY, POST_DIM, SENTIMENT_FACT, TIME_DIM, USER_DIM
 from threadtone.warehouse.store import scratch_warehouse
 
+# Queries that load in two steps take the runs before this time first.
+SECOND_LOAD_START = datetime(2024, 12, 16, tzinfo=UTC)
+
 _BACKLOG = "backlog"
 _BACKLOG_INCREMENTS = 3
 
@@ -43,7 +60,30 @@ def late_label_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def database_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the posts to the configured relational database and confirm what arrived."""
     posts = distinct_records(read_table(spark, data_dir, "post_records"))
-    return database.deliver_posts(database.Database.from_settings(spark), posts, _BACKLOG)
+    return delivery.deliver_posts(Database.from_settings(spark), posts)
+
+
+def database_star_append(spark: SparkSession, data_dir: str, database: Database | None = None) -> DataFrame:
+    """Append posts and labelled comments, in two loads, to the star schema that a database already has."""
+    database, warehouse = database or Database.from_settings(spark), scratch_warehouse(spark)
+    posts, records, labels = read_tables(spark, data_dir, "post_records", "comment_records", "comment_labels")
+    is_early = F.col("run_at") < SECOND_LOAD_START
+    for load_id, is_due in (("early", is_early), ("late", ~is_early)):
+        loading.load_post_records(warehouse, posts.where(is_due), load_id)
+        delivery.publish(database, warehouse, (POST_DIM, TIME_DIM))
+        loading.load_comment_records(warehouse, records.where(is_due), labels, load_id)
+        delivery.publish(database, warehouse, (COMMENT_DIM, TIME_DIM, USER_DIM, SENTIMENT_FACT))
+    return delivery.delivered_items(database, delivery.time_span(warehouse.read(TIME_DIM)))
+
+
+def removed_content_purge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load posts and comments, erase those that were removed at the source, and list what is still stored."""
+    warehouse = scratch_warehouse(spark)
+    posts, records, labels = read_tables(spark, data_dir, "post_records", "comment_records", "comment_labels")
+    loading.load_post_records(warehouse, posts, _BACKLOG)
+    loading.load_comment_records(warehouse, records, labels, _BACKLOG)
+    purge.purge_removed(warehouse, posts, records)
+    return purge.inventory(warehouse)
 
 
 def time_dim_build(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,6 +16,8 @@ POST_DIM = Table(
     "time_id BIGINT, version TIMESTAMP, seq BIGINT",
     "post_id",
 )
+# The same table with the column that only its compacted rows have.
+COMPACTED_POSTS = Table("post_dim", f"{POST_DIM.columns}, superseded_rows BIGINT", "post_id")
 COMMENT_DIM = Table(
     "comment_dim",
     "comment_id STRING, post_id STRING, user_id BIGINT, username STRING, platform_id INT, parent_comment_id STRING, "

@@ -1,12 +1,13 @@
 """The star schema in a folder."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from threadtone.storage import files
 from threadtone.storage.append_tables import AppendTables
 from threadtone.storage.scratch import new_output_folder
 from threadtone.warehouse.rows import platform_rows
-from threadtone.warehouse.schema import PLATFORM_DIM, STAR_SCHEMA
+from threadtone.warehouse.schema import PLATFORM_DIM, STAR_SCHEMA, USER_DIM
 
 
 class Warehouse(AppendTables):
@@ -23,10 +24,14 @@ class Warehouse(AppendTables):
         if not self.load_ids(PLATFORM_DIM):
             self.append(PLATFORM_DIM, platform_rows(self.spark), "platforms")
 
+    def current_users(self) -> DataFrame:
+        """Each user once, with the latest ``version``."""
+        return self.read(USER_DIM).groupBy("user_id", "username", "platform_id").agg(F.max("version").alias("version"))
+
     def create_views(self) -> None:
-        """Make the star schema available to ``spark.sql`` under the names of its tables."""
+        """Make the star schema available to ``spark.sql`` under the names of its tables, with each user once."""
         for table in STAR_SCHEMA:
-            self.read(table).createOrReplaceTempView(table.name)
+            (self.current_users() if table == USER_DIM else self.read(table)).createOrReplaceTempView(table.name)
 
 
 def scratch_warehouse(spark: SparkSession) -> Warehouse:

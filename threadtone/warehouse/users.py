@@ -29,29 +29,33 @@ class UserIds:
         in every later load, because stored users never give up an id.
         """
         account = F.struct(*_ACCOUNT)
-        holders, by_attempt = stored.select("user_id", account.alias("holder")).dropDuplicates(["user_id"]), []
+        holders = stored.groupBy("user_id").agg(F.min(account).alias("holder"), F.max("version").alias("last_stored"))
+        by_attempt = []
         for attempt in count():
             owner = F.coalesce("holder", F.min(account).over(Window.partitionBy("user_id")))
             probed = materialize(
                 accounts.withColumn("user_id", identifiers.user_id("platform_id", "username", attempt))
                 .join(holders, "user_id", "left")
                 .withColumns({"is_new": F.isnull("holder"), "is_settled": owner == account})
-                .drop("holder")
+                .withColumn("has_returned", F.col("version") > F.col("last_stored"))
+                .drop("holder", "last_stored")
             )
             by_attempt.append(probed.where("is_settled"))
             accounts = probed.where(~F.col("is_settled"))
             if accounts.isEmpty():
                 return cls(by_attempt)
-            holders = holders.unionByName(by_attempt[-1].where("is_new").select("user_id", account.alias("holder")))
+            newcomers = by_attempt[-1].where("is_new").select("user_id", account.alias("holder"))
+            holders = holders.unionByName(newcomers, allowMissingColumns=True)
 
     @property
     def users(self) -> DataFrame:
-        """All the accounts, with their ``user_id`` and ``is_new``."""
+        """All the accounts, with their ``user_id``, ``is_new``, and ``has_returned`` if seen in a later run."""
         return reduce(DataFrame.unionByName, self.by_attempt)
 
     def correct(self, rows: DataFrame) -> DataFrame:
         """Replace the first hash in ``user_id`` for the few accounts that could not keep it. Usually this is free."""
         for displaced in self.by_attempt[1:]:
-            joined = lookup(rows, displaced.select(*_ACCOUNT, F.col("user_id").alias("_assigned")), _ACCOUNT)
+            assigned = displaced.select(*_ACCOUNT, F.col("user_id").alias("_assigned"))
+            joined = lookup(rows, assigned, _ACCOUNT, salt_by="comment_id")
             rows = joined.withColumn("user_id", F.coalesce("_assigned", "user_id")).drop("_assigned")
         return rows
