@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from threadtone.graphs.components import connected_groups
 from threadtone.llm.documents import row_key, select_once, whole_text
 from threadtone.llm.metric_join import MetricJoin
-from threadtone.llm.shingles import Shingling, find_blocks
+from threadtone.llm.shingles import Shingling, find_blocks, row_node
 from threadtone.operators.joins import lookup
 from threadtone.operators.partitioning import spread
 from threadtone.operators.ranking import first_per
@@ -17,15 +17,13 @@ from threadtone.storage.scratch import Workspace, materialize
 
 def _distinct_sets(texts: DataFrame, shingling: Shingling, workspace: Workspace) -> tuple[DataFrame, DataFrame]:
     """Each row with the ``node`` of its set, and each set that is not empty with one of its rows and its ``copies``."""
-    # Hashing one 64-bit number never makes two equal, and puts the nodes in random order.
-    numbered = shingling.with_sketches(spread(texts)).withColumn("node", F.xxhash64(F.monotonically_increasing_id()))
-    sketches = workspace.store(numbered)
-    classes = sketches.where("n_shingles > 0").groupBy("digest").agg(F.min("node").alias("first"), F.count("*").alias("copies"))
-    classes = workspace.store(classes)
-    rows = lookup(sketches.drop("bands"), classes, ["digest"], salt_by="node")
-    rows = workspace.store(rows.selectExpr("key", "n_shingles", "coalesce(first, node) AS node", "copies"))
-    sets = sketches.join(classes.selectExpr("first AS node", "copies"), "node").select("node", "key", "copies", "bands")
-    return rows, workspace.replace(sketches, sets)
+    sketches = workspace.store(shingling.with_sketches(spread(texts)).withColumn("row", F.monotonically_increasing_id()))
+    with_words = sketches.where(F.isnotnull("digest"))
+    copies = with_words.groupBy("digest").agg(F.count("*").alias("copies"))
+    sets = workspace.store(first_per(with_words, ["digest"], "row").join(copies, "digest").withColumn("node", row_node()))
+    rows = lookup(sketches, sets.select("digest", "node", "copies"), ["digest"], salt_by="row")
+    rows = rows.select("key", "n_shingles", F.coalesce("node", row_node()).alias("node"), "copies")
+    return workspace.replace(sketches, rows), sets
 
 
 def _groups(docs: DataFrame, words: int, threshold: float, count_links: bool) -> DataFrame:

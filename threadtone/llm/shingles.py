@@ -95,18 +95,22 @@ class Shingling:
         return map_texts(rows, lambda: self._sketch, f"n_shingles BIGINT, digest BINARY, {bands}")
 
 
+def row_node() -> Column:
+    """The node of a numbered ``row``. Hashing one 64-bit number never makes two equal, and gives a random order."""
+    return F.xxhash64("row")
+
+
 def find_blocks(sets: DataFrame, workspace: Workspace) -> DataFrame:
-    """From rows of a ``node`` and its ``bands``, the ``block`` of each node that may be similar to another."""
-    bands = sets.select("node", F.posexplode("bands").alias("band", "own"))
-    signed = bands.select("node", "band", "own.unchanged", F.explode("own.signatures").alias("signature"))
-    counts = signed.groupBy("signature").count()
-    shared = workspace.store(counts.where(F.col("count") > 1))
+    """From a numbered ``row`` with ``bands`` per set, the ``block`` of each ``node`` that may be similar to another."""
+    bands = sets.select("row", F.posexplode("bands").alias("band", "own"))
+    signed = bands.select("row", "band", "own.unchanged", F.explode("own.signatures").alias("signature"))
+    shared = workspace.store(signed.groupBy("signature").count().where(F.col("count") > 1))
     rarest_first = F.sort_array(F.collect_list(F.struct("count", "signature")))["signature"]
-    found = lookup(signed, shared, ["signature"], "inner", salt_by="node").groupBy("node", "band", "unchanged")
+    found = lookup(signed, shared, ["signature"], "inner", salt_by="row").groupBy("row", "band", "unchanged")
     # A similar set shares so many signatures that the commonest ``unchanged - 1`` can be left out.
     telling = F.slice(rarest_first, 1, F.greatest(F.count("*") - F.col("unchanged") + 1, F.lit(0)).cast("int"))
-    chosen = found.agg(telling.alias("signatures")).select("node", F.explode("signatures").alias("signature"))
+    chosen = found.agg(telling.alias("own")).select(row_node().alias("source"), F.explode("own").alias("signature"))
     chosen = workspace.replace(shared, chosen)
-    leaders = chosen.groupBy("signature").agg(F.min("node").alias("target"))
-    edges = lookup(chosen, leaders, ["signature"], salt_by="node").selectExpr("node AS source", "target")
+    leaders = chosen.groupBy("signature").agg(F.min("source").alias("target"))
+    edges = lookup(chosen, leaders, ["signature"], salt_by="source")
     return connected_groups(edges.where("source != target"), workspace).toDF("node", "block")
