@@ -73,8 +73,9 @@ def test_regions_and_tiles_lose_no_pair_and_meet_none_twice(spark, count_links):
     sets = sliding + dense
     members = [(0, node, 1, sorted(own)) for node, own in enumerate(sets)]
     table = spark.createDataFrame(members, "region BIGINT, node BIGINT, copies BIGINT, shingles ARRAY<BIGINT>")
+    join = MetricJoin(Fraction(9, 10), count_links, leaf_size=20, tile_size=16)
     with Workspace(spark) as workspace:
-        edges = MetricJoin(Fraction(9, 10), count_links, leaf_size=20, tile_size=16).connections(table, workspace).collect()
+        edges = join.connections(table, workspace).collect()
     links = _links(sets, 90)
     assert _components(len(sets), [edge[:2] for edge in edges]) == _components(len(sets), links)
     if count_links:

@@ -46,7 +46,9 @@ def test_neighbours_in_the_suffix_array_reveal_every_repeat(text, length):
     windows = [text[at : at + length] if is_start[at] else None for at in range(len(text))]
     is_repeated, is_first = compare_windows(np.frombuffer(text.encode(), np.uint8), is_start, length)
     assert is_repeated.tolist() == [window is not None and windows.count(window) > 1 for window in windows]
-    assert is_first.tolist() == [window is not None and windows.index(window) == at for at, window in enumerate(windows)]
+    assert is_first.tolist() == [
+        window is not None and windows.index(window) == at for at, window in enumerate(windows)
+    ]
 
 
 def test_removal_equals_brute_force(spark, rows):
@@ -67,7 +69,9 @@ def test_what_is_left_is_valid_text_and_blank_documents_go(spark):
     docs = documents(spark, rows)
     left = repeats.drop_repeats(docs)
     assert left.columns == docs.columns
-    assert bag(left, "doc_id", "text", "repeats") == Counter((*row, "extra") for row in [(1, "ab"), (2, "cd"), *rows[3:]])
+    assert bag(left, "doc_id", "text", "repeats") == Counter(
+        (*row, "extra") for row in [(1, "ab"), (2, "cd"), *rows[3:]]
+    )
 
 
 def test_the_query_summarises_the_removal(spark, sample_dir, sample_rows):

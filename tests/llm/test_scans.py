@@ -54,7 +54,9 @@ def test_known_shapes_equal_plain_patterns(spark, rows):
 @pytest.mark.parametrize("characters", secrets.CHARACTER_CLASSES, ids=lambda characters: characters.name)
 def test_incremental_entropy_equals_counting_each_window(spark, characters):
     draw = random.Random(4)
-    values = ["".join(draw.choices(characters.alphabet[:size], k=characters.window + size - 1)) for size in range(1, 70)]
+    values = [
+        "".join(draw.choices(characters.alphabet[:size], k=characters.window + size - 1)) for size in range(1, 70)
+    ]
     table = spark.createDataFrame([[value] for value in values], "value STRING")
     for value, peak in table.select("value", secrets.peak_entropy(F.col("value"), characters)).collect():
         assert peak == pytest.approx(_peak_entropy(value, characters.window), abs=1e-6)
@@ -92,7 +94,9 @@ def test_the_secret_query_counts_and_digests_the_known_shapes(spark, sample_dir,
         listed = ",".join(":".join(map(str, span)) for span in spans)
         return doc_id, *(listed.count(kind) for kind in _SHAPES), hashlib.sha256(listed.encode()).hexdigest()
 
-    assert bag(queries.secret_findings(spark, sample_dir).drop("spans")) == Counter(summary(*row) for row in sample_rows)
+    assert bag(queries.secret_findings(spark, sample_dir).drop("spans")) == Counter(
+        summary(*row) for row in sample_rows
+    )
 
 
 def test_a_licence_is_known_however_it_is_laid_out_but_not_with_other_terms(spark):
@@ -108,7 +112,9 @@ def test_a_licence_is_known_however_it_is_laid_out_but_not_with_other_terms(spar
             ["BSD-3-Clause", "LicenseRef-All-Rights-Reserved"],
         ),
         full["BSD-2-Clause"]: ("BSD-2-Clause", ["BSD-2-Clause"]),
-        f"Some code.\n\n{full['Apache-2.0']}\n\nMore code.\n// SPDX-License-Identifier: MIT": (None, ["Apache-2.0", "MIT"]),
+        f"Some code.\n\n{full['Apache-2.0']}\n\nMore code.\n// SPDX-License-Identifier: MIT": (
+            None, ["Apache-2.0", "MIT"]
+        ),
         "A poem.\nLICENCED UNDER CC BY-NC 4.0!": (None, ["CC-BY-NC-4.0"]),
         "It was never released under the MIT License.": (None, []),
     }
@@ -117,8 +123,15 @@ def test_a_licence_is_known_however_it_is_laid_out_but_not_with_other_terms(spar
 
 
 def test_every_row_is_scanned_against_the_wordings_given(spark, rows):
-    wordings = [("B", "released under the MIT licence"), ("A", "Released under the MIT License"), ("C", ""), ("D", None)]
-    found = licences.scan_licences(documents(spark, rows), spark.createDataFrame(wordings, "licence STRING, text STRING"))
+    wordings = [
+        ("B", "released under the MIT licence"),
+        ("A", "Released under the MIT License"),
+        ("C", ""),
+        ("D", None),
+    ]
+    found = licences.scan_licences(
+        documents(spark, rows), spark.createDataFrame(wordings, "licence STRING, text STRING")
+    )
     stated = ["A" * ("Released under the MIT License." in (text or "").split("\n")) for _, text in rows]
     assert bag(found, "doc_id", "array_join(notices, '')") == Counter(zip((doc_id for doc_id, _ in rows), stated))
 

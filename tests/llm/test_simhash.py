@@ -29,7 +29,9 @@ def _clustered_prints() -> list[int]:
 def test_a_fingerprint_is_the_weighted_vote_of_its_terms(spark):
     words = f"{prose(1, 300)} extraordinarily-long supercalifragilistic über".replace("-", " ").split()
     terms = spark.createDataFrame(Counter(words).items(), "term STRING, occurrences INT")
-    voters = terms.selectExpr("xxhash64(xxhash64(term) & -16L | least(length(term), 15))", "term", "occurrences").collect()
+    voters = terms.selectExpr(
+        "xxhash64(xxhash64(term) & -16L | least(length(term), 15))", "term", "occurrences"
+    ).collect()
     weighted = [(hashed, min(len(term), 15) * occurrences.bit_length()) for hashed, term, occurrences in voters]
     wanted = sum(1 << bit for bit in range(64) if sum(w if hashed >> bit & 1 else -w for hashed, w in weighted) > 0)
     docs = documents(spark, [(1, " ".join(words)), (2, "... " + ",\n".join(reversed(words)).upper())])

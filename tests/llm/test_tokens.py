@@ -52,7 +52,9 @@ def test_a_tokenizer_of_another_kind_is_refused():
 def test_encoding_equals_tiktoken_and_decoding_gives_the_text_back(spark, byte_level, rows, common_words):
     encoded = bpe.encode(documents(spark, rows), byte_level, common_words)
     ids = [tiktoken_encoding().encode_ordinary(text or "") for _, text in rows]
-    wanted = [(doc_id, struct.pack(f"<{len(own)}I", *own), (text or "").encode()) for (doc_id, text), own in zip(rows, ids)]
+    wanted = [
+        (doc_id, struct.pack(f"<{len(own)}I", *own), (text or "").encode()) for (doc_id, text), own in zip(rows, ids)
+    ]
     assert bag(bpe.decode(encoded.withColumn("ids", encoded.packed_ids), byte_level)) == Counter(wanted)
 
 
@@ -69,7 +71,9 @@ def test_decoding_takes_null_ids_and_refuses_unknown_ones(spark, byte_level):
 def test_the_round_trip_query_reports_digests(spark, sample_dir, sample_rows):
     def summary(doc_id, text):
         ids = tiktoken_encoding().encode_ordinary(text)
-        digests = (hashlib.sha256(content).hexdigest() for content in (struct.pack(f"<{len(ids)}I", *ids), text.encode()))
+        digests = (
+            hashlib.sha256(content).hexdigest() for content in (struct.pack(f"<{len(ids)}I", *ids), text.encode())
+        )
         return doc_id, len(ids), *digests
 
     assert bag(queries.bpe_round_trip(spark, sample_dir)) == Counter(summary(*row) for row in sample_rows)

@@ -107,6 +107,6 @@ def _wordings(licence: str) -> list[str]:
 
 
 def known_licences(spark: SparkSession) -> DataFrame:
-    """A ``licence`` and a ``text`` for each wording. Add rows for long licences in full, or for wordings of your own."""
+    """A ``licence`` and a ``text`` for each wording. Add rows for long licences in full, or for other wordings."""
     rows = [{"licence": licence, "text": text} for licence in {**_TEXTS, **_NAMES} for text in _wordings(licence)]
     return spark.createDataFrame(pa.Table.from_pylist(rows))

@@ -46,31 +46,32 @@ def canonical_lines(text: Column) -> Column:
 
 
 def _digest(lines: Column) -> Column:
-    """The digest of canonical lines, however they are wrapped. Beside other text, a reservation of rights is ignored."""
+    """The digest of canonical lines, however wrapped. Beside other text, a reservation of rights is ignored."""
     joined = F.replace(lines, F.lit("\n"))
-    return F.sha2(F.when(joined == _RESERVATION, _RESERVATION).otherwise(F.replace(joined, F.lit(_RESERVATION))), 256)
+    terms = F.when(joined == _RESERVATION, _RESERVATION).otherwise(F.replace(joined, F.lit(_RESERVATION)))
+    return F.unhex(F.sha2(terms, 256))
 
 
 def scan_licences(docs: DataFrame, licences: DataFrame | None = None) -> DataFrame:
     """Each row's ``doc_id``, ``canonical_sha256``, ``licence`` and ``notices``.
 
     ``licence`` is the known licence that the entire text equals, or null. ``notices`` lists, sorted, that licence and
-    those that an entire paragraph or line equals. A null or empty text has neither, and repeated rows each get a result.
+    those that an entire paragraph or line equals. A null or empty text has neither; repeated rows each get a result.
 
     ``licences`` has a ``licence`` and a ``text`` for each known wording, and defaults to :func:`known_licences`. Of
     two licences with the same wording, the first by name counts. Spark broadcasts their digests only if they are small.
     """
     wordings = known_licences(docs.sparkSession) if licences is None else licences
     wordings = wordings.select("licence", canonical_lines(whole_text()).alias("lines")).where(r"lines RLIKE '[^\n]'")
-    known = materialize(wordings.groupBy(_digest(F.col("lines")).alias("digest")).agg(F.min("licence").alias("licence")))
+    known = wordings.groupBy(_digest(F.col("lines")).alias("digest")).agg(F.min("licence").alias("licence"))
 
     texts = spread(docs.select(row_key(), whole_text())).select("key", canonical_lines(F.col("text")).alias("lines"))
     parts = F.array_remove(F.array_union(F.split("lines", "\n\n"), F.split("lines", "\n")), F.col("lines"))
     units = texts.select("key", F.posexplode_outer(F.array_prepend(parts, F.col("lines"))).alias("number", "unit"))
     digests = units.select("key", (F.col("number") == 0).alias("is_whole"), _digest(F.col("unit")).alias("digest"))
-    matched = lookup(digests, known, ["digest"], salt_by="key").where("is_whole OR licence IS NOT NULL")
-    found = matched.groupBy("key").agg(
-        F.expr("max(if(is_whole, digest, NULL)) AS canonical_sha256"),
+    matched = lookup(digests, materialize(known), ["digest"], salt_by="key")
+    found = matched.where("is_whole OR licence IS NOT NULL").groupBy("key").agg(
+        F.expr("lower(hex(max(if(is_whole, digest, NULL)))) AS canonical_sha256"),
         F.expr("max(if(is_whole, licence, NULL)) AS licence"),
         F.expr("sort_array(collect_set(licence)) AS notices"),
         F.expr("count_if(is_whole) AS copies"),

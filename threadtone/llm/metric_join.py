@@ -38,7 +38,8 @@ def _intersections(left: pa.ListArray, right: pa.ListArray, same: bool) -> np.nd
     codes = np.split(coded.indices.to_numpy(), [len(left.flatten())])
     is_shared = np.minimum(*(np.bincount(side, minlength=len(coded.dictionary)) for side in codes)) > same
     columns, width = np.where(is_shared, np.cumsum(is_shared) - 1, -1), is_shared.sum()
-    sides = [(len(sets), owners(offsets_of(sets.value_lengths())), columns[own]) for sets, own in zip((left, right), codes)]
+    rows = [owners(offsets_of(sets.value_lengths())) for sets in (left, right)]
+    sides = [(len(left), rows[0], columns[codes[0]]), (len(right), rows[1], columns[codes[1]])]
     sizes = np.zeros((len(left), len(right)), np.int64)
     for start in range(0, width, _SHINGLES_PER_PRODUCT):
         end, matrices = min(start + _SHINGLES_PER_PRODUCT, width), []

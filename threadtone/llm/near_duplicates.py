@@ -17,10 +17,12 @@ from threadtone.storage.scratch import Workspace, materialize
 
 def _distinct_sets(texts: DataFrame, shingling: Shingling, workspace: Workspace) -> tuple[DataFrame, DataFrame]:
     """Each row with the ``node`` of its set, and each set that is not empty with one of its rows and its ``copies``."""
-    sketches = workspace.store(shingling.with_sketches(spread(texts)).withColumn("row", F.monotonically_increasing_id()))
+    sketches = shingling.with_sketches(spread(texts))
+    sketches = workspace.store(sketches.withColumn("row", F.monotonically_increasing_id()))
     with_words = sketches.where(F.isnotnull("digest"))
     copies = with_words.groupBy("digest").agg(F.count("*").alias("copies"))
-    sets = workspace.store(first_per(with_words, ["digest"], "row").join(copies, "digest").withColumn("node", row_node()))
+    sets = first_per(with_words, ["digest"], "row").join(copies, "digest")
+    sets = workspace.store(sets.withColumn("node", row_node()))
     rows = lookup(sketches, sets.select("digest", "node", "copies"), ["digest"], salt_by="row")
     rows = rows.select("key", "n_shingles", F.coalesce("node", row_node()).alias("node"), "copies")
     return workspace.replace(sketches, rows), sets
@@ -69,5 +71,5 @@ def group_near_duplicates(
 
 
 def drop_near_duplicates(docs: DataFrame, words: int = 5, threshold: float = 0.8) -> DataFrame:
-    """One row of each group of :func:`group_near_duplicates`, that with the smallest ``doc_id``, with all its columns."""
+    """Of each group of :func:`group_near_duplicates`, the row with the smallest ``doc_id``, with all its columns."""
     return select_once(docs, _groups(docs, words, threshold, False).where("key = first").select("key"))

@@ -84,7 +84,7 @@ def _verdicts(docs: DataFrame, byte_level: ByteVocabulary, pieces: PieceVocabula
 def assess(
     docs: DataFrame, byte_level: ByteVocabulary, pieces: PieceVocabulary, rules: QualityRules = QualityRules()
 ) -> DataFrame:
-    """Each row's ``doc_id``, its measures, ``base_failed``, whether it is ``kept``, and else what it is ``rejected_for``.
+    """Each row's ``doc_id``, its measures, ``base_failed``, whether it is ``kept``, or what it is ``rejected_for``.
 
     :func:`measure_texts` says what is measured. The bands are those of the row's ``lang`` in its script, where null
     counts as a language. If that has too few texts they are those of its script, and if that has too few as well,

@@ -217,6 +217,7 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 400, bucket_bytes: int = MA
 
 def drop_repeats(docs: DataFrame, min_bytes: int = 400) -> DataFrame:
     """The documents with the ``kept_text`` of :func:`remove_repeats` as ``text``, except those that it leaves blank."""
-    cut = remove_repeats(docs.select("doc_id", "text", F.struct("*").withField("text", F.lit("")).alias("row")), min_bytes)
+    other_columns = F.struct("*").withField("text", F.lit("")).alias("row")
+    cut = remove_repeats(docs.select("doc_id", "text", other_columns), min_bytes)
     left = cut.where((F.size("repeats") == 0) | F.col("kept_text").rlike(r"\S"))
     return left.select(F.col("row").withField("text", F.col("kept_text")).alias("row")).select("row.*")

@@ -109,7 +109,8 @@ def secret_spans(
     found = {kind: matches(text, pattern) for kind, pattern in SHAPES.items()}
     found["assign"] = F.filter(found["assign"], is_long)
     found |= {f"entropy_{characters.name}": suspects(characters) for characters in classes}
-    return F.transform(F.sort_array(F.concat(*(ranked(spans, rank) for rank, spans in enumerate(found.values())))), named)
+    of_all_kinds = F.concat(*(ranked(spans, rank) for rank, spans in enumerate(found.values())))
+    return F.transform(F.sort_array(of_all_kinds), named)
 
 
 def find_secrets(

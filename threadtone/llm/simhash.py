@@ -34,7 +34,8 @@ def simhash(rows: DataFrame) -> DataFrame:
     terms = F.sort_array(F.transform(F.split(F.lower("text"), _BETWEEN_TERMS), tagged_hash))
     # Sorted, the occurrences of a term lie side by side, and are counted without a shuffle.
     edges = "filter(sequence(0, size(terms)), i -> NOT get(terms, i) <=> get(terms, i - 1)) AS edges"
-    runs = "zip_with(slice(edges, 1, size(edges) - 1), slice(edges, 2, size(edges)), (a, b) -> (terms[a], b - a, a = 0))"
+    starts, ends = "slice(edges, 1, size(edges) - 1)", "slice(edges, 2, size(edges) - 1)"
+    runs = f"zip_with({starts}, {ends}, (start, stop) -> (terms[start], stop - start, start = 0))"
     counted = rows.select(*keys, terms.alias("terms")).selectExpr("*", edges)
     counted = counted.selectExpr(*keys, f"inline_outer({runs}) AS (term, occurrences, is_first)")
     weight = f"(term & {_LENGTH_MASK}) * (1 + floor(log2(occurrences + 0.5D))) AS weight"

@@ -47,13 +47,14 @@ def replace_spans(text: Column, spans: Column, replacement: str) -> Column:
 
     def kept_ranges(reached: Column) -> Column:
         starts, ends = F.array_prepend(reached, 0), F.array_append(spans["start"], F.length(text))
-        ranges = F.zip_with(starts, ends, lambda start, end: F.struct(start.alias("start"), (end - start).alias("size")))
-        return F.filter(ranges, lambda kept, i: (kept["size"] > 0) | (i == 0) | (i == F.size(spans)))
+        ranges = F.zip_with(starts, ends, lambda start, end: F.struct(start.alias("start"), end.alias("end")))
+        return F.filter(ranges, lambda kept, i: (kept["start"] < kept["end"]) | (i == 0) | (i == F.size(spans)))
 
     # Finding a code point takes a scan from the start of a string, so ranges are cut from short blocks of the text.
     def cut(blocks: Column, kept: Column) -> Column:
-        first, more = ((kept[name] / _BLOCK).cast("int") for name in ("start", "size"))
-        return F.substring(F.array_join(F.slice(blocks, first + 1, more + 2), ""), kept["start"] % _BLOCK + 1, kept["size"])
+        first, last = ((kept[name] / _BLOCK).cast("int") for name in ("start", "end"))
+        around = F.array_join(F.slice(blocks, first + 1, last - first + 1), "")
+        return F.substring(around, kept["start"] % _BLOCK + 1, kept["end"] - kept["start"])
 
     def rest(blocks: Column) -> Column:
         return F.transform(kept_ranges(_running(spans["end"], F.greatest)), lambda kept: cut(blocks, kept))

@@ -1,4 +1,4 @@
-"""The suffix array of one bucket of text, by the difference cover modulo 3 (Kärkkäinen, Sanders and Burkhardt, 2006)."""
+"""The suffix array of one bucket, by the difference cover modulo 3 (Kärkkäinen, Sanders and Burkhardt, 2006)."""
 
 import numpy as np
 

@@ -77,7 +77,8 @@ def measure_texts(rows: DataFrame, byte_level: ByteVocabulary, pieces: PieceVoca
     """Replace ``text`` by its measures, all 0 for an empty one.
 
     - ``n_words`` counts the runs of characters other than ASCII white space, and ``word_chars`` their code points.
-    - ``n_symbols`` counts the characters ``#*$%&|<>``, and ``n_dup_lines`` the lines with a word that repeat an earlier.
+    - ``n_symbols`` counts the characters ``#*$%&|<>``.
+    - ``n_dup_lines`` counts the lines with a word that equal an earlier line.
     - ``n_repeat_words`` counts the words in windows of 8 words that occur twice or more.
     - ``n_tokens``, ``token_entropy`` (0 to 1) and ``fallback_share`` (tokens that are raw bytes) go by ``pieces``.
     - ``chars_per_token`` goes by the mean of both vocabularies, so that the gaps of one do not decide.
