@@ -145,7 +145,9 @@ def test_faint_planted_communities_are_found(spark, accounts, groups, share_insi
     for author in draw.choices(range(accounts), k=10 * accounts):
         group = (author + (0 if draw.random() < share_inside else draw.randrange(1, groups))) % groups
         pairs.append((str(author), str(draw.randrange(group, accounts, groups))))
-    found = dict(as_tuples(louvain_communities(AccountGraph.from_comments(exchanges(spark, pairs))), "author", "community"))
+    found = dict(
+        as_tuples(louvain_communities(AccountGraph.from_comments(exchanges(spark, pairs))), "author", "community")
+    )
     assert modularity_of(Counter(pair for pair in pairs if pair[0] != pair[1]), found) >= 0.3
 
 

@@ -181,7 +181,8 @@ def test_the_parent_also_moves_the_score_of_a_long_reply(spark):
 
 
 @pytest.mark.parametrize(
-    "query, model", [(queries.sentiment_classifier, SentimentClassifier), (queries.engagement_prediction, EngagementModel)]
+    "query, model",
+    [(queries.sentiment_classifier, SentimentClassifier), (queries.engagement_prediction, EngagementModel)],
 )
 def test_training_queries_save_their_model(spark, odd_dir, tmp_path, monkeypatch, query, model):
     monkeypatch.setattr(queries, "new_output_folder", lambda spark, purpose: f"{tmp_path}/saved")

@@ -42,7 +42,9 @@ def check(spark, tmp_path):
         tables["subject_words"] = [dict(zip(("word", "kind", "subject"), row)) for row in _SUBJECTS]
         for table, rows in tables.items():
             land(tmp_path, table, rows)
-        roughly = [tuple(pytest.approx(value) if isinstance(value, float) else value for value in row) for row in wanted]
+        roughly = [
+            tuple(pytest.approx(value) if isinstance(value, float) else value for value in row) for row in wanted
+        ]
         assert as_tuples(QUERIES[name](spark, str(tmp_path))) == roughly
 
     return run
@@ -116,7 +118,10 @@ def test_a_later_run_restates_a_day(check):
 def test_a_post_without_comments_is_summed_up_but_not_comments_without_a_post(check):
     posts = [{"title": "first"}, {"title": "second"}, {"post_id": "silent"}]
     comments = [positive(author=""), {"author": None, "depth": 4, "created_at": later(days=1)}, negative(platform_id=2)]
-    wanted = [(1, "p", "first", 2, 0, 0, 1, 1.0, 1, 4, later(days=1)), (1, "silent", None, 0, 0, 0, 0, None, 0, None, None)]
+    wanted = [
+        (1, "p", "first", 2, 0, 0, 1, 1.0, 1, 4, later(days=1)),
+        (1, "silent", None, 0, 0, 0, 0, None, 0, None, None),
+    ]
     check("post_sentiment_summary", comments, wanted, post_records=posts)
 
 
@@ -146,7 +151,12 @@ def test_ages_are_whole_hours_since_the_post(check):
 
 
 def test_a_comment_that_names_no_product_is_about_those_of_its_post(check):
-    comments = [negative(body="Battery, akku!"), positive(body="zenit battery"), {"body": "camera"}, neutral(body="@camera")]
+    comments = [
+        negative(body="Battery, akku!"),
+        positive(body="zenit battery"),
+        {"body": "camera"},
+        neutral(body="@camera"),
+    ]
     wanted = [("Acme", "battery", 1, 1, 0, 0, -1.0), ("Zenit", "battery", 2, 1, 0, 1, 0.0)]
     check("aspect_sentiment", comments, wanted, post_records=[{"title": "Acme or @Zenit?"}])
 
@@ -170,18 +180,30 @@ def test_lift_counts_comments_without_a_subject_too(check):
 def test_distinctive_words_need_five_comments_and_tie_by_spelling(check):
     comments = [*[negative(body="slow slow hot the rare")] * 4, negative(body="slow hot the"), positive(body="the")]
     ranked = [(1, "hot", 5, 0, 6.0), (2, "slow", 5, 0, 6.0), (3, "the", 5, 1, 3.0)]
-    check("distinctive_words", [*comments, positive(body="hot", lang="de")], [("unknown", "negative", *row) for row in ranked])
+    check(
+        "distinctive_words",
+        [*comments, positive(body="hot", lang="de")],
+        [("unknown", "negative", *row) for row in ranked],
+    )
 
 
 def test_words_trend_only_against_the_week_just_before(check):
-    comments = [{"body": "steady back", "created_at": END_OF_WEEK}, {"body": "steady", "created_at": START_OF_NEXT_WEEK}]
+    comments = [
+        {"body": "steady back", "created_at": END_OF_WEEK},
+        {"body": "steady", "created_at": START_OF_NEXT_WEEK},
+    ]
     comments.append({"body": "back", "created_at": later(days=14)})
     wanted = [(WEEK, 1, "back", 5, 0, 6.0), (WEEK, 2, "steady", 5, 0, 6.0), (date(2024, 12, 2), 1, "back", 5, 0, 6.0)]
     check("trending_words", comments * 5, wanted)
 
 
 def test_keywords_ignore_discussions_without_words(check):
-    comments = [{"body": "the lens"}, {"body": "Lens"}, {"platform_id": 2, "body": "the"}, {"post_id": "mute", "body": "!"}]
+    comments = [
+        {"body": "the lens"},
+        {"body": "Lens"},
+        {"platform_id": 2, "body": "the"},
+        {"post_id": "mute", "body": "!"},
+    ]
     wanted = [(1, "p", 1, "lens", 2, 1, 2 * math.log(2)), (1, "p", 2, "the", 1, 2, 0.0), (2, "p", 1, "the", 1, 2, 0.0)]
     check("post_keywords", comments, wanted)
 
@@ -193,12 +215,20 @@ def test_links_to_one_host_are_pooled_however_it_is_written(check):
 
 def test_an_empty_name_has_a_profile_and_a_missing_one_has_none(check):
     comments = [negative(score=-2), {"post_id": "q", "depth": 1, "created_at": later(hours=12)}, {"author": ""}]
-    wanted = [(1, "", 1, 0, 0, 0, None, 1, 0, 1, 0, NOON, NOON), (1, "ann", 2, 1, 0, 0, -1.0, 2, 1, 2, -2, NOON, later(hours=12))]
+    wanted = [
+        (1, "", 1, 0, 0, 0, None, 1, 0, 1, 0, NOON, NOON),
+        (1, "ann", 2, 1, 0, 0, -1.0, 2, 1, 2, -2, NOON, later(hours=12)),
+    ]
     check("author_profiles", [*comments, {"author": None}], wanted)
 
 
 def test_cohorts_skip_weeks_without_activity(check):
-    comments = [{}, {"author": "Ann", "created_at": END_OF_WEEK}, *[{"created_at": later(days=14)}] * 2, {"author": None}]
+    comments = [
+        {},
+        {"author": "Ann", "created_at": END_OF_WEEK},
+        *[{"created_at": later(days=14)}] * 2,
+        {"author": None},
+    ]
     wanted = [(1, WEEK, 0, 2, 2, 1.0), (1, WEEK, 2, 1, 2, 0.5), (1, NEXT_WEEK, 0, 1, 1, 1.0)]
     check("author_retention", [*comments, {"author": "", "created_at": START_OF_NEXT_WEEK}], wanted)
 
@@ -214,7 +244,11 @@ def test_a_flood_includes_both_ends_of_ten_minutes(check):
 
 
 def test_transitions_need_two_known_sentiments_and_a_higher_parent(check):
-    answers = [positive(**reply("b", "a", run_at=NEXT_RUN)), negative(**reply("c", "a")), positive(**reply("d", "a", 5))]
+    answers = [
+        positive(**reply("b", "a", run_at=NEXT_RUN)),
+        negative(**reply("c", "a")),
+        positive(**reply("d", "a", 5)),
+    ]
     comments = [negative(comment_id="a"), *answers, reply("e", "a"), neutral(**reply("f", "b"))]
     wanted = [(1, "negative", "negative", 1, 1 / 3), (1, "negative", "positive", 2, 2 / 3)]
     check("reply_sentiment_transitions", comments, wanted)
@@ -229,7 +263,11 @@ def test_latency_takes_the_first_reply_that_is_not_dated_earlier(check):
 
 def test_the_reply_graph_has_no_edges_to_oneself_or_nobody(check):
     comments = [reply("a", None, 0), reply("b", "a", author=""), reply("c", "b", 2), reply("d", "a", author=None)]
-    comments += [reply("e", "a"), reply("f", "a", author="Ann"), reply("g", "a", author="Ann", created_at=later(days=1))]
+    comments += [
+        reply("e", "a"),
+        reply("f", "a", author="Ann"),
+        reply("g", "a", author="Ann", created_at=later(days=1)),
+    ]
     wanted = [(1, "", "ann", 1, 1, NOON, True), (1, "Ann", "ann", 2, 1, later(days=1), False)]
     check("author_reply_graph", comments, [*wanted, (1, "ann", "", 1, 1, NOON, True)])
 
@@ -238,13 +276,22 @@ def test_the_integrity_audit_names_each_broken_link(check):
     comments = [neutral(comment_id="a"), reply("b", "a", 2, post_id="q", created_at=later(seconds=-1))]
     comments += [neutral(**reply("c", None)), neutral(**reply("d", "d")), neutral(**reply("sound", "a"))]
     problems = ["before_parent", "missing_label", "missing_post", "other_post", "wrong_depth"]
-    wanted = [*((1, "b", problem, "q") for problem in problems), (1, "c", "missing_parent", "p"), (1, "d", "wrong_depth", "p")]
+    wanted = [
+        *((1, "b", problem, "q") for problem in problems),
+        (1, "c", "missing_parent", "p"),
+        (1, "d", "wrong_depth", "p"),
+    ]
     check("warehouse_integrity_audit", comments, wanted, post_records=[{}])
 
 
 def test_a_run_profile_tells_copies_repeats_and_late_records_apart(check):
     copied = {"seq": 1, "comment_id": "a", "run_at": NEXT_RUN, "author": "", "body": " "}
-    comments = [copied, copied, {"comment_id": "a", "author": None, "model_label": None}, {"comment_id": "a", "body": ""}]
+    comments = [
+        copied,
+        copied,
+        {"comment_id": "a", "author": None, "model_label": None},
+        {"comment_id": "a", "body": ""},
+    ]
     check("run_quality_profile", comments, [(RUN, 1, 2, 2, 1, 1, 1, 2, 1, 2), (NEXT_RUN, 1, 2, 1, 1, 0, 0, 0, 0, 0)])
 
 
@@ -271,20 +318,32 @@ def test_the_search_grid_shows_what_failed_or_never_landed(check):
     terms = [{"kind": "keyword", "term": term, "list_pos": at} for at, term in enumerate(["c", "a", "c", "b"])]
     searches = [{"keyword": "c", "error_reason": "quota"}, {"keyword": "c"}, {"keyword": "a", "error_reason": "quota"}]
     cells = [("a", 1, 1, "failed"), ("b", 2, 0, "missing"), ("c", 0, 2, "ok")]
-    tables = {"search_terms": [*terms, {"kind": "subreddit", "term": "phones"}], "reddit_search": [*searches, {"keyword": "B"}]}
+    tables = {
+        "search_terms": [*terms, {"kind": "subreddit", "term": "phones"}],
+        "reddit_search": [*searches, {"keyword": "B"}],
+    }
     check("search_grid_coverage", [], [(RUN, 1, "phones", *cell) for cell in cells], **tables)
 
 
 def test_a_term_is_exclusive_only_within_its_platform(check):
     found = {"response_id": 9, "items": [submission("p"), submission("p"), submission("q"), submission(None)]}
     others = [{"keyword": "lens", "items": [submission("q")]}, {"keyword": "zoom", "error_reason": "quota"}]
-    wanted = [(1, "battery", 1, 0, 3, 2, 1), (1, "lens", 1, 0, 1, 1, 0), (1, "zoom", 1, 1, 0, 0, 0), (2, "battery", 1, 0, 1, 1, 1)]
-    check("search_term_yield", [], wanted, reddit_search=[found, found, *others], youtube_search=[{"items": [video("q")]}])
+    wanted = [
+        (1, "battery", 1, 0, 3, 2, 1),
+        (1, "lens", 1, 0, 1, 1, 0),
+        (1, "zoom", 1, 1, 0, 0, 0),
+        (2, "battery", 1, 0, 1, 1, 1),
+    ]
+    check(
+        "search_term_yield", [], wanted, reddit_search=[found, found, *others], youtube_search=[{"items": [video("q")]}]
+    )
 
 
 def test_gaps_count_what_stubs_hide_and_replies_that_never_came(check):
     tables = {
-        "reddit_trees": [{"comments_json": json.dumps([node("a", node("stub", node("hidden"), kind="more", count=7))])}],
+        "reddit_trees": [
+            {"comments_json": json.dumps([node("a", node("stub", node("hidden"), kind="more", count=7))])}
+        ],
         "youtube_threads": [{"items": [youtube_thread("t", 3), youtube_thread("none", 0), youtube_thread("lost", 2)]}],
         "youtube_replies": [{"thread_id": name, "items": [youtube_reply("r")]} for name in ("t", "none")],
     }
@@ -303,7 +362,13 @@ def test_context_flips_only_count_replies_whose_parent_was_found(check):
 
 
 def test_agreement_is_corrected_for_chance_unless_chance_explains_all(check):
-    comments = [positive(body="good"), positive(body="bad"), negative(body="bad"), negative(body="bad"), neutral(lang="de")]
+    comments = [
+        positive(body="good"),
+        positive(body="bad"),
+        negative(body="bad"),
+        negative(body="bad"),
+        neutral(lang="de"),
+    ]
     check("lexicon_model_agreement", comments, [("de", 1, 1, 0, 1.0, 1.0, None), ("unknown", 4, 3, 1, 0.75, 0.5, 0.5)])
 
 

@@ -39,7 +39,8 @@ class _Search:
         ties = ties.union(nodes.selectExpr("node", "group", "degree", "0L", "true")).groupBy("node", "group", "degree")
         ties = ties.agg(F.sum("weight").alias("weight"), F.max("stays").alias("stays"))
         volumes = nodes.groupBy("group").agg(F.sum("degree").alias("volume"))
-        worth = (F.col("weight") - F.col("degree") * (F.expr("volume - if(stays, degree, 0)") / self._total)) / self._total
+        by_chance = F.col("degree") * (F.expr("volume - if(stays, degree, 0)") / self._total)
+        worth = (F.col("weight") - by_chance) / self._total
         return (
             lookup(ties, volumes, ["group"], salt_by="node")
             .groupBy("node", "degree")
@@ -86,10 +87,12 @@ def louvain_communities(graph: AccountGraph, tolerance: float = 0.004) -> DataFr
     Each platform is searched by itself, for as long as its modularity can rise by ``tolerance``.
     """
     spark = graph.edges.sparkSession
+
+    def search(platform_id: int, weight: int) -> DataFrame:
+        edges = graph.edges.where(F.col("platform_id") == platform_id)
+        return _Search(workspace, 2 * weight, tolerance).communities(edges)
+
     with Workspace(spark) as workspace:
-        searches = [
-            partial(_Search(workspace, 2 * weight, tolerance).communities, graph.edges.where(f"platform_id = {platform}"))
-            for platform, weight in graph.edges.groupBy("platform_id").sum("weight").collect()
-        ]
+        searches = [partial(search, *row) for row in graph.edges.groupBy("platform_id").sum("weight").collect()]
         nobody = graph.accounts.selectExpr("node", "node AS group").limit(0)
         return graph.name_groups(reduce(DataFrame.union, run_together(spark, *searches), nobody), "community")

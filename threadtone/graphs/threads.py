@@ -118,8 +118,8 @@ def _tour(replies: DataFrame, workspace: Workspace) -> DataFrame:
     """
     key, beneath = list(COMMENT_KEY), _totals_beneath(replies, {"descendants": F.lit(1)}, workspace)
     ticks = (2 * (F.coalesce("descendants", F.lit(0)) + 1)).alias("ticks")
-    sized = replies.join(beneath, key, "full").select(*key, "parent_id", ticks, F.monotonically_increasing_id().alias("no"))
-    sized = workspace.store(sized)
+    sized = replies.join(beneath, key, "full").select(*key, "parent_id", ticks)
+    sized = workspace.store(sized.withColumn("no", F.monotonically_increasing_id()))
     siblings = sized.where(F.isnotnull("parent_id"))
     steps = totals_before(siblings, PARENT_KEY, "no", F.shiftright("no", _BLOCK_BITS), {"earlier": F.col("ticks")})
     links = steps.selectExpr(*key, "parent_id AS ancestor_id", "earlier + 1 AS hops", "boolean(NULL) AS is_complete")

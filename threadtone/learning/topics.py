@@ -14,11 +14,10 @@ from threadtone.storage.scratch import Workspace, checkpoint, materialize
 
 # Every comment is given this word, so that counting words also counts comments.
 _ANY_COMMENT = ""
-_SLOTS = 1 << 15
-_CHANCE_MARGIN = 1.5
+_SLOTS = 1 << 14
 _MIN_WORD_WEIGHT = 0.002
-_DISCUSSIONS_PER_TASK = 500
-_PASSES = 20
+_DISCUSSIONS_PER_TASK = 400
+_PASSES = 12
 
 
 def _usage(comments: DataFrame, workspace: Workspace) -> DataFrame:
@@ -44,9 +43,10 @@ def _weighted_words(usage: DataFrame) -> DataFrame:
     words do not, so they count very little; topics would otherwise form around languages.
     """
     holders, size = F.col("holders"), F.col("size")
-    sizes = store_if_large(usage.where(F.col("word") == _ANY_COMMENT).select(*POST_KEY, "register", holders.alias("size")))
+    is_word = F.col("word") != _ANY_COMMENT
+    sizes = store_if_large(usage.where(~is_word).select(*POST_KEY, "register", holders.alias("size")))
     per_register = (
-        lookup(usage.where(F.col("word") != _ANY_COMMENT), sizes, [*POST_KEY, "register"], salt_by="word")
+        lookup(usage.where(is_word), sizes, [*POST_KEY, "register"], salt_by="word")
         .groupBy("word", "register")
         .agg(
             F.sum(holders).alias("holders"),
@@ -56,7 +56,8 @@ def _weighted_words(usage: DataFrame) -> DataFrame:
     )
     totals = store_if_large(sizes.groupBy("register").agg(F.sum(size).alias("size")))
     seen, by_chance = F.sum("repeats"), F.sum(F.col("with_neighbours") * (holders / size))
-    weight = F.greatest(F.round((seen - _CHANCE_MARGIN * by_chance - 1) / (seen + 1), 6), F.lit(_MIN_WORD_WEIGHT))
+    surplus = F.greatest(seen - by_chance - 2 * F.sqrt(by_chance + 1), F.lit(0))
+    weight = F.greatest(F.round(F.pow(surplus / (seen + 1), 2), 6), F.lit(_MIN_WORD_WEIGHT))
     words = lookup(per_register, totals, ["register"], salt_by="word").groupBy("word")
     words = words.agg(weight.alias("weight"), F.sum(holders).alias("uses"))
     return words.withColumn("slot", F.pmod(F.hash("word"), F.lit(_SLOTS)))
@@ -93,7 +94,9 @@ def topic_mixtures(comments: DataFrame, topics: int = 12, top_words: int = 8) ->
         mixtures = posts.selectExpr("*", "0 AS topic", "0D AS weight", "'' AS top_words").limit(0)
         if not words.isEmpty():
             corpus = _corpus(usage, words, posts.count())
-            model = LDA(k=topics, maxIter=_PASSES, subsamplingRate=1.0, learningOffset=1.0, seed=0).fit(corpus)
+            # A learned prior would let one topic swallow most discussions.
+            learner = LDA(k=topics, maxIter=_PASSES, subsamplingRate=1.0, optimizeDocConcentration=False, seed=0)
+            model = learner.setLearningOffset(1.0).fit(corpus)
             weights = F.posexplode(vector_to_array(F.col("topicDistribution"))).alias("topic", "weight")
             names = F.broadcast(_topic_names(model.describeTopics(top_words), words))
             mixtures = model.transform(corpus).select(*posts.columns, weights).join(names, "topic", "left")
