@@ -5,7 +5,6 @@ back and put together by position. Word frequencies are extremely skewed, so tha
 words, a table of bounded size, go to the tasks, and only the occurrences of the others are shuffled to their word.
 """
 
-from collections.abc import Iterator
 from functools import partial
 from itertools import pairwise
 
@@ -17,7 +16,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from threadtone.llm.documents import map_texts, row_key, text_slices, whole_text
+from threadtone.llm.documents import Batches, map_slices, map_texts, row_key, whole_text
 from threadtone.llm.ragged import as_binaries, as_objects, flat_bytes, offsets_of, owners
 from threadtone.llm.vocabularies import ByteVocabulary, merge_bytes
 from threadtone.operators.joins import lookup
@@ -33,8 +32,8 @@ _OUTLINE_BYTES_PER_SLICE = 1 << 19
 def _encoded_words(texts: DataFrame, vocabulary: ByteVocabulary) -> DataFrame:
     """Each distinct pre-token as ``word``, with its ``count`` and packed ``ids``."""
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in text_slices(batches):
+    def count(parts: Batches) -> Batches:
+        for part in parts:
             yield pa.record_batch(vocabulary.split(part["text"])[0].value_counts().flatten(), ["word", "count"])
 
     ranks = vocabulary.ranks
@@ -42,7 +41,7 @@ def _encoded_words(texts: DataFrame, vocabulary: ByteVocabulary) -> DataFrame:
     def merge(words: pa.Array) -> list:
         return [[np.array(merge_bytes(word.encode(), ranks), _ID).tobytes() for word in as_objects(words)]]
 
-    counts = texts.select("text").mapInArrow(count, "word STRING, count BIGINT")
+    counts = map_slices(texts.select("text"), count, "word STRING, count BIGINT")
     words = counts.groupBy("word").agg(F.sum("count").alias("count"))
     return map_texts(words.withColumn("text", F.col("word")), lambda: merge, "ids BINARY")
 
@@ -86,8 +85,9 @@ def _explode(texts: DataFrame, vocabulary: ByteVocabulary, common: Broadcast) ->
     return map_texts(texts, lambda: explode, "outline BINARY, rare ARRAY<STRUCT<position INT, word STRING>>")
 
 
-def _reassemble(batches: Iterator[pa.RecordBatch], common: Broadcast) -> Iterator[pa.RecordBatch]:
-    for part in text_slices(batches, "outline", _OUTLINE_BYTES_PER_SLICE):
+def _reassemble(parts: Batches, common: Broadcast) -> Batches:
+    """Put the ids of each position's word in a row. ``rare_ids`` has those of the outline's zeros, in order."""
+    for part in parts:
         outlines = [_decompress(outline) for outline in as_objects(part["outline"])]
         rows = np.concatenate(outlines).astype(np.int64) - 1
         rare_ids = part["rare_ids"].flatten()
@@ -116,7 +116,8 @@ def encode(docs: DataFrame, vocabulary: ByteVocabulary, common_words: int = 1 <<
         in_order = F.sort_array(F.collect_list(F.struct("position", "ids")))["ids"]
         rare_ids = materialize(found.repartition("key").groupBy("key").agg(in_order.alias("rare_ids")))
     both = lookup(exploded.drop("rare"), rare_ids, ["key"]).select("key.doc_id", "outline", "rare_ids")
-    return both.mapInArrow(partial(_reassemble, common=common), "doc_id BIGINT, packed_ids BINARY")
+    reassemble = partial(_reassemble, common=common)
+    return map_slices(both, reassemble, "doc_id BIGINT, packed_ids BINARY", "outline", _OUTLINE_BYTES_PER_SLICE)
 
 
 def decode(encoded: DataFrame, vocabulary: ByteVocabulary) -> DataFrame:

@@ -20,7 +20,9 @@ from threadtone.operators.joins import lookup
 from threadtone.operators.ranking import first_per
 from threadtone.sources.tables import table_path
 
-_SLICE_BYTES = 3 << 20
+_SLICE_BYTES = 2 << 20
+
+Batches = Iterator[pa.RecordBatch]
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,17 +65,29 @@ def select_once(docs: DataFrame, keys: DataFrame) -> DataFrame:
     return first_per(_by_key(docs), ["key"], "key").join(keys, "key", "left_semi").select("row.*")
 
 
-def text_slices(
-    batches: Iterator[pa.RecordBatch], column: str = "text", size: int = _SLICE_BYTES
-) -> Iterator[pa.RecordBatch]:
-    """The rows of a task in slices that hold about ``size`` bytes of the column, or one longer value."""
+def _slices(batches: Batches, column: str, size: int) -> Batches:
     for batch in batches:
         ends = np.cumsum(pc.binary_length(batch[column]).to_numpy(), dtype=np.int64)
         starts = np.flatnonzero(np.diff(ends // size, prepend=-1))
         yield from (batch[start:end] for start, end in pairwise([*starts, len(batch)]))
+
+
+def map_slices(
+    rows: DataFrame,
+    function: Callable[[Batches], Batches],
+    schema: StructType | str,
+    column: str = "text",
+    size: int = _SLICE_BYTES,
+) -> DataFrame:
+    """``mapInArrow`` over slices of rows that hold about ``size`` bytes of the column, or one longer value."""
+
+    def run(batches: Batches) -> Batches:
+        yield from function(_slices(batches, column, size))
         # Python workers outlive their tasks, and Arrow would keep the most memory that it ever needed.
         pa.default_memory_pool().release_unused()
 
+    return rows.mapInArrow(run, schema)
+
 
 def map_texts(
     rows: DataFrame, start_task: Callable[[], Callable[[pa.Array], Sequence]], columns: str, source: str = "text"
@@ -88,9 +102,9 @@ def map_texts(
     schema = StructType([*rows.drop(source).schema.toNullable(), *added])
     arrow_schema = to_arrow_schema(schema)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def run(parts: Batches) -> Batches:
         compute = start_task()
-        for part in text_slices(batches, source):
+        for part in parts:
             yield pa.record_batch([*part.drop_columns(source).columns, *compute(part[source])], schema=arrow_schema)
 
-    return rows.mapInArrow(run, schema)
+    return map_slices(rows, run, schema, source)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from threadtone.llm.documents import text_slices, whole_text
+from threadtone.llm.documents import Batches, map_slices, whole_text
 from threadtone.llm.vocabularies import CachingEncoder, Vocabulary
 from threadtone.operators.partitioning import spread
 
@@ -110,10 +110,10 @@ def balanced_steps(windows: list[Window], tiers: Sequence[int], ranks: int) -> I
             yield [(back_and_forth[number % (2 * ranks)], window) for number, window in enumerate(step)]
 
 
-def _pools(batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary, end_id: int, tokens: int) -> Iterator[list]:
+def _pools(parts: Batches, vocabulary: Vocabulary, end_id: int, tokens: int) -> Iterator[list]:
     """Pairs of a ``doc_id`` and its ids, in lists of about so many tokens."""
     encoder, pool, size = CachingEncoder(vocabulary), [], 0
-    for part in text_slices(batches):
+    for part in parts:
         ids, offsets = encoder.encode(part["text"])
         ids = np.insert(ids, offsets[1:], end_id).astype("<u4")
         for doc_id, (start, end) in zip(part["doc_id"].to_pylist(), pairwise(offsets + np.arange(len(offsets)))):
@@ -150,9 +150,9 @@ def pack(
     schema = StructType.fromDDL(_COLUMNS)
     arrow_schema = to_arrow_schema(schema)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def run(parts: Batches) -> Batches:
         sequence_ids, step_ids = (count(TaskContext.get().partitionId() << 32) for _ in range(2))
-        for pool in _pools(batches, vocabulary, end_id, pool_tokens):
+        for pool in _pools(parts, vocabulary, end_id, pool_tokens):
             windows, rows = pack_lengths([len(ids) for _, ids in pool], tiers), []
             for step, step_id in zip(balanced_steps(windows, tiers, ranks), step_ids):
                 for (rank, window), sequence_id in zip(step, sequence_ids):
@@ -166,4 +166,4 @@ def pack(
             yield pa.record_batch(list(zip(*rows)), schema=arrow_schema)
 
     texts = spread(docs.select(F.col("doc_id").cast("long"), whole_text()))
-    return texts.sortWithinPartitions("doc_id", "text").mapInArrow(run, schema)
+    return map_slices(texts.sortWithinPartitions("doc_id", "text"), run, schema)

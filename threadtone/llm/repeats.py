@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from threadtone.llm.documents import attach, map_texts, row_key, whole_text
+from threadtone.llm.documents import Batches, attach, map_texts, row_key, whole_text
 from threadtone.llm.ragged import as_objects, offsets_of, owners
 from threadtone.llm.seeds import MAX_TEXT_BYTES, SeedFinder
 from threadtone.llm.suffix_array import compare_windows
@@ -76,7 +76,7 @@ class _Stretch(NamedTuple):
     is_sliced: bool
 
 
-def _whole_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[list[_Stretch]]:
+def _whole_buckets(batches: Batches) -> Iterator[list[_Stretch]]:
     """Rows that are sorted by bucket, in lists that are worth a suffix array and split no bucket."""
     rows = (row for batch in batches for row in map(_Stretch, *(as_objects(batch[name]) for name in _Stretch._fields)))
     gathered, size = [], 0
@@ -100,7 +100,7 @@ def _as_ranges(flags: np.ndarray, offsets: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(per_stretch, ranges)
 
 
-def _compare_suffixes(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
+def _compare_suffixes(batches: Batches, window: int) -> Batches:
     """For each distinct stretch, the ranges of its ``repeated`` windows and of those that occur ``first`` in it.
 
     A second copy of a stretch stands for all further ones. Only stretches of sliced buckets keep their ``bytes``.
