@@ -16,11 +16,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from threadtone.llm.ragged import offsets_of
 from threadtone.operators.joins import lookup
 from threadtone.operators.ranking import first_per
 from threadtone.sources.tables import table_path
 
 _SLICE_BYTES = 2 << 20
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -67,8 +69,8 @@ def select_once(docs: DataFrame, keys: DataFrame) -> DataFrame:
 
 def _slices(batches: Batches, column: str, size: int) -> Batches:
     for batch in batches:
-        ends = np.cumsum(pc.binary_length(batch[column]).to_numpy(), dtype=np.int64)
-        starts = np.flatnonzero(np.diff(ends // size, prepend=-1))
+        offsets = offsets_of(pc.binary_length(batch[column]).to_numpy())
+        starts = np.flatnonzero(np.diff(offsets[:-1] // size, prepend=-1))
         yield from (batch[start:end] for start, end in pairwise([*starts, len(batch)]))
 
 
@@ -79,7 +81,13 @@ def map_slices(
     column: str = "text",
     size: int = _SLICE_BYTES,
 ) -> DataFrame:
-    """``mapInArrow`` over slices of rows that hold about ``size`` bytes of the column, or one longer value."""
+    """``mapInArrow`` over slices of rows that hold about ``size`` bytes of the column, or one longer value.
+
+    Spark's own batches of 64 MB would be held on both sides for nothing, so this also lowers the session's
+    ``spark.sql.execution.arrow.maxBytesPerBatch``, unless that is set.
+    """
+    if rows.sparkSession.conf.get(_BATCH_SETTING, None) is None:
+        rows.sparkSession.conf.set(_BATCH_SETTING, _SLICE_BYTES)
 
     def run(batches: Batches) -> Batches:
         yield from function(_slices(batches, column, size))
