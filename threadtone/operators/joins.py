@@ -59,7 +59,11 @@ def lookup(
     rows, table = rows.withColumn("_slot", slot), table.withColumn("_slot", slot)
     if needs_salt:
         rows, table = _salt(rows, table, F.col(salt_by))
-    return rows.join(table, ["_slot", *keys], how).drop("_slot")
+    if row_types[keys[0]] != "bigint":
+        return rows.join(table, ["_slot", *keys], how).drop("_slot")
+    # A number sorts as fast as its hash does, so only the bits that tell slices apart are shuffled.
+    rows, table = (side.withColumn("_slot", F.col("_slot").bitwiseAND(_MAX_SLICES - 1)) for side in (rows, table))
+    return rows.join(table, [*keys, "_slot"], how).drop("_slot")
 
 
 def lookup_as_of(
