@@ -15,7 +15,9 @@ from threadtone.storage.scratch import Workspace, checkpoint, materialize
 # Every comment is given this word, so that counting words also counts comments.
 _ANY_COMMENT = ""
 _SLOTS = 1 << 14
-_MIN_WORD_WEIGHT = 0.002
+_MIN_WORD_WEIGHT = 0.001
+# A word of weight 1 counts as so many, which lets a short discussion outweigh the model's prior.
+_FULL_WEIGHT = 10
 _DISCUSSIONS_PER_TASK = 400
 _PASSES = 12
 
@@ -67,7 +69,7 @@ def _corpus(usage: DataFrame, words: DataFrame, discussions: int) -> DataFrame:
     """The ``features`` of each discussion with a word. Counts are damped, so a megathread has no huge vote."""
     weighed = lookup(usage, words, ["word"], "inner", salt_by="post_id").groupBy(*POST_KEY, "slot")
     amount = F.sum(F.col("weight") * F.col("holders")) / F.sum("holders") * (1 + F.log2(F.sum("holders")))
-    slots = weighed.agg(F.round(amount, 6).alias("amount"))
+    slots = weighed.agg(F.round(_FULL_WEIGHT * amount, 6).alias("amount"))
     dealt = slots.repartition(discussions // _DISCUSSIONS_PER_TASK + 1, *POST_KEY).groupBy(*POST_KEY)
     as_vector = F.udf(lambda amounts: SparseVector(_SLOTS, amounts), VectorUDT(), useArrow=False)
     amounts = dealt.agg(F.map_from_entries(F.collect_list(F.struct("slot", "amount"))).alias("features"))
