@@ -1,16 +1,21 @@
-"""What discussions are about, found by latent Dirichlet allocation without any word list."""
+"""What discussions are about, found by latent Dirichlet allocation (Blei, Ng and Jordan, 2003) without a word list.
 
-from pyspark.ml.clustering import LDA
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.linalg import SparseVector, VectorUDT
+MLlib's own optimizer lets one topic swallow most of such short, sparse documents, so the passes are written out here.
+"""
+
+from collections.abc import Iterator
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threadtone.functions.text import clean_words
 from threadtone.operators.joins import lookup
-from threadtone.operators.partitioning import store_if_large
+from threadtone.operators.partitioning import spread, store_if_large
 from threadtone.operators.records import COMMENT_KEY, POST_KEY
-from threadtone.storage.scratch import Workspace, checkpoint, materialize
+from threadtone.storage.scratch import Workspace, materialize
 
 # Every comment is given this word, so that counting words also counts comments.
 _ANY_COMMENT = ""
@@ -18,8 +23,9 @@ _SLOTS = 1 << 14
 _MIN_WORD_WEIGHT = 0.001
 # A word of weight 1 counts as so many, which lets a short discussion outweigh the model's prior.
 _FULL_WEIGHT = 10
-_DISCUSSIONS_PER_TASK = 400
+_DISCUSSIONS_AT_ONCE = 128
 _PASSES = 12
+_STEPS_PER_PASS = 15
 
 
 def _usage(comments: DataFrame, workspace: Workspace) -> DataFrame:
@@ -65,22 +71,65 @@ def _weighted_words(usage: DataFrame) -> DataFrame:
     return words.withColumn("slot", F.pmod(F.hash("word"), F.lit(_SLOTS)))
 
 
-def _corpus(usage: DataFrame, words: DataFrame, discussions: int) -> DataFrame:
-    """The ``features`` of each discussion with a word. Counts are damped, so a megathread has no huge vote."""
+def _corpus(usage: DataFrame, words: DataFrame) -> DataFrame:
+    """The ``entries`` of each discussion with a word. Counts are damped, so a megathread has no huge vote."""
     weighed = lookup(usage, words, ["word"], "inner", salt_by="post_id").groupBy(*POST_KEY, "slot")
     amount = F.sum(F.col("weight") * F.col("holders")) / F.sum("holders") * (1 + F.log2(F.sum("holders")))
     slots = weighed.agg(F.round(_FULL_WEIGHT * amount, 6).alias("amount"))
-    dealt = slots.repartition(discussions // _DISCUSSIONS_PER_TASK + 1, *POST_KEY).groupBy(*POST_KEY)
-    as_vector = F.udf(lambda amounts: SparseVector(_SLOTS, amounts), VectorUDT(), useArrow=False)
-    amounts = dealt.agg(F.map_from_entries(F.collect_list(F.struct("slot", "amount"))).alias("features"))
-    return checkpoint(amounts.sortWithinPartitions(*POST_KEY).withColumn("features", as_vector("features")))
+    entries = slots.groupBy(*POST_KEY).agg(F.sort_array(F.collect_list(F.struct("slot", "amount"))).alias("entries"))
+    return entries.withColumn("seed", F.hash(*POST_KEY))
+
+
+def _digamma(values: np.ndarray) -> np.ndarray:
+    return np.log(values + 1.5) + 1 / (24 * (values + 1.5) ** 2) - 1 / values - 1 / (values + 1)
+
+
+def _explained(batches: Iterator[pa.RecordBatch], counts: np.ndarray) -> Iterator[tuple]:
+    """Some discussions at a time, with their mixtures, their slots, and how each slot's amount divides among topics."""
+    topics = counts.shape[1]
+    affinities = np.exp(_digamma(counts) - _digamma(counts.sum(axis=0)))
+    for batch in batches:
+        for start in range(0, len(batch), _DISCUSSIONS_AT_ONCE):
+            part = batch.slice(start, _DISCUSSIONS_AT_ONCE)
+            slots, amounts = (field.to_numpy() for field in part["entries"].flatten().flatten())
+            lengths, own = part["entries"].value_lengths().to_numpy(), affinities[slots]
+            mixtures = 1 + np.outer(part["seed"].to_numpy(), np.arange(1, topics + 1) ** 2) % 101 / 300
+            for _ in range(_STEPS_PER_PASS):
+                shares = np.repeat(np.exp(_digamma(mixtures)), lengths, axis=0) * own
+                shares *= (amounts / shares.sum(axis=1))[:, None]
+                mixtures = 1 / topics + np.add.reduceat(shares, np.cumsum(lengths) - lengths)
+            yield part, mixtures / mixtures.sum(axis=1, keepdims=True), slots, shares
+
+
+def _tally(batches: Iterator[pa.RecordBatch], counts: np.ndarray) -> Iterator[pa.RecordBatch]:
+    totals = np.zeros_like(counts)
+    for _, _, slots, shares in _explained(batches, counts):
+        np.add.at(totals, slots, shares)
+    cells = np.flatnonzero(totals)
+    yield pa.record_batch([cells, totals.flat[cells]], ["cell", "amount"])
+
+
+def _train(corpus: DataFrame, topics: int) -> np.ndarray:
+    """How much each slot counts towards each topic. Only this matrix, of a fixed size, leaves the executors."""
+    counts = np.random.default_rng(0).gamma(100, 0.01, (_SLOTS, topics))
+    for _ in range(_PASSES):
+        tallies = corpus.mapInArrow(partial(_tally, counts=counts), "cell BIGINT, amount DOUBLE")
+        cells, amounts = tallies.groupBy("cell").agg(F.round(F.sum("amount"), 6)).toArrow().columns
+        counts = 1 / topics + np.bincount(cells, amounts, counts.size).reshape(counts.shape)
+    return counts
+
+
+def _mixtures(batches: Iterator[pa.RecordBatch], counts: np.ndarray) -> Iterator[pa.RecordBatch]:
+    for part, mixtures, _, _ in _explained(batches, counts):
+        yield part.select(POST_KEY).append_column("weights", pa.array(mixtures.tolist()))
 
 
-def _topic_names(described: DataFrame, words: DataFrame) -> DataFrame:
-    """Each ``topic`` with its ``top_words``. A slot goes by the word that puts most into it."""
-    slot_names = words.groupBy("slot").agg(F.max(F.expr("(weight * uses, word)"))["word"].alias("word"))
-    ranked = described.select("topic", F.posexplode("termIndices").alias("rank", "slot")).join(slot_names, "slot")
-    return ranked.groupBy("topic").agg(F.expr("listagg(word, ' ') WITHIN GROUP (ORDER BY rank) AS top_words"))
+def _topic_names(counts: np.ndarray, words: DataFrame, top_words: int) -> list[str]:
+    """The top words of each topic. A slot goes by the word that puts most into it."""
+    top_slots = np.argsort(-counts, axis=0, kind="stable")[:top_words].T
+    holders = words.where(F.col("slot").isin(top_slots.ravel().tolist())).groupBy("slot")
+    names = dict(holders.agg(F.max(F.expr("(weight * uses, word)"))["word"]).collect())
+    return [" ".join(names[slot] for slot in slots if slot in names) for slots in top_slots]
 
 
 def topic_mixtures(comments: DataFrame, topics: int = 12, top_words: int = 8) -> DataFrame:
@@ -92,14 +141,11 @@ def topic_mixtures(comments: DataFrame, topics: int = 12, top_words: int = 8) ->
     with Workspace(comments.sparkSession) as workspace:
         usage = _usage(comments, workspace)
         words = workspace.store(_weighted_words(usage))
+        corpus = spread(workspace.store(_corpus(usage, words)))
+        counts = _train(corpus, topics)
+        columns = "post_id STRING, platform_id INT, weights ARRAY<DOUBLE>"
         posts = usage.where(F.col("word") == _ANY_COMMENT).select("platform_id", "post_id").distinct()
-        mixtures = posts.selectExpr("*", "0 AS topic", "0D AS weight", "'' AS top_words").limit(0)
-        if not words.isEmpty():
-            corpus = _corpus(usage, words, posts.count())
-            # A learned prior would let one topic swallow most discussions.
-            learner = LDA(k=topics, maxIter=_PASSES, subsamplingRate=1.0, optimizeDocConcentration=False, seed=0)
-            model = learner.setLearningOffset(1.0).fit(corpus)
-            weights = F.posexplode(vector_to_array(F.col("topicDistribution"))).alias("topic", "weight")
-            names = F.broadcast(_topic_names(model.describeTopics(top_words), words))
-            mixtures = model.transform(corpus).select(*posts.columns, weights).join(names, "topic", "left")
-        return materialize(posts.join(mixtures, posts.columns, "left"))
+        mixed = posts.join(corpus.mapInArrow(partial(_mixtures, counts=counts), columns), posts.columns, "left")
+        listed = mixed.select(*posts.columns, F.posexplode_outer("weights").alias("topic", "weight"))
+        names = F.lit(_topic_names(counts, words, top_words))
+        return materialize(listed.withColumn("top_words", F.get(names, "topic")))
