@@ -4,11 +4,14 @@ A stage takes the session, the documents that the stage before it kept, and the
 the columns that they were given, with ``n_chars`` brought up to date where a text changed.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from threadtone.llm import near_duplicates, packing, quality, repeats, secrets
 from threadtone.llm.documents import read_documents, with_current_length
 from threadtone.llm.vocabularies import BYTE_LEVEL_JSON, BYTE_LEVEL_RANKS, PIECE_MODEL, load_vocabulary
+from threadtone.session import build_session
 from threadtone.storage.scratch import Workspace, materialize
 
 
@@ -54,3 +57,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for stage in middle:
             docs = workspace.replace(docs, stage(spark, docs, sf_dir))
         return materialize(last(spark, docs, sf_dir))
+
+
+def main() -> None:
+    """Run the pipeline on the folders that the command line names."""
+    parser = argparse.ArgumentParser(description="Filter, de-duplicate, redact and pack a corpus.")
+    parser.add_argument("data", help="folder that holds documents.parquet")
+    parser.add_argument("output", help="new folder for the pieces of the training sequences")
+    args = parser.parse_args()
+    run(build_session(), args.data).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()

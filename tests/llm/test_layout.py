@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 from functools import cache
 from itertools import accumulate, pairwise
 
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings, strategies
 
@@ -54,6 +55,13 @@ def test_the_shard_query_fills_all_shards_nearly_evenly(spark, sample_dir):
     assert 16 * max(row[3] for row in shards) < 1.05 * sum(row[3] for row in shards)
 
 
+def test_written_shards_hold_the_documents_in_order(spark, tmp_path):
+    sharding.write_shards(documents(spark, list(enumerate("abacdd"))), f"{tmp_path}/shards", shards=2)
+    parts = [sorted(tmp_path.glob(f"shards/shard={shard}/*.parquet")) for shard in range(2)]
+    found = [[doc_id for part in own for doc_id in pq.read_table(part)["doc_id"].to_pylist()] for own in parts]
+    assert found == [[0, 2, 1], [3, 4, 5]]
+
+
 @settings(max_examples=300, deadline=None)
 @given(lengths=strategies.lists(strategies.integers(1, 70) | strategies.integers(1, 3_000), max_size=40))
 def test_windows_hold_every_token_once_and_at_most_one_has_a_gap(lengths):

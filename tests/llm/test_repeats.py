@@ -39,6 +39,11 @@ def test_suffixes_are_sorted(symbols):
     assert suffix_array(np.array(symbols, int)).tolist() == sorted(range(len(symbols)), key=lambda at: symbols[at:])
 
 
+def test_symbols_too_large_for_three_in_one_integer_are_sorted_too():
+    symbols = random.Random(0).choices([1, 2, 1 << 30], k=200)
+    assert suffix_array(np.array(symbols)).tolist() == sorted(range(len(symbols)), key=lambda at: symbols[at:])
+
+
 @settings(max_examples=300, deadline=None)
 @given(text=strategies.text("ab", min_size=6, max_size=60), length=strategies.integers(1, 6))
 def test_neighbours_in_the_suffix_array_reveal_every_repeat(text, length):

@@ -1,9 +1,10 @@
 """The wordings that a licence scan knows by default: short licences in full, and notices that name a licence."""
 
+import json
 from itertools import product
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 _MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
 documentation files (the "Software"), to deal in the Software without restriction, including without limitation the
@@ -109,4 +110,5 @@ def _wordings(licence: str) -> list[str]:
 def known_licences(spark: SparkSession) -> DataFrame:
     """A ``licence`` and a ``text`` for each wording. Add rows for long licences in full, or for other wordings."""
     rows = [{"licence": licence, "text": text} for licence in {**_TEXTS, **_NAMES} for text in _wordings(licence)]
-    return spark.createDataFrame(pa.Table.from_pylist(rows))
+    listed = F.from_json(F.lit(json.dumps(rows)), "ARRAY<STRUCT<licence STRING, text STRING>>")
+    return spark.range(1, numPartitions=1).select(F.inline(listed))

@@ -29,7 +29,7 @@ from threadtone.operators.joins import lookup
 from threadtone.operators.partitioning import spread
 from threadtone.storage.scratch import Workspace, materialize
 
-MAX_BUCKET_BYTES = 512 << 10
+BUCKET_BYTES = 512 << 10
 _BYTES_PER_SORT = 128 << 10
 _WINDOWS_PER_PIECE = MAX_TEXT_BYTES // 2
 # A seed of at most so many runs has no bucket of its own, but joins the other seeds of the first piece that has it.
@@ -172,13 +172,13 @@ class _Search:
         return _pooled(placed.selectExpr("piece.key", shifted))
 
 
-def find_repeats(docs: DataFrame, min_bytes: int = 400, bucket_bytes: int = MAX_BUCKET_BYTES) -> DataFrame:
+def find_repeats(docs: DataFrame, min_bytes: int = 400, bucket_bytes: int = BUCKET_BYTES) -> DataFrame:
     """The ``key`` of each document that has repeated passages, and as ``repeats`` their maximal ranges of bytes.
 
     ``bucket_bytes`` bounds what one task must sort at once, and has no effect on the result.
     """
-    if not 2 <= min_bytes <= _WINDOWS_PER_PIECE or bucket_bytes > MAX_BUCKET_BYTES:
-        raise ValueError(f"min_bytes must be 2 to {_WINDOWS_PER_PIECE}, and bucket_bytes at most {MAX_BUCKET_BYTES}")
+    if not 2 <= min_bytes <= _WINDOWS_PER_PIECE:
+        raise ValueError(f"min_bytes must be from 2 to {_WINDOWS_PER_PIECE}")
     with Workspace(docs.sparkSession) as workspace:
         windows = _Search(workspace, min_bytes, bucket_bytes).repeated_windows(_pieces(docs, min_bytes), min_bytes // 2)
         covered = F.transform("ranges", lambda starts: starts.withField("end", starts["end"] + min_bytes - 1))
@@ -196,7 +196,7 @@ def _cut_out(texts: pa.Array, repeats: pa.Array) -> pa.Array:
     return pa.StructArray.from_arrays(fields, ["bytes", "text"])
 
 
-def remove_repeats(docs: DataFrame, min_bytes: int = 400, bucket_bytes: int = MAX_BUCKET_BYTES) -> DataFrame:
+def remove_repeats(docs: DataFrame, min_bytes: int = 400, bucket_bytes: int = BUCKET_BYTES) -> DataFrame:
     """The documents with the byte ranges of their ``repeats``, and the rest as ``kept_bytes`` and ``kept_text``.
 
     A byte goes if it lies in a string of ``min_bytes`` bytes of UTF-8 that also starts anywhere else, in any document

@@ -6,7 +6,7 @@ from operator import itemgetter
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from threadtone.llm.documents import whole_text
+from threadtone.llm.documents import attach, row_key, whole_text
 from threadtone.operators.joins import lookup
 from threadtone.operators.ranking import totals_in_order
 from threadtone.storage.scratch import Workspace, materialize
@@ -55,18 +55,11 @@ def minimax_cuts(borders: DataFrame, shards: int, fan_out: int = 256) -> list[in
         cells = sorted(set(cells) - uncertain | _open_cells(borders, uncertain, fan_out))
 
 
-def assign_shards(docs: DataFrame, shards: int = 16) -> DataFrame:
-    """Each row's ``doc_id``, ``size``, ``text_crc32``, ``shard``, and ``slot`` within it, counted from 0.
-
-    A size is the text's bytes of UTF-8 plus one, so 1 for a null text. Equal texts, repeated rows among them, form a
-    group that is never split. Groups lie in the order of their smallest ``doc_id``, ties going by the text's digest,
-    and rows by ``doc_id``, nulls first. The last shards stay empty if there are too few groups, or if one group is
-    so large that the capacity it needs takes up the rest early.
-    """
+def _layout(docs: DataFrame, shards: int) -> DataFrame:
     if shards < 1:
         raise ValueError("there must be at least one shard")
-    measured = docs.select("doc_id", whole_text().cast("binary").alias("bytes")).select(
-        "doc_id",
+    measured = docs.select(row_key(), whole_text().cast("binary").alias("bytes")).select(
+        "key",
         (F.length("bytes").cast("long") + 1).alias("size"),
         F.crc32("bytes").alias("text_crc32"),
         F.unhex(F.sha2("bytes", 256)).alias("digest"),
@@ -74,14 +67,35 @@ def assign_shards(docs: DataFrame, shards: int = 16) -> DataFrame:
     )
     with Workspace(docs.sparkSession) as workspace:
         rows = workspace.store(measured)
-        groups = rows.groupBy("digest").agg(F.min("doc_id").alias("first_id"))
+        groups = rows.groupBy("digest").agg(F.min("key.doc_id").alias("first_id"))
         rows = workspace.replace(rows, lookup(rows, groups, ["digest"], salt_by="row"))
         before = {"start": F.col("size"), "position": F.lit(1)}
-        placed = workspace.store(totals_in_order(rows, ["first_id", "digest", "doc_id", "row"], before, workspace))
+        placed = workspace.store(totals_in_order(rows, ["first_id", "digest", "key", "row"], before, workspace))
         borders = workspace.store(placed.groupBy("digest").agg(F.expr("max(start + size) AS end")).select("end"))
         cuts = F.array(*map(F.lit, minimax_cuts(borders, shards)))
 
         sharded = placed.withColumn("shard", F.size(F.filter(cuts, lambda cut: cut <= F.col("start"))))
         openings = F.broadcast(sharded.groupBy("shard").agg(F.min("position").alias("opening")))
-        columns = ["doc_id", "size", "text_crc32", "shard", "position - opening AS slot"]
+        columns = ["key", "size", "text_crc32", "shard", "position - opening AS slot"]
         return materialize(sharded.join(openings, "shard").selectExpr(*columns))
+
+
+def assign_shards(docs: DataFrame, shards: int = 16) -> DataFrame:
+    """Each row's ``doc_id``, ``size``, ``text_crc32``, ``shard``, and ``slot`` within it, counted from 0.
+
+    A size is the text's bytes of UTF-8 plus one, so 1 for a null text. Equal texts, repeated rows among them, form a
+    group that is never split. Groups lie in the order of their smallest ``doc_id``, ties going by the text's digest,
+    and rows by ``doc_id``, nulls first. The last shards stay empty if there are too few groups, or if one group is
+    so large that the capacity it needs takes up the rest early.
+    """
+    return _layout(docs, shards).select("key.doc_id", "size", "text_crc32", "shard", "slot")
+
+
+def write_shards(docs: DataFrame, folder: str, shards: int = 16) -> None:
+    """Write the documents to ``<folder>/shard=<n>/`` as :func:`assign_shards` places them, with their other columns.
+
+    A shard can have many files; in the order of their names, its rows are in the order of their slots.
+    """
+    places = _layout(docs, shards).groupBy("key").agg(F.min(F.struct("shard", "slot")).alias("shard"))
+    in_order = attach(docs, places).orderBy("shard.shard", "shard.slot").withColumn("shard", F.col("shard.shard"))
+    in_order.write.partitionBy("shard").parquet(folder)

@@ -2,19 +2,18 @@
 
 import numpy as np
 
-# Three names or ranks of 21 bits fit into one integer.
-_BITS = 21
-MAX_SYMBOLS = (1 << _BITS) - 2
+_MAX_KEY = 1 << 63
 
 
-def _sample_order(padded: np.ndarray, size: int) -> np.ndarray:
-    """The positions that are 1 or 2 modulo 3, in the order of their suffixes."""
+def _sample_order(triples: np.ndarray) -> np.ndarray:
+    """The positions that are 1 or 2 modulo 3, in the order of their suffixes, given the triple at each position."""
     # One position past the end is sampled where needed, so that the first half of the names ends in a unique one.
+    size = len(triples) - 1
     sample = np.concatenate([np.arange(1, size + 1, 3), np.arange(2, size, 3)])
-    triples = padded[sample] << 2 * _BITS | padded[sample + 1] << _BITS | padded[sample + 2]
-    order = np.argsort(triples)
+    sampled = triples[sample]
+    order = np.argsort(sampled)
     names = np.empty(len(sample), np.int64)
-    names[order] = np.cumsum(np.diff(triples[order], prepend=-1) != 0)
+    names[order] = np.cumsum(np.diff(sampled[order], prepend=-1) != 0)
     if names[order[-1]] < len(sample):
         order = suffix_array(names)
     ordered = sample[order]
@@ -22,26 +21,29 @@ def _sample_order(padded: np.ndarray, size: int) -> np.ndarray:
 
 
 def suffix_array(symbols: np.ndarray) -> np.ndarray:
-    """The positions of at most ``MAX_SYMBOLS`` symbols from 1 to that number, in the order of their suffixes.
+    """The positions of some positive symbols, in the order of their suffixes.
 
     The sampled triples are sorted and named, and the names are sorted recursively while some are equal. Any other
     suffix is then one or two symbols away from being comparable with a sampled one by rank, and is merged in.
     """
     size = len(symbols)
-    if size > MAX_SYMBOLS:
-        raise ValueError(f"cannot sort the suffixes of more than {MAX_SYMBOLS} symbols")
     if size < 2:
         return np.arange(size)
+    # Tuples of symbols and ranks are compared as numbers in this base. If three do not fit, pairs are ranked first.
+    base = max(size, int(symbols.max())) + 3
     padded = np.concatenate([symbols, np.zeros(3, np.int64)])
-    sample = _sample_order(padded, size)
+    pairs = padded[:-1] * base + padded[1:]
+    if base**3 > _MAX_KEY:
+        _, pairs = np.unique(pairs, return_inverse=True)
+    sample = _sample_order(pairs[:-1] * base + padded[2:])
     ranks = np.zeros(size + 3, np.int64)
     ranks[sample] = np.arange(1, len(sample) + 1)
 
     def after_one(positions: np.ndarray) -> np.ndarray:
-        return padded[positions] << _BITS | ranks[positions + 1]
+        return padded[positions] * base + ranks[positions + 1]
 
     def after_two(positions: np.ndarray) -> np.ndarray:
-        return padded[positions] << 2 * _BITS | after_one(positions + 1)
+        return pairs[positions] * base + ranks[positions + 2]
 
     rest = 3 * np.argsort(after_one(np.arange(0, size, 3)))
     is_first = sample % 3 == 1
