@@ -62,6 +62,6 @@ def pagerank(graph: AccountGraph, iterations: int = 20, damping: float = 0.85) -
     remaining = F.sort_array(F.collect_list(F.struct("step", "total")))["total"].alias("remaining")
     share_per_step = F.posexplode(_even_shares(F.col("remaining"), iterations)).alias("step", "share")
     shares = totals.groupBy("platform_id").agg(remaining).select("platform_id", share_per_step)
-    weighted = lookup(flows, store_if_large(shares), ["step", "platform_id"])
+    weighted = lookup(flows, store_if_large(shares), ["step", "platform_id"], salt_by="node")
     ranks = weighted.groupBy("node").agg(F.sum(F.col("amount") * F.col("share")).alias("influence"))
     return graph.accounts.join(ranks, "node").select("platform_id", "author", "influence", "replies_received")

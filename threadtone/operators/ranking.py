@@ -2,9 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from threadtone.operators.partitioning import store_if_large
@@ -65,13 +63,15 @@ def totals_in_order(
     """
     stretches = rows.withColumns(dict(values)).repartitionByRange(*order).withColumn("_part", F.spark_partition_id())
     stretches = workspace.store(stretches)
-    subtotals = stretches.groupBy("_part").sum(*values).toArrow().sort_by("_part")
-    starts = [pc.subtract(pc.cumulative_sum(column), column) for column in subtotals.columns[1:]]
-    starts = pa.table([subtotals["_part"], *starts], ["_part", *(f"_{name}" for name in values)])
-    so_far = Window.partitionBy("_part").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    totals = {name: F.col(f"_{name}") + F.sum(name).over(so_far) - F.col(name) for name in values}
-    started = stretches.join(F.broadcast(rows.sparkSession.createDataFrame(starts)), "_part")
-    return started.withColumns(totals).drop(*starts.column_names)
+    subtotals = stretches.groupBy("_part").agg(*(F.sum(name).alias(name) for name in values))
+
+    def earlier(name: str, rows_in_order: WindowSpec) -> Column:
+        return F.sum(name).over(rows_in_order.rowsBetween(Window.unboundedPreceding, 0)) - F.col(name)
+
+    starts = subtotals.select("_part", *(earlier(name, Window.orderBy("_part")).alias(f"_{name}") for name in values))
+    within = Window.partitionBy("_part").orderBy(*order)
+    totals = {name: F.col(f"_{name}") + earlier(name, within) for name in values}
+    return stretches.join(F.broadcast(starts), "_part").withColumns(totals).drop(*starts.columns)
 
 
 def exact_percentiles(histogram: DataFrame, keys: Sequence[str], fractions: Mapping[str, float]) -> DataFrame:

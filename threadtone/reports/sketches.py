@@ -113,6 +113,7 @@ def audience_overlap(comments: DataFrame) -> DataFrame:
     pairs = (
         audiences.agg(F.sort_array(F.collect_list("product")).alias("catalogue"))
         .select("catalogue", F.posexplode("catalogue").alias("position", "product_a"))
+        .repartition("product_a")
         .withColumn("product_b", F.explode(F.slice("catalogue", F.col("position") + 2, F.size("catalogue"))))
         .join(audiences.toDF("product_a", "a"), "product_a")
         .join(audiences.toDF("product_b", "b"), "product_b")

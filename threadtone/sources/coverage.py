@@ -27,13 +27,15 @@ def search_grid(search_terms: DataFrame) -> DataFrame:
     subreddits = entries.where(F.col("kind") == "subreddit").selectExpr("plan_id", "term AS subreddit", "index AS row")
     keywords = entries.where(F.col("kind") == "keyword").selectExpr("plan_id", "term AS keyword", "index", "length")
     grid_pos = (F.col("row") * F.col("length") + F.col("index")).cast("int")
-    return subreddits.join(keywords, "plan_id").select("plan_id", "subreddit", "keyword", grid_pos.alias("grid_pos"))
+    grid = lookup(subreddits, keywords, ["plan_id"], "inner", salt_by="subreddit")
+    return grid.select("plan_id", "subreddit", "keyword", grid_pos.alias("grid_pos"))
 
 
 def grid_coverage(search_terms: DataFrame, searches: DataFrame) -> DataFrame:
     """Every search that a run's plan asked for, with the ``status`` 'ok', 'failed' or 'missing'."""
     cell = ["run_at", "plan_id", "subreddit", "keyword"]
-    expected = lookup(search_grid(search_terms), searches.select("run_at", "plan_id").distinct(), ["plan_id"], "inner")
+    runs = searches.select("run_at", "plan_id").distinct()
+    expected = lookup(search_grid(search_terms), runs, ["plan_id"], "inner", salt_by="grid_pos")
     landed = searches.groupBy(*cell).agg(
         F.count_distinct("response_id").alias("responses"), F.bool_or(F.isnull("error_reason")).alias("answered")
     )
