@@ -36,7 +36,7 @@ def _groups(docs: DataFrame, words: int, threshold: float, count_links: bool) ->
     texts = docs.select(row_key(), whole_text())
     with Workspace(docs.sparkSession) as workspace:
         rows, sets = _distinct_sets(texts, shingling, workspace)
-        candidates = sets.join(find_blocks(sets, workspace), "node")
+        candidates = sets.join(find_blocks(sets, shingling.threshold, workspace), "node")
         candidates = workspace.replace(sets, candidates.selectExpr("key", "block AS region", "node", "copies"))
         members = shingling.with_sets(first_per(texts, ["key"], "key").join(candidates, "key").drop("key"))
         edges = MetricJoin(shingling.threshold, count_links).connections(workspace.store(members), workspace)

@@ -8,6 +8,7 @@ is among the rarest of both. Sets that are connected by such *signatures* form a
 import math
 from dataclasses import dataclass
 from fractions import Fraction
+from functools import reduce
 from itertools import pairwise
 
 import numpy as np
@@ -100,17 +101,26 @@ def row_node() -> Column:
     return F.xxhash64("row")
 
 
-def find_blocks(sets: DataFrame, workspace: Workspace) -> DataFrame:
+def _shared_signatures(signed: DataFrame, workspace: Workspace) -> DataFrame:
+    """The rows whose ``signature`` other rows have too, with their ``count``."""
+    shared = workspace.store(signed.groupBy("signature").count().where(F.col("count") > 1))
+    return workspace.replace(shared, lookup(signed, shared, ["signature"], "inner", salt_by="row"))
+
+
+def find_blocks(sets: DataFrame, threshold: Fraction, workspace: Workspace) -> DataFrame:
     """From a numbered ``row`` with ``bands`` per set, the ``block`` of each ``node`` that may be similar to another."""
     bands = sets.select("row", F.posexplode("bands").alias("band", "own"))
     signed = bands.select("row", "band", "own.unchanged", F.explode("own.signatures").alias("signature"))
-    shared = workspace.store(signed.groupBy("signature").count().where(F.col("count") > 1))
+    # A lower threshold has more signatures. Taking a share of them at a time keeps each shuffle as small as the corpus.
+    passes = max(math.ceil(10 * (1 - threshold)), 1)
+    shares = [_shared_signatures(signed.where(f"pmod(signature, {passes}) = {n}"), workspace) for n in range(passes)]
+    found = reduce(DataFrame.union, shares).repartition("row").groupBy("row", "band", "unchanged")
     rarest_first = F.sort_array(F.collect_list(F.struct("count", "signature")))["signature"]
-    found = lookup(signed, shared, ["signature"], "inner", salt_by="row").groupBy("row", "band", "unchanged")
     # A similar set shares so many signatures that the commonest ``unchanged - 1`` can be left out.
     telling = F.slice(rarest_first, 1, F.greatest(F.count("*") - F.col("unchanged") + 1, F.lit(0)).cast("int"))
     chosen = found.agg(telling.alias("own")).select(row_node().alias("source"), F.explode("own").alias("signature"))
-    chosen = workspace.replace(shared, chosen)
+    chosen = workspace.store(chosen)
+    workspace.release(*shares)
     leaders = chosen.groupBy("signature").agg(F.min("source").alias("target"))
     edges = lookup(chosen, leaders, ["signature"], salt_by="source")
     return connected_groups(edges.where("source != target"), workspace).toDF("node", "block")
