@@ -1,4 +1,4 @@
-"""The Spark session of the command line. Library functions work with any session and leave its settings alone."""
+"""The Spark session of the command line. Library functions work with any session."""
 
 from collections.abc import Mapping
 
