@@ -84,10 +84,9 @@ def test_filters_on_responses_reach_the_scan(spark, sample_dir, capsys):
     assert re.search(r"PushedFilters: .*IsNull\(error_reason\).*EqualTo\(page_no,0\)", plan)
 
 
-# The daily report has three kinds of text: top-level comments, replies, and the parents of replies.
 @pytest.mark.parametrize(
     "name, cleanings",
-    [("daily_sentiment", 3), ("context_label_flips", 2), ("aspect_sentiment", 1), ("product_share_of_voice", 1)],
+    [("daily_sentiment", 2), ("context_label_flips", 2), ("aspect_sentiment", 1), ("product_share_of_voice", 1)],
 )
 def test_text_reports_stay_in_the_jvm_and_clean_each_text_once(spark, sample_dir, capsys, name, cleanings):
     plan = plan_of(QUERIES[name](spark, sample_dir), capsys)
@@ -104,4 +103,4 @@ def test_top_level_comments_skip_the_join_with_parents(spark, configure, sample_
     _, _, roots = re.split(
         r"\n( *)\+- Union\n(?s:.*?)\n\1   \+- ", plan_of(QUERIES["model_inputs"](spark, sample_dir), capsys)
     )
-    assert "Join" not in roots and re.search(r"Filter NOT coalesce\(\(\(depth.*\n.*FileScan", roots)
+    assert "Join" not in roots and re.search(r"Filter NOT coalesce\(\(depth.*\n.*FileScan", roots)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from threadtone.functions.text import clean_text, cut_to_tokens, or_empty, with_context
 from threadtone.operators.joins import lookup
+from threadtone.operators.partitioning import is_small
 from threadtone.operators.records import comments_per_run
 
 MAX_MODEL_TOKENS = 512
@@ -22,19 +23,22 @@ def with_model_input(
     """Add ``clean_body``, ``has_context``, ``model_input`` and ``truncated``; no row is added or lost.
 
     ``parents`` holds one row per run, platform and comment, and a reply seeks its parent there within its own
-    run; top-level comments skip the join. Only ``model_input`` is cut to the model's length; ``clean_body`` stays
-    whole. ``row_key`` names the column that tells the replies to one parent apart.
+    run; top-level comments skip that shuffle. Only ``model_input`` is cut to the model's length; ``clean_body``
+    stays whole. ``row_key`` names the column that tells the replies to one parent apart.
     """
     candidates = parents.select(
         F.col("comment_id").alias("_sought"), "platform_id", "run_at", or_empty("body").alias("_parent_body")
     )
-    is_reply = F.coalesce((F.col("depth") >= 1) & F.isnotnull("parent_id"), F.lit(False))
-    replies = comments.where(is_reply).withColumn("_sought", F.col("parent_id"))
+    key, is_reply = ["_sought", "platform_id", "run_at"], F.coalesce(F.col("depth") >= 1, F.lit(False))
+    seeking = comments.withColumn("_sought", F.when(is_reply, F.col("parent_id")))
+    if is_small(candidates):
+        joined = seeking.join(candidates, key, "left")
+    else:
+        replies = lookup(seeking.where(is_reply), candidates, key, salt_by=row_key)
+        joined = replies.unionByName(seeking.where(~is_reply), allowMissingColumns=True)
     parent_text = F.when(F.col("has_context"), clean("_parent_body"))
     return (
-        lookup(replies, candidates, ["_sought", "platform_id", "run_at"], salt_by=row_key)
-        .unionByName(comments.where(~is_reply), allowMissingColumns=True)
-        .withColumns({"clean_body": clean("body"), "has_context": F.isnotnull("_parent_body")})
+        joined.withColumns({"clean_body": clean("body"), "has_context": F.isnotnull("_parent_body")})
         .withColumn("_whole", with_context(F.col("clean_body"), parent_text))
         .withColumn("model_input", cut_to_tokens(F.col("_whole"), max_tokens))
         .withColumn("truncated", F.octet_length("model_input") < F.octet_length("_whole"))
@@ -44,6 +48,6 @@ def with_model_input(
 
 def record_inputs(records: DataFrame, max_tokens: int = MAX_MODEL_TOKENS) -> DataFrame:
     """Every distinct comment record with its model input; of several sightings of a parent, the last counts."""
-    # Copies agree in every column. Naming these two lets the split into roots and replies reach the scan.
-    distinct = records.dropDuplicates(["seq", "depth", "parent_id"])
+    # Copies agree in every column. Naming the depth lets the split into roots and replies reach the scan.
+    distinct = records.dropDuplicates(["seq", "depth"])
     return with_model_input(distinct, comments_per_run(records), max_tokens, row_key="seq")
