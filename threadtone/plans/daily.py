@@ -26,14 +26,14 @@ def _load_batch(job: LoadJob, data_dir: str, batch: DataFrame, load_id: str) ->
     landed = job.read_feeds(data_dir)
     with Workspace(job.warehouse.spark) as workspace:
         # Every use of the batch itself would read all columns of all feeds again.
-        own = workspace.store(batch.join(workspace.store(job.own_runs(landed)), "run_at", "left_semi"))
+        own = workspace.store(batch.join(job.own_runs(landed), "run_at", "left_semi"))
         per_feed = {feed: own.select(f"{feed}.*").where(F.isnotnull("response_id")) for feed in landed}
         arriving = job.with_own_searches(per_feed)
         runs = workspace.store(count_responses(arriving))
         if runs.isEmpty():
             return
         in_parts = count_responses(of_runs(landed, runs)).join(runs, ["run_at", "responses"], "left_anti")
-        other_parts = of_runs(landed, workspace.store(in_parts))
+        other_parts = of_runs(landed, in_parts)
         job.load({feed: arriving[feed].unionByName(other_parts[feed]) for feed in landed}, runs, load_id)
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threadtone.storage import files
+from threadtone.storage.scratch import materialize
 from threadtone.warehouse.store import Warehouse
 
 RUN_KEY = ["run_at", "platform_id"]
@@ -39,7 +40,7 @@ class RunLedger:
         """
         for stopped in self._load_ids(_STARTED):
             self._finish(stopped, write)
-        new_runs = (
+        new_runs = materialize(
             landed.groupBy(RUN_KEY)
             .agg(F.max("seq").alias("last_seq"))
             .join(self.complete_runs().withColumnRenamed("last_seq", "loaded_seq"), RUN_KEY, "left")
