@@ -5,6 +5,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from threadtone.operators.partitioning import store_if_large
 from threadtone.plans.loads import Labeller, LoadJob, count_responses, of_runs
 from threadtone.plans.platforms import DAILY_LIMITS, Limits, Platform
 from threadtone.sources.tables import stream_table
@@ -26,7 +27,7 @@ def _load_batch(job: LoadJob, data_dir: str, batch: DataFrame, load_id: str) ->
     landed = job.read_feeds(data_dir)
     with Workspace(job.warehouse.spark) as workspace:
         # Every use of the batch itself would read all columns of all feeds again.
-        own = workspace.store(batch.join(job.own_runs(landed), "run_at", "left_semi"))
+        own = workspace.store(batch.join(store_if_large(job.own_runs(landed)), "run_at", "left_semi"))
         per_feed = {feed: own.select(f"{feed}.*").where(F.isnotnull("response_id")) for feed in landed}
         arriving = job.with_own_searches(per_feed)
         runs = workspace.store(count_responses(arriving))
