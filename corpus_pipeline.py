@@ -26,8 +26,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out the passages of 400 bytes or more that occur twice, and drop the documents that this leaves blank."""
-    return with_current_length(repeats.drop_repeats(docs, min_bytes=400))
+    """Cut out repeated passages of over 50 words or of 400 bytes, and drop the documents that this leaves blank."""
+    return with_current_length(repeats.drop_repeats(docs, min_bytes=400, min_words=51))
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

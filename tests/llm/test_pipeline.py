@@ -1,5 +1,6 @@
 """The stages' decisions take effect, one after the other, on awkward documents too."""
 
+import string
 from collections import Counter
 
 import corpus_pipeline
@@ -28,6 +29,27 @@ def test_the_packed_corpus_is_what_all_stages_leave(spark, tmp_path):
     assert found == {doc_id: [*json_tokenizer().encode(text).ids, 0] for doc_id, text in left.items()}
 
 
+def test_repeated_passages_go_from_51_words_on_however_short_the_words(spark):
+    def numbered(letter, count):
+        return " ".join(f"{letter}{number}" for number in range(count))
+
+    shortest, short, fifty = " ".join(string.ascii_letters[:51]), numbered("é", 51), numbered("f", 50)
+    few_words, first, second = numbered("w" * 50, 9), numbered("g", 30), numbered("h", 30)
+    cut = {
+        f"one {shortest}\ntwo": "one \ntwo",
+        f"three\n{shortest} four": "three\n four",
+        f"five,{short}.": "five,.",
+        f"{short}!six": "!six",
+        f"({few_words})": "()",
+        f"[{few_words}]": "[]",
+    }
+    # Neither shared scraps of the words beside a passage nor a second repeat next to it make it longer.
+    whole = [f"going {fifty} there", f"being {fifty} though", f"{first} {second}", f"{first} x", f"y {second}"]
+    docs = documents(spark, list(enumerate([*cut, *whole])))
+    left = corpus_pipeline.remove_repeated_passages(spark, docs, "")
+    assert bag(left, "doc_id", "text") == Counter(enumerate([*cut.values(), *whole]))
+
+
 def test_each_stage_takes_awkward_rows_and_keeps_their_columns(spark):
     docs = materialize(documents(spark, ODD_ROWS).selectExpr("*", "bigint(length(text)) AS n_chars"))
     *kept, packed = (materialize(stage(spark, docs, "")) for _, stage in corpus_pipeline.STAGES)

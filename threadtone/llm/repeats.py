@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from threadtone.llm.documents import Batches, attach, map_texts, row_key, whole_text
 from threadtone.llm.ragged import as_objects, offsets_of, owners
 from threadtone.llm.seeds import MAX_TEXT_BYTES, SeedFinder
+from threadtone.llm.spans import let
 from threadtone.llm.suffix_array import compare_windows
 from threadtone.operators.joins import lookup
 from threadtone.operators.partitioning import spread
@@ -34,7 +35,11 @@ _BYTES_PER_SORT = 128 << 10
 _WINDOWS_PER_PIECE = MAX_TEXT_BYTES // 2
 # A seed of at most so many runs has no bucket of its own, but joins the other seeds of the first piece that has it.
 _FEW_RUNS = 64
+# Shorter windows have so many runs that these should not be on disk together with a shuffle of the texts.
+_SHORT_WINDOW = 200
 _RANGES = "ARRAY<STRUCT<start BIGINT, end BIGINT>>"
+# Patterns over bytes. Words are the runs of anything but ASCII white space.
+_WORD, _LETTERS, _MARKS = r"\S+", r"[0-9A-Za-z\x80-\xFF]*+", r"[^\s0-9A-Za-z\x80-\xFF]*+"
 
 
 def _pieces(docs: DataFrame, window: int) -> DataFrame:
@@ -137,12 +142,17 @@ class _Search:
         routed = lookup(runs, shared, ["seed"], "inner", salt_by="piece").groupBy("piece")
         routed = routed.agg(F.sort_array(F.collect_set(F.struct("start", "end", "bucket"))).alias("runs"))
         routed = routed.select("piece", _joined_up("runs", "bucket").alias("runs"))
+        inputs = [seeded, shared]
+        if self.window < _SHORT_WINDOW:
+            routed = self.workspace.store(routed)
+            self.workspace.release(*inputs)
+            inputs = [routed]
         located = lookup(pieces, routed, ["piece"], "inner").select("*", F.inline_outer("runs"))
         size = F.col("end") - F.col("start") + self.window - 1
         cut = located.withColumns({"bytes": F.substring("bytes", F.col("start") + 1, size), "size": size})
         columns = ["piece", "start AS offset", "bucket", "copies", "size", "bytes", "unhex(sha2(bytes, 256)) AS digest"]
         stretches = self.workspace.store(cut.selectExpr(*columns))
-        self.workspace.release(seeded, shared)
+        self.workspace.release(*inputs)
         return stretches
 
     def repeated_windows(self, pieces: DataFrame, seed_length: int) -> DataFrame:
@@ -172,17 +182,49 @@ class _Search:
         return _pooled(placed.selectExpr("piece.key", shifted))
 
 
-def find_repeats(docs: DataFrame, min_bytes: int = 400, bucket_bytes: int = BUCKET_BYTES) -> DataFrame:
+def _count_words(padded: Column, span: Column) -> Column:
+    """The words in a range of a text, given the text's bytes between two spaces.
+
+    A range often reaches a few letters into the words beside a passage. The byte on either side shows such scraps.
+    """
+    around = F.decode(F.substring(padded, span["start"] + 1, span["end"] - span["start"] + 2), "ISO-8859-1")
+    return F.regexp_count(F.regexp_replace(around, rf"\A{_LETTERS}{_MARKS}|{_MARKS}{_LETTERS}\z", ""), F.lit(_WORD))
+
+
+def _long_spans(docs: DataFrame, spans: DataFrame, min_bytes: int, min_words: int) -> DataFrame:
+    """Of each ``key``, the ``ranges`` that hold enough bytes or enough words. Keys without any are left out."""
+
+    def long_ones(padded: Column) -> Column:
+        def is_long(span: Column) -> Column:
+            return (span["end"] - span["start"] >= min_bytes) | (_count_words(padded, span) >= min_words)
+
+        return F.filter("ranges", is_long)
+
+    located = lookup(docs.select(row_key(), whole_text()), spans, ["key"], "inner")
+    padded = F.concat(F.lit(" "), "text", F.lit(" ")).cast("binary")
+    return located.select("key", let(padded, long_ones).alias("ranges")).where(F.size("ranges") > 0).distinct()
+
+
+def find_repeats(
+    docs: DataFrame, min_bytes: int = 400, bucket_bytes: int = BUCKET_BYTES, min_words: int | None = None
+) -> DataFrame:
     """The ``key`` of each document that has repeated passages, and as ``repeats`` their maximal ranges of bytes.
 
     ``bucket_bytes`` bounds what one task must sort at once, and has no effect on the result.
     """
     if not 2 <= min_bytes <= _WINDOWS_PER_PIECE:
         raise ValueError(f"min_bytes must be from 2 to {_WINDOWS_PER_PIECE}")
+    if min_words is not None and min_words < 2:
+        raise ValueError("min_words must be at least 2")
+    # Even words of one byte each fill this window, with the spaces between them.
+    window = min(min_bytes, 2 * min_words - 1) if min_words else min_bytes
     with Workspace(docs.sparkSession) as workspace:
-        windows = _Search(workspace, min_bytes, bucket_bytes).repeated_windows(_pieces(docs, min_bytes), min_bytes // 2)
-        covered = F.transform("ranges", lambda starts: starts.withField("end", starts["end"] + min_bytes - 1))
-        return materialize(windows.withColumn("ranges", covered).select("key", _joined_up("ranges").alias("repeats")))
+        windows = _Search(workspace, window, bucket_bytes).repeated_windows(_pieces(docs, window), window // 2)
+        covered = F.transform("ranges", lambda starts: starts.withField("end", starts["end"] + window - 1))
+        spans = windows.withColumn("ranges", covered)
+        if window < min_bytes:
+            spans = _long_spans(docs, workspace.store(spans), min_bytes, min_words)
+        return materialize(spans.select("key", _joined_up("ranges").alias("repeats")))
 
 
 def _cut_out(texts: pa.Array, repeats: pa.Array) -> pa.Array:
@@ -196,14 +238,20 @@ def _cut_out(texts: pa.Array, repeats: pa.Array) -> pa.Array:
     return pa.StructArray.from_arrays(fields, ["bytes", "text"])
 
 
-def remove_repeats(docs: DataFrame, min_bytes: int = 400, bucket_bytes: int = BUCKET_BYTES) -> DataFrame:
+def remove_repeats(
+    docs: DataFrame, min_bytes: int = 400, bucket_bytes: int = BUCKET_BYTES, min_words: int | None = None
+) -> DataFrame:
     """The documents with the byte ranges of their ``repeats``, and the rest as ``kept_bytes`` and ``kept_text``.
 
     A byte goes if it lies in a string of ``min_bytes`` bytes of UTF-8 that also starts anywhere else, in any document
     or the same one. Every occurrence goes, so repeated rows remove each other. Null, empty and shorter texts lose
     nothing. ``kept_text`` also lacks what is left of a character that a range cuts through.
+
+    With ``min_words``, a repeated passage of that many words goes too, however few its bytes. A span is then cut if
+    it has enough words or bytes and every ``2 * min_words - 1`` bytes of it occur twice. Repeats that overlap by
+    nearly that much therefore count as one passage; those that only touch do not.
     """
-    rows = attach(docs, find_repeats(docs, min_bytes, bucket_bytes))
+    rows = attach(docs, find_repeats(docs, min_bytes, bucket_bytes, min_words))
     repeats, is_cut = F.coalesce("repeats", F.array()), F.isnotnull("repeats")
     rest = F.arrow_udf(_cut_out, "bytes BINARY, text STRING")(F.when(is_cut, whole_text()).otherwise(""), repeats)
     return rows.withColumns(
@@ -215,9 +263,9 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 400, bucket_bytes: int = BU
     )
 
 
-def drop_repeats(docs: DataFrame, min_bytes: int = 400) -> DataFrame:
+def drop_repeats(docs: DataFrame, min_bytes: int = 400, min_words: int | None = None) -> DataFrame:
     """The documents with the ``kept_text`` of :func:`remove_repeats` as ``text``, except those that it leaves blank."""
     other_columns = F.struct("*").withField("text", F.lit("")).alias("row")
-    cut = remove_repeats(docs.select("doc_id", "text", other_columns), min_bytes)
+    cut = remove_repeats(docs.select("doc_id", "text", other_columns), min_bytes, min_words=min_words)
     left = cut.where((F.size("repeats") == 0) | F.col("kept_text").rlike(r"\S"))
     return left.select(F.col("row").withField("text", F.col("kept_text")).alias("row")).select("row.*")
