@@ -78,6 +78,33 @@ def test_random_strings_are_found_unless_the_allow_list_has_them(spark):
     assert secrets.find_secrets(docs.where("doc_id = 3"), allow_list=()).first().secrets
 
 
+def test_the_allow_list_clears_only_what_it_covers(spark):
+    around = [
+        "github_pat_{}",
+        "é😀 https://chat.invalid/api/webhooks/1234/{} and more",
+        "{}/some/words/after",
+        "sample_{}",
+        "0123456789{}",
+        "{0}/two/words/{0}",
+    ]
+    harmless = [
+        "api/users/3f2504e0-4f89-41d3-9a0c-b7e5682c3301",
+        "blog/posts/2024/how-to-fix-a-quirky-widget",
+        f"sha256-{_KEY}/{_KEY[:18]}",
+        "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/",
+    ]
+    docs = documents(spark, [(number, text.format(_KEY)) for number, text in enumerate(around + harmless)])
+    wanted = [text.format("[REDACTED]") for text in around + harmless]
+    assert bag(secrets.redact_secrets(docs), "doc_id", "text") == Counter(enumerate(wanted))
+
+
+def test_short_keys_of_mixed_case_are_found_but_names_are_not(spark):
+    wanted = {_KEY[:length]: ["entropy_short_base64"] for length in (16, 20, 23)}
+    wanted |= {_KEY[:24]: ["entropy_base64"], "ConvertUtf8ToString": [], "XMLHttpRequest2Handler": []}
+    docs = documents(spark, list(enumerate(wanted)))
+    assert dict(secrets.find_secrets(docs).select("text", "secrets.kind").collect()) == wanted
+
+
 def test_redaction_replaces_exactly_the_spans(spark):
     docs = documents(spark, list(enumerate([None, *_texts_with_secrets()])))
     wanted = {}

@@ -17,28 +17,35 @@ _ASSIGNMENT = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*
 _MIN_ASSIGNED = 12
 SHAPES = {"assign": _ASSIGNMENT, "access": "AKIA[A-Z0-9]{14,}", "hex": "[0-9a-f]{16,}"}
 
-# Strings of high entropy that are no secrets.
+# Strings of high entropy that are no secrets. A pattern clears only the characters that it matches.
 ALLOW_LIST = (
     "^[^0-9]*$",  # words, names and paths without a digit
     "^[^A-Za-z]*$",  # numbers and dates
     "^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$",  # UUIDs
-    "^sha(1|256|384|512)-",  # integrity hashes
-    "(?i)example|sample|placeholder|dummy|changeme",
-    "(?i)01234567|abcdefgh",  # alphabets
-    "(^|[/_-])([A-Z]?[a-z]{3,}[/_-]){2}",  # paths and slugs of words
+    "^sha(1|256|384|512)-[A-Za-z0-9+/]*",  # integrity hashes
+    "(?i)(?<![a-z0-9])[a-z0-9]*(example|sample|placeholder|dummy|changeme)[a-z0-9]*[/_-]?",  # stand-ins for keys
+    "(?i)012345678?9?|abcdefghi?j?k?l?m?n?o?p?q?r?s?t?u?v?w?x?y?z?",  # alphabets
+    "(^|[/_-])([A-Z]?[a-z]{3,}[/_-]){2}(([A-Z]?[a-z]+|[0-9]+)([/_-]|$))*+",  # paths and slugs of words
 )
 
+# In so few characters, names are as varied as keys. Keys differ by changing case where no word begins.
+_SHORT_MIXED_CASE = "^(?!.{24})(?=.*[a-z])(?=.*[A-Z])(.*?([a-z0-9][A-Z](?![a-z]{2})|[0-9][a-z])){2}"
+
 _SCALE = 1 << 30
 
 
 @dataclass(frozen=True)
 class CharacterClass:
-    """A run of the ``alphabet`` is suspect if some ``window`` characters of it have ``min_bits`` of entropy each."""
+    """A run of the ``alphabet`` is suspect if some ``window`` characters of it have ``min_bits`` of entropy each.
+
+    The class applies to the runs in which the pattern ``applies_to`` is found.
+    """
 
     name: str
     alphabet: str
     window: int
     min_bits: float
+    applies_to: str = ""
 
     @property
     def pattern(self) -> str:
@@ -49,6 +56,7 @@ CHARACTER_CLASSES = (
     CharacterClass("hex", string.hexdigits, 20, 3.0),
     CharacterClass("base32", string.ascii_uppercase + string.digits, 20, 3.5),
     CharacterClass("base64", string.ascii_letters + string.digits + "+/_-", 24, 3.9),
+    CharacterClass("short_base64", string.ascii_letters + string.digits + "+/_-", 16, 3.4, _SHORT_MIXED_CASE),
 )
 
 
@@ -81,21 +89,38 @@ def peak_entropy(value: Column, characters: CharacterClass) -> Column:
     return math.log2(window) - let(symbols, scan) / (window * _SCALE)
 
 
+def _uncovered(run: Column, pattern: str) -> Column:
+    """The parts of a run that lie between the matches of a pattern, with the same fields as the run."""
+
+    def part(value: Column, offset: Column) -> Column:
+        start = run["start"] + offset
+        return F.struct(start.alias("start"), (start + F.length(value)).alias("end"), value.alias("value"))
+
+    return F.zip_with(F.split(run["value"], pattern), F.array_prepend(matches(run["value"], pattern)["end"], 0), part)
+
+
 def secret_spans(
     text: Column, classes: Sequence[CharacterClass] = CHARACTER_CLASSES, allow_list: Sequence[str] = ALLOW_LIST
 ) -> Column:
     """The secrets of a text that is not null, as ``kind``, ``start`` and ``end``, in code points, end exclusive.
 
     The kinds are those of ``SHAPES``, whose span is the whole match, and then ``entropy_<class>``. Spans are sorted by
-    start, ties by kind in that order, and may overlap. The allow-list only suppresses findings by entropy.
+    start, ties by kind in that order, and may overlap. The allow-list only suppresses findings by entropy, and
+    only in what it matches: each part of a run that it leaves is judged like a run of its own.
     """
+    allowed = "|".join(f"(?:{pattern})" for pattern in allow_list) or "(?!)"
 
     def suspects(characters: CharacterClass) -> Column:
-        def is_suspect(run: Column) -> Column:
-            is_allowed = run["value"].rlike("|".join(f"(?:{pattern})" for pattern in allow_list) or "(?!)")
-            return ~is_allowed & (peak_entropy(run["value"], characters) >= characters.min_bits)
+        def not_allowed(runs: Column) -> Column:
+            parts = F.flatten(F.transform(runs, lambda run: _uncovered(run, allowed)))
+            return F.filter(parts, lambda part: F.length(part["value"]) >= characters.window)
+
+        def is_suspect(part: Column) -> Column:
+            value = part["value"]
+            return value.rlike(characters.applies_to) & (peak_entropy(value, characters) >= characters.min_bits)
 
-        return F.filter(matches(text, characters.pattern), is_suspect)
+        # The second pass lets patterns for whole runs clear a part, such as the UUID at the end of a path.
+        return F.filter(not_allowed(not_allowed(matches(text, characters.pattern))), is_suspect)
 
     def is_long(assignment: Column) -> Column:
         return F.length(F.regexp_extract(assignment["value"], _ASSIGNMENT, 2)) >= _MIN_ASSIGNED
