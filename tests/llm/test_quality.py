@@ -63,6 +63,32 @@ def test_each_band_rejects_its_kind_of_junk_and_other_scripts_have_their_own(spa
     assert found[40].script == "Greek"
 
 
+@pytest.mark.parametrize("letterless", [1, 12])
+def test_rare_scripts_and_texts_without_letters_are_judged_at_any_size(spark, byte_level, pieces, letterless):
+    draw = random.Random(1)
+
+    def jumble(parts, count):
+        return " ".join("".join(draw.choices(parts, k=count)) for _ in range(100))
+
+    # The junk and the sentences are made up for this test.
+    wanted = {
+        jumble("🜁🜂🎉🚀абвгд", 5): "byte_fallback",
+        jumble(["и", "в", "на", "не", "с"], 1): "low_entropy",
+        jumble(["international", "responsibility", "understanding", "environment", "development"], 1): "long_tokens",
+        jumble("𝒳𝒴𝒵𝒜𝒞𝒟", 6): "short_tokens",
+        **{jumble("0123456789", 5): "short_tokens" for _ in range(letterless)},
+        jumble("🜁🜂🎉🚀", 3): "byte_fallback",
+        prose(0, 200): None,
+        "Вчера мы гуляли вдоль реки до старого рынка, где фермеры каждое утро продают свежий хлеб, сыр и фрукты, "
+        "а потом поехали домой на поезде.": None,
+        "어제 우리는 강을 따라 오래된 시장까지 걸어갔는데 그곳에서는 농부들이 매일 아침 "
+        "신선한 빵과 치즈와 과일을 판다 그리고 기차를 타고 집에 돌아왔다": None,
+        "ትናንት በወንዙ ዳር ወደ አሮጌው ገበያ ሄድን እዚያ ገበሬዎች በየቀኑ ጠዋት ትኩስ ዳቦ አይብ እና ፍራፍሬ ይሸጣሉ ከዚያም በባቡር ወደ ቤት ተመለስን": None,
+    }
+    verdicts = quality.assess(documents(spark, list(enumerate(wanted))), byte_level, pieces).orderBy("doc_id")
+    assert [row.rejected_for for row in verdicts.collect()] == list(wanted.values())
+
+
 def test_labelled_junk_goes_and_labelled_clean_text_stays(spark, sample_dir):
     labels = spark.read.parquet(table_path(sample_dir, "labels"))
     judged = queries.quality_verdicts(spark, sample_dir).where("NOT base_failed").join(labels, "doc_id")

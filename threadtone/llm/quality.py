@@ -1,7 +1,7 @@
 """Quality rules: base rules on length and repetition, and bands on how public vocabularies cut a text.
 
 Junk falls apart into short tokens or raw bytes, or repeats a few tokens. What is normal differs between languages
-and scripts, so each band lies around the median of the document's own kind.
+and scripts, so each band lies around the median of the document's own kind. Where that has none, the bands are fixed.
 """
 
 from dataclasses import dataclass
@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from threadtone.llm.documents import row_key, whole_text, without
-from threadtone.llm.text_measures import measure_texts
+from threadtone.llm.text_measures import NO_SCRIPT, measure_texts
 from threadtone.llm.vocabularies import ByteVocabulary, PieceVocabulary
 from threadtone.operators.joins import lookup
 from threadtone.operators.partitioning import spread
@@ -52,12 +52,50 @@ class QualityRules:
         )
 
 
+@dataclass(frozen=True)
+class _OuterBands:
+    """Fixed limits that are wide enough for any language of a script."""
+
+    max_fallback: float
+    min_chars: float
+    min_entropy: float
+    max_chars: float = 8.0
+
+    def broken_band(self) -> Column:
+        return (
+            F.when(F.col("fallback_share") > self.max_fallback, "byte_fallback")
+            .when(F.col("chars_per_token") < self.min_chars, "short_tokens")
+            .when(F.col("chars_per_token") > self.max_chars, "long_tokens")
+            .when(F.col("token_entropy") < self.min_entropy, "low_entropy")
+        )
+
+
+# The vocabularies have words of Latin letters, the single letters of other alphabets, and only the commoner signs of
+# East Asia. Any further script may be all raw bytes, three to a letter. Text without letters must do as well as prose.
+_OUTER_BANDS = {
+    (NO_SCRIPT,): _OuterBands(max_fallback=0.2, min_chars=1.8, min_entropy=0.68),
+    ("Latin",): _OuterBands(max_fallback=0.3, min_chars=1.0, min_entropy=0.68),
+    ("Cyrillic", "Greek", "Arabic", "Hebrew", "Devanagari", "Thai"): _OuterBands(0.4, 0.5, 0.45),
+    ("Hangul", "Hiragana", "Han"): _OuterBands(0.8, 0.35, 0.5),
+}
+_WIDEST_BANDS = _OuterBands(1.0, 0.32, 0.4)
+
+
+def _broken_outer_band() -> Column:
+    band = _WIDEST_BANDS.broken_band()
+    for scripts, bands in _OUTER_BANDS.items():
+        band = F.when(F.col("script").isin(*scripts), bands.broken_band()).otherwise(band)
+    return band
+
+
 def _typical_measures(measured: DataFrame, min_texts: int) -> DataFrame:
     """The ``typical`` measures of each ``kind`` of text: medians over all distinct texts, to three decimals.
 
-    They are read from histograms, so only counts are gathered per kind.
+    They are read from histograms, so only counts are gathered per kind. Texts without letters are no language, and
+    set no standard however many they are.
     """
-    texts = measured.where("NOT base_failed").select("key.variant", "language", "script", *_BANDED).distinct()
+    usable = measured.where(~F.col("base_failed") & (F.col("script") != NO_SCRIPT))
+    texts = usable.select("key.variant", "language", "script", *_BANDED).distinct()
     values = F.create_map(*(part for name in _BANDED for part in (F.lit(name), F.round(name, 3))))
     kinds = texts.withColumn("kind", F.explode(F.array("language", "script")))
     histogram = kinds.select("kind", F.explode(values)).groupBy("kind", "key", "value").count()
@@ -76,7 +114,8 @@ def _verdicts(docs: DataFrame, byte_level: ByteVocabulary, pieces: PieceVocabula
     typical = materialize(_typical_measures(measured, rules.min_texts))
     for kind in ("language", "script"):
         judged = lookup(judged, typical.toDF(kind, f"typical_of_{kind}"), [kind], salt_by="key")
-    band = rules.broken_band(F.coalesce("typical_of_language", "typical_of_script"))
+    own = F.coalesce("typical_of_language", "typical_of_script")
+    band = F.when(F.isnotnull(own), rules.broken_band(own)).otherwise(_broken_outer_band())
     judged = judged.withColumn("rejected_for", F.when(F.col("base_failed"), "base").otherwise(band))
     return judged.select(*measured.drop("language").columns, F.isnull("rejected_for").alias("kept"), "rejected_for")
 
@@ -88,8 +127,8 @@ def assess(
 
     :func:`measure_texts` says what is measured. The bands are those of the row's ``lang`` in its script, where null
     counts as a language. If that has too few texts they are those of its script, and if that has too few as well,
-    only the base rules apply. A null or empty text fails these. Repeated rows each get a result, and like any
-    copies count once towards the medians.
+    or the text has no letters, they are fixed outer bands. A null or empty text fails the base rules. Repeated rows
+    each get a result, and like any copies count once towards the medians.
     """
     verdicts = _verdicts(docs, byte_level, pieces, rules)
     return verdicts.select("key.doc_id", *verdicts.drop("key").columns)

@@ -10,6 +10,7 @@ from threadtone.llm.ragged import as_objects, flat_bytes, offsets_of, owners, sc
 from threadtone.llm.splitting import classify_characters, code_points, split_words
 from threadtone.llm.vocabularies import ByteVocabulary, CachingEncoder, PieceVocabulary
 
+NO_SCRIPT = "Letterless"
 _SYMBOLS = b"#*$%&|<>"
 _REPEAT_WINDOW = 8
 _TOKENS_PER_PART = 128
@@ -51,10 +52,10 @@ def _word_measures(texts: pa.Array) -> list:
 
 
 def _main_scripts(texts: pa.Array, lengths: np.ndarray, scripts: np.ndarray) -> np.ndarray:
-    """The script of most letters of each text; a tie goes to the one listed first."""
+    """The script of most letters of each text, or ``NO_SCRIPT``; a tie goes to the one listed first."""
     numbers = scripts[code_points(flat_bytes(texts)[0].tobytes())]
     counts = [np.bincount(own, minlength=2)[1:] for own in np.split(numbers, offsets_of(lengths)[1:-1])]
-    return np.array(["Other", *_SCRIPTS], object)[list(map(np.argmax, counts))]
+    return np.array(["Other", *_SCRIPTS, NO_SCRIPT], object)[[own.argmax() if own.any() else -1 for own in counts]]
 
 
 def _entropies(ids: np.ndarray, offsets: np.ndarray) -> np.ndarray:
