@@ -1,6 +1,7 @@
 """Inference and truncation with a model folder. The model is a toy that is made up for the tests."""
 
 import json
+import random
 
 import numpy as np
 import pytest
@@ -89,6 +90,36 @@ def test_cutting_counts_special_tokens_and_never_splits_a_character(spark, model
     ]
 
 
+def test_each_distinct_word_is_tokenized_once_and_only_long_texts_again(spark, model_dir, tmp_path, monkeypatch):
+    log = tmp_path / "tokenized"
+
+    class Recording:
+        def __init__(self, definition):
+            self.inner = Tokenizer.from_buffer(definition)
+            self.num_special_tokens_to_add = self.inner.num_special_tokens_to_add
+
+        def encode(self, text, **options):
+            with log.open("a") as file:
+                file.write(f"{text}\n")
+            return self.inner.encode(text, **options)
+
+    monkeypatch.setattr(pretrained, "_open_tokenizer", Recording)
+    texts = inputs(spark, [*["a b", "a c", "a c b"] * 20, "a b c b c b c"])
+    pretrained.cut_to_subwords(texts, pretrained.read_model(spark, model_dir), max_tokens=7).collect()
+    assert sorted(log.read_text().splitlines()) == [" b", " c", "a", "a b c", "a b c b"]
+
+
+@pytest.mark.parametrize("change", [{}, {"normalizer": {"type": "Strip", "strip_left": True, "strip_right": True}}])
+def test_counting_by_words_equals_tokenizing_whole_texts(spark, sample_dir, change):
+    definition = json.loads(pretrained.supplied_model(spark, sample_dir)[pretrained.TOKENIZER_FILE]) | change
+    whole, draw = Tokenizer.from_str(json.dumps(definition)), random.Random(0)
+    parts = [*"   \n\t\xa0\u3000\x1c\x85'.1é🙂", "'s", "the", " battery", " phone", "<s>"]
+    texts = ["".join(draw.choices(parts, k=number % 20)) for number in range(2_000)]
+    cut = pretrained.cut_to_subwords(inputs(spark, texts), {pretrained.TOKENIZER_FILE: whole.to_str().encode()}, 14)
+    for text, (_, kept, tokens) in zip(texts, as_tuples(cut, "seq", "model_input", "tokens"), strict=True):
+        assert (kept, tokens - 2) == pretrained._cut_text(whole, text, 12)
+
+
 def test_the_queries_run_from_records_with_their_context(spark, model_dir, tmp_path):
     land(tmp_path, "comment_records", [reply("a", None, 0, body="x" * 600), reply("b", "a", body="@ann ok")])
     cut = as_tuples(queries.subword_truncation(spark, str(tmp_path), model_dir), "seq", "model_input", "tokens")

@@ -6,23 +6,28 @@ only inside the tasks that use them.
 """
 
 import json
+import re
 from collections.abc import Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from threadtone.labelling.context import MAX_MODEL_TOKENS
 from threadtone.labelling.sentiment import MODEL_BATCH_SIZE, BatchModel, Scorer, model_scorer
+from threadtone.operators.joins import lookup
 from threadtone.sources.tables import SCHEMAS, table_path
 from threadtone.storage import files
+from threadtone.storage.scratch import Workspace, materialize
 
 MODEL_DIR_SETTING = "spark.threadtone.model.dir"
 _MODEL_TABLE = "sentiment_model"
 MODEL_FILE, TOKENIZER_FILE, CONFIG_FILE = _FILES = "model.onnx", "tokenizer.json", "config.json"
 MAX_MODEL_BYTES = 1 << 30
+# A byte-level pre-token starts at the last space before anything that no version of Unicode takes for white space.
+_WORD_START = r"(?U)(?= [^\s\x1C-\x1F᠎])"
 
 # The content of each file of a model, by name.
 ModelFiles = Mapping[str, bytes]
@@ -71,31 +76,65 @@ def _cut_text(tokenizer, text: str, budget: int) -> tuple[str, int]:
     return text, len(encoding)
 
 
+def _words(text: Column, definition: dict) -> Column:
+    """A text in parts whose tokens, one after the other, are those of the whole.
+
+    With a plain byte-level tokenizer these are its words, each a whole number of pre-tokens. Other tokenizers, and
+    added tokens, may reach across a space, so there the text stays in one part.
+    """
+    splitter = definition.get("pre_tokenizer") or {}
+    if definition.get("normalizer") or splitter.get("type") != "ByteLevel" or not splitter.get("use_regex", True):
+        return F.array(text)
+    added = "|".join(re.escape(token["content"]) for token in definition.get("added_tokens", ())) or "(?!)"
+    return F.when(text.rlike(added), F.array(text)).otherwise(F.split(text, _WORD_START))
+
+
 def cut_to_subwords(rows: DataFrame, model: ModelFiles, max_tokens: int = MAX_MODEL_TOKENS) -> DataFrame:
     """Cut ``model_input`` to ``max_tokens`` of the model's own tokenizer, special tokens included.
 
     Adds ``tokens``, the length of what is left, and sets ``truncated`` where something was cut. The text is cut
     rather than decoded from its tokens, so what stays is exactly as it was written.
+
+    Each distinct word is tokenized once, and its count is joined back and summed along each text. Only a text that
+    passes the limit goes to the tokenizer again, up to the word in which it does, to settle where it ends.
     """
     definition = rows.sparkSession.sparkContext.broadcast(model[TOKENIZER_FILE])
 
-    def cut(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    @F.arrow_udf("own INT, special INT")
+    def count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         tokenizer = _open_tokenizer(definition.value)
         special = tokenizer.num_special_tokens_to_add(is_pair=False)
         if max_tokens <= special:
             raise ValueError(f"{max_tokens} tokens leave no room for text beside {special} special tokens")
+        for batch in batches:
+            counts = [(len(tokenizer.encode(word, add_special_tokens=False)), special) for word in batch.to_pylist()]
+            yield pa.array(counts, pa.struct({"own": pa.int32(), "special": pa.int32()}))
+
+    @F.arrow_udf("text STRING, tokens INT")
+    def cut(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        tokenizer = _open_tokenizer(definition.value)
+        special = tokenizer.num_special_tokens_to_add(is_pair=False)
         result_type = pa.struct({"text": pa.string(), "tokens": pa.int32()})
         for batch in batches:
             kept = (_cut_text(tokenizer, text, max_tokens - special) for text in batch.to_pylist())
             yield pa.array([(text, tokens + special) for text, tokens in kept], result_type)
 
-    outcome = {
-        "truncated": F.col("truncated") | (F.col("_cut.text") != F.col("model_input")),
-        "model_input": F.col("_cut.text"),
-        "tokens": F.col("_cut.tokens"),
-    }
-    cut_column = F.arrow_udf(cut, "text STRING, tokens INT")("model_input")
-    return rows.withColumn("_cut", cut_column).withColumns(outcome).drop("_cut")
+    own_words = _words(F.col("model_input"), json.loads(model[TOKENIZER_FILE]))
+    so_far = F.sum("count.own").over(Window.partitionBy("_row").orderBy("position")) + F.col("count.special")
+    outcome = {"truncated": F.lit(True), "model_input": F.col("_cut.text"), "tokens": F.col("_cut.tokens")}
+    with Workspace(rows.sparkSession) as workspace:
+        numbered = workspace.store(rows.withColumn("_row", F.monotonically_increasing_id()))
+        words = numbered.select("_row", F.posexplode_outer(own_words).alias("position", "word"))
+        counts = workspace.store(words.select("word").distinct().withColumn("count", count("word")))
+        running = lookup(words, counts, ["word"], salt_by="_row").select("_row", so_far.alias("so_far"))
+        totals = running.groupBy("_row").agg(
+            F.max("so_far").alias("_total"), F.count_if(F.col("so_far") <= max_tokens).cast("int").alias("_fitting")
+        )
+        measured, fits = numbered.join(workspace.store(totals), "_row"), F.col("_total") <= max_tokens
+        whole = measured.where(fits).withColumn("tokens", F.col("_total").cast("int"))
+        start = F.array_join(F.slice(own_words, 1, F.col("_fitting") + 1), "")
+        shortened = measured.where(~fits).withColumn("_cut", cut(start)).withColumns(outcome).drop("_cut")
+        return materialize(whole.unionByName(shortened).drop("_row", "_total", "_fitting"))
 
 
 def _open_model(graph: bytes, definition: bytes, config: dict, max_tokens: int) -> BatchModel:
