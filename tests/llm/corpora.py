@@ -17,7 +17,10 @@ from pyspark.sql import DataFrame, SparkSession
 from threadtone.llm.splitting import BYTE_LEVEL_PATTERN
 from threadtone.llm.vocabularies import BYTE_LEVEL_JSON, BYTE_LEVEL_RANKS, PIECE_MODEL
 
-CLASHING_COLUMNS = ["key", "row", "ids", "node", "size", "bytes", "kept", "repeats", "secrets", "_slot", "odd.name"]
+CLASHING_COLUMNS = [
+    *("key", "row", "ids", "node", "size", "bytes", "kept", "repeats", "secrets", "_slot", "odd.name"),
+    *("place", "range", "shard", "block", "count", "phrase"),
+]
 
 
 def prose(seed: int, words: int) -> str:
@@ -94,8 +97,8 @@ def tiktoken_encoding() -> tiktoken.Encoding:
 
 
 @cache
-def json_tokenizer() -> tokenizers.Tokenizer:
-    return tokenizers.Tokenizer.from_file(str(_vocabulary_path(BYTE_LEVEL_JSON)))
+def json_tokenizer(file: str = BYTE_LEVEL_JSON) -> tokenizers.Tokenizer:
+    return tokenizers.Tokenizer.from_file(str(_vocabulary_path(file)))
 
 
 @cache

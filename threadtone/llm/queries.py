@@ -1,12 +1,16 @@
-"""Each corpus operator applied to the whole ``documents`` table of a data folder, with digests of large outputs."""
+"""Each corpus operator applied to a whole table of a data folder, with digests of large outputs."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from threadtone.llm import bpe, licences, near_duplicates, packing, quality, repeats, secrets, sharding
+from threadtone.llm import bpe, licences, near_duplicates, packing, phrases, quality, repeats, secrets, sharding
 from threadtone.llm.documents import read_documents, whole_text
 from threadtone.llm.token_counts import count_tokens
-from threadtone.llm.vocabularies import BYTE_LEVEL_JSON, BYTE_LEVEL_RANKS, PIECE_MODEL, load_vocabulary
+from threadtone.llm.token_store import TokenStore
+from threadtone.llm.vocabularies import BYTE_LEVEL_JSON, BYTE_LEVEL_RANKS, PIECE_MODEL, WORD_END_JSON, load_vocabulary
+from threadtone.llm.whitening import Whitening, identity_error
+from threadtone.sources.tables import table_path
+from threadtone.storage.scratch import materialize, new_output_folder
 
 CONTEXT_LIMIT = 4096
 
@@ -82,3 +86,44 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count every text's SentencePiece tokens, and flag those that overflow a context of 4,096."""
     counted = count_tokens(read_documents(spark, data_dir), load_vocabulary(PIECE_MODEL))
     return counted.withColumn("over_limit", F.col("n_tokens") > CONTEXT_LIMIT)
+
+
+def stored_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all token ids as one wavelet matrix per shard, and read each document back from the files."""
+    docs, folder = read_documents(spark, data_dir), new_output_folder(spark, "tokens")
+    stored = TokenStore.write(docs, load_vocabulary(WORD_END_JSON), folder, end_id=2).documents()
+    return stored.select("doc_id", "start", "n_tokens", F.crc32("packed_ids").alias("ids_crc32"))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quantise the embeddings to integers, and whiten them along their eight leading components.
+
+    ``deviation`` is a vector's squared distance from the mean, times the squared number of vectors so that it is an
+    exact integer; null if that passes 64 bits. An entry that passes them counts as infinite.
+    """
+    quantised = "transform(embedding, c -> if(abs(c) < 9e15, floor(1024 * double(c)) + 100000, NULL)) AS x"
+    vectors = spark.read.parquet(table_path(data_dir, "embeddings")).selectExpr("vec_id", quantised)
+    model = Whitening.fit(vectors, "x", components=8)
+    whitened = materialize(model.transform(vectors, "x"))
+    sums = whitened.select(F.posexplode("x")).groupBy("pos").agg(F.try_sum("col").alias("total")).orderBy("pos")
+    totals = F.lit([row.total for row in sums.collect()]).cast("array<bigint>")
+    n = F.lit(model.rows).cast("long")
+    gaps = F.zip_with("x", totals, lambda own, total: F.try_subtract(F.try_multiply(n, own), total))
+    deviation = F.aggregate(gaps, F.lit(0).cast("long"), lambda so_far, gap: F.try_add(so_far, F.try_multiply(gap, gap)))
+    entries = whitened.withColumn("deviation", deviation).select("vec_id", "deviation", F.posexplode("whitened"))
+    return entries.select(
+        "vec_id",
+        (F.col("pos") + 1).alias("component"),
+        n.alias("n"),
+        "deviation",
+        F.col("col").alias("whitened"),
+        F.get(F.lit(model.explained.tolist()).cast("array<double>"), "pos").alias("explained"),
+        F.lit(identity_error(whitened, len(model.components))).alias("identity_error"),
+    )
+
+
+def collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2,000 phrases of two or three words that hold together most firmly."""
+    best = phrases.best_phrases(phrases.mine_phrases(read_documents(spark, data_dir)), 2000)
+    counts = ["count AS a", "first_count AS l", "rest_count AS r", "n_words AS n"]
+    return best.selectExpr("lang", "bigint(rank) AS rank", "phrase", *counts, "score")

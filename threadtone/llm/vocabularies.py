@@ -16,6 +16,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import sentencepiece
 import tiktoken
+import tokenizers
 
 from threadtone.llm import splitting
 from threadtone.llm.ragged import as_objects
@@ -23,11 +24,20 @@ from threadtone.llm.ragged import as_objects
 BYTE_LEVEL_RANKS = "byte_bpe_50k.tiktoken"
 BYTE_LEVEL_JSON = "byte_bpe_50k.json"
 PIECE_MODEL = "piece_bpe_32k.model"
+WORD_END_JSON = "word_bpe_49k.json"
 
 _IDS = pa.list_(pa.int32())
 _MAX_FILE_BYTES = 64 << 20
 _MAX_CACHE_BYTES = 24 << 20
 _LONG_WORD = 256
+# ASCII, Latin and Cyrillic characters that composition leaves alone and that have one character as their lower case.
+_PLAIN_WORD = r"^[!-~\x{A1}-\x{12F}\x{131}-\x{17F}\x{400}-\x{45F}]+$"
+_WORD_END_NORMALIZERS = [
+    {"type": "NFC"},
+    {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
+    {"type": "Lowercase"},
+]
+_WORD_END_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"""
 
 
 def merge_bytes(word: bytes, ranks: dict[bytes, int]) -> list[int]:
@@ -57,6 +67,17 @@ def merge_bytes(word: bytes, ranks: dict[bytes, int]) -> list[int]:
     return [ranks[word[start:end]] for start, end in enumerate(ends) if end]
 
 
+def _token_bytes(model: dict) -> dict[bytes, int]:
+    """The tokens of a BPE model of the tokenizers library with their ids, which must be their merge ranks."""
+    merged = [model["vocab"]["".join(pair).replace(" ", "")] for pair in model["merges"]]
+    if merged != sorted(merged):
+        raise ValueError("the tokenizer's ids must rise in the order of its merges")
+    # The file writes a visible Latin-1 byte as itself, and the other bytes as U+0100 onwards.
+    hidden = [byte for byte in range(256) if byte == ord(" ") or not chr(byte).isprintable()]
+    reveal = dict(enumerate(hidden, 0x100))
+    return {token.translate(reveal).encode("latin-1"): number for token, number in model["vocab"].items()}
+
+
 @dataclass
 class ByteVocabulary:
     """A byte-level BPE vocabulary whose ids are its merge ranks."""
@@ -77,14 +98,9 @@ class ByteVocabulary:
         model, splitter = spec["model"], spec["pre_tokenizer"] or {}
         if spec["normalizer"] or splitter.get("type") != "ByteLevel" or splitter["add_prefix_space"]:
             raise ValueError("only plain byte-level BPE tokenizers are supported")
-        merged = [model["vocab"]["".join(pair).replace(" ", "")] for pair in model["merges"]]
-        if merged != sorted(merged):
-            raise ValueError("the tokenizer's ids must rise in the order of its merges")
-        # The file writes a visible Latin-1 byte as itself, and the other bytes as U+0100 onwards.
-        hidden = [byte for byte in range(256) if byte == ord(" ") or not chr(byte).isprintable()]
-        reveal, specials = dict(enumerate(hidden, 0x100)), {t["content"]: t["id"] for t in spec["added_tokens"]}
-        tokens = {token: number for token, number in model["vocab"].items() if token not in specials}
-        return cls({token.translate(reveal).encode("latin-1"): number for token, number in tokens.items()}, specials)
+        specials = {token["content"]: token["id"] for token in spec["added_tokens"]}
+        ranks = {token: number for token, number in _token_bytes(model).items() if number not in specials.values()}
+        return cls(ranks, specials)
 
     @cached_property
     def _short_words(self) -> tiktoken.Encoding:
@@ -146,13 +162,76 @@ class PieceVocabulary:
         return pa.array([ids or lone_space for ids in merged], _IDS)
 
 
-Vocabulary = ByteVocabulary | PieceVocabulary
+@dataclass
+class WordEndVocabulary:
+    """A BPE tokenizer of the tokenizers library that lower-cases, drops white space and marks the end of each pre-token.
+
+    Nothing that it does reaches across white space, so it is applied word by word. Short words of plain characters
+    are merged by tiktoken, which is several times faster; all others go through the library itself.
+    """
+
+    content: bytes
+
+    def __post_init__(self) -> None:
+        spec = json.loads(self.content)
+        splitter, *_ = (spec["pre_tokenizer"] or {}).get("pretokenizers", [{}])
+        steps = (spec["normalizer"] or {}).get("normalizers"), splitter.get("pattern")
+        if steps != (_WORD_END_NORMALIZERS, {"Regex": _WORD_END_PATTERN}):
+            raise ValueError("only tokenizers with word ends that compose, lower-case and split as usual are supported")
+        self._specials = [token["content"] for token in spec["added_tokens"]]
+
+    @cached_property
+    def _library(self) -> tokenizers.Tokenizer:
+        library = tokenizers.Tokenizer.from_buffer(self.content)
+        library.no_padding()
+        library.no_truncation()
+        return library
+
+    @cached_property
+    def _plain_words(self) -> tiktoken.Encoding:
+        """Merges lines of pre-tokens that each end in a space, which stands for the mark."""
+        model = json.loads(self.content)["model"]
+        mark = model["end_of_word_suffix"].encode()
+        ranks = {token.replace(mark, b" "): number for token, number in _token_bytes(model).items()}
+        return tiktoken.Encoding("word ends", pat_str=r"[^ \n]+ |\n", mergeable_ranks=ranks, special_tokens={})
+
+    def _merge_plain(self, words: pa.Array) -> pa.ListArray:
+        marked = pc.replace_substring_regex(pc.utf8_lower(words), _WORD_END_PATTERN, r"\0 ")
+        ids = self._plain_words.encode_to_numpy("\n".join([*as_objects(marked), ""]))
+        ends = np.flatnonzero(ids == self._plain_words.encode_single_token("\n"))
+        return pa.ListArray.from_arrays(np.append(0, ends - np.arange(len(ends))), np.delete(ids, ends).view(np.int32))
+
+    def strings(self) -> list[str]:
+        """The texts of the tokens, without any parts of characters."""
+        return [token.decode(errors="ignore").strip() for token in self._plain_words.token_byte_values()]
+
+    def split(self, texts: pa.Array) -> splitting.Parts:
+        """The words, which no token crosses."""
+        return splitting.split_words(texts)
+
+    def merge(self, words: pa.Array) -> pa.ListArray:
+        """The ids of each word."""
+        is_plain = pc.and_(pc.match_substring_regex(words, _PLAIN_WORD), pc.less(pc.binary_length(words), _LONG_WORD))
+        for special in self._specials:
+            is_plain = pc.and_not(is_plain, pc.match_substring(words, special))
+        others = as_objects(words.filter(pc.invert(is_plain)))
+        by_library = pa.array([self._library.encode(word, add_special_tokens=False).ids for word in others], _IDS)
+        ids = pa.concat_arrays([by_library, self._merge_plain(words.filter(is_plain))])
+        return ids.take(pc.sort_indices(pc.sort_indices(is_plain)))
+
+
+Vocabulary = ByteVocabulary | PieceVocabulary | WordEndVocabulary
+
+
+def _from_json(content: bytes) -> Vocabulary:
+    marks_word_ends = json.loads(content)["model"].get("end_of_word_suffix")
+    return WordEndVocabulary(content) if marks_word_ends else ByteVocabulary.from_json(content)
 
 
 def load_vocabulary(file: str, folder: str | None = None) -> Vocabulary:
     """Read a ``.tiktoken``, ``.json`` or ``.model`` file; a relative path is in ``folder`` or ``$TOKENIZER_DIR``."""
     path = Path(folder or os.environ.get("TOKENIZER_DIR", ""), file)
-    readers = {".tiktoken": ByteVocabulary.from_ranks, ".json": ByteVocabulary.from_json, ".model": PieceVocabulary}
+    readers = {".tiktoken": ByteVocabulary.from_ranks, ".json": _from_json, ".model": PieceVocabulary}
     if path.suffix not in readers or path.stat().st_size > _MAX_FILE_BYTES:
         raise ValueError(f"{path} must be a {', '.join(readers)} file of at most {_MAX_FILE_BYTES} bytes")
     return readers[path.suffix](path.read_bytes())
