@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from threadtone.catalog import QUERIES
 from threadtone.operators.joins import lookup
 from threadtone.operators.records import current_comments
+from threadtone.operators.semi_joins import bloom_filtered, narrowed_to
 from threadtone.sources.tables import read_table
+from threadtone.storage.scratch import materialize
 
 MANY_TASKS = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -104,3 +106,26 @@ def test_top_level_comments_skip_the_join_with_parents(spark, configure, sample_
         r"\n( *)\+- Union\n(?s:.*?)\n\1   \+- ", plan_of(QUERIES["model_inputs"](spark, sample_dir), capsys)
     )
     assert "Join" not in roots and re.search(r"Filter NOT coalesce\(\(depth.*\n.*FileScan", roots)
+
+
+def test_a_bloom_filter_keeps_every_sought_key_and_few_others(spark):
+    table = spark.range(400_000).selectExpr("id", "string(id) AS key", "int(id % 2) AS platform_id")
+    passed = bloom_filtered(table, table.where("id % 5 = 0"), ["key", "platform_id"])
+    sought, strangers = passed.selectExpr("count_if(id % 5 = 0)", "count_if(id % 5 != 0)").first()
+    assert sought == 80_000 and strangers < 0.01 * 320_000
+
+
+def test_unanswered_comments_are_dropped_before_any_shuffle_of_parents(spark, configure, sample_dir, capsys):
+    configure(MANY_TASKS)
+    plan = plan_of(QUERIES["model_inputs"](spark, sample_dir), capsys)
+    filtered = re.search(r"Join .*_block.*LeftSemi.*\n(?:.*(?:Filter|Project) .*\n)*.*FileScan parquet \[(.*?)\]", plan)
+    assert filtered and "body" in filtered[1]
+
+
+def test_a_load_reads_only_the_stretches_of_a_dimension_that_it_needs(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})
+    stored = materialize(spark.range(1_000_000, numPartitions=4).toDF("time_id"))
+    needed = narrowed_to(stored, spark.createDataFrame([[17], [18], [987_654]], "time_id BIGINT"), "time_id")
+    assert sorted(row.time_id for row in needed.collect()) == [17, 18, 987_654]
+    scan = needed._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert 0 < scan.metrics().apply("numOutputRows").value() <= 50_000

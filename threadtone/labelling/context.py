@@ -9,9 +9,12 @@ from threadtone.functions.text import clean_text, cut_to_tokens, or_empty, with_
 from threadtone.operators.joins import lookup
 from threadtone.operators.partitioning import is_small
 from threadtone.operators.records import comments_per_run
+from threadtone.operators.semi_joins import bloom_filtered
 
 MAX_MODEL_TOKENS = 512
 
+_SIGHTING = ("comment_id", "platform_id", "run_at")
+
 
 def with_model_input(
     comments: DataFrame,
@@ -19,19 +22,24 @@ def with_model_input(
     max_tokens: int = MAX_MODEL_TOKENS,
     clean: Callable[[Column | str], Column] = clean_text,
     row_key: str = "comment_id",
+    parents_repeat: bool = False,
 ) -> DataFrame:
     """Add ``clean_body``, ``has_context``, ``model_input`` and ``truncated``; no row is added or lost.
 
-    ``parents`` holds one row per run, platform and comment, and a reply seeks its parent there within its own
-    run; top-level comments skip that shuffle. Only ``model_input`` is cut to the model's length; ``clean_body``
-    stays whole. ``row_key`` names the column that tells the replies to one parent apart.
+    ``parents`` holds one row per run, platform and comment; with ``parents_repeat`` it may hold several, of which the
+    last counts. A reply seeks its parent there within its own run. Top-level comments skip that shuffle, and a Bloom
+    filter keeps the texts of unanswered comments out of it. Only ``model_input`` is cut to the model's length;
+    ``clean_body`` stays whole. ``row_key`` names the column that tells the replies to one parent apart.
     """
-    candidates = parents.select(
-        F.col("comment_id").alias("_sought"), "platform_id", "run_at", or_empty("body").alias("_parent_body")
-    )
     key, is_reply = ["_sought", "platform_id", "run_at"], F.coalesce(F.col("depth") >= 1, F.lit(False))
+    is_broadcast = is_small(parents.select(*_SIGHTING, "body"))
+    if not is_broadcast:
+        sought = comments.where(is_reply).withColumn("comment_id", F.col("parent_id"))
+        parents = bloom_filtered(parents, sought, _SIGHTING)
+    candidates = (comments_per_run(parents) if parents_repeat else parents).select(*_SIGHTING, or_empty("body"))
+    candidates = candidates.toDF(*key, "_parent_body")
     seeking = comments.withColumn("_sought", F.when(is_reply, F.col("parent_id")))
-    if is_small(candidates):
+    if is_broadcast:
         joined = seeking.join(candidates, key, "left")
     else:
         replies = lookup(seeking.where(is_reply), candidates, key, salt_by=row_key)
@@ -50,4 +58,4 @@ def record_inputs(records: DataFrame, max_tokens: int = MAX_MODEL_TOKENS) -> Dat
     """Every distinct comment record with its model input; of several sightings of a parent, the last counts."""
     # Copies agree in every column. Naming the depth lets the split into roots and replies reach the scan.
     distinct = records.dropDuplicates(["seq", "depth"])
-    return with_model_input(distinct, comments_per_run(records), max_tokens, row_key="seq")
+    return with_model_input(distinct, records, max_tokens, row_key="seq", parents_repeat=True)

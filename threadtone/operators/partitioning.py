@@ -15,12 +15,17 @@ def _estimated_bytes(rows: DataFrame) -> tuple[int, int]:
     return own, max(inputs)
 
 
+def likely_bytes(rows: DataFrame) -> int:
+    """Spark's estimate of the size of the rows, but no more than the largest table that they come from."""
+    return min(_estimated_bytes(rows))
+
+
 def is_small(rows: DataFrame) -> bool:
     """Whether the rows, or all tables they come from, are within ``spark.sql.autoBroadcastJoinThreshold``.
 
     The tables count as well because Spark estimates any join as the product of its sides.
     """
-    return min(_estimated_bytes(rows)) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return likely_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
 def store_if_large(rows: DataFrame) -> DataFrame:

@@ -33,7 +33,7 @@ def _tagged_opinions(spark: SparkSession, data_dir: str, **tags: Subjects) -> Da
 def daily_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """From raw text to the positive, neutral and negative comments per platform and day, by the lexicon."""
     records, lexicon = read_tables(spark, data_dir, "comment_records", "sentiment_lexicon")
-    inputs = with_model_input(current_comments(records), comments_per_run(records))
+    inputs = with_model_input(current_comments(records), records, parents_repeat=True)
     return sentiment.daily_shares(LexiconScorer(lexicon)(inputs))
 
 

@@ -3,20 +3,19 @@
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
-from operator import or_
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from threadtone.operators.partitioning import is_small
+from threadtone.operators.semi_joins import in_ranges_of
 from threadtone.storage import files
 
 # Column that tells a merge rule which increment a row came from; later increments have higher numbers.
 INCREMENT_NO = "_increment_no"
 
 _MAX_PENDING_INCREMENTS = 32
-_KEY_RANGES = 32
 _CHANGES, _COMPACTED = "changes", "compacted"
 
 MergeRule = Callable[[DataFrame, Sequence[str]], DataFrame]
@@ -34,13 +33,6 @@ def add_by_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in measures))
 
 
-def _in_ranges_of(rows: DataFrame, key: str) -> Column:
-    """A test that Parquet can answer from its statistics, and that every value which the rows have of a key passes."""
-    stretches = rows.select(key).distinct().repartitionByRange(_KEY_RANGES, key)
-    ranges = stretches.withColumn("part", F.spark_partition_id()).groupBy("part").agg(F.min(key), F.max(key)).collect()
-    return reduce(or_, (F.col(key).between(low, high) for _, low, high in ranges), F.lit(False))
-
-
 class _Part(NamedTuple):
     number: int
     kind: str
@@ -74,7 +66,7 @@ class MergeTable:
         rows = reduce(DataFrame.unionByName, scans or [self._scan()])
         if among is not None:
             if parts and dict(rows.dtypes)[self.keys[0]] in ("string", "bigint") and not is_small(rows):
-                rows = rows.where(_in_ranges_of(among, self.keys[0]))
+                rows = rows.where(in_ranges_of(among, self.keys[0]))
             rows = rows.join(among, among.columns, "left_semi")
         is_settled = all(part.kind == _COMPACTED for part in parts)
         return (rows if is_settled else self.rule(rows, self.keys)).select(self._scan().columns)
