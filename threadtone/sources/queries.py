@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from threadtone.sources import coverage, landing, reddit, rejects, search, youtube
 from threadtone.sources.current import read_posts
+from threadtone.sources.search_index import SearchIndex, rank_for_terms
 from threadtone.sources.tables import FEED_SCHEMAS, read_table, read_tables
 from threadtone.storage.scratch import new_output_folder
 from threadtone.warehouse.schema import REJECTS
@@ -64,6 +65,12 @@ def keyword_search(spark: SparkSession, data_dir: str) -> DataFrame:
     return search.match_terms(read_table(spark, data_dir, "search_terms"), read_posts(spark, data_dir))
 
 
+def ranked_post_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store a search index of the posts, and answer each configured term with its most relevant ones."""
+    index = SearchIndex.build(read_posts(spark, data_dir), new_output_folder(spark, "search-index"))
+    return rank_for_terms(index, read_table(spark, data_dir, "search_terms"))
+
+
 def search_term_yield(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which search terms earn their request quota."""
     return coverage.term_yield(*read_tables(spark, data_dir, "reddit_search", "youtube_search"))

@@ -10,7 +10,7 @@ from threadtone.operators.ranking import first_per
 from threadtone.operators.records import POST_KEY
 from threadtone.storage.scratch import materialize
 
-_WORD_KEY = ("word", "platform_id")
+WORD_KEY = ("word", "platform_id")
 
 
 def platform_terms(search_terms: DataFrame) -> DataFrame:
@@ -34,7 +34,7 @@ def match_terms(search_terms: DataFrame, posts: DataFrame) -> DataFrame:
     )
     located = post_words.select(*POST_KEY, "word", F.array_contains("title_words", F.col("word")).alias("in_title"))
     searchable = materialize(
-        lookup(located, term_words.select(*_WORD_KEY).distinct(), _WORD_KEY, "left_semi", salt_by="post_id")
+        lookup(located, term_words.select(*WORD_KEY).distinct(), WORD_KEY, "left_semi", salt_by="post_id")
         .groupBy(*POST_KEY)
         .agg(
             F.collect_list("word").alias("held"),
@@ -43,9 +43,9 @@ def match_terms(search_terms: DataFrame, posts: DataFrame) -> DataFrame:
     )
     postings = searchable.select(*POST_KEY, F.explode("held").alias("word"))
 
-    with_frequency = lookup(term_words, postings.groupBy(*_WORD_KEY).count(), _WORD_KEY)
+    with_frequency = lookup(term_words, postings.groupBy(*WORD_KEY).count(), WORD_KEY)
     rarest = materialize(first_per(with_frequency, ["term", "platform_id"], F.asc_nulls_first("count"), "word"))
-    anchored = lookup(postings, rarest, _WORD_KEY, "inner", salt_by="post_id")
+    anchored = lookup(postings, rarest, WORD_KEY, "inner", salt_by="post_id")
     candidates = lookup(anchored, searchable, POST_KEY, "inner")
     return candidates.where(F.size(F.array_except("wanted", "held")) == 0).select(
         "platform_id", "term", "post_id", (F.size(F.array_except("wanted", "held_in_title")) == 0).alias("in_title")

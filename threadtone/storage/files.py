@@ -1,7 +1,7 @@
 """Folder operations on any Hadoop file system, and the write-once step on which restarts rely."""
 
 import uuid
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import closing, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,12 +9,21 @@ from pyspark.sql import DataFrame, SparkSession
 # A Parquet file without rows holds only its schema.
 _MAX_BYTES_WITHOUT_ROWS = 4096
 
+# Writes rows to a new folder, partitioned by some of their columns.
+Saver = Callable[[DataFrame, str, Sequence[str]], None]
+
 
 def _locate(spark: SparkSession, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path in full, with its file system. The catalog would take a relative one to lie in its own folder."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at the path."""
     system, location = _locate(spark, path)
@@ -40,6 +49,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
+def make_folder(spark: SparkSession, folder: str) -> None:
+    """Create a folder unless it exists."""
+    system, location = _locate(spark, folder)
+    system.mkdirs(location)
+
+
 def read_bytes(spark: SparkSession, path: str) -> bytes:
     """The content of a file."""
     system, location = _locate(spark, path)
@@ -108,12 +123,29 @@ def read_parquet(spark: SparkSession, columns: str, paths: Sequence[str], **opti
     return spark.read.schema(columns).options(**options).parquet(*paths)
 
 
+@contextmanager
+def hidden_beside(spark: SparkSession, path: str) -> Iterator[str]:
+    """A new path beside another, which readers pass over. What is still there when the block ends is removed."""
+    hidden = _attempt_beside(path)
+    try:
+        yield f"{hidden}/rows"
+    finally:
+        system, location = _locate(spark, hidden)
+        system.delete(location, True)
+
+
+def save_parquet(rows: DataFrame, folder: str, partition_by: Sequence[str]) -> None:
+    """The usual :data:`Saver`."""
+    rows.write.partitionBy(*partition_by).parquet(folder)
+
+
 def write_once(
     rows: DataFrame,
     folder: str,
     partition_by: Sequence[str] = (),
     notes: Mapping[str, str] | None = None,
     even_if_empty: bool = False,
+    save: Saver = save_parquet,
 ) -> bool:
     """Write a Parquet folder unless it exists or there are no rows, and say whether it exists afterwards.
 
@@ -124,10 +156,8 @@ def write_once(
     spark = rows.sparkSession
     if exists(spark, folder):
         return True
-    hidden = _attempt_beside(folder)
-    attempt = f"{hidden}/rows"
-    try:
-        rows.write.partitionBy(*partition_by).parquet(attempt)
+    with hidden_beside(spark, folder) as attempt:
+        save(rows, attempt, partition_by)
         may_be_empty = size_in_bytes(spark, attempt) < _MAX_BYTES_WITHOUT_ROWS
         if not even_if_empty and may_be_empty and spark.read.schema(rows.schema).parquet(attempt).isEmpty():
             return False
@@ -135,6 +165,3 @@ def write_once(
             write_text(spark, f"{attempt}/{name}", text)
         rename(spark, attempt, folder)
         return True
-    finally:
-        system, location = _locate(spark, hidden)
-        system.delete(location, True)

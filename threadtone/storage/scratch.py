@@ -43,9 +43,10 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def _write_and_scan(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> DataFrame:
+def _write_and_scan(rows: DataFrame, folder: str, partition_by: Sequence[str] = (), **options: str) -> DataFrame:
     # Ids and texts hardly repeat, and trying to build dictionaries of them takes a third of the time.
-    rows.write.option("parquet.enable.dictionary", False).partitionBy(*partition_by).parquet(f"{folder}/rows")
+    writer = rows.write.option("parquet.enable.dictionary", False).options(**options)
+    writer.partitionBy(*partition_by).parquet(f"{folder}/rows")
     return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")
 
 
@@ -80,11 +81,11 @@ class Workspace:
             self._spark.conf.set(_SHUFFLE_CLEANUP, "false")
         self.release(*self._folders)
 
-    def store(self, rows: DataFrame) -> DataFrame:
-        """Compute the rows now and return a plain scan of them."""
+    def store(self, rows: DataFrame, **options: str) -> DataFrame:
+        """Compute the rows now, write them with any further Parquet options, and return a plain scan of them."""
         with ExitStack() as removal:
             folder = removal.enter_context(files.temporary_folder(self._spark, shared_folder(self._spark)))
-            table = _write_and_scan(rows, folder)
+            table = _write_and_scan(rows, folder, **options)
             self._folders[table] = removal.pop_all()
         return table
 
