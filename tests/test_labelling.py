@@ -1,5 +1,7 @@
 """Context, sentiment scorers and language detection. The comments are made up for the tests."""
 
+from collections import defaultdict
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -10,7 +12,8 @@ from threadtone.labelling import queries
 from threadtone.labelling.context import record_inputs
 from threadtone.labelling.language import LanguageDetector
 from threadtone.labelling.sentiment import LexiconScorer, label_records, model_scorer
-from threadtone.learning.holdout import HOLDOUT_START
+from threadtone.learning.holdout import HOLDOUT_START, is_held_out
+from threadtone.sources.tables import read_tables
 
 
 def detector_for(spark, examples):
@@ -102,3 +105,51 @@ def test_languages_of_unseen_runs_are_mostly_right(spark, sample_dir):
         if row["held_out"] and has_letter and truth != "unknown":
             verdicts.append(row["language"] == truth)
     assert len(verdicts) > 500 and sum(verdicts) / len(verdicts) > 0.95
+
+
+def test_a_text_without_any_letter_seen_in_training_is_unknown(spark):
+    detector = detector_for(spark, {"the battery is good": "en", "батарея хорошая": "ru"})
+    codes = {"배터리가 좋다": "unknown", "البطارية جيدة": "unknown", "แบตเตอรี่ดี": "unknown", "좋다 good": "en"}
+    assert detect(spark, detector, codes) == list(codes.values())
+
+
+def test_a_calibrated_detector_rejects_unseen_languages_of_a_known_script(spark, sample_dir, tmp_path):
+    records, labels = read_tables(spark, sample_dir, "comment_records", "comment_labels")
+    lenient = LanguageDetector.train(records.where(~is_held_out()), labels)
+    strict = lenient.calibrated(records.where(is_held_out()), 0.02).save(f"{tmp_path}/detector")
+    unseen = ["akku kestää yllättävän pitkään kylmälläkin", "wyświetlacz szybko się przegrzewa", "pil ömrü çok kısa"]
+    assert "unknown" not in detect(spark, lenient, unseen)
+    assert detect(spark, strict, [*unseen, "the battery is good"]) == ["unknown"] * len(unseen) + ["en"]
+    with_letters = records.where(is_held_out() & clean_text("body").rlike(r"\p{L}"))
+    is_rejected = (strict.language_of(clean_text("body")) == "unknown").cast("int")
+    (rejected_share,) = with_letters.select(is_rejected.alias("rejected")).agg(F.avg("rejected")).first()
+    assert rejected_share == pytest.approx(0.02, abs=0.005)
+
+
+def test_seeds_teach_the_words_around_them_but_no_script_that_they_lack(spark):
+    seeds = {"good": "en", "schlecht": "de", "最高": "ja", "καλό": None}
+    texts = ["the battery is good", "the monitor is", "monitor cracked", "der Akku ist schlecht", "カメラ 最高", "good καλό"]
+    lexicon = table(spark, "sentiment_lexicon", [{"word": word, "lang": code} for word, code in seeds.items()])
+    comments = table(spark, "comment_records", [{"body": own} for own in [*texts, None]])
+    detector = LanguageDetector.from_seeds(comments, lexicon)
+    codes = {"cracked": "en", "der Akku": "de", "カメラは最高": "ja", "カメラ": "unknown", "καλό": "unknown", "1": "unknown"}
+    assert detect(spark, detector, codes) == list(codes.values())
+    without_seeds = LanguageDetector.from_seeds(table(spark, "comment_records", [{"body": "good"}]), lexicon.limit(0))
+    assert detect(spark, without_seeds, ["good"]) == ["unknown"]
+
+
+def test_languages_are_mostly_right_without_any_label(spark, sample_dir):
+    detected = by_key(queries.language_without_labels(spark, sample_dir), "seq")
+    labels = by_key(expected(sample_dir, "named_labels"), "seq")
+    records = as_dicts(expected(sample_dir, "cleaning_stages"))
+    verdicts, by_text = defaultdict(list), {}
+    for record in records:
+        language, truth = detected.pop((record["seq"],))["language"], labels.get((record["seq"],), {}).get("language")
+        assert by_text.setdefault(record["clean_body"], language) == language
+        if not any(map(str.isalpha, record["clean_body"])):
+            assert language == "unknown"
+        elif truth not in (None, "unknown"):
+            verdicts[truth].append(language == truth)
+    shares = {truth: sum(own) / len(own) for truth, own in verdicts.items()}
+    assert not detected and len(shares) == 7 and min(shares.values()) > 0.85, shares
+    assert sum(map(sum, verdicts.values())) > 0.95 * sum(map(len, verdicts.values()))

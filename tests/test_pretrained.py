@@ -2,15 +2,18 @@
 
 import json
 import random
+import shutil
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer, models, pre_tokenizers, processors
+from tokenizers import Tokenizer, decoders, models, pre_tokenizers, processors
 
 from tests.building import land, reply
-from tests.comparing import as_tuples
+from tests.comparing import as_tuples, by_key
+from tests.plain_model import PlainModel
 from threadtone.labelling import pretrained, queries
+from threadtone.sources.tables import table_path
 
 TOKENS = ["<pad>", "<s>", "</s>", *sorted(pre_tokenizers.ByteLevel.alphabet()), "ok"]
 TOKEN_LOGITS = np.random.default_rng(0).normal(size=(len(TOKENS), 3)).astype("<f4")
@@ -51,6 +54,8 @@ def tokenizer():
     built = Tokenizer(models.BPE({token: number for number, token in enumerate(TOKENS)}, [("o", "k")]))
     built.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False)
     built.post_processor = processors.RobertaProcessing(("</s>", 2), ("<s>", 1))
+    built.decoder = decoders.ByteLevel()
+    built.add_special_tokens(TOKENS[:3])
     return built
 
 
@@ -71,7 +76,8 @@ def test_scores_are_those_of_each_text_alone_whatever_the_batch(spark, tokenizer
     scorer = pretrained.pretrained_scorer(spark, pretrained.read_model(spark, model_dir), batch_size, max_tokens=20)
     scored = as_tuples(scorer(inputs(spark, texts).coalesce(2)), "seq", "sentiment_label", "sentiment_score")
     for text, (_, label, score) in zip(texts, scored, strict=True):
-        odds = np.exp(TOKEN_LOGITS[[1, *tokenizer.encode(text, add_special_tokens=False).ids[:18], 2]].sum(axis=0))
+        kept = tokenizer.decode(tokenizer.encode(text).ids[:19])
+        odds = np.exp(TOKEN_LOGITS[[1, *tokenizer.encode(kept, add_special_tokens=False).ids[:18], 2]].sum(axis=0))
         assert label == ["negative", "neutral", "positive"][odds.argmax()]
         assert score == pytest.approx(odds.max() / odds.sum(), abs=1e-5)
 
@@ -82,8 +88,8 @@ def test_the_models_own_class_names_are_used(spark, model_dir, tmp_path):
     assert as_tuples(scored, "sentiment_label") == [("unknown",)]
 
 
-def test_cutting_counts_special_tokens_and_never_splits_a_character(spark, model_dir):
-    cuts = {"": ("", 2), "ok" * 4: ("ok" * 4, 6), "ok" * 5: ("ok" * 4, 6), "a🙂": ("a", 3), "éééé": ("éé", 6)}
+def test_cutting_counts_special_tokens_and_marks_a_split_character(spark, model_dir):
+    cuts = {"": ("", 2), "ok" * 4: ("ok" * 4, 6), "ok" * 5: ("ok" * 4, 6), "a🙂": ("a\ufffd", 6), "éééé": ("éé", 6)}
     cut = pretrained.cut_to_subwords(inputs(spark, cuts), pretrained.read_model(spark, model_dir), max_tokens=6)
     assert as_tuples(cut, "seq", "model_input", "tokens", "truncated") == [
         (number, kept, tokens, kept != text) for number, (text, (kept, tokens)) in enumerate(cuts.items())
@@ -96,7 +102,7 @@ def test_each_distinct_word_is_tokenized_once_and_only_long_texts_again(spark, m
     class Recording:
         def __init__(self, definition):
             self.inner = Tokenizer.from_buffer(definition)
-            self.num_special_tokens_to_add = self.inner.num_special_tokens_to_add
+            self.num_special_tokens_to_add, self.decode = self.inner.num_special_tokens_to_add, self.inner.decode
 
         def encode(self, text, **options):
             with log.open("a") as file:
@@ -106,7 +112,7 @@ def test_each_distinct_word_is_tokenized_once_and_only_long_texts_again(spark, m
     monkeypatch.setattr(pretrained, "_open_tokenizer", Recording)
     texts = inputs(spark, [*["a b", "a c", "a c b"] * 20, "a b c b c b c"])
     pretrained.cut_to_subwords(texts, pretrained.read_model(spark, model_dir), max_tokens=7).collect()
-    assert sorted(log.read_text().splitlines()) == [" b", " c", "a", "a b c", "a b c b"]
+    assert sorted(log.read_text().splitlines()) == [" b", " c", "a", "a b c b"]
 
 
 @pytest.mark.parametrize("change", [{}, {"normalizer": {"type": "Strip", "strip_left": True, "strip_right": True}}])
@@ -122,7 +128,7 @@ def test_counting_by_words_equals_tokenizing_whole_texts(spark, sample_dir, chan
 
 def test_the_queries_run_from_records_with_their_context(spark, model_dir, tmp_path):
     land(tmp_path, "comment_records", [reply("a", None, 0, body="x" * 600), reply("b", "a", body="@ann ok")])
-    cut = as_tuples(queries.subword_truncation(spark, str(tmp_path), model_dir), "seq", "model_input", "tokens")
+    cut = as_tuples(queries.subword_truncation(spark, str(tmp_path), model_dir), "seq", "truncated_text", "token_count")
     assert cut == [(1, "x" * 510, 512), (2, "ok [CONTEXT: " + "x" * 498, 512)]
     assert queries.pretrained_sentiment_inference(spark, str(tmp_path), model_dir).dropna().count() == 2
 
@@ -135,4 +141,19 @@ def test_a_missing_model_is_reported_by_the_name_of_its_setting(spark, odd_dir):
 def test_a_model_can_come_as_a_table_of_its_files(spark, sample_dir):
     scored = queries.pretrained_sentiment_inference(spark, sample_dir).groupBy("sentiment_label").count()
     assert [label for label, _ in as_tuples(scored)] == ["negative", "neutral", "positive"]
-    assert queries.subword_truncation(spark, sample_dir).agg(F.max("tokens")).first()[0] == 512
+    assert queries.subword_truncation(spark, sample_dir).agg(F.max("token_count")).first()[0] == 512
+
+
+def test_both_queries_equal_the_supplied_model_run_text_by_text(spark, sample_dir, tmp_path):
+    cut_within_a_character = ["x" * shift + "🙂é" * 200 for shift in range(6)]
+    bodies = [None, "a <s> b </s><pad>", "<<s>s> good", "great " * 600, *cut_within_a_character]
+    land(tmp_path, "comment_records", [{"body": body} for body in bodies] + [reply("r", "c4", body="not for me")])
+    shutil.copy(table_path(sample_dir, "sentiment_model"), tmp_path)
+    model, inputs = PlainModel(sample_dir), as_tuples(queries.model_inputs(spark, str(tmp_path)), "seq", "model_input")
+    cut = queries.subword_truncation(spark, str(tmp_path))
+    assert cut.schema.simpleString() == "struct<seq:bigint,truncated_text:string,token_count:int,truncated:boolean>"
+    assert as_tuples(cut) == [(seq, *model.truncate(text)) for seq, text in inputs]
+    scored = by_key(queries.pretrained_sentiment_inference(spark, str(tmp_path)), "seq")
+    for seq, text in inputs:
+        assert list(scored[seq,])[3:] == ["model_label", "sentiment_label", "sentiment_score"]
+        model.assert_scored(text, scored[seq,])

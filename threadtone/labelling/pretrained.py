@@ -68,35 +68,31 @@ def _open_tokenizer(definition: bytes):
 
 
 def _cut_text(tokenizer, text: str, budget: int) -> tuple[str, int]:
-    """The start of a text that ends at a token boundary and has at most ``budget`` tokens, and their number."""
-    # The shortened text can split differently at its new end, so it is measured again.
-    while len(encoding := tokenizer.encode(text, add_special_tokens=False)) > budget:
-        offsets = encoding.offsets
-        text = text[: min(offsets[budget - 1][1], offsets[budget][0], len(text) - 1)]
-    return text, len(encoding)
+    """A text's first ``budget`` tokens decoded, without special ones, and their number."""
+    kept = tokenizer.encode(text, add_special_tokens=False).ids[:budget]
+    return tokenizer.decode(kept), len(kept)
 
 
-def _words(text: Column, definition: dict) -> Column:
-    """A text in parts whose tokens, one after the other, are those of the whole.
+def _is_plain(text: Column, definition: dict) -> Column:
+    """Whether no token of a text can reach across the start of a word, and all of them decode to the text itself.
 
-    With a plain byte-level tokenizer these are its words, each a whole number of pre-tokens. Other tokenizers, and
-    added tokens, may reach across a space, so there the text stays in one part.
+    That holds for a byte-level tokenizer that changes nothing, unless the text has one of its added tokens.
     """
-    splitter = definition.get("pre_tokenizer") or {}
-    if definition.get("normalizer") or splitter.get("type") != "ByteLevel" or not splitter.get("use_regex", True):
-        return F.array(text)
-    added = "|".join(re.escape(token["content"]) for token in definition.get("added_tokens", ())) or "(?!)"
-    return F.when(text.rlike(added), F.array(text)).otherwise(F.split(text, _WORD_START))
+    splitter, decoder = (definition.get(step) or {} for step in ("pre_tokenizer", "decoder"))
+    is_byte_level = splitter.get("type") == decoder.get("type") == "ByteLevel" and splitter.get("use_regex", True)
+    if not is_byte_level or definition.get("normalizer") or splitter.get("add_prefix_space"):
+        return F.lit(False)
+    return ~text.rlike("|".join(re.escape(token["content"]) for token in definition.get("added_tokens", ())) or "(?!)")
 
 
 def cut_to_subwords(rows: DataFrame, model: ModelFiles, max_tokens: int = MAX_MODEL_TOKENS) -> DataFrame:
     """Cut ``model_input`` to ``max_tokens`` of the model's own tokenizer, special tokens included.
 
-    Adds ``tokens``, the length of what is left, and sets ``truncated`` where something was cut. The text is cut
-    rather than decoded from its tokens, so what stays is exactly as it was written.
+    ``model_input`` becomes the kept tokens decoded: special ones are left out, also where the text spells them, and a
+    character that is cut between its bytes becomes U+FFFD. Adds ``tokens``, their number, and ``truncated``.
 
     Each distinct word is tokenized once, and its count is joined back and summed along each text. Only a text that
-    passes the limit goes to the tokenizer again, up to the word in which it does, to settle where it ends.
+    decoding may change goes to the tokenizer again, up to the word in which it passes the limit.
     """
     definition = rows.sparkSession.sparkContext.broadcast(model[TOKENIZER_FILE])
 
@@ -119,9 +115,10 @@ def cut_to_subwords(rows: DataFrame, model: ModelFiles, max_tokens: int = MAX_MO
             kept = (_cut_text(tokenizer, text, max_tokens - special) for text in batch.to_pylist())
             yield pa.array([(text, tokens + special) for text, tokens in kept], result_type)
 
-    own_words = _words(F.col("model_input"), json.loads(model[TOKENIZER_FILE]))
+    is_plain = _is_plain(F.col("model_input"), json.loads(model[TOKENIZER_FILE]))
+    own_words = F.when(is_plain, F.split("model_input", _WORD_START)).otherwise(F.array("model_input"))
     so_far = F.sum("count.own").over(Window.partitionBy("_row").orderBy("position")) + F.col("count.special")
-    outcome = {"truncated": F.lit(True), "model_input": F.col("_cut.text"), "tokens": F.col("_cut.tokens")}
+    outcome = {"model_input": F.col("_cut.text"), "tokens": F.col("_cut.tokens")}
     with Workspace(rows.sparkSession) as workspace:
         numbered = workspace.store(rows.withColumn("_row", F.monotonically_increasing_id()))
         words = numbered.select("_row", F.posexplode_outer(own_words).alias("position", "word"))
@@ -130,10 +127,11 @@ def cut_to_subwords(rows: DataFrame, model: ModelFiles, max_tokens: int = MAX_MO
         totals = running.groupBy("_row").agg(
             F.max("so_far").alias("_total"), F.count_if(F.col("so_far") <= max_tokens).cast("int").alias("_fitting")
         )
-        measured, fits = numbered.join(workspace.store(totals), "_row"), F.col("_total") <= max_tokens
-        whole = measured.where(fits).withColumn("tokens", F.col("_total").cast("int"))
+        measured = numbered.join(workspace.store(totals), "_row").withColumn("truncated", F.col("_total") > max_tokens)
+        stays = is_plain & ~F.col("truncated")
+        whole = measured.where(stays).withColumn("tokens", F.col("_total").cast("int"))
         start = F.array_join(F.slice(own_words, 1, F.col("_fitting") + 1), "")
-        shortened = measured.where(~fits).withColumn("_cut", cut(start)).withColumns(outcome).drop("_cut")
+        shortened = measured.where(~stays).withColumn("_cut", cut(start)).withColumns(outcome).drop("_cut")
         return materialize(whole.unionByName(shortened).drop("_row", "_total", "_fitting"))
 
 
@@ -148,8 +146,13 @@ def _open_model(graph: bytes, definition: bytes, config: dict, max_tokens: int)
     input_names = [model_input.name for model_input in session.get_inputs()]
     class_names = config.get("id2label", {})
 
+    def tokens_of(text: str) -> list[int]:
+        """The tokens of what :func:`cut_to_subwords` leaves of a text, which may split anew and then be cut again."""
+        ids = tokenizer.encode(text).ids
+        return ids if (kept := tokenizer.decode(ids)) == text else tokenizer.encode(kept).ids
+
     def predict(texts: list[str]) -> tuple[list[str], np.ndarray]:
-        encoded = [tokenizer.encode(text).ids for text in texts]
+        encoded = list(map(tokens_of, texts))
         lengths = np.array([len(ids) for ids in encoded])
         is_token = np.arange(max(lengths.max(), 1)) < lengths[:, None]
         input_ids = np.full(is_token.shape, config.get("pad_token_id") or 0, dtype=np.int64)

@@ -34,7 +34,7 @@ def label_sentiment(spark: SparkSession, data_dir: str, scorer: Scorer | None =
     """Every comment's sentiment in the context of its parent, by the lexicon or by a scorer of your own."""
     scorer = scorer or LexiconScorer(read_table(spark, data_dir, "sentiment_lexicon"))
     scored = sentiment.label_records(read_table(spark, data_dir, "comment_records"), scorer)
-    evidence = ["net"] if "net" in scored.columns else []
+    evidence = [name for name in ("net", "model_label") if name in scored.columns]
     return scored.select("seq", "platform_id", "comment_id", *evidence, "sentiment_label", "sentiment_score")
 
 
@@ -46,6 +46,14 @@ def label_language(spark: SparkSession, data_dir: str) -> DataFrame:
     return distinct_records(records).select("seq", is_held_out().alias("held_out"), language.alias("language"))
 
 
+def language_without_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn and save a language detector from the lexicon's words and the bare comments, and label each of them."""
+    records, seeds = read_tables(spark, data_dir, "comment_records", "sentiment_lexicon")
+    trained = LanguageDetector.from_seeds(distinct_records(records), seeds)
+    language = trained.save(new_output_folder(spark, "language-detector")).language_of(clean_text("body"))
+    return distinct_records(records).select("seq", "platform_id", "comment_id", language.alias("language"))
+
+
 def pretrained_sentiment_inference(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Every comment's sentiment in the context of its parent, by the pretrained model that you supply."""
     scorer = pretrained.pretrained_scorer(spark, pretrained.supplied_model(spark, data_dir, model_dir))
@@ -54,8 +62,9 @@ def pretrained_sentiment_inference(spark: SparkSession, data_dir: str, model_dir
 
 def subword_truncation(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Each comment's model input, cut to the 512 sub-word tokens that the supplied model reads."""
-    inputs = model_inputs(spark, data_dir)
-    return pretrained.cut_to_subwords(inputs, pretrained.supplied_model(spark, data_dir, model_dir))
+    inputs = model_inputs(spark, data_dir).select("seq", "model_input")
+    cut = pretrained.cut_to_subwords(inputs, pretrained.supplied_model(spark, data_dir, model_dir))
+    return cut.selectExpr("seq", "model_input AS truncated_text", "tokens AS token_count", "truncated")
 
 
 def context_label_flips(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -43,7 +43,7 @@ class LexiconScorer:
 
 
 def model_scorer(load_model: Callable[[], BatchModel], batch_size: int = MODEL_BATCH_SIZE) -> Scorer:
-    """A scorer around any Python model. Each Python worker calls ``load_model`` once and keeps the result."""
+    """A scorer around any Python model, which also adds the raw ``model_label``. Each worker loads the model once."""
 
     def load_predictor():
         model = load_model()
@@ -57,7 +57,11 @@ def model_scorer(load_model: Callable[[], BatchModel], batch_size: int = MODEL_B
     def score(rows: DataFrame) -> DataFrame:
         prediction = StructType.fromDDL("label STRING, confidence DOUBLE")
         predict = predict_batch_udf(load_predictor, return_type=prediction, batch_size=batch_size)
-        outcome = {"sentiment_label": sentiment_name("_raw.label"), "sentiment_score": F.col("_raw.confidence")}
+        outcome = {
+            "model_label": F.col("_raw.label"),
+            "sentiment_label": sentiment_name("_raw.label"),
+            "sentiment_score": F.col("_raw.confidence"),
+        }
         # A batch is padded to its longest text, so texts of like length are put together.
         by_length = rows.sortWithinPartitions(F.octet_length("model_input"))
         return by_length.withColumn("_raw", predict("model_input")).withColumns(outcome).drop("_raw")
