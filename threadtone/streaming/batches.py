@@ -61,10 +61,8 @@ def evaluated_once(handle: BatchHandler) -> BatchHandler:
     return handle_cached
 
 
-def for_first_arrivals(
-    records: DataFrame, keys: Sequence[str], checkpoint: str, handle: BatchHandler, every: str | None = None
-) -> None:
-    """Hand ``handle`` one record for each key of a stream: its lowest ``seq`` in the batch that first brings it.
+def counted_arrivals(records: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A stream of records together with the counts from which :func:`first_arrivals` tells which keys are new.
 
     ``dropDuplicates`` would keep an arbitrary record and send all records of a key to one task. Instead, the
     state is a running count per key, pre-aggregated and free of text. A key is new exactly when all the records
@@ -73,10 +71,22 @@ def for_first_arrivals(
     running_counts = records.groupBy(*keys).agg(F.count("*").alias("ever_seen"))
     details = [name for name in records.columns if name not in keys]
     arrivals = records.select(*keys, F.col("seq").alias("arrival"), F.struct(details).alias("details"))
+    return running_counts.unionByName(arrivals, allowMissingColumns=True)
+
+
+def first_arrivals(batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """From a batch of :func:`counted_arrivals`, the record with the lowest ``seq`` of each key that is new."""
+    is_new = F.max("ever_seen") == F.count("arrival")
+    per_key = batch.groupBy(*keys).agg(is_new.alias("is_new"), F.min_by("details", "arrival").alias("details"))
+    return per_key.where("is_new").select(*keys, "details.*")
+
+
+def for_first_arrivals(
+    records: DataFrame, keys: Sequence[str], checkpoint: str, handle: BatchHandler, every: str | None = None
+) -> None:
+    """Hand ``handle`` one record for each key of a stream: its lowest ``seq`` in the batch that first brings it."""
 
-    def handle_new(rows: DataFrame, batch_name: str) -> None:
-        is_new = F.max("ever_seen") == F.count("arrival")
-        per_key = rows.groupBy(*keys).agg(is_new.alias("is_new"), F.min_by("details", "arrival").alias("details"))
-        evaluated_once(handle)(per_key.where("is_new").select(*keys, "details.*"), batch_name)
+    def handle_new(batch: DataFrame, batch_name: str) -> None:
+        evaluated_once(handle)(first_arrivals(batch, keys), batch_name)
 
-    run_batches(running_counts.unionByName(arrivals, allowMissingColumns=True), checkpoint, handle_new, every)
+    run_batches(counted_arrivals(records, keys), checkpoint, handle_new, every)

@@ -1,8 +1,8 @@
 """Streams with one output row per comment or record."""
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,12 +11,12 @@ from threadtone.functions.labels import sentiment_name
 from threadtone.functions.text import clean_text
 from threadtone.functions.times import in_micros, micros_between
 from threadtone.operators.joins import lookup, lookup_as_of
-from threadtone.operators.ranking import first_per
 from threadtone.operators.records import COMMENT_KEY, PARENT_KEY
 from threadtone.storage.append_tables import Table
 from threadtone.storage.merge_table import MergeTable
-from threadtone.streaming.batches import evaluated_once
+from threadtone.streaming.batches import counted_arrivals, evaluated_once, first_arrivals
 from threadtone.streaming.job import StreamJob
+from threadtone.streaming.keyed_state import earlier_records
 
 _NEW_COMMENTS = Table(
     "new_comments",
@@ -31,10 +31,6 @@ _REPLIES = Table(
 )
 
 
-def _last_arrived(sightings: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return first_per(sightings, keys, F.desc("seq"))
-
-
 class NewComments(StreamJob):
     """Passes each comment on once, when it is first seen, however often it is collected or delivered again."""
 
@@ -52,34 +48,43 @@ class NewComments(StreamJob):
 
 
 class ParentContext(StreamJob):
-    """Gives each arriving reply the text that its parent had at that moment, however long ago the parent came."""
+    """Gives each arriving reply the text that its parent had at that moment, however long ago the parent came.
+
+    The last sighting of every comment is keyed state. A batch asks it once for each parent that its replies name, so
+    its cost does not grow with the past. The replies themselves never meet in the task of their parent.
+    """
 
     def run(self, records: DataFrame) -> None:
         """Append the replies in a stream of comment records, and remember the last sighting of every comment."""
         needed = records.select(*COMMENT_KEY, "seq", "run_at", "body", "depth", "parent_id")
-        self.for_first_arrivals(needed, ["seq"], self._add_batch)
+        parent = F.when(F.col("depth") >= 1, F.array(*(F.col(name).cast("string") for name in PARENT_KEY)))
+        earlier = earlier_records(needed, COMMENT_KEY, parent, ["run_at", "body"])
+        remembered = earlier.select(F.struct("*").alias("earlier"))
+        both = counted_arrivals(needed, ["seq"]).unionByName(remembered, allowMissingColumns=True)
+        self.for_each_batch(both, evaluated_once(self._add_batch))
 
     def read(self) -> DataFrame:
         """Every reply so far; the parent's columns are null if no parent had arrived before it."""
         return self.appended.read(_REPLIES)
 
-    def _add_batch(self, records: DataFrame, batch_name: str) -> None:
-        columns = "comment_id STRING, platform_id INT, seq BIGINT, run_at TIMESTAMP, body STRING"
-        remembered = self.merged("last_sightings", columns, COMMENT_KEY, _last_arrived)
+    def _add_batch(self, batch: DataFrame, batch_name: str) -> None:
+        remembered = batch.where(F.isnotnull("earlier")).select("earlier.*")
+        records = first_arrivals(batch.where(F.isnull("earlier")), ["seq"])
+        evaluated_once(partial(self._answer, remembered))(records, batch_name)
+
+    def _answer(self, remembered: DataFrame, records: DataFrame, batch_name: str) -> None:
         sightings = records.drop("depth", "parent_id")
         replies = records.where(F.col("depth") >= 1).select("seq", "comment_id", "run_at", *PARENT_KEY)
         sought = replies.select(F.col("parent_id").alias("comment_id"), "platform_id").distinct()
         arriving = lookup(sightings, sought, COMMENT_KEY, "left_semi", salt_by="seq")
-        parents = remembered.read(among=sought).unionByName(arriving).withColumnRenamed("comment_id", "parent_id")
+        parents = remembered.unionByName(arriving).withColumnRenamed("comment_id", "parent_id")
         context = {
             "parent_seq": F.col("match.seq"),
             "parent_text": F.when(F.isnotnull("match"), clean_text("match.body")),
             "other_run": F.col("match.run_at") != F.col("run_at"),
         }
         answered = lookup_as_of(replies, parents, PARENT_KEY, "seq").withColumns(context)
-        # The replies go first: once the batch is remembered, the parents as they were before it are gone.
         self.appended.append(_REPLIES, answered, batch_name)
-        remembered.merge(batch_name, _last_arrived(sightings, COMMENT_KEY))
 
 
 @dataclass(frozen=True)
