@@ -1,5 +1,6 @@
 """Parsing and calendar arithmetic in UTC, whatever the zone and locale of the session."""
 
+from collections.abc import Collection
 from datetime import timedelta
 
 from pyspark.sql import Column
@@ -40,6 +41,12 @@ def micros_between(start: Column | str, end: Column | str) -> Column:
     return F.unix_micros(end) - F.unix_micros(start)
 
 
+def is_among_instants(column: str, micros: Collection[int]) -> Column:
+    """Whether a column holds one of some instants. Unlike a join, this test reaches the scan."""
+    listed = ", ".join(f"timestamp_micros({instant})" for instant in sorted(micros))
+    return F.expr(f"{column} IN ({listed})") if micros else F.lit(False)
+
+
 def utc_date(instant: Column | str) -> Column:
     """The calendar date of an instant."""
     return F.date_from_unix_date(whole_units(F.unix_micros(instant), MICROS_PER_DAY).cast("int"))

@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from threadtone.functions.json_objects import element_count, if_of_type, json_type, with_members
-from threadtone.functions.times import parse_iso_time
+from threadtone.functions.times import parse_iso_time, utc_date
 from threadtone.operators.concurrency import run_together
 from threadtone.operators.joins import lookup
 from threadtone.operators.partitioning import spread
-from threadtone.sources.tables import FEED_SCHEMAS, FILE_STREAM_OPTIONS, table_path
-from threadtone.storage.files import write_once
+from threadtone.sources.tables import FEED_SCHEMAS, FILE_STREAM_OPTIONS, RUN_DAY, table_path
+from threadtone.storage.files import list_names, write_once
 from threadtone.storage.scratch import materialize
 from threadtone.streaming.batches import run_batches
 
@@ -67,11 +67,19 @@ def _as_responses(lines: DataFrame, feed: str) -> DataFrame:
     return responses.withColumn("items", items)
 
 
+def _is_kept_by_day(spark: SparkSession, table: str) -> bool:
+    """Whether a feed is new or partitioned by day. Spark could not read one of which only some loads are."""
+    loads = list_names(spark, table)
+    return not loads or all(name.startswith(f"{RUN_DAY}=") for name in list_names(spark, f"{table}/{loads[0]}"))
+
+
 def ingest_lines(lines: DataFrame, data_dir: str, load_id: str) -> DataFrame:
     """Append 'ok' and 'failed' lines to their feed's table in ``data_dir``, and return the verdict on each line.
 
     All other lines, and those of unknown feeds, go to the table ``quarantine`` with their raw text. ``lines`` has
     ``feed``, ``line_text`` and any columns that say where a line came from. Repeating a ``load_id`` adds nothing.
+
+    Responses are filed under the day of their run, however late they land, so that a load opens only its own days.
     """
     is_typed = F.isnotnull("readable") & F.col("feed").isin(*FEED_SCHEMAS)
     routing = {
@@ -81,9 +89,11 @@ def ingest_lines(lines: DataFrame, data_dir: str, load_id: str) -> DataFrame:
     routed = materialize(classify_lines(lines).withColumns(routing), partition_by=["route"])
 
     def store(route: str) -> None:
-        rows = routed.where(F.col("route") == route)
+        rows, table, folders = routed.where(F.col("route") == route), table_path(data_dir, route), []
         rows = rows.select(*lines.columns, "status") if route == QUARANTINE else _as_responses(rows, route)
-        write_once(rows, f"{table_path(data_dir, route)}/load={load_id}")
+        if route != QUARANTINE and _is_kept_by_day(lines.sparkSession, table):
+            rows, folders = rows.withColumn(RUN_DAY, utc_date("run_at")).hint("rebalance", RUN_DAY), [RUN_DAY]
+        write_once(rows, f"{table}/load={load_id}", folders)
 
     run_together(lines.sparkSession, *(partial(store, route) for route in (*FEED_SCHEMAS, QUARANTINE)))
     origin = [name for name in lines.columns if name != "line_text"]

@@ -1,13 +1,20 @@
 """The declared schemas of the input tables, and batch and stream readers for them.
 
-A table is ``<name>.parquet`` in the data folder, either one file or a folder of files.
+A table is ``<name>.parquet`` in the data folder, either one file or a folder of files. The folder of a feed may be
+partitioned by ``run_day``, the UTC date of ``run_at``, as the ingest does.
 """
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from threadtone.functions.times import MICROS_PER_DAY, is_among_instants
 from threadtone.storage import files
 
+RUN_DAY = "run_day"
+
 _RESPONSE = "response_id BIGINT, run_at TIMESTAMP, fetched_at TIMESTAMP, error_reason STRING"
 _SEARCH = f"{_RESPONSE}, run_kind STRING, plan_id BIGINT"
 _RECORD = "seq BIGINT, run_at TIMESTAMP, platform_id INT, post_id STRING"
@@ -50,10 +57,19 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table with its declared schema."""
+def read_table(spark: SparkSession, data_dir: str, name: str, runs: Collection[int] | None = None) -> DataFrame:
+    """A table with its declared schema, or only its rows of some ``runs``, given as their times in microseconds.
+
+    Of a table that is partitioned by day, only the days of those runs are opened, however far apart they are.
+    """
     schema = StructType.fromDDL(SCHEMAS[name])
-    return spark.read.schema(schema).parquet(table_path(data_dir, name)).selectExpr(*schema.names)
+    rows = spark.read.schema(schema).parquet(table_path(data_dir, name))
+    if runs is not None:
+        rows = rows.where(is_among_instants("run_at", runs))
+    if runs and RUN_DAY in rows.columns:
+        days = ", ".join(f"date_from_unix_date({day})" for day in sorted({run // MICROS_PER_DAY for run in runs}))
+        rows = rows.where(F.expr(f"{RUN_DAY} IN ({days})"))
+    return rows.selectExpr(*schema.names)
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
