@@ -25,6 +25,13 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def with_comments_of_all_runs(connection: duckdb.DuckDBPyConnection) -> duckdb.DuckDBPyConnection:
+    """Make the comments that a load of all runs stores the only ``comment_records`` of a connection."""
+    connection.execute(f"CREATE TABLE chosen AS {statement('comments_of_all_runs')}")
+    connection.execute("CREATE OR REPLACE VIEW comment_records AS SELECT * FROM chosen")
+    return connection
+
+
 def run_sql(connection: duckdb.DuckDBPyConnection, sql: str) -> pa.Table:
     return pa.table(connection.sql(sql))
 

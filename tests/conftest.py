@@ -4,8 +4,12 @@ import os
 
 import pytest
 
+from tests.building import table
 from tests.odd_tables import write_odd_tables
+from threadtone.labelling.language import LanguageDetector
+from threadtone.labelling.sentiment import LexiconScorer
 from threadtone.operators import joins
+from threadtone.plans.loads import Labeller
 from threadtone.session import build_session
 from threadtone.warehouse.store import Warehouse
 
@@ -79,3 +83,12 @@ def data_dir(request):
 @pytest.fixture
 def warehouse(spark, tmp_path):
     return Warehouse(spark, str(tmp_path / "warehouse"))
+
+
+@pytest.fixture(scope="session")
+def labeller(spark):
+    """Knows English, with all its letters, and that 'good' is positive."""
+    records = table(spark, "comment_records", [{"body": "the quick brown fox jumps over the lazy dog"}])
+    labels = table(spark, "comment_labels", [{"lang": "en"}])
+    lexicon = table(spark, "sentiment_lexicon", [{"word": "good", "polarity": 1}])
+    return Labeller(LanguageDetector.train(records, labels), LexiconScorer(lexicon))

@@ -8,8 +8,10 @@ from tests.building import RUN, iso, land, node, submission, video, youtube_thre
 from tests.comparing import as_tuples
 from threadtone import cli
 from threadtone.catalog import QUERIES
-from threadtone.warehouse.database import SETTINGS_PREFIX, Database
-from threadtone.warehouse.schema import POST_DIM, SENTIMENT_FACT
+from threadtone.sources.tables import FEED_SCHEMAS
+from threadtone.storage.jdbc import SETTINGS_PREFIX
+from threadtone.warehouse.database import Database
+from threadtone.warehouse.schema import COMMENT_DIM, POST_DIM, SENTIMENT_FACT
 
 
 @pytest.fixture
@@ -89,3 +91,33 @@ def test_sql_sees_backfilled_labels_and_no_purged_comments(spark, run, tmp_path)
         run(command, data="data", warehouse="warehouse")
     run("sql", "SELECT body, sentiment_label FROM current_comments", warehouse="warehouse", save="answer")
     assert as_tuples(spark.read.parquet(f"{tmp_path}/answer")) == [("good", "positive")]
+
+
+@pytest.fixture
+def one_discussion(tmp_path):
+    responses = {
+        "reddit_search": [{"items": [submission("p", title="Battery life"), submission("q", title="Camera")]}],
+        "reddit_trees": [{"comments_json": json.dumps([node("a", body="good")])}],
+    }
+    for feed in FEED_SCHEMAS:
+        land(tmp_path / "data", feed, responses.get(feed, []))
+
+
+@pytest.mark.usefixtures("one_discussion")
+def test_without_a_detector_a_load_fills_catalog_tables_whose_posts_can_be_searched(spark, run, tmp_path):
+    run("create-catalog", "by_command", "--buckets=2", warehouse="warehouse")
+    run("load-all", data="data", warehouse="warehouse")
+    assert as_tuples(spark.table("by_command.comment_dim"), "comment_text", "language") == [("good", "unknown")]
+    run("index-posts", warehouse="warehouse", index="index")
+    run("search", "reddit", "battery drain", index="index", save="answer")
+    assert as_tuples(spark.read.parquet(f"{tmp_path}/answer"), "result_rank", "title") == [(1, "Battery life")]
+
+
+@pytest.mark.usefixtures("one_discussion")
+def test_a_database_is_loaded_directly_with_a_detector_from_seeds(spark, run, configure, tmp_path):
+    database = Database.from_settings(spark)
+    configure({f"{SETTINGS_PREFIX}url": database.options["url"]})
+    land(tmp_path / "data", "sentiment_lexicon", [{"word": "gut", "polarity": 1, "lang": "de"}])
+    run("train-language", "--from-seeds", "--reject-share=0.01", data="data", detector="detector")
+    run("load-database", data="data", detector="detector")
+    assert as_tuples(database.read(COMMENT_DIM), "comment_text", "language") == [("good", "de")]

@@ -14,22 +14,25 @@ from threadtone.labelling.language import LanguageDetector
 from threadtone.labelling.pretrained import pretrained_scorer, read_model
 from threadtone.labelling.sentiment import LexiconScorer, Scorer
 from threadtone.labelling.subjects import PRODUCT, Subjects
-from threadtone.plans import daily, loads
-from threadtone.plans.platforms import DAILY_LIMITS, HISTORY_LIMITS, PLATFORMS, Limits
+from threadtone.plans import daily, direct, loads
+from threadtone.plans.platforms import DAILY_LIMITS, HISTORY_LIMITS, LIMITS_BY_KIND, PLATFORMS, Limits
 from threadtone.session import build_session
 from threadtone.sources.landing import ingest_folders
-from threadtone.sources.tables import read_table, read_tables, stream_table
+from threadtone.sources.search_index import SearchIndex
+from threadtone.sources.tables import read_table, read_tables, stream_table, table_path
+from threadtone.storage import files
+from threadtone.storage.jdbc import SETTINGS_PREFIX
 from threadtone.streaming.comments import LabelJoin, NewComments, ParentContext
 from threadtone.streaming.monitors import HourlySentiment, NegativeAlerts, PostTallies
 from threadtone.streaming.sessions import DiscussionSessions
 from threadtone.warehouse import upserts, views
+from threadtone.warehouse.catalog_tables import CatalogWarehouse, open_warehouse
 from threadtone.warehouse.compaction import compact_posts
-from threadtone.warehouse.database import SETTINGS_PREFIX, Database
-from threadtone.warehouse.delivery import publish
+from threadtone.warehouse.database import Database
+from threadtone.warehouse.delivery import publish, purge_database
 from threadtone.warehouse.loading import load_pending_comments
 from threadtone.warehouse.purge import purge_removed
 from threadtone.warehouse.recovery import load_comment_runs
-from threadtone.warehouse.store import Warehouse
 
 
 def _scorer(spark: SparkSession, args: argparse.Namespace) -> Scorer:
@@ -72,7 +75,7 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _sql(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a Spark SQL statement over the tables of a warehouse and its view current_comments."""
-    warehouse = Warehouse(spark, args.warehouse)
+    warehouse = open_warehouse(spark, args.warehouse)
     warehouse.create_views()
     views.current_comments(warehouse).createOrReplaceTempView("current_comments")
     _deliver(spark.sql(args.statement), args)
@@ -84,13 +87,26 @@ def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _train_language(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Learn a language detector from all labelled comment records and save it."""
-    LanguageDetector.train(*read_tables(spark, args.data, "comment_records", "comment_labels")).save(args.detector)
+    """Learn a language detector from the comment records, with their labels or the lexicon's words, and save it."""
+    if not args.detector:
+        raise SystemExit("train-language needs --detector, the new folder to save it in")
+    records = read_table(spark, args.data, "comment_records")
+    if args.from_seeds:
+        detector = LanguageDetector.from_seeds(records, read_table(spark, args.data, "sentiment_lexicon"))
+    else:
+        detector = LanguageDetector.train(records, read_table(spark, args.data, "comment_labels"))
+    (detector.calibrated(records, args.reject_share) if args.reject_share else detector).save(args.detector)
 
 
 def _labeller(spark: SparkSession, args: argparse.Namespace) -> loads.Labeller:
-    clean = or_empty if args.keep_markup else clean_text
-    return loads.Labeller(LanguageDetector.load(spark, args.detector), _scorer(spark, args), clean)
+    detector = LanguageDetector.load(spark, args.detector) if args.detector else None
+    return loads.Labeller(detector, _scorer(spark, args), or_empty if args.keep_markup else clean_text)
+
+
+def _database(spark: SparkSession) -> Database:
+    if not spark.conf.get(f"{SETTINGS_PREFIX}url", None):
+        raise SystemExit(f"this command needs --conf {SETTINGS_PREFIX}url=...")
+    return Database.from_settings(spark)
 
 
 def _limits(args: argparse.Namespace, defaults: Limits) -> Limits:
@@ -100,25 +116,38 @@ def _limits(args: argparse.Namespace, defaults: Limits) -> Limits:
 def _load(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load a platform's initial or daily runs into a warehouse."""
     job, defaults = (loads.initial_load, Limits()) if args.runs == "initial" else (daily.daily_increment, DAILY_LIMITS)
-    warehouse = Warehouse(spark, args.warehouse)
+    warehouse = open_warehouse(spark, args.warehouse)
     job(PLATFORMS[args.platform], args.data, warehouse, _labeller(spark, args), _limits(args, defaults))
 
 
+def _load_all(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Load the runs of every kind and of both platforms into a warehouse, and repair those with late responses."""
+    warehouse = open_warehouse(spark, args.warehouse)
+    loads.all_runs_load(args.data, warehouse, _labeller(spark, args), _limits(args, LIMITS_BY_KIND))
+
+
+def _load_database(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Load or repair all runs straight in the database of the spark.threadtone.jdbc settings."""
+    has_seeds = files.exists(spark, table_path(args.data, "sentiment_lexicon"))
+    seeds = read_table(spark, args.data, "sentiment_lexicon") if has_seeds else None
+    direct.direct_load(args.data, _database(spark), _labeller(spark, args), seeds, _limits(args, LIMITS_BY_KIND))
+
+
 def _load_history(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load the runs of every kind and of both platforms, with all their result pages, into a warehouse."""
-    warehouse = Warehouse(spark, args.warehouse)
+    warehouse = open_warehouse(spark, args.warehouse)
     loads.history_load(args.data, warehouse, _labeller(spark, args), _limits(args, HISTORY_LIMITS))
 
 
 def _load_posts(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load Reddit's posts-only runs into a warehouse."""
-    loads.posts_only_load(args.data, Warehouse(spark, args.warehouse), _limits(args, Limits()))
+    loads.posts_only_load(args.data, open_warehouse(spark, args.warehouse), _limits(args, Limits()))
 
 
 def _load_labelled(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load the comment records that outside models have labelled since the last time into a warehouse."""
     records, labels = read_tables(spark, args.data, "comment_records", "comment_labels")
-    warehouse = Warehouse(spark, args.warehouse)
+    warehouse = open_warehouse(spark, args.warehouse)
     load_comment_runs(warehouse, records, labels)
     load_pending_comments(warehouse, labels)
 
@@ -126,28 +155,47 @@ def _load_labelled(spark: SparkSession, args: argparse.Namespace) -> None:
 def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
     """Score the comments that the outside model left without a usable label, for the warehouse's current comments."""
     records, labels = read_tables(spark, args.data, "comment_records", "comment_labels")
-    warehouse, increment_id = Warehouse(spark, args.warehouse), uuid.uuid4().hex
+    warehouse, increment_id = open_warehouse(spark, args.warehouse), uuid.uuid4().hex
     upserts.upsert_model_labels(warehouse, records, labels, increment_id)
     upserts.backfill_labels(warehouse, records, _scorer(spark, args), increment_id, "own" if args.model else "lexicon")
 
 
 def _purge(spark: SparkSession, args: argparse.Namespace) -> None:
     """Erase from a warehouse's tables the posts and comments that were removed at the source."""
-    warehouse = Warehouse(spark, args.warehouse)
+    warehouse = open_warehouse(spark, args.warehouse)
     purge_removed(warehouse, *read_tables(spark, args.data, "post_records", "comment_records"))
     print(f"Any replaced files are in {warehouse.retired_folder}; empty it to destroy them.")
 
 
 def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
     """Rewrite the posts of a warehouse as one current row each."""
-    compact_posts(Warehouse(spark, args.warehouse))
+    compact_posts(open_warehouse(spark, args.warehouse))
 
 
 def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
     """Copy the new loads of a warehouse to the database in the spark.threadtone.jdbc settings."""
-    if not spark.conf.get(f"{SETTINGS_PREFIX}url", None):
-        raise SystemExit(f"publish needs --conf {SETTINGS_PREFIX}url=...")
-    publish(Database.from_settings(spark), Warehouse(spark, args.warehouse))
+    publish(_database(spark), open_warehouse(spark, args.warehouse))
+
+
+def _purge_database(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Erase what was removed at the source from a database that load-database fills."""
+    purge_database(_database(spark), *read_tables(spark, args.data, "post_records", "comment_records"))
+
+
+def _create_catalog(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Start a warehouse whose tables SQL sessions find by name. All other commands then keep them up to date."""
+    CatalogWarehouse(spark, args.warehouse, args.database, args.buckets).create_tables()
+
+
+def _index_posts(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Store a search index of the current posts of a warehouse."""
+    SearchIndex.build(views.current_posts(open_warehouse(spark, args.warehouse)), args.index)
+
+
+def _search(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Find a platform's most relevant posts for a term in a search index."""
+    term = spark.createDataFrame([(PLATFORMS[args.platform].platform_id, args.term)], "platform_id INT, term STRING")
+    _deliver(SearchIndex(spark, args.index).search(term, args.results).orderBy("result_rank"), args)
 
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -184,7 +232,8 @@ _LIMITS = {
     "--comments-per-request": _limit("threads taken per video, and replies per thread"),
     "--all-pages": {"action": argparse.BooleanOptionalAction, "default": argparse.SUPPRESS, "help": "follow paging"},
 }
-_LABELLED_LOAD = ("--data", "--warehouse", "--detector", "--model", "--keep-markup", *_LIMITS)
+_LABELLING = ("--detector", "--model", "--keep-markup")
+_LABELLED_LOAD = ("--data", "--warehouse", *_LABELLING, *_LIMITS)
 
 _ARGUMENTS = {
     **_LIMITS,
@@ -193,10 +242,17 @@ _ARGUMENTS = {
     "platform": {"choices": PLATFORMS},
     "runs": {"choices": ("initial", "daily")},
     "job": {"choices": _STREAMS},
+    "database": {"help": "name of the catalog's database for the tables"},
+    "term": {"help": "the words to search for"},
     "--landing": {"required": True, "help": "folder with one subfolder of JSON Lines files per feed"},
     "--data": {"required": True, "help": "folder of the input tables"},
     "--warehouse": {"required": True, "help": "folder of the star schema"},
-    "--detector": {"required": True, "help": "folder of the language detector"},
+    "--detector": {"help": "folder of the language detector"},
+    "--from-seeds": {"action": "store_true", "help": "use no labels, only the languages of the lexicon's words"},
+    "--reject-share": {"type": float, "help": "give 'unknown' for texts as untypical as this share of the comments"},
+    "--buckets": {"type": int, "default": 64, "help": "buckets of the comments and facts; one task writes each"},
+    "--index": {"required": True, "help": "folder of the search index"},
+    "--results": {"type": int, "default": 20, "help": "how many posts to find"},
     "--state": {"required": True, "help": "folder for the job's checkpoint and output tables"},
     "--model": {"help": "folder of a pretrained sentiment model to use in place of the lexicon"},
     "--keep-markup": {"action": "store_true", "help": "label and store comments as written"},
@@ -208,13 +264,19 @@ _COMMANDS = {
     "query": (_query, "name", "--data", "--save"),
     "sql": (_sql, "statement", "--warehouse", "--save"),
     "ingest": (_ingest, "--landing", "--data"),
-    "train-language": (_train_language, "--data", "--detector"),
+    "train-language": (_train_language, "--data", "--detector", "--from-seeds", "--reject-share"),
+    "create-catalog": (_create_catalog, "database", "--warehouse", "--buckets"),
     "load": (_load, "platform", "runs", *_LABELLED_LOAD),
+    "load-all": (_load_all, *_LABELLED_LOAD),
+    "load-database": (_load_database, "--data", *_LABELLING, *_LIMITS),
     "load-history": (_load_history, *_LABELLED_LOAD),
     "load-posts": (_load_posts, "--data", "--warehouse", *_REDDIT_LIMITS),
     "load-labelled": (_load_labelled, "--data", "--warehouse"),
     "backfill": (_backfill, "--data", "--warehouse", "--model"),
     "purge": (_purge, "--data", "--warehouse"),
+    "purge-database": (_purge_database, "--data"),
+    "index-posts": (_index_posts, "--warehouse", "--index"),
+    "search": (_search, "platform", "term", "--index", "--results", "--save"),
     "compact": (_compact, "--warehouse"),
     "publish": (_publish, "--warehouse"),
     "stream": (_stream, "job", "--data", "--state", "--model", "--every", "--save"),

@@ -1,12 +1,5 @@
 -- The comments that each kind of run loads, once per run and id, in the shape of comment records.
--- uses: reddit_posts_extract, reddit_comments_extract, youtube_videos_extract, youtube_comments_extract
-WITH candidates AS (
-    SELECT 1 AS platform_id, run_kind, [node_no] AS place, c.* EXCLUDE (node_no)
-    FROM reddit_comments_extract c JOIN reddit_posts_extract USING (run_at, post_id)
-    UNION ALL
-    SELECT 2, run_kind, [thread_pos, reply_pos], c.* EXCLUDE (thread_pos, reply_pos)
-    FROM youtube_comments_extract c JOIN youtube_videos_extract USING (run_at, post_id)
-)
+-- uses: comments_of_found_posts
 SELECT row_number() OVER () AS seq, * EXCLUDE (place)
-FROM candidates
+FROM comments_of_found_posts
 QUALIFY row_number() OVER (PARTITION BY platform_id, run_kind, run_at, comment_id ORDER BY post_id DESC, place DESC) = 1

@@ -5,8 +5,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from threadtone.operators.partitioning import store_if_large
-from threadtone.plans.loads import Labeller, LoadJob, count_responses, of_runs
+from threadtone.functions.times import is_among_instants
+from threadtone.plans.loads import Labeller, LoadJob, count_responses
 from threadtone.plans.platforms import DAILY_LIMITS, Limits, Platform
 from threadtone.sources.tables import stream_table
 from threadtone.storage.scratch import Workspace
@@ -23,19 +23,17 @@ def _responses(job: LoadJob, data_dir: str) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), streams)
 
 
-def _load_batch(job: LoadJob, data_dir: str, batch: DataFrame, load_id: str) -> None:
-    landed = job.read_feeds(data_dir)
+def _load_batch(job: LoadJob, data_dir: str, batch: DataFrame) -> None:
     with Workspace(job.warehouse.spark) as workspace:
         # Every use of the batch itself would read all columns of all feeds again.
-        own = workspace.store(batch.join(store_if_large(job.own_runs(landed)), "run_at", "left_semi"))
-        per_feed = {feed: own.select(f"{feed}.*").where(F.isnotnull("response_id")) for feed in landed}
+        stored = workspace.store(batch)
+        per_feed = {feed: stored.select(f"{feed}.*").where(F.isnotnull("response_id")) for feed in job.platform.feeds}
         arriving = job.with_own_searches(per_feed)
-        runs = workspace.store(count_responses(arriving))
-        if runs.isEmpty():
-            return
-        in_parts = count_responses(of_runs(landed, runs)).join(runs, ["run_at", "responses"], "left_anti")
-        other_parts = of_runs(landed, in_parts)
-        job.load({feed: arriving[feed].unionByName(other_parts[feed]) for feed in landed}, runs, load_id)
+        arrived = count_responses(arriving)
+        if runs := job.due_among(job.landed_runs(job.read_feeds(data_dir, arrived))):
+            whole = {run for run in runs if runs[run] == arrived[run]}
+            in_parts, is_whole = job.read_feeds(data_dir, runs.keys() - whole), is_among_instants("run_at", whole)
+            job.load({feed: rows.where(is_whole).unionByName(in_parts[feed]) for feed, rows in arriving.items()}, runs)
 
 
 def daily_increment(
@@ -43,12 +41,9 @@ def daily_increment(
 ) -> None:
     """Load the platform's 'daily' runs from the files that have landed since the last call, then stop.
 
-    If a run arrives in parts, in any order, each part is read together with the others that have landed, and the
-    posts and comments that were not stored yet are added. Responses that are delivered again add nothing.
+    If a run arrives in parts, in any order, it is stored anew from all parts that have landed. Only the days of such
+    runs are read again. Responses that are delivered twice change nothing.
     """
     job = LoadJob(platform, "daily", warehouse, labeller, limits)
-
-    def load_batch(batch: DataFrame, batch_name: str) -> None:
-        _load_batch(job, data_dir, batch, f"{job.name}-{batch_name}")
-
-    run_batches(_responses(job, data_dir), f"{warehouse.folder}/streams/{job.name}/checkpoint", load_batch)
+    checkpoint = f"{warehouse.folder}/streams/{job.identity.name}/checkpoint"
+    run_batches(_responses(job, data_dir), checkpoint, lambda batch, _: _load_batch(job, data_dir, batch))

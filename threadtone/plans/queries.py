@@ -9,7 +9,7 @@ from threadtone.labelling.pretrained import pretrained_scorer, supplied_model
 from threadtone.labelling.sentiment import LexiconScorer, Scorer
 from threadtone.learning.holdout import is_held_out
 from threadtone.operators.ranking import first_per
-from threadtone.plans import daily, loads
+from threadtone.plans import daily, direct, loads
 from threadtone.plans.platforms import REDDIT, YOUTUBE, last_of_run
 from threadtone.reports.posts import by_origin
 from threadtone.reports.sentiment import weekly_rhythm
@@ -17,9 +17,11 @@ from threadtone.sources import reddit
 from threadtone.sources.tables import read_table, read_tables
 from threadtone.storage.scratch import materialize
 from threadtone.warehouse import views
+from threadtone.warehouse.database import Database
+from threadtone.warehouse.delivery import time_span
 from threadtone.warehouse.loading import load_comment_records
 from threadtone.warehouse.queries import SECOND_LOAD_START
-from threadtone.warehouse.schema import POST_DIM
+from threadtone.warehouse.schema import POST_DIM, TIME_DIM
 from threadtone.warehouse.store import Warehouse, scratch_warehouse
 
 
@@ -82,6 +84,15 @@ def full_history_load(spark: SparkSession, data_dir: str, model_dir: str | None
     return views.post_sightings(warehouse)
 
 
+def direct_database_load(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Load every run straight into the configured database, with the supplied model and no labelled comments."""
+    database, seeds = Database.from_settings(spark), read_table(spark, data_dir, "sentiment_lexicon")
+    labeller = loads.Labeller(None, pretrained_scorer(spark, supplied_model(spark, data_dir, model_dir)))
+    direct.direct_load(data_dir, database, labeller, seeds)
+    time_ids = time_span(database.read(TIME_DIM))
+    return views.stored_items(lambda table: materialize(database.read(table, time_ids)))
+
+
 def warehouse_weekly_rhythm(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the labelled comments of both platforms, and report from the star schema how each hour of the week feels."""
     warehouse = scratch_warehouse(spark)

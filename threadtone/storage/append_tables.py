@@ -1,11 +1,19 @@
-"""Append-only tables as folders of Parquet files: ``<table>/load=<load id>/``.
+"""Tables as folders of Parquet files that are never changed once they appear: ``<table>/load=<load id>/``.
 
-A rewrite replaces some loads by one new folder, ``load=rewrite-<number>``, which lists them and keeps each row's load
-in a column. Readers switch to it the moment it appears. The replaced folders then move to ``retired/<table>/``.
+Rows are replaced by adding a folder that takes the place of others. Readers switch to it the moment it appears, and
+the replaced folders then move to ``retired/<table>/``. There are two such folders:
+
+- ``load=<job>@<run>@<revision>`` holds one collection run of one job, in place of its earlier revisions. If some of
+  its rows are erased later, the rest moves to an edition of the same load, whose name ends in ``~<number>``.
+- ``load=rewrite-<number>`` holds several loads, which it lists, and keeps each row's load in a column.
 """
 
-from collections.abc import Callable, Collection
-from dataclasses import dataclass
+import re
+from collections.abc import Callable, Collection, Mapping, Sequence
+from dataclasses import dataclass, replace
+from functools import partial
+from itertools import pairwise
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,10 +22,12 @@ from pyspark.sql.types import StructType
 from threadtone.storage import files
 
 ORIGIN = "origin_load"
+RUN = "run"
 
 _LOAD_PREFIX = "load="
 _REWRITE_PREFIX = "load=rewrite-"
 _HELD_LOADS = "_loads"
+_EDITION = "~"
 
 
 @dataclass(frozen=True)
@@ -28,15 +38,63 @@ class Table:
     columns: str
     sort_key: str
     partition_by: tuple[str, ...] = ()
+    # Columns that only rewritten rows have, and that every further rewrite must carry along.
+    rewrite_columns: str = ""
 
     @property
     def schema(self) -> StructType:
         """The declared columns as a Spark schema."""
         return StructType.fromDDL(self.columns)
 
-    def conform(self, rows: DataFrame) -> DataFrame:
-        """The rows with exactly the declared columns and types. A missing column is an error."""
-        return rows.selectExpr(*(f"CAST({f.name} AS {f.dataType.simpleString()}) AS {f.name}" for f in self.schema))
+    @property
+    def as_rewritten(self) -> "Table":
+        """The same table with its ``rewrite_columns`` among the declared ones."""
+        columns = ", ".join(filter(None, (self.columns, self.rewrite_columns)))
+        return replace(self, columns=columns, rewrite_columns="")
+
+    def conform(self, rows: DataFrame, *others: str) -> DataFrame:
+        """The rows with exactly the declared columns and types, then any ``others``. A missing column is an error."""
+        declared = (f"CAST({f.name} AS {f.dataType.simpleString()}) AS {f.name}" for f in self.schema)
+        return rows.selectExpr(*declared, *others)
+
+
+class RunLoad(NamedTuple):
+    """The parts of the id of a load that holds one run of one job. A run goes by its time in microseconds."""
+
+    job: str
+    run: int
+    revision: int
+
+    @classmethod
+    def parse(cls, load_id: str) -> "RunLoad | None":
+        """The parts of a load id, or None if it is another kind of load."""
+        parts = re.fullmatch(r"(.+)@(-?\d+)@(\d{6})", load_id)
+        return parts and cls(parts[1], int(parts[2]), int(parts[3]))
+
+    @property
+    def load_id(self) -> str:
+        """The reverse of :meth:`parse`."""
+        return f"{self.job}@{self.run}@{self.revision:06d}"
+
+
+def _load_in(folder: str) -> str:
+    load_id = folder.removeprefix(_LOAD_PREFIX)
+    edited, _, _ = load_id.partition(_EDITION)
+    return edited if RunLoad.parse(edited) else load_id
+
+
+def _next_edition(folder: str) -> str:
+    first, _, number = folder.partition(_EDITION)
+    return f"{first}{_EDITION}{int(number or 0) + 1:06d}"
+
+
+def _homes_among(holdings: Mapping[str, list[str]]) -> dict[str, str]:
+    """The loads that are in force, each with its folder: the last rewrite that holds it, or else its last edition."""
+    in_order = sorted(holdings, key=lambda folder: (folder.startswith(_REWRITE_PREFIX), folder))
+    homes = {load_id: folder for folder in in_order for load_id in holdings[folder]}
+    runs = sorted(filter(None, map(RunLoad.parse, homes)))
+    outdated = {earlier.load_id for earlier, later in pairwise(runs) if earlier[:2] == later[:2]}
+    return {load_id: folder for load_id, folder in homes.items() if load_id not in outdated}
 
 
 @dataclass(frozen=True)
@@ -65,7 +123,21 @@ class AppendTables:
         if files_per_run:
             rows, folders = rows.withColumn("run", F.unix_micros("version")).hint("rebalance", "run"), ["run"]
         target = f"{self.path(table)}/{_LOAD_PREFIX}{load_id}"
-        files.write_once(rows.sortWithinPartitions(*folders, table.sort_key), target, folders)
+        in_order = rows.sortWithinPartitions(*folders, table.sort_key)
+        if files.write_once(in_order, target, folders, save=partial(self._save, table)):
+            self._announce(table)
+
+    def overwrite_runs(self, table: Table, rows: DataFrame, job: str, runs: Collection[int]) -> None:
+        """Make ``rows``, which name their ``run``, all that a job has in a table for these runs. Others stay untouched.
+
+        This is a dynamic partition overwrite that also empties a run which has no rows left, and that deletes
+        nothing. One write makes all partitions, and each takes the place of its earlier revision in one step.
+        """
+        run_loads = filter(None, map(RunLoad.parse, self._homes(table)))
+        stored = {load.run: load.revision for load in run_loads if load.job == job}
+        targets = {run: _LOAD_PREFIX + RunLoad(job, run, stored.get(run, 0) + 1).load_id for run in runs}
+        self._write_partitions(table, table.conform(rows, RUN), RUN, targets, stored.keys())
+        self.rewrite(table, [], lambda kept: kept)
 
     def read(self, table: Table, load_ids: Collection[str] | None = None) -> DataFrame:
         """The rows of a table, or of some of its loads; none if it does not exist yet."""
@@ -73,16 +145,17 @@ class AppendTables:
 
     def read_with_origin(self, table: Table, load_ids: Collection[str] | None = None) -> DataFrame:
         """Like :meth:`read`, with the load that added each row as ``origin_load``."""
-        homes = self._homes(table)
+        holdings = self._holdings(table)
+        homes = _homes_among(holdings)
         wanted = homes.keys() if load_ids is None else homes.keys() & load_ids
         folders = {homes[load_id] for load_id in wanted}
         paths = [f"{self.path(table)}/{name}" for name in sorted(folders)]
         options = {"basePath": self.path(table)} if table.partition_by else {"recursiveFileLookup": True}
         rows = files.read_parquet(self.spark, f"{table.columns}, {ORIGIN} STRING", paths, **options)
         if paths:
-            folder = F.regexp_extract("_metadata.file_path", f".*/{_LOAD_PREFIX}([^/]*)", 1)
+            folder = F.regexp_extract("_metadata.file_path", rf".*/{_LOAD_PREFIX}([^/]*@\d{{6}}|[^/]*)", 1)
             rows = rows.withColumn(ORIGIN, F.coalesce(ORIGIN, F.url_decode(F.regexp_replace(folder, "[+]", "%2B"))))
-        if any(home in folders and load_id not in wanted for load_id, home in homes.items()):
+        if any(load_id not in wanted for name in folders for load_id in holdings[name]):
             rows = rows.where(F.col(ORIGIN).isin(*wanted))
         return rows.selectExpr(*table.schema.names, ORIGIN)
 
@@ -92,29 +165,71 @@ class AppendTables:
         ``change`` passes ``origin_load`` on. A stop leaves either all the old rows in force or all the new ones, and
         the loads still count as done. Nothing is deleted: empty :attr:`retired_folder` once no reader needs it.
         """
-        homes = self._homes(table)
-        replaced = {homes[load_id] for load_id in load_ids}
+        table, holdings = table.as_rewritten, self._holdings(table)
+        homes = _homes_among(holdings)
+        # A folder that also holds an outdated revision of a run loses those rows on the way.
+        replaced = {homes[load_id] for load_id in load_ids} | {own for own in holdings if holdings[own] - homes.keys()}
         if held := sorted(load_id for load_id, home in homes.items() if home in replaced):
             rows = change(self.read_with_origin(table, held)).select(*table.schema.names, ORIGIN)
-            numbers = [int(name.rpartition("-")[2]) for name in homes.values() if name.startswith(_REWRITE_PREFIX)]
+            names = [*holdings, *files.list_names(self.spark, f"{self.retired_folder}/{table.name}")]
+            numbers = [int(name.rpartition("-")[2]) for name in names if name.startswith(_REWRITE_PREFIX)]
             target = f"{self.path(table)}/{_REWRITE_PREFIX}{max(numbers, default=0) + 1:06d}"
-            in_order = rows.orderBy(*table.partition_by, table.sort_key)
-            files.write_once(in_order, target, table.partition_by, {_HELD_LOADS: "\n".join(held)}, even_if_empty=True)
-        for name in set(files.list_names(self.spark, self.path(table))) - set(self._homes(table).values()):
+            in_order, notes = rows.orderBy(*table.partition_by, table.sort_key), {_HELD_LOADS: "\n".join(held)}
+            files.write_once(in_order, target, table.partition_by, notes, True, partial(self._save, table))
+        self._announce(table)
+        for name in set(files.list_names(self.spark, self.path(table))) - set(self.folders(table)):
             files.rename(self.spark, f"{self.path(table)}/{name}", f"{self.retired_folder}/{table.name}/{name}")
 
+    def edit(self, table: Table, load_ids: Collection[str], change: Callable[[DataFrame], DataFrame]) -> None:
+        """Like :meth:`rewrite`, but a run that has a folder of its own keeps one, so it stays cheap to replace."""
+        homes = self._homes(table)
+        apart = [own for own in load_ids if RunLoad.parse(own) and not homes[own].startswith(_REWRITE_PREFIX)]
+        if apart:
+            rows = table.conform(change(self.read_with_origin(table, apart)), ORIGIN)
+            self._write_partitions(table, rows, ORIGIN, {own: _next_edition(homes[own]) for own in apart}, apart)
+        self.rewrite(table, set(load_ids) - set(apart), change)
+
+    def folders(self, table: Table) -> list[str]:
+        """The names of the folders that make up a table now."""
+        return sorted(set(self._homes(table).values()))
+
     @property
     def retired_folder(self) -> str:
         """Where the files lie that rewrites have replaced."""
         return f"{self.folder}/retired"
 
+    def _write_partitions(
+        self, table: Table, rows: DataFrame, column: str, targets: Mapping, even_if_empty: Collection
+    ) -> None:
+        """Write the rows of each value of a column to the folder that ``targets`` names for it."""
+        folders = [column, *table.partition_by]
+        in_order = rows.hint("rebalance", column).sortWithinPartitions(*folders, table.sort_key)
+        with files.hidden_beside(self.spark, f"{self.path(table)}/{_LOAD_PREFIX}") as attempt:
+            self._save(table, in_order, attempt, folders)
+            written = set(files.list_names(self.spark, attempt))
+            for value, target in targets.items():
+                partition = f"{column}={value}"
+                if partition not in written and value in even_if_empty:
+                    files.make_folder(self.spark, f"{attempt}/{partition}")
+                if partition in written or value in even_if_empty:
+                    files.rename(self.spark, f"{attempt}/{partition}", f"{self.path(table)}/{target}")
+
+    def _save(self, table: Table, rows: DataFrame, folder: str, partition_by: Sequence[str]) -> None:
+        """Lay out rows of a table as files."""
+        files.save_parquet(rows, folder, partition_by)
+
+    def _announce(self, table: Table) -> None:
+        """Called when the folders of a table have changed, before any is retired."""
+
+    def _holdings(self, table: Table) -> dict[str, list[str]]:
+        """The loads that each folder of a table holds, whether or not they are still in force."""
+
+        def loads_in(name: str) -> list[str]:
+            if not name.startswith(_REWRITE_PREFIX):
+                return [_load_in(name)]
+            return files.read_text(self.spark, f"{self.path(table)}/{name}/{_HELD_LOADS}").split("\n")
+
+        return {name: loads_in(name) for name in files.list_names(self.spark, self.path(table))}
+
     def _homes(self, table: Table) -> dict[str, str]:
-        """The folder that holds each load now."""
-        homes, names = {}, files.list_names(self.spark, self.path(table))
-        for name in names:
-            if name.startswith(_REWRITE_PREFIX):
-                held = files.read_text(self.spark, f"{self.path(table)}/{name}/{_HELD_LOADS}")
-                homes.update(dict.fromkeys(held.split("\n"), name))
-            else:
-                homes.setdefault(name.removeprefix(_LOAD_PREFIX), name)
-        return homes
+        return _homes_among(self._holdings(table))

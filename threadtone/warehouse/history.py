@@ -68,3 +68,20 @@ def collection_differences(records: DataFrame) -> DataFrame:
             same.alias("unchanged"),
         )
     )
+
+
+def item_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Compare two states of ``views.stored_items``: each post and comment was added, retracted, changed or kept.
+
+    The content, score and sentiment are those of the later state.
+    """
+    key = ["item_kind", "platform_id", "version", "item_id"]
+    values = F.struct("content", "engagement_score", "sentiment_label")
+    both = before.select(*key, values.alias("old")).join(after.select(*key, values.alias("new")), key[::-1], "full")
+    change = (
+        F.when(F.isnull("old"), "added")
+        .when(F.isnull("new"), "retracted")
+        .when(F.col("old") == F.col("new"), "kept")
+        .otherwise("changed")
+    )
+    return both.select(*key, change.alias("change"), "new.*")

@@ -1,50 +1,73 @@
-"""Appending posts and labelled comments to the star schema.
+"""Storing posts and labelled comments in the star schema. What a purge has erased is never stored again.
 
-Every function can be repeated with the same ``load_id`` after a stop: it then writes only the tables that the
-stopped attempt had not reached.
+Every function can be repeated with the same load after a stop. A load that appends then writes only the tables that
+the stopped attempt had not reached; one that replaces runs replaces them again.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threadtone.operators.records import distinct_records, with_labels
+from threadtone.operators.semi_joins import narrowed_to
+from threadtone.storage.append_tables import Table
 from threadtone.storage.scratch import materialize
 from threadtone.warehouse import rows
+from threadtone.warehouse.runs import Replacement
 from threadtone.warehouse.schema import COMMENT_DIM, PENDING_COMMENTS, POST_DIM, SENTIMENT_FACT, TIME_DIM, USER_DIM
-from threadtone.warehouse.store import Warehouse
+from threadtone.warehouse.store import StarStore, Warehouse
+from threadtone.warehouse.tombstones import without_purged
 from threadtone.warehouse.users import UserIds
 
 _LATE_LABELS = "late-labels-"
 _SIGHTING = ["comment_id", "platform_id", "run_at", "seq"]
 
+# The id under which rows are appended, or the runs whose rows they replace.
+Load = str | Replacement
 
-def _append_new_times(warehouse: Warehouse, records: DataFrame, load_id: str) -> None:
-    warehouse.append(TIME_DIM, rows.time_rows(records).join(warehouse.read(TIME_DIM), "time_id", "left_anti"), load_id)
 
+def _store(warehouse: StarStore, table: Table, sightings: DataFrame, load: Load) -> None:
+    if isinstance(load, Replacement):
+        warehouse.replace_runs(table, sightings, load.job, load.runs)
+    else:
+        warehouse.append(table, sightings, load)
 
-def append_posts(warehouse: Warehouse, posts: DataFrame, load_id: str) -> None:
+
+def _changes_nothing(warehouse: StarStore, table: Table, records: DataFrame, load: Load) -> bool:
+    may_retract = isinstance(load, Replacement) and warehouse.has_table(table)
+    return not may_retract and records.isEmpty()
+
+
+def _append_new_times(warehouse: StarStore, records: DataFrame, load_id: str) -> None:
+    seconds = rows.time_rows(records)
+    stored = narrowed_to(warehouse.read(TIME_DIM), seconds, "time_id")
+    warehouse.append(TIME_DIM, seconds.join(stored, "time_id", "left_anti"), load_id)
+
+
+def append_posts(warehouse: StarStore, posts: DataFrame, load: Load) -> None:
     """Add post records to ``post_dim``, and the seconds that are new to ``time_dim``."""
-    if posts.isEmpty():
+    posts = without_purged(warehouse, posts)
+    if _changes_nothing(warehouse, POST_DIM, posts, load):
         return
     warehouse.create_tables()
-    warehouse.append(POST_DIM, rows.post_rows(posts), load_id)
-    _append_new_times(warehouse, posts, f"{load_id}-posts")
+    _store(warehouse, POST_DIM, rows.post_rows(posts), load)
+    _append_new_times(warehouse, posts, f"{load}-posts")
 
 
-def append_comments(warehouse: Warehouse, comments: DataFrame, load_id: str) -> None:
+def append_comments(warehouse: StarStore, comments: DataFrame, load: Load) -> None:
     """Add labelled comment records to their four tables. They are read once per table, so materialize them first.
 
-    A user who returns gets a row with the same id and a fresh version. The fact goes last, so that every fact that
+    A user who returns gets a row with the same id and a fresh version. The fact goes last, so that every new fact that
     a reader sees has its dimension rows.
     """
-    if comments.isEmpty():
+    comments = without_purged(warehouse, comments)
+    if _changes_nothing(warehouse, COMMENT_DIM, comments, load):
         return
     warehouse.create_tables()
     user_ids = UserIds.assign(rows.user_rows(comments), warehouse.read(USER_DIM))
-    warehouse.append(COMMENT_DIM, user_ids.correct(rows.comment_rows(comments)), load_id)
-    _append_new_times(warehouse, comments, f"{load_id}-comments")
-    warehouse.append(USER_DIM, user_ids.users.where("is_new OR has_returned"), load_id)
-    warehouse.append(SENTIMENT_FACT, rows.fact_rows(comments), load_id)
+    _store(warehouse, COMMENT_DIM, user_ids.correct(rows.comment_rows(comments)), load)
+    _append_new_times(warehouse, comments, f"{load}-comments")
+    warehouse.append(USER_DIM, user_ids.users.where("is_new OR has_returned"), str(load))
+    _store(warehouse, SENTIMENT_FACT, rows.fact_rows(comments), load)
 
 
 def load_post_records(warehouse: Warehouse, records: DataFrame, load_id: str) -> None:
@@ -72,7 +95,7 @@ def load_comment_records(warehouse: Warehouse, records: DataFrame, labels: DataF
         return
     comments = _label_for_load(warehouse, records, labels, load_id)
     append_comments(warehouse, comments.where("is_labelled"), load_id)
-    warehouse.append(PENDING_COMMENTS, comments.where(~F.col("is_labelled")), load_id)
+    warehouse.append(PENDING_COMMENTS, without_purged(warehouse, comments.where(~F.col("is_labelled"))), load_id)
 
 
 def load_pending_comments(warehouse: Warehouse, labels: DataFrame) -> None:

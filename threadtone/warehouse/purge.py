@@ -4,17 +4,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threadtone.operators.joins import lookup
-from threadtone.operators.records import COMMENT_KEY, POST_KEY, current_comments, current_posts
+from threadtone.operators.records import COMMENT_KEY, POST_KEY
 from threadtone.storage.append_tables import ORIGIN, Table
 from threadtone.storage.scratch import Workspace
-from threadtone.warehouse import upserts
+from threadtone.warehouse import tombstones, upserts
 from threadtone.warehouse.rows import sentiment_id
-from threadtone.warehouse.schema import COMMENT_DIM, COMPACTED_POSTS, PENDING_COMMENTS, SENTIMENT_FACT, USER_DIM
+from threadtone.warehouse.schema import COMMENT_DIM, PENDING_COMMENTS, POST_DIM, SENTIMENT_FACT, USER_DIM
 from threadtone.warehouse.store import Warehouse
 
-# What the services show in place of a body that a moderator or its author took down.
-REMOVAL_MARKS = ("[removed]", "[deleted]")
-
 _ACCOUNT = ["username", "platform_id"]
 
 
@@ -30,34 +27,29 @@ def _delete(warehouse: Warehouse, table: Table, row_key: str, *doomed: DataFrame
             rows = lookup(rows, keys, keys.columns, "left_anti", salt_by=row_key)
         return rows
 
-    warehouse.rewrite(table, touched, survivors)
+    warehouse.edit(table, touched, survivors)
 
 
 def purge_removed(warehouse: Warehouse, post_records: DataFrame, comment_records: DataFrame) -> None:
     """Delete every version of the posts and comments whose current record says that they were taken down.
 
     With them go the comments under such posts, the facts of all these comments, those of them that wait for a label
-    or were upserted, and the users who have no comment left. Replies to a removed comment stay.
+    or were upserted, and the users who have no comment left. Replies to a removed comment stay. Tombstones are
+    written first, so that no later load, repair or replay stores any of it again.
 
     Facts go before the comments by which they are found, so running it again finishes a purge that was stopped, and
     otherwise changes nothing. The tables' folders then hold no deleted row. To destroy the last copies, empty
     ``warehouse.retired_folder`` and remove the ``superseded_folders`` of the upsert tables.
     """
-    is_removed = F.col("body").isin(*REMOVAL_MARKS)
+    tombstones.note_removals(warehouse, post_records, comment_records)
+    posts, comments = tombstones.purged_keys(warehouse)
     with Workspace(warehouse.spark) as workspace:
-        posts, comments = (
-            workspace.store(current(records.withColumn("is_removed", is_removed)).where("is_removed").select(*key))
-            for current, records, key in (
-                (current_posts, post_records, POST_KEY),
-                (current_comments, comment_records, COMMENT_KEY),
-            )
-        )
         under_posts = lookup(warehouse.read(COMMENT_DIM), posts, POST_KEY, "left_semi", salt_by="comment_id")
         facts = workspace.store(under_posts.select(sentiment_id("version").alias("sentiment_id")))
         _delete(warehouse, SENTIMENT_FACT, "sentiment_id", comments, facts)
         _delete(warehouse, COMMENT_DIM, "comment_id", comments, posts)
         _delete(warehouse, PENDING_COMMENTS, "seq", comments, posts)
-        _delete(warehouse, COMPACTED_POSTS, "seq", posts)
+        _delete(warehouse, POST_DIM, "seq", posts)
 
         upserted = upserts.comment_table(warehouse)
         upserted.delete(comments, posts)
@@ -79,7 +71,7 @@ def inventory(warehouse: Warehouse) -> DataFrame:
     def items(table: Table, item: str) -> DataFrame:
         return warehouse.read(table).selectExpr(f"'{table.name}' AS table_name", "platform_id", f"{item} AS item_id")
 
-    listed = items(COMPACTED_POSTS, "post_id").union(items(COMMENT_DIM, "comment_id"))
+    listed = items(POST_DIM, "post_id").union(items(COMMENT_DIM, "comment_id"))
     listed = listed.union(items(SENTIMENT_FACT, "comment_id")).union(items(USER_DIM, "username"))
     stored_rows = F.when(F.col("table_name") != USER_DIM.name, F.count("*"))
     return listed.groupBy(listed.columns).agg(stored_rows.alias("stored_rows"))

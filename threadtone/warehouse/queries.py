@@ -1,5 +1,6 @@
 """The warehouse queries. Those that store rows do so in a new warehouse and return what they read back from it."""
 
+import uuid
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from threadtone.labelling.sentiment import LexiconScorer
 from threadtone.operators.records import distinct_records, with_labels
 from threadtone.sources.tables import read_table, read_tables
-from threadtone.storage.scratch import materialize
+from threadtone.storage.scratch import materialize, new_output_folder
 from threadtone.warehouse import (
     audits,
     compaction,
@@ -21,6 +22,7 @@ from threadtone.warehouse import (
     upserts,
     validation,
 )
+from threadtone.warehouse.catalog_tables import CatalogWarehouse, current_comments_by_name
 from threadtone.warehouse.database import Database
 from threadtone.warehouse.schema import COMMENT_DIM, COMMENT_HISTORY, POST_DIM, SENTIMENT_FACT, TIME_DIM, USER_DIM
 from threadtone.warehouse.store import scratch_warehouse
@@ -76,6 +78,20 @@ def database_star_append(spark: SparkSession, data_dir: str, database: Database
     return delivery.delivered_items(database, delivery.time_span(warehouse.read(TIME_DIM)))
 
 
+def catalog_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the star schema into catalog tables in two steps, and let another session read them by name after each."""
+    database, buckets = f"star_{uuid.uuid4().hex}", int(spark.conf.get("spark.sql.shuffle.partitions"))
+    warehouse = CatalogWarehouse(spark, new_output_folder(spark, "warehouse"), database, buckets)
+    posts, records, labels = read_tables(spark, data_dir, "post_records", "comment_records", "comment_labels")
+    reader, seen, is_early = spark.newSession(), new_output_folder(spark, "seen"), F.col("run_at") < SECOND_LOAD_START
+    for number, is_due in enumerate((is_early, ~is_early), 1):
+        loading.load_post_records(warehouse, posts.where(is_due), f"step-{number}")
+        loading.load_comment_records(warehouse, records.where(is_due), labels, f"step-{number}")
+        current = current_comments_by_name(reader, database)
+        current.select(F.lit(number).alias("after_load"), "*").write.parquet(seen, mode="append")
+    return spark.read.parquet(seen)
+
+
 def removed_content_purge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load posts and comments, erase those that were removed at the source, and list what is still stored."""
     warehouse = scratch_warehouse(spark)

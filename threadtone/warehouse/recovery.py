@@ -1,5 +1,6 @@
 """Loading comment records run by run, and a drill that proves that such a load survives a stop."""
 
+from collections.abc import Collection
 from contextlib import suppress
 from dataclasses import dataclass
 from functools import reduce
@@ -12,6 +13,7 @@ from threadtone.operators.records import distinct_records, with_labels
 from threadtone.storage.append_tables import Table
 from threadtone.warehouse.ledger import RUN_KEY, RunLedger
 from threadtone.warehouse.loading import load_comment_records
+from threadtone.warehouse.runs import RunJob
 from threadtone.warehouse.schema import COMMENT_DIM, SENTIMENT_FACT, TIME_DIM, USER_DIM
 from threadtone.warehouse.store import Warehouse
 
@@ -30,10 +32,18 @@ class StoppingWarehouse(Warehouse):
 
     def append(self, table: Table, rows: DataFrame, load_id: str, files_per_run: bool = False) -> None:
         """Append as usual, or raise :class:`LoadStopped`."""
-        if table == self.stop_before:
-            raise LoadStopped(f"load {load_id} stopped before {table.name}")
+        self._stop_at(table)
         super().append(table, rows, load_id, files_per_run)
 
+    def replace_runs(self, table: Table, rows: DataFrame, job: RunJob, runs: Collection[int]) -> None:
+        """Replace as usual, or raise :class:`LoadStopped`."""
+        self._stop_at(table)
+        super().replace_runs(table, rows, job, runs)
+
+    def _stop_at(self, table: Table) -> None:
+        if table == self.stop_before:
+            raise LoadStopped(f"the load stopped before {table.name}")
+
 
 def load_comment_runs(warehouse: Warehouse, records: DataFrame, labels: DataFrame) -> None:
     """Load the runs, and late parts of runs, that the warehouse lacks, after finishing a load that was stopped."""

@@ -15,9 +15,10 @@ POST_DIM = Table(
     "post_id STRING, platform_id INT, title STRING, description STRING, url STRING, engagement_score BIGINT, "
     "time_id BIGINT, version TIMESTAMP, seq BIGINT",
     "post_id",
+    rewrite_columns="superseded_rows BIGINT",
 )
 # The same table with the column that only its compacted rows have.
-COMPACTED_POSTS = Table("post_dim", f"{POST_DIM.columns}, superseded_rows BIGINT", "post_id")
+COMPACTED_POSTS = POST_DIM.as_rewritten
 COMMENT_DIM = Table(
     "comment_dim",
     "comment_id STRING, post_id STRING, user_id BIGINT, username STRING, platform_id INT, parent_comment_id STRING, "
@@ -40,6 +41,10 @@ REJECTS = Table(
     "error_reason STRING",
     "response_id",
 )
+# How many distinct responses a run had when a job last stored it.
+LOADED_RUNS = Table("loaded_runs", "platform_id INT, run_kind STRING, run BIGINT, responses BIGINT", "run")
+# What a purge has erased. A row names either a post or a comment.
+TOMBSTONES = Table("tombstones", "platform_id INT, post_id STRING, comment_id STRING", "comment_id")
 PENDING_COMMENTS = Table("pending_comments", SCHEMAS["comment_records"], "seq")
 QUARANTINED_RECORDS = Table(
     "quarantined_records",

@@ -1,29 +1,72 @@
-"""The star schema in a folder."""
+"""What loads need of a star schema, and the star schema in a folder."""
+
+from collections.abc import Collection
+from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadtone.storage import files
-from threadtone.storage.append_tables import AppendTables
+from threadtone.storage.append_tables import RUN, AppendTables, Table
 from threadtone.storage.scratch import new_output_folder
-from threadtone.warehouse.rows import platform_rows
-from threadtone.warehouse.schema import PLATFORM_DIM, STAR_SCHEMA, USER_DIM
+from threadtone.warehouse.rows import platform_rows, sentiment_id
+from threadtone.warehouse.runs import RunJob
+from threadtone.warehouse.schema import COMMENT_DIM, PLATFORM_DIM, SENTIMENT_FACT, STAR_SCHEMA, USER_DIM
+
+
+class StarStore(Protocol):
+    """Where a load puts its rows: a folder, with or without a catalog, or a relational database."""
+
+    spark: SparkSession
+
+    def create_tables(self) -> None:
+        """Create the missing tables of the star schema, and fill ``platform_dim``."""
+
+    def has_table(self, table: Table) -> bool:
+        """False only if the table holds no rows."""
+
+    def read(self, table: Table) -> DataFrame:
+        """The rows of a table; none if it does not exist yet."""
+
+    def append(self, table: Table, rows: DataFrame, load_id: str) -> None:
+        """Add rows, unless this load has added its own."""
+
+    def replace_runs(self, table: Table, rows: DataFrame, job: RunJob, runs: Collection[int]) -> None:
+        """Make the rows all that a job has in a table for these runs."""
 
 
 class Warehouse(AppendTables):
-    """The six tables of the star schema and their side tables, all append-only."""
+    """The six tables of the star schema and their side tables."""
 
     def create_tables(self) -> None:
         """Declare the missing tables of the star schema, check the existing ones, and fill ``platform_dim``."""
         for table in STAR_SCHEMA:
-            declaration = f"{self.path(table)}/_schema.ddl"
-            if not files.exists(self.spark, declaration):
-                files.write_text(self.spark, declaration, table.columns)
-            elif files.read_text(self.spark, declaration) != table.columns:
-                raise ValueError(f"{self.path(table)} was created with other columns than {table.columns}")
+            path, declaration = f"{self.path(table)}/_schema.ddl", self._declaration(table)
+            if not files.exists(self.spark, path):
+                files.write_text(self.spark, path, declaration)
+            elif files.read_text(self.spark, path) != declaration:
+                raise ValueError(f"{self.path(table)} was created with other columns than {declaration}")
         if not self.load_ids(PLATFORM_DIM):
             self.append(PLATFORM_DIM, platform_rows(self.spark), "platforms")
 
+    def has_table(self, table: Table) -> bool:
+        """Whether any load has written to a table."""
+        return bool(self.load_ids(table))
+
+    def replace_runs(self, table: Table, rows: DataFrame, job: RunJob, runs: Collection[int]) -> None:
+        """Make the rows all that a job has in a table for these runs."""
+        if any(load_id.startswith(f"{job.name}-") for load_id in self.load_ids(table)):
+            raise ValueError(f"{self.path(table)} has loads of {job.name} that are not split by run; use a new folder")
+        self.overwrite_runs(table, rows.withColumn(RUN, job.run_of_rows()), job.name, runs)
+
+    def keyed_comments(self) -> DataFrame:
+        """``comment_dim`` with the ``sentiment_id`` of each row's fact."""
+        return self.read(COMMENT_DIM).withColumn("sentiment_id", sentiment_id("version"))
+
+    def keyed_facts(self) -> DataFrame:
+        """``sentiment_fact``, to be joined with :meth:`keyed_comments`."""
+        return self.read(SENTIMENT_FACT)
+
     def current_users(self) -> DataFrame:
         """Each user once, with the latest ``version``."""
         return self.read(USER_DIM).groupBy("user_id", "username", "platform_id").agg(F.max("version").alias("version"))
@@ -33,6 +76,9 @@ class Warehouse(AppendTables):
         for table in STAR_SCHEMA:
             (self.current_users() if table == USER_DIM else self.read(table)).createOrReplaceTempView(table.name)
 
+    def _declaration(self, table: Table) -> str:
+        return table.columns
+
 
 def scratch_warehouse(spark: SparkSession) -> Warehouse:
     """A new, empty warehouse in the shared folder."""

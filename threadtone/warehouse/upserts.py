@@ -9,10 +9,11 @@ from threadtone.functions.labels import has_sentiment
 from threadtone.labelling.context import with_model_input
 from threadtone.labelling.sentiment import Scorer
 from threadtone.operators.ranking import best_with_totals, first_per
-from threadtone.operators.records import COMMENT_KEY, comments_per_run, current_comments, with_labels
+from threadtone.operators.records import COMMENT_KEY, current_comments, with_labels
 from threadtone.storage.merge_table import INCREMENT_NO, MergeTable
 from threadtone.warehouse import rows
 from threadtone.warehouse.store import Warehouse
+from threadtone.warehouse.tombstones import without_purged
 from threadtone.warehouse.users import UserIds
 
 MODEL_SOURCE = "model"
@@ -42,8 +43,8 @@ def user_table(warehouse: Warehouse) -> MergeTable:
 
 def upsert_users(warehouse: Warehouse, records: DataFrame, increment_id: str) -> None:
     """Insert the new authors of comment records into :func:`user_table` and update the known ones."""
-    table = user_table(warehouse)
-    table.merge(increment_id, UserIds.assign(rows.user_rows(records), table.read()).users)
+    table, accounts = user_table(warehouse), rows.user_rows(without_purged(warehouse, records))
+    table.merge(increment_id, UserIds.assign(accounts, table.read()).users)
 
 
 def _latest_sighting(sightings: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -63,7 +64,7 @@ def comment_table(warehouse: Warehouse) -> MergeTable:
 
 def upsert_comments(warehouse: Warehouse, records: DataFrame, increment_id: str) -> None:
     """Insert new comments into :func:`comment_table` and update those of which ``records`` has a newer sighting."""
-    sightings = rows.comment_rows(records).withColumn("first_version", F.col("version"))
+    sightings = rows.comment_rows(without_purged(warehouse, records)).withColumn("first_version", F.col("version"))
     comment_table(warehouse).merge(increment_id, _latest_sighting(sightings, COMMENT_KEY))
 
 
@@ -84,7 +85,7 @@ def sentiment_table(warehouse: Warehouse) -> MergeTable:
 
 def _upsert_sentiments(warehouse: Warehouse, labelled: DataFrame, source: str, increment_id: str) -> None:
     facts = labelled.withColumns({"label_source": F.lit(source), "version": F.col("run_at")})
-    sentiment_table(warehouse).merge(f"{source}-{increment_id}", facts)
+    sentiment_table(warehouse).merge(f"{source}-{increment_id}", without_purged(warehouse, facts))
 
 
 def upsert_model_labels(warehouse: Warehouse, records: DataFrame, labels: DataFrame, increment_id: str) -> None:
@@ -98,4 +99,4 @@ def backfill_labels(
     """Score only those current comments that :func:`sentiment_table` lacks or holds as unknown, and merge them in."""
     settled = sentiment_table(warehouse).read().where(has_sentiment())
     gaps = current_comments(records).join(settled, [*COMMENT_KEY, "seq"], "left_anti")
-    _upsert_sentiments(warehouse, scorer(with_model_input(gaps, comments_per_run(records))), source, increment_id)
+    _upsert_sentiments(warehouse, scorer(with_model_input(gaps, records, parents_repeat=True)), source, increment_id)

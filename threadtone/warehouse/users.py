@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from threadtone.functions import identifiers
 from threadtone.operators.joins import lookup
+from threadtone.operators.semi_joins import narrowed_to
 from threadtone.storage.scratch import materialize
 
 _ACCOUNT = ("username", "platform_id")
@@ -29,13 +30,14 @@ class UserIds:
         in every later load, because stored users never give up an id.
         """
         account = F.struct(*_ACCOUNT)
-        holders = stored.groupBy("user_id").agg(F.min(account).alias("holder"), F.max("version").alias("last_stored"))
+        holding = F.min(account).alias("holder"), F.max("version").alias("last_stored")
         by_attempt = []
         for attempt in count():
+            accounts = accounts.withColumn("user_id", identifiers.user_id("platform_id", "username", attempt))
+            holders = narrowed_to(stored, accounts, "user_id").groupBy("user_id").agg(*holding)
             owner = F.coalesce("holder", F.min(account).over(Window.partitionBy("user_id")))
             probed = materialize(
-                accounts.withColumn("user_id", identifiers.user_id("platform_id", "username", attempt))
-                .join(holders, "user_id", "left")
+                accounts.join(holders, "user_id", "left")
                 .withColumns({"is_new": F.isnull("holder"), "is_settled": owner == account})
                 .withColumn("has_returned", F.col("version") > F.col("last_stored"))
                 .drop("holder", "last_stored")
@@ -44,8 +46,8 @@ class UserIds:
             accounts = probed.where(~F.col("is_settled"))
             if accounts.isEmpty():
                 return cls(by_attempt)
-            newcomers = by_attempt[-1].where("is_new").select("user_id", account.alias("holder"))
-            holders = holders.unionByName(newcomers, allowMissingColumns=True)
+            newcomers = by_attempt[-1].where("is_new").select("user_id", *_ACCOUNT)
+            stored = stored.unionByName(newcomers, allowMissingColumns=True)
 
     @property
     def users(self) -> DataFrame:

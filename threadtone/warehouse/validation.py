@@ -12,6 +12,7 @@ from threadtone.storage.append_tables import Table
 from threadtone.warehouse import rows
 from threadtone.warehouse.schema import COMMENT_DIM, POST_DIM, QUARANTINED_RECORDS
 from threadtone.warehouse.store import Warehouse
+from threadtone.warehouse.tombstones import without_purged
 
 _INT16 = (-(2**15), 2**15 - 1)
 _UINT32 = (0, 2**32 - 1)
@@ -79,6 +80,7 @@ def _offenders(records: DataFrame, table: Table) -> DataFrame:
 
 def load_strictly(warehouse: Warehouse, posts: DataFrame, comments: DataFrame, load_id: str) -> None:
     """Quarantine the records that break a constraint, whole, and append the others to their dimension tables."""
+    posts, comments = (without_purged(warehouse, records) for records in (posts, comments))
     offenders = _offenders(posts, POST_DIM).unionByName(_offenders(comments, COMMENT_DIM))
     sound_posts = distinct_records(posts.where(_fits(POST_DIM)))
     sound_comments = distinct_records(comments.where(_fits(COMMENT_DIM))).withColumn("language", F.lit(UNKNOWN))
