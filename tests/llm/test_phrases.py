@@ -3,6 +3,7 @@
 import random
 import re
 from collections import Counter
+from itertools import combinations
 
 import pytest
 from pyspark.sql import functions as F
@@ -25,7 +26,8 @@ def brute_force(texts: list[tuple], max_words: int, min_count: int) -> list[tupl
     candidates = {key: count for key, count in counts.items() if len(key) > 2 and count >= min_count}
     absorbed = set()
     for (lang, *words), count in candidates.items():
-        inner = ((lang, *words[start:][:size]) for size in range(2, len(words)) for start in range(len(words) - size + 1))
+        spans = (span for span in combinations(range(len(words) + 1), 2) if span != (0, len(words)))
+        inner = ((lang, *words[start:end]) for start, end in spans)
         absorbed.update(key for key in inner if 100 * count >= 50 * counts[key])
     found = []
     for lang, *words in candidates.keys() - absorbed:
@@ -45,7 +47,7 @@ def test_phrases_of_realistic_and_awkward_documents(spark, rows):
 @pytest.mark.parametrize("max_words", [2, 5])
 def test_phrases_of_any_length_overlap_tie_and_absorb_each_other(spark, max_words):
     draw = random.Random(max_words)
-    fragments = ["a ", "A\t", "b  ", "É ", "é ", "\x00 ", "x\xa0y ", "new york city hall ", "b b b ", ".", ", ", "\r", "c"]
+    fragments = ["a ", "A\t", "b  ", "É ", "é ", "\x00 ", "x\xa0y ", "new york city hall ", "b b b ", *".,\rc"]
     texts = ["".join(draw.choices(fragments, k=draw.randint(0, 40))) for _ in range(200)] + ["...", "one of a kind"]
     found = phrases.mine_phrases(documents(spark, list(enumerate(texts))).drop("lang"), max_words, 2, block_bytes=900)
     assert bag(found) == Counter(brute_force([(None, text) for text in texts], max_words, 2))

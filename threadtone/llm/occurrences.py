@@ -69,7 +69,7 @@ def of_words(texts: pa.Array, languages: pa.Array) -> tuple[Occurrences, pa.Stru
 
 
 def extend(found: Occurrences, codes: np.ndarray, ids: np.ndarray) -> tuple[Occurrences, pa.StructArray]:
-    """The occurrences that are one word longer, given the ``codes`` of the frequent groups and their corpus-wide ``ids``.
+    """The occurrences that are one word longer, given the ``codes`` of the frequent groups and their global ``ids``.
 
     The occurrences of frequent groups are merge-joined with themselves on the same piece and the next position. As
     they are sorted, a row's only possible partner is the row after it. A longer phrase is the ids of its ``prefix``

@@ -91,7 +91,7 @@ class _Miner:
 
     def persist(self, blocks: DataFrame) -> DataFrame:
         """The relation as a table, which also fixes the number of each ``block``."""
-        return self.workspace.store(blocks.withColumn("block", F.monotonically_increasing_id()))
+        return self.workspace.store(blocks.withColumn("block", F.monotonically_increasing_id()), compression="zstd")
 
     def count(self, blocks: DataFrame) -> DataFrame:
         """The groups that are frequent in all blocks together, each with its ``count`` and a new ``id``."""
@@ -104,7 +104,8 @@ class _Miner:
         """Each ``block`` that has ``frequent`` groups, with the code and the id of each of them."""
         keys = frequent.drop("count", "id").columns
         coded = blocks.select("block", F.posexplode("groups").alias("code", "group")).select("block", "code", "group.*")
-        per_block = coded.join(frequent.drop("count"), keys).groupBy("block")
+        # Few of the groups are frequent, so they are hashed rather than all groups sorted.
+        per_block = coded.join(frequent.drop("count").hint("shuffle_hash"), keys).groupBy("block")
         return self.workspace.store(per_block.agg(F.collect_list(F.struct("code", "id")).alias("frequent")))
 
     def lengths(self, blocks: DataFrame, max_words: int) -> Iterator[DataFrame]:
@@ -115,8 +116,8 @@ class _Miner:
         for words in range(2, max_words + 1):
             inputs = blocks, self.semi_join(blocks, frequent)
             extend = partial(_longer_blocks, is_last=words == max_words)
-            blocks = map_slices(DataFrame.join(*inputs, "block"), extend, _PHRASE_BLOCKS, "occurrences")
-            blocks = self.persist(blocks)
+            pruned = DataFrame.join(*inputs, "block").select("occurrences", "frequent")
+            blocks = self.persist(map_slices(pruned, extend, _PHRASE_BLOCKS, "occurrences"))
             self.workspace.release(*inputs)
             frequent = self.count(blocks)
             known = self.workspace.store(_spelled_out(frequent, known.drop("parts")))
@@ -124,7 +125,7 @@ class _Miner:
 
 
 def _independent(phrases: DataFrame, longer: DataFrame, percent: int) -> DataFrame:
-    """The phrases of which no longer one holds that share. Where any longer one does, one of a single word more does."""
+    """The phrases of which no longer one holds that share. Where any does, one of a single word more does too."""
     within = longer.select(F.explode("parts").alias("id"), "count").groupBy("id").agg(F.max("count").alias("within"))
     is_absorbed = 100 * F.col("within") >= percent * F.col("count")
     return phrases.join(within, "id", "left").where(F.isnull("within") | ~is_absorbed).select(phrases.columns)
