@@ -15,7 +15,6 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from threadtone.llm.documents import Batches, map_slices, whole_text
-from threadtone.llm.ragged import offsets_of
 from threadtone.llm.vocabularies import CachingEncoder, Vocabulary
 from threadtone.operators.ranking import totals_in_order
 from threadtone.storage.scratch import Workspace
@@ -39,7 +38,8 @@ def _range_starts(rows: DataFrame, part_bytes: int) -> pa.Table:
         range_bytes = part_bytes * (total // (part_bytes * _MAX_RANGES) + 1)
         placed = totals_in_order(sizes, _ORDER, {"before": F.col("size")}, workspace)
         ranges = placed.groupBy(F.expr(f"before DIV {range_bytes}"))
-        return ranges.agg(F.min(F.struct("before", *_ORDER)).alias("first")).select("first.*").toArrow().sort_by("before")
+        firsts = ranges.agg(F.min(F.struct("before", *_ORDER)).alias("first"))
+        return firsts.select("first.*").toArrow().sort_by("before")
 
 
 def _numbered_slices(batches: Batches, range_offsets: np.ndarray, part_bytes: int) -> Iterator[tuple]:
@@ -86,14 +86,10 @@ def map_encoded_parts(
     def run(batches: Batches) -> Batches:
         encoder = CachingEncoder(vocabulary)
         for number, slices in groupby(_numbered_slices(batches, range_offsets.value, part_bytes), itemgetter(0)):
-            doc_ids, ids, lengths = [], [], []
-            for _, own in slices:
-                encoded, offsets = encoder.encode(own["text"])
-                doc_ids += own["doc_id"].to_pylist()
-                ids.append(np.insert(encoded, offsets[1:], end_id).astype("<u4"))
-                lengths.append(np.diff(offsets) + 1)
-            part = pa.array(doc_ids, pa.int64()), np.concatenate(ids), offsets_of(np.concatenate(lengths))
-            yield pa.record_batch(handle(number, *part), schema=arrow_schema)
+            part = pa.concat_batches([own for _, own in slices])
+            ids, offsets = encoder.encode(part["text"])
+            ended = np.insert(ids, offsets[1:], end_id).astype("<u4"), offsets + np.arange(len(offsets))
+            yield pa.record_batch(handle(number, part["doc_id"], *ended), schema=arrow_schema)
 
     tasks = min(max(len(starts), 1), int(spark.conf.get("spark.sql.shuffle.partitions")))
     dealt = rows.withColumn("range", range_of(*_ORDER)).repartitionById(tasks, "range")

@@ -164,7 +164,7 @@ class PieceVocabulary:
 
 @dataclass
 class WordEndVocabulary:
-    """A BPE tokenizer of the tokenizers library that lower-cases, drops white space and marks the end of each pre-token.
+    """A BPE tokenizer of the tokenizers library that lower-cases, drops white space and marks where pre-tokens end.
 
     Nothing that it does reaches across white space, so it is applied word by word. Short words of plain characters
     are merged by tiktoken, which is several times faster; all others go through the library itself.
@@ -179,6 +179,8 @@ class WordEndVocabulary:
         if steps != (_WORD_END_NORMALIZERS, {"Regex": _WORD_END_PATTERN}):
             raise ValueError("only tokenizers with word ends that compose, lower-case and split as usual are supported")
         self._specials = [token["content"] for token in spec["added_tokens"]]
+        mark = spec["model"]["end_of_word_suffix"].encode()
+        self._ranks = {token.replace(mark, b" "): number for token, number in _token_bytes(spec["model"]).items()}
 
     @cached_property
     def _library(self) -> tokenizers.Tokenizer:
@@ -190,10 +192,7 @@ class WordEndVocabulary:
     @cached_property
     def _plain_words(self) -> tiktoken.Encoding:
         """Merges lines of pre-tokens that each end in a space, which stands for the mark."""
-        model = json.loads(self.content)["model"]
-        mark = model["end_of_word_suffix"].encode()
-        ranks = {token.replace(mark, b" "): number for token, number in _token_bytes(model).items()}
-        return tiktoken.Encoding("word ends", pat_str=r"[^ \n]+ |\n", mergeable_ranks=ranks, special_tokens={})
+        return tiktoken.Encoding("word ends", pat_str=r"[^ \n]+ |\n", mergeable_ranks=self._ranks, special_tokens={})
 
     def _merge_plain(self, words: pa.Array) -> pa.ListArray:
         marked = pc.replace_substring_regex(pc.utf8_lower(words), _WORD_END_PATTERN, r"\0 ")

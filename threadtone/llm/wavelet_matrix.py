@@ -4,6 +4,7 @@ Plane 0 holds the highest bit of every value. The values are then stably split,
 their next bit in that order. A position is followed down the planes by rank, and back up by select.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -11,6 +12,7 @@ import numpy as np
 _WORDS_PER_BLOCK = 8
 _BLOCK_BITS = 64 * _WORDS_PER_BLOCK
 _SELECTS_AT_ONCE = 1 << 13
+_MOVES_AT_ONCE = 1 << 14
 
 
 @dataclass(frozen=True)
@@ -63,8 +65,14 @@ class BitPlane:
         return block * _BLOCK_BITS + passed.sum(axis=1)
 
 
-def _zeros_first(flags: np.ndarray) -> np.ndarray:
-    return np.concatenate([np.flatnonzero(~flags), np.flatnonzero(flags)])
+def _moves(flags: np.ndarray) -> Iterator[tuple[slice, np.ndarray, slice]]:
+    """The stable split in steps that fit the CPU cache: a stretch above, places in it, and their slice below."""
+    free = [0, len(flags) - np.count_nonzero(flags)]
+    for start in range(0, len(flags), _MOVES_AT_ONCE):
+        stretch = slice(start, start + _MOVES_AT_ONCE)
+        for bit, places in enumerate(map(np.flatnonzero, (~flags[stretch], flags[stretch]))):
+            yield stretch, places, slice(free[bit], free[bit] + len(places))
+            free[bit] += len(places)
 
 
 @dataclass(frozen=True)
@@ -79,19 +87,24 @@ class WaveletMatrix:
         """The matrix of the values, with as many planes as the largest has bits."""
         largest = int(values.max(initial=1))
         values, planes = values.astype(np.min_scalar_type(largest)), []
+        below = np.empty_like(values)
         for shift in reversed(range(largest.bit_length())):
-            flags = values & (1 << shift) != 0
+            flags = np.bitwise_and(values, 1 << shift, out=below) != 0
             planes.append(BitPlane.of(flags))
-            values = values.take(_zeros_first(flags))
+            for stretch, places, target in _moves(flags):
+                below[target] = values[stretch].take(places)
+            values, below = below, values
         return cls(len(values), planes)
 
     def values(self) -> np.ndarray:
         """The whole sequence, by undoing the splits from the last plane up."""
         values = np.zeros(self.size, np.min_scalar_type((1 << len(self.planes)) - 1))
+        above = np.empty_like(values)
         for shift, plane in enumerate(reversed(self.planes)):
-            flags, above = plane.flags(self.size), np.empty_like(values)
-            above[_zeros_first(flags)] = values
-            values = above | flags.astype(values.dtype) << shift
+            values[self._zeros(plane) :] |= 1 << shift
+            for stretch, places, source in _moves(plane.flags(self.size)):
+                above[stretch][places] = values[source]
+            values, above = above, values
         return values
 
     def access(self, positions: np.ndarray) -> np.ndarray:
