@@ -155,13 +155,15 @@ def test_a_saved_engagement_model_ignores_the_score_of_what_it_predicts(spark, t
     assert blind.where("probability > 0 AND probability < 1").count() == 20
 
 
-def test_topics_are_the_planted_themes_and_not_the_two_languages(spark, tmp_path):
+@pytest.mark.parametrize("share_words", [True, False], ids=["shared theme words", "no shared word"])
+def test_topics_are_the_planted_themes_and_not_the_two_languages(spark, tmp_path, share_words):
     draw, themes = random.Random(0), [{"battery", "charging", "drain", "hours"}, {"camera", "lens", "photo", "zoom"}]
+    themes += themes if share_words else [{"akku", "laden", "leer", "stunden"}, {"kamera", "linse", "foto", "blende"}]
     languages = [["the", "is", "and", "about", "with", "really"], ["der", "ist", "und", "über", "mit", "wirklich"]]
 
     def comment(post):
-        said = draw.sample(languages[post // 2 % 2], 4) + draw.sample(sorted(themes[post % 2]), 2)
-        return {"post_id": f"{post % 2}-{post}", "body": " ".join(said)}
+        said = draw.sample(languages[post // 2 % 2], 4) + draw.sample(sorted(themes[post % 4]), 2)
+        return {"post_id": f"{post % 4}-{post}", "body": " ".join(said)}
 
     land(tmp_path, "comment_records", [*(comment(post) for post in range(80) for _ in range(6)), {"post_id": "mute"}])
     mixtures = defaultdict(list)

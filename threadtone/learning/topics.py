@@ -19,7 +19,6 @@ from threadtone.storage.scratch import Workspace, materialize
 
 # Every comment is given this word, so that counting words also counts comments.
 _ANY_COMMENT = ""
-_SLOTS = 1 << 14
 _MIN_WORD_WEIGHT = 0.001
 # A word of weight 1 counts as so many, which lets a short discussion outweigh the model's prior.
 _FULL_WEIGHT = 10
@@ -28,47 +27,55 @@ _PASSES = 12
 _STEPS_PER_PASS = 15
 
 
-def _usage(comments: DataFrame, workspace: Workspace) -> DataFrame:
-    """The number of ``holders`` of each word per discussion and ``register``.
+def _clumping(usage: DataFrame) -> DataFrame:
+    """Each word's ``uses`` and ``rate``, and how often a neighbouring comment has it: ``seen`` and ``by_chance``."""
+    holders, size, is_word = F.col("holders"), F.col("size"), F.col("word") != _ANY_COMMENT
+    sizes = store_if_large(usage.where(~is_word).select(*POST_KEY, holders.alias("size")))
+    rate = F.sum(holders) / (sizes.agg(F.sum(size)).first()[0] or 1)
+    words = lookup(usage.where(is_word), sizes, POST_KEY, salt_by="word").groupBy("word")
+    return words.agg(
+        F.sum(holders).alias("uses"),
+        rate.alias("rate"),
+        F.round(F.sum(holders * F.try_divide(holders - 1, size - 1)), 6).alias("seen"),
+        (F.sum(F.when(size > 1, holders)) * rate).alias("by_chance"),
+    )
+
 
-    A comment's register is its most ordinary word, going by frequency and shortness. That is nearly always a function
-    word, so a register stands in for a language without any labels.
+def _backgrounds(held: DataFrame, clumping: DataFrame, workspace: Workspace) -> DataFrame:
+    """Each word's ``background``: how many times as much as by chance it would clump through language alone.
+
+    Discussions keep to a language, so all its filler words clump, and about alike. The median word of a comment shows
+    how much, without any labels. A word of several languages, such as a brand, owes less to them: at most as much as
+    it keeps to certain registers. A comment's register is its most ordinary word, by frequency and shortness.
     """
-    held_words = F.array_append(F.array_distinct(clean_words("body")), _ANY_COMMENT)
-    held = workspace.store(comments.select(*COMMENT_KEY, "post_id", F.explode_outer(held_words).alias("word")))
-    ordinariness = F.coalesce(F.try_divide(F.count("*"), F.pow(F.length("word"), 3)), F.lit(0))
-    rated = lookup(held, held.groupBy("word").agg(ordinariness.alias("rating")), ["word"], salt_by="comment_id")
-    register = F.max(F.struct("rating", "word"))["word"].alias("register")
-    placed = rated.groupBy(*COMMENT_KEY, "post_id").agg(register, F.collect_list("word").alias("words"))
-    usage = placed.withColumn("word", F.explode("words")).groupBy("word", *POST_KEY, "register")
-    return workspace.replace(held, usage.agg(F.count("*").alias("holders")))
+    ordinariness = F.when(F.col("word").rlike(r"\p{L}"), F.col("uses") / F.pow(F.length("word"), 3))
+    lift = F.when(F.col("seen") >= 1, F.col("seen") / F.col("by_chance")).alias("lift")
+    ratings = clumping.select("word", ordinariness.alias("ordinariness"), lift)
+    rated = lookup(held, ratings, ["word"], salt_by="comment_id")
+    comments = rated.groupBy(*COMMENT_KEY).agg(
+        F.max(F.struct("ordinariness", "word"))["word"].alias("register"),
+        F.median("lift").alias("lift"),
+        F.collect_list("word").alias("words"),
+    )
+    per_register = comments.withColumn("word", F.explode("words")).groupBy("word", "register")
+    per_register = workspace.store(per_register.agg(F.count("*").alias("holders"), F.sum("lift").alias("lifts")))
+    sizes = store_if_large(per_register.where(F.col("word") == _ANY_COMMENT).selectExpr("register", "holders AS size"))
+    words = lookup(per_register, sizes, ["register"], salt_by="word").groupBy("word").agg(
+        F.expr("sum(lifts) / sum(holders) AS median_lift"),
+        F.expr("sum(holders * (holders / size)) / sum(holders) AS rate_in_registers"),
+    )
+    return clumping.join(words, "word").withColumn("background", F.expr("least(median_lift, rate_in_registers / rate)"))
 
 
-def _weighted_words(usage: DataFrame) -> DataFrame:
-    """Every word with its hash ``slot`` and a ``weight`` up to 1 for how much it clumps in discussions.
+def _weighted_words(words: DataFrame, slots: int) -> DataFrame:
+    """Every word with its hash ``slot``, and a ``weight`` up to 1 for how far it clumps beyond its background.
 
-    A word clumps if a comment that holds it has neighbours that hold it well above the rate in their register. Function
-    words do not, so they count very little; topics would otherwise form around languages.
+    Filler words thus count very little; topics would otherwise form around languages.
     """
-    holders, size = F.col("holders"), F.col("size")
-    is_word = F.col("word") != _ANY_COMMENT
-    sizes = store_if_large(usage.where(~is_word).select(*POST_KEY, "register", holders.alias("size")))
-    per_register = (
-        lookup(usage.where(is_word), sizes, [*POST_KEY, "register"], salt_by="word")
-        .groupBy("word", "register")
-        .agg(
-            F.sum(holders).alias("holders"),
-            F.sum(F.when(size > 1, holders)).alias("with_neighbours"),
-            F.sum(holders * F.try_divide(holders - 1, size - 1)).alias("repeats"),
-        )
-    )
-    totals = store_if_large(sizes.groupBy("register").agg(F.sum(size).alias("size")))
-    seen, by_chance = F.sum("repeats"), F.sum(F.col("with_neighbours") * (holders / size))
-    surplus = F.greatest(seen - by_chance - 2 * F.sqrt(by_chance + 1), F.lit(0))
+    seen, usual = F.col("seen"), F.col("by_chance") * F.col("background")
+    surplus = F.greatest(seen - usual - 2 * F.sqrt(usual + 1), F.lit(0))
     weight = F.greatest(F.round(F.pow(surplus / (seen + 1), 2), 6), F.lit(_MIN_WORD_WEIGHT))
-    words = lookup(per_register, totals, ["register"], salt_by="word").groupBy("word")
-    words = words.agg(weight.alias("weight"), F.sum(holders).alias("uses"))
-    return words.withColumn("slot", F.pmod(F.hash("word"), F.lit(_SLOTS)))
+    return words.select("word", "uses", weight.alias("weight"), F.pmod(F.hash("word"), F.lit(slots)).alias("slot"))
 
 
 def _corpus(usage: DataFrame, words: DataFrame) -> DataFrame:
@@ -109,9 +116,9 @@ def _tally(batches: Iterator[pa.RecordBatch], counts: np.ndarray) -> Iterator[pa
     yield pa.record_batch([cells, totals.flat[cells]], ["cell", "amount"])
 
 
-def _train(corpus: DataFrame, topics: int) -> np.ndarray:
+def _train(corpus: DataFrame, slots: int, topics: int) -> np.ndarray:
     """How much each slot counts towards each topic. Only this matrix, of a fixed size, leaves the executors."""
-    counts = np.random.default_rng(0).gamma(100, 0.01, (_SLOTS, topics))
+    counts = np.random.default_rng(0).gamma(100, 0.01, (slots, topics))
     for _ in range(_PASSES):
         tallies = corpus.mapInArrow(partial(_tally, counts=counts), "cell BIGINT, amount DOUBLE")
         cells, amounts = tallies.groupBy("cell").agg(F.round(F.sum("amount"), 6)).toArrow().columns
@@ -125,24 +132,32 @@ def _mixtures(batches: Iterator[pa.RecordBatch], counts: np.ndarray) -> Iterator
 
 
 def _topic_names(counts: np.ndarray, words: DataFrame, top_words: int) -> list[str]:
-    """The top words of each topic. A slot goes by the word that puts most into it."""
+    """The top words of each topic, without fillers unless it has nothing else. A slot goes by its heaviest word."""
     top_slots = np.argsort(-counts, axis=0, kind="stable")[:top_words].T
     holders = words.where(F.col("slot").isin(top_slots.ravel().tolist())).groupBy("slot")
-    names = dict(holders.agg(F.max(F.expr("(weight * uses, word)"))["word"]).collect())
-    return [" ".join(names[slot] for slot in slots if slot in names) for slots in top_slots]
+    heaviest = dict(holders.agg(F.max(F.expr("(weight * uses, word, weight)"))).collect())
+
+    def name(slots: np.ndarray) -> str:
+        listed = [heaviest[slot] for slot in slots if slot in heaviest]
+        return " ".join(own.word for own in [own for own in listed if own.weight > _MIN_WORD_WEIGHT] or listed)
+
+    return list(map(name, top_slots))
 
 
-def topic_mixtures(comments: DataFrame, topics: int = 12, top_words: int = 8) -> DataFrame:
+def topic_mixtures(comments: DataFrame, topics: int = 12, top_words: int = 8, slots: int = 1 << 14) -> DataFrame:
     """One row per discussion and ``topic``, with its ``weight`` in the discussion and the topic's ``top_words``.
 
     Every word of every discussion trains the model, in every pass. A discussion's weights add up to 1. One without
-    any word has a single row with nulls.
+    any word has a single row with nulls. Words are hashed into ``slots``; the model holds a number per slot and topic.
     """
     with Workspace(comments.sparkSession) as workspace:
-        usage = _usage(comments, workspace)
-        words = workspace.store(_weighted_words(usage))
+        held_words = F.array_append(F.array_distinct(clean_words("body")), _ANY_COMMENT)
+        held = workspace.store(comments.select(*COMMENT_KEY, "post_id", F.explode_outer(held_words).alias("word")))
+        usage = workspace.store(held.groupBy("word", *POST_KEY).agg(F.count("*").alias("holders")))
+        clumping = workspace.store(_clumping(usage))
+        words = workspace.replace(held, _weighted_words(_backgrounds(held, clumping, workspace), slots))
         corpus = spread(workspace.store(_corpus(usage, words)))
-        counts = _train(corpus, topics)
+        counts = _train(corpus, slots, topics)
         columns = "post_id STRING, platform_id INT, weights ARRAY<DOUBLE>"
         posts = usage.where(F.col("word") == _ANY_COMMENT).select("platform_id", "post_id").distinct()
         mixed = posts.join(corpus.mapInArrow(partial(_mixtures, counts=counts), columns), posts.columns, "left")
