@@ -131,7 +131,7 @@ def current_comments_by_name(spark: SparkSession, database: str) -> DataFrame:
     if not spark.catalog.databaseExists(database):
         return files.read_parquet(spark, CURRENT_COMMENT_COLUMNS, [])
     platforms, times, users, posts, comments, facts = (spark.table(f"{database}.{own.name}") for own in STAR_SCHEMA)
-    labelled = comments.join(facts.select(_BUCKET_KEY, "sentiment_label"), _BUCKET_KEY)
+    labelled = comments.drop("username").join(facts.select(_BUCKET_KEY, "sentiment_label"), _BUCKET_KEY)
     current = first_per(labelled, COMMENT_KEY, F.desc("version"), F.desc("seq"))
     titles = first_per(posts, POST_KEY, F.desc("version"), "seq").selectExpr(*POST_KEY, "title AS post_title")
     for dimension, keys in (
