@@ -25,11 +25,10 @@ def _pool(spans: DataFrame, group: Column) -> DataFrame:
     return pooled.drop("group")
 
 
-def extend_sessions(sessions: DataFrame, comments: DataFrame, gap: timedelta) -> DataFrame:
-    """The sessions after adding comments to them. A silence longer than ``gap`` separates two sessions of a post.
+def as_spans(comments: DataFrame, gap: timedelta) -> DataFrame:
+    """One span per post and slot of length ``gap`` that has comments, since these always share a session.
 
-    Comments in the same slot of length ``gap`` always share a session, so they are pooled before the shuffle.
-    What is sorted per post is then bounded by the time that the post was active, not by its comments.
+    They are pooled before the shuffle, so a post has as many spans as it was long active, however many comments it has.
     """
     moments = comments.select(
         *POST_KEY,
@@ -38,7 +37,11 @@ def extend_sessions(sessions: DataFrame, comments: DataFrame, gap: timedelta) ->
         F.lit(1).alias("comments"),
         (F.col("depth") >= 1).cast("int").alias("replies"),
     )
-    spans = _pool(moments, whole_units(F.unix_micros("first_at"), in_micros(gap))).unionByName(sessions)
+    return _pool(moments, whole_units(F.unix_micros("first_at"), in_micros(gap)))
+
+
+def as_sessions(spans: DataFrame, gap: timedelta) -> DataFrame:
+    """Join the spans of each post that no silence longer than ``gap`` separates. Sessions are spans again."""
     in_order = Window.partitionBy(*POST_KEY).orderBy("first_at")
     quiet_since = F.max("last_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     marked = spans.withColumn("after_silence", micros_between(quiet_since, "first_at") > in_micros(gap))
@@ -49,7 +52,8 @@ def extend_sessions(sessions: DataFrame, comments: DataFrame, gap: timedelta) ->
 class DiscussionSessions(StreamJob):
     """Keeps each post's sessions. A late comment can extend a session or join two, however old they are.
 
-    ``session_window`` only emits sessions that a watermark has closed, so the sessions are kept in a table.
+    ``session_window`` only emits sessions that a watermark has closed, so the sessions are kept in a table. Spans can
+    be joined in any order, so a batch only merges its own into that table, and never reads the earlier ones.
     """
 
     gap: timedelta = timedelta(minutes=30)
@@ -58,8 +62,7 @@ class DiscussionSessions(StreamJob):
         """Update the sessions of the posts that get new comments in a stream of comment records."""
 
         def add(comments: DataFrame, batch_name: str) -> None:
-            known = self._sessions().read(among=comments.select(*POST_KEY).distinct())
-            self._sessions().merge(batch_name, extend_sessions(known, comments, self.gap))
+            self._sessions().merge(batch_name, as_spans(comments, self.gap))
 
         self.for_first_arrivals(records.select(*COMMENT_KEY, "seq", "post_id", "created_at", "depth"), COMMENT_KEY, add)
 
@@ -68,4 +71,4 @@ class DiscussionSessions(StreamJob):
         return self._sessions().read()
 
     def _sessions(self) -> MergeTable:
-        return self.merged("sessions", _COLUMNS, POST_KEY)
+        return self.merged("spans", _COLUMNS, POST_KEY, lambda spans, _: as_sessions(spans, self.gap))
