@@ -11,7 +11,7 @@ import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings, strategies
 
-from tests.llm.corpora import bag, documents, json_tokenizer
+from tests.llm.corpora import ODD_ROWS, bag, documents, json_tokenizer
 from threadtone.llm import packing, queries, sharding
 
 _TIERS = (64, 256, 1024)
@@ -62,6 +62,12 @@ def test_written_shards_hold_the_documents_in_order(spark, tmp_path):
     assert found == [[0, 2, 1], [3, 4, 5]]
 
 
+def test_every_row_is_written_to_a_shard(spark, rows, tmp_path):
+    sharding.write_shards(documents(spark, rows), f"{tmp_path}/shards")
+    written = spark.read.schema("doc_id BIGINT, text STRING").parquet(f"{tmp_path}/shards")
+    assert bag(written, "doc_id", "text") == Counter(rows)
+
+
 @settings(max_examples=300, deadline=None)
 @given(lengths=strategies.lists(strategies.integers(1, 70) | strategies.integers(1, 3_000), max_size=40))
 def test_windows_hold_every_token_once_and_at_most_one_has_a_gap(lengths):
@@ -89,7 +95,7 @@ def test_a_step_has_one_size_similar_costs_and_equal_tokens_per_rank():
 
 
 def test_pieces_give_back_each_documents_ids(spark, byte_level_with_specials, rows):
-    pieces = packing.pack(documents(spark, rows), byte_level_with_specials, pool_tokens=100_000).collect()
+    pieces = packing.pack(documents(spark, rows), byte_level_with_specials, pool_bytes=300_000).collect()
     tokens, sequences = Counter(), defaultdict(list)
     for piece in pieces:
         ids = struct.unpack(f"<{piece.length}I", piece.packed_ids)
@@ -106,3 +112,11 @@ def test_pieces_give_back_each_documents_ids(spark, byte_level_with_specials, ro
 
 def test_packing_again_gives_the_same_sequences(spark, sample_dir):
     assert bag(queries.packed_sequences(spark, sample_dir)) == bag(queries.packed_sequences(spark, sample_dir))
+
+
+def test_sequences_do_not_depend_on_partitions_or_row_order(spark, byte_level_with_specials, sample_rows, configure):
+    rows = sample_rows + ODD_ROWS
+    in_one = bag(packing.pack(documents(spark, rows).coalesce(1), byte_level_with_specials, pool_bytes=300_000))
+    configure({"spark.sql.shuffle.partitions": "3"})
+    scattered = documents(spark, rows[::-1]).repartition(200)
+    assert bag(packing.pack(scattered, byte_level_with_specials, pool_bytes=300_000)) == in_one

@@ -5,21 +5,16 @@ from bisect import bisect_left, bisect_right, insort
 from collections import deque
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
-from itertools import count, pairwise
+from itertools import count
 from operator import attrgetter
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
-from threadtone.llm.documents import Batches, map_slices, whole_text
-from threadtone.llm.vocabularies import CachingEncoder, Vocabulary
-from threadtone.operators.partitioning import spread
+from threadtone.llm.parts import map_encoded_parts
+from threadtone.llm.vocabularies import Vocabulary
 
 _COLUMNS = """doc_id BIGINT, start BIGINT, length BIGINT, ids_crc32 BIGINT, doc_tokens BIGINT, sequence_id BIGINT,
     offset BIGINT, context_size INT, step_id BIGINT, rank INT, packed_ids BINARY"""
@@ -110,29 +105,13 @@ def balanced_steps(windows: list[Window], tiers: Sequence[int], ranks: int) -> I
             yield [(back_and_forth[number % (2 * ranks)], window) for number, window in enumerate(step)]
 
 
-def _pools(parts: Batches, vocabulary: Vocabulary, end_id: int, tokens: int) -> Iterator[list]:
-    """Pairs of a ``doc_id`` and its ids, in lists of about so many tokens."""
-    encoder, pool, size = CachingEncoder(vocabulary), [], 0
-    for part in parts:
-        ids, offsets = encoder.encode(part["text"])
-        ids = np.insert(ids, offsets[1:], end_id).astype("<u4")
-        for doc_id, (start, end) in zip(part["doc_id"].to_pylist(), pairwise(offsets + np.arange(len(offsets)))):
-            pool.append((doc_id, ids[start:end]))
-            size += end - start
-            if size >= tokens:
-                yield pool
-                pool, size = [], 0
-    if pool:
-        yield pool
-
-
 def pack(
     docs: DataFrame,
     vocabulary: Vocabulary,
     tiers: Sequence[int] = (64, 256, 1024),
     ranks: int = 8,
     end_id: int = 0,
-    pool_tokens: int = 1 << 22,
+    pool_bytes: int = 2 << 20,
 ) -> DataFrame:
     """One row per piece of a document in a training sequence. Every token lies in exactly one piece.
 
@@ -141,29 +120,25 @@ def pack(
     little-endian unsigned 32-bit integers and their ``ids_crc32``. It lies at ``offset`` in ``sequence_id``, which
     has room for ``context_size`` tokens and is trained by ``rank`` in ``step_id``.
 
-    Each task packs its own rows, in the order of ``doc_id`` and text and in pools of about ``pool_tokens``. So no
-    token is shuffled, a task that is run again packs alike, and at most one sequence per pool needs padding.
+    Documents are packed in the order of ``doc_id``, in pools of about ``pool_bytes`` of text. So the same rows give the
+    same sequences on any cluster, and at most one sequence per pool needs padding. A very long text fills many
+    sequences. Other columns are ignored, and an empty table gives no piece.
     """
     tiers = sorted(set(tiers))
     if not tiers or tiers[0] < 1 or ranks < 1:
         raise ValueError("there must be at least one tier and one rank, and tiers must be positive")
-    schema = StructType.fromDDL(_COLUMNS)
-    arrow_schema = to_arrow_schema(schema)
-
-    def run(parts: Batches) -> Batches:
-        sequence_ids, step_ids = (count(TaskContext.get().partitionId() << 32) for _ in range(2))
-        for pool in _pools(parts, vocabulary, end_id, pool_tokens):
-            windows, rows = pack_lengths([len(ids) for _, ids in pool], tiers), []
-            for step, step_id in zip(balanced_steps(windows, tiers, ranks), step_ids):
-                for (rank, window), sequence_id in zip(step, sequence_ids):
-                    offset = 0
-                    for length, document, start in window.pieces:
-                        doc_id, ids = pool[document]
-                        packed = ids[start : start + length].tobytes()
-                        place = (sequence_id, offset, window.size, step_id, rank)
-                        rows.append((doc_id, start, length, zlib.crc32(packed), len(ids), *place, packed))
-                        offset += length
-            yield pa.record_batch(list(zip(*rows)), schema=arrow_schema)
-
-    texts = spread(docs.select(F.col("doc_id").cast("long"), whole_text()))
-    return map_slices(texts.sortWithinPartitions("doc_id", "text"), run, schema)
+
+    def pack_pool(number: int, doc_ids: pa.Array, ids: np.ndarray, offsets: np.ndarray) -> list:
+        names, lengths, rows = doc_ids.to_pylist(), np.diff(offsets).tolist(), []
+        sequence_ids = count(number)
+        for step_id, step in enumerate(balanced_steps(pack_lengths(lengths, tiers), tiers, ranks), number):
+            for (rank, window), sequence_id in zip(step, sequence_ids):
+                offset = 0
+                for length, document, start in window.pieces:
+                    packed = ids[offsets[document] + start :][:length].tobytes()
+                    place = (sequence_id, offset, window.size, step_id, rank)
+                    rows.append((names[document], start, length, zlib.crc32(packed), lengths[document], *place, packed))
+                    offset += length
+        return list(zip(*rows))
+
+    return map_encoded_parts(docs, vocabulary, end_id, pool_bytes, pack_pool, _COLUMNS)
