@@ -184,6 +184,20 @@ def test_no_repair_or_replay_restores_purged_content_here_or_in_a_published_data
     assert_published_as_stored()
 
 
+def test_an_owners_tables_without_versions_gain_what_a_repair_adds_and_lose_what_is_purged(
+    spark, warehouse, load, removals
+):
+    database = Database.from_settings(spark)
+    database.execute("CREATE TABLE comment_dim (comment_id VARCHAR(9), platform_id INT)")
+    database.execute("INSERT INTO comment_dim VALUES ('theirs', 1)")
+    for answers in (FIRST_ANSWERS, SECOND_ANSWERS):
+        load(answers)
+        delivery.publish(database, warehouse, [COMMENT_DIM])
+    purge_removed(warehouse, *removals)
+    delivery.publish(database, warehouse, [COMMENT_DIM])
+    assert as_tuples(database.read(COMMENT_DIM), "comment_id") == [("b",), ("c",), ("gone",), ("new",), ("theirs",)]
+
+
 @pytest.mark.usefixtures("as_if_large")
 def test_a_database_that_is_loaded_directly_is_repaired_and_stays_purged(spark, load, removals):
     database = Database.from_settings(spark)

@@ -1,5 +1,6 @@
 """A relational database as Spark sees it over JDBC: executors move the rows, and the driver runs short statements."""
 
+import threading
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import closing, contextmanager
@@ -8,11 +9,14 @@ from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
+from threadtone.storage.files import read_parquet
 from threadtone.storage.scratch import runs_in_one_process
 
 SETTINGS_PREFIX = "spark.threadtone.jdbc."
 
 _DEFAULT_OPTIONS = {"batchsize": "10000", "numPartitions": "8"}
+# Steps that run side by side must not both create a table, nor find one that is half made.
+_CREATION = threading.RLock()
 
 
 @dataclass(frozen=True)
@@ -49,10 +53,18 @@ class Connection:
 
     def exists(self, name: str) -> bool:
         """Whether the database has a table."""
-        with closing(self._connect()) as connection:
+        with _CREATION, closing(self._connect()) as connection:
             place, listing = (connection.getCatalog(), connection.getSchema()), connection.getMetaData()
             return any(listing.getTables(*place, spelling, None).next() for spelling in (name, name.upper()))
 
+    def create_if_missing(self, name: str, columns: str, *statements: str, **options: str) -> None:
+        """Create a table from Spark's declaration of its columns, and finish it with some statements."""
+        with _CREATION:
+            if not self.exists(name):
+                self.write(read_parquet(self.spark, columns, []), name, **options)
+                for statement in statements:
+                    self.execute(statement)
+
     def scan(self, name: str, **options) -> DataFrame:
         """The rows of a table."""
         return self.spark.read.format("jdbc").options(**self.options, **options, dbtable=name).load()

@@ -56,7 +56,8 @@ class CatalogWarehouse(Warehouse):
         super().create_tables()
         if not files.exists(self.spark, note := f"{self.folder}/{_NOTE}"):
             files.write_text(self.spark, note, json.dumps({"database": self.database, "buckets": self.buckets}))
-        location = _literal(files.qualified(self.spark, self.folder))
+        # Dropping a database removes its folder, so that must not be the one of the tables.
+        location = _literal(files.qualified(self.spark, f"{self.folder}/catalog"))
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION {location}")
         for table in STAR_SCHEMA:
             self.spark.sql(self._definition(table))
