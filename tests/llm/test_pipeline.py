@@ -22,6 +22,7 @@ def test_the_packed_corpus_is_what_all_stages_leave(spark, tmp_path):
         36: f"{prose(36, 200)} password = made-up-and-useless thanks",
     }
     documents(spark, [*clean.items(), *planted.items()], "en").write.parquet(table_path(tmp_path, "documents"))
+    spark.range(20).selectExpr("id AS doc_id", "1 AS quality").write.parquet(table_path(tmp_path, "labels"))
     left = clean | {34: f"{prose(34, 150)},.", 35: f"{prose(35, 150)};!", 36: f"{prose(36, 200)} [REDACTED] thanks"}
     found = {}
     for piece in corpus_pipeline.run(spark, str(tmp_path)).orderBy("start").collect():

@@ -3,6 +3,7 @@
 import math
 import random
 import re
+import statistics
 from collections import Counter
 
 import pytest
@@ -24,6 +25,41 @@ def _base_measures(text: str) -> tuple:
     return len(words), *counts, len(words) < 20 or 100 * repeated > 30 * len(words)
 
 
+@pytest.fixture(scope="module")
+def trusted(spark, byte_level, pieces):
+    """The measures of clean texts, among them many copies of one."""
+    rows = [(seed, prose(seed, 200)) for seed in [*range(100, 125), *[100] * 30]]
+    return quality.measure(documents(spark, rows, "en"), byte_level, pieces)
+
+
+@pytest.fixture(scope="module")
+def profile(spark, trusted, tmp_path_factory):
+    folder = f"{tmp_path_factory.mktemp('quality')}/profile"
+    quality.learn_profile(trusted).write.parquet(folder)
+    return spark.read.parquet(folder)
+
+
+def test_a_profile_holds_the_medians_of_the_distinct_texts(trusted, profile):
+    ((language, typical),), distinct = profile.collect(), trusted.distinct().collect()
+    assert (language, typical.texts) == ("Latin/en", 25)
+    for name in ("chars_per_token", "fallback_share", "token_entropy"):
+        assert typical[name] == round(statistics.median(row[name] for row in distinct), 3)
+
+
+@pytest.mark.parametrize("alike", [1, 10, 1_000])
+def test_a_verdict_is_the_same_among_any_number_of_junk_texts(spark, byte_level, pieces, profile, alike):
+    draw = random.Random(2)
+
+    def junk(letters):
+        return [" ".join("".join(draw.choices(letters, k=5)) for _ in range(60)) for _ in range(alike)]
+
+    # Junk that is made up for this test.
+    texts = [*junk("🜁🜂🎉🚀абвгд"), *junk("qzxjkvQZXJKV"), *(prose(seed, 200) for seed in range(5))]
+    verdicts = quality.assess(documents(spark, list(enumerate(texts)), "en"), byte_level, pieces, profile)
+    found = [row.rejected_for for row in verdicts.orderBy("doc_id").collect()]
+    assert found == ["byte_fallback"] * alike + ["short_tokens"] * alike + [None] * 5
+
+
 def test_base_measures_equal_a_plain_count(spark, byte_level, pieces, rows):
     verdicts = quality.assess(documents(spark, rows), byte_level, pieces)
     columns = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]
@@ -41,7 +77,7 @@ def test_fertility_goes_by_the_libraries_tokens(spark, byte_level, pieces):
     assert row.token_entropy == pytest.approx(entropy / math.log2(len(ids)))
 
 
-def test_each_band_rejects_its_kind_of_junk_and_other_scripts_have_their_own(spark, byte_level, pieces):
+def test_each_band_rejects_its_kind_of_junk_and_other_scripts_have_their_own(spark, byte_level, pieces, profile):
     draw, to_greek = random.Random(0), str.maketrans("abdeghilnorstuwy", "αβδεγηιλνορστυωψ")
 
     def jumble(parts, count):
@@ -57,8 +93,8 @@ def test_each_band_rejects_its_kind_of_junk_and_other_scripts_have_their_own(spa
     clean = [prose(seed, 200) for seed in range(30)] + [prose(seed, 200).translate(to_greek) for seed in range(15)]
     texts = [*junk.values(), *clean, *[junk["short_tokens"]] * 60]
     languages = ["en"] * 33 + ["rare"] + [None] * 15 + ["en"] * 60
-    verdicts = quality.assess(documents(spark, list(enumerate(texts)), languages), byte_level, pieces).orderBy("doc_id")
-    found = verdicts.collect()
+    docs = documents(spark, list(enumerate(texts)), languages)
+    found = quality.assess(docs, byte_level, pieces, profile).orderBy("doc_id").collect()
     assert [row.rejected_for for row in found] == [*junk, *[None] * len(clean), *["short_tokens"] * 60]
     assert found[40].script == "Greek"
 

@@ -2,7 +2,8 @@
 
 All operators read it alike. A null text is an empty one, and bytes that are not UTF-8 count as U+FFFD. Every row is
 a document, also if its ``doc_id`` is null or repeated. Other columns are ignored, whatever their names; an operator
-that returns them replaces those that are named like its own.
+that returns them replaces those that are named like its own. Very long texts are read whole, and an empty table gives
+an empty result.
 """
 
 from collections.abc import Callable, Iterator, Sequence
@@ -20,6 +21,7 @@ from threadtone.llm.ragged import offsets_of
 from threadtone.operators.joins import lookup
 from threadtone.operators.ranking import first_per
 from threadtone.sources.tables import table_path
+from threadtone.storage import files
 
 _SLICE_BYTES = 2 << 20
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
@@ -32,6 +34,14 @@ def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, "documents"))
 
 
+def read_trusted_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each ``doc_id`` whose ``quality`` is 1 in the table ``labels`` of a data folder; none without that table."""
+    path = table_path(data_dir, "labels")
+    if not files.exists(spark, path):
+        return files.read_parquet(spark, "doc_id BIGINT", [])
+    return spark.read.parquet(path).where("quality = 1").select("doc_id")
+
+
 def whole_text() -> Column:
     """A document's text, never null and always valid UTF-8."""
     return F.make_valid_utf8(F.coalesce("text", F.lit(""))).alias("text")

@@ -1,7 +1,8 @@
 """Quality rules: base rules on length and repetition, and bands on how public vocabularies cut a text.
 
-Junk falls apart into short tokens or raw bytes, or repeats a few tokens. What is normal differs between languages
-and scripts, so each band lies around the median of the document's own kind. Where that has none, the bands are fixed.
+Junk falls apart into short tokens or raw bytes, or repeats a few tokens. Every text is held to the fixed bands of its
+script. A profile, learned beforehand from trusted texts, adds narrower bands for each language that it knows. A verdict
+thus depends on the document and the profile alone, never on what else is being judged.
 """
 
 from dataclasses import dataclass
@@ -21,10 +22,10 @@ _BANDED = ("chars_per_token", "fallback_share", "token_entropy")
 
 @dataclass(frozen=True)
 class QualityRules:
-    """The limits of the base rules, and how far a document may lie from the medians of its language or script.
+    """The limits of the base rules, and how far a document may lie from the medians of its language.
 
-    A language or script has bands of its own once ``min_texts`` distinct texts of it pass the base rules. Measures of
-    short texts scatter more, so bands are widened by the factor ``sqrt(1 + noisy_tokens / n_tokens)``.
+    The measures of short texts scatter more, and so do the medians of few ``texts``. Bands are therefore widened by
+    the factor ``sqrt(1 + noisy_tokens / n_tokens + noisy_texts / texts)``.
     """
 
     min_words: int = 20
@@ -33,8 +34,8 @@ class QualityRules:
     longer_tokens: float = 0.5
     more_fallback: float = 0.1
     less_entropy: float = 0.04
-    min_texts: int = 10
     noisy_tokens: int = 200
+    noisy_texts: int = 3
 
     def fails_base(self) -> Column:
         repeats_itself = 100 * F.col("n_repeat_words") > self.max_repeat_percent * F.col("n_words")
@@ -42,7 +43,7 @@ class QualityRules:
 
     def broken_band(self, typical: Column) -> Column:
         """The name of the first band that a document leaves, or null."""
-        slack = F.sqrt(1 + F.try_divide(F.lit(self.noisy_tokens), "n_tokens"))
+        slack = F.sqrt(1 + F.try_divide(F.lit(self.noisy_tokens), "n_tokens") + self.noisy_texts / typical["texts"])
         length_change = F.col("chars_per_token") / typical["chars_per_token"] - 1
         return (
             F.when(F.col("fallback_share") - typical["fallback_share"] > self.more_fallback * slack, "byte_fallback")
@@ -88,54 +89,59 @@ def _broken_outer_band() -> Column:
     return band
 
 
-def _typical_measures(measured: DataFrame, min_texts: int) -> DataFrame:
-    """The ``typical`` measures of each ``kind`` of text: medians over all distinct texts, to three decimals.
+def measure(docs: DataFrame, byte_level: ByteVocabulary, pieces: PieceVocabulary) -> DataFrame:
+    """Each row's ``key``, what :func:`measure_texts` finds, and its ``language``: script and ``lang``, even null."""
+    lang = F.col("lang") if "lang" in docs.columns else F.lit(None)
+    texts = spread(docs.select(row_key(), lang.cast("string").alias("language"), whole_text()))
+    language = F.format_string("%s/%s", "script", "language")
+    return materialize(measure_texts(texts, byte_level, pieces).withColumn("language", language))
+
+
+def learn_profile(trusted: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
+    """From the measures of texts that are known to be clean, what is ``typical`` of each ``language``.
 
-    They are read from histograms, so only counts are gathered per kind. Texts without letters are no language, and
-    set no standard however many they are.
+    These are the medians, to three decimals, of all distinct texts that have letters and pass the base rules. They are
+    read from histograms, so only counts are gathered per language. Save the result to judge later corpora alike.
     """
-    usable = measured.where(~F.col("base_failed") & (F.col("script") != NO_SCRIPT))
-    texts = usable.select("key.variant", "language", "script", *_BANDED).distinct()
+    usable = trusted.where(~rules.fails_base() & (F.col("script") != NO_SCRIPT))
+    texts = usable.select("key.variant", "language", *_BANDED).distinct()
     values = F.create_map(*(part for name in _BANDED for part in (F.lit(name), F.round(name, 3))))
-    kinds = texts.withColumn("kind", F.explode(F.array("language", "script")))
-    histogram = kinds.select("kind", F.explode(values)).groupBy("kind", "key", "value").count()
-    whole = Window.partitionBy("kind", "key")
+    histogram = texts.select("language", F.explode(values)).groupBy("language", "key", "value").count()
+    whole = Window.partitionBy("language", "key")
     running = {"texts": F.sum("count").over(whole), "so_far": F.sum("count").over(whole.orderBy("value"))}
-    upper_half = histogram.withColumns(running).where(f"2 * so_far >= texts AND texts >= {min_texts}")
+    upper_half = histogram.withColumns(running).where("2 * so_far >= texts")
     medians = (F.min(F.when(F.col("key") == name, F.col("value"))).alias(name) for name in _BANDED)
-    return upper_half.groupBy("kind").agg(F.struct(*medians).alias("typical"))
+    typical = F.struct(*medians, F.max("texts").alias("texts"))
+    return materialize(upper_half.groupBy("language").agg(typical.alias("typical")))
 
 
-def _verdicts(docs: DataFrame, byte_level: ByteVocabulary, pieces: PieceVocabulary, rules: QualityRules) -> DataFrame:
-    lang = F.col("lang") if "lang" in docs.columns else F.lit(None)
-    texts = spread(docs.select(row_key(), lang.cast("string").alias("language"), whole_text()))
-    derived = {"language": F.format_string("%s/%s", "script", "language"), "base_failed": rules.fails_base()}
-    judged = measured = materialize(measure_texts(texts, byte_level, pieces).withColumns(derived))
-    typical = materialize(_typical_measures(measured, rules.min_texts))
-    for kind in ("language", "script"):
-        judged = lookup(judged, typical.toDF(kind, f"typical_of_{kind}"), [kind], salt_by="key")
-    own = F.coalesce("typical_of_language", "typical_of_script")
-    band = F.when(F.isnotnull(own), rules.broken_band(own)).otherwise(_broken_outer_band())
-    judged = judged.withColumn("rejected_for", F.when(F.col("base_failed"), "base").otherwise(band))
-    return judged.select(*measured.drop("language").columns, F.isnull("rejected_for").alias("kept"), "rejected_for")
+def judge(measured: DataFrame, profile: DataFrame | None = None, rules: QualityRules = QualityRules()) -> DataFrame:
+    """Measured rows with ``base_failed``, whether they are ``kept``, or what they are ``rejected_for``."""
+    judged, band = measured, _broken_outer_band()
+    if profile is not None:
+        judged = lookup(measured, profile, ["language"], salt_by="key")
+        band = F.coalesce(rules.broken_band(F.col("typical")), band)
+    judged = judged.withColumn("rejected_for", F.when(rules.fails_base(), "base").otherwise(band))
+    verdict = [rules.fails_base().alias("base_failed"), F.isnull("rejected_for").alias("kept"), "rejected_for"]
+    return judged.select(*measured.drop("language").columns, *verdict)
 
 
 def assess(
-    docs: DataFrame, byte_level: ByteVocabulary, pieces: PieceVocabulary, rules: QualityRules = QualityRules()
+    docs: DataFrame,
+    byte_level: ByteVocabulary,
+    pieces: PieceVocabulary,
+    profile: DataFrame | None = None,
+    rules: QualityRules = QualityRules(),
 ) -> DataFrame:
-    """Each row's ``doc_id``, its measures, ``base_failed``, whether it is ``kept``, or what it is ``rejected_for``.
+    """Each row's ``doc_id`` with its measures and its verdict, by :func:`measure` and :func:`judge`.
 
-    :func:`measure_texts` says what is measured. The bands are those of the row's ``lang`` in its script, where null
-    counts as a language. If that has too few texts they are those of its script, and if that has too few as well,
-    or the text has no letters, they are fixed outer bands. A null or empty text fails the base rules. Repeated rows
-    each get a result, and like any copies count once towards the medians.
+    A null or empty text fails the base rules, and a very long one is measured whole. Repeated rows each get a result.
+    Other columns are ignored, and an empty table gives no row.
     """
-    verdicts = _verdicts(docs, byte_level, pieces, rules)
+    verdicts = judge(measure(docs, byte_level, pieces), profile, rules)
     return verdicts.select("key.doc_id", *verdicts.drop("key").columns)
 
 
-def drop_low_quality(
-    docs: DataFrame, byte_level: ByteVocabulary, pieces: PieceVocabulary, rules: QualityRules = QualityRules()
-) -> DataFrame:
-    """The rows that :func:`assess` keeps, with all their columns."""
-    return without(docs, _verdicts(docs, byte_level, pieces, rules).where("NOT kept").select("key"))
+def drop_rejected(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """The rows that :func:`judge` kept, with all their columns."""
+    return without(docs, verdicts.where("NOT kept").select("key"))

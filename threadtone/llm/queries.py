@@ -4,15 +4,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadtone.llm import bpe, licences, near_duplicates, packing, phrases, quality, repeats, secrets, sharding
-from threadtone.llm.documents import read_documents, whole_text
+from threadtone.llm.documents import attach, read_documents, read_trusted_ids, whole_text
 from threadtone.llm.token_counts import count_tokens
 from threadtone.llm.token_store import TokenStore
 from threadtone.llm.vocabularies import BYTE_LEVEL_JSON, BYTE_LEVEL_RANKS, PIECE_MODEL, WORD_END_JSON, load_vocabulary
 from threadtone.llm.whitening import Whitening, identity_error
 from threadtone.sources.tables import table_path
-from threadtone.storage.scratch import materialize, new_output_folder
+from threadtone.storage.scratch import Workspace, materialize, new_output_folder
 
 CONTEXT_LIMIT = 4096
+PASSAGE_BYTES, PASSAGE_WORDS = 400, 51
 
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,12 +25,18 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     return decoded.withColumn("decoded_sha256", F.sha2("decoded", 256)).drop("decoded")
 
 
+def judge_quality(docs: DataFrame, data_dir: str) -> DataFrame:
+    """The verdicts of the quality rules, with the profile of those documents that the folder's labels call clean."""
+    measured = quality.measure(docs, *map(load_vocabulary, (BYTE_LEVEL_RANKS, PIECE_MODEL)))
+    trusted = measured.join(read_trusted_ids(docs.sparkSession, data_dir), F.expr("key.doc_id = doc_id"), "left_semi")
+    return quality.judge(measured, quality.learn_profile(trusted))
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Judge every text by its length, its repetition and its tokenizer fertility."""
-    vocabularies = map(load_vocabulary, (BYTE_LEVEL_RANKS, PIECE_MODEL))
-    verdicts = quality.assess(read_documents(spark, data_dir), *vocabularies)
-    leading = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"]
-    return verdicts.select(*leading, *verdicts.drop(*leading).columns)
+    verdicts = judge_quality(read_documents(spark, data_dir), data_dir)
+    leading = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"]
+    return verdicts.select("key.doc_id", *leading, *verdicts.drop("key", *leading).columns)
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
