@@ -1,32 +1,39 @@
 """From raw documents to packed training sequences: filter, de-duplicate, redact and pack.
 
 A stage takes the session, the documents that the stage before it kept, and the data folder. All but the last return
-the columns that they were given, with ``n_chars`` brought up to date where a text changed.
+the columns that they were given, whatever their names, with ``n_chars`` brought up to date where a text changed. Every
+stage reads very long texts whole, and makes an empty table of an empty one.
 """
 
 import argparse
 
 from pyspark.sql import DataFrame, SparkSession
 
-from threadtone.llm import near_duplicates, packing, quality, repeats, secrets
+from threadtone.llm import near_duplicates, packing, quality, queries, repeats, secrets
 from threadtone.llm.documents import read_documents, with_current_length
-from threadtone.llm.vocabularies import BYTE_LEVEL_JSON, BYTE_LEVEL_RANKS, PIECE_MODEL, load_vocabulary
+from threadtone.llm.vocabularies import BYTE_LEVEL_JSON, load_vocabulary
 from threadtone.session import build_session
 from threadtone.storage.scratch import Workspace, materialize
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the quality rules reject, null and empty texts among them."""
-    return quality.drop_low_quality(docs, load_vocabulary(BYTE_LEVEL_RANKS), load_vocabulary(PIECE_MODEL))
+    """Drop the documents that the quality rules reject, null and empty texts among them. Repeated rows fare alike.
+
+    The documents that the folder's ``labels`` call clean, if it has that table, set the bands of their languages.
+    """
+    return quality.drop_rejected(docs, queries.judge_quality(docs, sf_dir))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of near copies, and one of any repeated row."""
+    """Keep the first document of each group of near copies, and one of a repeated row. Null and empty texts stay."""
     return near_duplicates.drop_near_duplicates(docs, words=5, threshold=0.8)
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out repeated passages of over 50 words or of 400 bytes, and drop the documents that this leaves blank."""
+    """Cut out repeated passages of over 50 words or of 400 bytes, and drop the documents that this leaves blank.
+
+    Repeated rows remove each other. Null and empty texts stay as they are.
+    """
     return with_current_length(repeats.drop_repeats(docs, min_bytes=400, min_words=51))
 
 
