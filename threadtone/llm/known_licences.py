@@ -1,6 +1,7 @@
-"""The wordings that a licence scan knows by default: short licences in full, and notices that name a licence."""
+"""What a licence scan knows by default: long licences by digest, short ones in full, and notices that name one."""
 
 import json
+from collections.abc import Iterable, Mapping
 from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
@@ -71,6 +72,42 @@ _TEXTS = {
     "Unlicense": "This is free and unencumbered software released into the public domain.",
 }
 
+# The ``canonical_sha256`` of the published text of each long licence. A second one is that of its terms alone, without
+# the appendix on how to apply them.
+_DIGESTS = {
+    "Apache-2.0": [
+        "0872d5f29249d3e6a555149f4cc2f8040b9bad1f1862746cf930bf8c9637b589",
+        "dba2767b2e5a764d116e7d98d941ad962204cf737e77796bcb6113a606158fde",
+    ],
+    "Artistic-1.0-Perl": ["0b2d9a8f02e70510bb78040ef79d0182a1ce0aeaffaab13a274e46e7ec26faa2"],
+    "CC0-1.0": ["06e7a72726f77ea1bb6cde2266878eb83b45a3cff7fe529cb8d9b9f4a9e52188"],
+    "GFDL-1.2": ["238d8a4238c0d5fceec72b424ec50bf1b94883ff1e82869b6c356e63584161eb"],
+    "GFDL-1.3": ["b37e4deb95e3a459601cd7eb2834673458ca66fa174f27ee006451fdd2975b59"],
+    "GPL-1.0": [
+        "fcfd3090ad3b04ab0fb3da30e803dac13a5ed31c9e88427cb034fc0d0d7db7d2",
+        "cdd79d4a566c19c4b538ccadf1a1532b50b2537533603ca39cb60a4139d1a16b",
+    ],
+    "GPL-2.0": [
+        "acd073567e2aaf1558818b07f0fd0f438dcdfd53abe8a7896b1d1bfd46c96356",
+        "f8f0e4498ea41282ca0685f014d6ddd5f4365413f9c035e7f52d6c80dcf119e6",
+    ],
+    "GPL-3.0": [
+        "517a44c16fe0e43b539d008225c5e9b0ec52b1e1ad1cdea1228ac27faf64e078",
+        "6cb36c69867724c4fbfe3314d04fae28caef34f601a4ec822ab1aab1637f447d",
+    ],
+    "LGPL-2.0": [
+        "e9f28b9f5aeab49d4e7f6f50f0c531ba4ad585f6e9df2c7c3fc1824962c40850",
+        "d992bf82a420f885f27216b278bc0e966714175a3f4394eda790313a8b2469b9",
+    ],
+    "LGPL-2.1": [
+        "7ae9f976629c657db02f5a431fb0e44e9d931db27b23a112cb2d361489cd92f0",
+        "86744f13e6b88dd88b308f402d51cb16f82842404975e71b917bea5444b7ff81",
+    ],
+    "LGPL-3.0": ["9da940a5cdd0ef8c6da67bf24cbe851115f32bfcb87aa56b7dec93a85f943e6d"],
+    "MPL-1.1": ["6f7ea7f701edde861dd1ee8b8d3729ed51a19a7fdce0354fa753ce0bf1096c2c"],
+    "MPL-2.0": ["5766bd7420add5715dfdc82f0be976cf7d75a468a2ed566cd62c1dd7c4990200"],
+}
+
 # What notices and titles call a licence, besides its identifier.
 _NAMES = {
     "0BSD": ["BSD Zero Clause License"],
@@ -107,8 +144,17 @@ def _wordings(licence: str) -> list[str]:
     return [f"SPDX-License-Identifier: {licence}", *map(" ".join, notices), *texts]
 
 
-def known_licences(spark: SparkSession) -> DataFrame:
-    """A ``licence`` and a ``text`` for each wording. Add rows for long licences in full, or for other wordings."""
-    rows = [{"licence": licence, "text": text} for licence in {**_TEXTS, **_NAMES} for text in _wordings(licence)]
-    listed = F.from_json(F.lit(json.dumps(rows)), "ARRAY<STRUCT<licence STRING, text STRING>>")
+def _table(spark: SparkSession, column: str, values: Mapping[str, Iterable[str]]) -> DataFrame:
+    rows = [{"licence": licence, column: value} for licence, own in values.items() for value in own]
+    listed = F.from_json(F.lit(json.dumps(rows)), f"ARRAY<STRUCT<licence STRING, {column} STRING>>")
     return spark.range(1, numPartitions=1).select(F.inline(listed))
+
+
+def known_licences(spark: SparkSession) -> DataFrame:
+    """A ``licence`` and a ``text`` for each wording. Add rows for other wordings."""
+    return _table(spark, "text", {licence: _wordings(licence) for licence in {**_TEXTS, **_NAMES}})
+
+
+def known_digests(spark: SparkSession) -> DataFrame:
+    """A ``licence`` and a ``canonical_sha256`` for each whole text of a long licence."""
+    return _table(spark, "canonical_sha256", _DIGESTS)

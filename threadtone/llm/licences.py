@@ -1,18 +1,55 @@
 """Recognising licences by the digest of their canonical text."""
 
 from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from threadtone.llm.documents import row_key, whole_text
-from threadtone.llm.known_licences import known_licences
+from threadtone.llm.known_licences import known_digests, known_licences
+from threadtone.llm.spans import let
 from threadtone.operators.joins import lookup
 from threadtone.operators.partitioning import spread
 from threadtone.storage.scratch import materialize
 
-# A line that names a holder or year, unlike a wrapped sentence that happens to start with "copyright notice".
-_COPYRIGHT_LINE = r"(?m)^[^\p{L}\p{N}\n©]{0,16}(?:copyright:?[ \t]*(?:\(c\)|©|\d{4}|[<\[{])|©|c\)[ \t]*\d{4}).*"
+# What may stand between two words: white space, and the marks that start the lines of a comment.
+_GAP = r"[\s*#/;:]{0,40}+"
+# A notice names a holder or a year, unlike a sentence about "the above copyright notice".
+_NOTICE_MARKS = ("copyright", "©", "(c)")
+_NOTICE_START = rf"(?:copyright{_GAP}(?:\(c\)|©|\d{{4}}|[<\[{{])|©|\(c\){_GAP}\d{{4}})"
+_SENTENCE_END = rf"(?<!\b\p{{L}})[.!?]\s{_GAP}(?!and\b)\p{{L}}"
+# How licences go on after a copyright notice that has no full stop.
+OPENINGS = (
+    "all rights reserved",
+    "distributed under",
+    "everyone is permitted",
+    "gnomovision comes",
+    "licensed under",
+    "permission is",
+    "permission to use",
+    "redistribution and use",
+    "released under",
+    "spdx-license-identifier",
+    "this library",
+    "this program",
+    "this project",
+    "this software",
+    "this work",
+)
+_OPENING = "|".join(opening.replace(" ", _GAP) for opening in OPENINGS)
+# A notice reaches to such an opening however it is wrapped, and otherwise to the end of its sentence or line.
+_COPYRIGHT_NOTICE = (
+    rf"(?s){_NOTICE_START}(?:(?:(?!{_SENTENCE_END}|\n[ \t\r*#/]*+\n).){{0,240}}?(?=\.?{_GAP}(?:{_OPENING}))"
+    rf"|(?:(?!{_SENTENCE_END})[^\n]){{0,240}})"
+)
+
+# The BSD licences name their holder in three places, and number their clauses or not.
+_BSD_START = "redistributionanduseinsourceandbinaryforms"
+_BSD_VARIABLES = (
+    r"(?<=neitherthenameof).{1,120}?(?=northenamesof)|(?<=softwareisprovidedby).{1,120}?(?=asisandany)"
+    r"|(?<=innoeventshall).{1,120}?(?=beliablefor)|\d(?=redistributions|neitherthename)"
+)
 _RESERVATION = "allrightsreserved"
 
 # Spellings that mean the same in a licence, each with the form that it is changed to.
@@ -36,40 +73,51 @@ EQUIVALENT_SPELLINGS = {
 
 
 def canonical_lines(text: Column) -> Column:
-    """A text in lower case and one spelling, with empty copyright lines, and only its letters, digits and line ends.
+    """A text in lower case and one spelling, without copyright notices, and only its letters, digits and line ends."""
 
-    "All rights reserved" at the end of a copyright line is kept.
-    """
-    lines = F.regexp_replace(F.lower(text), f"{_COPYRIGHT_LINE}?(all rights reserved|$)", "$1")
-    squeezed = F.regexp_replace(lines, r"[^\p{L}\p{N}\n&]+", "")
-    return reduce(lambda own, pair: F.replace(own, *map(F.lit, pair)), EQUIVALENT_SPELLINGS.items(), squeezed)
+    def without_notices(own: Column) -> Column:
+        may_have_one = reduce(or_, (own.contains(mark) for mark in _NOTICE_MARKS))
+        return F.when(may_have_one, F.regexp_replace(own, _COPYRIGHT_NOTICE, "\n")).otherwise(own)
+
+    spelled = reduce(lambda own, pair: F.replace(own, *map(F.lit, pair)), EQUIVALENT_SPELLINGS.items(), F.lower(text))
+    return F.regexp_replace(let(spelled, without_notices), r"[^\p{L}\p{N}\n]+", "")
 
 
 def _digest(lines: Column) -> Column:
     """The digest of canonical lines, however wrapped. Beside other text, a reservation of rights is ignored."""
     joined = F.replace(lines, F.lit("\n"))
     terms = F.when(joined == _RESERVATION, _RESERVATION).otherwise(F.replace(joined, F.lit(_RESERVATION)))
-    return F.unhex(F.sha2(terms, 256))
+    general = F.when(terms.contains(_BSD_START), F.regexp_replace(terms, _BSD_VARIABLES, "")).otherwise(terms)
+    return F.unhex(F.sha2(general, 256))
+
 
+def _digest_table(wordings: DataFrame, digests: DataFrame) -> DataFrame:
+    canonical = wordings.select("licence", canonical_lines(whole_text()).alias("lines")).where(r"lines RLIKE '[^\n]'")
+    worded = canonical.select("licence", _digest(F.col("lines")).alias("digest"))
+    known = worded.union(digests.select("licence", F.unhex("canonical_sha256")))
+    return known.groupBy("digest").agg(F.min("licence").alias("licence"))
 
-def scan_licences(docs: DataFrame, licences: DataFrame | None = None) -> DataFrame:
+
+def scan_licences(docs: DataFrame, wordings: DataFrame | None = None, digests: DataFrame | None = None) -> DataFrame:
     """Each row's ``doc_id``, ``canonical_sha256``, ``licence`` and ``notices``.
 
     ``licence`` is the known licence that the entire text equals, or null. ``notices`` lists, sorted, that licence and
-    those that an entire paragraph or line equals. A null or empty text has neither; repeated rows each get a result.
+    those that an entire paragraph or line equals. A null or empty text has neither, and a very long one is read whole.
+    Repeated rows each get a result, other columns are ignored, and an empty table gives no row.
 
-    ``licences`` has a ``licence`` and a ``text`` for each known wording, and defaults to :func:`known_licences`. Of
-    two licences with the same wording, the first by name counts. Spark broadcasts their digests only if they are small.
+    ``wordings`` has a ``licence`` and a ``text`` per row, and ``digests`` a ``licence`` and the ``canonical_sha256``
+    that a scan of its text gives. They default to :func:`known_licences` and :func:`known_digests`. Of two licences
+    with the same digest, the first by name counts. Spark broadcasts the digests only if they are small.
     """
-    wordings = known_licences(docs.sparkSession) if licences is None else licences
-    wordings = wordings.select("licence", canonical_lines(whole_text()).alias("lines")).where(r"lines RLIKE '[^\n]'")
-    known = wordings.groupBy(_digest(F.col("lines")).alias("digest")).agg(F.min("licence").alias("licence"))
-
+    spark = docs.sparkSession
+    known = _digest_table(
+        known_licences(spark) if wordings is None else wordings, known_digests(spark) if digests is None else digests
+    )
     texts = spread(docs.select(row_key(), whole_text())).select("key", canonical_lines(F.col("text")).alias("lines"))
     parts = F.array_remove(F.array_union(F.split("lines", "\n\n"), F.split("lines", "\n")), F.col("lines"))
     units = texts.select("key", F.posexplode_outer(F.array_prepend(parts, F.col("lines"))).alias("number", "unit"))
-    digests = units.select("key", (F.col("number") == 0).alias("is_whole"), _digest(F.col("unit")).alias("digest"))
-    matched = lookup(digests, materialize(known), ["digest"], salt_by="key")
+    hashed = units.select("key", (F.col("number") == 0).alias("is_whole"), _digest(F.col("unit")).alias("digest"))
+    matched = lookup(hashed, materialize(known), ["digest"], salt_by="key")
     found = matched.where("is_whole OR licence IS NOT NULL").groupBy("key").agg(
         F.expr("lower(hex(max(if(is_whole, digest, NULL)))) AS canonical_sha256"),
         F.expr("max(if(is_whole, licence, NULL)) AS licence"),
