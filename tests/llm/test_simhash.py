@@ -60,6 +60,11 @@ def test_close_pairs_equal_brute_force(spark, radius):
     assert bag(simhash.close_pairs(table, radius, slice_size=8)) == Counter(wanted)
 
 
+@pytest.mark.parametrize("prints, pairs", [([], []), ([None, None, 0, 0, 1], [(0, 1)])])
+def test_nulls_and_repeats_give_no_close_pair(spark, prints, pairs):
+    assert bag(simhash.close_pairs(spark.createDataFrame(zip(prints), "fingerprint BIGINT"))) == Counter(pairs)
+
+
 @pytest.mark.parametrize("prints", [_clustered_prints(), []], ids=["clustered", "empty"])
 def test_neighbours_equal_brute_force(spark, as_if_large, prints):
     table = spark.createDataFrame(list(enumerate(prints)), "doc_id BIGINT, fingerprint BIGINT")

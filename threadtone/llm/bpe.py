@@ -101,7 +101,7 @@ def encode(docs: DataFrame, vocabulary: ByteVocabulary, common_words: int = 1 <<
     """Each row's ``doc_id`` and its tokens as ``packed_ids``: little-endian unsigned 32-bit integers.
 
     A null or empty text has no ids, texts and words of any length are encoded whole, and repeated rows each get
-    a result. ``common_words`` bounds the broadcast side of the join and has no effect on the ids.
+    a result. An empty table gives no row. ``common_words`` bounds the broadcast side of the join and changes no id.
     """
     texts = spread(docs.select(row_key(), whole_text()))
     with Workspace(docs.sparkSession) as workspace:

@@ -60,7 +60,7 @@ def group_near_duplicates(
     A document's set holds its distinct runs of ``words`` words, with A to Z in lower case; a shorter text is one
     shingle. Two documents link if the Jaccard similarity of their sets is at least ``threshold``. No link is missed.
     A null text or one without words links with nothing. Repeated rows link like any copies and each get a result; a
-    null ``doc_id`` names a component only if it has no other.
+    null ``doc_id`` names a component only if it has no other. Very long texts count whole; an empty table gives no row.
 
     Equal sets are joined as one. Unrelated texts are all equally far apart, which leaves pivots nothing to go by,
     so the metric join starts from the blocks of :func:`find_blocks`. ``count_links`` adds ``n_links``, the number of

@@ -143,7 +143,7 @@ def find_secrets(
 ) -> DataFrame:
     """The documents with their ``secrets``, as :func:`secret_spans` gives them.
 
-    Each row is scanned whole and by itself, repeated or not. A null or empty text has none.
+    Each row is scanned whole and by itself, repeated or not. A null or empty text has none; an empty table stays empty.
     """
     return spread(docs).withColumn("secrets", secret_spans(F.coalesce("text", F.lit("")), classes, allow_list))
 

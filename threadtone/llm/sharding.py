@@ -86,7 +86,8 @@ def assign_shards(docs: DataFrame, shards: int = 16) -> DataFrame:
     A size is the text's bytes of UTF-8 plus one, so 1 for a null text. Equal texts, repeated rows among them, form a
     group that is never split. Groups lie in the order of their smallest ``doc_id``, ties going by the text's digest,
     and rows by ``doc_id``, nulls first. The last shards stay empty if there are too few groups, or if one group is
-    so large that the capacity it needs takes up the rest early.
+    so large that the capacity it needs takes up the rest early. A very long text counts whole like any other, and an
+    empty table gives no row.
     """
     return _layout(docs, shards).select("key.doc_id", "size", "text_crc32", "shard", "slot")
 

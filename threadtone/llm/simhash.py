@@ -51,7 +51,10 @@ def simhash(rows: DataFrame) -> DataFrame:
 
 
 def fingerprint_documents(docs: DataFrame) -> DataFrame:
-    """Each row's ``doc_id`` and ``fingerprint``, over its whole text. Null texts are empty; repeated rows stay."""
+    """Each row's ``doc_id`` and ``fingerprint``, over its whole text, however long.
+
+    Null texts are empty, repeated rows stay, and an empty table gives no row.
+    """
     prints = simhash(spread(docs.select(row_key(), whole_text())))
     return prints.select("key.doc_id", "fingerprint", F.explode(F.sequence(F.lit(1), "copies"))).drop("col")
 
@@ -94,7 +97,10 @@ def _close_lists(distinct: DataFrame, radius: int, slice_size: int, workspace: W
 
 
 def close_pairs(prints: DataFrame, radius: int = 3, slice_size: int = 256) -> DataFrame:
-    """Each pair of different values of ``fingerprint`` within the Hamming radius, the higher one as ``other``."""
+    """Each pair of different values of ``fingerprint`` within the Hamming radius, the higher one as ``other``.
+
+    Nulls are close to nothing, and an empty table gives no pair.
+    """
     with Workspace(prints.sparkSession) as workspace:
         lists = _close_lists(workspace.store(prints.select("fingerprint").distinct()), radius, slice_size, workspace)
         pairs = explode_computed(lists, "close", "other").selectExpr("fingerprint", "other.fingerprint AS other")

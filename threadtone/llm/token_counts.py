@@ -27,7 +27,7 @@ def count_tokens(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Each row's ``doc_id``, ``n_bytes`` and ``n_tokens``, as the vocabulary's own library counts them.
 
     No begin or end token is added, so a null or empty text has none. Texts of any length are counted whole, and
-    repeated rows each get a result. Nothing is shuffled.
+    repeated rows each get a result. An empty table gives no row. Nothing is shuffled.
     """
     proven = whole_tokens(vocabulary)
 
