@@ -109,14 +109,17 @@ def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     exact integer; null if that passes 64 bits. An entry that passes them counts as infinite.
     """
     quantised = "transform(embedding, c -> if(abs(c) < 9e15, floor(1024 * double(c)) + 100000, NULL)) AS x"
-    vectors = spark.read.parquet(table_path(data_dir, "embeddings")).selectExpr("vec_id", quantised)
-    model = Whitening.fit(vectors, "x", components=8)
-    whitened = materialize(model.transform(vectors, "x"))
+    embeddings = spark.read.parquet(table_path(data_dir, "embeddings"))
+    with Workspace(spark) as workspace:
+        vectors = workspace.store(embeddings.selectExpr("vec_id", quantised))
+        model = Whitening.fit(vectors, "x", components=8)
+        whitened = materialize(model.transform(vectors, "x"))
     sums = whitened.select(F.posexplode("x")).groupBy("pos").agg(F.try_sum("col").alias("total")).orderBy("pos")
     totals = F.lit([row.total for row in sums.collect()]).cast("array<bigint>")
     n = F.lit(model.rows).cast("long")
     gaps = F.zip_with("x", totals, lambda own, total: F.try_subtract(F.try_multiply(n, own), total))
-    deviation = F.aggregate(gaps, F.lit(0).cast("long"), lambda so_far, gap: F.try_add(so_far, F.try_multiply(gap, gap)))
+    squares = F.transform(gaps, lambda gap: F.try_multiply(gap, gap))
+    deviation = F.aggregate(squares, F.lit(0).cast("long"), lambda so_far, square: F.try_add(so_far, square))
     entries = whitened.withColumn("deviation", deviation).select("vec_id", "deviation", F.posexplode("whitened"))
     return entries.select(
         "vec_id",

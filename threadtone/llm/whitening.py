@@ -36,10 +36,11 @@ def _as_matrix(vectors: pa.Array, dimensions: int) -> np.ndarray:
 
 
 def _total(vectors: DataFrame, dimensions: int, summarise: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
-    """The sum of the matrices that ``summarise`` makes of blocks of rows. Each task adds up its own, then Spark theirs."""
+    """The sum of the matrices that ``summarise`` makes of blocks of the finite rows. Each task adds its own first."""
 
     def add_up(batches: Batches) -> Batches:
-        total = sum(summarise(_as_matrix(batch[0], dimensions)) for batch in batches)
+        blocks = (_as_matrix(batch[0], dimensions) for batch in batches)
+        total = sum(summarise(block[np.isfinite(block).all(axis=1)]) for block in blocks)
         if np.ndim(total):
             yield pa.record_batch([*np.indices(total.shape).reshape(2, -1), total.ravel()], ["i", "j", "value"])
 
@@ -115,15 +116,15 @@ class Whitening:
         none for an empty table or equal vectors. A component's largest entry is positive. Components of equal
         variance are any orthogonal basis of their space.
         """
-        finite = table.select(F.col(column).alias("vector")).where(is_finite(F.col("vector")))
-        lengths = finite.groupBy(F.size("vector").alias("length")).count().where("length > 0")
-        dimensions, rows = lengths.orderBy(F.desc("count"), F.desc("length")).first() or (0, 0)
+        vectors = table.select(F.col(column).alias("vector"))
+        lengths = vectors.where(is_finite(F.col("vector"))).groupBy(F.size("vector").alias("length")).count()
+        dimensions, rows = lengths.where("length > 0").orderBy(F.desc("count"), F.desc("length")).first() or (0, 0)
         if dimensions > MAX_DIMENSIONS:
             raise ValueError(f"vectors may have at most {MAX_DIMENSIONS} dimensions")
         if not rows:
             return cls(0, np.zeros((2, 0)), np.zeros((0, 0)), np.zeros(0), 0.0)
 
-        vectors, mean = finite.where(F.size("vector") == dimensions), np.zeros((0, dimensions))
+        vectors, mean = vectors.where(F.size("vector") == dimensions), np.zeros((0, dimensions))
         for _ in range(2):
             sums = _total(vectors, dimensions, lambda block: _centred(block, mean).sum(axis=0, keepdims=True))
             mean = np.vstack([mean, sums / rows])
@@ -144,7 +145,7 @@ class Whitening:
         return self.variances / self.total_variance
 
     def transform(self, table: DataFrame, column: str = "embedding", output: str = "whitened") -> DataFrame:
-        """The rows with a usable vector, each with its whitened one as ``output``, which replaces a column of that name."""
+        """The rows with a usable vector, and its whitened one as ``output`` in place of any column of that name."""
         mean, projection = self.mean, self.components.T / np.sqrt(self.variances)
 
         @F.arrow_udf("array<double>")
