@@ -9,6 +9,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql.streaming import StreamingQuery
 
 from tests.building import RUN, land, later, reply, table
 from tests.comparing import as_tuples, assert_same_rows, expected
@@ -17,7 +18,6 @@ from threadtone.labelling.sentiment import LexiconScorer
 from threadtone.labelling.subjects import PRODUCT, Subjects
 from threadtone.sources.tables import read_table, stream_table
 from threadtone.storage import files
-from threadtone.streaming import keyed_state
 from threadtone.streaming.comments import LabelJoin, NewComments, ParentContext
 from threadtone.streaming.monitors import HourlySentiment, NegativeAlerts, PostTallies
 from threadtone.streaming.sessions import DiscussionSessions
@@ -104,21 +104,17 @@ def test_a_late_comment_joins_two_sessions(spark, deliver, tmp_path):
 
 
 def test_a_batch_of_replies_touches_only_the_state_of_its_own_keys(spark, deliver, tmp_path, monkeypatch):
-    job, log, update = ParentContext(spark, f"{tmp_path}/job"), tmp_path / "keys", keyed_state._recall_and_update
+    job, stop, progress = ParentContext(spark, f"{tmp_path}/job"), StreamingQuery.stop, []
     deliver(job, [{"body": f'"text" {number}', "run_at": later(RUN, microseconds=1)} for number in range(1, 301)])
-
-    def note_and_update(key, requests, state):
-        with log.open("a") as file:
-            file.write(f"{key}\n")
-        return update(key, requests, state)
-
-    monkeypatch.setattr(keyed_state, "_recall_and_update", note_and_update)
+    for path in tmp_path.glob("job/sightings/*/*.parquet"):
+        path.write_text("Damaged for the test: opening this file fails the job.")
+    monkeypatch.setattr(StreamingQuery, "stop", lambda query: progress.extend(query.recentProgress) or stop(query))
     replies = [reply("r", parent, seq=2**60 + number) for number, parent in enumerate(["c3", "c297", "c3", "missing"])]
     replies[0]["run_at"] = later(RUN, microseconds=1)
     answered = as_tuples(deliver(job, [*replies, {"seq": 2**60 + 9, "comment_id": "c3"}]))
     parents = [('"text" 3', False), ('"text" 297', True), ('"text" 3', True), (None, None)]
     assert [row[-2:] for row in answered] == parents
-    assert len(log.read_text().splitlines()) == len({"r", "c3", "c297", "missing"})
+    assert 0 < sum(own.customMetrics["rocksdbGetCount"] for batch in progress for own in batch.stateOperators) < 30
 
 
 def test_late_praise_withdraws_an_alert(spark, deliver, scorer, products, tmp_path):

@@ -32,14 +32,22 @@ def _state_store_defaults(spark: SparkSession) -> Iterator[None]:
             spark.conf.unset(name)
 
 
-def run_batches(stream: DataFrame, checkpoint: str, handle: BatchHandler, every: str | None = None) -> None:
-    """Handle what has landed and return; or, with an interval such as ``every='1 minute'``, keep running."""
-    trigger = {"processingTime": every} if every else {"availableNow": True}
+def run_batches(
+    stream: DataFrame, checkpoint: str, handle: BatchHandler, every: str | None = None, reads_own_output: bool = False
+) -> None:
+    """Handle what has landed and return; or, with an interval such as ``every='1 minute'``, keep running.
+
+    A stream that ``reads_own_output`` looks for files anew before each batch, and returns once it finds none.
+    """
+    trigger = {"processingTime": every or "0 seconds"} if every or reads_own_output else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").option("checkpointLocation", checkpoint).trigger(**trigger)
     with _state_store_defaults(stream.sparkSession):
         query = writer.foreachBatch(lambda rows, number: handle(rows, f"batch-{number:09d}")).start()
     try:
-        query.awaitTermination()
+        if reads_own_output and not every:
+            query.processAllAvailable()
+        else:
+            query.awaitTermination()
     finally:
         query.stop()
 

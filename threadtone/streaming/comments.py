@@ -11,12 +11,13 @@ from threadtone.functions.labels import sentiment_name
 from threadtone.functions.text import clean_text
 from threadtone.functions.times import in_micros, micros_between
 from threadtone.operators.joins import lookup, lookup_as_of
+from threadtone.operators.ranking import first_per
 from threadtone.operators.records import COMMENT_KEY, PARENT_KEY
 from threadtone.storage.append_tables import Table
 from threadtone.storage.merge_table import MergeTable
 from threadtone.streaming.batches import counted_arrivals, evaluated_once, first_arrivals
 from threadtone.streaming.job import StreamJob
-from threadtone.streaming.keyed_state import earlier_records
+from threadtone.streaming.keyed_state import KeyedState
 
 _NEW_COMMENTS = Table(
     "new_comments",
@@ -29,6 +30,11 @@ _REPLIES = Table(
     "seq BIGINT, platform_id INT, comment_id STRING, parent_seq BIGINT, parent_text STRING, other_run BOOLEAN",
     "seq",
 )
+_SIGHTINGS = Table(
+    "sightings",
+    "comment_id STRING, platform_id INT, value STRUCT<seq BIGINT, run_at TIMESTAMP, body STRING>",
+    "comment_id",
+)
 
 
 class NewComments(StreamJob):
@@ -57,20 +63,19 @@ class ParentContext(StreamJob):
     def run(self, records: DataFrame) -> None:
         """Append the replies in a stream of comment records, and remember the last sighting of every comment."""
         needed = records.select(*COMMENT_KEY, "seq", "run_at", "body", "depth", "parent_id")
-        parent = F.when(F.col("depth") >= 1, F.array(*(F.col(name).cast("string") for name in PARENT_KEY)))
-        earlier = earlier_records(needed, COMMENT_KEY, parent, ["run_at", "body"])
-        remembered = earlier.select(F.struct("*").alias("earlier"))
-        both = counted_arrivals(needed, ["seq"]).unionByName(remembered, allowMissingColumns=True)
-        self.for_each_batch(both, evaluated_once(self._add_batch))
+        sought = needed.where(F.col("depth") >= 1).select(*PARENT_KEY).toDF(*COMMENT_KEY)
+        self._last_sightings().run(counted_arrivals(needed, ["seq"]), sought, self._add_batch)
 
     def read(self) -> DataFrame:
         """Every reply so far; the parent's columns are null if no parent had arrived before it."""
         return self.appended.read(_REPLIES)
 
-    def _add_batch(self, batch: DataFrame, batch_name: str) -> None:
-        remembered = batch.where(F.isnotnull("earlier")).select("earlier.*")
-        records = first_arrivals(batch.where(F.isnull("earlier")), ["seq"])
-        evaluated_once(partial(self._answer, remembered))(records, batch_name)
+    def _last_sightings(self) -> KeyedState:
+        return KeyedState(self, _SIGHTINGS, COMMENT_KEY)
+
+    def _add_batch(self, batch: DataFrame, remembered: DataFrame, batch_name: str) -> None:
+        answer = partial(self._answer, remembered.select(*COMMENT_KEY, "value.*"))
+        evaluated_once(answer)(first_arrivals(batch, ["seq"]), batch_name)
 
     def _answer(self, remembered: DataFrame, records: DataFrame, batch_name: str) -> None:
         sightings = records.drop("depth", "parent_id")
@@ -85,6 +90,8 @@ class ParentContext(StreamJob):
         }
         answered = lookup_as_of(replies, parents, PARENT_KEY, "seq").withColumns(context)
         self.appended.append(_REPLIES, answered, batch_name)
+        last = first_per(sightings, COMMENT_KEY, F.desc("seq")).withColumn("value", F.struct("seq", "run_at", "body"))
+        self._last_sightings().remember(last, batch_name)
 
 
 @dataclass(frozen=True)

@@ -22,13 +22,18 @@ class StreamJob:
     folder: str
     every: str | None = None
 
+    @property
+    def checkpoint(self) -> str:
+        """Where the stream keeps its progress and its state."""
+        return f"{self.folder}/checkpoint"
+
     def for_each_batch(self, stream: DataFrame, handle: BatchHandler) -> None:
         """Run the stream, and hand each batch to ``handle``."""
-        run_batches(stream, f"{self.folder}/checkpoint", handle, self.every)
+        run_batches(stream, self.checkpoint, handle, self.every)
 
     def for_first_arrivals(self, records: DataFrame, keys: Sequence[str], handle: BatchHandler) -> None:
         """Run the stream, and hand ``handle`` only the first record of each key."""
-        for_first_arrivals(records, keys, f"{self.folder}/checkpoint", handle, self.every)
+        for_first_arrivals(records, keys, self.checkpoint, handle, self.every)
 
     @property
     def appended(self) -> AppendTables:

@@ -1,52 +1,54 @@
-"""Remembering the last value of each key in Spark's state store, where a batch reads only the keys that it brings."""
+"""Remembering a value per key in Spark's state store, where a batch reads only the keys that it asks for.
 
-from collections.abc import Iterator, Sequence
+A handler needs the values as they were before its batch, while a streaming aggregation gives those after it. So the
+handler writes its updates to a log, which the next batch of the same stream takes in together with its own questions.
+The state is then a plain running maximum. Unlike ``applyInPandasWithState``, which costs milliseconds per key, that
+stays in the JVM and is pre-aggregated, so a hot key reaches its task once per partition.
+"""
 
-import pandas as pd
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-
-_REQUEST = "key STRING, seq BIGINT, value STRING, is_sought BOOLEAN"
-
-
-def _fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One request per key of each batch, so that a hot key is shuffled once for thousands of its rows."""
-    for batch in batches:
-        in_order = pa.table(batch).sort_by("seq").group_by("key", use_threads=False)
-        folded = in_order.aggregate([("seq", "last"), ("value", "last"), ("is_sought", "any")])
-        yield from folded.rename_columns(batch.schema.names).to_batches()
-
-
-def _recall_and_update(key: tuple, requests: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    before = latest = state.get if state.exists else None
-    is_sought = False
-    for frame in requests:
-        for _, seq, value, asks in frame.to_numpy().tolist():
-            is_sought |= asks
-            if value and (latest is None or seq > latest[0]):
-                latest = seq, value
-    if latest is not before:
-        state.update(latest)
-    if is_sought and before:
-        yield pd.DataFrame({"value": [before[1]]})
-
-
-def earlier_records(records: DataFrame, keys: Sequence[str], sought: Column, kept: Sequence[str]) -> DataFrame:
-    """A stream of what each batch seeks from the batches before it: per sought key, the record of the highest ``seq``.
-
-    Each record is remembered under its ``keys``, with its ``seq`` and the ``kept`` columns. ``sought`` is the array of
-    key values that it seeks, or null. A key that no earlier batch had gives no row.
-    """
-    stored = records.select(*keys, "seq", *kept)
-    exact_times = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
-    own_key = F.array(*(F.col(name).cast("string") for name in keys))
-    update = F.struct(F.to_json(own_key), "seq", F.to_json(F.struct(stored.columns), exact_times), F.lit(False))
-    question = F.struct(F.to_json(sought), F.lit(None), F.lit(None), F.lit(True))
-    requests = records.select(F.inline(F.array(*(own.cast(f"STRUCT<{_REQUEST}>") for own in (update, question)))))
-    folded = requests.where(F.isnotnull("key")).mapInArrow(_fold, _REQUEST).fillna({"seq": 0, "value": ""})
-    recalled = folded.groupBy("key").applyInPandasWithState(
-        _recall_and_update, "value STRING", "seq BIGINT, value STRING", "append", GroupStateTimeout.NoTimeout
-    )
-    return recalled.select(F.from_json("value", stored.schema, exact_times).alias("record")).select("record.*")
+
+from threadtone.sources.tables import FILE_STREAM_OPTIONS
+from threadtone.storage import files
+from threadtone.storage.append_tables import Table
+from threadtone.streaming.batches import evaluated_once, run_batches
+from threadtone.streaming.job import StreamJob
+
+# Gets the rows of a batch, what was remembered of the keys that it sought, and the name of the batch.
+StatefulHandler = Callable[[DataFrame, DataFrame, str], None]
+
+
+@dataclass(frozen=True)
+class KeyedState:
+    """The highest ``value`` that a job has remembered for each key. ``log`` declares the ``keys`` and that column."""
+
+    job: StreamJob
+    log: Table
+    keys: Sequence[str]
+
+    def run(self, stream: DataFrame, sought: DataFrame, handle: StatefulHandler) -> None:
+        """Run a stream, from whose rows the stream of ``sought`` keys is derived."""
+
+        def split(batch: DataFrame, batch_name: str) -> None:
+            remembered = batch.where(F.isnotnull("remembered")).select("remembered.*")
+            handle(batch.where(F.isnull("remembered")).drop("remembered"), remembered, batch_name)
+
+        both = stream.unionByName(self._answers(sought), allowMissingColumns=True)
+        run_batches(both, self.job.checkpoint, evaluated_once(split), self.job.every, reads_own_output=True)
+
+    def remember(self, rows: DataFrame, batch_name: str) -> None:
+        """Make values known to all batches after this one."""
+        self.job.appended.append(self.log, rows, batch_name)
+
+    def _answers(self, sought: DataFrame) -> DataFrame:
+        spark, folder, batch_time = self.job.spark, self.job.appended.path(self.log), F.current_timestamp()
+        files.make_folder(spark, folder)
+        reader = spark.readStream.schema(self.log.schema).options(**FILE_STREAM_OPTIONS, recursiveFileLookup=True)
+        requests = reader.parquet(folder).unionByName(sought.withColumn("asked", batch_time), allowMissingColumns=True)
+        state = requests.groupBy(*self.keys).agg(F.max("value").alias("value"), F.max("asked").alias("asked"))
+        answers = state.where((F.col("asked") >= batch_time) & F.isnotnull("value"))
+        return answers.select(F.struct(*self.keys, "value").alias("remembered"))

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,11 +13,19 @@ from threadtone.labelling.sentiment import Scorer
 from threadtone.labelling.subjects import Subjects
 from threadtone.operators.arrays import explode_computed
 from threadtone.operators.records import COMMENT_KEY, POST_KEY, current_comments
+from threadtone.storage.append_tables import Table
 from threadtone.storage.merge_table import MergeTable, add_by_key, replace_by_key
 from threadtone.streaming.batches import evaluated_once
 from threadtone.streaming.job import StreamJob
+from threadtone.streaming.keyed_state import KeyedState
 
 _COUNTS = "comments BIGINT, negative BIGINT, neutral BIGINT, positive BIGINT"
+_CONTRIBUTIONS = Table(
+    "contributions",
+    "comment_id STRING, platform_id INT, "
+    "value STRUCT<run_at TIMESTAMP, seq BIGINT, post_id STRING, sentiment_label STRING, score BIGINT>",
+    "comment_id",
+)
 
 
 def _score_alone(comments: DataFrame, scorer: Scorer) -> DataFrame:
@@ -95,9 +104,9 @@ class NegativeAlerts(StreamJob):
 class PostTallies(StreamJob):
     """Keeps sentiment and score totals per post, and corrects them when a comment is collected again.
 
-    The job remembers what each comment contributes. A newer record books that contribution out and its own in,
-    so a batch never recounts a post. Totals are kept per run as well, because the latest run of a post can drop
-    out when a comment moves to another post.
+    What each comment contributes is keyed state. A newer record books that contribution out and its own in, so a batch
+    never recounts a post. Totals are kept per run as well, because the latest run of a post can drop out when a
+    comment moves to another post.
     """
 
     _MEASURES = ("comments", *SENTIMENTS, "total_score")
@@ -106,42 +115,38 @@ class PostTallies(StreamJob):
     def run(self, records: DataFrame, scorer: Scorer) -> None:
         """Update the posts that a stream of comment records changes."""
 
-        def handle(batch: DataFrame, batch_name: str) -> None:
+        def handle(batch: DataFrame, remembered: DataFrame, batch_name: str) -> None:
             scored = _score_alone(current_comments(batch), scorer)
             arriving = scored.select(*COMMENT_KEY, F.struct(*self._CONTRIBUTION).alias("contribution"))
-            evaluated_once(self._book)(arriving, batch_name)
+            evaluated_once(partial(self._book, remembered.withColumnRenamed("value", "replaced")))(arriving, batch_name)
 
-        self.for_each_batch(records.drop("author", "depth", "parent_id", "created_at"), handle)
+        needed = records.drop("author", "depth", "parent_id", "created_at")
+        self._contributions().run(needed, needed.select(*COMMENT_KEY), handle)
 
     def read(self) -> DataFrame:
         """The totals of every post that has a comment."""
         return self._posts().read()
 
-    def _book(self, arriving: DataFrame, batch_name: str) -> None:
-        contributions = self.merged(
-            "contributions",
-            "comment_id STRING, platform_id INT, "
-            "contribution STRUCT<run_at TIMESTAMP, seq BIGINT, post_id STRING, sentiment_label STRING, score BIGINT>",
-            COMMENT_KEY,
-        )
+    def _contributions(self) -> KeyedState:
+        return KeyedState(self, _CONTRIBUTIONS, COMMENT_KEY)
+
+    def _book(self, known: DataFrame, arriving: DataFrame, batch_name: str) -> None:
         per_run = self.merged(
             "run_tallies",
             f"post_id STRING, platform_id INT, run_at TIMESTAMP, {_COUNTS}, total_score BIGINT",
             [*POST_KEY, "run_at"],
             add_by_key,
         )
-        known = contributions.read(among=arriving.select(*COMMENT_KEY)).withColumnRenamed("contribution", "replaced")
         # Contributions compare by their first fields, which are run and arrival.
         is_newer = F.isnull("replaced") | (F.col("contribution") > F.col("replaced"))
         newer = arriving.join(known, list(COMMENT_KEY), "left").where(is_newer)
 
-        # The contributions go last: until they are stored, a repeated batch works out the same corrections.
         per_run.merge(batch_name, self._corrections(newer))
         changed_posts = per_run.keys_changed_by(batch_name).select(*POST_KEY)
         last_run_at = F.max(F.when(F.col("comments") > 0, F.col("run_at"))).alias("last_run_at")
         totals = [F.sum(name).alias(name) for name in self._MEASURES]
         self._posts().merge(batch_name, per_run.read(among=changed_posts).groupBy(*POST_KEY).agg(*totals, last_run_at))
-        contributions.merge(batch_name, newer)
+        self._contributions().remember(newer.withColumnRenamed("contribution", "value"), batch_name)
 
     @staticmethod
     def _corrections(newer: DataFrame) -> DataFrame:
