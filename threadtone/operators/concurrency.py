@@ -1,15 +1,37 @@
 """Running independent Spark actions side by side, so that one's last tasks do not leave the cluster idle."""
 
 from collections.abc import Callable
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor
+from functools import partial
 from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+# Returns once a step may make its result visible, and raises if it must not.
+Turn = Callable[[], None]
+
+
+def at_once() -> None:
+    """The :data:`Turn` of a step that follows no other."""
+
 
 def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """The results of the steps. If one fails, the others still finish before its error is raised."""
     with ThreadPoolExecutor(len(steps) or 1) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
     return [step.result() for step in running]
+
+
+def run_in_turn(spark: SparkSession, *steps: Callable[[Turn], None]) -> None:
+    """Run steps side by side, but let them take effect in order: a step's turn comes when all before it have ended."""
+
+    def wait_for(earlier: list[Future]) -> None:
+        for step in earlier:
+            step.result()
+
+    running = []
+    with ThreadPoolExecutor(len(steps)) as pool:
+        for step in steps:
+            running.append(pool.submit(inheritable_thread_target(spark)(step), partial(wait_for, running[:])))
+    wait_for(running)

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from threadtone.operators.concurrency import Turn, at_once
 from threadtone.storage import files
 
 ORIGIN = "origin_load"
@@ -112,7 +113,9 @@ class AppendTables:
         """The loads that have added rows to a table."""
         return sorted(self._homes(table))
 
-    def append(self, table: Table, rows: DataFrame, load_id: str, files_per_run: bool = False) -> None:
+    def append(
+        self, table: Table, rows: DataFrame, load_id: str, turn: Turn = at_once, files_per_run: bool = False
+    ) -> None:
         """Add rows in files sorted by the table's key, unless there are none or this load has added its own.
 
         ``files_per_run`` keeps each ``version`` of an unpartitioned table in files of its own.
@@ -124,10 +127,12 @@ class AppendTables:
             rows, folders = rows.withColumn("run", F.unix_micros("version")).hint("rebalance", "run"), ["run"]
         target = f"{self.path(table)}/{_LOAD_PREFIX}{load_id}"
         in_order = rows.sortWithinPartitions(*folders, table.sort_key)
-        if files.write_once(in_order, target, folders, save=partial(self._save, table)):
+        if files.write_once(in_order, target, folders, save=partial(self._save, table), turn=turn):
             self._announce(table)
 
-    def overwrite_runs(self, table: Table, rows: DataFrame, job: str, runs: Collection[int]) -> None:
+    def overwrite_runs(
+        self, table: Table, rows: DataFrame, job: str, runs: Collection[int], turn: Turn = at_once
+    ) -> None:
         """Make ``rows``, which name their ``run``, all that a job has in a table for these runs. Others stay untouched.
 
         This is a dynamic partition overwrite that also empties a run which has no rows left, and that deletes
@@ -136,7 +141,7 @@ class AppendTables:
         run_loads = filter(None, map(RunLoad.parse, self._homes(table)))
         stored = {load.run: load.revision for load in run_loads if load.job == job}
         targets = {run: _LOAD_PREFIX + RunLoad(job, run, stored.get(run, 0) + 1).load_id for run in runs}
-        self._write_partitions(table, table.conform(rows, RUN), RUN, targets, stored.keys())
+        self._write_partitions(table, table.conform(rows, RUN), RUN, targets, stored.keys(), turn)
         self.rewrite(table, [], lambda kept: kept)
 
     def read(self, table: Table, load_ids: Collection[str] | None = None) -> DataFrame:
@@ -199,7 +204,13 @@ class AppendTables:
         return f"{self.folder}/retired"
 
     def _write_partitions(
-        self, table: Table, rows: DataFrame, column: str, targets: Mapping, even_if_empty: Collection
+        self,
+        table: Table,
+        rows: DataFrame,
+        column: str,
+        targets: Mapping,
+        even_if_empty: Collection,
+        turn: Turn = at_once,
     ) -> None:
         """Write the rows of each value of a column to the folder that ``targets`` names for it."""
         folders = [column, *table.partition_by]
@@ -207,6 +218,7 @@ class AppendTables:
         with files.hidden_beside(self.spark, f"{self.path(table)}/{_LOAD_PREFIX}") as attempt:
             self._save(table, in_order, attempt, folders)
             written = set(files.list_names(self.spark, attempt))
+            turn()
             for value, target in targets.items():
                 partition = f"{column}={value}"
                 if partition not in written and value in even_if_empty:

@@ -6,6 +6,8 @@ from contextlib import closing, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from threadtone.operators.concurrency import Turn, at_once
+
 # A Parquet file without rows holds only its schema.
 _MAX_BYTES_WITHOUT_ROWS = 4096
 
@@ -146,12 +148,13 @@ def write_once(
     notes: Mapping[str, str] | None = None,
     even_if_empty: bool = False,
     save: Saver = save_parquet,
+    turn: Turn = at_once,
 ) -> bool:
     """Write a Parquet folder unless it exists or there are no rows, and say whether it exists afterwards.
 
-    The rows go to a hidden folder that is renamed when it is complete. Readers therefore never see a part of
-    them, and a job that is run again after a stop skips what it had finished. ``notes`` are small text files
-    that appear together with the rows.
+    The rows go to a hidden folder that is renamed when it is complete and its ``turn`` has come. Readers therefore
+    never see a part of them, and a job that is run again after a stop skips what it had finished. ``notes`` are small
+    text files that appear together with the rows.
     """
     spark = rows.sparkSession
     if exists(spark, folder):
@@ -163,5 +166,6 @@ def write_once(
             return False
         for name, text in (notes or {}).items():
             write_text(spark, f"{attempt}/{name}", text)
+        turn()
         rename(spark, attempt, folder)
         return True

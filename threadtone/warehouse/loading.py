@@ -4,9 +4,12 @@ Every function can be repeated with the same load after a stop. A load that appe
 the stopped attempt had not reached; one that replaces runs replaces them again.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from threadtone.operators.concurrency import Turn, run_in_turn
 from threadtone.operators.records import distinct_records, with_labels
 from threadtone.operators.semi_joins import narrowed_to
 from threadtone.storage.append_tables import Table
@@ -25,11 +28,11 @@ _SIGHTING = ["comment_id", "platform_id", "run_at", "seq"]
 Load = str | Replacement
 
 
-def _store(warehouse: StarStore, table: Table, sightings: DataFrame, load: Load) -> None:
+def _store(warehouse: StarStore, table: Table, sightings: DataFrame, load: Load, turn: Turn) -> None:
     if isinstance(load, Replacement):
-        warehouse.replace_runs(table, sightings, load.job, load.runs)
+        warehouse.replace_runs(table, sightings, load, turn)
     else:
-        warehouse.append(table, sightings, load)
+        warehouse.append(table, sightings, load, turn)
 
 
 def _changes_nothing(warehouse: StarStore, table: Table, records: DataFrame, load: Load) -> bool:
@@ -37,10 +40,10 @@ def _changes_nothing(warehouse: StarStore, table: Table, records: DataFrame, loa
     return not may_retract and records.isEmpty()
 
 
-def _append_new_times(warehouse: StarStore, records: DataFrame, load_id: str) -> None:
+def _append_new_times(warehouse: StarStore, records: DataFrame, load_id: str, turn: Turn) -> None:
     seconds = rows.time_rows(records)
     stored = narrowed_to(warehouse.read(TIME_DIM), seconds, "time_id")
-    warehouse.append(TIME_DIM, seconds.join(stored, "time_id", "left_anti"), load_id)
+    warehouse.append(TIME_DIM, seconds.join(stored, "time_id", "left_anti"), load_id, turn)
 
 
 def append_posts(warehouse: StarStore, posts: DataFrame, load: Load) -> None:
@@ -49,25 +52,31 @@ def append_posts(warehouse: StarStore, posts: DataFrame, load: Load) -> None:
     if _changes_nothing(warehouse, POST_DIM, posts, load):
         return
     warehouse.create_tables()
-    _store(warehouse, POST_DIM, rows.post_rows(posts), load)
-    _append_new_times(warehouse, posts, f"{load}-posts")
+    run_in_turn(
+        warehouse.spark,
+        partial(_store, warehouse, POST_DIM, rows.post_rows(posts), load),
+        partial(_append_new_times, warehouse, posts, f"{load}-posts"),
+    )
 
 
 def append_comments(warehouse: StarStore, comments: DataFrame, load: Load) -> None:
     """Add labelled comment records to their four tables. They are read once per table, so materialize them first.
 
-    A user who returns gets a row with the same id and a fresh version. The fact goes last, so that every new fact that
-    a reader sees has its dimension rows.
+    A user who returns gets a row with the same id and a fresh version. The tables are written side by side but
+    appear in order, the fact last, so that every new fact that a reader sees has its dimension rows.
     """
     comments = without_purged(warehouse, comments)
     if _changes_nothing(warehouse, COMMENT_DIM, comments, load):
         return
     warehouse.create_tables()
     user_ids = UserIds.assign(rows.user_rows(comments), warehouse.read(USER_DIM))
-    _store(warehouse, COMMENT_DIM, user_ids.correct(rows.comment_rows(comments)), load)
-    _append_new_times(warehouse, comments, f"{load}-comments")
-    warehouse.append(USER_DIM, user_ids.users.where("is_new OR has_returned"), str(load))
-    _store(warehouse, SENTIMENT_FACT, rows.fact_rows(comments), load)
+    run_in_turn(
+        warehouse.spark,
+        partial(_store, warehouse, COMMENT_DIM, user_ids.correct(rows.comment_rows(comments)), load),
+        partial(_append_new_times, warehouse, comments, f"{load}-comments"),
+        partial(warehouse.append, USER_DIM, user_ids.users.where("is_new OR has_returned"), str(load)),
+        partial(_store, warehouse, SENTIMENT_FACT, rows.fact_rows(comments), load),
+    )
 
 
 def load_post_records(warehouse: Warehouse, records: DataFrame, load_id: str) -> None:

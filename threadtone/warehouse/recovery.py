@@ -1,6 +1,5 @@
 """Loading comment records run by run, and a drill that proves that such a load survives a stop."""
 
-from collections.abc import Collection
 from contextlib import suppress
 from dataclasses import dataclass
 from functools import reduce
@@ -8,12 +7,13 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from threadtone.operators.concurrency import Turn, at_once
 from threadtone.operators.joins import lookup
 from threadtone.operators.records import distinct_records, with_labels
 from threadtone.storage.append_tables import Table
 from threadtone.warehouse.ledger import RUN_KEY, RunLedger
 from threadtone.warehouse.loading import load_comment_records
-from threadtone.warehouse.runs import RunJob
+from threadtone.warehouse.runs import Replacement
 from threadtone.warehouse.schema import COMMENT_DIM, SENTIMENT_FACT, TIME_DIM, USER_DIM
 from threadtone.warehouse.store import Warehouse
 
@@ -30,15 +30,17 @@ class StoppingWarehouse(Warehouse):
 
     stop_before: Table
 
-    def append(self, table: Table, rows: DataFrame, load_id: str, files_per_run: bool = False) -> None:
+    def append(
+        self, table: Table, rows: DataFrame, load_id: str, turn: Turn = at_once, files_per_run: bool = False
+    ) -> None:
         """Append as usual, or raise :class:`LoadStopped`."""
         self._stop_at(table)
-        super().append(table, rows, load_id, files_per_run)
+        super().append(table, rows, load_id, turn, files_per_run)
 
-    def replace_runs(self, table: Table, rows: DataFrame, job: RunJob, runs: Collection[int]) -> None:
+    def replace_runs(self, table: Table, rows: DataFrame, load: Replacement, turn: Turn = at_once) -> None:
         """Replace as usual, or raise :class:`LoadStopped`."""
         self._stop_at(table)
-        super().replace_runs(table, rows, job, runs)
+        super().replace_runs(table, rows, load, turn)
 
     def _stop_at(self, table: Table) -> None:
         if table == self.stop_before:

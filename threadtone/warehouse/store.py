@@ -1,16 +1,16 @@
 """What loads need of a star schema, and the star schema in a folder."""
 
-from collections.abc import Collection
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from threadtone.operators.concurrency import Turn, at_once
 from threadtone.storage import files
 from threadtone.storage.append_tables import RUN, AppendTables, Table
 from threadtone.storage.scratch import new_output_folder
 from threadtone.warehouse.rows import platform_rows, sentiment_id
-from threadtone.warehouse.runs import RunJob
+from threadtone.warehouse.runs import Replacement
 from threadtone.warehouse.schema import COMMENT_DIM, PLATFORM_DIM, SENTIMENT_FACT, STAR_SCHEMA, USER_DIM
 
 
@@ -28,11 +28,11 @@ class StarStore(Protocol):
     def read(self, table: Table) -> DataFrame:
         """The rows of a table; none if it does not exist yet."""
 
-    def append(self, table: Table, rows: DataFrame, load_id: str) -> None:
-        """Add rows, unless this load has added its own."""
+    def append(self, table: Table, rows: DataFrame, load_id: str, turn: Turn = at_once) -> None:
+        """Add rows, unless this load has added its own. None of them appears before its ``turn``."""
 
-    def replace_runs(self, table: Table, rows: DataFrame, job: RunJob, runs: Collection[int]) -> None:
-        """Make the rows all that a job has in a table for these runs."""
+    def replace_runs(self, table: Table, rows: DataFrame, load: Replacement, turn: Turn = at_once) -> None:
+        """Make the rows all that a job has in a table for some runs."""
 
 
 class Warehouse(AppendTables):
@@ -53,11 +53,12 @@ class Warehouse(AppendTables):
         """Whether any load has written to a table."""
         return bool(self.load_ids(table))
 
-    def replace_runs(self, table: Table, rows: DataFrame, job: RunJob, runs: Collection[int]) -> None:
-        """Make the rows all that a job has in a table for these runs."""
+    def replace_runs(self, table: Table, rows: DataFrame, load: Replacement, turn: Turn = at_once) -> None:
+        """Make the rows all that a job has in a table for some runs."""
+        job = load.job
         if any(load_id.startswith(f"{job.name}-") for load_id in self.load_ids(table)):
             raise ValueError(f"{self.path(table)} has loads of {job.name} that are not split by run; use a new folder")
-        self.overwrite_runs(table, rows.withColumn(RUN, job.run_of_rows()), job.name, runs)
+        self.overwrite_runs(table, rows.withColumn(RUN, job.run_of_rows()), job.name, load.runs, turn)
 
     def keyed_comments(self) -> DataFrame:
         """``comment_dim`` with the ``sentiment_id`` of each row's fact."""
