@@ -183,7 +183,7 @@ class AppendTables:
             files.write_once(in_order, target, table.partition_by, notes, True, partial(self._save, table))
         self._announce(table)
         for name in set(files.list_names(self.spark, self.path(table))) - set(self.folders(table)):
-            files.rename(self.spark, f"{self.path(table)}/{name}", f"{self.retired_folder}/{table.name}/{name}")
+            self._retire(f"{table.name}/{name}")
 
     def edit(self, table: Table, load_ids: Collection[str], change: Callable[[DataFrame], DataFrame]) -> None:
         """Like :meth:`rewrite`, but a run that has a folder of its own keeps one, so it stays cheap to replace."""
@@ -203,6 +203,14 @@ class AppendTables:
         """Where the files lie that rewrites have replaced."""
         return f"{self.folder}/retired"
 
+    def _retire(self, folder: str) -> None:
+        try:
+            files.rename(self.spark, f"{self.folder}/{folder}", f"{self.retired_folder}/{folder}")
+        except OSError:
+            # Another job that loads the same table may have been quicker.
+            if files.exists(self.spark, f"{self.folder}/{folder}"):
+                raise
+
     def _write_partitions(
         self,
         table: Table,
