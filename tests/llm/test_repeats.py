@@ -79,11 +79,31 @@ def test_what_is_left_is_valid_text_and_blank_documents_go(spark):
     )
 
 
-def test_the_query_summarises_the_removal(spark, sample_dir, sample_rows):
-    wanted = Counter(
-        (doc_id, len(text.encode()), len(text.encode()) - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
-        for (_, text), (doc_id, spans, kept) in zip(sample_rows, _brute_force(sample_rows, 400))
-    )
+def _long_passages(texts: list[bytes]) -> list[list[tuple[int, int]]]:
+    """Per text, the runs of repeated 101-byte windows of 400 bytes or 51 whole words, joined where they touch."""
+    windows = [[hash(text[start : start + 101]) for start in range(len(text) - 100)] for text in texts]
+    seen, results = Counter(window for own in windows for window in own), []
+    letters, marks = rb"[0-9A-Za-z\x80-\xFF]*", rb"[^\s0-9A-Za-z\x80-\xFF]*"
+    for text, own in zip(texts, windows):
+        covered = bytearray(len(text))
+        for run in re.finditer(b"\x01+", bytes(seen[window] > 1 for window in own)):
+            start, end = run.start(), run.end() + 100
+            inner = (b" " + text + b" ")[start : end + 2]
+            for _ in "both", "ends":
+                inner = inner[re.match(letters + marks, inner).end() :][::-1]
+            if end - start >= 400 or len(inner.split()) > 50:
+                covered[start:end] = b"\x01" * (end - start)
+        results.append([match.span() for match in re.finditer(b"\x01+", covered)])
+    return results
+
+
+def test_the_query_summarises_the_removal_by_bytes_and_by_words(spark, sample_dir, sample_rows):
+    texts, wanted = [text.encode() for _, text in sample_rows], Counter()
+    for text, (doc_id, spans, kept), passages in zip(texts, _brute_force(sample_rows, 400), _long_passages(texts)):
+        edges = [0, *(edge for span in passages for edge in span), len(text)]
+        clean = "".join(text[start:end].decode(errors="ignore") for start, end in zip(edges[::2], edges[1::2]))
+        by_bytes = len(text), len(text) - len(kept), len(spans), hashlib.sha256(kept).hexdigest()
+        wanted[doc_id, *by_bytes, len(passages), sum(end - start for start, end in passages), clean] += 1
     assert bag(queries.repeated_passages(spark, sample_dir)) == wanted
 
 

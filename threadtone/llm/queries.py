@@ -40,13 +40,28 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Remove every passage of 400 bytes or more that occurs twice."""
-    return repeats.remove_repeats(read_documents(spark, data_dir).select("doc_id", whole_text())).selectExpr(
+    """Remove every passage that occurs twice, by two rules.
+
+    The columns up to ``kept_sha256`` go by passages of 400 bytes or more. Fifty short words are fewer bytes than that,
+    so ``n_passages``, ``n_passage_bytes`` and ``clean_text`` also take in every passage of over 50 words.
+    """
+
+    def bytes_in(spans: Column) -> Column:
+        return F.aggregate(spans, F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
+
+    docs = read_documents(spark, data_dir).select("doc_id", whole_text())
+    by_bytes = repeats.find_repeats(docs, PASSAGE_BYTES)
+    by_words = repeats.find_repeats(docs, PASSAGE_BYTES, min_words=PASSAGE_WORDS).toDF("key", "passages")
+    spans, passages = (F.coalesce(name, F.array()) for name in ("repeats", "passages"))
+    return attach(docs, by_words.join(by_bytes, "key", "left")).select(
         "doc_id",
-        "bigint(octet_length(text)) AS n_bytes",
-        "aggregate(repeats, 0L, (total, span) -> total + span.end - span.start) AS n_removed",
-        "bigint(size(repeats)) AS n_spans",
-        "sha2(kept_bytes, 256) AS kept_sha256",
+        F.octet_length("text").cast("long").alias("n_bytes"),
+        bytes_in(spans).alias("n_removed"),
+        F.size(spans).cast("long").alias("n_spans"),
+        F.sha2(repeats.without_spans(spans)[0], 256).alias("kept_sha256"),
+        F.size(passages).cast("long").alias("n_passages"),
+        bytes_in(passages).alias("n_passage_bytes"),
+        repeats.without_spans(passages)[1].alias("clean_text"),
     )
 
 

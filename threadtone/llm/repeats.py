@@ -238,6 +238,14 @@ def _cut_out(texts: pa.Array, repeats: pa.Array) -> pa.Array:
     return pa.StructArray.from_arrays(fields, ["bytes", "text"])
 
 
+def without_spans(spans: Column) -> tuple[Column, Column]:
+    """What is left of a row's ``text`` without these ranges of its bytes, as bytes and as valid text."""
+    is_cut = F.size(spans) > 0
+    rest = F.arrow_udf(_cut_out, "bytes BINARY, text STRING")(F.when(is_cut, whole_text()).otherwise(""), spans)
+    kept_bytes = F.when(is_cut, rest["bytes"]).otherwise(whole_text().cast("binary"))
+    return kept_bytes, F.when(is_cut, rest["text"]).otherwise(F.col("text"))
+
+
 def remove_repeats(
     docs: DataFrame, min_bytes: int = 400, bucket_bytes: int = BUCKET_BYTES, min_words: int | None = None
 ) -> DataFrame:
@@ -245,22 +253,17 @@ def remove_repeats(
 
     A byte goes if it lies in a string of ``min_bytes`` bytes of UTF-8 that also starts anywhere else, in any document
     or the same one. Every occurrence goes, so repeated rows remove each other. Null, empty and shorter texts lose
-    nothing. ``kept_text`` also lacks what is left of a character that a range cuts through.
+    nothing, very long ones are searched whole, and an empty table stays empty. ``kept_text`` also lacks what is left of
+    a character that a range cuts through.
 
     With ``min_words``, a repeated passage of that many words goes too, however few its bytes. A span is then cut if
     it has enough words or bytes and every ``2 * min_words - 1`` bytes of it occur twice. Repeats that overlap by
     nearly that much therefore count as one passage; those that only touch do not.
     """
     rows = attach(docs, find_repeats(docs, min_bytes, bucket_bytes, min_words))
-    repeats, is_cut = F.coalesce("repeats", F.array()), F.isnotnull("repeats")
-    rest = F.arrow_udf(_cut_out, "bytes BINARY, text STRING")(F.when(is_cut, whole_text()).otherwise(""), repeats)
-    return rows.withColumns(
-        {
-            "repeats": repeats,
-            "kept_bytes": F.when(is_cut, rest["bytes"]).otherwise(whole_text().cast("binary")),
-            "kept_text": F.when(is_cut, rest["text"]).otherwise(F.col("text")),
-        }
-    )
+    repeats = F.coalesce("repeats", F.array())
+    kept_bytes, kept_text = without_spans(repeats)
+    return rows.withColumns({"repeats": repeats, "kept_bytes": kept_bytes, "kept_text": kept_text})
 
 
 def drop_repeats(docs: DataFrame, min_bytes: int = 400, min_words: int | None = None) -> DataFrame:
