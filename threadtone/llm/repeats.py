@@ -131,17 +131,20 @@ class _Search:
     def _stretches(self, pieces: DataFrame, seed_length: int) -> DataFrame:
         """The parts of the pieces whose seeds occur more than once, each with its ``bucket`` and ``offset``."""
         finder = partial(SeedFinder, self.window, seed_length)
-        seeded = self.workspace.store(map_texts(spread(pieces), finder, SeedFinder.RUNS, "bytes"))
-        runs = seeded.select("piece", "copies", F.inline("runs"))
+        seeded = map_texts(spread(pieces), finder, SeedFinder.RUNS, "bytes")
+        # A piece has many runs, so these travel with a number in place of its key.
+        seeded = self.workspace.store(seeded.withColumn("number", F.monotonically_increasing_id()))
+        runs = seeded.select("number", "copies", F.inline("runs"))
         may_share = (F.count("*") <= _FEW_RUNS) & F.lit(seed_length < self.window)
         seeds = runs.groupBy("seed").agg(
             F.sum(F.col("copies") * F.col("occurrences")).alias("occurrences"),
-            F.when(may_share, F.min(F.hash("piece"))).otherwise(F.col("seed")).alias("bucket"),
+            F.when(may_share, F.min(F.hash("number"))).otherwise(F.col("seed")).alias("bucket"),
         )
         shared = self.workspace.store(seeds.where(F.col("occurrences") > 1).select("seed", "bucket"))
-        routed = lookup(runs, shared, ["seed"], "inner", salt_by="piece").groupBy("piece")
+        routed = lookup(runs, shared, ["seed"], "inner", salt_by="number").groupBy("number")
         routed = routed.agg(F.sort_array(F.collect_set(F.struct("start", "end", "bucket"))).alias("runs"))
-        routed = routed.select("piece", _joined_up("runs", "bucket").alias("runs"))
+        routed = routed.withColumn("runs", _joined_up("runs", "bucket"))
+        routed = routed.join(seeded.select("number", "piece"), "number").select("piece", "runs")
         inputs = [seeded, shared]
         if self.window < _SHORT_WINDOW:
             routed = self.workspace.store(routed)
