@@ -9,6 +9,7 @@ from itertools import combinations
 import pytest
 
 from tests.llm.corpora import bag, documents, prose
+from threadtone.llm import metric_join
 from threadtone.llm.metric_join import MetricJoin
 from threadtone.llm.near_duplicates import group_near_duplicates
 from threadtone.storage.scratch import Workspace
@@ -83,6 +84,39 @@ def test_regions_and_tiles_lose_no_pair_and_meet_none_twice(spark, count_links):
         assert degrees == Counter(end for link in links for end in link)
 
 
+def _template_pages(count: int, changes: range) -> list[str]:
+    """Pages of 250 words that are all the same but for a few words of their own."""
+    draw, template, pages = random.Random(count), [f"w{number}" for number in range(250)], []
+    for page in range(count):
+        places = draw.sample(range(2, 248, 3), draw.choice(changes))
+        pages.append(" ".join(f"page{page}" if at in places else word for at, word in enumerate(template)))
+    return pages
+
+
+def test_pages_of_one_template_are_not_all_compared_with_each_other(spark, monkeypatch):
+    intersect, compared = metric_join._intersections, spark.sparkContext.accumulator(0)
+
+    def count_and_intersect(left, right, same):
+        compared.add(len(left) * len(right))
+        return intersect(left, right, same)
+
+    monkeypatch.setattr(metric_join, "_intersections", count_and_intersect)
+    pages = _template_pages(20_000, range(5, 6))
+    rows = list(enumerate([*pages, f"{pages[7]} again"]))
+    groups = group_near_duplicates(documents(spark, rows), words=3, threshold=0.9)
+    assert list(bag(groups.where("doc_id != component_id"), "doc_id", "component_id")) == [(len(pages), 7)]
+    assert 0 < compared.value < 20 * len(pages)
+
+
+def test_template_pages_and_regions_of_deeper_levels_lose_no_link(spark, monkeypatch):
+    measure, levels = MetricJoin._measure, []
+    monkeypatch.setattr(MetricJoin, "_measure", lambda *given: levels.append(given[-1]) or measure(*given))
+    sliding = [" ".join(f"s{number}" for number in range(start, start + 200)) for start in range(0, 800, 3)]
+    rows = list(enumerate(sliding + _template_pages(300, range(1, 8))))
+    found = group_near_duplicates(documents(spark, rows), words=3, threshold=0.9, count_links=True)
+    assert bag(found) == Counter(_brute_force(rows, 3, 90)) and max(levels) >= 1
+
+
 def test_a_threshold_of_zero_is_refused(spark):
     with pytest.raises(ValueError, match="threshold"):
         group_near_duplicates(documents(spark, []), threshold=0)

@@ -7,7 +7,8 @@ visits that cell too. Cells are the regions of the next level. A region that is
 is joined in tiles of bounded size.
 
 Two members whose ``settled`` masks share a bit are not compared. A bit says that both visit the cell, and so meet
-elsewhere, or that both link to the same pivot, and so are connected already.
+elsewhere; that both link to the same pivot, and so are connected already; or that both have too many shingles which
+no other member has, as the pages of one template do.
 """
 
 from dataclasses import dataclass
@@ -26,7 +27,8 @@ from threadtone.storage.scratch import Workspace
 
 _PIVOTS = 4
 _FAR = 0.5
-_LEVELS = 63 // (_PIVOTS + 1)
+_OWN_WORDING_BIT = 62
+_LEVELS = _OWN_WORDING_BIT // (_PIVOTS + 1)
 _MAX_WORK_LEFT = 0.75
 _SHINGLES_PER_TILE_SIDE = 1 << 19
 _SHINGLES_PER_PRODUCT = 4096
@@ -120,7 +122,7 @@ class MetricJoin:
         )
 
     def _divide(self, measured: DataFrame, level: int) -> DataFrame:
-        """The members of the next level's regions, and whether their region ``is_leaf``."""
+        """The members of the next level's regions, and whether their region ``is_large`` and ``is_leaf``."""
         rest = measured.where("cells IS NOT NULL")
         sizes = ", ".join(f"count_if(array_contains(cells, {cell}))" for cell in range(_PIVOTS + 1))
         work = f"aggregate(array({sizes}), 0D, (total, size) -> total + pow(size, 2))"
@@ -135,9 +137,27 @@ class MetricJoin:
             "copies",
             f"settled | if(cell = home, 0L, 1L << {level * (_PIVOTS + 1)}) AS settled",
             "shingles",
-            f"NOT divides OR sizes[cell] <= {self.leaf_size} OR {level + 1 == _LEVELS} AS is_leaf",
+            f"if(divides, sizes[cell], array_max(sizes)) > {self.leaf_size} AS is_large",
+            f"NOT divides OR NOT is_large OR {level + 1 == _LEVELS} AS is_leaf",
         )
 
+    def _settle_own_wording(self, members: DataFrame) -> DataFrame:
+        """Apply the prefix filter to the rarest shingles, those that only one member of a region has.
+
+        Two sets that are similar by ``t`` share ``2t / (1 + t)`` of their mean size, so one of them shares at least
+        that much of its own. Members that share less with their whole region need not meet each other, and one that
+        shares less than ``t`` meets nobody.
+        """
+        similar, whole = self.threshold.as_integer_ratio()
+        holders = members.selectExpr("explode(shingles) AS shingle", "region", "node").groupBy("shingle", "region")
+        unique = holders.agg(F.count("*").alias("holders"), F.max("node").alias("node")).where("holders = 1")
+        size = F.size("shingles").cast("long")
+        shared = size - F.coalesce("count", F.lit(0))
+        bit = F.when(shared * (whole + similar) < 2 * similar * size, 1 << _OWN_WORDING_BIT).otherwise(0)
+        counted = members.join(unique.groupBy("node", "region").count(), ["node", "region"], "left")
+        left = counted.where(shared * whole >= similar * size)
+        return left.withColumn("settled", F.col("settled").bitwiseOR(bit)).select(members.columns)
+
     def _join_leaves(self, members: DataFrame) -> DataFrame:
         """Cut the members of each region and mask into slices, and join each slice with those that it may meet."""
         slices = f"greatest(count(*) / {self.tile_size}, sum(size(shingles)) / {_SHINGLES_PER_TILE_SIDE})"
@@ -176,4 +196,7 @@ class MetricJoin:
             members = divided.where("NOT is_leaf")
             if members.isEmpty():
                 break
-        return workspace.store(reduce(DataFrame.union, edges, self._join_leaves(reduce(DataFrame.union, leaves))))
+        members = reduce(DataFrame.union, leaves)
+        if not (crowded := members.where("is_large")).isEmpty():
+            members = members.where("NOT is_large").union(workspace.store(self._settle_own_wording(crowded)))
+        return workspace.store(reduce(DataFrame.union, edges, self._join_leaves(members)))
