@@ -80,7 +80,7 @@ def database_star_append(spark: SparkSession, data_dir: str, database: Database
 
 def catalog_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the star schema into catalog tables in two steps, and let another session read them by name after each."""
-    database, buckets = f"star_{uuid.uuid4().hex}", int(spark.conf.get("spark.sql.shuffle.partitions"))
+    database, buckets = f"star_{uuid.uuid4().hex}", spark.sparkContext.defaultParallelism
     warehouse = CatalogWarehouse(spark, new_output_folder(spark, "warehouse"), database, buckets)
     posts, records, labels = read_tables(spark, data_dir, "post_records", "comment_records", "comment_labels")
     reader, seen, is_early = spark.newSession(), new_output_folder(spark, "seen"), F.col("run_at") < SECOND_LOAD_START
