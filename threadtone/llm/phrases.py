@@ -28,6 +28,8 @@ BLOCK_BYTES = 4 << 20
 
 _WORD_BLOCKS = "occurrences BINARY, groups ARRAY<STRUCT<lang STRING, word STRING, count BIGINT>>"
 _PHRASE_BLOCKS = "occurrences BINARY, groups ARRAY<STRUCT<prefix BIGINT, suffix BIGINT, count BIGINT>>"
+# With a row group per block, tasks hold one block at a time when they write and read, however large their files are.
+_BLOCK_FILES = {"compression": "zstd", "parquet.block.row.count.limit": "1"}
 # A language's phrases are ranked in this many slices first, so that no task sorts them all.
 _RANKING_SLICES = 1024
 
@@ -91,7 +93,7 @@ class _Miner:
 
     def persist(self, blocks: DataFrame) -> DataFrame:
         """The relation as a table, which also fixes the number of each ``block``."""
-        return self.workspace.store(blocks.withColumn("block", F.monotonically_increasing_id()), compression="zstd")
+        return self.workspace.store(blocks.withColumn("block", F.monotonically_increasing_id()), **_BLOCK_FILES)
 
     def count(self, blocks: DataFrame) -> DataFrame:
         """The groups that are frequent in all blocks together, each with its ``count`` and a new ``id``."""

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadtone.llm import bpe, licences, near_duplicates, packing, phrases, quality, repeats, secrets, sharding
-from threadtone.llm.documents import attach, read_documents, read_trusted_ids, whole_text
+from threadtone.llm.documents import read_documents, read_trusted_ids, whole_text
 from threadtone.llm.token_counts import count_tokens
 from threadtone.llm.token_store import TokenStore
 from threadtone.llm.vocabularies import BYTE_LEVEL_JSON, BYTE_LEVEL_RANKS, PIECE_MODEL, WORD_END_JSON, load_vocabulary
@@ -50,10 +50,9 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.aggregate(spans, F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
 
     docs = read_documents(spark, data_dir).select("doc_id", whole_text())
-    by_bytes = repeats.find_repeats(docs, PASSAGE_BYTES)
-    by_words = repeats.find_repeats(docs, PASSAGE_BYTES, min_words=PASSAGE_WORDS).toDF("key", "passages")
-    spans, passages = (F.coalesce(name, F.array()) for name in ("repeats", "passages"))
-    return attach(docs, by_words.join(by_bytes, "key", "left")).select(
+    rules = {"by_bytes": repeats.Passage(PASSAGE_BYTES), "by_words": repeats.Passage(PASSAGE_BYTES, PASSAGE_WORDS)}
+    spans, passages = map(F.col, rules)
+    return repeats.with_repeats(docs, rules).select(
         "doc_id",
         F.octet_length("text").cast("long").alias("n_bytes"),
         bytes_in(spans).alias("n_removed"),

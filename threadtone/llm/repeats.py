@@ -9,9 +9,9 @@ large for a task is sorted in slices, and one occurrence of each window of each
 seed. Seeds only decide where suffixes meet, never what is removed.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 from itertools import groupby
 from operator import attrgetter
 from typing import NamedTuple
@@ -98,7 +98,7 @@ def _whole_buckets(batches: Batches) -> Iterator[list[_Stretch]]:
 
 def _as_ranges(flags: np.ndarray, offsets: np.ndarray) -> pa.ListArray:
     """Per stretch, the runs of its flagged bytes. Its last byte starts no window, so no run goes on into the next."""
-    starts, ends = np.flatnonzero(np.diff(flags[: offsets[-1]], prepend=False)).reshape(-1, 2).T
+    starts, ends = np.flatnonzero(np.diff(flags, prepend=False)).reshape(-1, 2).T
     per_stretch = np.searchsorted(starts, offsets)
     origins = offsets[owners(per_stretch)]
     ranges = pa.StructArray.from_arrays([starts - origins, ends - origins], ["start", "end"])
@@ -108,14 +108,15 @@ def _as_ranges(flags: np.ndarray, offsets: np.ndarray) -> pa.ListArray:
 def _compare_suffixes(batches: Batches, window: int) -> Batches:
     """For each distinct stretch, the ranges of its ``repeated`` windows and of those that occur ``first`` in it.
 
-    A second copy of a stretch stands for all further ones. Only stretches of sliced buckets keep their ``bytes``.
+    A stretch with copies is sorted once; all its windows repeat. Only those of sliced buckets keep their ``bytes``.
     """
     for rows in _whole_buckets(batches):
-        stretches = [row.bytes for row in rows] + [row.bytes for row in rows if row.copies > 1]
+        stretches = [row.bytes for row in rows]
         offsets = offsets_of(list(map(len, stretches)))
         is_start = np.repeat(offsets[1:], np.diff(offsets)) - np.arange(offsets[-1]) >= window
-        flags = compare_windows(np.frombuffer(b"".join(stretches), np.uint8), is_start, window)
-        ranges = [_as_ranges(own, offsets[: len(rows) + 1]) for own in flags]
+        is_repeated, is_first = compare_windows(np.frombuffer(b"".join(stretches), np.uint8), is_start, window)
+        is_repeated |= is_start & np.repeat([row.copies > 1 for row in rows], np.diff(offsets))
+        ranges = [_as_ranges(flags, offsets) for flags in (is_repeated, is_first)]
         kept = pa.array([row.bytes if row.is_sliced else None for row in rows], pa.binary())
         yield pa.record_batch([[row.digest for row in rows], kept, *ranges], ["digest", "bytes", "repeated", "first"])
 
@@ -194,40 +195,57 @@ def _count_words(padded: Column, span: Column) -> Column:
     return F.regexp_count(F.regexp_replace(around, rf"\A{_LETTERS}{_MARKS}|{_MARKS}{_LETTERS}\z", ""), F.lit(_WORD))
 
 
-def _long_spans(docs: DataFrame, spans: DataFrame, min_bytes: int, min_words: int) -> DataFrame:
-    """Of each ``key``, the ``ranges`` that hold enough bytes or enough words. Keys without any are left out."""
+@dataclass(frozen=True)
+class Passage:
+    """What counts as a passage: ``min_bytes`` bytes or, if given, ``min_words`` words however few their bytes."""
 
-    def long_ones(padded: Column) -> Column:
-        def is_long(span: Column) -> Column:
-            return (span["end"] - span["start"] >= min_bytes) | (_count_words(padded, span) >= min_words)
+    min_bytes: int = 400
+    min_words: int | None = None
 
-        return F.filter("ranges", is_long)
+    def __post_init__(self) -> None:
+        if self.min_words is not None and self.min_words < 2:
+            raise ValueError("min_words must be at least 2")
 
-    located = lookup(docs.select(row_key(), whole_text()), spans, ["key"], "inner")
-    padded = F.concat(F.lit(" "), "text", F.lit(" ")).cast("binary")
-    return located.select("key", let(padded, long_ones).alias("ranges")).where(F.size("ranges") > 0).distinct()
+    @property
+    def window(self) -> int:
+        """The bytes that every passage has. Even words of one byte each fill them, with the spaces in between."""
+        return min(self.min_bytes, 2 * self.min_words - 1) if self.min_words else self.min_bytes
 
+    def among(self, spans: Column) -> Column:
+        """Those of some ranges of a row's ``text``, none shorter than the window, that hold enough bytes or words."""
 
-def find_repeats(
-    docs: DataFrame, min_bytes: int = 400, bucket_bytes: int = BUCKET_BYTES, min_words: int | None = None
-) -> DataFrame:
-    """The ``key`` of each document that has repeated passages, and as ``repeats`` their maximal ranges of bytes.
+        def long_ones(padded: Column) -> Column:
+            def is_long(span: Column) -> Column:
+                return (span["end"] - span["start"] >= self.min_bytes) | (_count_words(padded, span) >= self.min_words)
+
+            return F.filter(spans, is_long)
+
+        if self.window == self.min_bytes:
+            return spans
+        return F.when(spans.isNotNull(), let(F.concat(F.lit(" "), whole_text(), F.lit(" ")).cast("binary"), long_ones))
+
+
+def find_repeats(docs: DataFrame, min_bytes: int = 400, bucket_bytes: int = BUCKET_BYTES) -> DataFrame:
+    """Each ``key`` that has repeated strings of ``min_bytes``, with the ``ranges`` that each run of them covers.
 
     ``bucket_bytes`` bounds what one task must sort at once, and has no effect on the result.
     """
     if not 2 <= min_bytes <= _WINDOWS_PER_PIECE:
         raise ValueError(f"min_bytes must be from 2 to {_WINDOWS_PER_PIECE}")
-    if min_words is not None and min_words < 2:
-        raise ValueError("min_words must be at least 2")
-    # Even words of one byte each fill this window, with the spaces between them.
-    window = min(min_bytes, 2 * min_words - 1) if min_words else min_bytes
     with Workspace(docs.sparkSession) as workspace:
-        windows = _Search(workspace, window, bucket_bytes).repeated_windows(_pieces(docs, window), window // 2)
-        covered = F.transform("ranges", lambda starts: starts.withField("end", starts["end"] + window - 1))
-        spans = windows.withColumn("ranges", covered)
-        if window < min_bytes:
-            spans = _long_spans(docs, workspace.store(spans), min_bytes, min_words)
-        return materialize(spans.select("key", _joined_up("ranges").alias("repeats")))
+        windows = _Search(workspace, min_bytes, bucket_bytes).repeated_windows(_pieces(docs, min_bytes), min_bytes // 2)
+        covered = F.transform("ranges", lambda starts: starts.withField("end", starts["end"] + min_bytes - 1))
+        return materialize(windows.withColumn("ranges", covered))
+
+
+def with_repeats(docs: DataFrame, passages: Mapping[str, Passage], bucket_bytes: int = BUCKET_BYTES) -> DataFrame:
+    """The documents with a column for each named kind of passage: the maximal ranges of bytes that repeat."""
+    found = (find_repeats(docs, passage.window, bucket_bytes).toDF("key", name) for name, passage in passages.items())
+    rows = attach(docs, reduce(lambda left, right: left.join(right, "key", "full"), found))
+    for name, passage in passages.items():
+        rows = rows.withColumn(name, F.coalesce(passage.among(F.col(name)), F.array()))
+        rows = rows.withColumn(name, _joined_up(name))
+    return rows
 
 
 def _cut_out(texts: pa.Array, repeats: pa.Array) -> pa.Array:
@@ -244,7 +262,9 @@ def _cut_out(texts: pa.Array, repeats: pa.Array) -> pa.Array:
 def without_spans(spans: Column) -> tuple[Column, Column]:
     """What is left of a row's ``text`` without these ranges of its bytes, as bytes and as valid text."""
     is_cut = F.size(spans) > 0
-    rest = F.arrow_udf(_cut_out, "bytes BINARY, text STRING")(F.when(is_cut, whole_text()).otherwise(""), spans)
+    # The mark keeps Catalyst from copying the call, and all that computes the spans, into a later filter.
+    cut_out = F.arrow_udf(_cut_out, "bytes BINARY, text STRING").asNondeterministic()
+    rest = cut_out(F.when(is_cut, whole_text()).otherwise(""), spans)
     kept_bytes = F.when(is_cut, rest["bytes"]).otherwise(whole_text().cast("binary"))
     return kept_bytes, F.when(is_cut, rest["text"]).otherwise(F.col("text"))
 
@@ -263,10 +283,9 @@ def remove_repeats(
     it has enough words or bytes and every ``2 * min_words - 1`` bytes of it occur twice. Repeats that overlap by
     nearly that much therefore count as one passage; those that only touch do not.
     """
-    rows = attach(docs, find_repeats(docs, min_bytes, bucket_bytes, min_words))
-    repeats = F.coalesce("repeats", F.array())
-    kept_bytes, kept_text = without_spans(repeats)
-    return rows.withColumns({"repeats": repeats, "kept_bytes": kept_bytes, "kept_text": kept_text})
+    rows = with_repeats(docs, {"repeats": Passage(min_bytes, min_words)}, bucket_bytes)
+    kept_bytes, kept_text = without_spans(F.col("repeats"))
+    return rows.withColumns({"kept_bytes": kept_bytes, "kept_text": kept_text})
 
 
 def drop_repeats(docs: DataFrame, min_bytes: int = 400, min_words: int | None = None) -> DataFrame:
