@@ -1,6 +1,7 @@
 """Encoding, decoding and counting give exactly what the tokenizer libraries give."""
 
 import hashlib
+import json
 import struct
 from collections import Counter
 from itertools import pairwise
@@ -43,9 +44,12 @@ def test_a_full_cache_changes_no_ids(pieces, sample_rows, monkeypatch):
         assert _encode(encoder, [text]) == piece_processor().encode([text])
 
 
-def test_a_tokenizer_of_another_kind_is_refused():
-    with pytest.raises(ValueError, match="byte-level"):
-        load_vocabulary("word_bpe_49k.json")
+@pytest.mark.parametrize("file, supported", [("byte_bpe_50k.json", "byte-level"), ("word_bpe_49k.json", "word ends")])
+def test_a_tokenizer_of_another_kind_is_refused(tmp_path, file, supported):
+    decomposing = json.loads(json_tokenizer(file).to_str()) | {"normalizer": {"type": "NFD"}}
+    (tmp_path / file).write_text(json.dumps(decomposing))
+    with pytest.raises(ValueError, match=supported):
+        load_vocabulary(file, str(tmp_path))
 
 
 @pytest.mark.parametrize("common_words", [0, 2_000])
