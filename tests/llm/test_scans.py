@@ -62,6 +62,21 @@ def test_incremental_entropy_equals_counting_each_window(spark, characters):
         assert peak == pytest.approx(_peak_entropy(value, characters.window), abs=1e-6)
 
 
+def test_a_single_random_window_is_found_wherever_it_lies_in_a_long_run(spark):
+    characters = secrets.CharacterClass("all_different", "0123456789abcdef", 16, 3.99)
+    keys = [characters.alphabet, characters.alphabet.replace("7", "77")]
+    values = [f"{'0' * before}{key}{'f' * after}" for key in keys for before in range(530) for after in (0, 300)]
+    table = spark.createDataFrame([[value] for value in values], "value STRING")
+    for value, is_found in table.select("value", secrets.reaches_entropy(F.col("value"), characters)).collect():
+        assert is_found == (characters.alphabet in value)
+
+
+def test_a_blob_of_megabytes_is_one_finding(spark):
+    blob = "".join(random.Random(5).choices(_KEY, k=2_000_000))
+    found = secrets.find_secrets(documents(spark, [(1, f"data: {blob} end")]), allow_list=()).first().secrets
+    assert [tuple(span) for span in found if span.kind == "entropy_base64"] == [("entropy_base64", 6, 6 + len(blob))]
+
+
 def test_random_strings_are_found_unless_the_allow_list_has_them(spark):
     wanted = {
         f"use {_KEY} here": ["entropy_base64"],

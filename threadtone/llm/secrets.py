@@ -32,6 +32,7 @@ ALLOW_LIST = (
 _SHORT_MIXED_CASE = "^(?!.{24})(?=.*[a-z])(?=.*[A-Z])(.*?([a-z0-9][A-Z](?![a-z]{2})|[0-9][a-z])){2}"
 
 _SCALE = 1 << 30
+_WINDOWS_PER_STRETCH = 256
 
 
 @dataclass(frozen=True)
@@ -89,6 +90,22 @@ def peak_entropy(value: Column, characters: CharacterClass) -> Column:
     return math.log2(window) - let(symbols, scan) / (window * _SCALE)
 
 
+def reaches_entropy(value: Column, characters: CharacterClass) -> Column:
+    """Whether the :func:`peak_entropy` of a string reaches the class's ``min_bits``.
+
+    The string is taken in overlapping stretches that hold each window once, so the scan of an embedded blob ends with
+    its first random stretch. One with fewer than ``2 ** min_bits`` distinct characters cannot be that, and is skipped.
+    """
+
+    def is_random(stretch: Column) -> Column:
+        is_varied = F.size(F.array_distinct(F.split(stretch, ""))) >= 2**characters.min_bits
+        return is_varied & (peak_entropy(stretch, characters) >= characters.min_bits)
+
+    longest = _WINDOWS_PER_STRETCH + characters.window - 1
+    stretch = f"(?s)(?=(.{{{characters.window},{longest}}})).{{1,{_WINDOWS_PER_STRETCH}}}"
+    return F.exists(F.regexp_extract_all(value, F.lit(stretch), 1), is_random)
+
+
 def _uncovered(run: Column, pattern: str) -> Column:
     """The parts of a run that lie between the matches of a pattern, with the same fields as the run."""
 
@@ -117,7 +134,7 @@ def secret_spans(
 
         def is_suspect(part: Column) -> Column:
             value = part["value"]
-            return value.rlike(characters.applies_to) & (peak_entropy(value, characters) >= characters.min_bits)
+            return value.rlike(characters.applies_to) & reaches_entropy(value, characters)
 
         # The second pass lets patterns for whole runs clear a part, such as the UUID at the end of a path.
         return F.filter(not_allowed(not_allowed(matches(text, characters.pattern))), is_suspect)
