@@ -87,6 +87,25 @@ def test_tokens_are_found_counted_and_accessed_across_shards(spark, word_ends, t
     assert bag(store.tokens_at(asked)) == Counter({(position, tokens[position][0]) for position in inside})
 
 
+def test_sequences_of_tokens_are_found_as_by_a_scan_of_each_document(spark, word_ends, tmp_path):
+    rows = [*enumerate([None, "", "the " * 9_000, *(prose(seed, 40) for seed in range(20))]), (None, "the the")]
+    store = TokenStore.write(documents(spark, rows), word_ends, str(tmp_path), END, shard_bytes=2_000)
+    the, passage = library_ids("the"), library_ids(prose(3, 40))
+    sought = [the * 2, passage, [*passage[-3:], END], passage[5:9], [END], [END, END], [END, *the], [*the, 1 << 20]]
+    wanted = Counter(
+        (number, doc_id, offset)
+        for doc_id, ids in ((doc_id, [*library_ids(text), END]) for doc_id, text in rows)
+        for number, sequence in enumerate(sought)
+        for offset in range(len(ids))
+        if ids[offset : offset + len(sequence)] == sequence
+    )
+    found = store.find(sought)
+    assert bag(found, "sequence", "doc_id", "offset") == wanted
+    assert bag(found, "doc_id", "position - offset").keys() == bag(store.documents(), "doc_id", "start").keys()
+    with pytest.raises(ValueError, match="at least one id"):
+        store.find([the, []])
+
+
 def test_shards_depend_neither_on_partitions_nor_on_how_many_share_a_task(spark, word_ends, tmp_path, monkeypatch):
     docs = documents(spark, [(doc_id * 977 % 101, prose(doc_id, 60)) for doc_id in range(100)])
     first = TokenStore.write(docs.coalesce(1), word_ends, f"{tmp_path}/first", END, shard_bytes=3_000)

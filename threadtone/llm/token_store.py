@@ -135,6 +135,26 @@ class TokenStore:
         found = _map_shards(self._shards(), answer, "token_id BIGINT, position BIGINT, doc_id BIGINT, offset BIGINT")
         return self._placed(found, "position")
 
+    def find(self, sequences: Sequence[Sequence[int]]) -> DataFrame:
+        """Every ``position`` at which one of some sequences of ids starts, with its ``doc_id`` and ``offset`` there.
+
+        ``sequence`` is its index in the list. Occurrences may overlap, but none runs on into the next document. The
+        work grows with the occurrences of a sequence's rarest id, and no shard is decoded.
+        """
+        if not all(map(len, sequences)):
+            raise ValueError("a sequence needs at least one id")
+
+        def answer(shard: _Shard) -> Iterator[list]:
+            for number, token_ids in enumerate(sequences):
+                found = shard.matrix.find(token_ids)
+                owners = np.searchsorted(shard.bounds, found, "right") - 1
+                is_inside = found + len(token_ids) <= shard.bounds[owners + 1]
+                found, owners = found[is_inside], owners[is_inside]
+                yield [np.full(len(found), number), found, shard.doc_ids.take(owners), found - shard.bounds[owners]]
+
+        found = _map_shards(self._shards(), answer, "sequence BIGINT, position BIGINT, doc_id BIGINT, offset BIGINT")
+        return self._placed(found, "position")
+
     def tokens_at(self, positions: DataFrame) -> DataFrame:
         """The ``token_id`` at each distinct ``position`` of a table. Nulls and those outside the store give no row."""
 

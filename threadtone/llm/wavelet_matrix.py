@@ -4,7 +4,7 @@ Plane 0 holds the highest bit of every value. The values are then stably split,
 their next bit in that order. A position is followed down the planes by rank, and back up by select.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -131,6 +131,19 @@ class WaveletMatrix:
             found.append(positions)
         return np.concatenate(found)
 
+    def find(self, pattern: Sequence[int]) -> np.ndarray:
+        """The rising positions at which a pattern starts: its rarest value is selected, and the others are accessed."""
+        whole = np.array([0, self.size])
+        rarest, *others = sorted(range(len(pattern)), key=lambda index: self.count(pattern[index], whole)[0])
+        candidates = self.occurrences(pattern[rarest]) - rarest
+        candidates = candidates[(candidates >= 0) & (candidates + len(pattern) <= self.size)]
+        found = []
+        for starts in np.array_split(candidates, len(candidates) // _SELECTS_AT_ONCE + 1):
+            for index in others:
+                starts = starts[self.access(starts + index) == pattern[index]]
+            found.append(starts)
+        return np.concatenate(found)
+
     def _follow(self, value: int, positions: np.ndarray) -> np.ndarray:
         """Where the positions end up below the last plane, among the occurrences of the value."""
         if value >> len(self.planes):
