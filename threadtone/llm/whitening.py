@@ -6,16 +6,18 @@ far, sums the Gram matrix of the result, and takes its Cholesky factor. The prod
 decomposition, whose singular vectors are the components. No vector is ever shuffled or collected.
 """
 
+import io
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadtone.llm.documents import Batches
+from threadtone.storage import files
 
 # Bounds what the driver collects and sends out: square matrices of at most 32 MB.
 MAX_DIMENSIONS = 2048
@@ -134,6 +136,18 @@ class Whitening:
         variances = spreads**2 / rows
         return cls(rows, mean, directions[kept] * signs[:, None], variances[kept], float(variances.sum()))
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "Whitening":
+        """The reverse of :meth:`save`."""
+        with np.load(io.BytesIO(files.read_bytes(spark, path))) as fields:
+            return cls(**{name: value if value.ndim else value.item() for name, value in fields.items()})
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write a new ``.npz`` file, with which later vectors are whitened exactly like those of the fit."""
+        content = io.BytesIO()
+        np.savez(content, **asdict(self))
+        files.write_bytes(spark, path, content.getvalue())
+
     @property
     def dimensions(self) -> int:
         """The length of the vectors."""
