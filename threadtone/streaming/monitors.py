@@ -104,9 +104,9 @@ class NegativeAlerts(StreamJob):
 class PostTallies(StreamJob):
     """Keeps sentiment and score totals per post, and corrects them when a comment is collected again.
 
-    What each comment contributes is keyed state. A newer record books that contribution out and its own in, so a batch
-    never recounts a post. Totals are kept per run as well, because the latest run of a post can drop out when a
-    comment moves to another post.
+    What each comment contributes is keyed state. A newer record books that contribution out and its own in, and the
+    output table adds these corrections to its posts, so a batch reads no earlier totals. A post keeps its totals per
+    run as well, because its latest run can drop out when a comment moves to another post.
     """
 
     _MEASURES = ("comments", *SENTIMENTS, "total_score")
@@ -125,27 +125,16 @@ class PostTallies(StreamJob):
 
     def read(self) -> DataFrame:
         """The totals of every post that has a comment."""
-        return self._posts().read()
+        return self._posts().read().drop("runs")
 
     def _contributions(self) -> KeyedState:
         return KeyedState(self, _CONTRIBUTIONS, COMMENT_KEY)
 
     def _book(self, known: DataFrame, arriving: DataFrame, batch_name: str) -> None:
-        per_run = self.merged(
-            "run_tallies",
-            f"post_id STRING, platform_id INT, run_at TIMESTAMP, {_COUNTS}, total_score BIGINT",
-            [*POST_KEY, "run_at"],
-            add_by_key,
-        )
         # Contributions compare by their first fields, which are run and arrival.
         is_newer = F.isnull("replaced") | (F.col("contribution") > F.col("replaced"))
         newer = arriving.join(known, list(COMMENT_KEY), "left").where(is_newer)
-
-        per_run.merge(batch_name, self._corrections(newer))
-        changed_posts = per_run.keys_changed_by(batch_name).select(*POST_KEY)
-        last_run_at = F.max(F.when(F.col("comments") > 0, F.col("run_at"))).alias("last_run_at")
-        totals = [F.sum(name).alias(name) for name in self._MEASURES]
-        self._posts().merge(batch_name, per_run.read(among=changed_posts).groupBy(*POST_KEY).agg(*totals, last_run_at))
+        self._posts().merge(batch_name, self._per_post(self._corrections(newer)))
         self._contributions().remember(newer.withColumnRenamed("contribution", "value"), batch_name)
 
     @staticmethod
@@ -160,9 +149,19 @@ class PostTallies(StreamJob):
             F.sum(sign * F.coalesce("score", F.lit(0))).alias("total_score"),
         )
 
-    def _posts(self) -> MergeTable:
-        def with_comments(posts: DataFrame, keys: Sequence[str]) -> DataFrame:
-            return replace_by_key(posts, keys).where(F.col("comments") > 0)
+    def _per_post(self, per_run: DataFrame) -> DataFrame:
+        return per_run.groupBy(*POST_KEY).agg(
+            *(F.sum(name).alias(name) for name in self._MEASURES),
+            F.max("run_at").alias("last_run_at"),
+            F.collect_list(F.struct("run_at", *self._MEASURES)).alias("runs"),
+        )
 
-        columns = f"platform_id INT, post_id STRING, {_COUNTS}, total_score BIGINT, last_run_at TIMESTAMP"
-        return self.merged("post_tallies", columns, POST_KEY, with_comments)
+    def _posts(self) -> MergeTable:
+        def add_corrections(posts: DataFrame, keys: Sequence[str]) -> DataFrame:
+            per_run = add_by_key(posts.select(*keys, F.inline("runs")), [*keys, "run_at"])
+            return self._per_post(per_run.where(F.col("comments") > 0))
+
+        totals = f"{_COUNTS}, total_score BIGINT"
+        runs = f"last_run_at TIMESTAMP, runs ARRAY<STRUCT<run_at TIMESTAMP, {totals}>>"
+        columns = f"platform_id INT, post_id STRING, {totals}, {runs}"
+        return self.merged("post_tallies", columns, POST_KEY, add_corrections)
