@@ -1,6 +1,7 @@
 """Ranking stored posts by relevance, as the services' own search does: BM25 over a stored inverted index."""
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -32,6 +33,7 @@ _COLUMNS = {
     "words": "word STRING, platform_id INT, best_weights ARRAY<DOUBLE>",
 }
 _QUERY_KEY = ["wanted", "platform_id"]
+_EDITION = "edition-"
 
 
 def _postings(posts: DataFrame, workspace: Workspace) -> DataFrame:
@@ -51,16 +53,21 @@ def _postings(posts: DataFrame, workspace: Workspace) -> DataFrame:
 
 @dataclass(frozen=True)
 class SearchIndex:
-    """An index in a folder: the ``posts``, their weighted ``postings`` in the order of words, and the ``words``."""
+    """An index in a folder: the ``posts``, their weighted ``postings`` in the order of words, and the ``words``.
+
+    Each build adds an edition to the folder. An object keeps to the edition that was the latest when it first searched.
+    """
 
     spark: SparkSession
     folder: str
 
     @classmethod
     def build(cls, posts: DataFrame, folder: str) -> "SearchIndex":
-        """Index the titles and bodies of distinct posts in a new folder, which appears when it is complete."""
+        """Index the titles and bodies of distinct posts as a new edition, which appears when it is complete."""
         spark = posts.sparkSession
-        with Workspace(spark) as workspace, files.hidden_beside(spark, folder) as attempt:
+        numbers = (int(edition.rpartition(_EDITION)[2]) for edition in cls(spark, folder)._editions)
+        edition = f"{folder}/{_EDITION}{max(numbers, default=0) + 1:06d}"
+        with Workspace(spark) as workspace, files.hidden_beside(spark, edition) as attempt:
             all_words = F.concat(words("title"), words("body")).alias("words")
             posts = workspace.store(posts.select(*POST_KEY, "title", all_words))
             postings = workspace.store(_postings(posts, workspace))
@@ -72,7 +79,7 @@ class SearchIndex:
                 lambda: postings.orderBy(*WORD_KEY, "post_id").write.parquet(f"{attempt}/postings"),
                 lambda: best.sortWithinPartitions("word").write.parquet(f"{attempt}/words"),
             )
-            files.rename(spark, attempt, folder)
+            files.rename(spark, attempt, edition)
         return cls(spark, folder)
 
     def search(self, terms: DataFrame, limit: int) -> DataFrame:
@@ -109,8 +116,19 @@ class SearchIndex:
         met = lookup(postings, reachable, WORD_KEY, "inner", salt_by="post_id")
         return met.where(F.col("weight") >= F.col("floor")).select("post_id", *_QUERY_KEY).distinct()
 
+    def superseded_folders(self) -> list[str]:
+        """The earlier editions, for a retention job to remove once their readers are done."""
+        return self._editions[:-1]
+
+    @cached_property
+    def _editions(self) -> list[str]:
+        names = files.list_names(self.spark, self.folder)
+        return [f"{self.folder}/{name}" for name in names if name.startswith(_EDITION)]
+
     def _read(self, name: str) -> DataFrame:
-        return self.spark.read.schema(_COLUMNS[name]).parquet(f"{self.folder}/{name}")
+        if not self._editions:
+            raise FileNotFoundError(f"{self.folder} holds no search index")
+        return self.spark.read.schema(_COLUMNS[name]).parquet(f"{self._editions[-1]}/{name}")
 
 
 def _or_zero(number: Column) -> Column:
