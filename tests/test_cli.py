@@ -112,6 +112,14 @@ def test_without_a_detector_a_load_fills_catalog_tables_whose_posts_can_be_searc
     run("search", "reddit", "battery drain", index="index", save="answer")
     assert as_tuples(spark.read.parquet(f"{tmp_path}/answer"), "result_rank", "title") == [(1, "Battery life")]
 
+    land(tmp_path / "data", "post_records", [{"post_id": "p", "body": "[removed]"}])
+    run("purge", data="data", warehouse="warehouse", reindex="index")
+    run("prune", warehouse="warehouse")
+    run("search", "reddit", "battery camera", index="index", save="after_purge")
+    assert as_tuples(spark.read.parquet(f"{tmp_path}/after_purge"), "title") == [("Camera",)]
+    seconds, posts = (as_tuples(spark.table(f"by_command.{name}"), "time_id") for name in ("time_dim", "post_dim"))
+    assert seconds == posts
+
 
 @pytest.mark.usefixtures("one_discussion")
 def test_a_database_is_loaded_directly_with_a_detector_from_seeds(spark, run, configure, tmp_path):

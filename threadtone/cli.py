@@ -31,6 +31,7 @@ from threadtone.warehouse.compaction import compact_posts
 from threadtone.warehouse.database import Database
 from threadtone.warehouse.delivery import publish, purge_database
 from threadtone.warehouse.loading import load_pending_comments
+from threadtone.warehouse.pruning import prune_dimensions
 from threadtone.warehouse.purge import purge_removed
 from threadtone.warehouse.recovery import load_comment_runs
 
@@ -165,6 +166,14 @@ def _purge(spark: SparkSession, args: argparse.Namespace) -> None:
     warehouse = open_warehouse(spark, args.warehouse)
     purge_removed(warehouse, *read_tables(spark, args.data, "post_records", "comment_records"))
     print(f"Any replaced files are in {warehouse.retired_folder}; empty it to destroy them.")
+    if args.reindex:
+        for folder in SearchIndex.build(views.current_posts(warehouse), args.reindex).superseded_folders():
+            print(f"{folder} is no longer searched; remove it to destroy its titles and words.")
+
+
+def _prune(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Clear a warehouse's dimensions of the users and seconds that no post or comment uses any more."""
+    prune_dimensions(open_warehouse(spark, args.warehouse))
 
 
 def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -188,7 +197,7 @@ def _create_catalog(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _index_posts(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Store a search index of the current posts of a warehouse."""
+    """Store a search index of the current posts of a warehouse, in place of any earlier one."""
     SearchIndex.build(views.current_posts(open_warehouse(spark, args.warehouse)), args.index)
 
 
@@ -252,6 +261,7 @@ _ARGUMENTS = {
     "--reject-share": {"type": float, "help": "give 'unknown' for texts as untypical as this share of the comments"},
     "--buckets": {"type": int, "default": 64, "help": "buckets of the comments and facts; one task writes each"},
     "--index": {"required": True, "help": "folder of the search index"},
+    "--reindex": {"help": "folder of a search index to build anew without the erased posts"},
     "--results": {"type": int, "default": 20, "help": "how many posts to find"},
     "--state": {"required": True, "help": "folder for the job's checkpoint and output tables"},
     "--model": {"help": "folder of a pretrained sentiment model to use in place of the lexicon"},
@@ -273,10 +283,11 @@ _COMMANDS = {
     "load-posts": (_load_posts, "--data", "--warehouse", *_REDDIT_LIMITS),
     "load-labelled": (_load_labelled, "--data", "--warehouse"),
     "backfill": (_backfill, "--data", "--warehouse", "--model"),
-    "purge": (_purge, "--data", "--warehouse"),
+    "purge": (_purge, "--data", "--warehouse", "--reindex"),
     "purge-database": (_purge_database, "--data"),
     "index-posts": (_index_posts, "--warehouse", "--index"),
     "search": (_search, "platform", "term", "--index", "--results", "--save"),
+    "prune": (_prune, "--warehouse"),
     "compact": (_compact, "--warehouse"),
     "publish": (_publish, "--warehouse"),
     "stream": (_stream, "job", "--data", "--state", "--model", "--every", "--save"),

@@ -15,7 +15,7 @@ from threadtone.warehouse.store import Warehouse
 _ACCOUNT = ["username", "platform_id"]
 
 
-def _delete(warehouse: Warehouse, table: Table, row_key: str, *doomed: DataFrame) -> None:
+def delete_rows(warehouse: Warehouse, table: Table, row_key: str, *doomed: DataFrame) -> None:
     """Delete the rows that match a row of one of the key tables. Only loads that hold such rows are rewritten."""
     stored, touched = warehouse.read_with_origin(table), set()
     for keys in doomed:
@@ -46,10 +46,10 @@ def purge_removed(warehouse: Warehouse, post_records: DataFrame, comment_records
     with Workspace(warehouse.spark) as workspace:
         under_posts = lookup(warehouse.read(COMMENT_DIM), posts, POST_KEY, "left_semi", salt_by="comment_id")
         facts = workspace.store(under_posts.select(sentiment_id("version").alias("sentiment_id")))
-        _delete(warehouse, SENTIMENT_FACT, "sentiment_id", comments, facts)
-        _delete(warehouse, COMMENT_DIM, "comment_id", comments, posts)
-        _delete(warehouse, PENDING_COMMENTS, "seq", comments, posts)
-        _delete(warehouse, POST_DIM, "seq", posts)
+        delete_rows(warehouse, SENTIMENT_FACT, "sentiment_id", comments, facts)
+        delete_rows(warehouse, COMMENT_DIM, "comment_id", comments, posts)
+        delete_rows(warehouse, PENDING_COMMENTS, "seq", comments, posts)
+        delete_rows(warehouse, POST_DIM, "seq", posts)
 
         upserted = upserts.comment_table(warehouse)
         upserted.delete(comments, posts)
@@ -61,7 +61,7 @@ def purge_removed(warehouse: Warehouse, post_records: DataFrame, comment_records
 
         known = accounts(warehouse.read(USER_DIM), upserts.user_table(warehouse).read())
         silent = workspace.store(known.join(accounts(warehouse.read(COMMENT_DIM), upserted.read()), _ACCOUNT, "anti"))
-        _delete(warehouse, USER_DIM, "user_id", silent)
+        delete_rows(warehouse, USER_DIM, "user_id", silent)
         upserts.user_table(warehouse).delete(silent)
 
 

@@ -16,6 +16,7 @@ from threadtone.warehouse import (
     delivery,
     history,
     loading,
+    pruning,
     purge,
     recovery,
     rows,
@@ -25,7 +26,7 @@ from threadtone.warehouse import (
 from threadtone.warehouse.catalog_tables import CatalogWarehouse, current_comments_by_name
 from threadtone.warehouse.database import Database
 from threadtone.warehouse.schema import COMMENT_DIM, COMMENT_HISTORY, POST_DIM, SENTIMENT_FACT, TIME_DIM, USER_DIM
-from threadtone.warehouse.store import scratch_warehouse
+from threadtone.warehouse.store import Warehouse, scratch_warehouse
 
 # Queries that load in two steps take the runs before this time first.
 SECOND_LOAD_START = datetime(2024, 12, 16, tzinfo=UTC)
@@ -92,14 +93,25 @@ def catalog_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(seen)
 
 
-def removed_content_purge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load posts and comments, erase those that were removed at the source, and list what is still stored."""
+def _purged_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
     warehouse = scratch_warehouse(spark)
     posts, records, labels = read_tables(spark, data_dir, "post_records", "comment_records", "comment_labels")
     loading.load_post_records(warehouse, posts, _BACKLOG)
     loading.load_comment_records(warehouse, records, labels, _BACKLOG)
     purge.purge_removed(warehouse, posts, records)
-    return purge.inventory(warehouse)
+    return warehouse
+
+
+def removed_content_purge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load posts and comments, erase those that were removed at the source, and list what is still stored."""
+    return purge.inventory(_purged_warehouse(spark, data_dir))
+
+
+def dimension_pruning(spark: SparkSession, data_dir: str) -> DataFrame:
+    """After a purge, clear the dimensions of what no post or comment uses, and list their users and seconds."""
+    warehouse = _purged_warehouse(spark, data_dir)
+    pruning.prune_dimensions(warehouse)
+    return pruning.dimension_members(warehouse)
 
 
 def time_dim_build(spark: SparkSession, data_dir: str) -> DataFrame:

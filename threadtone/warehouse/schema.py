@@ -45,6 +45,8 @@ REJECTS = Table(
 LOADED_RUNS = Table("loaded_runs", "platform_id INT, run_kind STRING, run BIGINT, responses BIGINT", "run")
 # What a purge has erased. A row names either a post or a comment.
 TOMBSTONES = Table("tombstones", "platform_id INT, post_id STRING, comment_id STRING", "comment_id")
+# The seconds that were ever pruned from ``time_dim``. A published database may still hold them.
+PRUNED_SECONDS = Table("pruned_seconds", "time_id BIGINT", "time_id")
 PENDING_COMMENTS = Table("pending_comments", SCHEMAS["comment_records"], "seq")
 QUARANTINED_RECORDS = Table(
     "quarantined_records",
