@@ -11,6 +11,7 @@ from threadtone.graphs import queries, threads
 from threadtone.graphs.accounts import AccountGraph
 from threadtone.graphs.communities import louvain_communities
 from threadtone.graphs.components import connected_components
+from threadtone.operators import joins
 from threadtone.storage.scratch import Workspace
 
 CHAIN_LENGTH = 1100
@@ -172,3 +173,25 @@ def test_a_long_argument_with_a_side_reply_at_every_link_takes_near_linear_space
     found = as_tuples(threads.negative_chains(comb), "last_id", "first_id", "chain_length", "authors")
     assert found == sorted([*sides, (str(length - 1), "0", length, 700)])
     assert sum(stored) < 2 * (2 * length) * (2 * length).bit_length()
+
+
+def test_the_search_for_communities_does_not_broadcast_its_tables_in_every_sweep(spark, monkeypatch, capsys):
+    graph, store = AccountGraph.from_comments(exchanges(spark, [("a", "b"), ("c", "d")])), Workspace.store
+
+    def explain_and_store(workspace, rows):
+        rows.explain()
+        return store(workspace, rows)
+
+    monkeypatch.setattr(joins, "_MAX_BROADCAST_BYTES_IN_LOOP", 0, raising=False)
+    monkeypatch.setattr(Workspace, "store", explain_and_store)
+    found = as_tuples(louvain_communities(graph), "author", "community")
+    plans = capsys.readouterr().out
+    assert found == [("a", "a"), ("b", "a"), ("c", "c"), ("d", "c")]
+    assert "SortMergeJoin" in plans and "Broadcast" not in plans
+
+
+def test_communities_are_the_same_when_accounts_count_as_hubs(spark, monkeypatch):
+    circles = [(f"{circle}{one}", f"{circle}{other}") for circle in "xy" for one in range(4) for other in range(one)]
+    monkeypatch.setattr("threadtone.graphs.communities._HUB_DEGREE", 2)
+    communities = louvain_communities(AccountGraph.from_comments(exchanges(spark, [*circles, ("x1", "y2")])))
+    assert as_tuples(communities, "author", "community") == [(f"{c}{n}", f"{c}0") for c in "xy" for n in range(4)]

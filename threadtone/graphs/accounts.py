@@ -73,5 +73,6 @@ def both_ways(edges: DataFrame) -> DataFrame:
 def between_groups(edges: DataFrame, groups: DataFrame) -> DataFrame:
     """The edges with the ``group`` of each end in place of its ``node``."""
     for end, other_end in (("source", "target"), ("target", "source")):
-        edges = lookup(edges, groups.selectExpr(f"node AS {end}", f"group AS {end}_group"), [end], salt_by=other_end)
+        of_end = groups.selectExpr(f"node AS {end}", f"group AS {end}_group")
+        edges = lookup(edges, of_end, [end], salt_by=other_end, in_loop=True)
     return edges.drop("source", "target").withColumnsRenamed({"source_group": "source", "target_group": "target"})

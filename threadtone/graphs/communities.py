@@ -16,6 +16,8 @@ from threadtone.storage.scratch import Workspace
 
 # Moves that are made together can cancel out, so one sweep without a rise does not mean that the nodes have settled.
 _FRUITLESS_SWEEPS = 4
+# A node of a higher degree is a hub, whose edges must not all go to one task.
+_HUB_DEGREE = 250_000
 
 
 class _Search:
@@ -25,24 +27,33 @@ class _Search:
         self._workspace, self._total, self._tolerance, self._sweeps = workspace, total_degree, tolerance, count()
 
     def _as_graph(self, edges: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """The edges with parallel ones added up and without loops, and each ``node`` as a ``group`` of its own."""
+        """The edges with parallel ones added up, and each ``node`` as a ``group`` of its own.
+
+        Each node has one loop, without weight, which makes staying in its group one of its options.
+        """
         summed = self._workspace.store(edges.groupBy("source", "target").agg(F.sum("weight").alias("weight")))
         degrees = summed.groupBy("source").agg(F.sum("weight").alias("degree"))
         nodes = self._workspace.store(degrees.selectExpr("source AS node", "source AS group", "degree"))
-        between = lookup(summed.where("source != target"), degrees, ["source"], salt_by="target")
-        return self._workspace.replace(summed, between), nodes
+        between = lookup(summed.where("source != target"), degrees, ["source"], salt_by="target", in_loop=True)
+        loops = nodes.selectExpr("node AS source", "node AS target", "0L AS weight", "degree")
+        # Every sweep shuffles the edges by target, and they compress far better in that order.
+        by_target = between.unionByName(loops).hint("rebalance", "target").sortWithinPartitions("target")
+        return self._workspace.replace(summed, by_target), nodes
 
-    def _weigh_options(self, edges: DataFrame, nodes: DataFrame) -> DataFrame:
+    def _weigh_options(self, edges: DataFrame, nodes: DataFrame, has_hub: bool) -> DataFrame:
         """Each node with its ``group``, its ``best`` neighbouring one, and what it adds to modularity in either."""
-        ties = lookup(edges, nodes.selectExpr("node AS target", "group"), ["target"], salt_by="source")
-        ties = ties.selectExpr("source AS node", "group", "degree", "weight", "false AS stays")
-        ties = ties.union(nodes.selectExpr("node", "group", "degree", "0L", "true")).groupBy("node", "group", "degree")
-        ties = ties.agg(F.sum("weight").alias("weight"), F.max("stays").alias("stays"))
         volumes = nodes.groupBy("group").agg(F.sum("degree").alias("volume"))
+        ends = lookup(nodes.selectExpr("node AS target", "group"), volumes, ["group"], salt_by="target", in_loop=True)
+        ties = lookup(edges, ends, ["target"], salt_by="source", in_loop=True)
+        ties = ties.selectExpr("source AS node", "group", "degree", "volume", "weight", "source = target AS stays")
+        if not has_hub:
+            # One shuffle then serves both aggregations.
+            ties = ties.repartition("node")
         by_chance = F.col("degree") * (F.expr("volume - if(stays, degree, 0)") / self._total)
         worth = (F.col("weight") - by_chance) / self._total
         return (
-            lookup(ties, volumes, ["group"], salt_by="node")
+            ties.groupBy("node", "group", "degree", "volume")
+            .agg(F.sum("weight").alias("weight"), F.max("stays").alias("stays"))
             .groupBy("node", "degree")
             .agg(
                 F.max_by("group", "stays").alias("group"),
@@ -55,8 +66,9 @@ class _Search:
     def _settle(self, edges: DataFrame, nodes: DataFrame) -> tuple[DataFrame, float]:
         """Move nodes until that no longer raises modularity. Gives the best grouping found and the rise that it is."""
         best, latest, reached = None, None, []
+        has_hub = self._total > _HUB_DEGREE and not nodes.where(F.col("degree") > _HUB_DEGREE).isEmpty()
         while True:
-            previous, latest = latest, self._workspace.store(self._weigh_options(edges, nodes))
+            previous, latest = latest, self._workspace.store(self._weigh_options(edges, nodes, has_hub))
             now, possible = latest.agg(F.round(F.sum("worth"), 9), F.round(F.sum("best_worth"), 9)).first()
             former, best = best, latest if now > max(reached, default=-2) else best
             self._workspace.release(*{previous, former} - {best, None})
@@ -74,9 +86,11 @@ class _Search:
         while rise >= self._tolerance:
             contracted = self._as_graph(between_groups(edges, nodes))
             merged, merging_rise = self._settle(*contracted)
-            followed = lookup(nodes, merged.selectExpr("node AS group", "group AS merged"), ["group"], salt_by="node")
-            refined, refining_rise = self._settle(edges, followed.selectExpr("node", "merged AS group", "degree"))
-            self._workspace.release(*contracted, merged, nodes)
+            mergers = merged.selectExpr("node AS group", "group AS merged")
+            followed = lookup(nodes, mergers, ["group"], salt_by="node", in_loop=True)
+            followed = self._workspace.store(followed.selectExpr("node", "merged AS group", "degree"))
+            refined, refining_rise = self._settle(edges, followed)
+            self._workspace.release(*contracted, merged, followed, nodes)
             nodes, rise = refined, merging_rise + refining_rise
         return nodes.select("node", "group")
 

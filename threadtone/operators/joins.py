@@ -5,13 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from threadtone.operators.partitioning import is_small
+from threadtone.operators.partitioning import is_small, likely_bytes
 
 # Hot keys are looked for in one row out of this many.
 _PROBE_RATIO = 64
 _ROWS_PER_SLICE = 256
 _MAX_SLICES = 1 << 16
 _MAX_HOT_KEYS = 10_000
+_MAX_BROADCAST_BYTES_IN_LOOP = 1 << 19
 
 
 def _hot_slots(rows: DataFrame, identity: Column) -> DataFrame:
@@ -40,7 +41,12 @@ def _salt(rows: DataFrame, table: DataFrame, identity: Column) -> list[DataFrame
 
 
 def lookup(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left", salt_by: str | None = None
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    salt_by: str | None = None,
+    in_loop: bool = False,
 ) -> DataFrame:
     """Join each row to what ``table`` has for its key, however many rows ask for the same key, or for null.
 
@@ -50,20 +56,23 @@ def lookup(
     - Adaptive execution splits any partition that is still too large. It does so only if both inputs come
       straight from a shuffle and no later step relies on the join's partitioning, which fails for a table that
       was just reduced to one row per key. Joining on a hash of the key as well meets both conditions.
+
+    Every broadcast passes through the driver, so a join that is repeated ``in_loop`` broadcasts only a tiny table.
     """
     row_types, table_types = dict(rows.dtypes), dict(table.dtypes)
     if any(row_types[key] != table_types[key] for key in keys):
         raise TypeError(f"the keys {list(keys)} must have the same types on both sides")
-    needs_salt = salt_by and not is_small(table) and not is_small(rows)
-    slot = F.xxhash64(*keys)
+    must_shuffle = in_loop and likely_bytes(table) > _MAX_BROADCAST_BYTES_IN_LOOP
+    needs_salt = salt_by and (must_shuffle or not is_small(table)) and not is_small(rows)
+    slot, on = F.xxhash64(*keys), ["_slot", *keys]
     rows, table = rows.withColumn("_slot", slot), table.withColumn("_slot", slot)
     if needs_salt:
         rows, table = _salt(rows, table, F.col(salt_by))
-    if row_types[keys[0]] != "bigint":
-        return rows.join(table, ["_slot", *keys], how).drop("_slot")
-    # A number sorts as fast as its hash does, so only the bits that tell slices apart are shuffled.
-    rows, table = (side.withColumn("_slot", F.col("_slot").bitwiseAND(_MAX_SLICES - 1)) for side in (rows, table))
-    return rows.join(table, [*keys, "_slot"], how).drop("_slot")
+    if row_types[keys[0]] == "bigint":
+        # A number sorts as fast as its hash does, so only the bits that tell slices apart are shuffled.
+        rows, table = (side.withColumn("_slot", F.col("_slot").bitwiseAND(_MAX_SLICES - 1)) for side in (rows, table))
+        on = [*keys, "_slot"]
+    return rows.join(table.hint("merge") if must_shuffle else table, on, how).drop("_slot")
 
 
 def lookup_as_of(
