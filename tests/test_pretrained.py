@@ -3,6 +3,7 @@
 import json
 import random
 import shutil
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
@@ -157,3 +158,38 @@ def test_both_queries_equal_the_supplied_model_run_text_by_text(spark, sample_di
     for seq, text in inputs:
         assert list(scored[seq,])[3:] == ["model_label", "sentiment_label", "sentiment_score"]
         model.assert_scored(text, scored[seq,])
+
+
+def test_scoring_tokenizes_a_word_once_however_many_texts_have_it(spark, model_dir, monkeypatch):
+    model, encoded = pretrained.read_model(spark, model_dir), []
+
+    class Recording:
+        def __init__(self, definition):
+            self.inner = Tokenizer.from_buffer(definition)
+
+        def __getattr__(self, name):
+            return getattr(self.inner, name)
+
+        def encode(self, text, **options):
+            encoded.append(text)
+            return self.inner.encode(text, **options)
+
+    monkeypatch.setattr(pretrained, "_open_tokenizer", Recording)
+    monkeypatch.setattr(pretrained.TaskContext, "get", lambda: SimpleNamespace(cpus=lambda: 1))
+    predict = pretrained._open_model(model[pretrained.MODEL_FILE], model[pretrained.TOKENIZER_FILE], {}, 20)
+    encoded.clear()
+    predict(["x y", "x z", "x z y", "x y y z"])
+    assert sorted(encoded) == [" y", " z", "x"]
+
+
+@pytest.mark.parametrize("change", [{}, {"post_processor": None}, {"normalizer": {"type": "Lowercase"}}])
+def test_tokens_put_together_from_words_equal_those_of_whole_texts(spark, sample_dir, monkeypatch, change):
+    supplied = pretrained.supplied_model(spark, sample_dir)[pretrained.TOKENIZER_FILE]
+    definition = json.dumps(json.loads(supplied) | change)
+    monkeypatch.setattr(pretrained, "_MAX_KNOWN_WORDS", 100)
+    whole, tokens_of = Tokenizer.from_str(definition), pretrained._open_encoder(definition.encode(), 24)
+    whole.enable_truncation(24)
+    parts = [*"    \n\t\0\xa0\u3000\u180e\u200b\x1c\x85'.1é🙂", "'s", "The", " battery", " phone", "<s>", "x" * 40]
+    draw = random.Random(0)
+    for text in ("".join(draw.choices(parts, k=number % 20)) for number in range(5_000)):
+        assert list(tokens_of(text)) == whole.encode(whole.decode(whole.encode(text).ids)).ids

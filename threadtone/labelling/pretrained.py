@@ -7,7 +7,8 @@ only inside the tasks that use them.
 
 import json
 import re
-from collections.abc import Iterator, Mapping
+from array import array
+from collections.abc import Callable, Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +29,8 @@ MODEL_FILE, TOKENIZER_FILE, CONFIG_FILE = _FILES = "model.onnx", "tokenizer.json
 MAX_MODEL_BYTES = 1 << 30
 # A byte-level pre-token starts at the last space before anything that no version of Unicode takes for white space.
 _WORD_START = r"(?U)(?= [^\s\x1C-\x1F᠎])"
+# What a worker remembers of words and their tokens stays within these limits.
+_MAX_KNOWN_WORDS, _MAX_KNOWN_WORD_LENGTH = 1 << 16, 32
 
 # The content of each file of a model, by name.
 ModelFiles = Mapping[str, bytes]
@@ -73,16 +76,16 @@ def _cut_text(tokenizer, text: str, budget: int) -> tuple[str, int]:
     return tokenizer.decode(kept), len(kept)
 
 
-def _is_plain(text: Column, definition: dict) -> Column:
-    """Whether no token of a text can reach across the start of a word, and all of them decode to the text itself.
+def _not_plain(definition: dict) -> str:
+    """A pattern found in each text whose tokens may reach across the start of a word, or decode to another text.
 
-    That holds for a byte-level tokenizer that changes nothing, unless the text has one of its added tokens.
+    With a byte-level tokenizer that changes nothing, those are only the texts that have one of its added tokens.
     """
     splitter, decoder = (definition.get(step) or {} for step in ("pre_tokenizer", "decoder"))
     is_byte_level = splitter.get("type") == decoder.get("type") == "ByteLevel" and splitter.get("use_regex", True)
     if not is_byte_level or definition.get("normalizer") or splitter.get("add_prefix_space"):
-        return F.lit(False)
-    return ~text.rlike("|".join(re.escape(token["content"]) for token in definition.get("added_tokens", ())) or "(?!)")
+        return "^"
+    return "|".join(re.escape(token["content"]) for token in definition.get("added_tokens", ())) or "(?!)"
 
 
 def cut_to_subwords(rows: DataFrame, model: ModelFiles, max_tokens: int = MAX_MODEL_TOKENS) -> DataFrame:
@@ -115,7 +118,7 @@ def cut_to_subwords(rows: DataFrame, model: ModelFiles, max_tokens: int = MAX_MO
             kept = (_cut_text(tokenizer, text, max_tokens - special) for text in batch.to_pylist())
             yield pa.array([(text, tokens + special) for text, tokens in kept], result_type)
 
-    is_plain = _is_plain(F.col("model_input"), json.loads(model[TOKENIZER_FILE]))
+    is_plain = ~F.col("model_input").rlike(_not_plain(json.loads(model[TOKENIZER_FILE])))
     own_words = F.when(is_plain, F.split("model_input", _WORD_START)).otherwise(F.array("model_input"))
     so_far = F.sum("count.own").over(Window.partitionBy("_row").orderBy("position")) + F.col("count.special")
     outcome = {"model_input": F.col("_cut.text"), "tokens": F.col("_cut.tokens")}
@@ -135,28 +138,63 @@ def cut_to_subwords(rows: DataFrame, model: ModelFiles, max_tokens: int = MAX_MO
         return materialize(whole.unionByName(shortened).drop("_row", "_total", "_fitting"))
 
 
-def _open_model(graph: bytes, definition: bytes, config: dict, max_tokens: int) -> BatchModel:
-    import onnxruntime
+class _WordTokens(dict):
+    """The token ids of words as packed integers, worked out when first asked for; None if they decode to other text."""
+
+    def __init__(self, tokenizer):
+        self._tokenizer = tokenizer
+
+    def __missing__(self, word: str) -> bytes | None:
+        ids = self._tokenizer.encode(word, add_special_tokens=False).ids
+        packed = array("i", ids).tobytes() if self._tokenizer.decode(ids) == word else None
+        if len(self) >= _MAX_KNOWN_WORDS:
+            self.clear()
+        if len(word) <= _MAX_KNOWN_WORD_LENGTH:
+            self[word] = packed
+        return packed
+
 
+def _open_encoder(definition: bytes, max_tokens: int) -> Callable[[str], array]:
+    """Gives the tokens of what :func:`cut_to_subwords` leaves of a text, which may split anew and then be cut again.
+
+    A plain text that needs no cut is put together from the tokens of its words, most of which are known already.
+    """
     tokenizer = _open_tokenizer(definition)
+    # The special tokens stand around every text as they do around this one.
+    sample = tokenizer.encode("a")
+    is_one_token = sample.special_tokens_mask.count(0) == 1
+    place = sample.special_tokens_mask.index(0) if is_one_token else 0
+    opening, closing = array("i", sample.ids[:place]), array("i", sample.ids[place + 1 :])
+    not_plain = re.compile(_not_plain(json.loads(definition)) if is_one_token else "^")
+    word_start, known = re.compile(_WORD_START.removeprefix("(?U)")), _WordTokens(tokenizer)
     tokenizer.enable_truncation(max_tokens)
+
+    def tokens_of(text: str) -> array:
+        if not not_plain.search(text) and all(words := [known[word] for word in word_start.split(text) if word]):
+            if len(tokens := opening + array("i", b"".join(words)) + closing) <= max_tokens:
+                return tokens
+        ids = tokenizer.encode(text).ids
+        return array("i", ids if (kept := tokenizer.decode(ids)) == text else tokenizer.encode(kept).ids)
+
+    return tokens_of
+
+
+def _open_model(graph: bytes, definition: bytes, config: dict, max_tokens: int) -> BatchModel:
+    import onnxruntime
+
+    tokens_of = _open_encoder(definition, max_tokens)
     options = onnxruntime.SessionOptions()
     options.intra_op_num_threads = TaskContext.get().cpus()
     session = onnxruntime.InferenceSession(graph, options)
     input_names = [model_input.name for model_input in session.get_inputs()]
     class_names = config.get("id2label", {})
 
-    def tokens_of(text: str) -> list[int]:
-        """The tokens of what :func:`cut_to_subwords` leaves of a text, which may split anew and then be cut again."""
-        ids = tokenizer.encode(text).ids
-        return ids if (kept := tokenizer.decode(ids)) == text else tokenizer.encode(kept).ids
-
     def predict(texts: list[str]) -> tuple[list[str], np.ndarray]:
         encoded = list(map(tokens_of, texts))
         lengths = np.array([len(ids) for ids in encoded])
         is_token = np.arange(max(lengths.max(), 1)) < lengths[:, None]
         input_ids = np.full(is_token.shape, config.get("pad_token_id") or 0, dtype=np.int64)
-        input_ids[is_token] = np.concatenate(encoded)
+        input_ids[is_token] = np.frombuffer(b"".join(encoded), np.intc)
         inputs = {
             "input_ids": input_ids,
             "attention_mask": is_token.astype(np.int64),

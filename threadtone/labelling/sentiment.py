@@ -4,13 +4,15 @@ A scorer takes rows with a ``model_input`` and returns them with a ``sentiment_l
 The score is the confidence in the label, not a polarity.
 """
 
+import uuid
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass, field
+from functools import lru_cache
 
 import numpy as np
-from pyspark.ml.functions import predict_batch_udf
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from threadtone.functions.labels import NEUTRAL, SENTIMENTS, has_sentiment, sentiment_name, sentiment_of_sign
 from threadtone.functions.text import cut_to_tokens, words
@@ -20,6 +22,7 @@ from threadtone.operators.records import with_labels
 from threadtone.operators.word_list import WordList
 
 MODEL_BATCH_SIZE = 32
+_MODELS_PER_WORKER = 3
 
 Scorer = Callable[[DataFrame], DataFrame]
 
@@ -42,21 +45,37 @@ class LexiconScorer:
         return summed.withColumns({"sentiment_label": sentiment_of_sign(net), "sentiment_score": confidence})
 
 
-def model_scorer(load_model: Callable[[], BatchModel], batch_size: int = MODEL_BATCH_SIZE) -> Scorer:
-    """A scorer around any Python model, which also adds the raw ``model_label``. Each worker loads the model once."""
+@dataclass(frozen=True)
+class _ModelSource:
+    """A way to load a model, with a name by which a worker knows it again in its next task."""
+
+    load: Callable[[], BatchModel] = field(compare=False)
+    name: uuid.UUID = field(default_factory=uuid.uuid4)
 
-    def load_predictor():
-        model = load_model()
 
-        def predict(texts: np.ndarray) -> dict[str, np.ndarray]:
-            labels, confidences = model(texts.tolist())
-            return {"label": np.asarray(labels, dtype=object), "confidence": np.asarray(confidences, dtype=float)}
+@lru_cache(maxsize=_MODELS_PER_WORKER)
+def _loaded(source: _ModelSource) -> BatchModel:
+    return source.load()
 
-        return predict
+
+def model_scorer(load_model: Callable[[], BatchModel], batch_size: int = MODEL_BATCH_SIZE) -> Scorer:
+    """A scorer around any Python model, which also adds the raw ``model_label``. Each worker loads the model once."""
+    source = _ModelSource(load_model)
+
+    def predict_all(texts: pa.Array) -> pa.Array:
+        model, labels, confidences = _loaded(source), [], np.empty(len(texts))
+        for start in range(0, len(texts), batch_size):
+            batch = texts.slice(start, batch_size).to_pylist()
+            own_labels, own_confidences = model(batch)
+            if not len(own_labels) == len(own_confidences) == len(batch):
+                raise ValueError("a model must give one label and one confidence for each text")
+            labels.extend(own_labels)
+            confidences[start : start + batch_size] = own_confidences
+        fields = [pa.array(labels, pa.string()), pa.array(confidences, from_pandas=True)]
+        return pa.StructArray.from_arrays(fields, ["label", "confidence"])
 
     def score(rows: DataFrame) -> DataFrame:
-        prediction = StructType.fromDDL("label STRING, confidence DOUBLE")
-        predict = predict_batch_udf(load_predictor, return_type=prediction, batch_size=batch_size)
+        predict = F.arrow_udf(predict_all, "label STRING, confidence DOUBLE")
         outcome = {
             "model_label": F.col("_raw.label"),
             "sentiment_label": sentiment_name("_raw.label"),
