@@ -1,10 +1,18 @@
 """What the size of an input means for its plan. PySpark has no call for sizes, so they are read from the JVM's plan."""
 
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+
 from pyspark.sql import DataFrame
 
 from threadtone.storage.scratch import materialize
 
 _MIN_BYTES_PER_TASK = 256 * 1024
+_SMALL_TASK_BYTES = 8 << 20
+# With a row per word, a shuffle is up to this many times as large as the stored texts.
+_WORD_ROWS_GROWTH = 5
+_TASK_SIZES = ("spark.sql.files.maxPartitionBytes", "spark.sql.adaptive.advisoryPartitionSizeInBytes")
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 def _estimated_bytes(rows: DataFrame) -> tuple[int, int]:
@@ -46,3 +54,28 @@ def spread(rows: DataFrame) -> DataFrame:
     tasks = min(rows.sparkSession.sparkContext.defaultParallelism, table_bytes // _MIN_BYTES_PER_TASK + 1)
     # The names are counted in the JVM; ``rows.inputFiles()`` would fetch a million of them one by one.
     return rows.repartition(tasks) if 0 < len(rows._jdf.inputFiles()) < tasks else rows
+
+
+@contextmanager
+def small_tasks(texts: DataFrame) -> Iterator[None]:
+    """Within the ``with`` block, work on the words of these texts gets more tasks as they grow, and not larger ones.
+
+    Spark sizes tasks by compressed bytes, but a row per word takes some twenty times that in a sort or a hash table.
+    The session's settings are only tightened, and are put back at the end, so store results before they leave.
+    """
+    spark = texts.sparkSession
+    as_bytes = getattr(spark._jvm, "org.apache.spark.network.util.JavaUtils").byteStringAsBytes
+    changes = {name: _SMALL_TASK_BYTES for name in _TASK_SIZES if as_bytes(spark.conf.get(name)) > _SMALL_TASK_BYTES}
+    _, table_bytes = _estimated_bytes(texts)
+    is_size_known = table_bytes < spark._jconf.defaultSizeInBytes()
+    partitions = table_bytes * _WORD_ROWS_GROWTH // _SMALL_TASK_BYTES
+    if is_size_known and partitions > int(spark.conf.get(_SHUFFLE_PARTITIONS)):
+        changes[_SHUFFLE_PARTITIONS] = partitions
+    with ExitStack() as undoing:
+        for name, value in changes.items():
+            if (before := spark.conf.get(name, None)) is None:
+                undoing.callback(spark.conf.unset, name)
+            else:
+                undoing.callback(spark.conf.set, name, before)
+            spark.conf.set(name, value)
+        yield

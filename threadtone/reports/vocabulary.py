@@ -8,7 +8,7 @@ from threadtone.functions.text import clean_words
 from threadtone.functions.times import week_start
 from threadtone.operators.arrays import explode_computed
 from threadtone.operators.joins import lookup
-from threadtone.operators.partitioning import store_if_large
+from threadtone.operators.partitioning import small_tasks, store_if_large
 from threadtone.operators.ranking import top_per
 from threadtone.operators.records import POST_KEY
 from threadtone.storage.scratch import materialize
@@ -53,18 +53,20 @@ def trending(comments: DataFrame, limit: int = 20, min_comments: int = 5) -> Dat
 
 def keywords(comments: DataFrame, limit: int = 5) -> DataFrame:
     """Each discussion's words of the highest TF-IDF weight. Words are counted; no discussion is put together."""
-    usage = materialize(
-        comments.select(*POST_KEY, F.explode(clean_words("body")).alias("word"))
-        .groupBy("word", *POST_KEY)
-        .agg(F.count("*").alias("occurrences"))
-    )
-    all_discussions = usage.agg(F.count_distinct(*POST_KEY)).scalar()
-    holders = usage.groupBy("word").agg(F.count("*").alias("discussions"))
-    weight = F.col("occurrences") * F.ln(all_discussions / F.col("discussions"))
-    weighted = lookup(usage, store_if_large(holders), ["word"], salt_by="post_id").withColumn("weight", weight)
-    # Weights that differ only by floating-point error are ties.
-    ranked = top_per(weighted, POST_KEY, [F.round("weight", 9).desc(), "word"], limit, "word_rank")
-    return ranked.select("platform_id", "post_id", "word_rank", "word", "occurrences", "discussions", "weight")
+    with small_tasks(comments):
+        usage = materialize(
+            comments.select(*POST_KEY, F.explode(clean_words("body")).alias("word"))
+            .groupBy("word", *POST_KEY)
+            .agg(F.count("*").alias("occurrences"))
+        )
+        all_discussions = usage.agg(F.count_distinct(*POST_KEY)).scalar()
+        holders = usage.groupBy("word").agg(F.count("*").alias("discussions"))
+        weight = F.col("occurrences") * F.ln(all_discussions / F.col("discussions"))
+        weighted = lookup(usage, store_if_large(holders), ["word"], salt_by="post_id").withColumn("weight", weight)
+        # Weights that differ only by floating-point error are ties.
+        ranked = top_per(weighted, POST_KEY, [F.round("weight", 9).desc(), "word"], limit, "word_rank")
+        columns = ["platform_id", "post_id", "word_rank", "word", "occurrences", "discussions", "weight"]
+        return materialize(ranked.select(columns))
 
 
 def linked_sites(comments: DataFrame) -> DataFrame:
