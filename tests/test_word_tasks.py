@@ -8,7 +8,7 @@ from threadtone.operators import partitioning
 from threadtone.storage import scratch
 
 
-@pytest.mark.parametrize("name", ["post_keywords"])
+@pytest.mark.parametrize("name", ["post_keywords", "discussion_topics"])
 def test_no_task_counts_a_large_share_of_the_words(spark, configure, sample_dir, monkeypatch, name):
     write, shares = scratch._write_and_scan, []
 

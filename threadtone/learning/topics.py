@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from threadtone.functions.text import clean_words
 from threadtone.operators.joins import lookup
-from threadtone.operators.partitioning import spread, store_if_large
+from threadtone.operators.partitioning import small_tasks, spread, store_if_large
 from threadtone.operators.records import COMMENT_KEY, POST_KEY
 from threadtone.storage.scratch import Workspace, materialize
 
@@ -151,12 +151,13 @@ def topic_mixtures(comments: DataFrame, topics: int = 12, top_words: int = 8, sl
     any word has a single row with nulls. Words are hashed into ``slots``; the model holds a number per slot and topic.
     """
     with Workspace(comments.sparkSession) as workspace:
-        held_words = F.array_append(F.array_distinct(clean_words("body")), _ANY_COMMENT)
-        held = workspace.store(comments.select(*COMMENT_KEY, "post_id", F.explode_outer(held_words).alias("word")))
-        usage = workspace.store(held.groupBy("word", *POST_KEY).agg(F.count("*").alias("holders")))
-        clumping = workspace.store(_clumping(usage))
-        words = workspace.replace(held, _weighted_words(_backgrounds(held, clumping, workspace), slots))
-        corpus = spread(workspace.store(_corpus(usage, words)))
+        with small_tasks(comments):
+            each_word = F.explode_outer(F.array_append(F.array_distinct(clean_words("body")), _ANY_COMMENT))
+            held = workspace.store(comments.select(*COMMENT_KEY, "post_id", each_word.alias("word")))
+            usage = workspace.store(held.groupBy("word", *POST_KEY).agg(F.count("*").alias("holders")))
+            clumping = workspace.store(_clumping(usage))
+            words = workspace.replace(held, _weighted_words(_backgrounds(held, clumping, workspace), slots))
+            corpus = spread(workspace.store(_corpus(usage, words)))
         counts = _train(corpus, slots, topics)
         columns = "post_id STRING, platform_id INT, weights ARRAY<DOUBLE>"
         posts = usage.where(F.col("word") == _ANY_COMMENT).select("platform_id", "post_id").distinct()
