@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadtone.operators.joins import lookup
+from threadtone.operators.partitioning import is_small, likely_bytes
 from threadtone.operators.ranking import first_per
 from threadtone.operators.records import COMMENT_KEY, POST_KEY
 from threadtone.storage import files
@@ -17,6 +18,7 @@ from threadtone.storage.append_tables import Table
 from threadtone.warehouse.rows import sentiment_id
 from threadtone.warehouse.schema import COMMENT_DIM, SENTIMENT_FACT, STAR_SCHEMA
 from threadtone.warehouse.store import Warehouse
+from threadtone.warehouse.weekdays import with_weekday
 
 CURRENT_COMMENT_COLUMNS = (
     "platform_id INT, comment_id STRING, version TIMESTAMP, platform_name STRING, post_title STRING, username STRING, "
@@ -27,6 +29,8 @@ _BUCKET_KEY = "sentiment_id"
 _BUCKETED = (COMMENT_DIM.name, SENTIMENT_FACT.name)
 _LISTED = {table.name for table in STAR_SCHEMA}
 _NOTE = "_catalog.json"
+_RECORD_BYTES_PER_BUCKET = 64 << 20
+_MAX_BUCKETS_PER_TASK = 64
 
 
 def _literal(text: str) -> str:
@@ -45,7 +49,7 @@ class CatalogWarehouse(Warehouse):
     Each load is a partition. Sessions ask the catalog for the partitions whenever they plan a query, so they see later
     loads, repairs and purges without a refresh. ``comment_dim`` also stores the ``sentiment_id`` of each row's fact.
     Both tables are cut into the same number of sorted ``buckets`` by that key, which no post or author can skew, so
-    the largest join of the schema needs no shuffle. A bucket is written by one task; choose their number to suit.
+    the largest join of the schema needs no shuffle. A bucket is read by one task; see :func:`buckets_for`.
     """
 
     database: str
@@ -96,7 +100,10 @@ class CatalogWarehouse(Warehouse):
         if table.name not in _BUCKETED:
             return super()._save(table, rows, folder, partition_by)
         keyed = rows if _BUCKET_KEY in rows.columns else rows.withColumn(_BUCKET_KEY, sentiment_id("version"))
-        writer = keyed.repartition(self.buckets, _BUCKET_KEY).write.partitionBy(*partition_by)
+        # Each task writes a file per bucket that it has rows of. A shuffle pays only where those files would be tiny.
+        if self.buckets > _MAX_BUCKETS_PER_TASK or is_small(rows):
+            keyed = keyed.repartition(self.buckets, _BUCKET_KEY)
+        writer = keyed.write.option("compression", "zstd").partitionBy(*partition_by)
         writer = writer.bucketBy(self.buckets, _BUCKET_KEY).sortBy(_BUCKET_KEY)
         # Spark writes buckets only for a table. This one is external, so its files outlive it.
         passing = f"{self.database}.writing_{uuid.uuid4().hex}"
@@ -118,6 +125,11 @@ class CatalogWarehouse(Warehouse):
             self.spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {' '.join(located)}")
 
 
+def buckets_for(records: DataFrame) -> int:
+    """A number of buckets for these comment records that keeps the cores busy, and each bucket's sort in memory."""
+    return max(records.sparkSession.sparkContext.defaultParallelism, likely_bytes(records) // _RECORD_BYTES_PER_BUCKET)
+
+
 def open_warehouse(spark: SparkSession, folder: str) -> Warehouse:
     """The warehouse in a folder. If it was created with catalog tables, they are brought up to date and kept so."""
     if not files.exists(spark, note := f"{folder}/{_NOTE}"):
@@ -128,18 +140,26 @@ def open_warehouse(spark: SparkSession, folder: str) -> Warehouse:
 
 
 def current_comments_by_name(spark: SparkSession, database: str) -> DataFrame:
-    """Each comment's latest sighting with what all six tables say of it, given only the name of their database."""
+    """Each comment's latest sighting with what all six tables say of it, given only the name of their database.
+
+    Only the keys of the comments are shuffled. Their texts stay in their buckets and are joined last.
+    """
     if not spark.catalog.databaseExists(database):
         return files.read_parquet(spark, CURRENT_COMMENT_COLUMNS, [])
     platforms, times, users, posts, comments, facts = (spark.table(f"{database}.{own.name}") for own in STAR_SCHEMA)
-    labelled = comments.drop("username").join(facts.select(_BUCKET_KEY, "sentiment_label"), _BUCKET_KEY)
-    current = first_per(labelled, COMMENT_KEY, F.desc("version"), F.desc("seq"))
+    sightings = comments.select(_BUCKET_KEY, *COMMENT_KEY, "version", "seq", "post_id", "user_id", "time_id")
+    labelled = sightings.join(facts.select(_BUCKET_KEY), _BUCKET_KEY, "left_semi").drop(_BUCKET_KEY)
+    latest = with_weekday(first_per(labelled, COMMENT_KEY, F.desc("version"), F.desc("seq")), times, "comment_id")
     titles = first_per(posts, POST_KEY, F.desc("version"), "seq").selectExpr(*POST_KEY, "title AS post_title")
     for dimension, keys in (
-        (titles, POST_KEY),
         (users.select("user_id", "username").distinct(), ["user_id"]),
-        (times.select("time_id", "day_of_week").distinct(), ["time_id"]),
+        (titles, POST_KEY),
         (platforms.select("platform_id", "platform_name").distinct(), ["platform_id"]),
     ):
-        current = lookup(current, dimension, keys, salt_by="comment_id")
+        latest = lookup(latest, dimension, keys, salt_by="comment_id")
+    details = ["day_of_week", "username", "post_title", "platform_name"]
+    chosen = latest.select(sentiment_id("version").alias(_BUCKET_KEY), *details)
+    whole = comments.drop("username").join(facts.select(_BUCKET_KEY, "sentiment_label"), _BUCKET_KEY)
+    # Two loads may have stored the same sighting.
+    current = first_per(whole, [_BUCKET_KEY], "load").join(chosen, _BUCKET_KEY)
     return Table("current_comments", CURRENT_COMMENT_COLUMNS, "comment_id").conform(current)
