@@ -4,6 +4,7 @@ import json
 from contextlib import suppress
 from functools import partial
 from pathlib import Path
+from threading import Barrier
 
 import pyarrow.parquet as pq
 import pytest
@@ -21,7 +22,15 @@ from threadtone.warehouse import compaction, delivery, loading, upserts, views
 from threadtone.warehouse.database import Database
 from threadtone.warehouse.purge import inventory, purge_removed
 from threadtone.warehouse.recovery import LoadStopped, StoppingWarehouse
-from threadtone.warehouse.schema import COMMENT_DIM, PENDING_COMMENTS, POST_DIM, REJECTS, SENTIMENT_FACT, USER_DIM
+from threadtone.warehouse.schema import (
+    COMMENT_DIM,
+    PENDING_COMMENTS,
+    POST_DIM,
+    REJECTS,
+    SENTIMENT_FACT,
+    TIME_DIM,
+    USER_DIM,
+)
 from threadtone.warehouse.store import Warehouse
 
 RUN_TABLES = (POST_DIM, COMMENT_DIM, SENTIMENT_FACT)
@@ -241,3 +250,21 @@ def test_only_the_trees_of_a_runs_posts_are_flattened_and_the_others_are_checked
     trees = [tree(node("a")), {"post_id": "other", **tree(node("b"))}, {"post_id": "other", "comments_json": "[{"}]
     parsed = REDDIT.parse({"reddit_trees": table(spark, "reddit_trees", trees)}, table(spark, "post_records", [{}]))
     assert as_tuples(parsed["reddit_trees"], "response_id", "content.comment_id") == [(1, ["a"]), (2, []), (3, None)]
+
+
+def test_both_platforms_are_labelled_side_by_side_and_store_a_shared_second_once(warehouse, labeller, tmp_path):
+    land(tmp_path, "reddit_search", [{"items": [submission("p")]}])
+    land(tmp_path, "reddit_trees", [{"comments_json": json.dumps([node("a")])}])
+    land(tmp_path, "youtube_search", [{"items": [video("v")]}])
+    land(tmp_path, "youtube_threads", [{"items": [youtube_thread("t")]}])
+    land(tmp_path, "youtube_replies", [])
+    both_platforms = Barrier(2, timeout=120)
+
+    def score_together(rows):
+        both_platforms.wait()
+        return labeller.scorer(rows)
+
+    loads.all_runs_load(str(tmp_path), warehouse, loads.Labeller(None, score_together))
+    stored = as_tuples(views.stored_items(warehouse.read), "item_id", "day_of_week")
+    assert stored == [(item_id, "Wednesday") for item_id in "aptv"]
+    assert warehouse.read(TIME_DIM).count() == 1
